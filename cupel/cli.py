@@ -1,0 +1,169 @@
+"""The command line: ``python -m cupel COMMAND``, or the same arguments through ``spark-submit``."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+import sys
+from collections.abc import Sequence
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cupel.config import FORMATS, Source, read_yaml
+from cupel.errors import ConfigError, CupelError
+from cupel.jobs.catalog import all_jobs
+from cupel.operators.lineage import ARRIVAL_NO, with_arrival_no
+from cupel.operators.profiling import preview, profile_columns, rank_key_candidates
+from cupel.plans.gold import serve_star
+from cupel.plans.runner import ALL_STAGES, MODES, run
+from cupel.session import build_session
+from cupel.shop.audit import audit_star, audit_zones
+from cupel.shop.demo_data import DemoSpec, write_demo_sources
+from cupel.shop.model import SHOP_STAR
+from cupel.sources.files import read_source
+from cupel.sources.jdbc import Database
+from cupel.storage.lakehouse import ZONES, Lakehouse
+from cupel.storage.run_log import MAX_RETRIES, STAGES
+
+_INSPECTIONS = {
+    "preview": lambda rows: preview({"source": with_arrival_no(rows)}, ARRIVAL_NO).drop(ARRIVAL_NO),
+    "columns": lambda rows: profile_columns({"source": rows}),
+    "keys": lambda rows: rank_key_candidates({"source": rows}),
+}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the process's exit code."""
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("cupel").setLevel(arguments.log_level)
+    try:
+        arguments.handler(build_session(), arguments)
+    except CupelError as error:
+        print(f"error: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def _generate(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    spec = DemoSpec(arguments.customers, arguments.products, arguments.orders, arguments.seed)
+    _emit(write_demo_sources(spark, spec, arguments.output_dir), arguments)
+
+
+def _inspect(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    source = Source(arguments.path, arguments.format or Path(arguments.path).suffix.lower().lstrip("."))
+    _emit(_INSPECTIONS[arguments.what](read_source(spark, source)).drop("dataset"), arguments)
+
+
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    result = run(
+        _lakehouse(spark, arguments),
+        arguments.stage,
+        mode=arguments.mode,
+        config=arguments.config,
+        source_dir=arguments.source_dir,
+        datasets=arguments.dataset,
+        run_id=arguments.run_id,
+        retries=arguments.retries,
+        retry_delay_seconds=arguments.retry_delay,
+    )
+    for stage, report in result.reports.items():
+        print(f"Run {result.run_id}, stage {stage}")
+        report.show(report.count(), truncate=False)
+
+
+def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _lakehouse(spark, arguments).register_views()
+    is_file = arguments.query.endswith(".sql")
+    _emit(spark.sql(Path(arguments.query).read_text(encoding="utf-8") if is_file else arguments.query), arguments)
+
+
+def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _emit(audit_zones(_lakehouse(spark, arguments)), arguments)
+
+
+def _serve(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    served = serve_star(_lakehouse(spark, arguments), SHOP_STAR, Database.from_environment())
+    _emit(audit_star(served), arguments)
+
+
+def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    job = all_jobs()[arguments.name]
+    destinations = {"lake_dir", "output_dir"}.intersection(inspect.signature(job).parameters)
+    if arguments.store_in and not destinations:
+        raise ConfigError(f"{arguments.name} stores nothing by itself; keep its result with --save")
+    _emit(job(spark, arguments.data, **dict.fromkeys(destinations, arguments.store_in)), arguments)
+
+
+def _lakehouse(spark: SparkSession, arguments: argparse.Namespace) -> Lakehouse:
+    paths = (read_yaml(arguments.settings).get("paths") or {}) if arguments.settings else {}
+    return Lakehouse(spark, arguments.lake, {zone: paths[zone] for zone in ZONES if zone in paths})
+
+
+def _emit(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.save:
+        result.write.parquet(arguments.save)
+    else:
+        result.show(arguments.rows, truncate=False)
+
+
+def _parser() -> argparse.ArgumentParser:
+    lake = argparse.ArgumentParser(add_help=False)
+    lake.add_argument("--lake", required=True, help="root folder of the lakehouse")
+    lake.add_argument("--settings", help="YAML file whose 'paths' put single zones elsewhere")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--save", help="write the whole result to this new Parquet folder instead of showing it")
+    output.add_argument("--rows", type=int, default=50, help="how many rows to show")
+
+    parser = argparse.ArgumentParser(prog="cupel", description="Refine source files into Bronze, Silver and Gold.")
+    parser.add_argument("--log-level", default="INFO", choices=("DEBUG", "INFO", "WARNING", "ERROR"))
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    command = commands.add_parser("generate", parents=[output], help="write demo source files")
+    command.add_argument("--output-dir", required=True)
+    for size in ("customers", "products", "orders", "seed"):
+        command.add_argument(f"--{size}", type=int, default=getattr(DemoSpec, size))
+    command.set_defaults(handler=_generate)
+
+    command = commands.add_parser("inspect", parents=[output], help="look at a source before configuring it")
+    command.add_argument("what", choices=_INSPECTIONS)
+    command.add_argument("path")
+    command.add_argument("--format", choices=FORMATS, help="needed unless the path's ending tells")
+    command.set_defaults(handler=_inspect)
+
+    command = commands.add_parser("run", parents=[lake], help="run one stage or all of them")
+    command.add_argument("--stage", choices=(*STAGES, ALL_STAGES), default=ALL_STAGES)
+    command.add_argument("--mode", choices=MODES, default="demo")
+    command.add_argument("--config", help="YAML file with dataset configs; user mode needs one")
+    command.add_argument("--source-dir", help="folder against which relative source paths are resolved")
+    command.add_argument("--dataset", action="append", help="limit the run to this dataset; may be repeated")
+    command.add_argument("--run-id", help="give an unfinished run's id to resume it")
+    command.add_argument("--retries", type=int, choices=range(MAX_RETRIES + 1), default=MAX_RETRIES)
+    command.add_argument("--retry-delay", type=float, default=120, help="seconds between attempts")
+    command.set_defaults(handler=_run)
+
+    command = commands.add_parser("sql", parents=[lake, output], help="run Spark SQL over the stored tables")
+    command.add_argument("query", help="a statement, or the path of a .sql file")
+    command.set_defaults(handler=_sql)
+
+    command = commands.add_parser("audit", parents=[lake, output], help="count rows and money in every table")
+    command.set_defaults(handler=_audit)
+
+    command = commands.add_parser("serve", parents=[lake, output], help="load the star schema into PostgreSQL")
+    command.set_defaults(handler=_serve)
+
+    jobs = all_jobs()
+    command = commands.add_parser(
+        "job",
+        parents=[output],
+        help="run one of the shop's named jobs",
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+        epilog="\n".join(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()),
+    )
+    command.add_argument("name", choices=jobs, metavar="NAME")
+    command.add_argument("--data", required=True, help="root of a lakehouse, or a folder of Parquet extracts")
+    command.add_argument("--store-in", help="folder for the tables or files that the job stores")
+    command.set_defaults(handler=_job)
+    return parser
