@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.errors import ConfigError
-from cupel.functions import SortKey, desc, quote, quote_all
+from cupel.functions import SortKey, quote, quote_all
 from cupel.operators.dedupe import first_per_key, with_new_keys
+from cupel.operators.schemas import union_all
 from cupel.operators.skew import is_small, lookup
 
 DELIVERY_NO = "_delivery_no"
@@ -54,7 +55,8 @@ class SourceWins(MergeRule):
     """SQL ``MERGE``: every stored row with a delivered key takes the new values, and other rows are inserted.
 
     Of several changes to a key, the last by delivery and ``sequence`` counts. A null in the key matches
-    nothing. Stored repeats stay repeated and keep their unique ``row_id``.
+    nothing. ``row_id`` is unique and rises with arrival. It survives updates, so stored repeats stay
+    distinct, and a new key gets that of its first change.
     """
 
     row_id: str
@@ -63,16 +65,20 @@ class SourceWins(MergeRule):
     def apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         columns = [quote(name) for name in stored.columns]
         values = [name for name in stored.columns if name not in (*self.keys, self.row_id)]
-        keyless = has_null(self.keys)
-        order = desc(DELIVERY_NO, *self.sequence, self.row_id)
-        latest = first_per_key(changes.where(f"NOT {keyless}"), self.keys, order)
-
-        updates = latest.selectExpr(*map(quote, self.keys), f"struct({quote_all(values)}) AS _new")
-        updated = lookup(stored, updates, self.keys, spread_by=[self.row_id]).withColumns(
+        keyless, order = has_null(self.keys), quote_all([DELIVERY_NO, *self.sequence, self.row_id])
+        latest = (
+            changes.where(f"NOT {keyless}")
+            .groupBy(*map(quote, self.keys))
+            .agg(
+                F.expr(f"max_by(struct({quote_all(values)}), struct({order})) AS _new"),
+                F.min(quote(self.row_id)).alias(self.row_id),
+            )
+        )
+        updated = lookup(stored, latest.drop(self.row_id), self.keys, spread_by=[self.row_id]).withColumns(
             {name: F.expr(f"if(_new IS NULL, {quote(name)}, _new.{quote(name)})") for name in values}
         )
-        inserted = with_new_keys(latest, stored, self.keys)
-        return updated.select(columns).union(inserted.unionByName(changes.where(keyless)).select(columns))
+        inserted = with_new_keys(latest, stored, self.keys).selectExpr("*", "_new.*")
+        return union_all(rows.selectExpr(*columns) for rows in (updated, inserted, changes.where(keyless)))
 
 
 @dataclass(frozen=True)

@@ -23,8 +23,8 @@ ODD_SHARE = 0.06
 BLANKS = [None, "", "   "]
 ODD_TEXTS = [
     *BLANKS,
-    *["\t", " x", " padded ", "a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "cr\r\nlf", "#tag"],
-    *["null", "ÉCOLE", "é", "é", "支店", "😀", "～", "${env:HOME}", "it's", "nul\0,x", "long" * 9_000],
+    *["\t", "\xa0x", " padded ", "a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "cr\r\nlf", "#tag"],
+    *["null", "ÉCOLE", "e\u0301", "é", "支店", "😀", "～", "${env:HOME}", "it's", "nul\0,x", "long" * 9_000],
 ]
 ODD_TIMES = [
     *BLANKS,
