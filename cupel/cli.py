@@ -85,8 +85,9 @@ def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _serve(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    served = serve_star(_lakehouse(spark, arguments), SHOP_STAR, Database.from_environment())
-    _emit(audit_star(served), arguments)
+    database = Database.from_environment()
+    served = serve_star(_lakehouse(spark, arguments), SHOP_STAR, database)
+    _emit(audit_star({table.name: database.read(spark, table) for table in served}), arguments)
 
 
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:

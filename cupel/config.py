@@ -6,6 +6,7 @@ with ``dataset_name``, or one definition with ``dataset: {name: ...}``. The READ
 
 from __future__ import annotations
 
+import operator
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -19,7 +20,7 @@ from cupel.errors import ConfigError
 FORMATS = ("csv", "json", "parquet")
 
 # Each rule operator, and the comparison by which a value breaks it.
-BREAKING_COMPARISONS = {"greater_than": "<=", "greater_than_or_equal": "<"}
+BREAKING_COMPARISONS = {"greater_than": operator.le, "greater_than_or_equal": operator.lt}
 
 _FOLDER_NAME = re.compile(r"[^\W_][\w .()-]*")
 _ABSOLUTE_PATH = re.compile(r"/|[A-Za-z][\w+.-]*:")

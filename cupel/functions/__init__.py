@@ -1,36 +1,29 @@
-"""Scalar building blocks. Each takes Spark SQL expression text and returns expression text.
-
-A config can name hundreds of columns. As text, all their expressions reach the JVM in one
-``selectExpr`` call instead of one call per operator. Wrap a result in ``F.expr`` to get a ``Column``.
-"""
+"""Column expressions that the operators share: tolerant casts, blank tests, keys and UTC calendar parts."""
 
 from cupel.functions.calendar import date_key, utc_date, utc_month, utc_month_no
-from cupel.functions.casts import (
-    MONEY,
-    MONEY_TOTAL,
-    parse_type,
-    read_decimal,
-    read_integer,
-    read_time,
-    tolerant_cast,
-)
+from cupel.functions.casts import MONEY, MONEY_TOTAL, parse_type, read_decimal, read_integer, read_time, tolerant_cast
+from cupel.functions.columns import any_of, column, constant, has_null, quote, quoted
 from cupel.functions.keys import checksum, surrogate_key
-from cupel.functions.sorting import SortKey, asc, desc
-from cupel.functions.text import is_blank, literal, quote, quote_all
+from cupel.functions.sorting import SortKey, asc, desc, window_over
+from cupel.functions.text import is_blank, non_blank
 
 __all__ = [
     "MONEY",
     "MONEY_TOTAL",
     "SortKey",
+    "any_of",
     "asc",
     "checksum",
+    "column",
+    "constant",
     "date_key",
     "desc",
+    "has_null",
     "is_blank",
-    "literal",
+    "non_blank",
     "parse_type",
     "quote",
-    "quote_all",
+    "quoted",
     "read_decimal",
     "read_integer",
     "read_time",
@@ -39,4 +32,5 @@ __all__ = [
     "utc_date",
     "utc_month",
     "utc_month_no",
+    "window_over",
 ]

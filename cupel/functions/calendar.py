@@ -1,22 +1,27 @@
 """Calendar parts of an instant in UTC, whatever time zone the session is set to."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def utc_date(instant: str) -> str:
+SECONDS_PER_DAY = 86_400
+
+
+def utc_date(instant: Column | str) -> Column:
     """The UTC calendar date."""
-    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
-def utc_month(instant: str) -> str:
+def utc_month(instant: Column | str) -> Column:
     """The UTC month as ``yyyy-MM``."""
-    return f"substring_index(string({utc_date(instant)}), '-', 2)"
+    return F.substring_index(utc_date(instant).cast("string"), "-", 2)
 
 
-def utc_month_no(instant: str) -> str:
+def utc_month_no(instant: Column | str) -> Column:
     """The UTC month as a number that rises by one each month."""
     date = utc_date(instant)
-    return f"(year({date}) * 12 + month({date}))"
+    return F.year(date) * 12 + F.month(date)
 
 
-def date_key(date: str) -> str:
+def date_key(date: Column | str) -> Column:
     """A date as the number ``yyyyMMdd``."""
-    return f"(year({date}) * 10000 + month({date}) * 100 + day({date}))"
+    return F.year(date) * 10_000 + F.month(date) * 100 + F.day(date)

@@ -1,4 +1,4 @@
-"""Casts for dirty text. An unreadable value becomes null, whatever the session's ANSI mode or zone.
+"""Casts for dirty text. An unreadable value becomes null, whatever the session's ANSI mode or time zone.
 
 Spark's own casts are too forgiving for source data: ``'12:30:00'`` becomes a time of today and
 ``'2024'`` a New Year's Day. Each cast here is therefore guarded by the shape that it accepts.
@@ -9,48 +9,63 @@ from __future__ import annotations
 from functools import cache
 
 from pyspark.errors import PySparkException
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType, TimestampType
 
 from cupel.errors import ConfigError
+from cupel.functions.columns import column, quote
 
 MONEY = "decimal(12,2)"
 MONEY_TOTAL = "decimal(22,2)"
 
 DATE_PATTERN = r"\d{4}-\d\d-\d\d"
 NUMBER_PATTERN = r"[+-]?(?:\d++\.?\d*|\.\d+)"
-_CLOCK_PATTERN = r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
+_LOCAL_TIME_PATTERN = DATE_PATTERN + r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _OFFSET_PATTERN = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_EXPONENT_PATTERN = r"(?:[eE][+-]?\d{1,3})?"
+
+
+def read_time(name: str) -> Column:
+    """The instant that a column states as an ISO 8601 date or time. It is UTC unless the text has an offset."""
+    text = quote(name)
+    return F.expr(rf"""CASE
+        WHEN {text} RLIKE r'^\s*{_LOCAL_TIME_PATTERN}\s*\z'
+            THEN try_cast(concat({text}, 'Z') AS timestamp_ltz)
+        WHEN {text} RLIKE r'^\s*{_LOCAL_TIME_PATTERN}{_OFFSET_PATTERN}\s*\z'
+            THEN try_cast({text} AS timestamp_ltz)
+        WHEN {text} RLIKE r'^\s*{DATE_PATTERN}\s*\z'
+            THEN timestamp_seconds(86400L * unix_date(try_cast({text} AS date)))
+    END""")
 
 
-def _has_shape(text: str, pattern: str) -> str:
-    return rf"{text} RLIKE r'^\s*{pattern}\s*\z'"
-
-
-def read_time(text: str) -> str:
-    """The instant of an ISO 8601 date or time. It is UTC unless the text has an offset."""
-    local_time = DATE_PATTERN + _CLOCK_PATTERN
-    return f"""CASE
-        WHEN {_has_shape(text, local_time)} THEN try_cast(concat({text}, 'Z') AS timestamp_ltz)
-        WHEN {_has_shape(text, local_time + _OFFSET_PATTERN)} THEN try_cast({text} AS timestamp_ltz)
-        WHEN {_has_shape(text, DATE_PATTERN)}
-            THEN timestamp_seconds(86400L * unix_date(try_cast({text} AS date)))
-    END"""
+def read_decimal(name: str, target: str = MONEY, allow_exponent: bool = False) -> Column:
+    """A column of digits with an optional sign and point as a decimal. Halves round away from zero."""
+    text, pattern = quote(name), NUMBER_PATTERN + (_EXPONENT_PATTERN if allow_exponent else "")
+    return F.expr(rf"CASE WHEN {text} RLIKE r'^\s*{pattern}\s*\z' THEN try_cast({text} AS {target}) END")
 
 
-def read_decimal(text: str, target: str = MONEY, allow_exponent: bool = False) -> str:
-    """Digits with an optional sign and point, with halves rounded away from zero."""
-    pattern = NUMBER_PATTERN + (r"(?:[eE][+-]?\d{1,3})?" if allow_exponent else "")
-    return f"CASE WHEN {_has_shape(text, pattern)} THEN try_cast({text} AS {target}) END"
+def read_integer(name: str, target: str = "int") -> Column:
+    """A column of numbers without their fractions: ``'2.9'`` is 2 and ``'-.5'`` is 0."""
+    text = quote(name)
+    return F.expr(rf"""CASE
+        WHEN {text} RLIKE r'^\s*[+-]?\d++\.?\d*\s*\z' THEN try_cast(substring_index({text}, '.', 1) AS {target})
+        WHEN {text} RLIKE r'^\s*[+-]?\.\d+\s*\z' THEN cast(0 AS {target})
+    END""")
 
 
-def read_integer(text: str, target: str = "int") -> str:
-    """A number without its fraction: ``'2.9'`` is 2 and ``'-.5'`` is 0."""
-    has_whole_part = _has_shape(text, r"[+-]?\d++\.?\d*")
-    is_bare_fraction = _has_shape(text, r"[+-]?\.\d+")
-    return f"""CASE
-        WHEN {has_whole_part} THEN try_cast(substring_index({text}, '.', 1) AS {target})
-        WHEN {is_bare_fraction} THEN cast(0 AS {target})
-    END"""
+def tolerant_cast(name: str, source: DataType, target: DataType) -> Column:
+    """Convert a column between any two castable types, with null for a value that does not fit."""
+    if source == target:
+        return column(name)
+    if isinstance(source, StringType):
+        if isinstance(target, TimestampType):
+            return read_time(name)
+        if isinstance(target, DecimalType):
+            return read_decimal(name, target.simpleString())
+        if isinstance(target, IntegralType):
+            return read_integer(name, target.simpleString())
+    return column(name).try_cast(target)
 
 
 @cache
@@ -60,17 +75,3 @@ def parse_type(name: str) -> DataType:
         return DataType.fromDDL(name)
     except PySparkException as error:
         raise ConfigError(f"'{name}' is not a Spark SQL type") from error
-
-
-def tolerant_cast(value: str, source: DataType, target: DataType) -> str:
-    """Convert between any two castable types, with null for a value that does not fit."""
-    if source == target:
-        return value
-    if isinstance(source, StringType):
-        if isinstance(target, TimestampType):
-            return read_time(value)
-        if isinstance(target, DecimalType):
-            return read_decimal(value, target.simpleString())
-        if isinstance(target, IntegralType):
-            return read_integer(value, target.simpleString())
-    return f"try_cast({value} AS {target.simpleString()})"

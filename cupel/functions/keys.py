@@ -1,25 +1,29 @@
-"""Hashes that stand for a key or a delivery."""
+"""Hashes that stand for a business key or for a whole delivery."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def surrogate_key(parts: Sequence[str]) -> str:
+from cupel.functions.columns import column, quoted
+
+
+def surrogate_key(names: Sequence[str]) -> Column:
     """The SHA-256 of a business key in hexadecimal, which stays the same across rebuilds.
 
-    The parts of a composite key are hashed as a JSON array. No choice of separators or nulls in
-    the data can then make two keys collide.
+    The parts of a composite key are hashed as a JSON array, so that no separator or null in the data
+    can make two keys collide.
     """
-    texts = [f"string({part})" for part in parts]
-    text = texts[0] if len(texts) == 1 else f"to_json(array({', '.join(texts)}))"
-    return f"sha2({text}, 256)"
+    texts = [column(name).cast("string") for name in names]
+    return F.sha2(texts[0] if len(texts) == 1 else F.to_json(F.array(*texts)), 256)
 
 
-def checksum(values: Sequence[str]) -> str:
+def checksum(names: Sequence[str]) -> Column:
     """An aggregate that tells two collections of rows apart, whatever their order and partitioning.
 
     ``xxhash64`` skips nulls and refuses maps, so each value is hashed as a null flag and as text.
     """
-    row_hash = "xxhash64(" + ", ".join(f"{value} IS NULL, string({value})" for value in values) + ")"
-    return f"string(sum(cast({row_hash} AS decimal(20,0))))"
+    row_hash = F.expr("xxhash64(" + ", ".join(f"{name} IS NULL, string({name})" for name in quoted(names)) + ")")
+    return F.sum(row_hash.cast("decimal(20,0)")).cast("string")

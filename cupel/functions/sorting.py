@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cupel.functions.text import quote
+from cupel.functions.columns import quote, quoted
 
 
 class SortKey(NamedTuple):
@@ -16,9 +17,6 @@ class SortKey(NamedTuple):
     name: str
     descending: bool = False
 
-    def sql(self) -> str:
-        return f"{quote(self.name)} {'DESC' if self.descending else 'ASC'} NULLS LAST"
-
     def column(self) -> Column:
         return (F.desc_nulls_last if self.descending else F.asc_nulls_last)(quote(self.name))
 
@@ -31,3 +29,12 @@ def asc(*names: str) -> list[SortKey]:
 def desc(*names: str) -> list[SortKey]:
     """Greatest first."""
     return [SortKey(name, descending=True) for name in names]
+
+
+def window_over(keys: Sequence[str], order: Sequence[SortKey]) -> WindowSpec:
+    """The rows of each key in ``order``.
+
+    The key's hash comes first because Spark sorts on the first eight bytes of the first column, and ids
+    such as ``O000000123`` mostly share those.
+    """
+    return Window.partitionBy(F.xxhash64(*quoted(keys)), *quoted(keys)).orderBy(*(key.column() for key in order))

@@ -1,37 +1,16 @@
-"""Names and values as SQL text, and the test for a missing value."""
+"""What counts as a missing value. Only spaces are trimmed; tabs and no-break spaces are content."""
 
-from __future__ import annotations
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from collections.abc import Iterable
-from decimal import Decimal
+from cupel.functions.columns import quote
 
-# The dollar sign is escaped because Spark expands ${...} even inside a string literal.
-_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
 
+def is_blank(name: str) -> Column:
+    """Whether a column is null or holds only spaces. The answer is never null."""
+    return F.expr(f"coalesce(trim(string({quote(name)})), '') = ''")
 
-def quote(name: str) -> str:
-    """A column name that may hold dots, spaces or keywords."""
-    return "`" + name.replace("`", "``") + "`"
 
-
-def quote_all(names: Iterable[str]) -> str:
-    """A comma-separated list of column names."""
-    return ", ".join(map(quote, names))
-
-
-def literal(value: object) -> str:
-    """A constant. Lists become arrays, and whatever is not null, a flag or a number becomes text."""
-    if value is None:
-        return "NULL"
-    if isinstance(value, (bool, int, Decimal)):
-        return str(value)
-    if isinstance(value, float):
-        return f"double('{value!r}')"
-    if isinstance(value, (list, tuple)):
-        return f"array({', '.join(map(literal, value))})"
-    return "'" + str(value).translate(_ESCAPES) + "'"
-
-
-def is_blank(text: str) -> str:
-    """True, and never null, for text that is null or holds only spaces. Tabs count as content."""
-    return f"({text} IS NULL OR trim({text}) = '')"
+def non_blank(name: str) -> Column:
+    """A column as trimmed text, or null where it is blank."""
+    return F.expr(f"nullif(trim(string({quote(name)})), '')")

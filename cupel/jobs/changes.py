@@ -1,85 +1,51 @@
-"""Later deliveries: watermarks, upserts, and what each merge did."""
+"""Load later deliveries: by watermark, by upsert, or into running totals."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions import desc, is_blank, read_time
-from cupel.operators.cleaning import clean
-from cupel.operators.merge import BestWins, has_null
+from cupel.functions import desc, has_null
+from cupel.operators.merge import BestWins
 from cupel.operators.schemas import union_all
-from cupel.operators.skew import lookup
 from cupel.plans.maintained import CurrentRows
 from cupel.plans.watermarking import WatermarkTracker, append_changed_rows
 from cupel.shop.model import ARRIVAL, NEWEST_ORDER, SOURCE_COLUMNS
-from cupel.shop.order_changes import RevenueLedger
-from cupel.shop.tables import CONFIGS, UPDATE_TABLES, open_shop
+from cupel.shop.order_changes import RevenueLedger, is_unplaceable_order
+from cupel.shop.tables import CONFIGS, by_delivery, open_shop
 from cupel.storage.lakehouse import Lakehouse
 
-# A cleaned order change that has no id or no time cannot be compared with the stored order.
-IS_UNPLACEABLE_ORDER = f"({is_blank('order_id')} OR updated_at IS NULL)"
-
 
 def incremental_scan_orders(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Load from each delivery only the orders that changed at or after the stored watermark."""
+    """Load from each delivery only the orders that changed at or after the stored watermark.
+
+    The watermark starts at the newest change in the first extract, and rises once a delivery is stored.
+    """
     shop, lake, config = open_shop(spark, data_dir), Lakehouse(spark, lake_dir), CONFIGS["orders"]
-    extract = shop.first_batch("orders")
-    tracker = WatermarkTracker(lake.watermarks, config, extract.schema)
-    tracker.catch_up(extract)
+    extract = shop.raw("orders")
+    WatermarkTracker(lake.watermarks, config, extract.schema).catch_up(extract)
 
     changed = lake.table("bronze", "changed_orders")
-    for number, delivery in shop.later_batches("orders"):
+    for number, delivery in by_delivery(shop.updates("orders")):
         append_changed_rows(changed, lake.watermarks, config, delivery, f"batch {number}")
-    rows = changed.read() if changed.exists() else tracker.changed_rows(shop.updates("orders"))
-    return rows.select("row_id", "batch_no", "order_id", "updated_at", "watermark_used")
-
-
-def watermark_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Each dataset's watermark after every delivery, and the late rows that filtering by it would miss."""
-    shop, lake = open_shop(spark, data_dir), Lakehouse(spark, lake_dir)
-    times = union_all(
-        shop.changes(name).selectExpr(f"'{name}' AS dataset", *ARRIVAL, f"{read_time('updated_at')} AS updated_at")
-        for name in UPDATE_TABLES
-    )
-    delivery = ["dataset", "batch_no"]
-    so_far = Window.partitionBy("dataset").orderBy("batch_no")
-    marks = lake.store(
-        "metadata",
-        "watermark_history",
-        times.groupBy(delivery)
-        .agg(F.max("updated_at").alias("batch_max"))
-        .withColumn("previous", F.max("batch_max").over(so_far.rowsBetween(Window.unboundedPreceding, -1))),
-    )
-    for name in UPDATE_TABLES:
-        maxima = marks.where(F.col("dataset") == name).selectExpr("batch_max AS updated_at")
-        WatermarkTracker(lake.watermarks, CONFIGS[name], maxima.schema).catch_up(maxima)
-
-    return (
-        lookup(times, marks, delivery, spread_by=["row_id"])
-        .groupBy(delivery)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.expr("count_if(updated_at IS NULL) AS undated_rows"),
-            F.expr("count_if(updated_at < previous) AS late_rows"),
-            F.expr("count_if(updated_at = previous) AS boundary_rows"),
-            F.max("batch_max").alias("batch_max"),
-            F.max(F.greatest("batch_max", "previous")).alias("watermark"),
-        )
-    )
+    return changed.read().select("row_id", "batch_no", "order_id", "updated_at", "watermark_used")
 
 
 def upsert_newest_wins(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Merge order deliveries so that a late or replayed row never overwrites a newer one."""
+    """Merge order deliveries so that a late or replayed row never overwrites a newer one.
+
+    Rows without an id or a readable ``updated_at`` are kept aside in quarantine.
+    """
     lake = Lakehouse(spark, lake_dir)
     orders = CurrentRows(
         table=lake.table("silver", "current_orders"),
         rejects=lake.table("quarantine", "current_orders"),
         rule=NEWEST_ORDER,
-        is_rejected=IS_UNPLACEABLE_ORDER,
+        is_rejected=is_unplaceable_order(),
     )
-    for number, delivery in open_shop(spark, data_dir).batches("orders"):
-        orders.apply(clean(delivery, CONFIGS["orders"]), f"batch {number}")
+    for number, delivery in by_delivery(open_shop(spark, data_dir).cleaned_changes("orders")):
+        orders.apply(delivery, f"batch {number}")
+    orders.table.compact_if_due()
     return orders.table.read().select(*SOURCE_COLUMNS["orders"], *ARRIVAL)
 
 
@@ -96,52 +62,26 @@ def upsert_composite_key(spark: SparkSession, data_dir: str, lake_dir: str | Non
         rule=BestWins(key, desc("ts", "event_id", "value", "props")),
         is_rejected=has_null([*key, "ts"]),
     )
-    last_day = events.where(f"NOT {latest.is_rejected}").agg(F.max(F.to_date("ts"))).first()[0]
+    last_day = events.where(~latest.is_rejected).agg(F.max(F.to_date("ts"))).first()[0]
     is_on_last_day = F.to_date("ts").eqNullSafe(F.lit(last_day))
 
     latest.apply(events.where(~is_on_last_day), "earlier days")
     known = latest.table.read().select(*key, F.lit(True).alias("was_known"))
     latest.apply(events.where(is_on_last_day), "latest day")
+    latest.table.compact_if_due()
 
     last_action = F.when(~is_on_last_day, "kept").when(F.col("was_known"), "updated").otherwise("inserted")
     merged = latest.table.read().join(known, key, "left")
     return merged.select(*key, "event_id", "ts", "value", "props", last_action.alias("last_action"))
 
 
-def merge_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each delivery's merge inserted, updated, left unchanged, or overwrote with older data."""
-    shop = open_shop(spark, data_dir)
-    rows = union_all(
-        shop.changes(name).selectExpr(
-            f"'{name}' AS dataset",
-            f"{SOURCE_COLUMNS[name][0]} AS id",
-            *ARRIVAL,
-            f"struct(array({', '.join(SOURCE_COLUMNS[name][1:])}) AS cells, {read_time('updated_at')} AS at) AS state",
-        )
-        for name in UPDATE_TABLES
-    )
-    # Reduced to one row per id and delivery first, so the window holds no more rows than there are deliveries.
-    compared = (
-        rows.groupBy("dataset", "id", "batch_no")
-        .agg(F.count("*").alias("copies"), F.max_by("state", "row_id").alias("new"))
-        .withColumn("old", F.lag("new").over(Window.partitionBy("dataset", "id").orderBy("batch_no")))
-        .where("batch_no > 0")
-    )
-    return compared.groupBy("dataset", "batch_no").agg(
-        F.sum("copies").alias("source_rows"),
-        F.expr("sum(if(id IS NULL, copies, 0)) AS null_keys"),
-        F.expr("sum(if(id IS NULL, 0, copies - 1)) AS superseded"),
-        F.expr("count(id) FILTER (WHERE old IS NULL) AS inserted"),
-        F.expr("count(id) FILTER (WHERE new.cells != old.cells) AS updated"),
-        F.expr("count(id) FILTER (WHERE new.cells = old.cells) AS unchanged"),
-        F.expr("count(id) FILTER (WHERE new.at < old.at) AS stale_updates"),
-    )
-
-
 def incremental_revenue_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Keep stored monthly revenue current, and list the new figures of the months that each delivery changed."""
-    ledger = RevenueLedger(Lakehouse(spark, lake_dir), "order_month", ("order_count", "revenue"))
+    """Keep stored monthly revenue current, and list the new figures of the months that each delivery changed.
+
+    Each order counts once, by its newest sound row. An order that moves to another month leaves the old one.
+    """
+    ledger = RevenueLedger(Lakehouse(spark, lake_dir), "order_month", ["order_count", "revenue"])
+    entries = ledger.entries(open_shop(spark, data_dir).changes("orders"))
     return union_all(
-        ledger.apply(delivery).selectExpr(f"{number} AS batch_no", "*")
-        for number, delivery in open_shop(spark, data_dir).batches("orders")
+        ledger.apply(delivery).select(F.lit(number).alias("batch_no"), "*") for number, delivery in by_delivery(entries)
     )

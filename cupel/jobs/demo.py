@@ -38,15 +38,12 @@ def generate_change_batch(
         key, source = SOURCE_COLUMNS[dataset][0], Source(f"{folder}/{dataset}.csv", "csv", text_schema(dataset))
         write_csv(change_batch(shop, dataset, seed=seed), source.path)
         taken = shop.raw(dataset).select(F.trim(key).alias(key), F.lit(True).alias("is_taken")).distinct()
-        return (
-            read_source(spark, source)
-            .join(taken, key, "left")
-            .selectExpr(
-                f"'{dataset}' AS dataset",
-                "count(*) AS batch_rows",
-                "count(is_taken) AS updated_rows",
-                "count_if(is_taken IS NULL) AS inserted_rows",
-            )
+        written = read_source(spark, source).join(taken, key, "left")
+        return written.agg(
+            F.lit(dataset).alias("dataset"),
+            F.count("*").alias("batch_rows"),
+            F.count("is_taken").alias("updated_rows"),
+            F.count_if(F.isnull("is_taken")).alias("inserted_rows"),
         )
 
     return union_all(map_concurrently(spark, write, CHANGING_DATASETS))

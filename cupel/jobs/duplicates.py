@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cupel.functions import asc, desc
-from cupel.operators.cleaning import clean
 from cupel.operators.components import cluster_by_shared_values
 from cupel.operators.dedupe import count_copies, map_to_survivors
 from cupel.operators.profiling import compare_repeated_keys
 from cupel.shop.model import DATASETS, SOURCE_COLUMNS
 from cupel.shop.tables import CONFIGS, open_shop
+from cupel.storage.scratch import materialize
 
 
 def dedupe_latest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +25,8 @@ def dedupe_latest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_customers_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each valid customer to the most recently updated account with the same email."""
-    customers = open_shop(spark, data_dir).valid("customers")
-    mapped = map_to_survivors(customers, ["email"], desc("updated_at") + asc("row_id"), "customer_id")
+    customers = open_shop(spark, data_dir).valid("customers").select("customer_id", "email", "updated_at", "row_id")
+    mapped = map_to_survivors(materialize(customers), ["email"], desc("updated_at") + asc("row_id"), "customer_id")
     return mapped.select("customer_id", "email", "surviving_customer_id", "group_size")
 
 
@@ -37,9 +38,10 @@ def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group accounts that are linked, directly or through others, by any email that they have ever used."""
-    changes = clean(open_shop(spark, data_dir).changes("customers"), CONFIGS["customers"])
-    accounts = changes.where("customer_id != ''").selectExpr(
-        "customer_id", "CASE WHEN contains(email, '@') THEN email END AS email"
-    )
-    return cluster_by_shared_values(accounts, "customer_id", "email")
+    """Group accounts that are linked, directly or through others, by any email that they have ever used.
+
+    Text without an ``@`` links nothing. A cluster is named after its least ``customer_id``.
+    """
+    accounts = open_shop(spark, data_dir).cleaned_changes("customers").where("customer_id != ''")
+    addressed = accounts.withColumn("email", F.when(F.col("email").contains("@"), F.col("email")))
+    return cluster_by_shared_values(addressed, "customer_id", "email")

@@ -5,37 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.jobs.changes import IS_UNPLACEABLE_ORDER
-from cupel.operators.cleaning import clean
 from cupel.operators.dedupe import first_per_key
 from cupel.operators.history import join_as_of, transitions, type2_history
 from cupel.plans.maintained import History
 from cupel.shop.model import CUSTOMER_TRACKING, NEWEST_ORDER, PRODUCT_TRACKING, STATUS_TRACKING
-from cupel.shop.order_changes import status_changes
-from cupel.shop.tables import CONFIGS, open_shop
+from cupel.shop.order_changes import is_unplaceable_order, status_changes
+from cupel.shop.tables import by_delivery, open_shop
 from cupel.storage.lakehouse import Lakehouse
 
+_MICROS_PER_HOUR = 3_600e6
+
 
 def scd2_customer_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Rebuild and store the type 2 history of customers from the first extract and all later changes."""
-    changes = clean(open_shop(spark, data_dir).changes("customers"), CONFIGS["customers"])
-    return Lakehouse(spark, lake_dir).store("gold", "customer_history", type2_history(changes, CUSTOMER_TRACKING))
+    """Rebuild and store the type 2 history of customers from the first extract and all later changes.
+
+    A change of name, email or address opens a version that holds from its ``updated_at``.
+    """
+    history = type2_history(open_shop(spark, data_dir).cleaned_changes("customers"), CUSTOMER_TRACKING)
+    return Lakehouse(spark, lake_dir).store("gold", "customer_history", history)
 
 
 def scd2_incremental_products(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Maintain the stored type 2 history of product names, categories and prices, delivery by delivery."""
+    """Maintain the stored type 2 history of product names, categories and prices, delivery by delivery.
+
+    Only the products in a delivery get new versions. A late change can split a version that is already stored.
+    """
     lake = Lakehouse(spark, lake_dir)
     history = History(lake.table("gold", "product_history"), lake.table("silver", "product_changes"), PRODUCT_TRACKING)
-    for number, delivery in open_shop(spark, data_dir).batches("products"):
-        history.apply(clean(delivery, CONFIGS["products"]), f"batch {number}")
+    for number, delivery in by_delivery(open_shop(spark, data_dir).cleaned_changes("products")):
+        history.apply(delivery, f"batch {number}")
+    history.versions.compact_if_due()
     versions = history.versions.read()
     return versions.select("product_id", "valid_from", "valid_to", "is_current", *PRODUCT_TRACKING.tracked)
 
 
 def orders_point_in_time(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Every current order with the customer's address as it was when the order was placed."""
-    changes = clean(open_shop(spark, data_dir).changes("orders"), CONFIGS["orders"])
-    orders = first_per_key(changes, NEWEST_ORDER.keys, NEWEST_ORDER.order).where(f"NOT {IS_UNPLACEABLE_ORDER}")
+    """Every current order with the customer's address as it was when the order was placed.
+
+    The address is null if no version covers that moment; a later version is never used instead.
+    """
+    changes = open_shop(spark, data_dir).cleaned_changes("orders")
+    orders = first_per_key(changes, NEWEST_ORDER.keys, NEWEST_ORDER.order).where(~is_unplaceable_order())
     return join_as_of(
         orders.select("order_id", "customer_id", "order_timestamp", "order_total"),
         scd2_customer_history(spark, data_dir, lake_dir),
@@ -43,14 +53,16 @@ def orders_point_in_time(spark: SparkSession, data_dir: str, lake_dir: str | Non
         at="order_timestamp",
         columns=["version_no", "city", "state", "country"],
         event_id="order_id",
+        drawn_from=changes,
     )
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often orders move from one status to another, and how many hours that takes on average."""
     moves = transitions(status_changes(open_shop(spark, data_dir).changes("orders")), STATUS_TRACKING)
-    return moves.groupBy(F.expr("before.status AS from_status"), F.expr("after.status AS to_status")).agg(
+    micros_taken = F.unix_micros("changed_at") - F.unix_micros("since")
+    return moves.groupBy(F.col("before.status").alias("from_status"), F.col("after.status").alias("to_status")).agg(
         F.count("*").alias("transition_count"),
         F.count_distinct("order_id").alias("order_count"),
-        F.expr("avg(unix_micros(changed_at) - unix_micros(since)) / 3600e6 AS mean_hours"),
+        (F.avg(micros_taken) / _MICROS_PER_HOUR).alias("mean_hours"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions import asc, literal, utc_date
+from cupel.functions import asc, utc_date
 from cupel.jobs.revenue import customer_totals
 from cupel.operators.cleaning import clean
 from cupel.operators.forecast import forecast_daily_totals
@@ -48,25 +48,25 @@ def learned_price_bounds(spark: SparkSession, data_dir: str, lake_dir: str | Non
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue to expect on each day of the next four weeks, from a trend and weekday levels."""
-    orders = open_shop(spark, data_dir).valid("orders").withColumn("date", F.expr(utc_date("order_timestamp")))
+    orders = open_shop(spark, data_dir).valid("orders").withColumn("date", utc_date("order_timestamp"))
     forecast = forecast_daily_totals(orders, "date", "order_total", FORECAST_WEEKS)
     return forecast.withColumnRenamed("prediction", "predicted_revenue")
 
 
 def customer_segments(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Learn and store five segments of buyers by recency, order count and lifetime revenue."""
+    """Learn and store five segments of buyers by recency, order count and lifetime revenue.
+
+    Recency counts the days from a customer's last order to the shop's last order.
+    """
     shop = open_shop(spark, data_dir)
-    known = shop.valid("customers").selectExpr("customer_id", "true AS is_known")
-    totals = materialize(
-        customer_totals(shop.valid("orders"))
-        .selectExpr("customer_id", "order_count", "lifetime_revenue", f"{utc_date('last_order_at')} AS last_date")
-        .join(known, "customer_id", "left")
-    )
-    latest_date = totals.agg(F.unix_date(F.max("last_date"))).first()[0]
-    buyers = totals.where("is_known").selectExpr(
-        "customer_id", f"{literal(latest_date)} - unix_date(last_date) AS recency_days", "order_count", "lifetime_revenue"
+    known = shop.valid("customers").select("customer_id", F.lit(True).alias("is_known"))
+    totals = materialize(customer_totals(shop.valid("orders")).join(known, "customer_id", "left"))
+    last_day = F.unix_date(utc_date("last_order_at"))
+    recency = F.lit(totals.agg(F.max(last_day)).first()[0]) - last_day
+    buyers = totals.where("is_known").select(
+        "customer_id", recency.alias("recency_days"), "order_count", "lifetime_revenue"
     )
-    features = {name: f"log1p({name})" for name in ("recency_days", "order_count", "lifetime_revenue")}
+    features = {name: F.log1p(name) for name in ("recency_days", "order_count", "lifetime_revenue")}
     model = learn_segments(buyers, features, SEGMENTS, bands=asc("lifetime_revenue", "customer_id"))
     Lakehouse(spark, lake_dir).table("gold", "customer_segment_model").replace(model.describe(spark))
     return model.assign(buyers, "segment")

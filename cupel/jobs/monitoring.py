@@ -5,23 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions import desc, literal, utc_month
+from cupel.functions import asc, desc, utc_month
 from cupel.operators.dedupe import top_per_key
-from cupel.operators.ordering import exact_percentiles
+from cupel.operators.ordering import Neighbours, exact_percentiles, with_neighbours
 from cupel.shop.tables import open_shop
 from cupel.storage.run_log import FAILED, MAX_RETRIES, STAGES, SUCCESS
 
+ATTEMPTS_PER_STAGE = 1 + MAX_RETRIES
+
 
 def run_stage_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and stage: attempts, runs, failures, and exact percentiles of the successful durations."""
     log = open_shop(spark, data_dir).run_history().distinct()
-    attempts, group = log.withColumn("run_month", F.expr(utc_month("started_at"))), ["run_month", "stage"]
-    has_failed = F.col("status") == FAILED
+    attempts, group = log.withColumn("run_month", utc_month("started_at")), ["run_month", "stage"]
+    failures = F.count_if(F.col("status") == FAILED)
     counts = attempts.groupBy(group).agg(
         F.count("*").alias("attempts"),
         F.count_distinct("run_id").alias("runs"),
-        F.count_if(has_failed).alias("failures"),
-        (F.count_if(has_failed) / F.count("*")).alias("failure_rate"),
+        failures.alias("failures"),
+        (failures / F.count("*")).alias("failure_rate"),
     )
     timed = attempts.where((F.col("status") == SUCCESS) & (F.abs("duration_seconds") < float("inf")))
     percents = {"median_seconds": 50, "p95_seconds": 95, "max_seconds": 100}
@@ -30,31 +32,47 @@ def run_stage_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_restart_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each run stands, from which stage it would continue, and whether its retries are used up."""
-    attempts = (
-        open_shop(spark, data_dir)
-        .run_history()
-        .where(F.col("stage").isin(*STAGES))
-        .distinct()
-        .withColumn("stage_no", F.expr(f"int(array_position({literal(STAGES)}, stage))"))
-    )
-    counts = attempts.groupBy("run_id").agg(
-        F.count("*").alias("attempts"), F.count_if(F.col("status") == FAILED).alias("failures")
-    )
-    allowed = 1 + MAX_RETRIES
+    stages, failures = F.lit(list(STAGES)), F.count_if(F.col("status") == FAILED)
+    log = open_shop(spark, data_dir).run_history().where(F.col("stage").isin(*STAGES)).distinct()
+    attempts = log.withColumn("stage_no", F.array_position(stages, F.col("stage")).cast("int"))
+
+    counts = attempts.groupBy("run_id").agg(F.count("*").alias("attempts"), failures.alias("failures"))
     newest_first = desc("started_at", "finished_at", "stage_no", "status")
     endings = (
-        top_per_key(attempts, ["run_id"], newest_first, allowed, "age")
+        top_per_key(attempts, ["run_id"], newest_first, ATTEMPTS_PER_STAGE, "age")
         .groupBy("run_id")
         .agg(
-            F.expr("min_by(struct(stage, stage_no, status, finished_at), age) AS last"),
-            F.expr(f"count_if(status = '{FAILED}') = {allowed} AND min(stage) = max(stage) AS retries_exhausted"),
+            F.min_by(F.struct("stage", "stage_no", "status", "finished_at"), "age").alias("last"),
+            ((failures == ATTEMPTS_PER_STAGE) & (F.min("stage_no") == F.max("stage_no"))).alias("retries_exhausted"),
         )
     )
-    return counts.join(endings, "run_id").selectExpr(
+    # Stage numbers count from 1 and array indexes from 0, so a stage's number finds the next stage.
+    last_stage, next_stage = F.col("last.stage"), F.get(stages, "last.stage_no")
+    return counts.join(endings, "run_id").select(
         *counts.columns,
-        "last.stage AS last_stage",
-        "last.status AS last_status",
-        "last.finished_at AS last_finished_at",
-        f"if(last.status = '{SUCCESS}', get({literal(STAGES)}, last.stage_no), last.stage) AS resume_stage",
+        last_stage.alias("last_stage"),
+        F.col("last.status").alias("last_status"),
+        F.col("last.finished_at").alias("last_finished_at"),
+        F.when(F.col("last.status") == SUCCESS, next_stage).otherwise(last_stage).alias("resume_stage"),
         "retries_exhausted",
     )
+
+
+def stage_outages(spark: SparkSession, data_dir: str, min_failures: int = ATTEMPTS_PER_STAGE) -> DataFrame:
+    """Each spell in which a stage failed several times without a success in any run, and when it recovered.
+
+    ``recovered_at`` is the end of the next successful attempt, or null while the outage lasts.
+    """
+    log = open_shop(spark, data_dir).run_history()
+    order = ["finished_at", "started_at", "run_id", "status", "duration_seconds"]
+    has_failed, has_succeeded = F.col("status") == FAILED, F.col("status") == SUCCESS
+    attempts = log.distinct().withColumn("success", F.when(has_succeeded, F.struct(order)))
+    # The attempts that follow the same success are a spell of failures, and the success that ends it.
+    spells = with_neighbours(attempts, Neighbours(["stage"], asc(*order), before={"follows": "success"}), log)
+    outages = spells.groupBy("stage", "follows").agg(
+        F.min(F.when(has_failed, F.col("finished_at"))).alias("first_failed_at"),
+        F.max("success.finished_at").alias("recovered_at"),
+        F.count_if(has_failed).alias("failures"),
+        F.count_distinct(F.when(has_failed, F.col("run_id"))).alias("affected_runs"),
+    )
+    return outages.where(F.col("failures") >= min_failures).drop("follows")

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cupel.functions import utc_month
+from cupel.functions import is_blank, utc_month
 from cupel.jobs.revenue import customer_totals
 from cupel.operators.cleaning import clean
 from cupel.operators.schemas import union_all
 from cupel.operators.skew import lookup
 from cupel.operators.validation import BREAKS_RULE, IS_DUPLICATE, LACKS_VALUE, evaluate, quality_counts, soundness
-from cupel.shop.model import DATASETS
+from cupel.shop.model import ARRIVAL, DATASETS, SOURCE_COLUMNS
 from cupel.shop.tables import CONFIGS, UPDATE_TABLES, open_shop
 
 
@@ -19,7 +19,7 @@ def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset and check: the rows that fail it, those that fail it alone, and its share of all rows."""
     shop = open_shop(spark, data_dir)
     outcomes = (
-        union_all(shop.evaluated(name).selectExpr(f"'{name}' AS dataset", "failed_rule") for name in DATASETS)
+        union_all(shop.evaluated(name).select(F.lit(name).alias("dataset"), "failed_rule") for name in DATASETS)
         .groupBy("dataset", "failed_rule")
         .count()
     )
@@ -43,7 +43,7 @@ def batch_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def outcomes(name: str) -> DataFrame:
         evaluated = evaluate(clean(shop.updates(name), CONFIGS[name]), CONFIGS[name], within=["batch_no"])
-        return evaluated.selectExpr(f"'{name}' AS dataset", "batch_no", "failed_rule")
+        return evaluated.select(F.lit(name).alias("dataset"), "batch_no", "failed_rule")
 
     deliveries = Window.partitionBy("dataset").orderBy("batch_no")
     return (
@@ -57,10 +57,9 @@ def batch_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers lost to a bad first row, the first later row that repairs each, and their waiting orders."""
-    shop, config = open_shop(spark, data_dir), CONFIGS["customers"]
-    rows = clean(shop.changes("customers"), config).where("customer_id != ''")
+    shop = open_shop(spark, data_dir)
     lost = (
-        rows.withColumn("is_sound", F.expr(soundness(rows.schema, config)))
+        _checked_changes(shop, "customers")
         .groupBy("customer_id")
         .agg(
             F.expr("min(struct(row_id, is_sound)) FILTER (WHERE batch_no = 0) AS first"),
@@ -79,18 +78,57 @@ def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delivery_validity_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many ids the later deliveries repair, break, add, or leave as sound or unsound as they were.
+
+    An id's first row in the extract is compared with its last delivered row. A merge takes that row even
+    if it is invalid, so the ``broken`` ids drop out of Silver at the next refresh.
+    """
+    shop = open_shop(spark, data_dir)
+
+    def checked(dataset: str) -> DataFrame:
+        rows = _checked_changes(shop, dataset).select(F.lit(dataset), SOURCE_COLUMNS[dataset][0], *ARRIVAL, "is_sound")
+        return rows.toDF("dataset", "id", *ARRIVAL, "is_sound")
+
+    shift = F.expr("""CASE
+        WHEN was_sound IS NULL THEN if(is_sound, 'new_sound', 'new_unsound')
+        WHEN was_sound THEN if(is_sound, 'still_sound', 'broken')
+        ELSE if(is_sound, 'repaired', 'still_unsound')
+    END""")
+    return (
+        union_all(map(checked, UPDATE_TABLES))
+        .groupBy("id", "dataset")
+        .agg(
+            F.expr("min_by(is_sound, row_id) FILTER (WHERE batch_no = 0) AS was_sound"),
+            F.expr("max_by(is_sound, (batch_no, row_id)) FILTER (WHERE batch_no > 0) AS is_sound"),
+        )
+        .where("is_sound IS NOT NULL")
+        .groupBy("dataset", shift.alias("shift"))
+        .agg(F.count("*").alias("id_count"))
+    )
+
+
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how the source's order amounts split into rejects, orphans and attributed revenue."""
     shop = open_shop(spark, data_dir)
-    customers = shop.valid("customers").selectExpr("customer_id", "true AS has_customer")
-    orders = lookup(shop.evaluated("orders"), customers, ["customer_id"], spread_by=["row_id"])
-    bucket = f"""CASE
-        WHEN {IS_DUPLICATE} THEN 'duplicate'
-        WHEN {LACKS_VALUE} THEN 'missing_value'
-        WHEN {BREAKS_RULE} THEN 'negative_total'
-        WHEN has_customer THEN 'attributed'
-        ELSE 'no_customer'
-    END"""
-    return orders.groupBy(
-        F.expr(f"coalesce({utc_month('order_timestamp')}, 'unknown') AS order_month"), F.expr(f"{bucket} AS bucket")
-    ).agg(F.count("*").alias("row_count"), F.expr("coalesce(sum(order_total), 0) AS amount"))
+    customers = shop.valid("customers").select("customer_id", F.lit(True).alias("has_customer"))
+    orders = lookup(
+        shop.evaluated("orders"), customers, ["customer_id"], spread_by=["row_id"], drawn_from=shop.cleaned("orders")
+    )
+    month = F.coalesce(utc_month("order_timestamp"), F.lit("unknown"))
+    bucket = (
+        F.when(F.expr(IS_DUPLICATE), "duplicate")
+        .when(F.expr(LACKS_VALUE), "missing_value")
+        .when(F.expr(BREAKS_RULE), "negative_total")
+        .when(F.col("has_customer"), "attributed")
+        .otherwise("no_customer")
+    )
+    return orders.groupBy(month.alias("order_month"), bucket.alias("bucket")).agg(
+        F.count("*").alias("row_count"), F.zeroifnull(F.sum("order_total")).alias("amount")
+    )
+
+
+def _checked_changes(shop: Shop, dataset: str) -> DataFrame:
+    """The cleaned rows of all deliveries that have an id, with the flag ``is_sound``."""
+    rows = shop.cleaned_changes(dataset).where(~is_blank(SOURCE_COLUMNS[dataset][0]))
+    return rows.withColumn("is_sound", soundness(rows.schema, CONFIGS[dataset]))

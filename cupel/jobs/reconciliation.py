@@ -16,27 +16,23 @@ from cupel.shop.tables import CONFIGS, open_shop
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rows whose parent is not valid, and whether that parent is 'quarantined' or 'unknown'."""
     shop = open_shop(spark, data_dir)
+    parent_names = {parent for references in FOREIGN_KEYS.values() for parent in references.values()}
+    # Each id's deciding row tells all three cases apart in one lookup: sound, unsound, or not there at all.
+    parents = {name: first_rows(shop.cleaned(name), CONFIGS[name]) for name in parent_names}
 
-    def orphans(dataset: str) -> DataFrame:
-        own_id, rows, findings = SOURCE_COLUMNS[dataset][0], shop.valid(dataset), []
-        for column, parent in FOREIGN_KEYS[dataset].items():
-            # One lookup tells all three cases apart: sound, unsound, or not there at all.
-            parents = first_rows(shop.cleaned(parent), CONFIGS[parent])
-            fates = parents.selectExpr(column, f"{IS_SOUND} AS {column}_is_valid")
-            rows = lookup(rows, fates, [column], spread_by=[own_id])
-            findings.append(f"'{column}', {column}, {column}_is_valid")
-        stacked = rows.selectExpr(
-            own_id, f"stack({len(findings)}, {', '.join(findings)}) AS (reference_column, missing_id, is_valid)"
-        )
-        return stacked.where("is_valid IS NOT TRUE").selectExpr(
-            f"'{dataset}' AS dataset",
-            f"{own_id} AS record_key",
-            "reference_column",
-            "missing_id",
-            "if(is_valid IS NULL, 'unknown', 'quarantined') AS cause",
-        )
+    def references(dataset: str) -> DataFrame:
+        own_id, rows, cleaned = SOURCE_COLUMNS[dataset][0], shop.valid(dataset), shop.cleaned(dataset)
+        found = []
+        for name, parent in FOREIGN_KEYS[dataset].items():
+            fates = parents[parent].select(name, F.col(IS_SOUND).alias(f"{name}_is_valid"))
+            rows = lookup(rows, fates, [name], spread_by=[own_id], drawn_from=cleaned)
+            found += [F.lit(name), name, f"{name}_is_valid"]
+        stacked = rows.select(F.lit(dataset), own_id, F.stack(F.lit(len(FOREIGN_KEYS[dataset])), *found))
+        return stacked.toDF("dataset", "record_key", "reference_column", "missing_id", "is_valid")
 
-    return union_all(map(orphans, FOREIGN_KEYS))
+    orphans = union_all(map(references, FOREIGN_KEYS)).where("is_valid IS NOT TRUE")
+    cause = F.when(F.isnull("is_valid"), "unknown").otherwise("quarantined")
+    return orphans.withColumn("cause", cause).drop("is_valid")
 
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,23 +44,23 @@ def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.sum("line_total").alias("lines_total"),
             F.count("*").alias("line_count"),
-            F.expr("count_if(quantity * unit_price != line_total) AS miscalculated_lines"),
+            F.count_if(F.expr("quantity * unit_price != line_total")).alias("miscalculated_lines"),
         )
     )
-    orders = shop.valid("orders").select("order_id", "order_total").join(lines, "order_id", "left").fillna(0)
-    return orders.selectExpr(
-        "order_id",
-        """CASE
-            WHEN line_count = 0 THEN 'no_lines'
-            WHEN order_total != lines_total THEN 'total_mismatch'
-            WHEN miscalculated_lines > 0 THEN 'line_mismatch'
-        END AS finding""",
-        "order_total",
-        "lines_total",
-        f"cast(order_total - lines_total AS {MONEY_TOTAL}) AS difference",
-        "line_count",
-        "miscalculated_lines",
-    ).where("finding IS NOT NULL")
+    finding = F.expr("""CASE
+        WHEN line_count = 0 THEN 'no_lines'
+        WHEN difference != 0 THEN 'total_mismatch'
+        WHEN miscalculated_lines > 0 THEN 'line_mismatch'
+    END""")
+    return (
+        shop.valid("orders")
+        .join(lines, "order_id", "left")
+        .fillna(0)
+        .withColumn("difference", (F.col("order_total") - F.col("lines_total")).cast(MONEY_TOTAL))
+        .withColumn("finding", finding)
+        .where("finding IS NOT NULL")
+        .select("order_id", "finding", "order_total", "lines_total", "difference", "line_count", "miscalculated_lines")
+    )
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,23 +79,20 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.lower("payment_status") == "refunded").alias("refunded"),
         )
     )
-    orders = shop.valid("orders").select("order_id", "status", "order_total").join(payments, "order_id", "left")
+    finding = F.expr("""CASE
+        WHEN payment_count = 0 THEN 'unpaid'
+        WHEN difference < 0 THEN 'underpaid'
+        WHEN difference > 0 THEN 'overpaid'
+        WHEN status_conflicts > 0 THEN 'status_conflict'
+    END""")
+    figures = ["order_total", "payment_total", "difference", "payment_count", "status_conflicts"]
     return (
-        orders.fillna(0)
-        .selectExpr("*", "payment_count - if(lower(status) = 'cancelled', refunded, paid) AS status_conflicts")
-        .selectExpr(
-            "order_id",
-            """CASE
-                WHEN payment_count = 0 THEN 'unpaid'
-                WHEN payment_total < order_total THEN 'underpaid'
-                WHEN payment_total > order_total THEN 'overpaid'
-                WHEN status_conflicts > 0 THEN 'status_conflict'
-            END AS finding""",
-            "order_total",
-            "payment_total",
-            f"cast(payment_total - order_total AS {MONEY_TOTAL}) AS difference",
-            "payment_count",
-            "status_conflicts",
-        )
+        shop.valid("orders")
+        .join(payments, "order_id", "left")
+        .fillna(0)
+        .withColumn("difference", (F.col("payment_total") - F.col("order_total")).cast(MONEY_TOTAL))
+        .withColumn("status_conflicts", F.expr("payment_count - if(lower(status) = 'cancelled', refunded, paid)"))
+        .withColumn("finding", finding)
         .where("finding IS NOT NULL")
+        .select("order_id", "finding", *figures)
     )

@@ -37,14 +37,13 @@ def quarantine_records(spark: SparkSession, data_dir: str, lake_dir: str | None
     """Refine all five datasets and list every rejected row with all the reasons that it failed."""
     lake = Lakehouse(spark, lake_dir)
     refine_extracts(Shop(spark, data_dir), lake, DATASETS)
-    return union_all(
-        lake.table("quarantine", name)
-        .read()
-        .selectExpr(
-            f"'{name}' AS dataset", "row_id", f"{columns[0]} AS record_key", "failed_rule", f"{RUN_ID} AS run_id"
-        )
-        for name, columns in SOURCE_COLUMNS.items()
-    )
+
+    def rejected(dataset: str) -> DataFrame:
+        stored = lake.table("quarantine", dataset).read()
+        listed = stored.select(F.lit(dataset), "row_id", SOURCE_COLUMNS[dataset][0], "failed_rule", RUN_ID)
+        return listed.toDF("dataset", "row_id", "record_key", "failed_rule", "run_id")
+
+    return union_all(map(rejected, DATASETS))
 
 
 def silver_customers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -117,7 +116,7 @@ def partitioned_orders_write(spark: SparkSession, data_dir: str, lake_dir: str |
     table = MonthlyTable(location, CONFIGS["orders"].partition_columns[0], "order_month")
     table.replace_months(orders)
     if months := table.months():
-        table.replace_months(orders.where(f"{table.month} = '{months[-1]}'"))
+        table.replace_months(orders.where(table.month == months[-1]))
     return (
         table.read(orders.schema)
         .groupBy("order_month")

@@ -6,7 +6,7 @@ with a third of all rows is then one row in the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.functions import MONEY_TOTAL, SortKey, asc, desc, utc_date, utc_month, utc_month_no
@@ -34,7 +34,7 @@ def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     The date dimension's attributes follow from the date alone, so they are computed rather than joined.
     """
     orders = open_shop(spark, data_dir).valid("orders")
-    dated = with_calendar(orders.selectExpr(f"{utc_date('order_timestamp')} AS date", "order_total"))
+    dated = with_calendar(orders.withColumn("date", utc_date("order_timestamp")))
     return dated.groupBy("year", "month").agg(F.sum("order_total").alias("revenue")).orderBy("year", "month")
 
 
@@ -65,14 +65,14 @@ def customer_lifetime_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line revenue, units and orders per month and category. Lines without a valid product have category ''."""
     shop = open_shop(spark, data_dir)
-    categories = shop.valid("products").select("product_id", "category")
+    lines, categories = shop.valid("order_items"), shop.valid("products").select("product_id", "category")
     baskets = (
-        lookup(shop.valid("order_items"), categories, ["product_id"], spread_by=["order_item_id"])
+        lookup(lines, categories, ["product_id"], spread_by=["row_id"], drawn_from=shop.cleaned("order_items"))
         .fillna({"category": ""})
         .groupBy("order_id", "category")
         .agg(F.sum("line_total").alias("revenue"), F.sum("quantity").alias("units"))
     )
-    dates = with_calendar(shop.valid("orders").selectExpr("order_id", f"{utc_date('order_timestamp')} AS date"))
+    dates = with_calendar(shop.valid("orders").select("order_id", utc_date("order_timestamp").alias("date")))
     return (
         baskets.join(dates, "order_id")
         .groupBy("year", "month", "category")
@@ -121,12 +121,12 @@ def revenue_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 def signup_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monthly signup cohort's buyers and revenue in each month from its signup on."""
     shop = open_shop(spark, data_dir)
-    members = shop.valid("customers").selectExpr(
-        "customer_id", f"{utc_month('signup_date')} AS cohort_month", f"{utc_month_no('signup_date')} AS signup_no"
+    members = shop.valid("customers").select(
+        "customer_id", utc_month("signup_date").alias("cohort_month"), utc_month_no("signup_date").alias("signup_no")
     )
     activity = (
         shop.valid("orders")
-        .groupBy("customer_id", F.expr(f"{utc_month_no('order_timestamp')} AS month_no"))
+        .groupBy("customer_id", utc_month_no("order_timestamp").alias("month_no"))
         .agg(F.sum("order_total").alias("revenue"))
         .join(members, "customer_id")
         .where("month_no >= signup_no")
@@ -149,7 +149,7 @@ def payments_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = open_shop(spark, data_dir).valid("payments")
     is_paid, is_refunded = (F.lower("payment_status") == status for status in ("paid", "refunded"))
     return payments.groupBy(
-        F.expr(f"coalesce({utc_month('payment_timestamp')}, 'unknown') AS payment_month"),
+        F.coalesce(utc_month("payment_timestamp"), F.lit("unknown")).alias("payment_month"),
         F.lower("payment_method").alias("payment_method"),
     ).agg(
         F.count("*").alias("payment_count"),
@@ -167,17 +167,22 @@ def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     months = (
         open_shop(spark, data_dir)
         .valid("orders")
-        .groupBy(F.expr(f"trunc({utc_date('order_timestamp')}, 'month') AS month"))
-        .agg(F.count("*").alias("order_count"), F.hll_sketch_agg("customer_id", DISTINCT_SKETCH_BITS).alias("buyers"))
+        .groupBy(utc_month_no("order_timestamp").alias("month_no"))
+        .agg(
+            utc_month(F.min("order_timestamp")).alias("order_month"),
+            F.count("*").alias("order_count"),
+            F.hll_sketch_agg("customer_id", DISTINCT_SKETCH_BITS).alias("buyers"),
+        )
     )
 
-    def buyers_since(start: str) -> str:
-        return f"hll_sketch_estimate(hll_union_agg(buyers) OVER (ORDER BY month RANGE {start} PRECEDING))"
+    def buyers_since(months_back: int) -> Column:
+        span = Window.orderBy("month_no").rangeBetween(months_back, Window.currentRow)
+        return F.hll_sketch_estimate(F.hll_union_agg("buyers").over(span))
 
-    return months.selectExpr(
-        "date_format(month, 'yyyy-MM') AS order_month",
+    return months.select(
+        "order_month",
         "order_count",
-        "hll_sketch_estimate(buyers) AS month_buyers",
-        f"{buyers_since('INTERVAL 2 MONTHS')} AS quarter_buyers",
-        f"{buyers_since('UNBOUNDED')} AS total_buyers",
+        F.hll_sketch_estimate("buyers").alias("month_buyers"),
+        buyers_since(-2).alias("quarter_buyers"),
+        buyers_since(Window.unboundedPreceding).alias("total_buyers"),
     )

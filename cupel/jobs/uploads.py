@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.config import DatasetConfig, Source
-from cupel.functions import asc, literal, read_decimal, read_time
+from cupel.functions import asc, read_decimal, read_time
 from cupel.jobs.refining import FIRST_RUN
 from cupel.operators.inference import draft_configs, infer_column_types
 from cupel.operators.ordering import Neighbours, with_neighbours
@@ -22,20 +22,23 @@ TRANSACTIONS = DatasetConfig(
     required_columns=("transaction_id", "customer_id", "amount"),
 )
 
+_TRANSACTION_COLUMNS = ("transaction_id", "customer_id", "amount", "paid_at", "note")
+
 
 def read_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """All CSV records in one schema, whatever their headers. A wrong field count is ``is_malformed``."""
-    return split_records(_files(spark, data_dir, "csv")).selectExpr(
-        *_transaction_columns(read_decimal(cell("amount"))), "is_bad AS is_malformed"
-    )
+    transactions = _as_transactions(split_records(_files(spark, data_dir, "csv")))
+    return transactions.select("file_id", "record_no", *_TRANSACTION_COLUMNS, F.col("is_bad").alias("is_malformed"))
 
 
 def read_json_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records of JSON arrays and JSON Lines files in one schema. A non-object is ``is_corrupt``."""
-    return split_records(_files(spark, data_dir, "json")).selectExpr(
-        *_transaction_columns(read_decimal(cell("amount"), allow_exponent=True)),
-        f"from_json({cell('device')}, 'kind string').kind AS device_kind",
-        "is_bad AS is_corrupt",
+    return _as_transactions(split_records(_files(spark, data_dir, "json")), allow_exponent=True).select(
+        "file_id",
+        "record_no",
+        *_TRANSACTION_COLUMNS,
+        F.from_json(cell("device"), "kind string")["kind"].alias("device_kind"),
+        F.col("is_bad").alias("is_corrupt"),
     )
 
 
@@ -71,19 +74,20 @@ def infer_upload_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns that appear or vanish between a dataset's consecutive CSV uploads, and whether that breaks it."""
-    headers = _files(spark, data_dir, "csv").selectExpr(
-        "dataset_name", "uploaded_at", "file_id", f"explode({csv_header('file_text')}) AS names"
+    headers = _files(spark, data_dir, "csv").select(
+        "dataset_name", "uploaded_at", "file_id", F.explode(csv_header(F.col("file_text"))).alias("names")
     )
     in_upload_order = Neighbours(["dataset_name"], asc("uploaded_at", "file_id"), before={"previous": "file"})
     pairs = with_neighbours(headers.withColumn("file", F.struct("file_id", "names")), in_upload_order)
-    changed = "concat(array_except(names, previous.names), array_except(previous.names, names))"
-    return pairs.selectExpr("*", f"explode({changed}) AS column_name").selectExpr(
+    changed = F.concat(F.array_except("names", "previous.names"), F.array_except("previous.names", "names"))
+    was_added = F.array_contains("names", F.col("column_name"))
+    return pairs.withColumn("column_name", F.explode(changed)).select(
         "dataset_name",
         "file_id",
-        "previous.file_id AS previous_file_id",
+        F.col("previous.file_id").alias("previous_file_id"),
         "column_name",
-        "if(array_contains(names, column_name), 'added', 'dropped') AS change",
-        f"change = 'dropped' AND array_contains({literal(TRANSACTIONS.required_columns)}, column_name) AS breaks_config",
+        F.when(was_added, "added").otherwise("dropped").alias("change"),
+        (~was_added & F.col("column_name").isin(*TRANSACTIONS.required_columns)).alias("breaks_config"),
     )
 
 
@@ -104,13 +108,8 @@ def _files(spark: SparkSession, data_dir: str, file_format: str | None = None) -
     return files.where(F.col("file_format") == file_format) if file_format else files
 
 
-def _transaction_columns(amount: str) -> list[str]:
-    return [
-        "file_id",
-        "record_no",
-        f"{cell('transaction_id')} AS transaction_id",
-        f"{cell('customer_id')} AS customer_id",
-        f"{amount} AS amount",
-        f"{read_time(cell('paid_at'))} AS paid_at",
-        f"{cell('note')} AS note",
-    ]
+def _as_transactions(records: DataFrame, allow_exponent: bool = False) -> DataFrame:
+    """Pick the transaction columns out of records by name, and type the amount and the time."""
+    return records.withColumns({name: cell(name) for name in _TRANSACTION_COLUMNS}).withColumns(
+        {"amount": read_decimal("amount", allow_exponent=allow_exponent), "paid_at": read_time("paid_at")}
+    )

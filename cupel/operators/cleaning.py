@@ -1,41 +1,36 @@
-"""Trim, cast and lower-case a dataset by its config, in one projection."""
+"""Trim, cast and lower-case a dataset by its config."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cupel.config import DatasetConfig
 from cupel.errors import ConfigError
 from cupel.functions import parse_type, quote, tolerant_cast
 
 
-def trim_text(rows: DataFrame) -> DataFrame:
+def trim_text(rows: DataFrame, leave: Collection[str] = ()) -> DataFrame:
     """Strip surrounding spaces from every text column. Null stays null and empty stays empty."""
-    return rows.selectExpr(*(f"{_trimmed(field)} AS {quote(field.name)}" for field in rows.schema))
+    texts = [name for name, data_type in rows.dtypes if data_type == "string" and name not in leave]
+    return rows.withColumns({name: F.trim(quote(name)) for name in texts})
 
 
 def clean(rows: DataFrame, config: DatasetConfig, leave: Collection[str] = ()) -> DataFrame:
     """Trim all text, then apply the configured casts and lower-casing to the columns that exist.
 
-    Columns in ``leave`` are not data but bookkeeping, and stay as they are.
+    The columns in ``leave`` stay as they are.
     """
-
-    def cleaned(field: StructField) -> str:
-        if field.name in leave:
-            return quote(field.name)
-        target = parse_type(config.type_casts[field.name]) if field.name in config.type_casts else field.dataType
-        value = tolerant_cast(_trimmed(field), field.dataType, target)
-        if field.name not in config.lowercase_columns:
-            return value
-        if not isinstance(target, StringType):
-            raise ConfigError(f"Dataset '{config.name}' lower-cases '{field.name}', which is not text")
-        return f"lower({value})"
-
-    return rows.selectExpr(*(f"{cleaned(field)} AS {quote(field.name)}" for field in rows.schema))
-
-
-def _trimmed(field: StructField) -> str:
-    return f"trim({quote(field.name)})" if isinstance(field.dataType, StringType) else quote(field.name)
+    types = {field.name: field.dataType for field in rows.schema if field.name not in leave}
+    targets = {name: parse_type(target) for name, target in config.type_casts.items() if name in types}
+    lowercased = [name for name in config.lowercase_columns if name in types]
+    for name in lowercased:
+        if not isinstance(targets.get(name, types[name]), StringType):
+            raise ConfigError(f"Dataset '{config.name}' lower-cases '{name}', which is not text")
+
+    casts = {name: tolerant_cast(name, types[name], target) for name, target in targets.items()}
+    typed = trim_text(rows, leave).withColumns(casts)
+    return typed.withColumns({name: F.lower(quote(name)) for name in lowercased}) if lowercased else typed

@@ -7,12 +7,10 @@ logarithm of a chain's length rather than with the length.
 
 from __future__ import annotations
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cupel.functions import quote
+from cupel.functions import quoted
 from cupel.operators.skew import lookup
 from cupel.storage.scratch import materialize
 
@@ -23,7 +21,7 @@ def cluster_by_shared_values(rows: DataFrame, node: str, value: str) -> DataFram
     Nodes that have the same non-null ``value`` are linked. Each links to the least of them only,
     so a value shared by millions costs one link per node rather than one per pair.
     """
-    held = materialize(rows.selectExpr(f"{quote(node)} AS high", f"{quote(value)} AS value").distinct())
+    held = materialize(rows.select(quoted([node, value])).toDF("high", "value").distinct())
     hubs = (
         held.where("value IS NOT NULL")
         .groupBy("value")
@@ -35,27 +33,35 @@ def cluster_by_shared_values(rows: DataFrame, node: str, value: str) -> DataFram
 
     sizes = stars.groupBy("low").agg((F.count("*") + 1).alias("cluster_size"))
     members = held.select("high").distinct().join(stars, "high", "left").withColumn("low", F.coalesce("low", "high"))
-    return lookup(members, sizes, ["low"], spread_by=["high"]).selectExpr(
-        f"high AS {quote(node)}", "low AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size"
-    )
+    sized = lookup(members, sizes, ["low"], spread_by=["high"], drawn_from=stars).fillna({"cluster_size": 1})
+    return sized.select("high", "low", "cluster_size").toDF(node, "cluster_id", "cluster_size")
 
 
 def _contract_to_stars(links: DataFrame) -> DataFrame:
     """Rewire links ``high > low`` until every node but a cluster's least has one link, to that least node."""
-    steps, steps_without_change = cycle((_small_star, _large_star)), 0
-    while steps_without_change < 2:
-        observation = Observation()
-        rewired = next(steps)(links).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        links = materialize(rewired.observe(observation, F.count_if("moved").alias("moved")).drop("moved"))
-        steps_without_change = 0 if observation.get["moved"] else steps_without_change + 1
+    has_forks = has_chains = True
+    while has_forks or has_chains:
+        # Once no node has two lesser neighbours, a large-star step cannot give it a second one.
+        if has_forks:
+            links, has_forks = _store_step(_small_star(links))
+        links, has_chains = _store_step(_large_star(links))
     return links
 
 
+def _store_step(links: DataFrame) -> tuple[DataFrame, bool]:
+    """Store a step's links, which cuts their lineage, and tell whether any of them moved."""
+    observation = Observation()
+    stored = materialize(links.observe(observation, F.count_if("moved").alias("moved")).drop("moved"))
+    return stored, observation.get["moved"] > 0
+
+
 def _small_star(links: DataFrame) -> DataFrame:
     """Link all the lesser neighbours of each node to the least of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
-    return lookup(links, least, ["high"], spread_by=["low"]).selectExpr(
-        "if(low = least, high, low) AS high", "least AS low", "low != least AS moved"
+    return (
+        lookup(links, least, ["high"], spread_by=["low"])
+        .groupBy(F.expr("if(low = least, high, low) AS high"), F.col("least").alias("low"))
+        .agg(F.expr("bool_or(low != least) AS moved"))
     )
 
 

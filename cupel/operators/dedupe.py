@@ -1,4 +1,4 @@
-"""Choose one row per key without ever gathering a key's rows in one task."""
+"""Choose one row per key without ever gathering a hot key's rows in one task."""
 
 from __future__ import annotations
 
@@ -7,28 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions import SortKey, asc, quote, quote_all
-from cupel.operators.skew import is_small, lookup
+from cupel.functions import SortKey, column, desc, quote, quoted, window_over
+from cupel.operators.skew import SALT, HotKeys, find_hot_keys, lookup, narrow_to_batch
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[SortKey]) -> DataFrame:
-    """The first row of each key in ``order``. Null keys form a group like any other.
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[SortKey], count: int, name: str) -> DataFrame:
+    """The first ``count`` rows of each key in ``order``, numbered from 1 in ``name``.
 
-    Spark applies a filter on the row number before the shuffle as well (``WindowGroupLimit``), so
-    a hot key sends on one row per input task. The key's hash leads the partitioning because ids tend
-    to share their first bytes, which defeats Spark's prefix sort.
+    Spark applies a filter on the row number before the shuffle as well (``WindowGroupLimit``), so a hot
+    key sends on only ``count`` rows per input task.
     """
-    return top_per_key(rows, keys, order, 1, "_row_no").drop("_row_no")
+    return rows.withColumn(name, F.row_number().over(window_over(keys, order))).where(column(name) <= count)
 
 
-def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[SortKey], count: int, name: str
-) -> DataFrame:
-    """The first ``count`` rows of each key, numbered from 1 in ``name`` and cut before the shuffle."""
-    partitioning = f"xxhash64({quote_all(keys)}), {quote_all(keys)}"
-    ordering = ", ".join(key.sql() for key in order)
-    row_no = F.expr(f"row_number() OVER (PARTITION BY {partitioning} ORDER BY {ordering})")
-    return rows.withColumn(name, row_no).where(f"{quote(name)} <= {count}")
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[SortKey]) -> DataFrame:
+    """The first row of each key in ``order``. Null keys form a group like any other."""
+    return top_per_key(rows, keys, order, 1, "_row_no").drop("_row_no")
 
 
 def mark_first(
@@ -37,54 +31,57 @@ def mark_first(
     order: Sequence[SortKey],
     row_id: Sequence[str],
     name: str,
-    among: str = "true",
     earlier: DataFrame | None = None,
 ) -> DataFrame:
-    """Keep all rows and add the flag ``name``: is this the first row of its key ``among`` those that compete?
+    """Keep all rows and add the flag ``name``: is this the first row of its key in ``order``?
 
-    A key that occurs in the ``earlier`` rows has no first row here.
-
-    Numbering every row would send a hot key, such as the null id, to one task. Instead the winners are
-    found on the key and order columns alone and joined back on ``row_id``, which is unique and so
-    cannot be skewed.
+    The ``row_id`` columns identify a row. A key that occurs in the ``earlier`` rows has no first row here.
     """
-    competing = rows.where(among)
-    if len(row_id) == 1 and list(order) == asc(*row_id) and row_id[0] not in keys:
-        winners = competing.groupBy(*map(quote, keys)).agg(F.min(quote(row_id[0])).alias(row_id[0]))
-    else:
-        winners = first_per_key(competing, keys, order)
-    if earlier is not None:
-        winners = with_new_keys(winners, earlier, keys)
-    marked = rows.join(winners.selectExpr(*map(quote, row_id), f"true AS {name}"), list(row_id), "left")
-    return marked.selectExpr(*map(quote, rows.columns), f"{name} IS NOT NULL AS {name}")
+    hot = find_hot_keys(rows, keys)
+    if earlier is None:
+        return _mark_first(rows, hot, order, row_id, name)
+    # Each earlier key competes as one extra row that always comes first.
+    seen = narrow_to_batch(earlier.select(quoted(keys)), rows, keys).distinct().withColumn("_seen", F.lit(True))
+    contenders = rows.unionByName(seen, allowMissingColumns=True)
+    return _mark_first(contenders, hot, [*desc("_seen"), *order], row_id, name).where("_seen IS NULL").drop("_seen")
 
 
 def with_new_keys(candidates: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``candidates``, one per key, whose key does not occur in ``known``. Null equals null."""
-    key = F.struct(*map(quote, keys)).alias("_key")
-    known_keys = known.select(key)
-    if is_small(candidates) and not is_small(known):
-        # An anti join cannot broadcast its small left side, so the large side is cut down first.
-        known_keys = known_keys.join(F.broadcast(candidates.select(key)), "_key", "left_semi")
-    return candidates.select("*", key).join(known_keys.distinct(), "_key", "left_anti").drop("_key")
+    key = F.struct(quoted(keys)).alias("_key")
+    known_keys = narrow_to_batch(known, candidates, keys).select(key).distinct()
+    return candidates.select("*", key).join(known_keys, "_key", "left_anti").drop("_key")
 
 
 def count_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[SortKey], name: str) -> DataFrame:
-    """The first row of each non-null key, with the key's number of rows in ``name``."""
-    repeated = rows.groupBy(*map(quote, keys)).agg(F.count("*").alias(name)).where(f"{quote(name)} > 1")
+    """The first row of each key, which must not be null, with the key's number of rows in ``name``."""
+    repeated = rows.groupBy(quoted(keys)).agg(F.count("*").alias(name)).where(column(name) > 1)
     return first_per_key(rows, keys, order).join(repeated, list(keys), "left").fillna({name: 1})
 
 
 def map_to_survivors(rows: DataFrame, keys: Sequence[str], order: Sequence[SortKey], row_id: str) -> DataFrame:
-    """Add to each row the id of its group's first row, ``surviving_<row_id>``, and the ``group_size``."""
+    """Add to each stored row the id of its group's first row, ``surviving_<row_id>``, and the ``group_size``."""
     survivor = f"surviving_{row_id}"
     groups = (
         count_copies(rows, keys, order, "group_size")
         .where("group_size > 1")
-        .selectExpr(*map(quote, keys), f"{quote(row_id)} AS {quote(survivor)}", "group_size")
+        .select(*quoted(keys), column(row_id).alias(survivor), "group_size")
     )
     return (
         lookup(rows, groups, keys, spread_by=[row_id])
         .withColumn(survivor, F.coalesce(quote(survivor), quote(row_id)))
         .fillna({"group_size": 1})
     )
+
+
+def _mark_first(rows: DataFrame, hot: HotKeys, order: Sequence[SortKey], row_id: Sequence[str], name: str) -> DataFrame:
+    """Number the rows in one shuffle. Hot keys are salted, and their true first rows are found separately."""
+    if not hot:
+        return rows.withColumn(name, F.row_number().over(window_over(hot.keys, order)) == 1)
+    numbered = rows.withColumn(SALT, hot.salt(row_id)).withColumn(
+        "_row_no", F.row_number().over(window_over([*hot.keys, SALT], order))
+    )
+    one_row_per_hot_key = first_per_key(rows.where(hot.condition), hot.keys, order)
+    winners = one_row_per_hot_key.select(*quoted(row_id), F.lit(True).alias("_wins"))
+    is_first = F.when(hot.condition, F.isnotnull("_wins")).otherwise(F.col("_row_no") == 1)
+    return numbered.join(F.broadcast(winners), list(row_id), "left").select(*quoted(rows.columns), is_first.alias(name))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions import quote
+from cupel.functions import column, quote
 from cupel.sources.literals import literal_table
 
 MIN_DAYS = 14
@@ -21,35 +21,39 @@ def forecast_daily_totals(rows: DataFrame, date: str, amount: str, weeks: int) -
     slope pools the weekdays' covariances. Days without rows add nothing to the sums, and their share of
     the variance follows from the calendar. So one aggregation to seven rows is all the work there is.
     """
-    sums = (
-        rows.selectExpr(f"unix_date({quote(date)}) AS day", f"{quote(amount)} AS amount")
-        .groupBy(F.expr("pmod(day, 7) AS weekday"))
-        .agg(
-            F.sum("amount").alias("total"),
-            F.expr("sum(day * amount) AS moment"),
-            F.min("day").alias("first_seen"),
-            F.max("day").alias("last_seen"),
+    seven_weekdays = Window.partitionBy()
+    fitted = (
+        _weekday_sums(rows.select(F.unix_date(quote(date)).alias("day"), column(amount).alias("amount")))
+        .withColumn("start_day", F.min("first_seen").over(seven_weekdays))
+        .withColumn("end_day", F.max("last_seen").over(seven_weekdays))
+        .where(F.expr("end_day - start_day + 1") >= MIN_DAYS)
+        .selectExpr(
+            "end_day",
+            "start_day + pmod(weekday - start_day, 7) AS first_day",
+            "end_day - pmod(end_day - weekday, 7) AS last_day",
+            "(last_day - first_day) / 7 + 1 AS days",
+            "(first_day + last_day) / 2 AS mean_day",
+            "double(total) / days AS mean_total",
+            "double(2 * moment - (first_day + last_day) * total) / 2 AS covariance",
+            "7 * 7 * days * (days * days - 1) / 12 AS variance",
         )
+        .withColumn("slope", F.sum("covariance").over(seven_weekdays) / F.sum("variance").over(seven_weekdays))
     )
-    weekdays = literal_table(rows.sparkSession, {"weekday": "int"}, [(day,) for day in range(7)])
-    spans = weekdays.join(sums, "weekday", "left").selectExpr(
-        "coalesce(total, 0) AS total",
-        "coalesce(moment, 0) AS moment",
-        "min(first_seen) OVER () AS start_day",
-        "max(last_seen) OVER () AS end_day",
-        "weekday",
-    )
-    calendar = spans.where(f"end_day - start_day + 1 >= {MIN_DAYS}").selectExpr(
-        "*",
-        "start_day + pmod(weekday - start_day, 7) AS first_day",
-        "end_day - pmod(end_day - weekday, 7) AS last_day",
-        "(last_day - first_day) / 7 + 1 AS days",
-    )
-    covariance = "double(2 * moment - (first_day + last_day) * total) / 2"
-    variance = "7 * 7 * days * (days * days - 1) / 12"
-    fitted = calendar.selectExpr("*", f"sum({covariance}) OVER () / sum({variance}) OVER () AS slope")
-    return fitted.selectExpr("*", f"explode(sequence(last_day + 7, last_day + {7 * weeks}, 7)) AS day").selectExpr(
+    last_day = F.col("last_day")
+    return fitted.withColumn("day", F.explode(F.sequence(last_day + 7, last_day + 7 * weeks, F.lit(7)))).selectExpr(
         "date_from_unix_date(day) AS forecast_date",
         "day - end_day AS days_ahead",
-        "double(total) / days + slope * (day - (first_day + last_day) / 2) AS prediction",
+        "mean_total + slope * (day - mean_day) AS prediction",
+    )
+
+
+def _weekday_sums(amounts: DataFrame) -> DataFrame:
+    """Exactly seven rows, with the sums that the fit needs and the first and last day that has rows."""
+    sums = amounts.groupBy(F.pmod("day", 7).alias("weekday")).agg(
+        F.sum("amount").alias("total"),
+        F.expr("sum(day * amount) AS moment"),
+        F.min("day").alias("first_seen"),
+        F.max("day").alias("last_seen"),
     )
+    weekdays = literal_table(amounts.sparkSession, {"weekday": "int"}, [(day,) for day in range(7)])
+    return weekdays.join(sums, "weekday", "left").fillna(0, ["total", "moment"])

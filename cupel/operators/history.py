@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cupel.functions import asc, desc, is_blank, quote, quote_all
+from cupel.functions import any_of, asc, column, desc, has_null, is_blank, quoted
 from cupel.operators.dedupe import first_per_key
 from cupel.operators.ordering import Neighbours, Scan, along_keys, with_neighbours
 
@@ -27,9 +28,8 @@ class Tracking:
 
     def usable(self, changes: DataFrame) -> DataFrame:
         """The changes that have a key and a time, with only the columns that a history needs."""
-        keyed = " AND ".join(f"NOT {is_blank(f'string({quote(name)})')}" for name in self.keys)
-        columns = [*self.keys, *self.tracked, self.changed_at, *self.sequence]
-        return changes.where(f"{keyed} AND {quote(self.changed_at)} IS NOT NULL").select(*map(quote, columns))
+        is_unusable = any_of([*map(is_blank, self.keys), has_null([self.changed_at])])
+        return changes.where(~is_unusable).select(quoted([*self.keys, *self.tracked, self.changed_at, *self.sequence]))
 
 
 def type2_history(changes: DataFrame, tracking: Tracking) -> DataFrame:
@@ -38,48 +38,56 @@ def type2_history(changes: DataFrame, tracking: Tracking) -> DataFrame:
     A change opens a version if a tracked value differs from the change before it in time; null equals
     null. Versions have neither gaps nor overlaps, and late changes take their place by time.
     """
-    return _versions(changes, tracking).selectExpr(
-        *map(quote, tracking.keys),
-        "version_no",
-        "_state.*",
-        "valid_from",
-        "valid_to",
-        "valid_to IS NULL AS is_current",
+    return (
+        _versions(changes, tracking)
+        .select(*quoted(tracking.keys), "version_no", "_state.*", "valid_from", "valid_to")
+        .withColumn("is_current", F.isnull("valid_to"))
     )
 
 
 def transitions(changes: DataFrame, tracking: Tracking) -> DataFrame:
-    """One row per step between versions: the tracked values ``before``, held ``since``, and ``after`` ``changed_at``."""
+    """One row per step from a version to the next.
+
+    The struct ``before`` holds the tracked values that applied ``since`` some time, and ``after`` those
+    that replaced them at ``changed_at``.
+    """
     closed = _versions(changes, tracking).where("valid_to IS NOT NULL")
     return closed.selectExpr(
-        *map(quote, tracking.keys), "_state AS before", "_next AS after", "valid_from AS since", "valid_to AS changed_at"
+        *quoted(tracking.keys), "_state AS before", "_next AS after", "valid_from AS since", "valid_to AS changed_at"
     )
 
 
 def join_as_of(
-    events: DataFrame, history: DataFrame, keys: Sequence[str], at: str, columns: Sequence[str], event_id: str
+    events: DataFrame,
+    history: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    columns: Sequence[str],
+    event_id: str,
+    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``columns`` of the version with ``valid_from <= at < valid_to`` to each event, or nulls.
 
     A range join would compare each event with every version of its key. Here events and versions
-    share one timeline per key, and each event takes the last version before it.
+    share one timeline per key, and each event takes the last version before it. ``drawn_from`` stands in
+    for the events as in :func:`~cupel.operators.skew.lookup`.
     """
-    versions = history.selectExpr(
-        *map(quote, keys),
-        "valid_from AS _at",
-        "false AS _is_event",
-        f"struct({quote_all(columns)}, valid_to AS _until) AS _state",
-    )
-    timeline = events.selectExpr("*", f"{quote(at)} AS _at", "true AS _is_event").unionByName(
-        versions, allowMissingColumns=True
+    versions = history.select(
+        *quoted(keys),
+        F.col("valid_from").alias("_at"),
+        F.lit(False).alias("_is_event"),
+        F.struct(F.struct(quoted(columns)).alias("state"), "valid_to").alias("_version"),
     )
-    last_version = Neighbours(keys, asc("_at", "_is_event", event_id), before={"_version": "_state"})
-    matched = with_neighbours(timeline, last_version).where("_is_event")
-    covers = "_at IS NOT NULL AND (_version._until IS NULL OR _at < _version._until)"
-    return matched.selectExpr(
-        *map(quote, events.columns),
-        *(f"CASE WHEN {covers} THEN _version.{name} END AS {name}" for name in map(quote, columns)),
+    placed = events.withColumns({"_at": column(at), "_is_event": F.lit(True)})
+    all_keys = (events if drawn_from is None else drawn_from).select(quoted(keys)).union(history.select(quoted(keys)))
+    timeline = with_neighbours(
+        placed.unionByName(versions, allowMissingColumns=True),
+        Neighbours(keys, asc("_at", "_is_event", event_id), before={"_last": "_version"}),
+        drawn_from=all_keys,
     )
+    covers = F.expr("_at IS NOT NULL AND (_last.valid_to IS NULL OR _at < _last.valid_to)")
+    matched = timeline.where("_is_event").withColumn("_state", F.when(covers, F.col("_last.state")))
+    return matched.select(*quoted(events.columns), "_state.*")
 
 
 def _versions(changes: DataFrame, tracking: Tracking) -> DataFrame:
@@ -88,12 +96,12 @@ def _versions(changes: DataFrame, tracking: Tracking) -> DataFrame:
     looking_ahead = Neighbours(keys, by_time, after={"valid_to": "valid_from", "_next": "_state"}, number="version_no")
 
     def build(rows: DataFrame, scan: Scan) -> DataFrame:
-        states = first_per_key(rows, [*keys, tracking.changed_at], desc(*tracking.sequence)).selectExpr(
-            *map(quote, keys),
-            f"{quote(tracking.changed_at)} AS valid_from",
-            f"struct({quote_all(tracking.tracked)}) AS _state",
+        states = first_per_key(rows, [*keys, tracking.changed_at], desc(*tracking.sequence)).select(
+            *quoted(keys),
+            column(tracking.changed_at).alias("valid_from"),
+            F.struct(quoted(tracking.tracked)).alias("_state"),
         )
-        openings = scan(states, looking_back).where("NOT _state <=> _previous").drop("_previous")
+        openings = scan(states, looking_back).where("_state IS DISTINCT FROM _previous").drop("_previous")
         return scan(openings, looking_ahead)
 
     return along_keys(tracking.usable(changes), keys, build)

@@ -2,30 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions import MONEY, literal, read_time
+from cupel.functions import MONEY, non_blank, read_time
 from cupel.functions.casts import DATE_PATTERN, NUMBER_PATTERN
 
-# Candidate types from the narrowest, each with the condition that the untrimmed ``value`` fits it.
-_INTEGER = r"value RLIKE r'^[+-]?\d+\z'"
-_FITS = {
-    "int": f"{_INTEGER} AND try_cast(value AS int) IS NOT NULL",
-    "bigint": f"{_INTEGER} AND try_cast(value AS bigint) IS NOT NULL",
-    MONEY: r"value RLIKE r'^[+-]?\d{1,10}(\.\d\d?)?\z'",
-    "double": rf"value RLIKE r'^{NUMBER_PATTERN}([eE][+-]?\d+)?\z'",
-    "boolean": r"value RLIKE r'^(?i)(true|false)\z'",
-    "date": rf"value RLIKE r'^{DATE_PATTERN}\z' AND try_cast(value AS date) IS NOT NULL",
-    "timestamp": f"{read_time('value')} IS NOT NULL",
-}
-
 # A drafted config expects dirt: these shares of the records or values are enough.
 REQUIRED_SHARE = 0.9
 UNIQUE_SHARE = 0.8
 CAST_SHARE = 0.8
 
-_NAMES_AN_ID = r"column_name RLIKE r'(?i)(^|[_ ])(id|key|no|code)\z'"
+_ID_NAME_PATTERN = r"(?i)(^|[_ ])(id|key|no|code)\z"
 
 
 def infer_column_types(records: DataFrame) -> DataFrame:
@@ -33,13 +21,15 @@ def infer_column_types(records: DataFrame) -> DataFrame:
 
     Unlike inference file by file, the answer does not depend on the order or the split of the files.
     """
-    types = [name for name in _FITS if name != MONEY]
-    columns = _cells(records).groupBy("dataset_name", "column_name")
-    first_fit = " ".join(f"WHEN bool_and({_FITS[name]}) FILTER (WHERE value IS NOT NULL) THEN '{name}'" for name in types)
-    return columns.agg(
-        F.expr(f"CASE {first_fit} ELSE 'string' END AS inferred_type"),
-        F.count("value").alias("value_count"),
-        F.expr("count_if(NOT is_bad AND value IS NULL) AS null_count"),
+    fitting = [F.when(F.bool_and(fits), name) for name, fits in _type_tests().items() if name != MONEY]
+    return (
+        _cells(records)
+        .groupBy("dataset_name", "column_name")
+        .agg(
+            F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
+            F.count("value").alias("value_count"),
+            F.expr("count_if(NOT is_bad AND value IS NULL) AS null_count"),
+        )
     )
 
 
@@ -55,22 +45,10 @@ def draft_configs(records: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("uploaded_at", "file_id", "file_name", "file_format")).alias("file"))
     )
     datasets = evidence.groupBy("dataset_name").agg(F.count("*").alias("records"), F.max("file").alias("source"))
-    columns = _column_evidence(evidence).join(datasets, "dataset_name").where("file = source")
-
-    # The type that fits most values wins, and of equals the narrowest. Ids stay text, leading zeros and all.
-    best_type = f"element_at({literal(list(_FITS))}, int(array_position(fitting, array_max(fitting))))"
-    judged = columns.selectExpr(
-        "*",
-        f"CASE WHEN array_max(fitting) >= {CAST_SHARE} * filled AND NOT {_NAMES_AN_ID} THEN {best_type} END AS type",
-        f"filled >= {REQUIRED_SHARE} * records AS is_required",
-        f"distinct_values >= {UNIQUE_SHARE} * records AND coalesce(type IN ('int', 'bigint'), true) AS can_be_key",
-        # In a few records many columns are unique by chance, so the names have the first word.
-        f"""struct(
-            NOT ({_NAMES_AN_ID} AND startswith(dataset_name, substring_index(column_name, '_', 1))),
-            NOT {_NAMES_AN_ID}, -distinct_values, column_name
-        ) AS key_preference""",
-    )
-    drafts = judged.groupBy("dataset_name", "source", "records").agg(
+    columns = _judge(_column_evidence(evidence).join(datasets, "dataset_name").where("file = source"))
+
+    # The collected lists hold the columns of one file.
+    drafts = columns.groupBy("dataset_name", "source", "records").agg(
         F.expr("array_compact(array(min_by(column_name, key_preference) FILTER (WHERE can_be_key))) AS primary_key"),
         F.expr("sort_array(collect_list(column_name) FILTER (WHERE is_required)) AS required_columns"),
         F.expr("sort_array(collect_list(struct(column_name, type)) FILTER (WHERE type IS NOT NULL)) AS casts"),
@@ -98,27 +76,70 @@ def draft_configs(records: DataFrame) -> DataFrame:
     )
 
 
+def _type_tests() -> dict[str, Column]:
+    """Candidate types from the narrowest, each with whether the untrimmed ``value`` fits it. Null gives null."""
+    value = F.col("value")
+    is_whole_number = value.rlike(r"^[+-]?\d+\z")
+    return {
+        "int": is_whole_number & _unless_null(value.try_cast("int")),
+        "bigint": is_whole_number & _unless_null(value.try_cast("bigint")),
+        MONEY: value.rlike(r"^[+-]?\d{1,10}(\.\d\d?)?\z"),
+        "double": value.rlike(rf"^{NUMBER_PATTERN}([eE][+-]?\d+)?\z"),
+        "boolean": value.rlike(r"^(?i)(true|false)\z"),
+        "date": value.rlike(rf"^{DATE_PATTERN}\z") & _unless_null(value.try_cast("date")),
+        "timestamp": _unless_null(read_time("value")),
+    }
+
+
+def _unless_null(converted: Column) -> Column:
+    """Whether ``value`` was converted, or null if there was nothing to convert."""
+    return F.when(F.isnotnull("value"), F.isnotnull(converted))
+
+
+def _cells(records: DataFrame) -> DataFrame:
+    """One row per record and distinct ``column_name``, with its ``value`` if the record is well-formed."""
+    return (
+        records.select("*", F.posexplode("column_names").alias("_index", "column_name"))
+        .where("array_position(column_names, column_name) = _index + 1")
+        .withColumn("value", F.when(~F.col("is_bad"), F.get("cell_values", "_index")))
+    )
+
+
 def _column_evidence(evidence: DataFrame) -> DataFrame:
-    """Per dataset and column: the newest file that has it, its filled and distinct values, and how many fit each type."""
+    """Per dataset and column: the newest ``file`` that has it, counts of its values, and their ``best_type``.
+
+    The best type is the one that fits most values, and of equals the narrowest.
+    """
+    tests = _type_tests()
     values = (
         _cells(evidence)
-        .withColumn("value", F.expr("nullif(trim(value), '')"))
+        .withColumn("value", non_blank("value"))
         .groupBy("dataset_name", "column_name", "value")
         .agg(F.count("value").alias("filled"), F.max("file").alias("file"))
     )
-    fitting = ", ".join(f"sum(filled) FILTER (WHERE {fits})" for fits in _FITS.values())
-    return values.groupBy("dataset_name", "column_name").agg(
+    columns = values.groupBy("dataset_name", "column_name").agg(
         F.max("file").alias("file"),
         F.sum("filled").alias("filled"),
         F.count("value").alias("distinct_values"),
-        F.expr(f"array({fitting}) AS fitting"),
+        F.array(*(F.sum(F.when(fits, values["filled"])) for fits in tests.values())).alias("fitting"),
     )
-
-
-def _cells(records: DataFrame) -> DataFrame:
-    """One row per record and distinct ``column_name``, with its ``value`` if the record is well-formed."""
-    return (
-        records.selectExpr("*", "posexplode(column_names) AS (_index, column_name)")
-        .where("array_position(column_names, column_name) = _index + 1")
-        .withColumn("value", F.expr("CASE WHEN NOT is_bad THEN get(cell_values, _index) END"))
+    best = F.array_position("fitting", F.array_max("fitting")).cast("int")
+    return columns.withColumn("best_type", F.element_at(F.lit(list(tests)), best))
+
+
+def _judge(columns: DataFrame) -> DataFrame:
+    """Decide each column's ``type``, whether it ``is_required`` and whether it ``can_be_key``."""
+    name, filled, records = F.col("column_name"), F.col("filled"), F.col("records")
+    names_an_id = name.rlike(_ID_NAME_PATTERN)
+    names_own_id = names_an_id & F.startswith("dataset_name", F.substring_index(name, "_", 1))
+    # Ids stay text, leading zeros and all.
+    is_cast = (F.array_max("fitting") >= CAST_SHARE * filled) & ~names_an_id
+    is_unique = F.col("distinct_values") >= UNIQUE_SHARE * records
+    return columns.withColumn("type", F.when(is_cast, F.col("best_type"))).withColumns(
+        {
+            "is_required": filled >= REQUIRED_SHARE * records,
+            "can_be_key": is_unique & F.expr("type IS NULL OR type IN ('int', 'bigint')"),
+            # In a few records many columns are unique by chance, so the name counts first.
+            "key_preference": F.struct(~names_own_id, ~names_an_id, -F.col("distinct_values"), name),
+        }
     )

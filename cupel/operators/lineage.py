@@ -9,12 +9,11 @@ INGESTED_AT = "ingestion_timestamp"
 SOURCE_FILE = "source_file"
 RUN_ID = "pipeline_run_id"
 ARRIVAL_NO = "arrival_no"
-LINEAGE_COLUMNS = (SOURCE_FILE, INGESTED_AT, RUN_ID, ARRIVAL_NO)
 
 
 def with_source_file(rows: DataFrame) -> DataFrame:
     """Add the file that each row is read from. ``rows`` comes straight from a file reader."""
-    return rows.withColumn(SOURCE_FILE, F.expr("_metadata.file_path"))
+    return rows.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
 
 
 def with_run(rows: DataFrame, run_id: str) -> DataFrame:
@@ -28,4 +27,4 @@ def with_arrival_no(rows: DataFrame, start: int = 0) -> DataFrame:
     ``rows`` must not have been shuffled: a retried task then reads the same split and gives the same
     numbers. Once stored, the number is a row's lasting identity, also among exact copies.
     """
-    return rows.withColumn(ARRIVAL_NO, F.expr(f"monotonically_increasing_id() + {start}L"))
+    return rows.withColumn(ARRIVAL_NO, F.monotonically_increasing_id() + start)

@@ -1,8 +1,7 @@
-"""Rules by which deliveries change a table.
+"""Rules by which deliveries change a table: the variants of SQL ``MERGE`` as joins, unions and aggregations.
 
 Each rule takes the stored rows and the changes of one or more deliveries, numbered in ``DELIVERY_NO``.
-Applying several deliveries at once equals applying them one by one. A table can therefore collect
-small deliveries and pay for a rewrite only once they add up.
+Applying several deliveries at once equals applying them one by one, so a backlog costs a single pass.
 """
 
 from __future__ import annotations
@@ -17,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.errors import ConfigError
-from cupel.functions import SortKey, quote, quote_all
+from cupel.functions import SortKey, has_null, quote, quoted
 from cupel.operators.dedupe import first_per_key, with_new_keys
-from cupel.operators.schemas import union_all
 from cupel.operators.skew import is_small, lookup
 
 DELIVERY_NO = "_delivery_no"
@@ -27,7 +25,7 @@ DELIVERY_NO = "_delivery_no"
 
 @dataclass(frozen=True)
 class MergeRule(ABC):
-    """How changes with the same ``keys`` as stored rows are combined with them."""
+    """How changes are combined with the stored rows that have the same ``keys``."""
 
     keys: Sequence[str]
 
@@ -52,7 +50,7 @@ class MergeRule(ABC):
 
 @dataclass(frozen=True)
 class SourceWins(MergeRule):
-    """SQL ``MERGE``: every stored row with a delivered key takes the new values, and other rows are inserted.
+    """Every stored row with a delivered key takes the new values, and other delivered rows are inserted.
 
     Of several changes to a key, the last by delivery and ``sequence`` counts. A null in the key matches
     nothing. ``row_id`` is unique and rises with arrival. It survives updates, so stored repeats stay
@@ -63,22 +61,19 @@ class SourceWins(MergeRule):
     sequence: Sequence[str] = ()
 
     def apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        columns = [quote(name) for name in stored.columns]
-        values = [name for name in stored.columns if name not in (*self.keys, self.row_id)]
-        keyless, order = has_null(self.keys), quote_all([DELIVERY_NO, *self.sequence, self.row_id])
+        identity, is_keyless = quoted([*self.keys, self.row_id]), has_null(self.keys)
+        values = F.struct([name for name in quoted(stored.columns) if name not in identity])
+        arrival = F.struct(quoted([DELIVERY_NO, *self.sequence, self.row_id]))
         latest = (
-            changes.where(f"NOT {keyless}")
-            .groupBy(*map(quote, self.keys))
-            .agg(
-                F.expr(f"max_by(struct({quote_all(values)}), struct({order})) AS _new"),
-                F.min(quote(self.row_id)).alias(self.row_id),
-            )
+            changes.where(~is_keyless)
+            .groupBy(quoted(self.keys))
+            .agg(F.min(quote(self.row_id)).alias(self.row_id), F.max_by(values, arrival).alias("_values"))
         )
-        updated = lookup(stored, latest.drop(self.row_id), self.keys, spread_by=[self.row_id]).withColumns(
-            {name: F.expr(f"if(_new IS NULL, {quote(name)}, _new.{quote(name)})") for name in values}
+        updated = lookup(stored, latest.drop(self.row_id), self.keys, spread_by=[self.row_id]).select(
+            *identity, F.coalesce("_values", values).alias("_values")
         )
-        inserted = with_new_keys(latest, stored, self.keys).selectExpr("*", "_new.*")
-        return union_all(rows.selectExpr(*columns) for rows in (updated, inserted, changes.where(keyless)))
+        keyed = updated.unionByName(with_new_keys(latest, stored, self.keys)).select(*identity, "_values.*")
+        return keyed.unionByName(changes.where(is_keyless).drop(DELIVERY_NO)).select(quoted(stored.columns))
 
 
 @dataclass(frozen=True)
@@ -98,10 +93,10 @@ class BestWins(MergeRule):
         if is_small(stored) or not is_small(changes):
             return best(stored)
         # Few changes to a large table: only the rows that they touch are shuffled.
-        touched = F.broadcast(changes.select(*map(quote, self.keys)).distinct())
+        touched = F.broadcast(changes.select(quoted(self.keys)))
         kept = stored.join(touched, list(self.keys), "left_anti")
         merged = kept.unionByName(best(stored.join(touched, list(self.keys), "left_semi")))
-        return merged.select(*map(quote, stored.columns))
+        return merged.select(quoted(stored.columns))
 
 
 @dataclass(frozen=True)
@@ -114,12 +109,12 @@ class ReplaceGroups(MergeRule):
     spread_by: Sequence[str]
 
     def apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        last = changes.groupBy(*map(quote, self.keys)).agg(F.max(DELIVERY_NO).alias("_last"))
+        last = changes.groupBy(quoted(self.keys)).agg(F.max(DELIVERY_NO).alias("_last"))
         everything = stored.unionByName(changes, allowMissingColumns=True)
         return (
             lookup(everything, last, self.keys, spread_by=self.spread_by)
-            .where(f"_last IS NULL OR _last = {DELIVERY_NO}")
-            .select(*map(quote, stored.columns))
+            .where(F.equal_null(DELIVERY_NO, "_last"))
+            .select(quoted(stored.columns))
         )
 
 
@@ -133,15 +128,10 @@ class AddUp(MergeRule):
             for field in stored.schema
             if field.name not in self.keys
         ]
-        totals = stored.unionByName(changes.drop(DELIVERY_NO)).groupBy(*map(quote, self.keys)).agg(*sums)
-        return totals.select(*map(quote, stored.columns))
+        totals = stored.unionByName(changes.drop(DELIVERY_NO)).groupBy(quoted(self.keys)).agg(*sums)
+        return totals.select(quoted(stored.columns))
 
 
 def merge(stored: DataFrame, delivery: DataFrame, rule: MergeRule) -> DataFrame:
     """Apply one delivery to a DataFrame."""
     return rule.apply(stored, delivery.withColumn(DELIVERY_NO, F.lit(1)))
-
-
-def has_null(names: Sequence[str]) -> str:
-    """The condition that any of the columns is null."""
-    return "(" + " OR ".join(f"{quote(name)} IS NULL" for name in names) + ")"

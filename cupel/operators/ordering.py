@@ -10,14 +10,15 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions import SortKey, asc, quote, quote_all
+from cupel.functions import SortKey, asc, column, constant, quote, quoted, window_over
 from cupel.operators.skew import find_hot_keys, lookup
 from cupel.storage.scratch import materialize
 
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+# The low 33 bits of monotonically_increasing_id count the rows of a partition.
+_ROW_IN_PARTITION = 2**33 - 1
 
 
 def with_position(rows: DataFrame, order: Sequence[SortKey], name: str) -> DataFrame:
@@ -25,39 +26,34 @@ def with_position(rows: DataFrame, order: Sequence[SortKey], name: str) -> DataF
     sliced = _sorted_slices(rows, order)
     sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    position = f"array({', '.join(f'{start}L' for start in starts)})[_slice] + _offset"
-    return sliced.withColumn(name, F.expr(position)).drop("_slice", "_offset")
+    position = F.get(constant(list(starts), "array<bigint>"), "_slice") + F.col("_offset")
+    return sliced.withColumn(name, position).drop("_slice", "_offset")
 
 
 def with_rank(rows: DataFrame, by: SortKey, row_id: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows that come strictly earlier ``by`` a non-null value. Ties share a rank."""
     numbered = with_position(rows, [by, *asc(row_id)], "_position")
     ranks = numbered.groupBy(quote(by.name)).agg(F.min("_position").alias(name))
-    ranked = lookup(numbered, ranks, [by.name], spread_by=[row_id])
-    return ranked.select(*map(quote, rows.columns), name)
+    return lookup(numbered, ranks, [by.name], spread_by=[row_id]).select(*quoted(rows.columns), name)
 
 
-def exact_percentiles(
-    rows: DataFrame, groups: Sequence[str], value: str, percents: Mapping[str, int]
-) -> DataFrame:
+def exact_percentiles(rows: DataFrame, groups: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
     """Per group, the ``value`` at position ``ceil(n * percent / 100)``, in one column per percent.
 
     The remaining columns of ``rows`` break ties, so that many equal values can span several tasks.
     """
-    narrow = rows.selectExpr(*map(quote, groups), f"{quote(value)} AS _value", "xxhash64(*) AS _tie")
+    narrow = rows.select(*quoted(groups), column(value).alias("_value"), F.xxhash64("*").alias("_tie"))
     numbered = with_position(narrow, asc(*groups, "_value", "_tie"), "_position")
     wanted = (
-        numbered.groupBy(*map(quote, groups))
-        .agg(F.expr("min(_position) - 1 AS _before"), F.expr("count(*) AS _size"))
+        numbered.groupBy(quoted(groups))
+        .agg(F.min("_position").alias("_first"), F.count("*").alias("_size"))
         .withColumn("_percent", F.explode(F.lit(list(percents.values()))))
-        .selectExpr(*map(quote, groups), "_percent", "_before + (_size * _percent + 99) DIV 100 AS _position")
+        .withColumn("_position", F.expr("_first - 1 + (_size * _percent + 99) DIV 100"))
     )
-    columns = [
-        F.expr(f"max(_value) FILTER (WHERE _percent = {percent})").alias(name)
-        for name, percent in percents.items()
-    ]
     found = wanted.join(numbered.select("_position", "_value"), "_position")
-    return found.groupBy(*map(quote, groups)).agg(*columns)
+    return found.groupBy(quoted(groups)).agg(
+        *(F.max(F.when(found["_percent"] == at, found["_value"])).alias(name) for name, at in percents.items())
+    )
 
 
 @dataclass(frozen=True)
@@ -78,69 +74,68 @@ class Neighbours:
 Scan = Callable[[DataFrame, Neighbours], DataFrame]
 
 
-def along_keys(rows: DataFrame, keys: Sequence[str], build: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
+def along_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    build: Callable[[DataFrame, Scan], DataFrame],
+    drawn_from: DataFrame | None = None,
+) -> DataFrame:
     """Run ``build(rows, scan)``, in which ``scan`` adds :class:`Neighbours` and may be called repeatedly.
 
     Ordinary keys are shuffled once and scanned by plain windows. The rows of hot keys go through
-    ``build`` separately, with a scan that divides each key among many tasks.
+    ``build`` separately, with a scan that divides each key among many tasks. ``drawn_from`` is as in
+    :func:`~cupel.operators.skew.lookup`.
     """
-    hot = find_hot_keys(rows, keys)
-    ordinary = rows.where(f"NOT {hot.condition}") if hot else rows
-    result = build(ordinary.repartition(*map(quote, keys)), _scan_whole_keys)
+    hot = find_hot_keys(rows if drawn_from is None else drawn_from, keys)
+    ordinary = rows.where(~hot.condition) if hot else rows
+    result = build(ordinary.repartition(*quoted(keys)), _scan_whole_keys)
     return result.unionByName(build(rows.where(hot.condition), _scan_in_slices)) if hot else result
 
 
-def with_neighbours(rows: DataFrame, wanted: Neighbours) -> DataFrame:
+def with_neighbours(rows: DataFrame, wanted: Neighbours, drawn_from: DataFrame | None = None) -> DataFrame:
     """Add one set of :class:`Neighbours`."""
-    return along_keys(rows, wanted.keys, lambda share, scan: scan(share, wanted))
+    return along_keys(rows, wanted.keys, lambda share, scan: scan(share, wanted), drawn_from)
 
 
 def _scan_whole_keys(rows: DataFrame, wanted: Neighbours, within: Sequence[str] = ()) -> DataFrame:
-    keys = quote_all([*wanted.keys, *within])
-    window = f"PARTITION BY xxhash64({keys}), {keys} ORDER BY {', '.join(key.sql() for key in wanted.order)}"
-    return rows.selectExpr(
-        "*",
-        *(
-            f"last({quote(source)}, true) OVER ({window} {_EARLIER_ROWS}) AS {quote(name)}"
-            for name, source in wanted.before.items()
-        ),
-        *(f"lead({quote(source)}) OVER ({window}) AS {quote(name)}" for name, source in wanted.after.items()),
-        *([f"row_number() OVER ({window}) AS {quote(wanted.number)}"] if wanted.number else []),
-    )
+    window = window_over([*wanted.keys, *within], wanted.order)
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    added = {name: F.last(quote(source), ignorenulls=True).over(earlier) for name, source in wanted.before.items()}
+    added |= {name: F.lead(quote(source)).over(window) for name, source in wanted.after.items()}
+    if wanted.number:
+        added[wanted.number] = F.row_number().over(window)
+    return rows.withColumns(added)
 
 
 def _scan_in_slices(rows: DataFrame, wanted: Neighbours) -> DataFrame:
-    sliced = _sorted_slices(rows, [*asc(*wanted.keys), *wanted.order])
-    sliced = sliced.withColumn("_key", F.struct(*map(quote, wanted.keys)))
+    sliced = _sorted_slices(rows, [*asc(*wanted.keys), *wanted.order]).withColumn("_key", F.struct(quoted(wanted.keys)))
     # Sorted slices meet at one key at most, so this has one row per slice plus one per hot key.
     carried = F.broadcast(_carried_into_slices(sliced, wanted))
     scanned = _scan_whole_keys(sliced, wanted, within=["_slice"]).join(carried, ["_key", "_slice"])
 
-    completed = {
-        name: F.coalesce(quote(name), f"_carried.{quote(name)}") for name in [*wanted.before, *wanted.after]
-    }
+    completed = {name: F.coalesce(quote(name), scanned["_carried"][name]) for name in [*wanted.before, *wanted.after]}
     if wanted.number:
-        completed[wanted.number] = F.expr(f"int({quote(wanted.number)} + coalesce(_carried._rows, 0))")
+        completed[wanted.number] = (column(wanted.number) + F.zeroifnull("_carried._rows")).cast("int")
     return scanned.withColumns(completed).drop("_key", "_slice", "_offset", "_carried")
 
 
 def _carried_into_slices(sliced: DataFrame, wanted: Neighbours) -> DataFrame:
     """Per key and slice, the struct ``_carried``: what its rows cannot see from inside the slice."""
-    edges = sliced.groupBy("_key", "_slice").agg(
-        F.count("*").alias("_rows"),
-        *(
-            F.expr(f"max_by({quote(source)}, _offset) FILTER (WHERE {quote(source)} IS NOT NULL)").alias(name)
-            for name, source in wanted.before.items()
-        ),
-        *(F.min_by(quote(source), "_offset").alias(name) for name, source in wanted.after.items()),
-    )
-    window = "PARTITION BY _key ORDER BY _slice"
-    carried = [
-        f"sum(_rows) OVER ({window} {_EARLIER_ROWS}) AS _rows",
-        *(f"last({name}, true) OVER ({window} {_EARLIER_ROWS}) AS {name}" for name in map(quote, wanted.before)),
-        *(f"lead({name}) OVER ({window}) AS {name}" for name in map(quote, wanted.after)),
+    last_values = [
+        F.max_by(quote(source), F.when(F.isnotnull(quote(source)), F.col("_offset"))).alias(name)
+        for name, source in wanted.before.items()
     ]
-    return edges.selectExpr("_key", "_slice", f"struct({', '.join(carried)}) AS _carried")
+    first_values = [F.min_by(quote(source), "_offset").alias(name) for name, source in wanted.after.items()]
+    edges = sliced.groupBy("_key", "_slice").agg(F.count("*").alias("_rows"), *last_values, *first_values)
+
+    slices = Window.partitionBy("_key").orderBy("_slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(
+        F.sum("_rows").over(earlier).alias("_rows"),
+        *(F.last(quote(name), ignorenulls=True).over(earlier).alias(name) for name in wanted.before),
+        *(F.lead(quote(name)).over(slices).alias(name) for name in wanted.after),
+    )
+    return edges.select("_key", "_slice", carried.alias("_carried"))
 
 
 def _sorted_slices(rows: DataFrame, order: Sequence[SortKey]) -> DataFrame:
@@ -150,6 +145,5 @@ def _sorted_slices(rows: DataFrame, order: Sequence[SortKey]) -> DataFrame:
     """
     columns = [key.column() for key in order]
     ordered = rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
-    # The low 33 bits of the id count the rows of a partition.
-    offset = f"monotonically_increasing_id() & {2**33 - 1} AS _offset"
-    return materialize(ordered.selectExpr("*", "spark_partition_id() AS _slice", offset))
+    offset = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
+    return materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_offset": offset}))

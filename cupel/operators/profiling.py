@@ -1,19 +1,20 @@
 """Describe sources before they are configured. Each operator takes any number of sources by name.
 
-Values are compared as trimmed text, and a blank counts as missing. The columns of all sources are
-numbered and stacked, so that one pair of shuffles serves them all.
+Values are compared as trimmed text, and a blank counts as missing. Whatever is profiled, a column or
+a pair of them, gets a ``subject_no``. Its values are counted under that number, so that one pair of
+shuffles serves all columns of all sources.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations
+from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from cupel.functions import literal, parse_type, quote, tolerant_cast
+from cupel.functions import constant, non_blank, parse_type, quote, quoted, tolerant_cast
+from cupel.operators.cleaning import trim_text
 from cupel.operators.schemas import union_all
 from cupel.operators.skew import lookup, spread
 from cupel.sources.literals import literal_table
@@ -21,115 +22,98 @@ from cupel.sources.literals import literal_table
 Sources = Mapping[str, DataFrame]
 
 
-def present(name: str) -> str:
-    """A column as trimmed text, or null if it is blank."""
-    return f"nullif(trim(string({quote(name)})), '')"
-
-
 def preview(sources: Sources, position: str, size: int = 20) -> DataFrame:
     """The first ``size`` rows of each source by ``position``, unchanged, with the source's full dimensions."""
-    heads, counts = [], []
-    for dataset, rows in sources.items():
-        names = [name for name in rows.columns if name != position]
-        head = rows.orderBy(quote(position)).limit(size)
-        heads.append(
-            head.selectExpr(
-                f"{literal(dataset)} AS dataset",
-                quote(position),
-                f"{literal(names)} AS column_names",
-                f"array({', '.join(f'string({quote(name)})' for name in names)}) AS cell_values",
-                f"{len(names)} AS column_count",
-            )
-        )
-        counts.append(rows.selectExpr(f"{literal(dataset)} AS dataset", "count(*) AS row_count"))
-
-    # A source's count travels as one more row beside its head.
-    source = Window.partitionBy("dataset")
-    return (
-        union_all(heads)
-        .unionByName(union_all(counts), allowMissingColumns=True)
-        .select(
-            "dataset",
-            F.row_number().over(source.orderBy(F.asc_nulls_last(quote(position)))).alias("row_no"),
-            quote(position),
-            "column_names",
-            "cell_values",
-            "column_count",
-            F.max("row_count").over(source).alias("row_count"),
-        )
-        .where("column_count IS NOT NULL")
+    records = [_as_records(dataset, rows, position) for dataset, rows in sources.items()]
+    heads = union_all(rows.orderBy(quote(position)).limit(size) for rows in records)
+    sizes = union_all(records).groupBy("dataset").agg(F.count("*").alias("row_count"))
+    return heads.join(sizes, "dataset").select(
+        "dataset",
+        F.row_number().over(Window.partitionBy("dataset").orderBy(quote(position))).alias("row_no"),
+        quote(position),
+        "column_names",
+        "cell_values",
+        F.array_size("column_names").alias("column_count"),
+        "row_count",
     )
 
 
 def profile_columns(sources: Sources) -> DataFrame:
     """Per column: exact missing and distinct counts, the greatest length and the most frequent value."""
-    subjects = {dataset: {name: [present(name)] for name in rows.columns} for dataset, rows in sources.items()}
-    names, values = _count_values(sources, subjects, "column_name", ["value"])
+    subjects, cells = [], []
+    for dataset, rows in sources.items():
+        cells.append(_stack(rows, [non_blank(name) for name in rows.columns], first_no=len(subjects)))
+        subjects += [(dataset, name) for name in rows.columns]
+
+    values = union_all(cells).groupBy("subject_no", "value").count()
     profiles = values.groupBy("subject_no").agg(
         F.sum("count").alias("row_count"),
         F.expr("sum(count) FILTER (WHERE value IS NULL) AS missing_count"),
         F.count("value").alias("distinct_count"),
         F.max(F.length("value")).alias("max_length"),
-        F.expr(f"{_MOST_FREQUENT} AS top"),
+        _most_frequent_value().alias("top_value"),
+        F.expr("max(count) FILTER (WHERE value IS NOT NULL) AS top_count"),
     )
     return (
-        names.join(profiles, "subject_no", "left")
+        _named(profiles, subjects, ["dataset", "column_name"])
         .fillna(0, ["row_count", "missing_count", "distinct_count"])
-        .selectExpr(
-            "* EXCEPT (subject_no, top)",
-            "top.value AS top_value",
-            "-top.negated_count AS top_count",
-            "missing_count = 0 AS never_missing",
-            "missing_count + distinct_count = row_count AS is_unique",
-        )
+        .withColumn("never_missing", F.expr("missing_count = 0"))
+        .withColumn("is_unique", F.expr("missing_count + distinct_count = row_count"))
     )
 
 
 def rank_key_candidates(sources: Sources) -> DataFrame:
     """Rank every column and pair of columns by the number of rows that it would keep as the primary key."""
-    subjects = {
-        dataset: {
-            **{name: [quote(name), "''"] for name in rows.columns},
-            **{",".join(pair): list(map(quote, pair)) for pair in combinations(rows.columns, 2)},
-        }
-        for dataset, rows in sources.items()
-    }
-    trimmed = {
-        dataset: rows.selectExpr(*(f"{present(name)} AS {quote(name)}" for name in rows.columns))
-        for dataset, rows in sources.items()
-    }
-    names, keys = _count_values(trimmed, subjects, "key_columns", ["first_part", "second_part"])
-    is_whole = F.col("first_part").isNotNull() & F.col("second_part").isNotNull()
-    counts = keys.groupBy("subject_no").agg(
-        F.sum(F.when(~is_whole, F.col("count"))).alias("missing_rows"),
-        F.sum(F.when(is_whole, F.col("count") - 1)).alias("duplicate_rows"),
-        F.count_if(is_whole).alias("distinct_keys"),
-    )
-    best_first = Window.partitionBy("dataset").orderBy(
-        F.desc("distinct_keys"), F.col("key_columns").contains(","), "key_columns"
+    subjects, keys = [], []
+    for dataset, rows in sources.items():
+        names, candidates = rows.columns, []
+        for first, second in combinations_with_replacement(range(len(names)), 2):
+            candidates.append({"subject_no": len(subjects), "first": first, "second": second})
+            subjects.append((dataset, names[first] if first == second else f"{names[first]},{names[second]}"))
+        pairs = constant(candidates, "array<struct<subject_no: int, first: int, second: int>>")
+        cells = spread(rows).select(F.array(*map(non_blank, names)).alias("cells"))
+        keys.append(cells.select("cells", F.inline(pairs)))
+
+    counts = (
+        union_all(keys)
+        .groupBy("subject_no", F.expr("cells[first] AS one"), F.expr("if(first = second, '', cells[second]) AS other"))
+        .count()
+        .withColumn("is_whole", F.expr("one IS NOT NULL AND other IS NOT NULL"))
+        .groupBy("subject_no")
+        .agg(
+            F.expr("sum(if(is_whole, 0, count)) AS missing_rows"),
+            F.expr("sum(if(is_whole, count - 1, 0)) AS duplicate_rows"),
+            F.count_if("is_whole").alias("distinct_keys"),
+        )
     )
-    ranked = names.join(counts, "subject_no", "left").fillna(0).withColumn("key_rank", F.row_number().over(best_first))
-    return ranked.drop("subject_no")
+    is_pair = F.col("key_columns").contains(",")
+    best_first = Window.partitionBy("dataset").orderBy(F.desc("distinct_keys"), is_pair, "key_columns")
+    named = _named(counts, subjects, ["dataset", "key_columns"]).fillna(0)
+    return named.withColumn("key_rank", F.row_number().over(best_first))
 
 
 def count_cast_failures(sources: Sources, casts: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """For each cast of each dataset: how many values are blank, convert, or would silently become null."""
 
-    def outcome(name: str, target: str) -> list[str]:
-        converted = tolerant_cast(f"string({quote(name)})", StringType(), parse_type(target))
-        return [f"{present(name)} IS NULL", f"CASE WHEN {converted} IS NULL THEN {present(name)} END"]
+    def outcome(rows: DataFrame, name: str, target: str) -> Column:
+        """Empty text if the value converts, null if it is blank, and otherwise the text that failed."""
+        converted = tolerant_cast(name, rows.schema[name].dataType, parse_type(target))
+        return F.when(F.isnull(converted), non_blank(name)).otherwise("")
 
-    subjects = {dataset: {name: outcome(name, kind) for name, kind in casts[dataset].items()} for dataset in sources}
-    names, values = _count_values(sources, subjects, "column_name", ["is_blank", "value"])
+    subjects, outcomes = [], []
+    for dataset, rows in sources.items():
+        if targets := casts[dataset].items():
+            outcomes.append(_stack(rows, [outcome(rows, *cast) for cast in targets], first_no=len(subjects)))
+            subjects += [(dataset, name, target) for name, target in targets]
+
+    values = union_all(outcomes).groupBy("subject_no", "value").count()
     counts = values.groupBy("subject_no").agg(
-        F.expr("sum(count) FILTER (WHERE is_blank) AS blank_count"),
-        F.expr("sum(count) FILTER (WHERE NOT is_blank AND value IS NULL) AS converted_count"),
-        F.expr("sum(count) FILTER (WHERE value IS NOT NULL) AS failed_count"),
-        F.expr(f"({_MOST_FREQUENT}).value AS top_failed_value"),
+        F.expr("sum(count) FILTER (WHERE value IS NULL) AS blank_count"),
+        F.expr("sum(count) FILTER (WHERE value = '') AS converted_count"),
+        F.expr("sum(count) FILTER (WHERE value != '') AS failed_count"),
+        _most_frequent_value().alias("top_failed_value"),
     )
-    targets = [kind for dataset in sources for kind in casts[dataset].values()]
-    typed = names.withColumn("target_type", F.expr(f"{literal(targets)}[subject_no]"))
-    return typed.join(counts, "subject_no", "left").fillna(0).drop("subject_no")
+    return _named(counts, subjects, ["dataset", "column_name", "target_type"]).fillna(0)
 
 
 def compare_repeated_keys(sources: Sources, keys: Mapping[str, str], position: str) -> DataFrame:
@@ -137,59 +121,58 @@ def compare_repeated_keys(sources: Sources, keys: Mapping[str, str], position: s
 
     Repeated keys are found on the key column alone. Only their rows are compared in full.
     """
-    columns = {dataset: [name for name in rows.columns if name != position] for dataset, rows in sources.items()}
     records = union_all(
-        rows.selectExpr(
-            f"{literal(dataset)} AS dataset",
-            f"trim(string({quote(keys[dataset])})) AS record_key",
-            f"{quote(position)} AS position",
-            f"array({', '.join(f'trim(string({quote(name)}))' for name in columns[dataset])}) AS cells",
-        )
+        _as_records(dataset, trim_text(rows), position, non_blank(keys[dataset]).alias("record_key"))
         for dataset, rows in sources.items()
-    ).where("record_key != ''")
+    ).where("record_key IS NOT NULL")
     key = ["dataset", "record_key"]
-    repeated = records.groupBy(*key).count().where("count > 1")
+    repeated = records.groupBy(key).count().where("count > 1")
     versions = (
-        lookup(records, repeated, key, spread_by=["position"], how="left_semi")
-        .groupBy(*key, "cells")
-        .agg(F.count("*").alias("copies"), F.min("position").alias("position"))
+        lookup(records, repeated, key, spread_by=[position], how="inner")
+        .groupBy(*key, "column_names", "cell_values")
+        .agg(F.count("*").alias("copies"), F.min(quote(position)).alias("first_position"))
     )
 
-    # A one-element slice makes null a value like any other for min and max.
-    names = f"map({', '.join(f'{literal(dataset)}, {literal(listed)}' for dataset, listed in columns.items())})"
-    differing = ", ".join(
-        f"CASE WHEN min(slice(cells, {index + 1}, 1)) != max(slice(cells, {index + 1}, 1)) "
-        f"THEN get({names}[dataset], {index}) END"
-        for index in range(max(map(len, columns.values())))
-    )
-    return versions.groupBy(*key).agg(
+    def name_if_it_varies(index: int) -> Column:
+        # A one-element slice makes null a value like any other for min and max.
+        cell = F.slice("cell_values", index + 1, 1)
+        return F.when(F.min(cell) != F.max(cell), F.get("column_names", index))
+
+    most_columns = max(len(rows.columns) - 1 for rows in sources.values())
+    summaries = versions.groupBy(*key, "column_names").agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("versions"),
-        F.expr(f"concat_ws(',', {differing}) AS differing_columns"),
-        F.min("position").alias(f"first_{position}"),
+        F.concat_ws(",", *map(name_if_it_varies, range(most_columns))).alias("differing_columns"),
+        F.min("first_position").alias(f"first_{position}"),
+    )
+    return summaries.drop("column_names")
+
+
+def _as_records(dataset: str, rows: DataFrame, position: str, *extra: Column) -> DataFrame:
+    """Rows as the arrays ``column_names`` and ``cell_values``, so that different sources fit into one table."""
+    names = [name for name in rows.columns if name != position]
+    return rows.select(
+        F.lit(dataset).alias("dataset"),
+        quote(position),
+        constant(names, "array<string>").alias("column_names"),
+        F.array(*(F.call_function("string", name) for name in quoted(names))).alias("cell_values"),
+        *extra,
     )
 
 
-# Ties go to the least value.
-_MOST_FREQUENT = "min(struct(-count AS negated_count, value)) FILTER (WHERE value IS NOT NULL)"
+def _stack(rows: DataFrame, values: Sequence[Column], first_no: int) -> DataFrame:
+    """One row per input row and ``value``, with the values numbered from ``first_no`` in ``subject_no``."""
+    stacked = rows.select(F.posexplode(F.array(*values)).alias("index", "value"))
+    return stacked.select((F.col("index") + first_no).alias("subject_no"), "value")
 
 
-def _count_values(
-    sources: Sources, subjects: Mapping[str, Mapping[str, Sequence[str]]], label: str, fields: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Count the distinct ``fields`` of every subject, a named list of expressions over one source.
+def _named(results: DataFrame, subjects: Sequence[tuple[str, ...]], labels: Sequence[str]) -> DataFrame:
+    """Put each subject's labels in place of its number. A subject without results gets a row of nulls."""
+    columns = {"subject_no": "int", **dict.fromkeys(labels, "string")}
+    numbered = [(number, *subject) for number, subject in enumerate(subjects)]
+    return literal_table(results.sparkSession, columns, numbered).join(results, "subject_no", "left").drop("subject_no")
 
-    Returns the subjects' numbers with their ``dataset`` and ``label``, and the counts by ``subject_no``.
-    """
-    names, stacks = [], []
-    for dataset, rows in sources.items():
-        entries = []
-        for name, expressions in subjects[dataset].items():
-            entries.append(", ".join([str(len(names)), *expressions]))
-            names.append((len(names), dataset, name))
-        if entries:
-            stack = f"stack({len(entries)}, {', '.join(entries)}) AS (subject_no, {', '.join(fields)})"
-            stacks.append(spread(rows).selectExpr(stack))
-    counts = union_all(stacks).groupBy("subject_no", *fields).count()
-    columns = {"subject_no": "int", "dataset": "string", label: "string"}
-    return literal_table(counts.sparkSession, columns, names), counts
+
+def _most_frequent_value() -> Column:
+    """Over counted values, the non-empty one with the highest count. Ties go to the least."""
+    return F.expr("(min(struct(-count, value)) FILTER (WHERE value != '')).value")

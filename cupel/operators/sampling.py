@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions import asc, quote
+from cupel.functions import asc, column, quote
 from cupel.operators.ordering import with_position
 
 _BIN_BITS = 10
@@ -19,11 +19,11 @@ def exact_sample(rows: DataFrame, key: str, percent: int, seed: int, name: str)
     The column ``name`` numbers them from 1. ``limit`` would pull the whole sample through one task.
     Here a histogram of the hashes shows how far the sample reaches, and only those rows are sorted.
     """
-    drawn = rows.withColumn("_draw", F.expr(f"xxhash64({seed}L, {quote(key)})"))
+    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), quote(key)))
     draw_bin = F.shiftright("_draw", 64 - _BIN_BITS)
     sizes = dict(sorted(drawn.groupBy(draw_bin).count().collect()))
     wanted = -(-sum(sizes.values()) * percent // 100)
     reached = zip(sizes, accumulate(sizes.values()), strict=True)
     last_bin = next((bin_no for bin_no, rows_so_far in reached if rows_so_far >= wanted), 0)
     numbered = with_position(drawn.where(draw_bin <= last_bin), asc("_draw", key), name)
-    return numbered.where(f"{quote(name)} <= {wanted}").drop("_draw")
+    return numbered.where(column(name) <= wanted).drop("_draw")

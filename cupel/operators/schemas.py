@@ -20,7 +20,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from cupel.functions import quote
+from cupel.functions import column
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -35,25 +35,21 @@ def same_columns(first: StructType, second: StructType) -> bool:
 
 def widest_schema(first: StructType, second: StructType) -> StructType:
     """Every column of either schema, in a type that loses no value of either. Text is the last resort."""
-    types = {column.name: column.dataType for column in first}
-    for column in second:
-        types[column.name] = _wider(types.get(column.name, column.dataType), column.dataType)
+    types = {field.name: field.dataType for field in first}
+    for field in second:
+        types[field.name] = _wider(types.get(field.name, field.dataType), field.dataType)
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """``rows`` in a wider schema, with nulls in the columns that they lack."""
     present = set(rows.columns)
-    return rows.select(
-        *(
-            F.expr(quote(column.name) if column.name in present else "NULL").cast(column.dataType).alias(column.name)
-            for column in schema
-        )
-    )
+    values = {field.name: column(field.name) if field.name in present else F.lit(None) for field in schema}
+    return rows.select(*(values[field.name].cast(field.dataType).alias(field.name) for field in schema))
 
 
 def _type_names(schema: StructType) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in schema}
+    return {field.name: field.dataType.simpleString() for field in schema}
 
 
 def _wider(first: DataType, second: DataType) -> DataType:

@@ -7,32 +7,32 @@ over a stored table, and returns no more than a few numbers per pair of segments
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions import SortKey, literal, quote
+from cupel.functions import SortKey, constant, quoted
 from cupel.operators.ordering import with_position
 from cupel.sources.literals import literal_table
 
 MAX_STEPS = 200
 _SAME_POINT = 1e-18
 
-Point = tuple[float, ...]
+Point = list[float]
 
 
 @dataclass(frozen=True)
 class Feature:
-    """One coordinate: an expression, standardised by its ``mean`` and ``deviation`` (0 if it is constant)."""
+    """One coordinate: a ``value``, standardised by its ``mean`` and ``deviation`` (0 if it is constant)."""
 
     name: str
-    expression: str
+    value: Column
     mean: float
     deviation: float
 
-    def standardised(self) -> str:
-        return f"({self.expression} - {literal(self.mean)}) / {literal(self.deviation)}" if self.deviation else "0D"
+    def standardised(self) -> Column:
+        return (self.value - self.mean) / self.deviation if self.deviation else F.lit(0.0)
 
 
 @dataclass(frozen=True)
@@ -40,12 +40,12 @@ class Segmentation:
     """Assigns each row to the nearest of the ``centres``, numbered from 0."""
 
     features: Sequence[Feature]
-    centres: Sequence[Point]
+    centres: list[Point]
 
     def assign(self, rows: DataFrame, name: str) -> DataFrame:
-        return _with_point(rows, self.features).selectExpr(
-            *map(quote, rows.columns), f"{_nearest(self.centres)}.segment AS {quote(name)}"
-        )
+        """Add each row's segment as ``name``."""
+        measured = _with_point(rows, self.features).withColumn("_distances", _distances(self.centres))
+        return measured.select(*quoted(rows.columns), _nearest("_distances").alias(name))
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """The whole model as one row per segment and feature."""
@@ -59,88 +59,92 @@ class Segmentation:
 
 
 def learn_segments(
-    rows: DataFrame, expressions: Mapping[str, str], count: int, bands: Sequence[SortKey], tolerance: float = 0.02
+    rows: DataFrame, values: Mapping[str, Column], count: int, bands: Sequence[SortKey], tolerance: float = 0.03
 ) -> Segmentation:
-    """Learn ``count`` segments of stored ``rows``, starting from equal bands in the order ``bands``.
+    """Learn ``count`` segments of stored ``rows`` by the named ``values``, from equal bands in the order ``bands``.
 
     Learning stops once at most ``tolerance`` of the rows are nearer to another segment's mean than to
     their own, and no segment is empty that could be filled.
     """
-    size, features = _standardise(rows, expressions)
-    origin = (0.0,) * len(features)
-    model = Segmentation(features, [origin] * count)
+    size, features = _standardise(rows, values)
+    model = Segmentation(features, [[0.0] * len(features)] * count)
     if size == 0:
         return model
 
     points = _with_point(with_position(rows, bands, "_position"), features)
-    centres = _means(_tally(points, _band(size, count), model.centres), model.centres, by="previous")
-    previous = "-1"
+    banded = _tally(points.withColumn("previous", _band(size, count)), model.centres)
+    centres, assigned = _means(banded, model.centres, by="previous"), points.withColumn("previous", F.lit(-1))
     for _ in range(MAX_STEPS):
-        tally = _tally(points, previous, centres)
+        tally = _tally(assigned, centres)
         moved = sum(cell.size for cell in tally if cell.previous != cell.segment)
-        can_split = max(cell.distance for cell in tally) > _SAME_POINT
+        outlier = max(tally, key=lambda cell: cell.distance)
+        can_split = outlier.distance > _SAME_POINT
         all_used = len({cell.previous for cell in tally}) == count
         if moved <= tolerance * size and (all_used or not (can_split or moved)):
             break
-        model, previous = replace(model, centres=centres), f"{_nearest(centres)}.segment"
+        model = Segmentation(features, centres)
+        assigned = points.withColumn("_before", _distances(centres)).withColumn("previous", _nearest("_before"))
         centres = _means(tally, centres, by="segment")
         if can_split and (empty := set(range(count)) - {cell.segment for cell in tally}):
-            centres[min(empty)] = tuple(max(tally, key=lambda cell: cell.distance).farthest)
+            centres[min(empty)] = outlier.farthest
     return model
 
 
-def _standardise(rows: DataFrame, expressions: Mapping[str, str]) -> tuple[int, list[Feature]]:
-    size, *moments = rows.selectExpr(
-        "count(*)",
-        *(f"struct(avg({sql}), if(min({sql}) < max({sql}), stddev_pop({sql}), 0D))" for sql in expressions.values()),
-    ).first()
+def _standardise(rows: DataFrame, values: Mapping[str, Column]) -> tuple[int, list[Feature]]:
+    def moments(value: Column) -> Column:
+        return F.struct(F.avg(value), F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0))
+
+    size, *found = rows.agg(F.count("*"), *map(moments, values.values())).first()
     return size, [
-        Feature(name, sql, mean or 0.0, deviation)
-        for (name, sql), (mean, deviation) in zip(expressions.items(), moments, strict=True)
+        Feature(name, value, mean or 0.0, deviation)
+        for (name, value), (mean, deviation) in zip(values.items(), found, strict=True)
     ]
 
 
 def _with_point(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    return rows.selectExpr("*", *(f"{feature.standardised()} AS _x{axis}" for axis, feature in enumerate(features)))
+    return rows.withColumn("_point", F.array(*(feature.standardised() for feature in features)))
 
 
-def _band(size: int, count: int) -> str:
+def _band(size: int, count: int) -> Column:
     """The band of ``_position``, from 0. As with ``ntile``, the first bands take the spare rows."""
     ends = [band * (size // count) + min(band, size % count) for band in range(1, count)]
-    return " + ".join(f"int(_position > {end})" for end in ends) or "0"
+    return F.array_size(F.filter(constant(ends, "array<bigint>"), lambda end: end < F.col("_position")))
+
+
+def _distances(centres: list[Point]) -> Column:
+    """The squared distance from ``_point`` to each centre."""
+    point, axes = F.col("_point"), range(len(centres[0]))
+    return F.transform(
+        constant(centres, "array<array<double>>"),
+        lambda centre: sum(F.pow(F.get(point, axis) - F.get(centre, axis), 2) for axis in axes),
+    )
 
 
-def _nearest(centres: Sequence[Point]) -> str:
-    """A struct of the squared ``distance`` to the nearest centre and that centre's ``segment``."""
-    candidates = []
-    for segment, centre in enumerate(centres):
-        offsets = [f"(_x{axis} - {literal(value)})" for axis, value in enumerate(centre)]
-        distance = " + ".join(f"{offset} * {offset}" for offset in offsets)
-        candidates.append(f"struct({distance} AS distance, {segment} AS segment)")
-    return f"array_min(array({', '.join(candidates)}))"
+def _nearest(distances: str) -> Column:
+    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
 
 
-def _tally(points: DataFrame, previous: str, centres: Sequence[Point]) -> list[Row]:
-    """Per previous and new segment: the number of points, their sum, and the one farthest from its centre."""
-    axes = [f"_x{axis}" for axis in range(len(centres[0]))]
-    assigned = points.selectExpr(*axes, f"{previous} AS previous", f"{_nearest(centres)} AS nearest")
+def _tally(points: DataFrame, centres: list[Point]) -> list[Row]:
+    """Per ``previous`` and new segment: the number of points, their sum, and the one farthest from its centre."""
+    coordinates, distance = [F.get("_point", axis) for axis in range(len(centres[0]))], F.array_min("_distances")
     return (
-        assigned.groupBy("previous", "nearest.segment")
+        points.withColumn("_distances", _distances(centres))
+        .groupBy("previous", _nearest("_distances").alias("segment"))
         .agg(
-            F.expr("count(*) AS size"),
-            F.expr(f"array({', '.join(f'sum({axis})' for axis in axes)}) AS total"),
-            F.expr("max(nearest.distance) AS distance"),
-            F.expr(f"array({', '.join(f'max_by({axis}, nearest.distance)' for axis in axes)}) AS farthest"),
+            F.count("*").alias("size"),
+            F.array(*map(F.sum, coordinates)).alias("total"),
+            F.max(distance).alias("distance"),
+            F.array(*(F.max_by(coordinate, distance) for coordinate in coordinates)).alias("farthest"),
         )
         .collect()
     )
 
 
-def _means(tally: Sequence[Row], centres: Sequence[Point], by: str) -> list[Point]:
+def _means(tally: Sequence[Row], centres: list[Point], by: str) -> list[Point]:
     """The mean point of each segment. An empty segment keeps its centre."""
     means = list(centres)
     for segment in {cell[by] for cell in tally}:
         cells = [cell for cell in tally if cell[by] == segment]
         size = sum(cell.size for cell in cells)
-        means[segment] = tuple(sum(axis) / size for axis in zip(*(cell.total for cell in cells), strict=True))
+        means[segment] = [sum(axis) / size for axis in zip(*(cell.total for cell in cells), strict=True)]
     return means

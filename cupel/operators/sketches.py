@@ -5,45 +5,49 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from cupel.functions import literal, quote
-from cupel.operators.profiling import Sources, present
+from cupel.functions import non_blank, quote
+from cupel.operators.profiling import Sources
 from cupel.operators.schemas import union_all
-from cupel.operators.skew import frequent_values
 
 # 2^14 registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
-# A quantile's position is off by at most this fraction of the values.
-QUANTILE_ERROR = 1e-4
+# A quantile's position is off by at most one in this many values.
+QUANTILE_ACCURACY = 10_000
+# A frequency sketch tracks this many values for each one that it reports, which keeps its counts tight.
+_TRACKED_PER_REPORTED = 40
 
 
 def estimate_distinct(sources: Sources) -> DataFrame:
     """Per column: exact ``row_count`` and ``missing_count``, and ``approx_distinct`` trimmed values."""
 
-    def summary(name: str) -> str:
-        value = present(name)
-        estimate = f"hll_sketch_estimate(hll_sketch_agg({value}, {DISTINCT_SKETCH_BITS}))"
-        return f"""count(*) AS row_count, count(*) - count({value}) AS missing_count,
-            least({estimate}, count({value})) AS approx_distinct"""
+    def summary(name: str) -> list[Column]:
+        value = non_blank(name)
+        return [F.count(value), F.hll_sketch_agg(value, DISTINCT_SKETCH_BITS)]
 
-    return _summarise_columns(sources, summary)
+    return _summarise_columns(sources, summary, ["filled", "sketch"]).selectExpr(
+        "dataset",
+        "column_name",
+        "row_count",
+        "row_count - filled AS missing_count",
+        "least(hll_sketch_estimate(sketch), filled) AS approx_distinct",
+    )
 
 
 def estimate_quantiles(sources: Sources, percentiles: Sequence[int]) -> DataFrame:
     """Per numeric column that has values, and percentile: ``approx_value``, one of the column's values."""
-    shares = literal([percentile / 100 for percentile in percentiles])
+    shares = F.lit([percentile / 100 for percentile in percentiles])
 
-    def summary(name: str) -> str:
-        quantiles = f"percentile_approx({quote(name)}, {shares}, {round(1 / QUANTILE_ERROR)})"
-        return f"count({quote(name)}) AS value_count, {quantiles} AS quantiles"
+    def summary(name: str) -> list[Column]:
+        return [F.count(quote(name)), F.percentile_approx(quote(name), shares, QUANTILE_ACCURACY)]
 
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "quantiles")
     return (
-        _summarise_columns(sources, summary)
-        .selectExpr("*", "posexplode(quantiles) AS (index, approx_value)")
-        .selectExpr(
-            "dataset", "column_name", f"{literal(percentiles)}[index] AS percentile", "value_count", "approx_value"
-        )
+        _summarise_columns(sources, summary, ["value_count", "quantiles"])
+        .select("*", F.explode(by_percentile).alias("percentile", "approx_value"))
+        .select("dataset", "column_name", "percentile", "value_count", "approx_value")
     )
 
 
@@ -52,25 +56,26 @@ def estimate_hot_values(sources: Sources, share: float) -> DataFrame:
 
     Null counts as empty text.
     """
+    reported = math.ceil(2 / share)
 
-    def summary(name: str) -> str:
-        frequent = frequent_values(f"coalesce({present(name)}, '')", math.ceil(2 / share))
-        return f"count(*) AS row_count, {frequent} AS frequent"
+    def summary(name: str) -> list[Column]:
+        value = F.coalesce(non_blank(name), F.lit(""))
+        return [F.call_function("approx_top_k", value, F.lit(reported), F.lit(_TRACKED_PER_REPORTED * reported))]
 
     return (
-        _summarise_columns(sources, summary)
-        .selectExpr("dataset", "column_name", "inline(frequent) AS (key_value, approx_rows)", "row_count")
-        .where(f"approx_rows >= {0.75 * share} * row_count")
+        _summarise_columns(sources, summary, ["frequent"])
+        .select("dataset", "column_name", F.inline("frequent").alias("key_value", "approx_rows"), "row_count")
+        .where(F.col("approx_rows") >= 0.75 * share * F.col("row_count"))
     )
 
 
-def _summarise_columns(sources: Sources, summary: Callable[[str], str]) -> DataFrame:
-    """One row per column with the aggregates that ``summary`` lists for it."""
+def _summarise_columns(sources: Sources, summary: Callable[[str], list[Column]], fields: Sequence[str]) -> DataFrame:
+    """One row per column, with its source's ``row_count`` and the aggregates of ``summary`` as ``fields``."""
 
     def of_source(dataset: str, rows: DataFrame) -> DataFrame:
-        entries = ", ".join(f"struct({literal(name)} AS column_name, {summary(name)})" for name in rows.columns)
-        return rows.selectExpr(f"array({entries}) AS entries").selectExpr(
-            f"{literal(dataset)} AS dataset", "inline(entries)"
-        )
+        entries = F.array(*(F.struct(F.lit(name), *summary(name)) for name in rows.columns))
+        totals = rows.agg(F.count("*").alias("row_count"), entries.alias("entries"))
+        return totals.select(F.lit(dataset), "row_count", F.inline("entries"))
 
-    return union_all(of_source(dataset, rows) for dataset, rows in sources.items())
+    names = ["dataset", "row_count", "column_name", *fields]
+    return union_all(of_source(dataset, rows).toDF(*names) for dataset, rows in sources.items())

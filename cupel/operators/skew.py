@@ -1,4 +1,7 @@
-"""Size checks, hot-key detection and the join that is built on them."""
+"""Size checks, hot-key detection and the joins that are built on them.
+
+Every broadcast in the library either passes :func:`is_small` or has a row count that does not grow with the data.
+"""
 
 from __future__ import annotations
 
@@ -6,20 +9,24 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions import quote_all
+from cupel.functions import constant, quoted
 
 # A key is hot once it would fill half of a shuffle partition by itself, unless it has so few rows
 # that no task would notice.
 MIN_HOT_ROWS = 1_000
-MAX_HOT_KEYS = 20_000
 SALTS_PER_PARTITION = 8
 
+# Hot keys are counted in a sample that stands for this much input, or for this share if that is more.
+_SAMPLE_BYTES = 4 * 1024 * 1024
+_MIN_SAMPLE_SHARE = 0.001
+
 # Spark does not split files into pieces smaller than this.
 _MIN_SPLIT_BYTES = 4 * 1024 * 1024
-_SALT = "_salt"
+
+SALT = "_salt"
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -29,76 +36,99 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all input of ``rows`` is within the session's broadcast threshold."""
+    """Whether all input of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return input_bytes(rows) <= threshold
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores ahead of costly work, if the input is too small to be split for them."""
+    """Deal rows out to all cores ahead of costly work, if the input is too small for Spark to split it."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if input_bytes(rows) < cores * _MIN_SPLIT_BYTES else rows
 
 
-def frequent_values(value: str, most: int) -> str:
-    """An aggregate that gives up to ``most`` pairs of ``item`` and ``count``, in bounded memory.
-
-    It finds every value that holds clearly more than ``1 / most`` of the rows. Counts are off by
-    less than a tenth of that share.
-    """
-    return f"approx_top_k({value}, {most}, {max(40 * most, 1_000)})"
-
-
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that are too large for one task, by hash, each with the number of pieces to cut it into."""
+    """The keys that are too large for one task. ``salts`` maps each one's hash to the number of its pieces."""
 
     keys: Sequence[str]
-    pieces: Mapping[int, int]
+    salts: Mapping[int, int]
 
     def __bool__(self) -> bool:
-        return bool(self.pieces)
+        return bool(self.salts)
 
     @property
-    def condition(self) -> str:
-        hashes = ", ".join(f"{key_hash}L" for key_hash in self.pieces)
-        return f"xxhash64({quote_all(self.keys)}) IN ({hashes})"
+    def condition(self) -> Column:
+        """Whether a row has a hot key."""
+        return F.xxhash64(*quoted(self.keys)).isin(list(self.salts))
 
-    @property
-    def piece_count(self) -> str:
-        entries = ", ".join(f"{key_hash}L, {count}" for key_hash, count in self.pieces.items())
-        return f"if({self.condition}, map({entries})[xxhash64({quote_all(self.keys)})], 1)"
+    def salt(self, spread_by: Sequence[str]) -> Column:
+        """The piece of its key that a row belongs to. It is a hash, so a retried task decides the same."""
+        return F.pmod(F.hash(*quoted(spread_by)), self._salt_count())
+
+    def all_salts(self) -> Column:
+        """The array of all pieces of a row's key. An ordinary key has the single piece 0."""
+        return F.sequence(F.lit(0), self._salt_count() - 1)
+
+    def _salt_count(self) -> Column:
+        hashes, counts = constant(list(self.salts), "array<bigint>"), constant(list(self.salts.values()), "array<int>")
+        return F.when(self.condition, F.map_from_arrays(hashes, counts)[F.xxhash64(*quoted(self.keys))]).otherwise(1)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Sketch the key columns in one pass. The answer steers how work is divided, never its result."""
+    """Count a sample of the key columns. The answer steers how work is divided, never its result.
+
+    There cannot be more than two hot keys per shuffle partition, which bounds what is collected.
+    """
     if is_small(rows):
         return HotKeys(keys, {})
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most = min(2 * partitions, MAX_HOT_KEYS)
-    total, frequent = rows.selectExpr("count(*)", frequent_values(f"xxhash64({quote_all(keys)})", most)).first()
-    pieces = {
+    share = min(1.0, max(_MIN_SAMPLE_SHARE, _SAMPLE_BYTES / max(input_bytes(rows), 1)))
+    counts = rows.select(F.xxhash64(*quoted(keys)).alias("hash")).sample(share, seed=1).rollup("hash").count()
+    largest = dict(counts.orderBy(F.desc("count"), "hash").take(2 * partitions + 1))
+    total = largest.pop(None, 0)
+    hot_from = max(total / (2 * partitions), MIN_HOT_ROWS * share)
+    salts = {
         key_hash: math.ceil(SALTS_PER_PARTITION * partitions * count / total)
-        for key_hash, count in frequent or ()
-        if count >= max(total / most, MIN_HOT_ROWS)
+        for key_hash, count in largest.items()
+        if count >= hot_from
     }
-    return HotKeys(keys, pieces)
+    return HotKeys(keys, salts)
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    *,
+    spread_by: Sequence[str],
+    how: str = "left",
+    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key, however many of the rows share a key.
 
     A table that passes the size check is broadcast. Otherwise the rows of each hot key are salted by
     ``spread_by``, columns that tell them apart, and only the table's rows for those keys are copied.
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+
+    If ``rows`` take a shuffle to compute, name the rows that they are ``drawn_from``. Hot keys are then
+    looked for there, and the shuffle runs only once.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    hot = find_hot_keys(rows, keys)
+    hot = find_hot_keys(rows if drawn_from is None else drawn_from, keys)
     if not hot:
         return rows.join(table, list(keys), how)
-    salted = rows.withColumn(_SALT, F.expr(f"pmod(hash({quote_all(spread_by)}), {hot.piece_count})"))
-    copies = table.withColumn(_SALT, F.expr(f"explode(sequence(0, {hot.piece_count} - 1))"))
-    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+    copies = table.withColumn(SALT, F.explode(hot.all_salts()))
+    return rows.withColumn(SALT, hot.salt(spread_by)).join(copies, [*keys, SALT], how).drop(SALT)
+
+
+def narrow_to_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the ``stored`` rows whose key occurs in ``batch``. Null equals null.
+
+    A small batch filters a large table as it is scanned, so that only the touched rows reach the next shuffle.
+    """
+    if is_small(stored) or not is_small(batch):
+        return stored
+    key_hash = F.xxhash64(*quoted(keys)).alias("_hash")
+    return stored.select("*", key_hash).join(F.broadcast(batch.select(key_hash)), "_hash", "left_semi").drop("_hash")

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions import date_key, quote, surrogate_key, utc_date
+from cupel.functions import date_key, has_null, quote, quoted, surrogate_key, utc_date
 from cupel.operators.skew import lookup
 
+Tables = Mapping[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -22,21 +24,15 @@ class Dimension:
     attributes: Sequence[str]
     key: str
 
-    is_unmatched = "false"
+    dimensions = ()
 
     @property
     def grain(self) -> Sequence[str]:
         return self.business_key
 
-    @property
-    def sources(self) -> list[str]:
-        return [self.source]
-
-    def build(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        business_key = [quote(name) for name in self.business_key]
-        return tables[self.source].selectExpr(
-            *business_key, *map(quote, self.attributes), f"{surrogate_key(business_key)} AS {quote(self.key)}"
-        )
+    def build(self, tables: Tables) -> DataFrame:
+        rows = tables[self.source].select(quoted([*self.business_key, *self.attributes]))
+        return rows.withColumn(self.key, surrogate_key(self.business_key))
 
 
 @dataclass(frozen=True)
@@ -48,14 +44,10 @@ class DateDimension:
     time_column: str
 
     grain = ("date_key",)
-    is_unmatched = "false"
+    dimensions = ()
 
-    @property
-    def sources(self) -> list[str]:
-        return [self.source]
-
-    def build(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        dates = tables[self.source].selectExpr(f"{utc_date(quote(self.time_column))} AS date")
+    def build(self, tables: Tables) -> DataFrame:
+        dates = tables[self.source].select(utc_date(quote(self.time_column)).alias("date"))
         return with_calendar(dates.distinct().dropna())
 
 
@@ -74,35 +66,32 @@ class Fact:
     columns: Sequence[str]
     time_column: str | None = None
 
-    @property
-    def is_unmatched(self) -> str:
-        """The condition that a built row lacks a parent."""
-        return " OR ".join(f"{quote(dimension.key)} IS NULL" for dimension in self.dimensions) or "false"
-
-    @property
-    def sources(self) -> list[str]:
-        return [self.source, *(dimension.source for dimension in self.dimensions)]
-
-    def build(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+    def build(self, tables: Tables, drawn_from: DataFrame | None = None) -> DataFrame:
+        """``drawn_from`` stands in for the source rows as in :func:`~cupel.operators.skew.lookup`."""
         rows = tables[self.source]
         for dimension in self.dimensions:
-            keys = dimension.build(tables).select(*map(quote, [*dimension.business_key, dimension.key]))
-            rows = lookup(rows, keys, dimension.business_key, spread_by=self.grain)
+            keys = dimension.build(tables).select(quoted([*dimension.business_key, dimension.key]))
+            rows = lookup(rows, keys, dimension.business_key, spread_by=self.grain, drawn_from=drawn_from)
         if self.time_column:
-            rows = rows.withColumn("date_key", F.expr(date_key(utc_date(quote(self.time_column)))))
-        return rows.select(*map(quote, self.columns))
+            rows = rows.withColumn("date_key", date_key(utc_date(quote(self.time_column))))
+        return rows.select(quoted(self.columns))
 
 
 StarTable = Dimension | DateDimension | Fact
 
 
 def sources_of(star: Sequence[StarTable]) -> list[str]:
-    """The source tables that a star is built from, each once."""
-    return list(dict.fromkeys(source for table in star for source in table.sources))
+    """The source tables that star tables are built from, each once."""
+    return list(dict.fromkeys(part.source for table in star for part in (table, *table.dimensions)))
+
+
+def is_unmatched(table: StarTable) -> Column:
+    """Whether a built row lacks a parent in one of its dimensions."""
+    return has_null(dimension.key for dimension in table.dimensions)
 
 
 def with_calendar(rows: DataFrame) -> DataFrame:
     """Add the date dimension's attributes of the column ``date``."""
-    return rows.selectExpr(
-        "*", f"{date_key('date')} AS date_key", "year(date) AS year", "month(date) AS month", "day(date) AS day"
+    return rows.withColumns(
+        {"date_key": date_key("date"), "year": F.year("date"), "month": F.month("date"), "day": F.day("date")}
     )

@@ -15,42 +15,45 @@ A row is *sound* if it passes the checks that look at no other row.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from numbers import Number
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DataType, StringType, StructType, TimestampType
 
 from cupel.config import BREAKING_COMPARISONS, DatasetConfig, QualityRule
 from cupel.errors import ConfigError
-from cupel.functions import SortKey, asc, desc, is_blank, literal, quote, tolerant_cast
+from cupel.functions import SortKey, any_of, asc, column, desc, is_blank, quote
 from cupel.operators.dedupe import first_per_key, mark_first
 from cupel.operators.lineage import ARRIVAL_NO
 
 FAILED_RULE = "failed_rule"
 IS_SOUND = "is_sound"
-IS_FIRST = "_is_first"
 
-# Conditions on an evaluated row. The last three can hold together.
-IS_INVALID = f"{FAILED_RULE} != ''"
-IS_DUPLICATE = f"contains(concat(';', {FAILED_RULE}), ';duplicate_')"
-LACKS_VALUE = f"(startswith({FAILED_RULE}, 'required_value:') OR startswith({FAILED_RULE}, 'primary_key_null:'))"
-BREAKS_RULE = f"contains(concat(';', {FAILED_RULE}), ';business_rule:')"
+# SQL conditions on an evaluated row. The last three can hold together.
+IS_INVALID = "failed_rule != ''"
+IS_DUPLICATE = "failed_rule LIKE 'duplicate%' OR failed_rule LIKE '%;duplicate%'"
+LACKS_VALUE = "failed_rule LIKE 'required%' OR failed_rule LIKE 'primary%'"
+BREAKS_RULE = "failed_rule LIKE 'business%' OR failed_rule LIKE '%;business%'"
 
+# Each quality count, and the rows that it counts.
 QUALITY_COUNTS = {
-    "input_records": "count(*)",
-    "valid_records": f"count_if(NOT {IS_INVALID})",
-    "invalid_records": f"count_if({IS_INVALID})",
-    "duplicates_removed": f"count_if({IS_DUPLICATE})",
-    "null_failures": f"count_if({LACKS_VALUE})",
-    "business_rule_failures": f"count_if({BREAKS_RULE})",
+    "input_records": "true",
+    "valid_records": "failed_rule = ''",
+    "invalid_records": IS_INVALID,
+    "duplicates_removed": IS_DUPLICATE,
+    "null_failures": LACKS_VALUE,
+    "business_rule_failures": BREAKS_RULE,
 }
 
+_REPEATS = "_repeats"
+
 
 class _Check(NamedTuple):
     label: str
-    fails: str
+    fails: Column
 
 
 def evaluate(
@@ -61,35 +64,33 @@ def evaluate(
     Rows that differ in ``within`` are never duplicates. Rows whose key occurs in ``earlier`` always are.
     """
     config.check_columns(rows.columns, config.checked_columns)
+    schema, duplicate_check = rows.schema, []
     if config.primary_key:
-        among = soundness(rows.schema, config) if config.deduplication.scope == "valid_only" else "true"
-        rows = _mark_first(rows, config, [*within, *config.primary_key], among, earlier)
-    evaluated = label_failures(rows, config)
+        competes = soundness(schema, config) if config.deduplication.scope == "valid_only" else None
+        rows = _mark_repeats(rows, config, [*within, *config.primary_key], competes, earlier)
+        duplicate_check = [_Check("duplicate_primary_key", F.col(_REPEATS))]
+    checks = _missing_value_checks(schema, config) + duplicate_check + _rule_checks(schema, config)
+    labels = [F.when(check.fails, check.label) for check in checks]
+    evaluated = rows.withColumn(FAILED_RULE, F.concat_ws(";", *labels)).drop(_REPEATS)
     return _label_duplicate_values(evaluated, config, within) if _dedupes_values(config) else evaluated
 
 
-def label_failures(marked: DataFrame, config: DatasetConfig) -> DataFrame:
-    """Turn the flag ``IS_FIRST``, needed only if there is a key, and all other checks into ``failed_rule``."""
-    duplicate = [_Check("duplicate_primary_key", f"NOT {IS_FIRST}")] if config.primary_key else []
-    checks = _missing_value_checks(marked.schema, config) + duplicate + _rule_checks(marked.schema, config)
-    labels = "".join(f", CASE WHEN {check.fails} THEN {literal(check.label)} END" for check in checks)
-    return marked.withColumn(FAILED_RULE, F.expr(f"concat_ws(';'{labels})")).drop(IS_FIRST)
-
-
 def split(evaluated: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The valid rows without ``failed_rule``, and the others with it."""
-    return evaluated.where(f"NOT {IS_INVALID}").drop(FAILED_RULE), evaluated.where(IS_INVALID)
+    is_invalid = F.expr(IS_INVALID)
+    return evaluated.where(~is_invalid).drop(FAILED_RULE), evaluated.where(is_invalid)
 
 
 def quality_counts() -> list[Column]:
     """The six counts over evaluated rows, for one ``agg`` or ``observe``."""
-    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in QUALITY_COUNTS.items()]
+    return [F.expr(f"count_if({condition}) AS {name}") for name, condition in QUALITY_COUNTS.items()]
 
 
-def soundness(schema: StructType, config: DatasetConfig) -> str:
-    """The condition that a row is sound. It is never null."""
-    checks = _missing_value_checks(schema, config) + _rule_checks(schema, config)
-    return f"(({' OR '.join(check.fails for check in checks) or 'false'}) IS NOT TRUE)"
+def soundness(schema: StructType, config: DatasetConfig) -> Column:
+    """Whether a row is sound. The answer is never null."""
+    needed = dict.fromkeys([*config.required_columns, *config.primary_key])
+    failures = [_is_missing(schema, name) for name in needed] + [check.fails for check in _rule_checks(schema, config)]
+    return F.when(any_of(failures), False).otherwise(True)
 
 
 def sound_rows(rows: DataFrame, config: DatasetConfig) -> DataFrame:
@@ -102,18 +103,18 @@ def first_rows(rows: DataFrame, config: DatasetConfig) -> DataFrame:
     """The row that decides each key's fate, with the flag ``is_sound``."""
     config.check_columns(rows.columns, config.checked_columns)
     sound_first = desc(IS_SOUND) if config.deduplication.scope == "valid_only" else []
-    flagged = rows.withColumn(IS_SOUND, F.expr(soundness(rows.schema, config)))
-    return first_per_key(flagged, config.primary_key, sound_first + survivor_order(rows, config))
+    flagged = rows.withColumn(IS_SOUND, soundness(rows.schema, config))
+    return first_per_key(flagged, config.primary_key, sound_first + _survivor_order(rows, config))
 
 
 def valid_rows(rows: DataFrame, config: DatasetConfig) -> DataFrame:
-    """The valid rows alone. With no rejects to account for, this takes one scan and one shuffle."""
+    """The valid rows alone. With no rejects to account for, duplicates are dropped before the shuffle."""
     if not config.primary_key or _dedupes_values(config):
         return split(evaluate(rows, config))[0]
     return first_rows(rows, config).where(IS_SOUND).drop(IS_SOUND)
 
 
-def survivor_order(rows: DataFrame, config: DatasetConfig) -> list[SortKey]:
+def _survivor_order(rows: DataFrame, config: DatasetConfig) -> list[SortKey]:
     """The total order in which the first of several duplicates survives."""
     dedupe = config.deduplication
     newest = desc(config.timestamp_column) if dedupe.keep == "latest" else []
@@ -132,13 +133,19 @@ def _row_id(rows: DataFrame, config: DatasetConfig) -> Sequence[str]:
     return config.sequence_columns
 
 
-def _mark_first(
-    rows: DataFrame, config: DatasetConfig, keys: Sequence[str], among: str, earlier: DataFrame | None = None
+def _mark_repeats(
+    rows: DataFrame,
+    config: DatasetConfig,
+    keys: Sequence[str],
+    competes: Column | None,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``IS_FIRST``. A row that does not compete is nobody's duplicate."""
-    order, row_id = survivor_order(rows, config), _row_id(rows, config)
-    marked = mark_first(rows, keys, order, row_id, IS_FIRST, among, earlier)
-    return marked.withColumn(IS_FIRST, F.expr(f"{IS_FIRST} OR NOT ({among})"))
+    """Flag the rows that lose to another with the same ``keys``. A row that does not compete never loses."""
+    order, row_id, loses = _survivor_order(rows, config), _row_id(rows, config), ~F.col("_is_first")
+    if competes is not None:
+        rows, order, loses = rows.withColumn("_competes", competes), desc("_competes") + order, loses & competes
+    marked = mark_first(rows, keys, order, row_id, "_is_first", earlier)
+    return marked.withColumn(_REPEATS, loses).drop("_is_first", "_competes")
 
 
 def _dedupes_values(config: DatasetConfig) -> bool:
@@ -149,14 +156,14 @@ def _dedupes_values(config: DatasetConfig) -> bool:
 
 def _label_duplicate_values(evaluated: DataFrame, config: DatasetConfig, within: Sequence[str]) -> DataFrame:
     columns = config.deduplication.columns
-    excluded = " OR ".join([IS_INVALID, *(_is_missing(evaluated.schema, name) for name in columns)])
-    marked = _mark_first(evaluated, config, [*within, *columns], f"NOT ({excluded})")
-    label = literal("duplicate_value:" + ",".join(columns))
-    return marked.withColumn(FAILED_RULE, F.expr(f"if({IS_FIRST}, {FAILED_RULE}, {label})")).drop(IS_FIRST)
+    is_exempt = any_of([F.expr(IS_INVALID), *(_is_missing(evaluated.schema, name) for name in columns)])
+    marked = _mark_repeats(evaluated, config, [*within, *columns], ~is_exempt)
+    label = F.when(F.col(_REPEATS), "duplicate_value:" + ",".join(columns)).otherwise(F.col(FAILED_RULE))
+    return marked.withColumn(FAILED_RULE, label).drop(_REPEATS)
 
 
-def _is_missing(schema: StructType, name: str) -> str:
-    return is_blank(quote(name)) if isinstance(schema[name].dataType, StringType) else f"{quote(name)} IS NULL"
+def _is_missing(schema: StructType, name: str) -> Column:
+    return is_blank(name) if isinstance(schema[name].dataType, StringType) else F.isnull(quote(name))
 
 
 def _missing_value_checks(schema: StructType, config: DatasetConfig) -> list[_Check]:
@@ -165,15 +172,21 @@ def _missing_value_checks(schema: StructType, config: DatasetConfig) -> list[_Ch
 
 
 def _rule_checks(schema: StructType, config: DatasetConfig) -> list[_Check]:
-    return [_Check(f"business_rule:{rule.name}", _breaks(schema, rule)) for rule in config.quality_rules]
-
-
-def _breaks(schema: StructType, rule: QualityRule) -> str:
-    """Text is compared as a number with a numeric bound; a bound given as text takes the column's type."""
-    column_type = schema[rule.column].dataType
-    value, bound = quote(rule.column), literal(rule.value)
-    if not isinstance(rule.value, Number):
-        bound = tolerant_cast(bound, StringType(), column_type)
-    elif isinstance(column_type, StringType):
-        value = f"try_cast({value} AS double)"
-    return f"{value} {BREAKING_COMPARISONS[rule.operator]} {bound}"
+    return [
+        _Check(f"business_rule:{rule.name}", _breaks(rule, schema[rule.column].dataType))
+        for rule in config.quality_rules
+    ]
+
+
+def _breaks(rule: QualityRule, column_type: DataType) -> Column:
+    """Text is compared as a number with a numeric bound. Any other bound takes the column's type."""
+    breaks, value = BREAKING_COMPARISONS[rule.operator], column(rule.column)
+    if isinstance(rule.value, Number):
+        return breaks(value.try_cast("double") if isinstance(column_type, StringType) else value, rule.value)
+    if not isinstance(column_type, TimestampType):
+        return breaks(value, F.lit(str(rule.value)).try_cast(column_type))
+    try:
+        bound = datetime.fromisoformat(str(rule.value))
+    except ValueError:
+        raise ConfigError(f"Rule '{rule.name}' compares a time with '{rule.value}'") from None
+    return breaks(value, bound if bound.tzinfo else bound.replace(tzinfo=UTC))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cupel.concurrency import map_concurrently
 from cupel.config import DatasetConfig
-from cupel.functions import checksum, quote
+from cupel.functions import checksum
 from cupel.operators.lineage import ARRIVAL_NO, with_arrival_no, with_run, with_source_file
 from cupel.operators.merge import SourceWins
 from cupel.plans.watermarking import WatermarkTracker
@@ -48,13 +48,15 @@ def ingest(lake: Lakehouse, config: DatasetConfig, run_id: str) -> Load:
     With ``source.deliveries``, each subfolder of the source is a delivery. Those that have not been
     loaded yet are taken in the order of their names.
     """
+    table = lake.table("bronze", config.name)
     if config.source.deliveries:
-        loaded = set(lake.table("bronze", config.name).notes().get("deliveries", ()))
+        loaded = set(table.notes().get("deliveries", ()))
         folders = Location(lake.spark, config.source.path).subfolders()
         waiting = {folder.name: folder.path for folder in folders if folder.name not in loaded}
     else:
         waiting = {None: config.source.path}
     records_read = sum(_load(lake, config, run_id, path, name) for name, path in waiting.items())
+    table.compact_if_due()
 
     watermark = lake.watermarks.get(config.name) if config.incremental.enabled else None
     load_mode = "merge" if config.incremental.enabled else "overwrite"
@@ -70,25 +72,23 @@ def _load(lake: Lakehouse, config: DatasetConfig, run_id: str, path: str, delive
     first_arrival_no = before.get("next_arrival_no", 0)
     rows = read_source(lake.spark, replace(config.source, path=path))
 
-    measures = {
-        "records": "count(*)",
-        "checksum": checksum([quote(name) for name in rows.columns]),
-        "next_arrival_no": f"coalesce(max({ARRIVAL_NO}) + 1, {first_arrival_no}L)",
-    }
+    measures = {"records": F.count("*"), "last_arrival_no": F.max(ARRIVAL_NO)}
+    if config.incremental.enabled and delivery is None:
+        measures["checksum"] = checksum(rows.columns)
     tracker = None
     if config.incremental.enabled and config.incremental.column in rows.columns:
         tracker = WatermarkTracker(lake.watermarks, config, rows.schema)
-        measures["watermark"] = tracker.raised_to(f"max({tracker.value})")
+        measures["watermark"] = tracker.raised_by(tracker.value)
         if config.incremental.skip_older:
             rows = rows.where(tracker.is_new)
 
     observation = Observation()
     traced = with_arrival_no(with_run(with_source_file(rows), run_id), first_arrival_no)
-    part = table.stage(traced.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items())))
+    part = table.stage(traced.observe(observation, *(value.alias(name) for name, value in measures.items())))
     seen = observation.get
 
     notes = {
-        "next_arrival_no": seen["next_arrival_no"],
+        "next_arrival_no": (seen["last_arrival_no"] or first_arrival_no) + 1,
         "deliveries": before.get("deliveries", []) + ([delivery] if delivery else []),
         "view": config.table_name,
     }

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cupel.concurrency import map_concurrently
-from cupel.operators.star import StarTable, sources_of
-from cupel.sources.jdbc import Database
+from cupel.operators.star import StarTable, is_unmatched, sources_of
+from cupel.sources.jdbc import Database, LoadedTable
 from cupel.sources.literals import literal_table
 from cupel.storage.lakehouse import Lakehouse
 
@@ -30,7 +30,7 @@ def build_star(
     def build(table: StarTable) -> tuple[str, int, int]:
         observation = Observation()
         rows = table.build(silver).observe(
-            observation, F.expr("count(*) AS row_count"), F.expr(f"count_if({table.is_unmatched}) AS unmatched_rows")
+            observation, F.count("*").alias("row_count"), F.count_if(is_unmatched(table)).alias("unmatched_rows")
         )
         lake.table("gold", table.name).replace(rows, run_id=run_id)
         counts = observation.get
@@ -42,10 +42,10 @@ def build_star(
     return literal_table(lake.spark, {"table_name": "string", "row_count": "bigint", "unmatched_rows": "bigint"}, sizes)
 
 
-def serve_star(lake: Lakehouse, star: Sequence[StarTable], database: Database) -> dict[str, DataFrame]:
-    """Replace the star's tables in a database, all at once, and return them as the database holds them."""
+def serve_star(lake: Lakehouse, star: Sequence[StarTable], database: Database) -> list[LoadedTable]:
+    """Replace the star's tables in a database, all at once. ``database.read`` reads the returned tables back."""
     spark = lake.spark
     gold = lake.require("gold", [table.name for table in star])
     loaded = map_concurrently(spark, lambda table: database.load(table.name, gold[table.name], table.grain[0]), star)
     database.publish(spark, loaded)
-    return {table.name: database.read(spark, table) for table in loaded}
+    return loaded

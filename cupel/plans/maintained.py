@@ -5,18 +5,18 @@ Each ``apply`` writes only what the batch touches, and can be repeated after a c
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.functions import quote
+from cupel.functions import column, desc, quote, quoted
 from cupel.operators.dedupe import first_per_key
 from cupel.operators.history import Tracking, type2_history
-from cupel.operators.merge import BestWins, ReplaceGroups
-from cupel.operators.skew import lookup
+from cupel.operators.merge import AddUp, BestWins, ReplaceGroups
+from cupel.operators.skew import lookup, narrow_to_batch
 from cupel.storage.location import Location
 from cupel.storage.table import Part, Table
 
@@ -28,13 +28,14 @@ class CurrentRows:
     table: Table
     rejects: Table
     rule: BestWins
-    is_rejected: str
+    is_rejected: Column
 
     def apply(self, batch: DataFrame, label: str) -> None:
+        """Merge a batch. Its rejected rows replace any that were kept aside under the same ``label``."""
         if self.table.exists():
             accepted, rejected = self.table.stage_split(batch, self.is_rejected, self.rejects)
         else:
-            accepted = first_per_key(batch.where(f"NOT ({self.is_rejected})"), self.rule.keys, self.rule.order)
+            accepted = first_per_key(batch.where(~self.is_rejected), self.rule.keys, self.rule.order)
             rejected = batch.where(self.is_rejected)
         self.rejects.append(rejected, label)
         self.table.merge(accepted, self.rule)
@@ -54,19 +55,19 @@ class History:
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Work out the versions of the batch's keys again. All other keys keep theirs."""
-        keys, is_first = self.tracking.keys, not self.versions.exists()
+        keys = self.tracking.keys
         arrived = self.log.stage(self.tracking.usable(batch))
         self.log.append(arrived, label)
         changes = self.log.read()
-        if not is_first:
-            touched = arrived.read().select(*map(quote, keys)).distinct()
+        if self.versions.exists():
+            touched = arrived.read().select(quoted(keys)).distinct()
             changes = lookup(changes, touched, keys, spread_by=self.tracking.sequence, how="left_semi")
         self.versions.merge(type2_history(changes, self.tracking), ReplaceGroups(keys, spread_by=["valid_from"]))
 
 
 @dataclass(frozen=True)
 class Totals:
-    """Sums per ``group`` over the current row of each key.
+    """Sums per ``group`` over the current row of each key, which is its greatest by ``newest_by``.
 
     ``measures`` maps each summed column to the type of its total. When a key's row changes, what its
     old row contributed is taken back. A group that has lost all its rows stays, with zeros.
@@ -74,47 +75,58 @@ class Totals:
 
     totals: Table
     current: Table
-    rule: BestWins
+    keys: Sequence[str]
+    newest_by: Sequence[str]
     group: str
     measures: Mapping[str, str]
 
     def apply(self, batch: DataFrame) -> DataFrame:
         """Merge a batch and return the new totals of the groups whose totals changed."""
-        self._publish_totals()
-        incoming = self.current.stage(first_per_key(batch, self.rule.keys, self.rule.order))
-        changed = self.totals.stage(self._changed_totals(self._signed_changes(incoming.read())))
-        # One write commits both tables: whoever comes next finds the totals here and publishes them.
-        owed = {"folder": changed.folder.path, "schema": changed.schema.jsonValue()}
-        self.current.merge(incoming, self.rule, totals=owed)
-        self._publish_totals()
-        return changed.read()
-
-    def _signed_changes(self, incoming: DataFrame) -> DataFrame:
+        self._add_differences()
+        rule = BestWins(self.keys, desc(*self._row_columns))
+        incoming = self.current.stage(batch if self.current.exists() else first_per_key(batch, rule.keys, rule.order))
+        changed = self.totals.stage(self._changed_groups(self._signed_rows(incoming.read())))
+        # The merge names the differences that it causes. After a crash, whoever comes next adds them.
+        differences = {"folder": changed.folder.path, "schema": changed.without("_totals").schema.jsonValue()}
+        self.current.merge(incoming, rule, differences=differences)
+        self._add_differences()
+        return changed.read().select(quote(self.group), "_totals.*")
+
+    @property
+    def _row_columns(self) -> list[str]:
+        return [*self.newest_by, self.group, *self.measures]
+
+    def _signed_rows(self, incoming: DataFrame) -> DataFrame:
         """Rows that become current, with ``_sign`` 1, and the rows that they displace, with -1."""
-        entering = incoming.withColumn("_sign", F.lit(1))
-        if not self.current.exists():
-            return entering
-        keys = list(self.rule.keys)
-        leaving = self.current.read().join(incoming, keys, "left_semi").withColumn("_sign", F.lit(-1))
-        # Each side has one row per key. On a tie the stored row stays, so a replay changes nothing.
-        duel = Window.partitionBy(*map(quote, keys)).orderBy(*(key.column() for key in self.rule.order), "_sign")
+        row = F.struct(quoted(self._row_columns))
+        contenders = incoming.withColumn("_was_stored", F.lit(False))
+        if self.current.exists():
+            stored = narrow_to_batch(self.current.read_unmerged(), incoming, self.keys)
+            contenders = contenders.unionByName(stored.withColumn("_was_stored", F.lit(True)))
         return (
-            entering.unionByName(leaving)
-            .withColumn("_wins", F.row_number().over(duel) == 1)
-            .where("_wins = (_sign = 1)")
+            contenders.groupBy(quoted(self.keys))
+            .agg(F.max(row).alias("_new"), F.max(F.when(F.col("_was_stored"), row)).alias("_old"))
+            .where("_new IS DISTINCT FROM _old")
+            .selectExpr("stack(2, 1, _new, -1, _old) AS (_sign, _row)")
+            .where("_row IS NOT NULL")
+            .select("_sign", "_row.*")
         )
 
-    def _changed_totals(self, changes: DataFrame) -> DataFrame:
-        group, measures = quote(self.group), {quote(name): kind for name, kind in self.measures.items()}
-        terms = changes.selectExpr(group, *(f"_sign * {name} AS {name}" for name in measures), "true AS _is_change")
+    def _changed_groups(self, signed: DataFrame) -> DataFrame:
+        """Per group that changes: the difference in each measure, and the new ``_totals``."""
         if self.totals.exists():
-            terms = terms.unionByName(self.totals.read().withColumn("_is_change", F.lit(False)))
-        has_moved = " OR ".join(f"sum({name}) FILTER (WHERE _is_change) != 0" for name in measures)
-        sums = [F.expr(f"cast(sum({name}) AS {kind}) AS {name}") for name, kind in measures.items()]
-        return terms.groupBy(group).agg(*sums, F.expr(f"{has_moved} AS _moved")).where("_moved").drop("_moved")
-
-    def _publish_totals(self) -> None:
-        if owed := self.current.notes().get("totals"):
-            folder = Location(self.totals.location.spark, owed["folder"])
-            rule = ReplaceGroups([self.group], spread_by=[self.group])
-            self.totals.merge(Part(folder, StructType.fromJson(owed["schema"])), rule, label=folder.name)
+            signed = signed.unionByName(self.totals.read_unmerged(), allowMissingColumns=True)
+
+        def sums(sign: Column) -> list[Column]:
+            return [F.sum(sign * column(name)).cast(kind).alias(name) for name, kind in self.measures.items()]
+
+        # Stored totals have no sign, so they count towards the totals but not towards the differences.
+        groups = signed.groupBy(quote(self.group)).agg(
+            *sums(F.col("_sign")), F.struct(sums(F.expr("coalesce(_sign, 1)"))).alias("_totals")
+        )
+        return groups.where(" OR ".join(f"{name} != 0" for name in quoted(self.measures)))
+
+    def _add_differences(self) -> None:
+        if noted := self.current.notes().get("differences"):
+            part = Part(Location(self.totals.location.spark, noted["folder"]), StructType.fromJson(noted["schema"]))
+            self.totals.merge(part, AddUp([self.group]), label=part.folder.name)

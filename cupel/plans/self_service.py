@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.config import DatasetConfig
-from cupel.functions import desc, literal, quote
+from cupel.functions import any_of, desc
 from cupel.operators.cleaning import clean
 from cupel.operators.dedupe import first_per_key
 from cupel.operators.lineage import SOURCE_FILE, with_run
@@ -33,15 +33,13 @@ def refresh_from_uploads(lake: Lakehouse, uploads: DataFrame, config: DatasetCon
     Returns each dataset's ``file_id``, ``status`` and quality counts. A dataset whose file lacks a
     configured column fails alone, with null counts, and keeps its earlier Silver rows.
     """
+    has_passed = F.col("status") == SUCCESS
     with lake.runs.attempt(run_id, "bronze", [config.name]):
         records, outcomes = _load(lake, uploads, config, run_id)
     with lake.runs.attempt(run_id, "silver", [config.name]):
-        passed = outcomes.where(F.col("status") == SUCCESS).select("dataset_name")
-        counts = _validate(lake, records, passed, config, run_id)
-    return outcomes.join(counts, "dataset_name", "left").selectExpr(
-        *outcomes.columns,
-        *(f"CASE status WHEN '{SUCCESS}' THEN coalesce({name}, 0) END AS {name}" for name in QUALITY_COUNTS),
-    )
+        counts = _validate(lake, records, outcomes.where(has_passed).select("dataset_name"), config, run_id)
+    report = outcomes.join(counts, "dataset_name", "left")
+    return report.withColumns({name: F.when(has_passed, F.zeroifnull(name)) for name in QUALITY_COUNTS})
 
 
 def _load(lake: Lakehouse, uploads: DataFrame, config: DatasetConfig, run_id: str) -> tuple[DataFrame, DataFrame]:
@@ -50,12 +48,12 @@ def _load(lake: Lakehouse, uploads: DataFrame, config: DatasetConfig, run_id: st
     newest = first_per_key(supported, ["dataset_name"], desc("uploaded_at", "file_id"))
     parsed = split_records(newest.withColumnRenamed("file_name", SOURCE_FILE), keep_empty_files=True)
     bronze, empty_files = lake.table("bronze", config.name), lake.table("metadata", f"{config.name}_empty_files")
-    records, empty = bronze.stage_split(with_run(parsed, run_id), "record_no IS NULL", empty_files)
+    records, empty = bronze.stage_split(with_run(parsed, run_id), F.isnull("record_no"), empty_files)
     empty_files.replace(empty)
 
-    has_columns = [f"bool_or(array_contains(column_names, {literal(name)}))" for name in config.checked_columns]
-    status = f"if({' AND '.join(has_columns) or 'true'}, '{SUCCESS}', '{FAILED}') AS status"
-    files = records.read().unionByName(empty.read()).groupBy("dataset_name", "file_id").agg(F.expr(status))
+    lacks_column = any_of(F.count_if(F.array_contains("column_names", name)) == 0 for name in config.checked_columns)
+    status = F.when(lacks_column, FAILED).otherwise(SUCCESS).alias("status")
+    files = records.read().unionByName(empty.read()).groupBy("dataset_name", "file_id").agg(status)
     outcomes = lake.store("metadata", f"{config.name}_outcomes", files)
     _replace_datasets(bronze, records, outcomes.select("dataset_name"), run_id)
     return records.read(), outcomes
@@ -67,8 +65,8 @@ def _validate(
     """Split the records of ``datasets`` into Silver and quarantine, and count what was stored."""
     named = (
         lookup(records, datasets, ["dataset_name"], spread_by=_RECORD_ID, how="left_semi")
-        .selectExpr("*", *(f"{cell(name)} AS {quote(name)}" for name in config.checked_columns))
-        .withColumn("cell_values", F.expr("transform(cell_values, value -> trim(value))"))
+        .withColumns({name: cell(name) for name in config.checked_columns})
+        .withColumn("cell_values", F.transform("cell_values", lambda value: F.trim(value)))
     )
     config = replace(config, sequence_columns=_RECORD_ID)
     evaluated = evaluate(clean(named, config, leave=records.columns), config, within=["file_id"])

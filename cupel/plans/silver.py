@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from cupel.concurrency import map_concurrently
 from cupel.config import DatasetConfig
-from cupel.functions import literal
 from cupel.operators.cleaning import clean
 from cupel.operators.lineage import RUN_ID
 from cupel.operators.validation import FAILED_RULE, IS_INVALID, QUALITY_COUNTS, evaluate, quality_counts
@@ -34,7 +33,7 @@ def run_silver(lake: Lakehouse, configs: Sequence[DatasetConfig], run_id: str) -
     return literal_table(
         lake.spark,
         {"dataset": "string", **dict.fromkeys(QUALITY_COUNTS, "bigint")},
-        [(name, *counts.values()) for name, counts in zip(names, results, strict=True)],
+        [(name, *(counts[count] for count in QUALITY_COUNTS)) for name, counts in zip(names, results, strict=True)],
     )
 
 
@@ -46,10 +45,11 @@ def refine(lake: Lakehouse, config: DatasetConfig, raw: DataFrame, run_id: str)
     observation = Observation()
     evaluated = evaluate(clean(raw, config), config).observe(observation, *quality_counts())
     valid, rejected = stage_outcome(lake, config.name, evaluated, run_id)
+    counts = observation.get
     lake.table("quarantine", config.name).replace(rejected, run_id=run_id)
-    lake.table("silver", config.name).replace(valid, run_id=run_id, quality=observation.get)
-    logger.info("Run %s refined %s: %s", run_id, config.name, observation.get)
-    return observation.get
+    lake.table("silver", config.name).replace(valid, run_id=run_id, quality=counts)
+    logger.info("Run %s refined %s: %s", run_id, config.name, counts)
+    return counts
 
 
 def stage_outcome(lake: Lakehouse, name: str, evaluated: DataFrame, run_id: str) -> tuple[Part, Part]:
@@ -57,12 +57,19 @@ def stage_outcome(lake: Lakehouse, name: str, evaluated: DataFrame, run_id: str)
 
     A valid row keeps the run that ingested it. A rejected row names the run that rejected it, and when.
     """
-    has_lineage = RUN_ID in evaluated.columns
+    is_invalid, has_lineage = F.expr(IS_INVALID), RUN_ID in evaluated.columns
     stamped = evaluated.withColumns(
         {
             VALIDATED_AT: F.current_timestamp(),
-            RUN_ID: F.expr(f"if({IS_INVALID}, {literal(run_id)}, {RUN_ID if has_lineage else 'NULL'})"),
+            RUN_ID: F.when(is_invalid, run_id).otherwise(F.col(RUN_ID) if has_lineage else None),
         }
     )
-    valid, rejected = lake.table("silver", name).stage_split(stamped, IS_INVALID, lake.table("quarantine", name))
+    valid, rejected = lake.table("silver", name).stage_split(stamped, is_invalid, lake.table("quarantine", name))
     return valid.without(FAILED_RULE, VALIDATED_AT, *([] if has_lineage else [RUN_ID])), rejected
+
+
+def read_outcomes(lake: Lakehouse, name: str) -> DataFrame:
+    """A dataset's Silver and quarantine rows together, each with its ``zone`` and its ``failed_rule``."""
+    valid = lake.table("silver", name).read().withColumns({"zone": F.lit("silver"), FAILED_RULE: F.lit("")})
+    rejected = lake.table("quarantine", name).read().withColumn("zone", F.lit("quarantine"))
+    return valid.unionByName(rejected, allowMissingColumns=True)

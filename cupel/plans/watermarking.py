@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampType
 
 from cupel.config import DatasetConfig
-from cupel.functions import parse_type, quote, tolerant_cast
+from cupel.functions import column, parse_type, tolerant_cast
 from cupel.storage.table import Table
 from cupel.storage.watermarks import Watermark, Watermarks
 
+_EXACT_INSTANT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX"
+
 
 class WatermarkTracker:
-    """A dataset's stored watermark, as SQL over one delivery with the given ``schema``.
+    """A dataset's stored watermark, applied to one delivery with the given ``schema``.
 
-    The incremental column is compared in its configured type. Text without a cast is read as a time.
+    The incremental column is compared as ``value``, in its configured type. Text without a cast is read as a time.
     """
 
     def __init__(self, store: Watermarks, config: DatasetConfig, schema: StructType) -> None:
@@ -27,34 +29,38 @@ class WatermarkTracker:
         else:
             self._type = TimestampType() if isinstance(source_type, StringType) else source_type
 
+        # A watermark means nothing once the config has moved to another column or type.
         stored = store.get(config.name)
         applies = stored is not None and (stored.column, stored.type) == (self._column, self._type.simpleString())
-        self.stored = stored.sql() if applies else f"cast(NULL AS {self._type.simpleString()})"
-        self.value = tolerant_cast(quote(self._column), source_type, self._type)
-        # Rows exactly at the watermark pass, because a later delivery can hold more of them. If the
-        # column is stored in its type, this is a bare comparison that Parquet evaluates on statistics.
-        self.is_new = f"{self.value} >= {self.stored}" if applies else f"{self.value} IS NOT NULL"
-
-    def raised_to(self, highest: str) -> str:
-        """The text to store after a delivery whose greatest value is ``highest``. It never falls."""
-        watermark = f"greatest({highest}, {self.stored})"
-        if isinstance(self._type, TimestampType):
-            return f"date_format({watermark}, 'yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX')"
-        return f"string({watermark})"
+        self._stored_text = stored.value if applies else None
+        self._stored = F.lit(self._stored_text).cast(self._type)
+        self.value = tolerant_cast(self._column, source_type, self._type)
+
+    @property
+    def is_new(self) -> Column:
+        """Whether a row is at or after the watermark. A later delivery can hold more rows exactly at it.
+
+        If the column is stored in its type, this is a bare comparison that Parquet evaluates on statistics.
+        """
+        return self.value.isNotNull() if self._stored_text is None else self.value >= self._stored
+
+    def raised_by(self, value: Column) -> Column:
+        """An aggregate that gives the text to store after a delivery. The watermark never falls."""
+        raised = F.greatest(F.max(value), self._stored)
+        return F.date_format(raised, _EXACT_INSTANT) if self._type == TimestampType() else raised.cast("string")
 
     def store(self, text: str | None) -> None:
-        """Store the result of :meth:`raised_to`. Call this only once the delivery's rows are stored."""
-        if text is not None:
+        """Store the result of :meth:`raised_by`. Call this only once the delivery's rows are stored."""
+        if text not in (None, self._stored_text):
             self._store.store(self._dataset, Watermark(self._column, self._type.simpleString(), text))
 
     def catch_up(self, loaded: DataFrame) -> None:
         """Raise the watermark over rows that were loaded without it."""
-        self.store(loaded.selectExpr(self.raised_to(f"max({self.value})")).first()[0])
+        self.store(loaded.agg(self.raised_by(self.value)).first()[0])
 
     def changed_rows(self, delivery: DataFrame) -> DataFrame:
         """The rows at or after the watermark, with the incremental column typed and the ``watermark_used``."""
-        typed = {self._column: F.expr(self.value), "watermark_used": F.expr(self.stored)}
-        return delivery.where(self.is_new).withColumns(typed)
+        return delivery.where(self.is_new).withColumns({self._column: self.value, "watermark_used": self._stored})
 
 
 def append_changed_rows(
@@ -62,10 +68,12 @@ def append_changed_rows(
 ) -> None:
     """Append the delivery's rows at or after the watermark, then raise the watermark."""
     tracker = WatermarkTracker(watermarks, config, delivery.schema)
-    if label not in table.labels():
-        observation = Observation()
-        raised = F.expr(tracker.raised_to(f"max({quote(config.incremental.column)})")).alias("watermark")
-        changed = table.stage(tracker.changed_rows(delivery).observe(observation, raised))
-        table.append(changed, label, **observation.get)
-    # A replay must not be filtered by the watermark that it raised itself; it only repeats this last step.
-    tracker.store(table.notes()["watermark"])
+    if label in table.labels():
+        # A replay must not be filtered by the watermark that it raised itself. It only repeats the last step.
+        stored = table.read()
+        WatermarkTracker(watermarks, config, stored.schema).catch_up(stored)
+        return
+    observation = Observation()
+    raised = tracker.raised_by(column(config.incremental.column)).alias("watermark")
+    table.append(tracker.changed_rows(delivery).observe(observation, raised), label)
+    tracker.store(observation.get["watermark"])

@@ -13,6 +13,8 @@ def build_session(app_name: str = "cupel", settings: Mapping[str, str] | None =
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        # Recording the Python call site of every column more than doubles the time to build a wide plan.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
         .getOrCreate()
     )

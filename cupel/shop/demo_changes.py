@@ -3,47 +3,47 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions import literal, read_time
 from cupel.operators.sampling import exact_sample
 from cupel.shop.demo_data import CITIES, STATUSES
 from cupel.shop.model import SOURCE_COLUMNS
 from cupel.shop.tables import Shop
 
-CHANGED_AT = "2026-01-01T00:00:00"
+CHANGED_AT = datetime(2026, 1, 1, tzinfo=UTC)
 
-
-def _another(column: str, words: Sequence[str]) -> str:
-    """The word after the column's value, or the first word if the value is not among them."""
-    return f"{literal(words)}[int(coalesce(array_position({literal(words)}, {column}), 0) % {len(words)})]"
-
-
-# What an update changes, and in what a new row differs from the row that it is modelled on.
-_UPDATES = {"customers": {"city": _another("city", CITIES)}, "orders": {"status": _another("status", STATUSES)}}
-_INSERTS = {
-    "customers": {"email": "concat('newcomer', sample_no, '@example.com')", "signup_date": "updated_at"},
-    "orders": {"order_timestamp": "updated_at", "status": "'processing'"},
-}
-CHANGING_DATASETS = tuple(_UPDATES)
+# The column that an update changes in each dataset, and the values that it can take.
+_UPDATED_COLUMNS = {"customers": ("city", CITIES), "orders": ("status", STATUSES)}
+CHANGING_DATASETS = tuple(_UPDATED_COLUMNS)
 
 
 def change_batch(
-    shop: Shop, dataset: str, percent: int = 1, seed: int = 42, changed_at: str = CHANGED_AT
+    shop: Shop, dataset: str, percent: int = 1, seed: int = 42, changed_at: datetime = CHANGED_AT
 ) -> DataFrame:
     """Valid updates to ``percent`` of a dataset's valid rows, rounded up, and as many rows with new ids."""
     columns = SOURCE_COLUMNS[dataset]
-    key = columns[0]
-    chosen = exact_sample(shop.valid(dataset), key, percent, seed, "sample_no").withColumn(
-        "updated_at", F.expr(read_time(literal(changed_at)))
-    )
+    key, (updated, words) = columns[0], _UPDATED_COLUMNS[dataset]
+    sample = exact_sample(shop.valid(dataset), key, percent, seed, "sample_no")
+    chosen = sample.withColumn("updated_at", F.lit(changed_at))
+
     # Whatever extends the greatest id is greater still, so it cannot be taken.
     greatest_id = shop.raw(dataset).agg(F.max(F.trim(key))).first()[0]
-    new_id = f"concat({literal(greatest_id)}, '-', sample_no)"
+    inserts = chosen.withColumns({key: F.concat_ws("-", F.lit(greatest_id), "sample_no"), **_as_new(dataset)})
+    updates = chosen.withColumn(updated, _another(updated, words))
+    return updates.unionByName(inserts).select(*columns)
+
+
+def _another(name: str, words: Sequence[str]) -> Column:
+    """The word after the column's value, or the first word if the value is not among them."""
+    choices = F.lit(list(words))
+    return F.get(choices, F.zeroifnull(F.array_position(choices, F.col(name))).cast("int") % len(words))
 
-    def edited(edits: dict[str, str]) -> DataFrame:
-        return chosen.selectExpr(*(f"{edits.get(name, name)} AS {name}" for name in columns))
 
-    return edited(_UPDATES[dataset]).unionByName(edited({key: new_id, **_INSERTS[dataset]}))
+def _as_new(dataset: str) -> dict[str, Column]:
+    """In what a new row differs from the row that it is modelled on, apart from its id."""
+    if dataset == "customers":
+        return {"email": F.format_string("newcomer%d@example.com", "sample_no"), "signup_date": F.col("updated_at")}
+    return {"order_timestamp": F.col("updated_at"), "status": F.lit("processing")}

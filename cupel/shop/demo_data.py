@@ -8,18 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from datetime import UTC, datetime
+from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.concurrency import map_concurrently
 from cupel.config import Source, load_configs
 from cupel.errors import ConfigError
-from cupel.functions import literal
+from cupel.functions import constant
+from cupel.functions.calendar import SECONDS_PER_DAY
 from cupel.shop.model import DATASETS, SHOP_CONFIG, SOURCE_COLUMNS
 from cupel.shop.tables import text_schema
-from cupel.sources.files import read_source, write_csv, write_json_arrays
+from cupel.sources.files import WRITERS, read_source
 
 # The shop's categories, order statuses and payment methods.
 CATEGORIES = ("Electronics", "Home", "Books", "Clothing", "Sports")
@@ -36,6 +39,9 @@ GOODS = ("Atlas", "Backpack", "Jacket", "Kettle", "Lamp", "Racket", "Speaker")
 
 MOST_LINES = 4
 MOST_UNITS = 5
+PRICES_IN_CENTS = range(500, 50_001)
+
+DEFECTS = ("duplicate_customer_rows", "duplicate_order_rows", "missing_emails", "malformed_emails", "null_states")
 
 
 @dataclass(frozen=True)
@@ -51,16 +57,18 @@ class DemoSpec:
         if min(self.customers, self.products, self.orders) < 1:
             raise ConfigError("Demo data needs at least one customer, one product and one order")
 
-    def draw(self, purpose: str, choices: int, number: str = "id") -> str:
-        """A number from 0 to ``choices - 1`` that is fixed for one purpose and row."""
-        return f"pmod(xxhash64({self.seed}L, '{purpose}', {number}), {choices})"
+    def draw(self, purpose: str, choices: range, row: Sequence[Column | str] = ("id",)) -> Column:
+        """One of the ``choices``, fixed for this purpose and row."""
+        return F.pmod(F.xxhash64(F.lit(f"{self.seed} {purpose}"), *row), len(choices)) + choices.start
 
-    def pick(self, purpose: str, words: Sequence[str]) -> str:
-        return f"{literal(words)}[int({self.draw(purpose, len(words))})]"
+    def pick(self, purpose: str, words: Sequence[str]) -> Column:
+        """One of the ``words``."""
+        return F.get(constant(list(words), "array<string>"), self.draw(purpose, range(len(words))).cast("int"))
 
-    def second(self, purpose: str, first_year: int, days: int) -> str:
+    def moment(self, purpose: str, first_year: int, days: int) -> Column:
         """Seconds since 1970 of a moment within ``days`` of the start of a year."""
-        return f"(unix_date(DATE'{first_year}-01-01') * 86400L + {self.draw(purpose, days * 86400)})"
+        start = int(datetime(first_year, 1, 1, tzinfo=UTC).timestamp())
+        return self.draw(purpose, range(start, start + days * SECONDS_PER_DAY))
 
 
 def defect_count(rows: int, percent: int) -> int:
@@ -70,11 +78,12 @@ def defect_count(rows: int, percent: int) -> int:
 
 def demo_tables(spark: SparkSession, spec: DemoSpec) -> dict[str, DataFrame]:
     """The five datasets as text. All foreign keys resolve, and lines add up to the order and its payment."""
-    orders = _orders(_numbers(spark, spec.orders), spec)
+    customers = _customers(spark.range(1, spec.customers + 1), spec)
+    orders = _orders(spark.range(1, spec.orders + 1), spec)
     tables = {
-        "customers": _customers(_numbers(spark, spec.customers, repeated_percent=1), spec),
-        "products": _products(_numbers(spark, spec.products), spec),
-        "orders": _orders(_numbers(spark, spec.orders, repeated_percent=1), spec),
+        "customers": _with_copies(customers, defect_count(spec.customers, 1)),
+        "products": _products(spark.range(1, spec.products + 1), spec),
+        "orders": _with_copies(orders, defect_count(spec.orders, 1)),
         "order_items": _order_items(orders, spec),
         "payments": _payments(orders, spec),
     }
@@ -85,8 +94,7 @@ def write_demo_sources(spark: SparkSession, spec: DemoSpec, output_dir: str) ->
     """Write the source files that a demo run expects in ``output_dir``, and summarise what was written."""
     tables = demo_tables(spark, spec)
     sources = {name: config.source for name, config in load_configs(SHOP_CONFIG, output_dir).items()}
-    writers = {"csv": write_csv, "json": write_json_arrays}
-    map_concurrently(spark, lambda name: writers[sources[name].format](tables[name], sources[name].path), DATASETS)
+    map_concurrently(spark, lambda name: WRITERS[sources[name].format](tables[name], sources[name].path), DATASETS)
     return _summarise(spark, sources)
 
 
@@ -103,111 +111,116 @@ def _summarise(spark: SparkSession, sources: dict[str, Source]) -> DataFrame:
     )
     for other in (
         orders.selectExpr("count AS orders", "count - 1 AS duplicate_order_rows"),
-        *(written[name].selectExpr(f"1 AS {name}") for name in ("products", "order_items", "payments")),
+        *(written[name].select(F.lit(1).alias(name)) for name in ("products", "order_items", "payments")),
     ):
         terms = terms.unionByName(other, allowMissingColumns=True)
-    defects = ("duplicate_customer_rows", "duplicate_order_rows", "missing_emails", "malformed_emails", "null_states")
-    return terms.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in (*DATASETS, *defects)))
+    return terms.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in (*DATASETS, *DEFECTS)))
 
 
-def _numbers(spark: SparkSession, count: int, repeated_percent: int = 0) -> DataFrame:
-    """The ids 1 to ``count``. A repeated id turns into an exact copy of its row."""
-    numbers = spark.range(1, count + 1)
-    return numbers.union(spark.range(1, defect_count(count, repeated_percent) + 1)) if repeated_percent else numbers
+def _with_copies(rows: DataFrame, count: int) -> DataFrame:
+    """Send the first ``count`` rows twice."""
+    return rows.union(rows.where(F.col("id") <= count))
 
 
 def _customers(numbers: DataFrame, spec: DemoSpec) -> DataFrame:
+    """The first customers lack an email, the next have a malformed one, and the last lack a state."""
+    number = F.col("id")
     last_missing = defect_count(spec.customers, 2)
     last_malformed = last_missing + defect_count(spec.customers - last_missing, 1)
     last_with_state = spec.customers - defect_count(spec.customers, 1)
-    return numbers.selectExpr(
-        f"{_id('C', 'id', spec.customers)} AS customer_id",
-        f"{spec.pick('first name', FIRST_NAMES)} AS first_name",
-        f"{spec.pick('last name', LAST_NAMES)} AS last_name",
-        f"""CASE
-            WHEN id > {last_malformed} THEN concat('customer', id, '@example.com')
-            WHEN id > {last_missing} THEN concat('customer', id, '.example.com')
-        END AS email""",
-        f"{spec.pick('city', CITIES)} AS city",
-        f"CASE WHEN id <= {last_with_state} THEN {spec.pick('state', STATES)} END AS state",
-        "'US' AS country",
-        f"{_iso_time(spec.second('signup', 2022, 730))} AS signup_date",
-        f"{_iso_time(spec.second('customer change', 2024, 730))} AS updated_at",
+    domain = F.when(number > last_malformed, "@example.com").when(number > last_missing, ".example.com")
+    return numbers.withColumns(
+        {
+            "customer_id": _id("C", number, spec.customers),
+            "first_name": spec.pick("first name", FIRST_NAMES),
+            "last_name": spec.pick("last name", LAST_NAMES),
+            "email": F.concat(F.lit("customer"), number, domain),
+            "city": spec.pick("city", CITIES),
+            "state": F.when(number <= last_with_state, spec.pick("state", STATES)),
+            "country": F.lit("US"),
+            "signup_date": _iso_time(spec.moment("signup", 2022, 730)),
+            "updated_at": _iso_time(spec.moment("customer change", 2024, 730)),
+        }
     )
 
 
 def _products(numbers: DataFrame, spec: DemoSpec) -> DataFrame:
-    return numbers.selectExpr(
-        f"{_id('P', 'id', spec.products)} AS product_id",
-        f"concat_ws(' ', {spec.pick('colour', COLOURS)}, {spec.pick('good', GOODS)}, id) AS product_name",
-        f"{spec.pick('category', CATEGORIES)} AS category",
-        f"{_money(_price_in_cents('id', spec))} AS price",
-        f"{_iso_time(spec.second('listing', 2023, 365))} AS created_at",
-        f"{_iso_time(spec.second('product change', 2024, 730))} AS updated_at",
+    number = F.col("id")
+    return numbers.withColumns(
+        {
+            "product_id": _id("P", number, spec.products),
+            "product_name": F.concat_ws(" ", spec.pick("colour", COLOURS), spec.pick("good", GOODS), number),
+            "category": spec.pick("category", CATEGORIES),
+            "price": _money(_price_in_cents(number, spec)),
+            "created_at": _iso_time(spec.moment("listing", 2023, 365)),
+            "updated_at": _iso_time(spec.moment("product change", 2024, 730)),
+        }
     )
 
 
 def _orders(numbers: DataFrame, spec: DemoSpec) -> DataFrame:
-    """Orders, with the ``id`` and ``line_count`` from which their lines and payments follow."""
-    placed = spec.second("order", 2024, 723)
-    line_totals = [
-        f"if({line} <= line_count, {_units(line, spec)} * {_price_in_cents(_product_no(line, spec), spec)}, 0)"
-        for line in map(str, range(1, MOST_LINES + 1))
-    ]
-    return numbers.withColumn("line_count", F.expr(f"int(1 + {spec.draw('lines', MOST_LINES)})")).selectExpr(
-        "*",
-        f"{_id('O', 'id', spec.orders)} AS order_id",
-        f"{_id('C', '1 + ' + spec.draw('buyer', spec.customers), spec.customers)} AS customer_id",
-        f"{_iso_time(placed)} AS order_timestamp",
-        f"{spec.pick('status', STATUSES)} AS status",
-        f"{_money(' + '.join(line_totals))} AS order_total",
-        f"{_iso_time(placed + ' + ' + spec.draw('order change', 7 * 86400))} AS updated_at",
+    """Orders, with the ``id`` and the ``line_nos`` from which their lines and payments follow."""
+
+    def add_line(total: Column, line_no: Column) -> Column:
+        return total + _units(line_no, spec) * _price_in_cents(_product_no(line_no, spec), spec)
+
+    placed, line_count = spec.moment("order", 2024, 723), spec.draw("lines", range(1, MOST_LINES + 1))
+    return numbers.withColumn("line_nos", F.sequence(F.lit(1), line_count)).withColumns(
+        {
+            "order_id": _id("O", F.col("id"), spec.orders),
+            "customer_id": _id("C", spec.draw("buyer", range(1, spec.customers + 1)), spec.customers),
+            "order_timestamp": _iso_time(placed),
+            "status": spec.pick("status", STATUSES),
+            "order_total": _money(F.aggregate("line_nos", F.lit(0).cast("bigint"), add_line)),
+            "updated_at": _iso_time(placed + spec.draw("order change", range(7 * SECONDS_PER_DAY))),
+        }
     )
 
 
 def _order_items(orders: DataFrame, spec: DemoSpec) -> DataFrame:
-    product_no, units = _product_no("line", spec), _units("line", spec)
+    product_no, units = _product_no(F.col("line_no"), spec), _units(F.col("line_no"), spec)
     price = _price_in_cents(product_no, spec)
-    return orders.selectExpr("id", "order_id", "explode(sequence(1, line_count)) AS line").selectExpr(
-        "concat(order_id, '-', line) AS order_item_id",
-        "order_id",
-        f"{_id('P', product_no, spec.products)} AS product_id",
-        f"string({units}) AS quantity",
-        f"{_money(price)} AS unit_price",
-        f"{_money(f'{units} * {price}')} AS line_total",
+    return orders.withColumn("line_no", F.explode("line_nos")).withColumns(
+        {
+            "order_item_id": F.concat_ws("-", "order_id", "line_no"),
+            "product_id": _id("P", product_no, spec.products),
+            "quantity": units.cast("string"),
+            "unit_price": _money(price),
+            "line_total": _money(units * price),
+        }
     )
 
 
 def _payments(orders: DataFrame, spec: DemoSpec) -> DataFrame:
-    return orders.selectExpr(
-        f"{_id('PAY', 'id', spec.orders)} AS payment_id",
-        "order_id",
-        f"{spec.pick('method', PAYMENT_METHODS)} AS payment_method",
-        "if(status = 'cancelled', 'refunded', 'paid') AS payment_status",
-        "order_total AS amount",
-        "order_timestamp AS payment_timestamp",
+    return orders.withColumnsRenamed({"order_total": "amount", "order_timestamp": "payment_timestamp"}).withColumns(
+        {
+            "payment_id": _id("PAY", F.col("id"), spec.orders),
+            "payment_method": spec.pick("method", PAYMENT_METHODS),
+            "payment_status": F.when(F.col("status") == "cancelled", "refunded").otherwise("paid"),
+        }
     )
 
 
-def _product_no(line: str, spec: DemoSpec) -> str:
-    return f"(1 + {spec.draw('product', spec.products, f'id, {line}')})"
+def _product_no(line_no: Column, spec: DemoSpec) -> Column:
+    return spec.draw("product", range(1, spec.products + 1), ["id", line_no])
 
 
-def _units(line: str, spec: DemoSpec) -> str:
-    return f"(1 + {spec.draw('units', MOST_UNITS, f'id, {line}')})"
+def _units(line_no: Column, spec: DemoSpec) -> Column:
+    return spec.draw("units", range(1, MOST_UNITS + 1), ["id", line_no])
 
 
-def _price_in_cents(product_no: str, spec: DemoSpec) -> str:
-    return f"(500 + {spec.draw('price', 49_501, product_no)})"
+def _price_in_cents(product_no: Column, spec: DemoSpec) -> Column:
+    return spec.draw("price", PRICES_IN_CENTS, [product_no])
 
 
-def _id(prefix: str, number: str, count: int) -> str:
-    return f"concat('{prefix}', lpad({number}, {max(7, len(str(count)))}, '0'))"
+def _id(prefix: str, number: Column, count: int) -> Column:
+    return F.concat(F.lit(prefix), F.lpad(number, max(7, len(str(count))), "0"))
 
 
-def _money(cents: str) -> str:
-    return f"string(int({cents}) * 0.01)"
+def _money(cents: Column) -> Column:
+    return (cents.cast("int") * F.lit(Decimal("0.01"))).cast("string")
 
 
-def _iso_time(second: str) -> str:
-    return f"replace(string(timestampadd(SECOND, {second}, TIMESTAMP_NTZ'1970-01-01')), ' ', 'T')"
+def _iso_time(seconds: Column) -> Column:
+    moment = F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ'1970-01-01'"))
+    return F.replace(moment.cast("string"), F.lit(" "), F.lit("T"))

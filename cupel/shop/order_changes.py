@@ -2,50 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions import MONEY_TOTAL, utc_date, utc_month
+from cupel.functions import MONEY_TOTAL, is_blank, utc_date, utc_month
 from cupel.operators.cleaning import clean
 from cupel.operators.validation import sound_rows
 from cupel.plans.maintained import Totals
-from cupel.shop.model import ARRIVAL, NEWEST_ORDER
+from cupel.shop.model import ARRIVAL
 from cupel.shop.tables import CONFIGS
 from cupel.storage.lakehouse import Lakehouse
 
-_PERIODS = {"order_date": utc_date("order_timestamp"), "order_month": utc_month("order_timestamp")}
-
-# What one order adds to each figure, and the type of the figure.
-_FIGURES = {
-    "order_count": ("1", "bigint"),
-    "revenue": ("order_total", MONEY_TOTAL),
-    "cancelled_revenue": ("if(lower(status) = 'cancelled', order_total, 0)", MONEY_TOTAL),
-}
+_PERIODS = {"order_date": utc_date, "order_month": utc_month}
+_FIGURE_TYPES = {"order_count": "bigint", "revenue": MONEY_TOTAL, "cancelled_revenue": MONEY_TOTAL}
 
 
 class RevenueLedger:
     """Stored ``figures`` per ``order_date`` or ``order_month``, over each order's newest sound row."""
 
-    def __init__(self, lake: Lakehouse, period: str, figures: tuple[str, ...] = tuple(_FIGURES)) -> None:
-        self._terms = [f"{_PERIODS[period]} AS {period}", *(f"{_FIGURES[name][0]} AS {name}" for name in figures)]
+    def __init__(self, lake: Lakehouse, period: str, figures: Sequence[str] = tuple(_FIGURE_TYPES)) -> None:
         self._totals = Totals(
             totals=lake.table("gold", f"revenue_by_{period}"),
             current=lake.table("silver", f"orders_by_{period}"),
-            rule=NEWEST_ORDER,
+            keys=["order_id"],
+            newest_by=["updated_at", *ARRIVAL],
             group=period,
-            measures={name: _FIGURES[name][1] for name in figures},
+            measures={name: _FIGURE_TYPES[name] for name in figures},
+        )
+
+    def entries(self, raw_changes: DataFrame) -> DataFrame:
+        """The sound order changes of a table or a stream, with what each would add to the figures."""
+        totals, amount = self._totals, F.col("order_total")
+        orders = sound_rows(clean(raw_changes, CONFIGS["orders"]), CONFIGS["orders"]).withColumns(
+            {
+                totals.group: _PERIODS[totals.group]("order_timestamp"),
+                "order_count": F.lit(1),
+                "revenue": amount,
+                "cancelled_revenue": F.when(F.lower("status") == "cancelled", amount).otherwise(0),
+            }
         )
+        return orders.select(*totals.keys, *totals.newest_by, totals.group, *totals.measures)
 
-    def apply(self, raw_changes: DataFrame) -> DataFrame:
-        """Take in a batch of order changes and return the new figures of the periods that changed."""
-        orders = sound_rows(clean(raw_changes, CONFIGS["orders"]), CONFIGS["orders"])
-        return self._totals.apply(orders.selectExpr("order_id", "updated_at", *ARRIVAL, *self._terms))
+    def apply(self, entries: DataFrame) -> DataFrame:
+        """Take in one batch of :meth:`entries` and return the new figures of the periods that changed."""
+        return self._totals.apply(entries)
 
     def read(self) -> DataFrame:
         """The figures of every period that has orders."""
         return self._totals.totals.read().where("order_count > 0")
 
 
+def is_unplaceable_order() -> Column:
+    """Whether a cleaned order change lacks the id or the time to compare it with the stored order."""
+    return is_blank("order_id") | F.isnull("updated_at")
+
+
 def status_changes(raw_changes: DataFrame) -> DataFrame:
     """The cleaned order changes that state a status, in lower case."""
     return clean(raw_changes, CONFIGS["orders"]).where("status != ''").withColumn("status", F.lower("status"))

@@ -13,6 +13,7 @@ from cupel.errors import MissingDataError
 from cupel.operators.cleaning import clean
 from cupel.operators.lineage import ARRIVAL_NO
 from cupel.operators.validation import FAILED_RULE, evaluate, valid_rows
+from cupel.plans.silver import read_outcomes
 from cupel.shop.model import SHOP_CONFIG, SOURCE_COLUMNS
 from cupel.storage.lakehouse import Lakehouse
 from cupel.storage.location import Location
@@ -77,16 +78,9 @@ class Shop:
         """The first extract and all later deliveries."""
         return self.first_batch(dataset).unionByName(self.updates(dataset))
 
-    def later_batches(self, dataset: str) -> Iterator[tuple[int, DataFrame]]:
-        """Each later delivery with its number, in order."""
-        updates = self.updates(dataset)
-        for (number,) in sorted(updates.select("batch_no").distinct().collect()):
-            yield number, updates.where(f"batch_no = {number}")
-
-    def batches(self, dataset: str) -> Iterator[tuple[int, DataFrame]]:
-        """The first extract and then each later delivery, with their numbers."""
-        yield 0, self.first_batch(dataset)
-        yield from self.later_batches(dataset)
+    def cleaned_changes(self, dataset: str) -> DataFrame:
+        """The first extract and all later deliveries, trimmed and typed."""
+        return clean(self.changes(dataset), CONFIGS[dataset])
 
     def uploads(self) -> DataFrame:
         """The files that users uploaded, each with its whole text."""
@@ -112,8 +106,8 @@ class StoredShop(Shop):
         return _as_extract(self._lake.require("silver", [dataset])[dataset], dataset)
 
     def evaluated(self, dataset: str) -> DataFrame:
-        valid = self.valid(dataset).withColumn(FAILED_RULE, F.lit(""))
-        return valid.unionByName(_as_extract(self._lake.table("quarantine", dataset).read(), dataset, FAILED_RULE))
+        self._lake.require("silver", [dataset])
+        return _as_extract(read_outcomes(self._lake, dataset), dataset, FAILED_RULE)
 
     def run_history(self) -> DataFrame:
         return self._lake.runs.read()
@@ -125,6 +119,16 @@ def open_shop(spark: SparkSession, data_dir: str) -> Shop:
     return (StoredShop if is_lakehouse else Shop)(spark, data_dir)
 
 
+def by_delivery(changes: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+    """Each ``batch_no`` with its rows, in order. No rows at all count as one empty delivery.
+
+    Only the numbers are collected. Each delivery's filter reaches the Parquet scan, which skips the others.
+    """
+    numbers = sorted(number for (number,) in changes.select("batch_no").distinct().collect())
+    for number in numbers or [0]:
+        yield number, changes.where(F.col("batch_no") == number)
+
+
 def _as_extract(stored: DataFrame, dataset: str, *extra: str) -> DataFrame:
     row_id = "row_id" if ARRIVAL_NO not in stored.columns else f"{ARRIVAL_NO} AS row_id"
     return stored.selectExpr(row_id, *SOURCE_COLUMNS[dataset], *extra)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cupel.config import Source
 from cupel.errors import MissingDataError
-from cupel.functions import quote, quote_all
+from cupel.functions import quoted
 from cupel.storage.location import Location
 
 # RFC 4180: a header, and quotes that are escaped by doubling rather than by a backslash.
@@ -66,19 +66,21 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 
 def write_json_arrays(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of files that each hold one JSON array of rows."""
-    folders = [quote(name) for name in partition_by]
-    fields = quote_all(name for name in rows.columns if name not in partition_by)
-    records = rows.selectExpr(*folders, f"to_json(struct({fields}), map('ignoreNullFields', 'false')) AS record")
+    folders = quoted(partition_by)
+    fields = F.struct(quoted(name for name in rows.columns if name not in partition_by))
+    records = rows.select(*folders, F.to_json(fields, {"ignoreNullFields": "false"}).alias("record"))
     # Sorted first, so that a retried task deals its records to the same files.
-    dealt = records.sortWithinPartitions(*folders, "record").withColumn(
-        "file_no", F.expr(f"monotonically_increasing_id() DIV {ROWS_PER_JSON_ARRAY}")
-    )
+    file_no = F.expr(f"monotonically_increasing_id() DIV {ROWS_PER_JSON_ARRAY}")
+    dealt = records.sortWithinPartitions(*folders, "record").withColumn("file_no", file_no)
     arrays = dealt.groupBy(*folders, "file_no").agg(
         F.expr(r"concat('[\n', array_join(sort_array(collect_list(record)), ',\n'), '\n]') AS value")
     )
     arrays.drop("file_no").write.partitionBy(*partition_by).option("maxRecordsPerFile", 1).text(path)
 
 
+WRITERS = {"csv": write_csv, "json": write_json_arrays}
+
+
 def _opens_document(spark: SparkSession, path: str) -> bool:
     """Whether the first line starts an array, or an object that goes on in the next line."""
     lines = spark.read.text(path).where(r"value RLIKE r'\S'")

@@ -5,20 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cupel.functions import literal, quote
+from cupel.functions import constant, quote
 
 
 def literal_table(spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Sequence[object]]) -> DataFrame:
-    """Rows of Python values under ``columns``, a mapping from name to type.
+    """Rows of numbers and text under ``columns``, a mapping from name to type.
 
-    Unlike ``createDataFrame``, this starts no Python workers and tells the optimizer the table's size.
+    Unlike ``createDataFrame``, this starts no Python workers and lets the optimizer see that the table is small.
     """
-    values = [f"({', '.join(map(literal, row))})" for row in rows]
-    typed = ", ".join(
-        f"cast(col{number} AS {data_type}) AS {quote(name)}"
-        for number, (name, data_type) in enumerate(columns.items(), start=1)
-    )
-    if not values:
-        return spark.sql(f"SELECT {typed} FROM VALUES ({', '.join(['NULL'] * len(columns))}) WHERE false")
-    return spark.sql(f"SELECT {typed} FROM VALUES {', '.join(values)}")
+    fields = ", ".join(f"{quote(name)}: {data_type}" for name, data_type in columns.items())
+    records = [dict(zip(columns, row, strict=True)) for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(constant(records, f"array<struct<{fields}>>")))

@@ -6,27 +6,26 @@ That lets one Spark job parse any number of differently shaped files, with built
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions import literal, quote
+from cupel.functions import quoted
 from cupel.operators.skew import spread
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_LINE_END = r"\r?\n"
+# A quoted field, in which quotes are doubled, or else anything up to the next comma.
+_CSV_FIELD = r'("(?:[^"]|"")*+"|[^,]*),'
 
-# Spark stops after the first JSON value and ignores whatever follows. So a text is parsed as the
-# first element of an array, and it is whole only if this marker arrives as the second and last.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARKER = "end of the uploaded text"
 
 
 def with_format(uploads: DataFrame) -> DataFrame:
     """Add ``file_format``: ``csv`` or ``json`` by the ending of ``file_name`` in any case, otherwise null."""
-    return uploads.withColumn(
-        "file_format",
-        F.when(F.col("file_name").rlike(r"(?i)\.csv\z"), "csv").when(
-            F.col("file_name").rlike(r"(?i)\.json\z"), "json"
-        ),
-    )
+    ending = F.regexp_substr("file_name", F.lit(r"(?i)(?<=\.)(csv|json)\z"))
+    return uploads.withColumn("file_format", F.lower(ending))
 
 
 def split_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
@@ -39,82 +38,90 @@ def split_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame
     well-formed object. An array that does not parse is one bad record. With ``keep_empty_files``, a file
     without records gives one row with a null ``record_no`` and the names in its header, if any.
     """
-    kept = [quote(name) for name in files.columns if name != "file_text"]
-    pieces = files.selectExpr(
-        *kept,
-        f"""CASE file_format
-            WHEN 'csv' THEN {_csv_lines("file_text")}
-            WHEN 'json' THEN {_json_records("file_text")}
-        END AS _pieces""",
-    ).withColumn("_header", F.expr(f"CASE file_format WHEN 'csv' THEN {_csv_fields('get(_pieces, 0)')} END"))
-
-    explode = "posexplode_outer" if keep_empty_files else "posexplode"
-    texts = pieces.selectExpr(
-        *kept,
-        "_header",
-        f"{explode}(slice(_pieces, if(file_format = 'csv', 2, 1), array_size(_pieces))) AS (_index, record_text)",
+    kept = quoted(name for name in files.columns if name != "file_text")
+    is_csv, is_json = F.expr("file_format = 'csv'"), F.expr("file_format = 'json'")
+    text, record = F.col("file_text"), F.col("record_text")
+
+    pieces = files.select(*kept, F.when(is_csv, _csv_lines(text)).when(is_json, _json_records(text)).alias("_pieces"))
+    headed = pieces.withColumn("_header", F.when(is_csv, _csv_fields(F.get("_pieces", 0))))
+    after_header = F.slice("_pieces", F.when(is_csv, 2).otherwise(1), F.array_size("_pieces"))
+    explode = F.posexplode_outer if keep_empty_files else F.posexplode
+    records = headed.select(*kept, "_header", explode(after_header).alias("_index", "record_text"))
+
+    parsed = spread(records).withColumns(
+        {"_fields": F.when(is_csv, _csv_fields(record)), "_object": F.when(is_json, _json_object(record))}
     )
-    parsed = spread(texts).selectExpr(
-        "*",
-        f"CASE file_format WHEN 'csv' THEN {_csv_fields('record_text')} END AS _fields",
-        f"CASE file_format WHEN 'json' THEN {_json_object('record_text')} END AS _object",
-    )
-    is_bad = "coalesce(array_size(_fields) != array_size(_header), _object IS NULL)"
     return parsed.selectExpr(
         *kept,
         "_index + 1 AS record_no",
         "coalesce(_header, map_keys(_object)) AS column_names",
         "coalesce(map_values(_object), transform(_fields, field -> nullif(field, ''))) AS cell_values",
-        f"CASE WHEN _index IS NOT NULL THEN {is_bad} END AS is_bad",
-        f"CASE WHEN {is_bad} THEN record_text END AS record_text",
-    )
+        "if(_index IS NULL, NULL, coalesce(array_size(_fields) != array_size(_header), _object IS NULL)) AS is_bad",
+        "record_text",
+    ).withColumn("record_text", F.when(F.col("is_bad"), record))
 
 
-def cell(name: str) -> str:
+def cell(name: str) -> Column:
     """A record's value under the first column with exactly this name, or null."""
-    return f"get(cell_values, int(array_position(column_names, {literal(name)})) - 1)"
+    return F.get("cell_values", F.array_position("column_names", name).cast("int") - 1)
 
 
-def csv_header(text: str) -> str:
+def csv_header(text: Column) -> Column:
     """An array that holds the names in a CSV file's first non-empty line, or nothing if there is none."""
-    return f"transform(slice({_csv_lines(text)}, 1, 1), line -> {_csv_fields('line')})"
+    return F.transform(F.slice(_csv_lines(text), 1, 1), _csv_fields)
+
+
+def _csv_lines(text: Column) -> Column:
+    return F.array_remove(F.split(text, _LINE_END), "")
 
 
-def _csv_lines(text: str) -> str:
-    return rf"array_remove(split({text}, r'\r?\n'), '')"
+def _csv_fields(line: Column) -> Column:
+    """``from_csv`` needs the number of fields beforehand, and here each file has its own."""
 
+    def unquoted(field: Column) -> Column:
+        inside = F.substring(field, 2, F.length(field) - 2)
+        return F.when(field.like('"%"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
-def _csv_fields(line: str) -> str:
-    """A quoted field may hold commas and doubled quotes. Lines without quotes take the short way."""
-    raw_fields = f"""regexp_extract_all(concat({line}, ','), r'("(?:[^"]|"")*+"|[^,]*),')"""
-    unquoted = """if(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    return f"""if(contains({line}, '"'), transform({raw_fields}, field -> {unquoted}), split({line}, ','))"""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD))
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))
 
 
-def _json_records(text: str) -> str:
-    """Elements go through the variant type, which keeps the quotes of a string that merely holds JSON.
+def _json_records(text: Column) -> Column:
+    """The texts of an array's elements, or of the non-blank lines.
 
+    Elements go through the variant type, which keeps the quotes of a string that merely holds JSON.
     Variants refuse repeated names, so such arrays get a second try.
     """
-    marker = f'["{_END_MARKER}"]'
-    is_marker = f"try_cast(get(parsed[1], 0) AS string) = '{_END_MARKER}'"
-    variants = _parse_whole(text, "array<variant>", marker, is_marker)
-    strings = _parse_whole(text, "array<string>", marker, is_marker)
-    return rf"""CASE
-        WHEN {text} RLIKE r'^\s*\['
-            THEN coalesce(transform({variants}, element -> to_json(element)), {strings}, array({text}))
-        ELSE filter(split({text}, r'\r?\n'), line -> line RLIKE r'\S')
-    END"""
-
-
-def _json_object(text: str) -> str:
+
+    def elements(element_type: str) -> Column:
+        return _parse_whole(
+            text,
+            f"array<{element_type}>",
+            f'["{_END_MARKER}"]',
+            lambda last: F.get(last, 0).try_cast("string") == _END_MARKER,
+        )
+
+    array = F.coalesce(F.transform(elements("variant"), lambda value: F.to_json(value)), elements("string"))
+    lines = F.filter(F.split(text, _LINE_END), lambda line: line.rlike(r"\S"))
+    return F.when(text.rlike(r"^\s*\["), F.coalesce(array, F.array(text))).otherwise(lines)
+
+
+def _json_object(text: Column) -> Column:
     """The members of a well-formed object as a map, in which nested values stay JSON text."""
-    is_marker = f"map_contains_key(parsed[1], '{_END_MARKER}')"
-    return _parse_whole(text, "map<string,string>", f'{{"{_END_MARKER}":null}}', is_marker)
+    marker = f'{{"{_END_MARKER}":null}}'
+    return _parse_whole(text, "map<string,string>", marker, lambda last: F.map_contains_key(last, _END_MARKER))
+
+
+def _parse_whole(text: Column, data_type: str, marker: str, is_marker: Callable[[Column], Column]) -> Column:
+    """The value of ``text``, or null unless it is exactly one JSON value.
+
+    ``from_json`` stops after the first value and ignores whatever follows. So the text is parsed as the
+    first element of an array, and is whole only if the ``marker`` arrives as the second and last.
+    """
 
+    def if_whole(parsed: Column) -> Column:
+        return F.when((F.array_size(parsed) == 2) & is_marker(F.get(parsed, 1)), F.get(parsed, 0))
 
-def _parse_whole(text: str, data_type: str, marker: str, is_marker: str) -> str:
-    """The value of ``text``, or null unless it is exactly one JSON value. The lambda binds the parse once."""
-    parsed = f"from_json(concat('[', {text}, ',{marker}]'), 'array<{data_type}>', {_STRICT_JSON})"
-    whole = f"CASE WHEN array_size(parsed) = 2 THEN if({is_marker}, parsed[0], NULL) END"
-    return f"transform(array({parsed}), parsed -> {whole})[0]"
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f",{marker}]")), f"array<{data_type}>", _STRICT_JSON)
+    # As a lambda's argument, the text is parsed once rather than at every mention.
+    return F.get(F.transform(F.array(parsed), if_whole), 0)

@@ -56,13 +56,14 @@ class Location:
         """Bytes in and below this path."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
-    def make_folder(self) -> None:
+    def make_folder(self) -> Location:
+        """Create this folder unless it exists, and return it."""
         self._file_system.mkdirs(self._hadoop_path)
+        return self
 
     def make_temporary_folder(self, purpose: str) -> Location:
         """Create a new, uniquely named subfolder that is removed when the application ends."""
-        folder = self / f"{purpose}-{uuid.uuid4().hex}"
-        folder.make_folder()
+        folder = (self / f"{purpose}-{uuid.uuid4().hex}").make_folder()
         self._file_system.deleteOnExit(folder._hadoop_path)
         return folder
 

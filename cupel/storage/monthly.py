@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cupel.functions import quote, utc_month
@@ -21,7 +20,7 @@ class MonthlyTable:
     month_column: str
 
     @property
-    def month(self) -> str:
+    def month(self) -> Column:
         """The month in which a row belongs."""
         return utc_month(quote(self.time_column))
 
@@ -31,7 +30,7 @@ class MonthlyTable:
         Rebalancing gives a quiet month one file and splits a busy one among many tasks.
         """
         (
-            rows.withColumn(self.month_column, F.expr(self.month))
+            rows.withColumn(self.month_column, self.month)
             .hint("rebalance", quote(self.month_column))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -1,31 +1,33 @@
-"""A stored table: Parquet folders, and a note that says which of them are current.
+"""A stored table: plain Parquet folders, and a small JSON record that names the current ones.
 
 Spark cannot overwrite a folder that it is reading, and a failed overwrite destroys the old rows. So
-every write goes to a new folder under ``data/`` and becomes visible through one small record under
-``versions/``. A job that dies in between leaves the table as it was. Nothing is ever deleted, and
-each table has one writer at a time.
+every write goes to a new folder under ``data/`` and counts once a record under ``versions/`` names it.
+A job that dies in between leaves the table as it was. Nothing is deleted, and each table has one
+writer at a time.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import asdict, dataclass, field, replace
+from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cupel.errors import MissingDataError
-from cupel.functions import literal
+from cupel.functions import constant
 from cupel.operators.merge import DELIVERY_NO, MergeRule, merge
 from cupel.operators.schemas import conform, same_columns, widest_schema
 from cupel.storage.location import Journal, Location
 
-# Merged deliveries are applied on read until they weigh this share of the table; then the table is
-# rewritten. Over time, each delivered byte costs about five written bytes, however large the table.
+# Rewriting a large table for every small delivery would cost far more than the deliveries. So they wait
+# beside the table, and are merged in on every read, until they are this many or this share of its size.
+MAX_WAITING_DELIVERIES = 20
 REWRITE_SHARE = 0.25
-MIN_REWRITE_BYTES = 32 * 1024 * 1024
-MIN_DELIVERY_BYTES = 8 * 1024 * 1024
+MIN_REWRITE_BYTES = 128 * 1024 * 1024
 
 _PART = "_part"
 
@@ -47,7 +49,7 @@ class Part:
 
 @dataclass(frozen=True)
 class Version:
-    """The table at one moment: its ``parts`` by label, and ``deliveries`` still to be applied by ``rule``."""
+    """The table at one moment: its ``parts`` by label, and the ``deliveries`` that wait to be merged by ``rule``."""
 
     schema: dict[str, Any]
     parts: dict[str, str]
@@ -88,39 +90,40 @@ class Table:
 
     def read(self, version: Version | None = None, *, without: str | None = None) -> DataFrame:
         """The rows now or in an earlier version, optionally ``without`` those appended under one label."""
-        version = version or self._current()
-        if version is None:
-            raise MissingDataError(f"No table is stored at {self.location}")
-        spark, columns = self.location.spark, version.columns
-        parts = [self._folder(name).path for label, name in version.parts.items() if label != without]
-        stored = spark.read.schema(columns).parquet(*parts)
+        version = version or self._required()
+        stored = self._scan(version.columns, [name for label, name in version.parts.items() if label != without])
         if not version.deliveries:
             return stored
-        changes = (
-            spark.read.schema(StructType([*columns, StructField(_PART, LongType())]))
-            .option("basePath", self._data.path)
-            .parquet(*(self._folder(name).path for name in version.deliveries))
-        )
-        return MergeRule.from_record(version.rule).apply(stored, changes.withColumnRenamed(_PART, DELIVERY_NO))
+        reader = self.location.spark.read.schema(StructType([*version.columns, StructField(_PART, StringType())]))
+        changes = reader.option("basePath", self._data.path).parquet(*self._paths(version.deliveries))
+        part_ids = constant([name.partition("=")[2] for name in version.deliveries], "array<string>")
+        numbered = changes.withColumn(DELIVERY_NO, F.array_position(part_ids, F.col(_PART))).drop(_PART)
+        return MergeRule.from_record(version.rule).apply(stored, numbered)
+
+    def read_unmerged(self) -> DataFrame:
+        """The stored and the waiting rows side by side, for a caller that groups them by key anyway."""
+        version = self._required()
+        return self._scan(version.columns, [*version.parts.values(), *version.deliveries])
 
     def stage(self, rows: DataFrame | Part) -> Part:
         """Write rows without publishing them."""
         if isinstance(rows, Part):
             return rows
-        folder = self._new_folder()
-        rows.write.mode("append").parquet(folder.path)
+        folder = self._data / f"{_PART}={_new_part_id()}"
+        rows.write.parquet(folder.path)
         return Part(folder, rows.schema)
 
-    def stage_split(self, rows: DataFrame, condition: str, other: Table) -> tuple[Part, Part]:
+    def stage_split(self, rows: DataFrame, condition: Column, other: Table) -> tuple[Part, Part]:
         """Stage the rows that meet ``condition`` for ``other`` and the rest here, computing them once.
 
         The files for ``other`` are moved there afterwards, so it should get the smaller share.
         """
-        kept, leaving = self._new_folder(), self._new_folder()
-        kept_no, leaving_no = (literal(_number(folder)) for folder in (kept, leaving))
-        routed = rows.withColumn(_PART, F.expr(f"if({condition}, {leaving_no}, {kept_no})"))
+        kept_id, leaving_id = _new_part_id(), _new_part_id()
+        routed = rows.withColumn(_PART, F.when(condition, leaving_id).otherwise(kept_id))
         routed.write.mode("append").partitionBy(_PART).parquet(self._data.path)
-        arrived = other._next_folder()
+        # Spark makes no folder for a side that has no rows.
+        kept, leaving = ((self._data / f"{_PART}={part_id}").make_folder() for part_id in (kept_id, leaving_id))
+        arrived = other._data / leaving.name
         leaving.move_to(arrived)
         return Part(kept, rows.schema), Part(arrived, rows.schema)
 
@@ -135,37 +138,52 @@ class Table:
     def append(self, rows: DataFrame | Part, label: str, **notes: Any) -> None:
         """Add rows. Rows appended under the same ``label`` before give way, so a replay adds nothing."""
         part, version = self.stage(rows), self._current()
+        if version and (version.deliveries or not same_columns(version.columns, part.schema)):
+            raise ValueError(f"Cannot append to {self.location}: its columns differ or merges are waiting")
         parts = {**(version.parts if version else {}), label: part.folder.name}
-        if version and not same_columns(version.columns, part.schema):
-            raise ValueError(f"Rows appended to {self.location} must have its columns")
         self._publish(Version(part.schema.jsonValue(), parts, notes))
 
     def merge(self, rows: DataFrame | Part, rule: MergeRule, label: str | None = None, **notes: Any) -> None:
-        """Merge a delivery; the first one is stored as it is. A repeat of the last ``label`` is ignored."""
+        """Merge a delivery; the first one is stored as it is. A repeat of the last ``label`` is ignored.
+
+        A delivery may add columns or widen their types.
+        """
         part, version = self.stage(rows), self._current()
         if version is None:
             merged = _holding([part], notes)
         elif label is not None and label == version.last_merge:
             return
-        elif self._can_defer(version, part, rule):
+        elif same_columns(version.columns, part.schema) and version.rule in (None, rule.to_record()):
             merged = replace(
                 version,
                 notes=notes,
                 deliveries=[*version.deliveries, part.folder.name],
-                delivered_bytes=version.delivered_bytes + _weight(part),
+                delivered_bytes=version.delivered_bytes + part.folder.size(),
                 rule=rule.to_record(),
             )
         else:
-            merged = _holding([self.stage(self._merged(version, part, rule))], notes)
+            schema = widest_schema(version.columns, part.schema)
+            widened = merge(conform(self.read(version), schema), conform(part.read(), schema), rule)
+            merged = _holding([self.stage(widened)], notes)
         self._publish(replace(merged, last_merge=label))
+        if merged.delivered_bytes >= MIN_REWRITE_BYTES or len(merged.deliveries) >= MAX_WAITING_DELIVERIES:
+            self.compact_if_due()
 
     def compact(self) -> None:
         """Rewrite the table as one folder, for faster reads or for tools that read plain Parquet.
 
-        Appended rows lose their labels, so a stream must have stopped cleanly first.
+        Appended rows lose their labels, so a stream that appends must have stopped cleanly first.
         """
-        rows, version = self.read(), self._current()
-        self._publish(replace(_holding([self.stage(rows)], version.notes), last_merge=version.last_merge))
+        version = self._required()
+        self._publish(replace(_holding([self.stage(self.read(version))], version.notes), last_merge=version.last_merge))
+
+    def compact_if_due(self) -> None:
+        """Rewrite the table if the waiting deliveries have become many, or large in proportion to it."""
+        version = self._current()
+        if version and version.deliveries:
+            limit = REWRITE_SHARE * sum(self._folder(name).size() for name in version.parts.values())
+            if version.delivered_bytes >= limit or len(version.deliveries) >= MAX_WAITING_DELIVERIES:
+                self.compact()
 
     def unused_folders(self) -> list[Location]:
         """The folders of earlier versions and failed writes, for a retention job to dispose of."""
@@ -173,51 +191,32 @@ class Table:
         used = {*version.parts.values(), *version.deliveries} if version else set()
         return [folder for folder in self._data.matches(f"{_PART}=*") if folder.name not in used]
 
-    def _can_defer(self, version: Version, part: Part, rule: MergeRule) -> bool:
-        stored_bytes = sum(self._folder(name).size() for name in version.parts.values())
-        limit = max(REWRITE_SHARE * stored_bytes, MIN_REWRITE_BYTES)
-        return _continues(version, part, rule) and version.delivered_bytes + _weight(part) < limit
-
-    def _merged(self, version: Version, part: Part, rule: MergeRule) -> DataFrame:
-        if _continues(version, part, rule):
-            deliveries = [*version.deliveries, part.folder.name]
-            return self.read(replace(version, deliveries=deliveries, rule=rule.to_record()))
-        schema = widest_schema(version.columns, part.schema)
-        return merge(conform(self.read(version), schema), conform(part.read(), schema), rule)
-
     def _current(self) -> Version | None:
         record = self._journal.last()
         return Version(**record) if record else None
 
+    def _required(self) -> Version:
+        if version := self._current():
+            return version
+        raise MissingDataError(f"No table is stored at {self.location}")
+
     def _publish(self, version: Version) -> None:
         self._journal.append(asdict(version))
 
     def _folder(self, name: str) -> Location:
         return Location(self.location.spark, name) if "/" in name else self._data / name
 
-    def _next_folder(self) -> Location:
-        newest = self._data.matches(f"{_PART}=*", last=1)
-        return self._data / f"{_PART}={int(_number(newest[0])) + 1 if newest else 1:010d}"
+    def _paths(self, names: list[str]) -> list[str]:
+        return [self._folder(name).path for name in names]
 
-    def _new_folder(self) -> Location:
-        """Claim the next number, so that the remains of a failed write are never mixed with a later one."""
-        folder = self._next_folder()
-        folder.make_folder()
-        return folder
+    def _scan(self, schema: StructType, names: list[str]) -> DataFrame:
+        return self.location.spark.read.schema(schema).parquet(*self._paths(names))
 
 
 def _holding(parts: list[Part], notes: dict[str, Any]) -> Version:
     return Version(parts[0].schema.jsonValue(), {part.folder.name: part.folder.name for part in parts}, notes)
 
 
-def _continues(version: Version, part: Part, rule: MergeRule) -> bool:
-    """Whether a delivery can be applied in one go with those that are waiting."""
-    return same_columns(version.columns, part.schema) and version.rule in (None, rule.to_record())
-
-
-def _weight(part: Part) -> int:
-    return max(part.folder.size(), MIN_DELIVERY_BYTES)
-
-
-def _number(folder: Location) -> str:
-    return folder.name.partition("=")[2]
+def _new_part_id() -> str:
+    """Never the same twice, so that the remains of a failed write are not mixed with a later one."""
+    return f"{uuid.uuid4().hex[:12]}-{datetime.now(UTC):%Y%m%dT%H%M%S}"

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
-from cupel.functions import literal
 from cupel.storage.location import Journal, Location
 
 
@@ -16,9 +15,6 @@ class Watermark:
     type: str
     value: str
 
-    def sql(self) -> str:
-        return f"cast({literal(self.value)} AS {self.type})"
-
 
 class Watermarks:
     """The watermarks of all datasets in a lakehouse."""

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cupel.functions import quote
+from cupel.functions import quoted
 from cupel.storage.lakehouse import Lakehouse
 
 BatchHandler = Callable[[DataFrame, str], object]
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -51,14 +55,15 @@ class Inbox:
             handle(batch, f"{stream_id}/{batch_id}")
 
         trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
-        return (
+        writer = (
             prepare(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", (lake.zone("metadata") / "checkpoints" / name).path)
             .trigger(**trigger)
             .foreachBatch(handle_labelled)
-            .start()
         )
+        with _state_on_disk(lake.spark):
+            return writer.start()
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -66,12 +71,27 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
     ``dropDuplicates`` would shuffle every copy of a row to one task; an aggregation combines them
     beforehand. Each batch has one ``current_timestamp``, so a row is new while it has seen only one.
-    The state grows with the distinct rows, which calls for the RocksDB state store.
     """
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*map(quote, stream.columns))
+        .groupBy(quoted(stream.columns))
         .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
         .where("_is_new")
         .drop("_is_new")
     )
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start streams on RocksDB unless the session names a state store.
+
+    No row is dropped for being late, so state grows with the data and must not live on the executors' heaps.
+    """
+    if spark.conf.get(_STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE_SETTING)

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cupel.config import DatasetConfig
 from cupel.errors import ConfigError
-from cupel.functions import desc, quote
+from cupel.functions import desc, has_null, quoted
 from cupel.operators.cleaning import clean, trim_text
 from cupel.operators.lineage import with_run, with_source_file
-from cupel.operators.merge import BestWins, has_null
+from cupel.operators.merge import BestWins
 from cupel.operators.schemas import union_all
 from cupel.operators.validation import evaluate
 from cupel.plans.maintained import CurrentRows
@@ -55,7 +55,7 @@ def start_validation(lake: Lakehouse, inbox: Inbox, config: DatasetConfig, run_i
     competing = [silver] if config.deduplication.scope == "valid_only" else [silver, quarantine]
 
     def route(batch: DataFrame, label: str) -> None:
-        keys = [quote(name) for name in config.primary_key]
+        keys = quoted(config.primary_key)
         stored = [table.read(without=label).select(keys) for table in competing if table.exists()]
         evaluated = evaluate(clean(batch, config), config, earlier=union_all(stored) if stored else None)
         valid, rejected = stage_outcome(lake, config.name, evaluated, run_id)
@@ -71,7 +71,7 @@ def start_deduplication(lake: Lakehouse, inbox: Inbox, name: str, columns: Seque
         lake,
         f"deduplicate_{name}",
         lake.table("silver", name).append,
-        prepare=lambda stream: first_arrivals(trim_text(stream.select(*map(quote, columns)))),
+        prepare=lambda stream: first_arrivals(trim_text(stream.select(quoted(columns)))),
     )
 
 

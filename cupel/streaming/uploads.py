@@ -37,15 +37,15 @@ class UploadIngestion:
     def apply(self, uploads: DataFrame, label: str, run_id: str) -> None:
         """Ingest one batch. Repeating it under the same label changes nothing."""
         files = with_format(uploads)
-        digests = files.selectExpr("file_id", "dataset_name", "file_format", "sha2(file_text, 256) AS digest")
+        digests = files.select("file_id", "dataset_name", "file_format", F.sha2("file_text", 256).alias("digest"))
         earlier = self.ledger.read(without=label) if self.ledger.exists() else None
         marked = mark_first(digests, _SAME_DELIVERY, asc("file_id"), ["file_id"], "is_new", earlier=earlier)
-        outcome = "CASE WHEN file_format IS NULL THEN 'rejected' WHEN is_new THEN 'loaded' ELSE 'repeated' END"
-        entries = self.ledger.stage(marked.withColumn("outcome", F.expr(outcome)).drop("is_new"))
+        outcome = F.when(F.isnull("file_format"), "rejected").when(F.col("is_new"), "loaded").otherwise("repeated")
+        entries = self.ledger.stage(marked.withColumn("outcome", outcome).drop("is_new"))
 
         loaded = files.join(entries.read().where("outcome = 'loaded'"), "file_id", "left_semi")
         records = with_run(split_records(loaded.withColumnRenamed("file_name", SOURCE_FILE)), run_id)
-        good, bad = self.records.stage_split(records, "is_bad", self.bad_records)
+        good, bad = self.records.stage_split(records, F.col("is_bad"), self.bad_records)
         self.records.append(good.without("is_bad", "record_text"), label)
         self.bad_records.append(bad.without("is_bad"), label)
         self.ledger.append(entries, label)

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from cupel import Lakehouse
 from tests.hostile_shop import write_empty_shop, write_hostile_shop
-from tests.support import settings
+from tests.support import AT_SCALE, settings
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +18,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "6g")
+        # Tests run thousands of short jobs, which never repay the JVM's optimising compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
@@ -37,8 +40,7 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lakehouse:
 @pytest.fixture
 def at_scale(spark: SparkSession) -> Iterator[None]:
     """Make every table count as too large to broadcast or to handle in one task."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, large):
+    with settings(spark, AT_SCALE):
         yield
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -11,12 +12,19 @@ from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cupel import DatasetConfig, load_configs
 
+# Settings under which every table counts as too large to broadcast or to handle in one task.
+AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+# The fixtures on which jobs are compared with their SQL, and the settings for each.
+SHOPS = {"sample_shop": {}, "hostile_shop": AT_SCALE, "empty_shop": {}}
+
 
 def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence[Any]]) -> DataFrame:
     """A table of known size. Times without a zone are UTC."""
@@ -58,6 +66,21 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     assert [pair for pair in zip(actual, expected, strict=True) if not all(map(_same, *pair))][:3] == []
 
 
+def compare_with_sql(
+    request: pytest.FixtureRequest, jobs: Mapping[str, Callable[..., DataFrame]], statements: Mapping[str, str]
+) -> dict[str, Future]:
+    """Compare the jobs whose tests are selected on the shop ``request.param``, several at a time."""
+    spark, data_dir = request.getfixturevalue("spark"), request.getfixturevalue(request.param)
+    tests = [test for test in request.session.items if test.module is request.module and "name" in test.fixturenames]
+
+    def compare(name: str) -> None:
+        assert_matches_sql(jobs[name](spark, data_dir), data_dir, statements[name])
+
+    with settings(spark, SHOPS[request.param]), ThreadPoolExecutor(5) as pool:
+        names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+        return {name: pool.submit(compare, name) for name in names}
+
+
 def dataset(**fields: Any) -> DatasetConfig:
     """The config of a dataset called ``things``."""
     defaults = {"dataset_name": "things", "source": {"path": "things.csv", "format": "csv"}, "required_columns": []}

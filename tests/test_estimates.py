@@ -8,6 +8,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cupel.functions import asc
 from cupel.jobs.models import customer_segments, revenue_forecast
@@ -140,14 +141,14 @@ def test_customer_segments_beat_revenue_bands_and_follow_their_stored_model(spar
 @pytest.mark.parametrize("values", [range(103), [0] * 400 + list(range(1, 60))], ids=["even", "mostly equal"])
 def test_segments_are_good_where_bands_are_already_best_or_coincide(spark, values):
     rows = frame(spark, "id int, value int", enumerate(values))
-    model = learn_segments(rows, {"value": "double(value)", "constant": "0.1D"}, 5, bands=asc("value", "id"))
+    model = learn_segments(rows, {"value": F.col("value"), "constant": F.lit(0.1)}, 5, bands=asc("value", "id"))
     assigned = np.array(rows_of(model.assign(rows, "segment")))
     assert_good_segments(assigned[:, 1:2].astype(float), assigned[:, 2])
 
 
 def test_fewer_points_than_segments_each_get_their_own(spark):
     rows = frame(spark, "id int, value int", enumerate([1, 1, 1, 7]))
-    model = learn_segments(rows, {"value": "double(value)"}, 5, bands=asc("value", "id"))
+    model = learn_segments(rows, {"value": F.col("value")}, 5, bands=asc("value", "id"))
     segments = rows_of(model.assign(rows, "segment").select("segment", "value").distinct())
     assert len(segments) == len(dict(segments)) == 2
 

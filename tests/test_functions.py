@@ -7,9 +7,9 @@ import pytest
 from cupel import ConfigError
 from cupel.functions import (
     checksum,
+    constant,
     date_key,
     is_blank,
-    literal,
     parse_type,
     read_decimal,
     read_integer,
@@ -20,6 +20,7 @@ from cupel.functions import (
 )
 from tests.support import frame, rows_of, settings
 
+# Made-up source text, much of it deliberately unreadable, with the value that each stands for.
 TIMES = {
     "2024-03-10T02:30:00": datetime(2024, 3, 10, 2, 30),
     "2024-03-10 02:30:00.1234567": datetime(2024, 3, 10, 2, 30, 0, 123456),
@@ -27,7 +28,8 @@ TIMES = {
     " 2024-01-01T00:00:00\r": datetime(2024, 1, 1),
     "2024-01-01T00:00:00Z": datetime(2024, 1, 1),
     "2024-01-01T03:00:00+05:30": datetime(2023, 12, 31, 21, 30),
-    **dict.fromkeys(["", "now", "2024", "12:30:00", "2023-02-29", "31.01.2024", "2024-01-01T24:30:00", "2024-01-01\x85"]),
+    **dict.fromkeys(["", "now", "2024", "12:30:00", "2023-02-29", "31.01.2024"]),
+    **dict.fromkeys(["2024-01-01T24:30:00", "2024-01-01\x85"]),
 }
 AMOUNTS = {
     "1.005": Decimal("1.01"),
@@ -53,36 +55,45 @@ COUNTS = {
 def test_dirty_text_is_read_or_becomes_null(spark, ansi, read, cases):
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         texts = frame(spark, "text string", zip(cases))
-        assert dict(rows_of(texts.selectExpr("text", read("text")))) == cases
+        assert dict(rows_of(texts.select("text", read("text")))) == cases
 
 
 def test_only_spaces_are_blank(spark):
     cases = {None: True, "": True, "  ": True, "\t": False, "\xa0": False, " x": False}
-    assert dict(rows_of(frame(spark, "text string", zip(cases)).selectExpr("text", is_blank("text")))) == cases
+    assert dict(rows_of(frame(spark, "text string", zip(cases)).select("text", is_blank("text")))) == cases
 
 
 def test_calendar_parts_are_in_utc(spark):
     instants = frame(spark, "at timestamp", [(datetime(2024, 1, 1, 0, 30),), (datetime(1969, 12, 31, 23, 59, 59, 5),)])
-    assert rows_of(instants.selectExpr(utc_date("at"), utc_month("at"), date_key(utc_date("at")))) == [
+    assert rows_of(instants.select(utc_date("at"), utc_month("at"), date_key(utc_date("at")))) == [
         (date(1969, 12, 31), "1969-12", 19691231),
         (date(2024, 1, 1), "2024-01", 20240101),
     ]
 
 
-@pytest.mark.parametrize("value", ["it's", "back\\slash\\", "${env:HOME}", "two\nlines", "50%_", True, -3, 0.1, [1, 2]])
-def test_a_literal_reads_back_unchanged(spark, value):
-    assert spark.range(1).selectExpr(literal(value)).first()[0] == value
+@pytest.mark.parametrize(
+    ("values", "element_type"),
+    [
+        (["it's", "back\\slash\\", "${env:HOME}", "two\nlines", "50%_", "😀", None], "string"),
+        ([True], "boolean"),
+        ([-3, 2**63 - 1], "bigint"),
+        ([0.1], "double"),
+        ([[1, 2], []], "array<int>"),
+    ],
+)
+def test_a_constant_reads_back_unchanged(spark, values, element_type):
+    assert spark.range(1).select(constant(values, f"array<{element_type}>")).first()[0] == values
 
 
 def test_surrogate_keys_hash_the_text_and_keep_composite_keys_apart(spark):
-    assert spark.range(7, 8).selectExpr(surrogate_key(["id"])).first()[0] == hashlib.sha256(b"7").hexdigest()
+    assert spark.range(7, 8).select(surrogate_key(["id"])).first()[0] == hashlib.sha256(b"7").hexdigest()
     pairs = [("a,b", "c"), ("a", "b,c"), ("a", None), (None, "a"), ("a", "null"), ("a", "")]
-    assert frame(spark, "x string, y string", pairs).selectExpr(surrogate_key(["x", "y"])).distinct().count() == 6
+    assert frame(spark, "x string, y string", pairs).select(surrogate_key(["x", "y"])).distinct().count() == 6
 
 
 def test_a_checksum_ignores_order_but_not_repeats_or_the_place_of_nulls(spark):
     def of(*rows):
-        return frame(spark, "x string, y string", rows).selectExpr(checksum(["x", "y"])).first()[0]
+        return frame(spark, "x string, y string", rows).select(checksum(["x", "y"])).first()[0]
 
     assert of(("a", "b"), ("c", None)) == of(("c", None), ("a", "b"))
     assert len({of(("c", None)), of((None, "c")), of(*[("c", None)] * 3)}) == 3

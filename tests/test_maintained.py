@@ -6,7 +6,7 @@ from itertools import count, permutations
 
 import pytest
 
-from cupel.functions import desc
+from cupel.functions import desc, has_null
 from cupel.operators.history import Tracking
 from cupel.operators.merge import BestWins
 from cupel.plans.maintained import CurrentRows, History, Totals
@@ -42,7 +42,7 @@ def interrupt(monkeypatch):
 def test_current_rows_do_not_depend_on_the_order_of_batches(spark, lake):
     batches = {"x": [("a", 1), ("a", 3), (None, 1)], "y": [("a", 2), ("b", 1)], "z": [("b", 2), (None, 2)]}
     for order in map("".join, permutations(batches)):
-        current = CurrentRows(lake.table("silver", order), lake.table("quarantine", order), NEWEST, "key IS NULL")
+        current = CurrentRows(lake.table("silver", order), lake.table("quarantine", order), NEWEST, has_null(["key"]))
         for label in order + order[0]:
             current.apply(frame(spark, "key string, revision int", batches[label]), label)
         assert rows_of(current.table.read()) == [("a", 3), ("b", 2)]
@@ -54,7 +54,8 @@ def test_a_late_change_splits_a_version_and_revives_an_unchanged_row(spark, lake
     def apply(label, *changes):
         history.apply(frame(spark, "key string, price int, at timestamp, line int", changes), label)
 
-    history = History(lake.table("gold", "prices"), lake.table("silver", "log"), Tracking(["key"], ["price"], "at", ["line"]))
+    tracking = Tracking(["key"], ["price"], "at", ["line"])
+    history = History(lake.table("gold", "prices"), lake.table("silver", "log"), tracking)
     apply("first", ("a", 5, day(1), 1), ("a", 5, day(9), 2), ("b", None, day(1), 3), (" ", 1, day(1), 4))
     assert rows_of(history.versions.read(), "key", "valid_to") == [("a", None), ("b", None)]
 
@@ -74,7 +75,8 @@ def test_totals_take_back_a_moved_row_once_even_if_another_batch_comes_between(s
     def apply(*rows):
         return rows_of(totals.apply(frame(spark, "key string, revision int, month string, amount int", rows)))
 
-    totals = Totals(lake.table("gold", "totals"), lake.table("silver", "current"), NEWEST, "month", {"amount": "bigint"})
+    tables = lake.table("gold", "totals"), lake.table("silver", "current")
+    totals = Totals(*tables, keys=["key"], newest_by=["revision"], group="month", measures={"amount": "bigint"})
     assert apply(("a", 1, "jan", 5), ("b", 2, "feb", 7), ("c", 1, "mar", 1)) == [("feb", 7), ("jan", 5), ("mar", 1)]
 
     moving = [("a", 2, "feb", 6), ("b", 1, "jan", 100)]

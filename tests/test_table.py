@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from cupel import ConfigError, MissingDataError
 from cupel.functions import desc
@@ -34,7 +35,8 @@ def replace_groups(stored, delivery):
 
 def add_up(stored, delivery):
     rows = stored + delivery
-    return [(key, *(sum(row[at] for row in rows if row[0] == key) for at in (1, 2))) for key in {row[0] for row in rows}]
+    keys = {row[0] for row in rows}
+    return [(key, *(sum(row[at] for row in rows if row[0] == key) for at in (1, 2))) for key in keys]
 
 
 @pytest.fixture
@@ -51,7 +53,8 @@ def table(lake):
         (AddUp(["key"]), add_up, "abcdefgh"),
     ],
 )
-def test_deferred_and_rewritten_merges_equal_merging_one_by_one(spark, table, rule, model, keys):
+def test_deferred_and_rewritten_merges_equal_merging_one_by_one(spark, table, monkeypatch, rule, model, keys):
+    monkeypatch.setattr("cupel.storage.table.MAX_WAITING_DELIVERIES", 4)
     random, expected = Random(1), None
     for number in range(7):
         delivery = [(random.choice(keys), random.randrange(9), 10 * number + row) for row in range(6)]
@@ -72,6 +75,27 @@ def test_a_small_delivery_does_not_rewrite_the_stored_files(spark, table):
     assert stored_files < set(table.read().inputFiles())
 
 
+@pytest.mark.parametrize(("delivered", "waiting"), [(10, 1), (20_000, 0)])
+def test_a_table_is_rewritten_once_its_deliveries_are_large_in_proportion(spark, table, delivered, waiting):
+    def sums(count):
+        return spark.range(count, numPartitions=1).selectExpr("id AS key", "1L AS value")
+
+    for count in (50_000, delivered):
+        table.merge(sums(count), AddUp(["key"]))
+    table.compact_if_due()
+    assert len(table.versions()[-1].deliveries) == waiting
+    assert rows_of(table.read().groupBy("value").count()) == [(1, 50_000 - delivered), (2, delivered)]
+
+
+def test_an_append_is_refused_if_it_would_lose_columns_or_waiting_merges(spark, table):
+    table.append(spark.range(1), "first")
+    with pytest.raises(ValueError, match="Cannot append"):
+        table.append(spark.range(1).toDF("other"), "second")
+    table.merge(spark.range(1), BestWins(["id"], desc("id")))
+    with pytest.raises(ValueError, match="Cannot append"):
+        table.append(spark.range(1), "second")
+
+
 def test_few_changes_to_a_large_table_shuffle_only_the_rows_that_they_touch(spark):
     stored = spark.range(5000).selectExpr("string(id) AS key", "5L AS value", "id AS row_no")
     delivery = frame(spark, COLUMNS, [("1", 9, -1), ("2", 0, -2), ("new", 0, -3)])
@@ -117,7 +141,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
 
 @pytest.mark.parametrize("limit", [0, 2, 4])
 def test_a_split_puts_each_side_in_its_own_zone_even_if_it_is_empty(spark, lake, table, limit):
-    kept, moved = table.stage_split(spark.range(4), f"id < {limit}", lake.table("quarantine", "things"))
+    kept, moved = table.stage_split(spark.range(4), F.col("id") < limit, lake.table("quarantine", "things"))
     assert (kept.read().count(), moved.read().count()) == (4 - limit, limit)
     assert "/quarantine/" in moved.folder.path
     with pytest.raises(MissingDataError):
