@@ -12,6 +12,8 @@ from cupel.functions.casts import DATE_PATTERN, NUMBER_PATTERN
 REQUIRED_SHARE = 0.9
 UNIQUE_SHARE = 0.8
 CAST_SHARE = 0.8
+# A column that the newest file lacks is expected back if it was filled in this share of all records.
+RETURNING_SHARE = 0.1
 
 _ID_NAME_PATTERN = r"(?i)(^|[_ ])(id|key|no|code)\z"
 
@@ -36,8 +38,9 @@ def infer_column_types(records: DataFrame) -> DataFrame:
 def draft_configs(records: DataFrame) -> DataFrame:
     """Draft a config for each dataset that has a well-formed record, for a user to confirm.
 
-    The newest such file is the source and decides which columns exist; the distinct records of all files
-    are the evidence. ``config`` is the whole draft as JSON, which ``load_configs`` reads like any YAML.
+    The newest such file is the source, and the distinct records of all files are the evidence. Columns come
+    and go, so one that the source lacks keeps its cast for the day it returns, but nothing depends on it.
+    ``config`` is the whole draft as JSON, which ``load_configs`` reads like any YAML.
     """
     evidence = (
         records.where("NOT is_bad")
@@ -45,14 +48,14 @@ def draft_configs(records: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("uploaded_at", "file_id", "file_name", "file_format")).alias("file"))
     )
     datasets = evidence.groupBy("dataset_name").agg(F.count("*").alias("records"), F.max("file").alias("source"))
-    columns = _judge(_column_evidence(evidence).join(datasets, "dataset_name").where("file = source"))
+    columns = _judge(_column_evidence(evidence).join(datasets, "dataset_name"))
 
-    # The collected lists hold the columns of one file.
+    # The collected lists hold the names in one config.
     drafts = columns.groupBy("dataset_name", "source", "records").agg(
         F.expr("array_compact(array(min_by(column_name, key_preference) FILTER (WHERE can_be_key))) AS primary_key"),
         F.expr("sort_array(collect_list(column_name) FILTER (WHERE is_required)) AS required_columns"),
         F.expr("sort_array(collect_list(struct(column_name, type)) FILTER (WHERE type IS NOT NULL)) AS casts"),
-        F.expr("min_by(column_name, (-filled, column_name)) FILTER (WHERE type = 'timestamp') AS timestamp_column"),
+        F.expr("min(struct(is_absent, -filled, column_name)) FILTER (WHERE type = 'timestamp') AS clock"),
     )
     return drafts.selectExpr(
         "dataset_name",
@@ -62,15 +65,15 @@ def draft_configs(records: DataFrame) -> DataFrame:
         "array_join(primary_key, ',') AS primary_key",
         "array_join(required_columns, ',') AS required_columns",
         "to_json(map_from_entries(casts)) AS type_casts",
-        "timestamp_column",
+        "clock.column_name AS timestamp_column",
         """to_json(struct(
             struct(dataset_name AS name) AS dataset,
             struct(source.file_name AS path, source.file_format AS format) AS source,
             primary_key,
             required_columns,
-            timestamp_column,
+            clock.column_name AS timestamp_column,
             map_from_entries(casts) AS type_casts,
-            struct(primary_key AS columns, if(timestamp_column IS NULL, 'first', 'latest') AS keep) AS deduplication,
+            struct(primary_key AS columns, if(NOT clock.is_absent, 'latest', 'first') AS keep) AS deduplication,
             struct(false AS enabled) AS incremental
         )) AS config""",
     )
@@ -128,17 +131,20 @@ def _column_evidence(evidence: DataFrame) -> DataFrame:
 
 
 def _judge(columns: DataFrame) -> DataFrame:
-    """Decide each column's ``type``, whether it ``is_required`` and whether it ``can_be_key``."""
+    """Decide each column's ``type``, and whether it ``is_absent`` from the source, ``is_required`` or ``can_be_key``."""
     name, filled, records = F.col("column_name"), F.col("filled"), F.col("records")
     names_an_id = name.rlike(_ID_NAME_PATTERN)
     names_own_id = names_an_id & F.startswith("dataset_name", F.substring_index(name, "_", 1))
+    is_present = F.col("file") == F.col("source")
+    is_expected = is_present | (filled >= RETURNING_SHARE * records)
     # Ids stay text, leading zeros and all.
-    is_cast = (F.array_max("fitting") >= CAST_SHARE * filled) & ~names_an_id
+    is_cast = (F.array_max("fitting") >= CAST_SHARE * filled) & ~names_an_id & is_expected
     is_unique = F.col("distinct_values") >= UNIQUE_SHARE * records
     return columns.withColumn("type", F.when(is_cast, F.col("best_type"))).withColumns(
         {
-            "is_required": filled >= REQUIRED_SHARE * records,
-            "can_be_key": is_unique & F.expr("type IS NULL OR type IN ('int', 'bigint')"),
+            "is_absent": ~is_present,
+            "is_required": is_present & (filled >= REQUIRED_SHARE * records),
+            "can_be_key": is_present & is_unique & F.expr("type IS NULL OR type IN ('int', 'bigint')"),
             # In a few records many columns are unique by chance, so the name counts first.
             "key_preference": F.struct(~names_own_id, ~names_an_id, -F.col("distinct_values"), name),
         }
