@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cupel.functions import desc, has_null
 from cupel.operators.merge import BestWins
-from cupel.operators.schemas import union_all
 from cupel.plans.maintained import CurrentRows
 from cupel.plans.watermarking import WatermarkTracker, append_changed_rows
 from cupel.shop.model import ARRIVAL, NEWEST_ORDER, SOURCE_COLUMNS
@@ -43,9 +42,7 @@ def upsert_newest_wins(spark: SparkSession, data_dir: str, lake_dir: str | None
         rule=NEWEST_ORDER,
         is_rejected=is_unplaceable_order(),
     )
-    for number, delivery in by_delivery(open_shop(spark, data_dir).cleaned_changes("orders")):
-        orders.apply(delivery, f"batch {number}")
-    orders.table.compact_if_due()
+    orders.apply(open_shop(spark, data_dir).cleaned_changes("orders"), "batch", by="batch_no")
     return orders.table.read().select(*SOURCE_COLUMNS["orders"], *ARRIVAL)
 
 
@@ -68,7 +65,6 @@ def upsert_composite_key(spark: SparkSession, data_dir: str, lake_dir: str | Non
     latest.apply(events.where(~is_on_last_day), "earlier days")
     known = latest.table.read().select(*key, F.lit(True).alias("was_known"))
     latest.apply(events.where(is_on_last_day), "latest day")
-    latest.table.compact_if_due()
 
     last_action = F.when(~is_on_last_day, "kept").when(F.col("was_known"), "updated").otherwise("inserted")
     merged = latest.table.read().join(known, key, "left")
@@ -81,7 +77,4 @@ def incremental_revenue_refresh(spark: SparkSession, data_dir: str, lake_dir: st
     Each order counts once, by its newest sound row. An order that moves to another month leaves the old one.
     """
     ledger = RevenueLedger(Lakehouse(spark, lake_dir), "order_month", ["order_count", "revenue"])
-    entries = ledger.entries(open_shop(spark, data_dir).changes("orders"))
-    return union_all(
-        ledger.apply(delivery).select(F.lit(number).alias("batch_no"), "*") for number, delivery in by_delivery(entries)
-    )
+    return ledger.apply(ledger.entries(open_shop(spark, data_dir).changes("orders")), by="batch_no")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.operators.cleaning import clean
 from cupel.operators.dedupe import first_per_key
 from cupel.operators.history import join_as_of, transitions, type2_history
 from cupel.plans.maintained import History
 from cupel.shop.model import CUSTOMER_TRACKING, NEWEST_ORDER, PRODUCT_TRACKING, STATUS_TRACKING
 from cupel.shop.order_changes import is_unplaceable_order, status_changes
-from cupel.shop.tables import by_delivery, open_shop
+from cupel.shop.tables import CONFIGS, open_shop
 from cupel.storage.lakehouse import Lakehouse
 
 _MICROS_PER_HOUR = 3_600e6
@@ -30,11 +31,10 @@ def scd2_incremental_products(spark: SparkSession, data_dir: str, lake_dir: str
 
     Only the products in a delivery get new versions. A late change can split a version that is already stored.
     """
-    lake = Lakehouse(spark, lake_dir)
+    shop, lake = open_shop(spark, data_dir), Lakehouse(spark, lake_dir)
     history = History(lake.table("gold", "product_history"), lake.table("silver", "product_changes"), PRODUCT_TRACKING)
-    for number, delivery in by_delivery(open_shop(spark, data_dir).cleaned_changes("products")):
-        history.apply(delivery, f"batch {number}")
-    history.versions.compact_if_due()
+    history.apply(clean(shop.first_batch("products"), CONFIGS["products"]), "first extract")
+    history.apply(shop.cleaned_updates("products"), "batch", by="batch_no")
     versions = history.versions.read()
     return versions.select("product_id", "valid_from", "valid_to", "is_current", *PRODUCT_TRACKING.tracked)
 

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from cupel.functions import asc, utc_date
 from cupel.jobs.revenue import customer_totals
-from cupel.operators.cleaning import clean
 from cupel.operators.forecast import forecast_daily_totals
 from cupel.operators.segments import learn_segments
 from cupel.operators.skew import lookup
-from cupel.shop.tables import CONFIGS, open_shop
+from cupel.shop.tables import open_shop
 from cupel.storage.lakehouse import Lakehouse
 from cupel.storage.scratch import materialize
 
@@ -38,9 +37,8 @@ def learned_price_bounds(spark: SparkSession, data_dir: str, lake_dir: str | Non
         )
     )
     bounds = Lakehouse(spark, lake_dir).store("gold", "price_bounds", learned.where("varies").drop("varies"))
-    delivered = clean(shop.updates("products"), CONFIGS["products"])
     return (
-        lookup(delivered, bounds, ["category"], spread_by=["row_id"], how="inner")
+        lookup(shop.cleaned_updates("products"), bounds, ["category"], spread_by=["row_id"], how="inner")
         .where("price >= 0 AND price NOT BETWEEN lower_bound AND upper_bound")
         .select("row_id", "product_id", "category", "price", "lower_bound", "upper_bound")
     )

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from cupel.functions import is_blank, utc_month
 from cupel.jobs.revenue import customer_totals
-from cupel.operators.cleaning import clean
 from cupel.operators.schemas import union_all
 from cupel.operators.skew import lookup
 from cupel.operators.validation import BREAKS_RULE, IS_DUPLICATE, LACKS_VALUE, evaluate, quality_counts, soundness
 from cupel.shop.model import ARRIVAL, DATASETS, SOURCE_COLUMNS
-from cupel.shop.tables import CONFIGS, UPDATE_TABLES, open_shop
+from cupel.shop.tables import CONFIGS, UPDATE_TABLES, Shop, open_shop
 
 
 def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +41,7 @@ def batch_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = open_shop(spark, data_dir)
 
     def outcomes(name: str) -> DataFrame:
-        evaluated = evaluate(clean(shop.updates(name), CONFIGS[name]), CONFIGS[name], within=["batch_no"])
+        evaluated = evaluate(shop.cleaned_updates(name), CONFIGS[name], within=["batch_no"])
         return evaluated.select(F.lit(name).alias("dataset"), "batch_no", "failed_rule")
 
     deliveries = Window.partitionBy("dataset").orderBy("batch_no")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -34,3 +34,11 @@ def clean(rows: DataFrame, config: DatasetConfig, leave: Collection[str] = ()) -
     casts = {name: tolerant_cast(name, types[name], target) for name, target in targets.items()}
     typed = trim_text(rows, leave).withColumns(casts)
     return typed.withColumns({name: F.lower(quote(name)) for name in lowercased}) if lowercased else typed
+
+
+def filter_cleaned(rows: DataFrame, condition: Column) -> DataFrame:
+    """The rows that meet a condition on cast columns.
+
+    Catalyst would push a plain filter below the casts and so parse every value twice. It leaves a generator in place.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions import any_of, asc, column, desc, has_null, is_blank, quoted
+from cupel.operators.cleaning import filter_cleaned
 from cupel.operators.dedupe import first_per_key
 from cupel.operators.ordering import Neighbours, Scan, along_keys, with_neighbours
 
@@ -26,10 +27,19 @@ class Tracking:
     changed_at: str
     sequence: Sequence[str]
 
-    def usable(self, changes: DataFrame) -> DataFrame:
-        """The changes that have a key and a time, with only the columns that a history needs."""
-        is_unusable = any_of([*map(is_blank, self.keys), has_null([self.changed_at])])
-        return changes.where(~is_unusable).select(quoted([*self.keys, *self.tracked, self.changed_at, *self.sequence]))
+    @property
+    def columns(self) -> list[str]:
+        """The columns that a history needs."""
+        return [*self.keys, *self.tracked, self.changed_at, *self.sequence]
+
+    def keyed(self, changes: DataFrame) -> DataFrame:
+        """The changes that have a key."""
+        return changes.where(~any_of(map(is_blank, self.keys)))
+
+    def usable(self, changes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The changes that have a key and a time, with only the needed columns and those to ``keep``."""
+        dated = filter_cleaned(self.keyed(changes), ~has_null([self.changed_at]))
+        return dated.select(quoted(dict.fromkeys([*self.columns, *keep])))
 
 
 def type2_history(changes: DataFrame, tracking: Tracking) -> DataFrame:
@@ -104,4 +114,4 @@ def _versions(changes: DataFrame, tracking: Tracking) -> DataFrame:
         openings = scan(states, looking_back).where("_state IS DISTINCT FROM _previous").drop("_previous")
         return scan(openings, looking_ahead)
 
-    return along_keys(tracking.usable(changes), keys, build)
+    return along_keys(tracking.usable(changes), keys, build, drawn_from=tracking.keyed(changes))

@@ -26,6 +26,7 @@ from pyspark.sql.types import DataType, StringType, StructType, TimestampType
 from cupel.config import BREAKING_COMPARISONS, DatasetConfig, QualityRule
 from cupel.errors import ConfigError
 from cupel.functions import SortKey, any_of, asc, column, desc, is_blank, quote
+from cupel.operators.cleaning import filter_cleaned
 from cupel.operators.dedupe import first_per_key, mark_first
 from cupel.operators.lineage import ARRIVAL_NO
 
@@ -96,7 +97,7 @@ def soundness(schema: StructType, config: DatasetConfig) -> Column:
 def sound_rows(rows: DataFrame, config: DatasetConfig) -> DataFrame:
     """The sound rows, repeats included."""
     config.check_columns(rows.columns, config.checked_columns)
-    return rows.where(soundness(rows.schema, config))
+    return filter_cleaned(rows, soundness(rows.schema, config))
 
 
 def first_rows(rows: DataFrame, config: DatasetConfig) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from itertools import batched, groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -14,12 +15,14 @@ from cupel.concurrency import map_concurrently
 from cupel.config import DatasetConfig
 from cupel.functions import checksum
 from cupel.operators.lineage import ARRIVAL_NO, with_arrival_no, with_run, with_source_file
-from cupel.operators.merge import SourceWins
+from cupel.operators.merge import DELIVERY_NO, SourceWins
+from cupel.operators.schemas import union_all
 from cupel.plans.watermarking import WatermarkTracker
 from cupel.sources.files import check_exists, read_source
 from cupel.sources.literals import literal_table
 from cupel.storage.lakehouse import Lakehouse
 from cupel.storage.location import Location
+from cupel.storage.table import DELIVERIES_PER_PASS, Part, Table
 
 logger = logging.getLogger(__name__)
 
@@ -33,6 +36,13 @@ class Load(NamedTuple):
     watermark: str | None
 
 
+class _Delivery(NamedTuple):
+    """Source rows, and the name of their subfolder if the source has one for each delivery."""
+
+    name: str | None
+    rows: DataFrame
+
+
 def run_bronze(lake: Lakehouse, configs: Sequence[DatasetConfig], run_id: str) -> DataFrame:
     """Ingest the datasets side by side and return one :class:`Load` row each."""
     for config in configs:
@@ -48,16 +58,7 @@ def ingest(lake: Lakehouse, config: DatasetConfig, run_id: str) -> Load:
     With ``source.deliveries``, each subfolder of the source is a delivery. Those that have not been
     loaded yet are taken in the order of their names.
     """
-    table = lake.table("bronze", config.name)
-    if config.source.deliveries:
-        loaded = set(table.notes().get("deliveries", ()))
-        folders = Location(lake.spark, config.source.path).subfolders()
-        waiting = {folder.name: folder.path for folder in folders if folder.name not in loaded}
-    else:
-        waiting = {None: config.source.path}
-    records_read = sum(_load(lake, config, run_id, path, name) for name, path in waiting.items())
-    table.compact_if_due()
-
+    records_read = sum(_load(lake, config, run_id, backlog) for backlog in _backlogs(lake, config))
     watermark = lake.watermarks.get(config.name) if config.incremental.enabled else None
     load_mode = "merge" if config.incremental.enabled else "overwrite"
     load = Load(config.name, load_mode, records_read, watermark and watermark.value)
@@ -65,39 +66,72 @@ def ingest(lake: Lakehouse, config: DatasetConfig, run_id: str) -> Load:
     return load
 
 
-def _load(lake: Lakehouse, config: DatasetConfig, run_id: str, path: str, delivery: str | None) -> int:
-    """Read one delivery once. Its size, checksum and greatest time are observed while it is written."""
-    table = lake.table("bronze", config.name)
+def _backlogs(lake: Lakehouse, config: DatasetConfig) -> Iterator[Sequence[_Delivery]]:
+    """The deliveries that wait, in groups that one Spark job can read."""
+    source, incremental = config.source, config.incremental
+    if not source.deliveries:
+        yield [_Delivery(None, read_source(lake.spark, source))]
+        return
+    loaded = set(lake.table("bronze", config.name).notes().get("deliveries", ()))
+    waiting = (
+        _Delivery(folder.name, read_source(lake.spark, replace(source, path=folder.path)))
+        for folder in Location(lake.spark, source.path).subfolders()
+        if folder.name not in loaded
+    )
+    # Skipping older rows needs the watermark that the delivery before has left.
+    size = 1 if incremental.skip_older else DELIVERIES_PER_PASS
+    for _, alike in groupby(waiting, key=lambda delivery: delivery.rows.schema):
+        yield from batched(alike, size)
+
+
+def _load(lake: Lakehouse, config: DatasetConfig, run_id: str, backlog: Sequence[_Delivery]) -> int:
+    """Read deliveries once, publish them in order and raise the watermark. Returns the number of records."""
+    table, incremental, schema = lake.table("bronze", config.name), config.incremental, backlog[0].rows.schema
     before = table.notes()
     first_arrival_no = before.get("next_arrival_no", 0)
-    rows = read_source(lake.spark, replace(config.source, path=path))
+    rows = union_all(
+        with_source_file(delivery.rows).withColumn(DELIVERY_NO, F.lit(number))
+        for number, delivery in enumerate(backlog)
+    )
 
     measures = {"records": F.count("*"), "last_arrival_no": F.max(ARRIVAL_NO)}
-    if config.incremental.enabled and delivery is None:
-        measures["checksum"] = checksum(rows.columns)
+    if incremental.enabled and not config.source.deliveries:
+        measures["checksum"] = checksum(schema.names)
     tracker = None
-    if config.incremental.enabled and config.incremental.column in rows.columns:
-        tracker = WatermarkTracker(lake.watermarks, config, rows.schema)
+    if incremental.enabled and incremental.column in schema.names:
+        tracker = WatermarkTracker(lake.watermarks, config, schema)
         measures["watermark"] = tracker.raised_by(tracker.value)
-        if config.incremental.skip_older:
+        if incremental.skip_older:
             rows = rows.where(tracker.is_new)
 
     observation = Observation()
-    traced = with_arrival_no(with_run(with_source_file(rows), run_id), first_arrival_no)
-    part = table.stage(traced.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    traced = with_arrival_no(with_run(rows, run_id), first_arrival_no)
+    observed = traced.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    parts = _stage(table, observed, len(backlog))
     seen = observation.get
 
     notes = {
         "next_arrival_no": (seen["last_arrival_no"] or first_arrival_no) + 1,
-        "deliveries": before.get("deliveries", []) + ([delivery] if delivery else []),
+        "deliveries": before.get("deliveries", []),
         "view": config.table_name,
     }
-    if config.incremental.enabled:
-        # The same records as last time are a replay, whose keyless rows must not be inserted again.
-        label = delivery or f"{seen['records']} records with checksum {seen['checksum']}"
-        table.merge(part, SourceWins(config.primary_key, ARRIVAL_NO, config.sequence_columns), label, **notes)
-    else:
-        table.replace(part, **notes)
+    for delivery, part in zip(backlog, parts, strict=True):
+        if delivery.name:
+            notes["deliveries"].append(delivery.name)
+        if incremental.enabled:
+            # The same records as last time are a replay, whose keyless rows must not be inserted again.
+            label = delivery.name or f"{seen['records']} records with checksum {seen['checksum']}"
+            table.merge(part, SourceWins(config.primary_key, ARRIVAL_NO, config.sequence_columns), label, **notes)
+        else:
+            table.replace(part, **notes)
     if tracker:
         tracker.store(seen["watermark"])
     return seen["records"]
+
+
+def _stage(table: Table, rows: DataFrame, deliveries: int) -> list[Part]:
+    """One part per delivery. A single delivery is spared the sort that a partitioned write takes."""
+    if deliveries == 1:
+        return [table.stage(rows.drop(DELIVERY_NO))]
+    parts = table.stage_each(rows, F.col(DELIVERY_NO), expected=range(deliveries))
+    return [part.without(DELIVERY_NO) for part in parts.values()]

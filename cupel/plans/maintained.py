@@ -1,24 +1,30 @@
-"""Tables that are kept current one batch at a time, by a loop over deliveries or by a stream.
+"""Tables that are kept current delivery by delivery, by a batch job or by a stream.
 
-Each ``apply`` writes only what the batch touches, and can be repeated after a crash at any point.
+Each ``apply`` takes one delivery, or a backlog of deliveries that are numbered from 0 in the column ``by``.
+It works out what each of them changes in one pass over the stored rows, and then publishes them one at a
+time. It writes only what they touch, and can be repeated after a crash at any point.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.functions import column, desc, quote, quoted
-from cupel.operators.dedupe import first_per_key
+from cupel.functions import column, constant, desc, quote, quoted
 from cupel.operators.history import Tracking, type2_history
-from cupel.operators.merge import AddUp, BestWins, ReplaceGroups
+from cupel.operators.merge import DELIVERY_NO, AddUp, BestWins, ReplaceGroups
+from cupel.operators.schemas import union_all
 from cupel.operators.skew import lookup, narrow_to_batch
 from cupel.storage.location import Location
-from cupel.storage.table import Part, Table
+from cupel.storage.table import DELIVERIES_PER_PASS, Part, Table, read_numbered
+
+# The number of the empty delivery that stands for no rows at all.
+_NO_DELIVERY = -1
 
 
 @dataclass(frozen=True)
@@ -30,15 +36,17 @@ class CurrentRows:
     rule: BestWins
     is_rejected: Column
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        """Merge a batch. Its rejected rows replace any that were kept aside under the same ``label``."""
-        if self.table.exists():
-            accepted, rejected = self.table.stage_split(batch, self.is_rejected, self.rejects)
-        else:
-            accepted = first_per_key(batch.where(~self.is_rejected), self.rule.keys, self.rule.order)
-            rejected = batch.where(self.is_rejected)
-        self.rejects.append(rejected, label)
-        self.table.merge(accepted, self.rule)
+    def apply(self, changes: DataFrame, label: str, by: str | None = None) -> None:
+        """Merge changes. A delivery's rejected rows replace any that it left under the same ``label`` before."""
+        for table in (self.table, self.rejects):
+            table.create(changes.schema)
+        piece_no = 2 * _delivery_no(by).cast("bigint") + F.when(self.is_rejected, 0).otherwise(1)
+        for piece, part in self.table.stage_each(changes, piece_no).items():
+            number, is_accepted = divmod(piece, 2)
+            if is_accepted:
+                self.table.merge(part, self.rule)
+            else:
+                self.rejects.append(self.rejects.take_over(part), f"{label}/{number}")
 
 
 @dataclass(frozen=True)
@@ -53,16 +61,29 @@ class History:
     log: Table
     tracking: Tracking
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        """Work out the versions of the batch's keys again. All other keys keep theirs."""
-        keys = self.tracking.keys
-        arrived = self.log.stage(self.tracking.usable(batch))
-        self.log.append(arrived, label)
-        changes = self.log.read()
-        if self.versions.exists():
-            touched = arrived.read().select(quoted(keys)).distinct()
-            changes = lookup(changes, touched, keys, spread_by=self.tracking.sequence, how="left_semi")
-        self.versions.merge(type2_history(changes, self.tracking), ReplaceGroups(keys, spread_by=["valid_from"]))
+    def apply(self, changes: DataFrame, label: str, by: str | None = None) -> None:
+        """Work out the versions of each delivery's keys again. All other keys keep theirs."""
+        rule = ReplaceGroups(self.tracking.keys, spread_by=["valid_from"])
+        for backlog in _stage_backlogs(self.log, self.tracking.usable(changes, keep=[by] if by else []), by):
+            histories = self.versions.stage_each(self._histories(backlog), F.col(DELIVERY_NO), expected=backlog)
+            for number, part in backlog.items():
+                self.log.append(part.only(self.tracking.columns), f"{label}/{number}")
+                self.versions.merge(histories[number].without(DELIVERY_NO), rule)
+
+    def _histories(self, backlog: Mapping[int, Part]) -> DataFrame:
+        """For each delivery, the versions that its keys have once it has arrived."""
+        keys, known = self.tracking.keys, read_numbered(backlog)
+        if self.log.exists() or len(backlog) > 1:
+            touched = known.groupBy(quoted(keys)).agg(F.collect_set(DELIVERY_NO).alias("_touched_by"))
+            if self.log.exists():
+                known = known.unionByName(self.log.read(), allowMissingColumns=True)
+            known = (
+                lookup(known, touched, keys, spread_by=self.tracking.sequence, how="inner")
+                .withColumnRenamed(DELIVERY_NO, "_came_with")
+                .withColumn(DELIVERY_NO, F.explode("_touched_by"))
+                .where(f"_came_with IS NULL OR _came_with <= {DELIVERY_NO}")
+            )
+        return type2_history(known, replace(self.tracking, keys=[*keys, DELIVERY_NO]))
 
 
 @dataclass(frozen=True)
@@ -80,53 +101,77 @@ class Totals:
     group: str
     measures: Mapping[str, str]
 
-    def apply(self, batch: DataFrame) -> DataFrame:
-        """Merge a batch and return the new totals of the groups whose totals changed."""
-        self._add_differences()
-        rule = BestWins(self.keys, desc(*self._row_columns))
-        incoming = self.current.stage(batch if self.current.exists() else first_per_key(batch, rule.keys, rule.order))
-        changed = self.totals.stage(self._changed_groups(self._signed_rows(incoming.read())))
-        # The merge names the differences that it causes. After a crash, whoever comes next adds them.
-        differences = {"folder": changed.folder.path, "schema": changed.without("_totals").schema.jsonValue()}
-        self.current.merge(incoming, rule, differences=differences)
+    def apply(self, changes: DataFrame, by: str | None = None) -> DataFrame:
+        """Merge changes and return the new totals of the groups whose totals changed, after each delivery."""
         self._add_differences()
-        return changed.read().select(quote(self.group), "_totals.*")
+        self.current.create(changes.schema)
+        changed = union_all([self._merge(backlog) for backlog in _stage_backlogs(self.current, changes, by)])
+        delivery = [F.col(DELIVERY_NO).alias(by)] if by else []
+        return changed.select(*delivery, quote(self.group), "_totals.*")
 
     @property
     def _row_columns(self) -> list[str]:
         return [*self.newest_by, self.group, *self.measures]
 
-    def _signed_rows(self, incoming: DataFrame) -> DataFrame:
-        """Rows that become current, with ``_sign`` 1, and the rows that they displace, with -1."""
-        row = F.struct(quoted(self._row_columns))
-        contenders = incoming.withColumn("_was_stored", F.lit(False))
-        if self.current.exists():
-            stored = narrow_to_batch(self.current.read_unmerged(), incoming, self.keys)
-            contenders = contenders.unionByName(stored.withColumn("_was_stored", F.lit(True)))
+    def _merge(self, backlog: Mapping[int, Part]) -> DataFrame:
+        groups = self._changed_groups(self._signed_rows(backlog))
+        staged = self.totals.stage_each(groups, F.col(DELIVERY_NO), expected=backlog)
+        changed = {number: part.without(DELIVERY_NO) for number, part in staged.items()}
+        for number, part in backlog.items():
+            # The merge names the differences that it causes. After a crash, whoever comes next adds them.
+            differences = changed[number].without("_totals")
+            noted = {"folder": differences.folder.path, "schema": differences.schema.jsonValue()}
+            self.current.merge(part, BestWins(self.keys, desc(*self._row_columns)), differences=noted)
+            self._add_differences()
+        return read_numbered(changed)
+
+    def _signed_rows(self, backlog: Mapping[int, Part]) -> DataFrame:
+        """Per delivery, the rows that become current, with ``_sign`` 1, and the rows that they displace, with -1."""
+        incoming = read_numbered(backlog)
+        stored = narrow_to_batch(self.current.read_unmerged(), incoming, self.keys)
+        row, delivery_no = F.struct(quoted(self._row_columns)), F.col(DELIVERY_NO)
+        best_rows = [F.max(F.when(delivery_no.eqNullSafe(number), row)) for number in (None, *backlog)]
         return (
-            contenders.groupBy(quoted(self.keys))
-            .agg(F.max(row).alias("_new"), F.max(F.when(F.col("_was_stored"), row)).alias("_old"))
-            .where("_new IS DISTINCT FROM _old")
-            .selectExpr("stack(2, 1, _new, -1, _old) AS (_sign, _row)")
+            incoming.unionByName(stored, allowMissingColumns=True)
+            .groupBy(F.xxhash64(*quoted(self.keys)), *quoted(self.keys))
+            .agg(F.array(*best_rows).alias("_best"))
+            .select("_best", F.posexplode(F.slice("_best", 2, len(backlog))).alias("_index", "_new"))
+            .where("_new IS NOT NULL")
+            .withColumn("_old", F.expr("array_max(slice(_best, 1, _index + 1))"))
+            .where("_old IS NULL OR _new > _old")
+            .withColumn(DELIVERY_NO, F.get(constant(list(backlog), "array<int>"), "_index"))
+            .selectExpr(DELIVERY_NO, "stack(2, 1, _new, -1, _old) AS (_sign, _row)")
             .where("_row IS NOT NULL")
-            .select("_sign", "_row.*")
+            .select(DELIVERY_NO, "_sign", "_row.*")
         )
 
     def _changed_groups(self, signed: DataFrame) -> DataFrame:
-        """Per group that changes: the difference in each measure, and the new ``_totals``."""
+        """Per delivery and group that it changes: the difference in each measure, and the new ``_totals``."""
         if self.totals.exists():
-            signed = signed.unionByName(self.totals.read_unmerged(), allowMissingColumns=True)
-
-        def sums(sign: Column) -> list[Column]:
-            return [F.sum(sign * column(name)).cast(kind).alias(name) for name, kind in self.measures.items()]
-
-        # Stored totals have no sign, so they count towards the totals but not towards the differences.
-        groups = signed.groupBy(quote(self.group)).agg(
-            *sums(F.col("_sign")), F.struct(sums(F.expr("coalesce(_sign, 1)"))).alias("_totals")
+            stored = self.totals.read_unmerged().withColumn("_sign", F.lit(1))
+            signed = signed.unionByName(stored, allowMissingColumns=True)
+        measures = self.measures.items()
+        differences = signed.groupBy(quote(self.group), DELIVERY_NO).agg(
+            *(F.sum(F.col("_sign") * column(name)).cast(kind).alias(name) for name, kind in measures)
         )
-        return groups.where(" OR ".join(f"{name} != 0" for name in quoted(self.measures)))
+        # The stored totals have no delivery, so they come first.
+        so_far = Window.partitionBy(quote(self.group)).orderBy(F.asc_nulls_first(DELIVERY_NO))
+        totals = F.struct(*(F.sum(quote(name)).over(so_far).cast(kind).alias(name) for name, kind in measures))
+        differs = " OR ".join(f"{name} != 0" for name in quoted(self.measures))
+        return differences.withColumn("_totals", totals).where(f"{DELIVERY_NO} IS NOT NULL AND ({differs})")
 
     def _add_differences(self) -> None:
         if noted := self.current.notes().get("differences"):
             part = Part(Location(self.totals.location.spark, noted["folder"]), StructType.fromJson(noted["schema"]))
             self.totals.merge(part, AddUp([self.group]), label=part.folder.name)
+
+
+def _delivery_no(by: str | None) -> Column:
+    return column(by) if by else F.lit(0)
+
+
+def _stage_backlogs(table: Table, changes: DataFrame, by: str | None) -> Iterator[dict[int, Part]]:
+    """Stage all deliveries, and hand them out in order, as many at a time as one pass takes."""
+    parts = table.stage_each(changes, column(by)) if by else {0: table.stage(changes)}
+    parts = parts or {_NO_DELIVERY: table.stage(changes.limit(0))}
+    return map(dict, batched(parts.items(), DELIVERIES_PER_PASS))

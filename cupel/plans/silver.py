@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Sequence
 
@@ -23,13 +24,23 @@ VALIDATED_AT = "validation_timestamp"
 
 
 def run_silver(lake: Lakehouse, configs: Sequence[DatasetConfig], run_id: str) -> DataFrame:
-    """Refine the datasets' Bronze tables side by side and return the six quality counts of each."""
+    """Refine the datasets' Bronze tables side by side and return the six quality counts of each.
+
+    A dataset that this run has already refined from the same Bronze version and config is left alone,
+    so an attempt after a failure costs only the datasets that failed.
+    """
     names = [config.name for config in configs]
+    bases = {config.name: _basis(lake, config, run_id) for config in configs}
     bronze = lake.require("bronze", names)
+
+    def refine_once(config: DatasetConfig) -> dict[str, int]:
+        notes, basis = lake.table("silver", config.name).notes(), bases[config.name]
+        if notes.get("basis") == basis:
+            return notes["quality"]
+        return refine(lake, config, bronze[config.name], run_id, basis=basis)
+
     with lake.rewriting("silver", names):
-        results = map_concurrently(
-            lake.spark, lambda config: refine(lake, config, bronze[config.name], run_id), configs
-        )
+        results = map_concurrently(lake.spark, refine_once, configs)
     return literal_table(
         lake.spark,
         {"dataset": "string", **dict.fromkeys(QUALITY_COUNTS, "bigint")},
@@ -37,7 +48,7 @@ def run_silver(lake: Lakehouse, configs: Sequence[DatasetConfig], run_id: str) -
     )
 
 
-def refine(lake: Lakehouse, config: DatasetConfig, raw: DataFrame, run_id: str) -> dict[str, int]:
+def refine(lake: Lakehouse, config: DatasetConfig, raw: DataFrame, run_id: str, **notes: str) -> dict[str, int]:
     """Replace a dataset's Silver and quarantine tables from its raw rows, and return the quality counts.
 
     Both tables and all counts come from a single evaluation of the rows.
@@ -47,7 +58,7 @@ def refine(lake: Lakehouse, config: DatasetConfig, raw: DataFrame, run_id: str)
     valid, rejected = stage_outcome(lake, config.name, evaluated, run_id)
     counts = observation.get
     lake.table("quarantine", config.name).replace(rejected, run_id=run_id)
-    lake.table("silver", config.name).replace(valid, run_id=run_id, quality=counts)
+    lake.table("silver", config.name).replace(valid, run_id=run_id, quality=counts, **notes)
     logger.info("Run %s refined %s: %s", run_id, config.name, counts)
     return counts
 
@@ -73,3 +84,9 @@ def read_outcomes(lake: Lakehouse, name: str) -> DataFrame:
     valid = lake.table("silver", name).read().withColumns({"zone": F.lit("silver"), FAILED_RULE: F.lit("")})
     rejected = lake.table("quarantine", name).read().withColumn("zone", F.lit("quarantine"))
     return valid.unionByName(rejected, allowMissingColumns=True)
+
+
+def _basis(lake: Lakehouse, config: DatasetConfig, run_id: str) -> str:
+    """A digest of everything that a dataset's Silver and quarantine rows depend on."""
+    inputs = (run_id, lake.table("bronze", config.name).version_id(), config)
+    return hashlib.sha256(repr(inputs).encode()).hexdigest()

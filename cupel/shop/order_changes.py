@@ -45,9 +45,12 @@ class RevenueLedger:
         )
         return orders.select(*totals.keys, *totals.newest_by, totals.group, *totals.measures)
 
-    def apply(self, entries: DataFrame) -> DataFrame:
-        """Take in one batch of :meth:`entries` and return the new figures of the periods that changed."""
-        return self._totals.apply(entries)
+    def apply(self, entries: DataFrame, by: str | None = None) -> DataFrame:
+        """Take in :meth:`entries` and return the new figures of the periods that changed.
+
+        The entries are one delivery, or several that are numbered in the column ``by``.
+        """
+        return self._totals.apply(entries, by)
 
     def read(self) -> DataFrame:
         """The figures of every period that has orders."""

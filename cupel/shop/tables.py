@@ -23,6 +23,11 @@ UPDATE_TABLES = {"customers": "customer_updates", "products": "product_updates",
 # The shop's configs for rows whose position in their source is given by row_id.
 CONFIGS = {name: replace(config, sequence_columns=("row_id",)) for name, config in load_configs(SHOP_CONFIG).items()}
 
+_UPLOADS_SCHEMA = "file_id bigint, dataset_name string, file_name string, uploaded_at timestamp, file_text string"
+_RUN_HISTORY_SCHEMA = (
+    "run_id string, stage string, status string, started_at timestamp, finished_at timestamp, duration_seconds double"
+)
+
 
 def text_schema(dataset: str) -> str:
     """The columns of a dataset's source file, all as text."""
@@ -70,6 +75,10 @@ class Shop:
         """All later deliveries as they came."""
         return self.table(UPDATE_TABLES[dataset], f"row_id bigint, batch_no int, {text_schema(dataset)}")
 
+    def cleaned_updates(self, dataset: str) -> DataFrame:
+        """All later deliveries, trimmed and typed."""
+        return clean(self.updates(dataset), CONFIGS[dataset])
+
     def first_batch(self, dataset: str) -> DataFrame:
         """The first extract as delivery 0."""
         return self.raw(dataset).selectExpr("row_id", "0 AS batch_no", *SOURCE_COLUMNS[dataset])
@@ -84,12 +93,11 @@ class Shop:
 
     def uploads(self) -> DataFrame:
         """The files that users uploaded, each with its whole text."""
-        schema = "file_id bigint, dataset_name string, file_name string, uploaded_at timestamp, file_text string"
-        return self.table("upload_files", schema)
+        return self.table("upload_files", _UPLOADS_SCHEMA)
 
     def run_history(self) -> DataFrame:
         """One row per attempt at a stage."""
-        return self.table("run_history")
+        return self.table("run_history", _RUN_HISTORY_SCHEMA)
 
 
 class StoredShop(Shop):

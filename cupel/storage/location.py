@@ -19,7 +19,9 @@ class Location:
         self.path = str(path).rstrip("/")
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        child = Location(self.spark, f"{self.path}/{name}")
+        child._file_system = self._file_system
+        return child
 
     def __repr__(self) -> str:
         return self.path
@@ -105,13 +107,17 @@ class Journal:
         self.folder = folder
 
     def append(self, record: dict[str, Any]) -> None:
-        newest = self.folder.matches("*.json", last=1)
-        number = int(newest[0].name.partition("-")[0]) + 1 if newest else 1
+        newest = self.last_name()
+        number = int(newest.partition("-")[0]) + 1 if newest else 1
         (self.folder / f"{number:010d}-{uuid.uuid4().hex[:8]}.json").write_text(json.dumps(record))
 
-    def last(self) -> dict[str, Any] | None:
+    def last_name(self) -> str | None:
         newest = self.folder.matches("*.json", last=1)
-        return json.loads(newest[0].read_text()) if newest else None
+        return newest[0].name if newest else None
+
+    def last(self) -> dict[str, Any] | None:
+        newest = self.last_name()
+        return json.loads((self.folder / newest).read_text()) if newest else None
 
     def records(self) -> list[dict[str, Any]]:
         return [json.loads(file.read_text()) for file in self.folder.matches("*.json")]

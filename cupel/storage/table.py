@@ -9,6 +9,7 @@ writer at a time.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Any
@@ -29,6 +30,9 @@ MAX_WAITING_DELIVERIES = 20
 REWRITE_SHARE = 0.25
 MIN_REWRITE_BYTES = 128 * 1024 * 1024
 
+# A backlog is worked off this many deliveries at a time, which bounds the size of each plan.
+DELIVERIES_PER_PASS = 20
+
 _PART = "_part"
 
 
@@ -44,7 +48,11 @@ class Part:
 
     def without(self, *names: str) -> Part:
         """The same files with some columns hidden."""
-        return Part(self.folder, StructType([column for column in self.schema if column.name not in names]))
+        return self.only(name for name in self.schema.names if name not in names)
+
+    def only(self, names: Iterable[str]) -> Part:
+        """The same files with all other columns hidden."""
+        return Part(self.folder, StructType([self.schema[name] for name in names]))
 
 
 @dataclass(frozen=True)
@@ -73,7 +81,11 @@ class Table:
         self._journal = Journal(location / "versions")
 
     def exists(self) -> bool:
-        return (self._journal.folder / "*.json").exists()
+        return self.version_id() is not None
+
+    def version_id(self) -> str | None:
+        """A name for the current version that no other version has."""
+        return self._journal.last_name()
 
     def notes(self) -> dict[str, Any]:
         version = self._current()
@@ -94,11 +106,8 @@ class Table:
         stored = self._scan(version.columns, [name for label, name in version.parts.items() if label != without])
         if not version.deliveries:
             return stored
-        reader = self.location.spark.read.schema(StructType([*version.columns, StructField(_PART, StringType())]))
-        changes = reader.option("basePath", self._data.path).parquet(*self._paths(version.deliveries))
-        part_ids = constant([name.partition("=")[2] for name in version.deliveries], "array<string>")
-        numbered = changes.withColumn(DELIVERY_NO, F.array_position(part_ids, F.col(_PART))).drop(_PART)
-        return MergeRule.from_record(version.rule).apply(stored, numbered)
+        waiting = (Part(self._data / name, version.columns) for name in version.deliveries)
+        return MergeRule.from_record(version.rule).apply(stored, read_numbered(dict(enumerate(waiting, 1))))
 
     def read_unmerged(self) -> DataFrame:
         """The stored and the waiting rows side by side, for a caller that groups them by key anyway."""
@@ -109,23 +118,40 @@ class Table:
         """Write rows without publishing them."""
         if isinstance(rows, Part):
             return rows
-        folder = self._data / f"{_PART}={_new_part_id()}"
+        folder = self._data / f"{_PART}={_new_write_id()}"
         rows.write.parquet(folder.path)
         return Part(folder, rows.schema)
 
+    def stage_each(self, rows: DataFrame, number: Column, expected: Iterable[int] = ()) -> dict[int, Part]:
+        """Stage one part for each value of the integer ``number`` in a single write, and return them in order.
+
+        An ``expected`` number has a part even if no row has it.
+        """
+        suffix = f"-{_new_write_id()}"
+        routed = rows.withColumn(_PART, F.concat(number.cast("string"), F.lit(suffix)))
+        routed.write.mode("append").partitionBy(_PART).parquet(self._data.path)
+        written = (folder.name.removesuffix(suffix) for folder in self._data.matches(f"{_PART}=*{suffix}"))
+        numbers = sorted({*expected, *(int(name.partition("=")[2]) for name in written)})
+        return {no: Part((self._data / f"{_PART}={no}{suffix}").make_folder(), rows.schema) for no in numbers}
+
     def stage_split(self, rows: DataFrame, condition: Column, other: Table) -> tuple[Part, Part]:
         """Stage the rows that meet ``condition`` for ``other`` and the rest here, computing them once.
 
         The files for ``other`` are moved there afterwards, so it should get the smaller share.
         """
-        kept_id, leaving_id = _new_part_id(), _new_part_id()
-        routed = rows.withColumn(_PART, F.when(condition, leaving_id).otherwise(kept_id))
-        routed.write.mode("append").partitionBy(_PART).parquet(self._data.path)
-        # Spark makes no folder for a side that has no rows.
-        kept, leaving = ((self._data / f"{_PART}={part_id}").make_folder() for part_id in (kept_id, leaving_id))
-        arrived = other._data / leaving.name
-        leaving.move_to(arrived)
-        return Part(kept, rows.schema), Part(arrived, rows.schema)
+        kept, leaving = self.stage_each(rows, F.when(condition, 1).otherwise(0), expected=(0, 1)).values()
+        return kept, other.take_over(leaving)
+
+    def take_over(self, part: Part) -> Part:
+        """Move here a part that was staged with another table's rows."""
+        folder = self._data / part.folder.name
+        part.folder.move_to(folder)
+        return Part(folder, part.schema)
+
+    def create(self, schema: StructType) -> None:
+        """Start as an empty table, unless the table exists."""
+        if not self.exists():
+            self._publish(Version(schema.jsonValue(), {}, {}))
 
     def replace(self, *rows: DataFrame | Part, **notes: Any) -> None:
         """Make these rows, and their schema, the whole table."""
@@ -213,10 +239,20 @@ class Table:
         return self.location.spark.read.schema(schema).parquet(*self._paths(names))
 
 
+def read_numbered(parts: Mapping[int, Part]) -> DataFrame:
+    """The rows of one or more parts of a table in a single scan, with each part's number in ``DELIVERY_NO``."""
+    first = next(iter(parts.values()))
+    reader = first.folder.spark.read.schema(StructType([*first.schema, StructField(_PART, StringType())]))
+    rows = reader.option("basePath", first.folder.parent.path).parquet(*(part.folder.path for part in parts.values()))
+    names = constant([part.folder.name.partition("=")[2] for part in parts.values()], "array<string>")
+    numbers = F.map_from_arrays(names, constant(list(parts), "array<int>"))
+    return rows.withColumn(DELIVERY_NO, numbers[F.col(_PART)]).drop(_PART)
+
+
 def _holding(parts: list[Part], notes: dict[str, Any]) -> Version:
     return Version(parts[0].schema.jsonValue(), {part.folder.name: part.folder.name for part in parts}, notes)
 
 
-def _new_part_id() -> str:
+def _new_write_id() -> str:
     """Never the same twice, so that the remains of a failed write are not mixed with a later one."""
     return f"{uuid.uuid4().hex[:12]}-{datetime.now(UTC):%Y%m%dT%H%M%S}"

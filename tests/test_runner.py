@@ -69,10 +69,10 @@ def outages(monkeypatch):
     """A list from which each Silver attempt takes one failure, as long as there are any."""
     failures, refine = [], silver.refine
 
-    def flaky(lake, config, raw, run_id):
+    def flaky(lake, config, raw, run_id, **notes):
         if config.name == "orders" and failures:
             raise failures.pop()
-        return refine(lake, config, raw, run_id)
+        return refine(lake, config, raw, run_id, **notes)
 
     monkeypatch.setattr(silver, "refine", flaky)
     return failures
