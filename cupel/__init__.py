@@ -1,7 +1,7 @@
 """Config-driven Bronze, Silver and Gold tables on plain PySpark."""
 
 from cupel.config import DatasetConfig, load_configs
-from cupel.errors import ConfigError, CupelError, MissingDataError
+from cupel.errors import ConfigError, CupelError, MissingDataError, RetriesExhaustedError
 from cupel.plans.runner import RunResult, run
 from cupel.storage.lakehouse import Lakehouse
 
@@ -11,6 +11,7 @@ __all__ = [
     "DatasetConfig",
     "Lakehouse",
     "MissingDataError",
+    "RetriesExhaustedError",
     "RunResult",
     "load_configs",
     "run",

@@ -4,7 +4,7 @@ from cupel.functions.calendar import date_key, utc_date, utc_month, utc_month_no
 from cupel.functions.casts import MONEY, MONEY_TOTAL, parse_type, read_decimal, read_integer, read_time, tolerant_cast
 from cupel.functions.columns import any_of, column, constant, has_null, quote, quoted
 from cupel.functions.keys import checksum, surrogate_key
-from cupel.functions.sorting import SortKey, asc, desc, window_over
+from cupel.functions.sorting import SortKey, asc, desc, hashed_first, window_over
 from cupel.functions.text import is_blank, non_blank
 
 __all__ = [
@@ -19,6 +19,7 @@ __all__ = [
     "date_key",
     "desc",
     "has_null",
+    "hashed_first",
     "is_blank",
     "non_blank",
     "parse_type",

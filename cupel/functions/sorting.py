@@ -31,10 +31,14 @@ def desc(*names: str) -> list[SortKey]:
     return [SortKey(name, descending=True) for name in names]
 
 
-def window_over(keys: Sequence[str], order: Sequence[SortKey]) -> WindowSpec:
-    """The rows of each key in ``order``.
+def hashed_first(keys: Sequence[str]) -> list[Column | str]:
+    """Grouping ``keys`` that sort fast.
 
-    The key's hash comes first because Spark sorts on the first eight bytes of the first column, and ids
-    such as ``O000000123`` mostly share those.
+    Spark sorts on the first eight bytes of the first column, and ids such as ``O000000123`` mostly share those.
     """
-    return Window.partitionBy(F.xxhash64(*quoted(keys)), *quoted(keys)).orderBy(*(key.column() for key in order))
+    return [F.xxhash64(*quoted(keys)), *quoted(keys)]
+
+
+def window_over(keys: Sequence[str], order: Sequence[SortKey]) -> WindowSpec:
+    """The rows of each key in ``order``."""
+    return Window.partitionBy(*hashed_first(keys)).orderBy(*(key.column() for key in order))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from cupel.storage.scratch import materialize
 LOOKBACK_DAYS = (0, 1, 7, 14, 30, 90)
 
 _DELIVERY = ["dataset", "batch_no"]
+# Every incremental dataset ends with its updated_at.
+_UPDATED_AT_CELL = -1
 
 
 def watermark_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -72,17 +76,19 @@ def merge_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``null_keys`` match nothing, and ``superseded`` rows lost to a later row of the same delivery.
     """
+    merged = _merged_rows(open_shop(spark, data_dir))
     return (
-        _merged_rows(open_shop(spark, data_dir))
+        merged.withColumns({f"{side}_at": F.element_at(side, _UPDATED_AT_CELL) for side in ("new", "old")})
+        .withColumn("is_older", read_time("new_at") < read_time("old_at"))
         .groupBy(_DELIVERY)
         .agg(
             F.sum("copies").alias("source_rows"),
             F.expr("sum(if(id IS NULL, copies, 0)) AS null_keys"),
             F.expr("sum(if(id IS NULL, 0, copies - 1)) AS superseded"),
             F.expr("count(id) FILTER (WHERE old IS NULL) AS inserted"),
-            F.expr("count(id) FILTER (WHERE new.cells != old.cells) AS updated"),
-            F.expr("count(id) FILTER (WHERE new.cells = old.cells) AS unchanged"),
-            F.expr("count(id) FILTER (WHERE new.updated_at < old.updated_at) AS stale_updates"),
+            F.expr("count(id) FILTER (WHERE new != old) AS updated"),
+            F.expr("count(id) FILTER (WHERE new = old) AS unchanged"),
+            F.expr("count(id) FILTER (WHERE is_older) AS stale_updates"),
         )
     )
 
@@ -94,8 +100,8 @@ def merge_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     updates = _merged_rows(open_shop(spark, data_dir)).where("id IS NOT NULL AND old IS NOT NULL")
     changed_cells = (
-        updates.select("dataset", "old", F.posexplode("new.cells").alias("cell_no", "after"))
-        .withColumn("before", F.get("old.cells", "cell_no"))
+        updates.select("dataset", "old", F.posexplode("new").alias("cell_no", "after"))
+        .withColumn("before", F.get("old", "cell_no"))
         .where("before IS DISTINCT FROM after")
     )
     counts = changed_cells.groupBy("dataset", "cell_no").agg(
@@ -127,19 +133,25 @@ def _delivery_marks(times: DataFrame) -> DataFrame:
 
 
 def _merged_rows(shop: Shop) -> DataFrame:
-    """Per later delivery and ``id``: its ``copies``, the ``new`` row that counts and the ``old`` one it meets."""
+    """Per later delivery and ``id``: its ``copies``, the ``new`` cells that count and the ``old`` ones they meet.
 
-    def states(dataset: str) -> DataFrame:
-        own_id, *others = SOURCE_COLUMNS[dataset]
-        state = F.struct(F.array(others).alias("cells"), read_time("updated_at").alias("updated_at"))
-        rows = shop.changes(dataset).select(F.lit(dataset), own_id, *ARRIVAL, state)
-        return rows.toDF("dataset", "id", *ARRIVAL, "state")
+    The first extract, which is far larger than the deliveries, is shuffled only once.
+    """
 
+    def cells(read: Callable[[str], DataFrame]) -> DataFrame:
+        columns = {dataset: SOURCE_COLUMNS[dataset] for dataset in UPDATE_TABLES}
+        return union_all(
+            read(dataset).select(own_id, F.lit(dataset), *ARRIVAL, F.array(others)).toDF(*key, *ARRIVAL, "cells")
+            for dataset, (own_id, *others) in columns.items()
+        )
+
+    key, last_cells = ["id", "dataset"], F.max_by("cells", "row_id")
+    extract = cells(shop.first_batch).groupBy(key).agg(last_cells.alias("first"))
     # Reduced to one row per id and delivery first, so the window holds no more rows than there are deliveries.
-    return (
-        union_all(map(states, UPDATE_TABLES))
-        .groupBy("id", *_DELIVERY)
-        .agg(F.count("*").alias("copies"), F.max_by("state", "row_id").alias("new"))
-        .withColumn("old", F.lag("new").over(Window.partitionBy("id", "dataset").orderBy("batch_no")))
-        .where("batch_no > 0")
+    delivered = (
+        cells(shop.updates)
+        .groupBy(*key, "batch_no")
+        .agg(F.count("*").alias("copies"), last_cells.alias("new"))
+        .withColumn("previous", F.lag("new").over(Window.partitionBy(key).orderBy("batch_no")))
     )
+    return delivered.join(extract, key, "left").withColumn("old", F.coalesce("previous", "first"))

@@ -17,11 +17,10 @@ from cupel.shop.model import DATASETS, SOURCE_COLUMNS
 from cupel.shop.tables import CONFIGS, Shop, open_shop
 from cupel.storage.lakehouse import Lakehouse
 from cupel.storage.monthly import MonthlyTable
+from cupel.storage.run_log import new_run_id
 
-FIRST_RUN = "run-1"
 
-
-def refine_extracts(shop: Shop, lake: Lakehouse, datasets: Sequence[str], run_id: str = FIRST_RUN) -> RunResult:
+def refine_extracts(shop: Shop, lake: Lakehouse, datasets: Sequence[str], run_id: str | None = None) -> RunResult:
     """Run the Silver stage on Parquet extracts, which serve as Bronze where they lie."""
     for name in datasets:
         lake.table("bronze", name).attach(shop.location(f"raw_{name}"), shop.raw(name).schema)
@@ -33,10 +32,15 @@ def silver_stage(spark: SparkSession, data_dir: str, lake_dir: str | None = None
     return refine_extracts(Shop(spark, data_dir), Lakehouse(spark, lake_dir), DATASETS).reports["silver"]
 
 
-def quarantine_records(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Refine all five datasets and list every rejected row with all the reasons that it failed."""
+def quarantine_records(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, run_id: str = "run-1"
+) -> DataFrame:
+    """Refine all five datasets and list every rejected row with all the reasons that it failed.
+
+    Running this again under the same ``run_id`` replaces that run's rows in the quarantine's history.
+    """
     lake = Lakehouse(spark, lake_dir)
-    refine_extracts(Shop(spark, data_dir), lake, DATASETS)
+    refine_extracts(Shop(spark, data_dir), lake, DATASETS, run_id)
 
     def rejected(dataset: str) -> DataFrame:
         stored = lake.table("quarantine", dataset).read()
@@ -130,5 +134,5 @@ def partitioned_orders_write(spark: SparkSession, data_dir: str, lake_dir: str |
 
 
 def _refined(shop: Shop, lake: Lakehouse, config: DatasetConfig) -> DataFrame:
-    refine(lake, config, shop.raw(config.name), FIRST_RUN)
+    refine(lake, config, shop.raw(config.name), new_run_id())
     return lake.table("silver", config.name).read().select(*SOURCE_COLUMNS[config.name], "row_id")

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from cupel.config import DatasetConfig, Source
 from cupel.functions import asc, read_decimal, read_time
-from cupel.jobs.refining import FIRST_RUN
 from cupel.operators.inference import draft_configs, infer_column_types
 from cupel.operators.ordering import Neighbours, with_neighbours
 from cupel.plans.self_service import refresh_from_uploads
 from cupel.shop.tables import open_shop
 from cupel.sources.uploads import cell, csv_header, split_records, with_format
 from cupel.storage.lakehouse import Lakehouse
+from cupel.storage.run_log import new_run_id
 
 TRANSACTIONS = DatasetConfig(
     name="transactions",
@@ -99,7 +99,7 @@ def propose_dataset_config(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_upload_run(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Refresh every self-service dataset from its newest upload, and report the outcome of each."""
     uploads = open_shop(spark, data_dir).uploads()
-    outcomes = refresh_from_uploads(Lakehouse(spark, lake_dir), uploads, TRANSACTIONS, FIRST_RUN)
+    outcomes = refresh_from_uploads(Lakehouse(spark, lake_dir), uploads, TRANSACTIONS, new_run_id())
     return outcomes.drop("business_rule_failures")
 
 

@@ -36,9 +36,9 @@ def clean(rows: DataFrame, config: DatasetConfig, leave: Collection[str] = ()) -
     return typed.withColumns({name: F.lower(quote(name)) for name in lowercased}) if lowercased else typed
 
 
-def filter_cleaned(rows: DataFrame, condition: Column) -> DataFrame:
-    """The rows that meet a condition on cast columns.
+def filter_parsed(rows: DataFrame, condition: Column) -> DataFrame:
+    """The rows that meet a condition on columns that were parsed from text.
 
-    Catalyst would push a plain filter below the casts and so parse every value twice. It leaves a generator in place.
+    Catalyst would push a plain filter below the parsing, and so parse every value twice. A generator stays in place.
     """
     return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")

@@ -35,13 +35,14 @@ def mark_first(
 ) -> DataFrame:
     """Keep all rows and add the flag ``name``: is this the first row of its key in ``order``?
 
-    The ``row_id`` columns identify a row. A key that occurs in the ``earlier`` rows has no first row here.
+    The ``row_id`` columns identify a row. ``earlier`` holds the first rows of earlier batches, one per key.
+    A key that occurs there has no first row here.
     """
     hot = find_hot_keys(rows, keys)
     if earlier is None:
         return _mark_first(rows, hot, order, row_id, name)
     # Each earlier key competes as one extra row that always comes first.
-    seen = narrow_to_batch(earlier.select(quoted(keys)), rows, keys).distinct().withColumn("_seen", F.lit(True))
+    seen = narrow_to_batch(earlier.select(quoted(keys)), rows, keys).withColumn("_seen", F.lit(True))
     contenders = rows.unionByName(seen, allowMissingColumns=True)
     return _mark_first(contenders, hot, [*desc("_seen"), *order], row_id, name).where("_seen IS NULL").drop("_seen")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions import any_of, asc, column, desc, has_null, is_blank, quoted
-from cupel.operators.cleaning import filter_cleaned
+from cupel.operators.cleaning import filter_parsed
 from cupel.operators.dedupe import first_per_key
 from cupel.operators.ordering import Neighbours, Scan, along_keys, with_neighbours
 
@@ -38,7 +38,7 @@ class Tracking:
 
     def usable(self, changes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The changes that have a key and a time, with only the needed columns and those to ``keep``."""
-        dated = filter_cleaned(self.keyed(changes), ~has_null([self.changed_at]))
+        dated = filter_parsed(self.keyed(changes), ~has_null([self.changed_at]))
         return dated.select(quoted(dict.fromkeys([*self.columns, *keep])))
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions import MONEY, non_blank, read_time
+from cupel.functions import MONEY, hashed_first, non_blank, read_time
 from cupel.functions.casts import DATE_PATTERN, NUMBER_PATTERN
+from cupel.operators.cleaning import filter_parsed
+from cupel.storage.scratch import materialize
 
 # A drafted config expects dirt: these shares of the records or values are enough.
 REQUIRED_SHARE = 0.9
@@ -42,10 +44,12 @@ def draft_configs(records: DataFrame) -> DataFrame:
     and go, so one that the source lacks keeps its cast for the day it returns, but nothing depends on it.
     ``config`` is the whole draft as JSON, which ``load_configs`` reads like any YAML.
     """
-    evidence = (
-        records.where("NOT is_bad")
-        .groupBy("dataset_name", "column_names", "cell_values", "is_bad")
+    record = ["dataset_name", "column_names", "cell_values", "is_bad"]
+    evidence = materialize(
+        filter_parsed(records, ~F.col("is_bad"))
+        .groupBy(hashed_first(record))
         .agg(F.max(F.struct("uploaded_at", "file_id", "file_name", "file_format")).alias("file"))
+        .select(*record, "file")
     )
     datasets = evidence.groupBy("dataset_name").agg(F.count("*").alias("records"), F.max("file").alias("source"))
     columns = _judge(_column_evidence(evidence).join(datasets, "dataset_name"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions import SortKey, asc, column, constant, quote, quoted, window_over
-from cupel.operators.skew import find_hot_keys, lookup
+from cupel.operators.skew import find_hot_keys, lookup, shuffle_partitions
 from cupel.storage.scratch import materialize
 
 # The low 33 bits of monotonically_increasing_id count the rows of a partition.
@@ -111,7 +111,8 @@ def _scan_in_slices(rows: DataFrame, wanted: Neighbours) -> DataFrame:
     sliced = _sorted_slices(rows, [*asc(*wanted.keys), *wanted.order]).withColumn("_key", F.struct(quoted(wanted.keys)))
     # Sorted slices meet at one key at most, so this has one row per slice plus one per hot key.
     carried = F.broadcast(_carried_into_slices(sliced, wanted))
-    scanned = _scan_whole_keys(sliced, wanted, within=["_slice"]).join(carried, ["_key", "_slice"])
+    one_task_each = sliced.repartitionById(shuffle_partitions(rows), "_slice")
+    scanned = _scan_whole_keys(one_task_each, wanted, within=["_slice"]).join(carried, ["_key", "_slice"])
 
     completed = {name: F.coalesce(quote(name), scanned["_carried"][name]) for name in [*wanted.before, *wanted.after]}
     if wanted.number:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cupel.functions import constant, non_blank, parse_type, quote, quoted, tolerant_cast
 from cupel.operators.cleaning import trim_text
 from cupel.operators.schemas import union_all
-from cupel.operators.skew import lookup, spread
+from cupel.operators.skew import lookup, measured, spread
 from cupel.sources.literals import literal_table
 
 Sources = Mapping[str, DataFrame]
@@ -121,31 +121,32 @@ def compare_repeated_keys(sources: Sources, keys: Mapping[str, str], position: s
 
     Repeated keys are found on the key column alone. Only their rows are compared in full.
     """
+    names = {dataset: [name for name in rows.columns if name != position] for dataset, rows in sources.items()}
     records = union_all(
         _as_records(dataset, trim_text(rows), position, non_blank(keys[dataset]).alias("record_key"))
         for dataset, rows in sources.items()
     ).where("record_key IS NOT NULL")
-    key = ["dataset", "record_key"]
-    repeated = records.groupBy(key).count().where("count > 1")
+    key = ["record_key", "dataset"]
+    repeated = measured(records.groupBy(key).count().where("count > 1").select(key))
     versions = (
         lookup(records, repeated, key, spread_by=[position], how="inner")
-        .groupBy(*key, "column_names", "cell_values")
+        .groupBy(*key, "cell_values")
         .agg(F.count("*").alias("copies"), F.min(quote(position)).alias("first_position"))
     )
+    column_names = F.get(constant([names], "array<map<string, array<string>>>"), 0)[F.col("dataset")]
 
     def name_if_it_varies(index: int) -> Column:
         # A one-element slice makes null a value like any other for min and max.
         cell = F.slice("cell_values", index + 1, 1)
-        return F.when(F.min(cell) != F.max(cell), F.get("column_names", index))
+        return F.when(F.min(cell) != F.max(cell), F.get(column_names, index))
 
-    most_columns = max(len(rows.columns) - 1 for rows in sources.values())
-    summaries = versions.groupBy(*key, "column_names").agg(
+    differing = map(name_if_it_varies, range(max(map(len, names.values()))))
+    return versions.groupBy("dataset", "record_key").agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("versions"),
-        F.concat_ws(",", *map(name_if_it_varies, range(most_columns))).alias("differing_columns"),
+        F.concat_ws(",", *differing).alias("differing_columns"),
         F.min("first_position").alias(f"first_{position}"),
     )
-    return summaries.drop("column_names")
 
 
 def _as_records(dataset: str, rows: DataFrame, position: str, *extra: Column) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions import SortKey, constant, quoted
+from cupel.functions import SortKey, quoted
 from cupel.operators.ordering import with_position
 from cupel.sources.literals import literal_table
 
@@ -108,16 +108,17 @@ def _with_point(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
 def _band(size: int, count: int) -> Column:
     """The band of ``_position``, from 0. As with ``ntile``, the first bands take the spare rows."""
     ends = [band * (size // count) + min(band, size % count) for band in range(1, count)]
-    return F.array_size(F.filter(constant(ends, "array<bigint>"), lambda end: end < F.col("_position")))
+    return F.expr(" + ".join(["0", *(f"int(_position > {end})" for end in ends)]))
 
 
 def _distances(centres: list[Point]) -> Column:
     """The squared distance from ``_point`` to each centre."""
-    point, axes = F.col("_point"), range(len(centres[0]))
-    return F.transform(
-        constant(centres, "array<array<double>>"),
-        lambda centre: sum(F.pow(F.get(point, axis) - F.get(centre, axis), 2) for axis in axes),
-    )
+
+    def distance(centre: Point) -> Column:
+        gaps = (f"(_point[{axis}] - double('{coordinate}'))" for axis, coordinate in enumerate(centre))
+        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+
+    return F.array(*map(distance, centres))
 
 
 def _nearest(distances: str) -> Column:

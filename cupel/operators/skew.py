@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions import constant, quoted
+from cupel.storage.scratch import materialize
 
 # A key is hot once it would fill half of a shuffle partition by itself, unless it has so few rows
 # that no task would notice.
@@ -41,6 +42,16 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= threshold
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """A result that is usually far smaller than its input, stored so that size checks see its own size."""
+    return rows if is_small(rows) else materialize(rows)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session shuffles ``rows``."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out to all cores ahead of costly work, if the input is too small for Spark to split it."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -82,7 +93,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """
     if is_small(rows):
         return HotKeys(keys, {})
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows)
     share = min(1.0, max(_MIN_SAMPLE_SHARE, _SAMPLE_BYTES / max(input_bytes(rows), 1)))
     counts = rows.select(F.xxhash64(*quoted(keys)).alias("hash")).sample(share, seed=1).rollup("hash").count()
     largest = dict(counts.orderBy(F.desc("count"), "hash").take(2 * partitions + 1))

@@ -26,15 +26,16 @@ from pyspark.sql.types import DataType, StringType, StructType, TimestampType
 from cupel.config import BREAKING_COMPARISONS, DatasetConfig, QualityRule
 from cupel.errors import ConfigError
 from cupel.functions import SortKey, any_of, asc, column, desc, is_blank, quote
-from cupel.operators.cleaning import filter_cleaned
+from cupel.operators.cleaning import filter_parsed
 from cupel.operators.dedupe import first_per_key, mark_first
 from cupel.operators.lineage import ARRIVAL_NO
 
 FAILED_RULE = "failed_rule"
 IS_SOUND = "is_sound"
 
-# SQL conditions on an evaluated row. The last three can hold together.
+# SQL conditions on an evaluated row. Several can hold together.
 IS_INVALID = "failed_rule != ''"
+REPEATS_KEY = "failed_rule LIKE 'duplicate_primary%' OR failed_rule LIKE '%;duplicate_primary%'"
 IS_DUPLICATE = "failed_rule LIKE 'duplicate%' OR failed_rule LIKE '%;duplicate%'"
 LACKS_VALUE = "failed_rule LIKE 'required%' OR failed_rule LIKE 'primary%'"
 BREAKS_RULE = "failed_rule LIKE 'business%' OR failed_rule LIKE '%;business%'"
@@ -62,7 +63,8 @@ def evaluate(
 ) -> DataFrame:
     """All rows with their ``failed_rule``.
 
-    Rows that differ in ``within`` are never duplicates. Rows whose key occurs in ``earlier`` always are.
+    Rows that differ in ``within`` are never duplicates. Rows whose key is among the distinct keys in
+    ``earlier`` always are.
     """
     config.check_columns(rows.columns, config.checked_columns)
     schema, duplicate_check = rows.schema, []
@@ -97,7 +99,7 @@ def soundness(schema: StructType, config: DatasetConfig) -> Column:
 def sound_rows(rows: DataFrame, config: DatasetConfig) -> DataFrame:
     """The sound rows, repeats included."""
     config.check_columns(rows.columns, config.checked_columns)
-    return filter_cleaned(rows, soundness(rows.schema, config))
+    return filter_parsed(rows, soundness(rows.schema, config))
 
 
 def first_rows(rows: DataFrame, config: DatasetConfig) -> DataFrame:

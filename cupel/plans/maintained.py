@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.functions import column, constant, desc, quote, quoted
+from cupel.functions import column, constant, desc, hashed_first, quote, quoted
 from cupel.operators.history import Tracking, type2_history
 from cupel.operators.merge import DELIVERY_NO, AddUp, BestWins, ReplaceGroups
 from cupel.operators.schemas import union_all
@@ -40,7 +40,8 @@ class CurrentRows:
         """Merge changes. A delivery's rejected rows replace any that it left under the same ``label`` before."""
         for table in (self.table, self.rejects):
             table.create(changes.schema)
-        piece_no = 2 * _delivery_no(by).cast("bigint") + F.when(self.is_rejected, 0).otherwise(1)
+        delivery_no = column(by).cast("bigint") if by else F.lit(0)
+        piece_no = 2 * delivery_no + F.when(self.is_rejected, 0).otherwise(1)
         for piece, part in self.table.stage_each(changes, piece_no).items():
             number, is_accepted = divmod(piece, 2)
             if is_accepted:
@@ -133,7 +134,7 @@ class Totals:
         best_rows = [F.max(F.when(delivery_no.eqNullSafe(number), row)) for number in (None, *backlog)]
         return (
             incoming.unionByName(stored, allowMissingColumns=True)
-            .groupBy(F.xxhash64(*quoted(self.keys)), *quoted(self.keys))
+            .groupBy(hashed_first(self.keys))
             .agg(F.array(*best_rows).alias("_best"))
             .select("_best", F.posexplode(F.slice("_best", 2, len(backlog))).alias("_index", "_new"))
             .where("_new IS NOT NULL")
@@ -166,10 +167,6 @@ class Totals:
             self.totals.merge(part, AddUp([self.group]), label=part.folder.name)
 
 
-def _delivery_no(by: str | None) -> Column:
-    return column(by) if by else F.lit(0)
-
-
 def _stage_backlogs(table: Table, changes: DataFrame, by: str | None) -> Iterator[dict[int, Part]]:
     """Stage all deliveries, and hand them out in order, as many at a time as one pass takes."""
     parts = table.stage_each(changes, column(by)) if by else {0: table.stage(changes)}

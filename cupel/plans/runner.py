@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 import time
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
@@ -20,7 +19,7 @@ from cupel.plans.gold import run_gold
 from cupel.plans.silver import run_silver
 from cupel.shop.model import SHOP_CONFIG, SHOP_STAR
 from cupel.storage.lakehouse import Lakehouse
-from cupel.storage.run_log import FAILED, MAX_RETRIES, STAGES, SUCCESS, Attempt, RunLog
+from cupel.storage.run_log import FAILED, MAX_RETRIES, STAGES, SUCCESS, Attempt, RunLog, new_run_id
 
 logger = logging.getLogger(__name__)
 
@@ -60,7 +59,7 @@ def run(
     """
     check_choice("stage", stage, (*STAGES, ALL_STAGES))
     check_choice("mode", mode, MODES)
-    run_id = run_id or str(uuid.uuid4())
+    run_id = run_id or new_run_id()
     stages = [stage] if stage != ALL_STAGES else [name for name in STAGES if mode == "demo" or name != "gold"]
     try:
         configs = _configs(stage, mode, config, source_dir, datasets)

@@ -15,6 +15,8 @@ def build_session(app_name: str = "cupel", settings: Mapping[str, str] | None =
         .config("spark.ui.enabled", "false")
         # Recording the Python call site of every column more than doubles the time to build a wide plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # ICU's case tables take each executor seconds to load. The JVM's own lower-casing covers all of Unicode too.
+        .config("spark.sql.icu.caseMappings.enabled", "false")
         .config(map=dict(settings or {}))
         .getOrCreate()
     )

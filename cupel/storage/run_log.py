@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import time
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -24,6 +25,11 @@ _SCHEMA = (
 )
 
 
+def new_run_id() -> str:
+    """An id that no other run has."""
+    return str(uuid.uuid4())
+
+
 @dataclass(frozen=True)
 class Attempt:
     """One try at one stage. ``attempt_no`` counts all attempts of the run from 1."""

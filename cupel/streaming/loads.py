@@ -14,7 +14,7 @@ from cupel.operators.cleaning import clean, trim_text
 from cupel.operators.lineage import with_run, with_source_file
 from cupel.operators.merge import BestWins
 from cupel.operators.schemas import union_all
-from cupel.operators.validation import evaluate
+from cupel.operators.validation import REPEATS_KEY, evaluate
 from cupel.plans.maintained import CurrentRows
 from cupel.plans.silver import stage_outcome
 from cupel.storage.lakehouse import Lakehouse
@@ -52,12 +52,18 @@ def start_validation(lake: Lakehouse, inbox: Inbox, config: DatasetConfig, run_i
     """
     _check_sequence(config)
     silver, quarantine = lake.table("silver", config.name), lake.table("quarantine", config.name)
-    competing = [silver] if config.deduplication.scope == "valid_only" else [silver, quarantine]
+
+    def earlier_keys(label: str) -> DataFrame | None:
+        """Each key once, from the row that brought it first."""
+        if not silver.exists():
+            return None
+        first_rows = [silver.read(without=label)]
+        if config.deduplication.scope == "all":
+            first_rows.append(quarantine.read(without=label).where(f"NOT ({REPEATS_KEY})"))
+        return union_all(rows.select(quoted(config.primary_key)) for rows in first_rows)
 
     def route(batch: DataFrame, label: str) -> None:
-        keys = quoted(config.primary_key)
-        stored = [table.read(without=label).select(keys) for table in competing if table.exists()]
-        evaluated = evaluate(clean(batch, config), config, earlier=union_all(stored) if stored else None)
+        evaluated = evaluate(clean(batch, config), config, earlier=earlier_keys(label))
         valid, rejected = stage_outcome(lake, config.name, evaluated, run_id)
         quarantine.append(rejected, label)
         silver.append(valid, label)

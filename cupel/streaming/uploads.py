@@ -15,6 +15,7 @@ from cupel.storage.lakehouse import Lakehouse
 from cupel.streaming.inbox import Inbox
 
 _SAME_DELIVERY = ["dataset_name", "file_format", "digest"]
+_IS_LOADED = "outcome = 'loaded'"
 
 
 class UploadIngestion:
@@ -38,12 +39,12 @@ class UploadIngestion:
         """Ingest one batch. Repeating it under the same label changes nothing."""
         files = with_format(uploads)
         digests = files.select("file_id", "dataset_name", "file_format", F.sha2("file_text", 256).alias("digest"))
-        earlier = self.ledger.read(without=label) if self.ledger.exists() else None
+        earlier = self.ledger.read(without=label).where(_IS_LOADED) if self.ledger.exists() else None
         marked = mark_first(digests, _SAME_DELIVERY, asc("file_id"), ["file_id"], "is_new", earlier=earlier)
         outcome = F.when(F.isnull("file_format"), "rejected").when(F.col("is_new"), "loaded").otherwise("repeated")
         entries = self.ledger.stage(marked.withColumn("outcome", outcome).drop("is_new"))
 
-        loaded = files.join(entries.read().where("outcome = 'loaded'"), "file_id", "left_semi")
+        loaded = files.join(entries.read().where(_IS_LOADED), "file_id", "left_semi")
         records = with_run(split_records(loaded.withColumnRenamed("file_name", SOURCE_FILE)), run_id)
         good, bad = self.records.stage_split(records, F.col("is_bad"), self.bad_records)
         self.records.append(good.without("is_bad", "record_text"), label)
