@@ -1,7 +1,8 @@
 """Dataset configs: where a dataset comes from, and how to clean, check and load it.
 
 A config file is YAML in one of three layouts: a registry under ``datasets``, one flat definition
-with ``dataset_name``, or one definition with ``dataset: {name: ...}``. The README lists every field.
+with ``dataset_name``, or one definition with ``dataset: {name: ...}``. Every field is explained
+in ``docs/configuration.md``.
 """
 
 from __future__ import annotations
@@ -130,6 +131,13 @@ def check_choice(setting: str, value: object, choices: Iterable[str]) -> None:
         raise ConfigError(f"unsupported {setting} '{value}'; choose from {', '.join(choices)}")
 
 
+def as_mapping(value: Any, what: str) -> Mapping[str, Any]:
+    """A section of a YAML document. One that is absent or null is empty."""
+    if value is not None and not isinstance(value, Mapping):
+        raise ConfigError(f"{what} must be a mapping")
+    return value or {}
+
+
 def read_yaml(path: str | Path) -> dict[str, Any]:
     """The mapping in a YAML file."""
     try:
@@ -157,7 +165,7 @@ def load_configs(
     configs = {}
     for name, definition in definitions.items():
         try:
-            configs[str(name)] = _parse_dataset(str(name), _mapping(definition, "a dataset"), source_dir)
+            configs[str(name)] = _parse_dataset(str(name), as_mapping(definition, "a dataset"), source_dir)
         except ConfigError as error:
             raise ConfigError(f"Dataset '{name}': {error}") from None
     return configs
@@ -172,7 +180,7 @@ def select_datasets(configs: Mapping[str, DatasetConfig], names: Sequence[str] |
 
 def _parse_dataset(name: str, definition: Mapping[str, Any], source_dir: str | None) -> DatasetConfig:
     def section(key: str) -> Mapping[str, Any]:
-        return _mapping(definition.get(key), key)
+        return as_mapping(definition.get(key), key)
 
     if "required_columns" not in definition:
         raise ConfigError("required_columns is missing; an empty list requires nothing")
@@ -214,22 +222,16 @@ def _parse_source(source: Mapping[str, Any], source_dir: str | None) -> Source:
         infer_schema=bool(source.get("infer_schema")),
         multiline=source.get("multiline"),
         deliveries=bool(source.get("deliveries")),
-        options=dict(_mapping(source.get("options"), "source.options")),
+        options=dict(as_mapping(source.get("options"), "source.options")),
     )
 
 
 def _parse_rule(rule: Any) -> QualityRule:
     what = "a quality rule"
-    name, column, operator, value = _required(_mapping(rule, what), what, "name", "column", "operator", "value")
+    name, column, operator, value = _required(as_mapping(rule, what), what, "name", "column", "operator", "value")
     return QualityRule(str(name), str(column), str(operator), value)
 
 
-def _mapping(value: Any, what: str) -> Mapping[str, Any]:
-    if value is not None and not isinstance(value, Mapping):
-        raise ConfigError(f"{what} must be a mapping")
-    return value or {}
-
-
 def _required(section: Mapping[str, Any], what: str, *keys: str) -> list[Any]:
     if absent := [key for key in keys if section.get(key) is None]:
         raise ConfigError(f"{what} is missing {', '.join(absent)}")

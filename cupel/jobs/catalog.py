@@ -18,6 +18,17 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     return {
         name: function
         for module in map(importlib.import_module, names)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        for name, function in inspect.getmembers(module, _is_job)
+        if function.__module__ == module.__name__
     }
+
+
+def summary_of(job: Callable[..., DataFrame]) -> str:
+    """What a job does, in one line."""
+    return inspect.getdoc(job).splitlines()[0]
+
+
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]

@@ -10,9 +10,9 @@ from cupel.config import Source
 from cupel.operators.schemas import union_all
 from cupel.shop.demo_changes import CHANGING_DATASETS, change_batch
 from cupel.shop.demo_data import DemoSpec, write_demo_sources
-from cupel.shop.model import SOURCE_COLUMNS
+from cupel.shop.model import OWN_IDS
 from cupel.shop.tables import open_shop, text_schema
-from cupel.sources.files import read_source, write_csv
+from cupel.sources.files import check_unused, read_source, write_csv
 from cupel.storage.scratch import scratch_folder
 
 
@@ -33,9 +33,11 @@ def generate_change_batch(
     A Bronze run with ``output_dir`` as its source folder merges the delivery.
     """
     shop, folder = open_shop(spark, data_dir), output_dir or scratch_folder(spark, "changes").path
+    sources = {name: Source(f"{folder}/{name}.csv", "csv", text_schema(name)) for name in CHANGING_DATASETS}
+    check_unused(spark, (source.path for source in sources.values()))
 
     def write(dataset: str) -> DataFrame:
-        key, source = SOURCE_COLUMNS[dataset][0], Source(f"{folder}/{dataset}.csv", "csv", text_schema(dataset))
+        key, source = OWN_IDS[dataset], sources[dataset]
         write_csv(change_batch(shop, dataset, seed=seed), source.path)
         taken = shop.raw(dataset).select(F.trim(key).alias(key), F.lit(True).alias("is_taken")).distinct()
         written = read_source(spark, source).join(taken, key, "left")

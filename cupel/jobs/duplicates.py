@@ -9,7 +9,7 @@ from cupel.functions import asc, desc
 from cupel.operators.components import cluster_by_shared_values
 from cupel.operators.dedupe import count_copies, map_to_survivors
 from cupel.operators.profiling import compare_repeated_keys
-from cupel.shop.model import DATASETS, SOURCE_COLUMNS
+from cupel.shop.model import DATASETS, OWN_IDS, SOURCE_COLUMNS
 from cupel.shop.tables import CONFIGS, open_shop
 from cupel.storage.scratch import materialize
 
@@ -33,8 +33,7 @@ def dedupe_customers_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every repeated id, tell harmless copies from conflicts and name the columns that disagree."""
     shop = open_shop(spark, data_dir)
-    own_ids = {name: columns[0] for name, columns in SOURCE_COLUMNS.items()}
-    return compare_repeated_keys({name: shop.raw(name) for name in DATASETS}, own_ids, "row_id")
+    return compare_repeated_keys({name: shop.raw(name) for name in DATASETS}, OWN_IDS, "row_id")
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

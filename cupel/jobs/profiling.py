@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.functions import MONEY
-from cupel.operators.profiling import Sources, count_cast_failures, preview, profile_columns, rank_key_candidates
+from cupel.operators.profiling import (
+    Sources,
+    count_cast_failures,
+    find_references,
+    preview,
+    profile_columns,
+    rank_key_candidates,
+)
 from cupel.operators.sketches import estimate_distinct, estimate_hot_values, estimate_quantiles
-from cupel.shop.model import DATASETS, FOREIGN_KEYS
+from cupel.shop.model import DATASETS, FOREIGN_KEYS, OWN_IDS
 from cupel.shop.tables import CONFIGS, open_shop
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -34,6 +41,14 @@ def key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_key_candidates(_text_columns(spark, data_dir))
 
 
+def reference_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the source columns whose values are ids of a dataset, to choose the lookups of a star schema.
+
+    A ``matched_share`` just below 1 marks a foreign key with some orphans, and a small one a coincidence.
+    """
+    return find_references(_text_columns(spark, data_dir), OWN_IDS)
+
+
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each configured cast, how many values convert and how many would silently become null."""
     casts = {name: config.type_casts for name, config in CONFIGS.items()}

@@ -2,17 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cupel.config import DatasetConfig
 from cupel.functions import is_blank, utc_month
 from cupel.jobs.revenue import customer_totals
+from cupel.operators.cleaning import clean
 from cupel.operators.schemas import union_all
 from cupel.operators.skew import lookup
-from cupel.operators.validation import BREAKS_RULE, IS_DUPLICATE, LACKS_VALUE, evaluate, quality_counts, soundness
-from cupel.shop.model import ARRIVAL, DATASETS, SOURCE_COLUMNS
+from cupel.operators.validation import (
+    BREAKS_RULE,
+    IS_DUPLICATE,
+    LACKS_VALUE,
+    changed_outcomes,
+    evaluate,
+    quality_counts,
+    soundness,
+)
+from cupel.shop.model import ARRIVAL, DATASETS, OWN_IDS, SOURCE_COLUMNS
 from cupel.shop.tables import CONFIGS, UPDATE_TABLES, Shop, open_shop
 
+# The configs that allow some blank values, changed so that they allow none.
+STRICT_CONFIGS = tuple(
+    replace(config, required_columns=SOURCE_COLUMNS[name])
+    for name, config in CONFIGS.items()
+    if config.required_columns != SOURCE_COLUMNS[name]
+)
+
 
 def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset and check: the rows that fail it, those that fail it alone, and its share of all rows."""
@@ -36,6 +56,24 @@ def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def config_change_impact(
+    spark: SparkSession, data_dir: str, proposed: Iterable[DatasetConfig] = STRICT_CONFIGS
+) -> DataFrame:
+    """Try changed configs without storing anything: how many rows would enter or leave quarantine, and why?
+
+    An empty ``failed_before`` or ``failed_after`` stands for Silver. By default, every column is required.
+    """
+    shop = open_shop(spark, data_dir)
+
+    def impact(config: DatasetConfig) -> DataFrame:
+        ordered = replace(config, sequence_columns=CONFIGS[config.name].sequence_columns)
+        after = evaluate(clean(shop.raw(config.name), ordered), ordered)
+        changes = changed_outcomes(shop.evaluated(config.name), after, "row_id")
+        return changes.select(F.lit(config.name).alias("dataset"), "*")
+
+    return union_all(map(impact, proposed))
+
+
 def batch_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate each later delivery on its own, and set its invalid rate beside that of the one before."""
     shop = open_shop(spark, data_dir)
@@ -86,7 +124,7 @@ def delivery_validity_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = open_shop(spark, data_dir)
 
     def checked(dataset: str) -> DataFrame:
-        rows = _checked_changes(shop, dataset).select(F.lit(dataset), SOURCE_COLUMNS[dataset][0], *ARRIVAL, "is_sound")
+        rows = _checked_changes(shop, dataset).select(F.lit(dataset), OWN_IDS[dataset], *ARRIVAL, "is_sound")
         return rows.toDF("dataset", "id", *ARRIVAL, "is_sound")
 
     shift = F.expr("""CASE
@@ -129,5 +167,5 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _checked_changes(shop: Shop, dataset: str) -> DataFrame:
     """The cleaned rows of all deliveries that have an id, with the flag ``is_sound``."""
-    rows = shop.cleaned_changes(dataset).where(~is_blank(SOURCE_COLUMNS[dataset][0]))
+    rows = shop.cleaned_changes(dataset).where(~is_blank(OWN_IDS[dataset]))
     return rows.withColumn("is_sound", soundness(rows.schema, CONFIGS[dataset]))

@@ -9,7 +9,7 @@ from cupel.functions import MONEY_TOTAL
 from cupel.operators.schemas import union_all
 from cupel.operators.skew import lookup
 from cupel.operators.validation import IS_SOUND, first_rows
-from cupel.shop.model import FOREIGN_KEYS, SOURCE_COLUMNS
+from cupel.shop.model import FOREIGN_KEYS, OWN_IDS
 from cupel.shop.tables import CONFIGS, open_shop
 
 
@@ -21,7 +21,7 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     parents = {name: first_rows(shop.cleaned(name), CONFIGS[name]) for name in parent_names}
 
     def references(dataset: str) -> DataFrame:
-        own_id, rows, cleaned = SOURCE_COLUMNS[dataset][0], shop.valid(dataset), shop.cleaned(dataset)
+        own_id, rows, cleaned = OWN_IDS[dataset], shop.valid(dataset), shop.cleaned(dataset)
         found = []
         for name, parent in FOREIGN_KEYS[dataset].items():
             fates = parents[parent].select(name, F.col(IS_SOUND).alias(f"{name}_is_valid"))

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from cupel.config import DatasetConfig
 from cupel.operators.lineage import RUN_ID
 from cupel.operators.schemas import union_all
+from cupel.plans.partitioning import monthly_table
 from cupel.plans.runner import RunResult, run
 from cupel.plans.silver import refine
-from cupel.shop.model import DATASETS, SOURCE_COLUMNS
+from cupel.shop.model import DATASETS, OWN_IDS, SOURCE_COLUMNS
 from cupel.shop.tables import CONFIGS, Shop, open_shop
 from cupel.storage.lakehouse import Lakehouse
-from cupel.storage.monthly import MonthlyTable
 from cupel.storage.run_log import new_run_id
 
 
@@ -44,7 +44,7 @@ def quarantine_records(
 
     def rejected(dataset: str) -> DataFrame:
         stored = lake.table("quarantine", dataset).read()
-        listed = stored.select(F.lit(dataset), "row_id", SOURCE_COLUMNS[dataset][0], "failed_rule", RUN_ID)
+        listed = stored.select(F.lit(dataset), "row_id", OWN_IDS[dataset], "failed_rule", RUN_ID)
         return listed.toDF("dataset", "row_id", "record_key", "failed_rule", "run_id")
 
     return union_all(map(rejected, DATASETS))
@@ -116,8 +116,7 @@ def user_parquet_run(spark: SparkSession, data_dir: str, lake_dir: str | None =
 def partitioned_orders_write(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store valid orders in one folder per month, refresh the latest month alone, and summarise each month."""
     orders = open_shop(spark, data_dir).valid("orders")
-    location = Lakehouse(spark, lake_dir).zone("silver") / "orders_by_month"
-    table = MonthlyTable(location, CONFIGS["orders"].partition_columns[0], "order_month")
+    table = monthly_table(Lakehouse(spark, lake_dir), CONFIGS["orders"], "order_month")
     table.replace_months(orders)
     if months := table.months():
         table.replace_months(orders.where(table.month == months[-1]))

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions import column, quote
-from cupel.sources.literals import literal_table
 
 MIN_DAYS = 14
 
@@ -19,13 +18,11 @@ def forecast_daily_totals(rows: DataFrame, date: str, amount: str, weeks: int) -
 
     The fit has a closed form: each weekday's line passes through that weekday's mean, and the common
     slope pools the weekdays' covariances. Days without rows add nothing to the sums, and their share of
-    the variance follows from the calendar. So one aggregation to seven rows is all the work there is.
+    the variance follows from the calendar. So one aggregation to a single row is all the work there is.
     """
-    seven_weekdays = Window.partitionBy()
-    fitted = (
-        _weekday_sums(rows.select(F.unix_date(quote(date)).alias("day"), column(amount).alias("amount")))
-        .withColumn("start_day", F.min("first_seen").over(seven_weekdays))
-        .withColumn("end_day", F.max("last_seen").over(seven_weekdays))
+    amounts = rows.select(F.unix_date(quote(date)).alias("day"), column(amount).alias("amount"))
+    weekdays = (
+        _weekday_sums(amounts)
         .where(F.expr("end_day - start_day + 1") >= MIN_DAYS)
         .selectExpr(
             "end_day",
@@ -37,23 +34,34 @@ def forecast_daily_totals(rows: DataFrame, date: str, amount: str, weeks: int) -
             "double(2 * moment - (first_day + last_day) * total) / 2 AS covariance",
             "7 * 7 * days * (days * days - 1) / 12 AS variance",
         )
-        .withColumn("slope", F.sum("covariance").over(seven_weekdays) / F.sum("variance").over(seven_weekdays))
     )
-    last_day = F.col("last_day")
-    return fitted.withColumn("day", F.explode(F.sequence(last_day + 7, last_day + 7 * weeks, F.lit(7)))).selectExpr(
-        "date_from_unix_date(day) AS forecast_date",
-        "day - end_day AS days_ahead",
-        "mean_total + slope * (day - mean_day) AS prediction",
+    fit = weekdays.agg(
+        F.expr("sum(covariance) / sum(variance) AS slope"),
+        F.collect_list(F.struct("end_day", "last_day", "mean_day", "mean_total")).alias("seven_weekdays"),
+    )
+    coming_days = F.expr(f"sequence(last_day + 7, last_day + {7 * weeks}, 7)")
+    return (
+        fit.select("slope", F.inline("seven_weekdays"))
+        .withColumn("day", F.explode(coming_days))
+        .selectExpr(
+            "date_from_unix_date(day) AS forecast_date",
+            "day - end_day AS days_ahead",
+            "mean_total + slope * (day - mean_day) AS prediction",
+        )
     )
 
 
 def _weekday_sums(amounts: DataFrame) -> DataFrame:
-    """Exactly seven rows, with the sums that the fit needs and the first and last day that has rows."""
-    sums = amounts.groupBy(F.pmod("day", 7).alias("weekday")).agg(
-        F.sum("amount").alias("total"),
-        F.expr("sum(day * amount) AS moment"),
-        F.min("day").alias("first_seen"),
-        F.max("day").alias("last_seen"),
+    """Exactly seven rows, with the sums that the fit needs and the first and last of all days."""
+
+    def sums(weekday: int) -> Column:
+        return F.expr(f"""struct(
+            {weekday} AS weekday,
+            zeroifnull(sum(amount) FILTER (WHERE pmod(day, 7) = {weekday})) AS total,
+            zeroifnull(sum(day * amount) FILTER (WHERE pmod(day, 7) = {weekday})) AS moment
+        )""")
+
+    overall = amounts.agg(
+        F.min("day").alias("start_day"), F.max("day").alias("end_day"), F.array(*map(sums, range(7))).alias("sums")
     )
-    weekdays = literal_table(amounts.sparkSession, {"weekday": "int"}, [(day,) for day in range(7)])
-    return weekdays.join(sums, "weekday", "left").fillna(0, ["total", "moment"])
+    return overall.select("start_day", "end_day", F.inline("sums"))

@@ -7,8 +7,9 @@ shuffles serves all columns of all sources.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,12 +41,8 @@ def preview(sources: Sources, position: str, size: int = 20) -> DataFrame:
 
 def profile_columns(sources: Sources) -> DataFrame:
     """Per column: exact missing and distinct counts, the greatest length and the most frequent value."""
-    subjects, cells = [], []
-    for dataset, rows in sources.items():
-        cells.append(_stack(rows, [non_blank(name) for name in rows.columns], first_no=len(subjects)))
-        subjects += [(dataset, name) for name in rows.columns]
-
-    values = union_all(cells).groupBy("subject_no", "value").count()
+    subjects, cells = _all_cells(sources)
+    values = cells.groupBy("subject_no", "value").count()
     profiles = values.groupBy("subject_no").agg(
         F.sum("count").alias("row_count"),
         F.expr("sum(count) FILTER (WHERE value IS NULL) AS missing_count"),
@@ -92,6 +89,42 @@ def rank_key_candidates(sources: Sources) -> DataFrame:
     return named.withColumn("key_rank", F.row_number().over(best_first))
 
 
+def find_references(sources: Sources, keys: Mapping[str, str]) -> DataFrame:
+    """For each column that shares values with another column that is a source's key: how many, and what share.
+
+    Rather than joining every column to every key, one shuffle by value notes which columns hold each value.
+    """
+    subjects, cells = _all_cells(sources)
+    key_nos = {subjects.index(key): key[0] for key in keys.items()}
+    # One bit for each column, in as many 64-bit words as it takes.
+    words = [
+        F.expr(f"bit_or(if(subject_no DIV 64 = {word}, shiftleft(1L, subject_no % 64), 0))")
+        for word in range(math.ceil(len(subjects) / 64))
+    ]
+    holders = cells.where("value IS NOT NULL").groupBy("value").agg(F.array(*words).alias("bits"))
+    overlaps = (
+        holders.groupBy("bits")
+        .count()
+        .withColumn("subject_no", F.explode(F.sequence(F.lit(0), F.lit(len(subjects) - 1))))
+        .where("getbit(bits[int(subject_no DIV 64)], subject_no % 64) = 1")
+    )
+
+    def matches(key_no: int, parent: str) -> Column:
+        is_in_key = F.getbit(F.get("bits", key_no // 64), F.lit(key_no % 64)) == 1
+        shared = F.sum(F.when(is_in_key & (F.col("subject_no") != key_no), F.col("count")))
+        return F.struct(F.lit(parent).alias("parent"), shared.alias("matched_values"))
+
+    counts = overlaps.groupBy("subject_no").agg(
+        F.sum("count").alias("distinct_values"), F.array(*starmap(matches, key_nos.items())).alias("matches")
+    )
+    return (
+        _named(counts, subjects, ["dataset", "column_name"])
+        .select("dataset", "column_name", "distinct_values", F.inline("matches"))
+        .where("matched_values > 0")
+        .withColumn("matched_share", F.col("matched_values") / F.col("distinct_values"))
+    )
+
+
 def count_cast_failures(sources: Sources, casts: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """For each cast of each dataset: how many values are blank, convert, or would silently become null."""
 
@@ -149,16 +182,26 @@ def compare_repeated_keys(sources: Sources, keys: Mapping[str, str], position: s
     )
 
 
-def _as_records(dataset: str, rows: DataFrame, position: str, *extra: Column) -> DataFrame:
-    """Rows as the arrays ``column_names`` and ``cell_values``, so that different sources fit into one table."""
-    names = [name for name in rows.columns if name != position]
-    return rows.select(
-        F.lit(dataset).alias("dataset"),
-        quote(position),
-        constant(names, "array<string>").alias("column_names"),
+def as_cells(names: Sequence[str]) -> list[Column]:
+    """Columns as the arrays ``column_names`` and ``cell_values``, so that different sources fit into one table."""
+    return [
+        constant(list(names), "array<string>").alias("column_names"),
         F.array(*(F.call_function("string", name) for name in quoted(names))).alias("cell_values"),
-        *extra,
-    )
+    ]
+
+
+def _as_records(dataset: str, rows: DataFrame, position: str, *extra: Column) -> DataFrame:
+    cells = as_cells([name for name in rows.columns if name != position])
+    return rows.select(F.lit(dataset).alias("dataset"), quote(position), *cells, *extra)
+
+
+def _all_cells(sources: Sources) -> tuple[list[tuple[str, str]], DataFrame]:
+    """Every dataset and column in order, and each cell's ``value`` under its column's ``subject_no``."""
+    subjects, cells = [], []
+    for dataset, rows in sources.items():
+        cells.append(_stack(rows, [non_blank(name) for name in rows.columns], first_no=len(subjects)))
+        subjects += [(dataset, name) for name in rows.columns]
+    return subjects, union_all(cells)
 
 
 def _stack(rows: DataFrame, values: Sequence[Column], first_no: int) -> DataFrame:

@@ -89,6 +89,24 @@ def quality_counts() -> list[Column]:
     return [F.expr(f"count_if({condition}) AS {name}") for name, condition in QUALITY_COUNTS.items()]
 
 
+def changed_outcomes(before: DataFrame, after: DataFrame, row_id: str) -> DataFrame:
+    """Count the rows whose labels differ between two evaluations, by ``failed_before`` and ``failed_after``.
+
+    Only rejected rows are joined, because a row that is valid both times has not changed.
+    """
+    old, new = (
+        rows.where(IS_INVALID).select(quote(row_id), F.col(FAILED_RULE).alias(name))
+        for name, rows in {"failed_before": before, "failed_after": after}.items()
+    )
+    return (
+        old.join(new, row_id, "full")
+        .fillna("", ["failed_before", "failed_after"])
+        .where("failed_before != failed_after")
+        .groupBy("failed_before", "failed_after")
+        .agg(F.count("*").alias("row_count"))
+    )
+
+
 def soundness(schema: StructType, config: DatasetConfig) -> Column:
     """Whether a row is sound. The answer is never null."""
     needed = dict.fromkeys([*config.required_columns, *config.primary_key])

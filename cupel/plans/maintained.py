@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.functions import column, constant, desc, hashed_first, quote, quoted
+from cupel.functions import any_of, column, constant, desc, hashed_first, quote, quoted
 from cupel.operators.history import Tracking, type2_history
 from cupel.operators.merge import DELIVERY_NO, AddUp, BestWins, ReplaceGroups
 from cupel.operators.schemas import union_all
@@ -23,6 +23,9 @@ from cupel.operators.skew import lookup, narrow_to_batch
 from cupel.storage.location import Location
 from cupel.storage.table import DELIVERIES_PER_PASS, Part, Table, read_numbered
 
+# Staged deliveries by their numbers, in order.
+Backlog = Mapping[int, Part]
+
 # The number of the empty delivery that stands for no rows at all.
 _NO_DELIVERY = -1
 
@@ -71,7 +74,7 @@ class History:
                 self.log.append(part.only(self.tracking.columns), f"{label}/{number}")
                 self.versions.merge(histories[number].without(DELIVERY_NO), rule)
 
-    def _histories(self, backlog: Mapping[int, Part]) -> DataFrame:
+    def _histories(self, backlog: Backlog) -> DataFrame:
         """For each delivery, the versions that its keys have once it has arrived."""
         keys, known = self.tracking.keys, read_numbered(backlog)
         if self.log.exists() or len(backlog) > 1:
@@ -104,29 +107,42 @@ class Totals:
 
     def apply(self, changes: DataFrame, by: str | None = None) -> DataFrame:
         """Merge changes and return the new totals of the groups whose totals changed, after each delivery."""
-        self._add_differences()
-        self.current.create(changes.schema)
-        changed = union_all([self._merge(backlog) for backlog in _stage_backlogs(self.current, changes, by)])
+        self._add_noted_differences()
+        before = [self.totals.read_unmerged().withColumn(DELIVERY_NO, F.lit(None))] if self.totals.exists() else []
+        steps = union_all([*map(read_numbered, self.merge(changes, by)), *before])
+        so_far = Window.partitionBy(quote(self.group)).orderBy(F.asc_nulls_first(DELIVERY_NO))
+        totals = {name: F.sum(quote(name)).over(so_far).cast(kind) for name, kind in self.measures.items()}
+        changed = steps.withColumns(totals).where(F.isnotnull(DELIVERY_NO))
         delivery = [F.col(DELIVERY_NO).alias(by)] if by else []
-        return changed.select(*delivery, quote(self.group), "_totals.*")
+        return changed.select(*delivery, *quoted([self.group, *self.measures]))
+
+    def merge(self, changes: DataFrame, by: str | None = None) -> list[Backlog]:
+        """Merge changes and return where the differences are stored that they made to the totals."""
+        self._add_noted_differences()
+        self.current.create(changes.schema)
+        return [self._merge_backlog(backlog) for backlog in _stage_backlogs(self.current, changes, by)]
 
     @property
     def _row_columns(self) -> list[str]:
         return [*self.newest_by, self.group, *self.measures]
 
-    def _merge(self, backlog: Mapping[int, Part]) -> DataFrame:
-        groups = self._changed_groups(self._signed_rows(backlog))
-        staged = self.totals.stage_each(groups, F.col(DELIVERY_NO), expected=backlog)
-        changed = {number: part.without(DELIVERY_NO) for number, part in staged.items()}
+    def _merge_backlog(self, backlog: Backlog) -> Backlog:
+        staged = self.totals.stage_each(self._differences(backlog), F.col(DELIVERY_NO), expected=backlog)
+        differences = {number: part.without(DELIVERY_NO) for number, part in staged.items()}
         for number, part in backlog.items():
             # The merge names the differences that it causes. After a crash, whoever comes next adds them.
-            differences = changed[number].without("_totals")
-            noted = {"folder": differences.folder.path, "schema": differences.schema.jsonValue()}
+            noted = {"folder": differences[number].folder.path, "schema": differences[number].schema.jsonValue()}
             self.current.merge(part, BestWins(self.keys, desc(*self._row_columns)), differences=noted)
-            self._add_differences()
-        return read_numbered(changed)
+            self._add_noted_differences()
+        return differences
 
-    def _signed_rows(self, backlog: Mapping[int, Part]) -> DataFrame:
+    def _differences(self, backlog: Backlog) -> DataFrame:
+        """Per delivery and group that it changes, the difference in each measure."""
+        sums = (F.sum(F.col("_sign") * column(name)).cast(kind).alias(name) for name, kind in self.measures.items())
+        groups = self._signed_rows(backlog).groupBy(quote(self.group), DELIVERY_NO).agg(*sums)
+        return groups.where(any_of(column(name) != 0 for name in self.measures))
+
+    def _signed_rows(self, backlog: Backlog) -> DataFrame:
         """Per delivery, the rows that become current, with ``_sign`` 1, and the rows that they displace, with -1."""
         incoming = read_numbered(backlog)
         stored = narrow_to_batch(self.current.read_unmerged(), incoming, self.keys)
@@ -146,28 +162,13 @@ class Totals:
             .select(DELIVERY_NO, "_sign", "_row.*")
         )
 
-    def _changed_groups(self, signed: DataFrame) -> DataFrame:
-        """Per delivery and group that it changes: the difference in each measure, and the new ``_totals``."""
-        if self.totals.exists():
-            stored = self.totals.read_unmerged().withColumn("_sign", F.lit(1))
-            signed = signed.unionByName(stored, allowMissingColumns=True)
-        measures = self.measures.items()
-        differences = signed.groupBy(quote(self.group), DELIVERY_NO).agg(
-            *(F.sum(F.col("_sign") * column(name)).cast(kind).alias(name) for name, kind in measures)
-        )
-        # The stored totals have no delivery, so they come first.
-        so_far = Window.partitionBy(quote(self.group)).orderBy(F.asc_nulls_first(DELIVERY_NO))
-        totals = F.struct(*(F.sum(quote(name)).over(so_far).cast(kind).alias(name) for name, kind in measures))
-        differs = " OR ".join(f"{name} != 0" for name in quoted(self.measures))
-        return differences.withColumn("_totals", totals).where(f"{DELIVERY_NO} IS NOT NULL AND ({differs})")
-
-    def _add_differences(self) -> None:
+    def _add_noted_differences(self) -> None:
         if noted := self.current.notes().get("differences"):
             part = Part(Location(self.totals.location.spark, noted["folder"]), StructType.fromJson(noted["schema"]))
             self.totals.merge(part, AddUp([self.group]), label=part.folder.name)
 
 
-def _stage_backlogs(table: Table, changes: DataFrame, by: str | None) -> Iterator[dict[int, Part]]:
+def _stage_backlogs(table: Table, changes: DataFrame, by: str | None) -> Iterator[Backlog]:
     """Stage all deliveries, and hand them out in order, as many at a time as one pass takes."""
     parts = table.stage_each(changes, column(by)) if by else {0: table.stage(changes)}
     parts = parts or {_NO_DELIVERY: table.stage(changes.limit(0))}

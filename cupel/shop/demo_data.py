@@ -22,7 +22,7 @@ from cupel.functions import constant
 from cupel.functions.calendar import SECONDS_PER_DAY
 from cupel.shop.model import DATASETS, SHOP_CONFIG, SOURCE_COLUMNS
 from cupel.shop.tables import text_schema
-from cupel.sources.files import WRITERS, read_source
+from cupel.sources.files import WRITERS, check_unused, read_source
 
 # The shop's categories, order statuses and payment methods.
 CATEGORIES = ("Electronics", "Home", "Books", "Clothing", "Sports")
@@ -94,6 +94,7 @@ def write_demo_sources(spark: SparkSession, spec: DemoSpec, output_dir: str) ->
     """Write the source files that a demo run expects in ``output_dir``, and summarise what was written."""
     tables = demo_tables(spark, spec)
     sources = {name: config.source for name, config in load_configs(SHOP_CONFIG, output_dir).items()}
+    check_unused(spark, (source.path for source in sources.values()))
     map_concurrently(spark, lambda name: WRITERS[sources[name].format](tables[name], sources[name].path), DATASETS)
     return _summarise(spark, sources)
 

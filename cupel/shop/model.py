@@ -30,6 +30,7 @@ SOURCE_COLUMNS = {
     "payments": ("payment_id", "order_id", "payment_method", "payment_status", "amount", "payment_timestamp"),
 }
 DATASETS = tuple(SOURCE_COLUMNS)
+OWN_IDS = {dataset: columns[0] for dataset, columns in SOURCE_COLUMNS.items()}
 
 # For each dataset with foreign keys, each key's column and the dataset that it points to.
 FOREIGN_KEYS = {

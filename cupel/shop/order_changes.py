@@ -19,11 +19,11 @@ _PERIODS = {"order_date": utc_date, "order_month": utc_month}
 _FIGURE_TYPES = {"order_count": "bigint", "revenue": MONEY_TOTAL, "cancelled_revenue": MONEY_TOTAL}
 
 
-class RevenueLedger:
+class RevenueLedger(Totals):
     """Stored ``figures`` per ``order_date`` or ``order_month``, over each order's newest sound row."""
 
     def __init__(self, lake: Lakehouse, period: str, figures: Sequence[str] = tuple(_FIGURE_TYPES)) -> None:
-        self._totals = Totals(
+        super().__init__(
             totals=lake.table("gold", f"revenue_by_{period}"),
             current=lake.table("silver", f"orders_by_{period}"),
             keys=["order_id"],
@@ -34,27 +34,20 @@ class RevenueLedger:
 
     def entries(self, raw_changes: DataFrame) -> DataFrame:
         """The sound order changes of a table or a stream, with what each would add to the figures."""
-        totals, amount = self._totals, F.col("order_total")
+        amount = F.col("order_total")
         orders = sound_rows(clean(raw_changes, CONFIGS["orders"]), CONFIGS["orders"]).withColumns(
             {
-                totals.group: _PERIODS[totals.group]("order_timestamp"),
+                self.group: _PERIODS[self.group]("order_timestamp"),
                 "order_count": F.lit(1),
                 "revenue": amount,
                 "cancelled_revenue": F.when(F.lower("status") == "cancelled", amount).otherwise(0),
             }
         )
-        return orders.select(*totals.keys, *totals.newest_by, totals.group, *totals.measures)
-
-    def apply(self, entries: DataFrame, by: str | None = None) -> DataFrame:
-        """Take in :meth:`entries` and return the new figures of the periods that changed.
-
-        The entries are one delivery, or several that are numbered in the column ``by``.
-        """
-        return self._totals.apply(entries, by)
+        return orders.select(*self.keys, *self.newest_by, self.group, *self.measures)
 
     def read(self) -> DataFrame:
         """The figures of every period that has orders."""
-        return self._totals.totals.read().where("order_count > 0")
+        return self.totals.read().where("order_count > 0")
 
 
 def is_unplaceable_order() -> Column:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.config import Source
-from cupel.errors import MissingDataError
+from cupel.errors import ConfigError, MissingDataError
 from cupel.functions import quoted
 from cupel.storage.location import Location
 
@@ -25,6 +26,12 @@ def check_exists(spark: SparkSession, source: Source) -> None:
         raise MissingDataError(f"Source path not found: {source.path}")
 
 
+def check_unused(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Refuse to write source files where some already lie."""
+    if taken := [path for path in paths if Location(spark, path).exists()]:
+        raise ConfigError(f"Source files are never overwritten, and these exist: {', '.join(taken)}")
+
+
 def read_source(spark: SparkSession, source: Source) -> DataFrame:
     """Read a source's files.
 
@@ -40,17 +47,19 @@ def read_source(spark: SparkSession, source: Source) -> DataFrame:
     reader = spark.read.format(source.format)
     if source.schema:
         reader = reader.schema(source.schema)
+    return reader.options(**reader_options(spark, source)).load(source.path)
+
+
+def reader_options(spark: SparkSession, source: Source) -> dict[str, Any]:
+    """The options by which Spark reads a source as :func:`read_source` describes, in a batch or as a stream."""
+    options = {}
     if source.format == "csv":
-        reader = reader.options(
-            **_CSV_DIALECT,
-            multiLine=source.multiline is not False,
-            inferSchema=source.infer_schema,
-            enforceSchema=False,
-        )
+        multiline = source.multiline is not False
+        options = {**_CSV_DIALECT, "multiLine": multiline, "inferSchema": source.infer_schema, "enforceSchema": False}
     elif source.format == "json":
         multiline = _opens_document(spark, source.path) if source.multiline is None else source.multiline
-        reader = reader.options(multiLine=multiline, primitivesAsString=not source.infer_schema)
-    return reader.options(**source.options).load(source.path)
+        options = {"multiLine": multiline, "primitivesAsString": not source.infer_schema}
+    return {**options, **source.options}
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -83,6 +92,6 @@ WRITERS = {"csv": write_csv, "json": write_json_arrays}
 
 def _opens_document(spark: SparkSession, path: str) -> bool:
     """Whether the first line starts an array, or an object that goes on in the next line."""
-    lines = spark.read.text(path).where(r"value RLIKE r'\S'")
+    lines = spark.read.text(path, recursiveFileLookup=True).where(r"value RLIKE r'\S'")
     first = lines.selectExpr(r"value RLIKE r'^\s*(\[|\{\s*$)'").first()
     return bool(first and first[0])

@@ -16,7 +16,7 @@ from cupel.operators.skew import spread
 
 _LINE_END = r"\r?\n"
 # A quoted field, in which quotes are doubled, or else anything up to the next comma.
-_CSV_FIELD = r'("(?:[^"]|"")*+"|[^,]*),'
+_CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARKER = "end of the uploaded text"

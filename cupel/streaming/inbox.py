@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cupel.config import Source
 from cupel.functions import quoted
+from cupel.sources.files import check_exists, read_source, reader_options
 from cupel.storage.lakehouse import Lakehouse
 
 BatchHandler = Callable[[DataFrame, str], object]
@@ -42,6 +44,14 @@ class Inbox:
     options: Mapping[str, Any] = field(default_factory=dict)
     poll_interval: str | None = None
 
+    @classmethod
+    def of(cls, spark: SparkSession, source: Source, poll_interval: str | None = None) -> Inbox:
+        """A configured source folder. Without a declared schema, the files that are there now decide it."""
+        check_exists(spark, source)
+        nested = replace(source, options={"recursiveFileLookup": True, **source.options})
+        schema = source.schema or read_source(spark, nested).schema
+        return cls(source.path, schema, source.format, reader_options(spark, source), poll_interval)
+
     def start(
         self,
         lake: Lakehouse,
@@ -54,7 +64,7 @@ class Inbox:
         A batch that is processed again after a stop has the same label, by which tables recognise it.
         """
         reader = lake.spark.readStream.format(self.format).schema(self.schema)
-        stream = reader.options(recursiveFileLookup=True, **self.options).load(self.path)
+        stream = reader.option("recursiveFileLookup", True).options(**self.options).load(self.path)
 
         def handle_labelled(batch: DataFrame, batch_id: int) -> None:
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -19,7 +19,7 @@ def daily_revenue(lake: Lakehouse) -> RevenueLedger:
 def start_daily_revenue(lake: Lakehouse, inbox: Inbox) -> StreamingQuery:
     """Update :func:`daily_revenue` from order changes that may arrive late, twice or out of order."""
     ledger = daily_revenue(lake)
-    return inbox.start(lake, "daily_revenue", lambda batch, _label: ledger.apply(batch), prepare=ledger.entries)
+    return inbox.start(lake, "daily_revenue", lambda batch, _label: ledger.merge(batch), prepare=ledger.entries)
 
 
 def status_history(lake: Lakehouse) -> History:

@@ -1,13 +1,25 @@
+from pathlib import Path
+
 import pytest
+import yaml
 
-from cupel import cli
+from cupel import Lakehouse, cli
 from cupel.jobs.catalog import all_jobs
+from cupel.storage.lakehouse import ZONES
 from tests.support import rows_of
 
+# Made-up sales: one is sent twice and one lacks its amount.
+SALES = """till,receipt,amount,sold_at
+A,1,2.50,2024-01-31T23:00:00
+A,1,2.50,2024-01-31T23:00:00
+A,2,,2024-02-01T08:00:00
+B,1,4,2024-01-31T23:00:00-05:00
+"""
+
 
 @pytest.fixture
 def command(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda app_name: spark)
     return lambda line, *more: cli.main([*line.replace("~", str(tmp_path)).split(), *more])
 
 
@@ -32,10 +44,73 @@ def test_a_source_can_be_inspected_before_it_is_configured(tmp_path, command, ca
     assert shown in capsys.readouterr().out
 
 
-def test_a_refusal_is_one_line_and_a_failing_exit_code(command, capsys):
-    assert command("run --lake ~/lake --mode user") == 1
-    assert capsys.readouterr().err == "error: User mode needs a dataset config\n"
+def test_a_users_file_from_a_drafted_config_to_monthly_folders(spark, tmp_path, command, capsys):
+    (tmp_path / "sales.csv").write_text(SALES)
+    assert command("configure ~/sales.csv --key till receipt --require amount") == 0
+    config = yaml.safe_load(capsys.readouterr().out)
+    assert (config["primary_key"], config["required_columns"]) == (["till", "receipt"], ["amount"])
+    assert config["type_casts"] == {"receipt": "int", "amount": "decimal(12,2)", "sold_at": "timestamp"}
+
+    (tmp_path / "sales.yaml").write_text(yaml.safe_dump({**config, "partition_columns": ["sold_at"]}))
+    assert command("run --mode user --config ~/sales.yaml --lake ~/lake") == 0
+    for months, stored in (("--month 2024-02", [("2024-02", "B")]), ("", [("2024-01", "A"), ("2024-02", "B")])):
+        assert command(f"partition --config ~/sales.yaml --lake ~/lake {months}") == 0
+        assert rows_of(spark.read.parquet(f"{tmp_path}/lake/silver/sales_by_month"), "sold_at_month", "till") == stored
+
+
+def test_a_configured_csv_folder_is_streamed_and_then_compacted(spark, tmp_path, command, capsys):
+    config = {
+        "dataset_name": "stock",
+        "source": {"path": "inbox", "format": "csv"},
+        "primary_key": ["sku"],
+        "required_columns": [],
+        "sequence_columns": ["line"],
+    }
+    (tmp_path / "stock.yaml").write_text(yaml.safe_dump(config))
+    for day, lines in enumerate(['1,a,"say ""hi"""\n', "2,a,again\n3,b,\n"]):
+        (tmp_path / "inbox" / str(day)).mkdir(parents=True)
+        (tmp_path / "inbox" / str(day) / "stock.csv").write_text("line,sku,note\n" + lines)
+        assert command("stream validate --config ~/stock.yaml --source-dir ~ --lake ~/lake") == 0
+
+    assert command("compact silver stock --lake ~/lake") == 0
+    assert len(capsys.readouterr().out.splitlines()) == 2
+    lake = Lakehouse(spark, f"{tmp_path}/lake")
+    assert rows_of(lake.table("silver", "stock").read()) == [("1", "a", 'say "hi"'), ("3", "b", None)]
+    assert rows_of(lake.table("quarantine", "stock").read(), "failed_rule") == [("duplicate_primary_key",)]
+
+
+def test_settings_place_the_zones_and_size_the_demo(tmp_path, command, capsys):
+    settings = {
+        "paths": {name: str(tmp_path / "data" / name) for name in (*ZONES, "demo")},
+        "logging": {"level": "warning"},
+        "demo_data": {"default_customers": 3, "default_products": 17, "default_orders": 5},
+    }
+    (tmp_path / "settings.yaml").write_text(yaml.safe_dump(settings))
+    assert command("generate --settings ~/settings.yaml --orders 4") == 0
+    assert command("run --settings ~/settings.yaml --stage bronze --dataset products --dataset payments") == 0
+    report = capsys.readouterr().out.replace(" ", "")
+    assert "|products|merge|17|" in report and "|payments|overwrite|4|" in report
+    assert (tmp_path / "data" / "bronze" / "products").is_dir()
+
+    assert command("generate --settings ~/settings.yaml") == 1
+    assert "never overwritten" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    ("line", "message"),
+    [
+        ("run --lake ~/lake --mode user", "User mode needs a dataset config"),
+        ("audit", f"Name the lakehouse's root folder, or give paths for: {', '.join(ZONES)}"),
+        ("generate", "Give --output-dir, or paths.demo in the settings"),
+        ("stream upsert --lake ~/lake", "A stream loads one dataset; choose it with --dataset"),
+        ("partition --lake ~/lake --dataset order_items", "Dataset 'order_items' has no partition_columns"),
+    ],
+)
+def test_a_refusal_is_one_line_and_a_failing_exit_code(command, capsys, line, message):
+    assert command(line) == 1
+    assert capsys.readouterr().err == f"error: {message}\n"
 
 
-def test_every_job_says_what_it_does():
-    assert all(job.__doc__ for job in all_jobs().values())
+def test_every_job_says_what_it_does_and_is_in_the_manual():
+    manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name, job in all_jobs().items() if not job.__doc__ or f"`{name}`" not in manual] == []

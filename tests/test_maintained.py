@@ -3,11 +3,12 @@
 from contextlib import suppress
 from datetime import datetime
 from itertools import count, permutations
+from random import Random
 
 import pytest
 
 from cupel.functions import desc, has_null
-from cupel.operators.history import Tracking
+from cupel.operators.history import Tracking, type2_history
 from cupel.operators.merge import BestWins
 from cupel.plans.maintained import CurrentRows, History, Totals
 from cupel.storage.location import Journal
@@ -84,3 +85,61 @@ def test_totals_take_back_a_moved_row_once_even_if_another_batch_comes_between(s
     assert apply(("d", 1, "apr", 2), ("c", 2, "mar", 1)) == [("apr", 2)]
     assert apply(*moving) == ([("feb", 13), ("jan", 0)] if commits == 0 else [])
     assert rows_of(totals.totals.read()) == [("apr", 2), ("feb", 13), ("jan", 0), ("mar", 1)]
+
+
+CHANGES = "key string, price int, at timestamp, batch int, line int, month string"
+
+
+@pytest.fixture
+def backlog(monkeypatch):
+    """Three deliveries, numbered with a gap, of which one pass takes two."""
+    monkeypatch.setattr("cupel.plans.maintained.DELIVERIES_PER_PASS", 2)
+    random = Random(2)
+    return [
+        (random.choice("aaabcdefg"), random.randrange(3), day(random.randint(1, 9)), batch, line, random.choice("xyz"))
+        for line, batch in enumerate([0, 2, 10] * 12)
+    ]
+
+
+def test_a_backlog_publishes_the_history_that_each_delivery_would_have_left(spark, lake, backlog):
+    tracking = Tracking(["key"], ["price"], "at", ["line"])
+    history = History(lake.table("gold", "prices"), lake.table("silver", "log"), tracking)
+    changes = frame(spark, CHANGES, backlog)
+    history.apply(changes, "batch", by="batch")
+    for batch, version in zip((0, 2, 10), history.versions.versions(), strict=True):
+        rebuilt = type2_history(changes.where(f"batch <= {batch}"), tracking)
+        assert rows_of(history.versions.read(version)) == rows_of(rebuilt)
+
+    history.apply(changes.where("batch = 2"), "batch", by="batch")
+    assert rows_of(history.versions.read()) == rows_of(rebuilt)
+    assert history.log.read().count() == len(backlog)
+
+
+@pytest.mark.parametrize("commits", [0, 2, 3])
+def test_a_backlog_reports_the_totals_after_each_delivery_and_resumes_midway(spark, lake, backlog, interrupt, commits):
+    def totals_after(batch):
+        current = {row[0]: row for row in sorted(backlog, key=lambda row: (row[2], row[4])) if row[3] <= batch}
+        return {month: sum(row[1] for row in current.values() if row[5] == month) for month in "xyz"}
+
+    def apply():
+        return rows_of(totals.apply(frame(spark, CHANGES, backlog), by="batch"))
+
+    tables = lake.table("gold", "totals"), lake.table("silver", "current")
+    totals = Totals(*tables, keys=["key"], newest_by=["at", "line"], group="month", measures={"price": "bigint"})
+    interrupt(commits, apply)
+    assert apply() == [
+        (batch, month, total)
+        for batch in ((2, 10) if commits else (0, 2, 10))
+        for month, total in totals_after(batch).items()
+        if total != totals_after(batch - 1)[month]
+    ]
+    assert dict(rows_of(totals.totals.read())) == totals_after(10)
+
+
+def test_one_delivery_of_a_backlog_can_be_replayed_alone(spark, lake):
+    current = CurrentRows(lake.table("silver", "rows"), lake.table("quarantine", "rows"), NEWEST, has_null(["key"]))
+    changes = frame(spark, "key string, revision int, batch int", [("a", 2, 1), (None, 1, 1), ("a", 1, 5), (None, 2, 5)])
+    for delivered in (changes, changes.where("batch = 5"), changes.limit(0)):
+        current.apply(delivered, "batch", by="batch")
+    assert rows_of(current.table.read()) == [("a", 2, 1)]
+    assert rows_of(current.rejects.read()) == [(None, 1, 1), (None, 2, 5)]

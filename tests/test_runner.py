@@ -1,5 +1,6 @@
 """The stages from source files to stored tables. All people and sales here are made up."""
 
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 
@@ -138,7 +139,10 @@ def test_a_stopped_run_resumes_without_gold_seeing_half_of_silver(spark, lake, l
     with pytest.raises(MissingDataError, match="unfinished for customers, products, orders.*run the silver stage"):
         run(lake, "gold")
 
-    run(Lakehouse(spark, lake.root.path), source_dir=str(landing), run_id="stopped")
+    finished = lake.table("silver", "payments").version_id()
+    resumed = run(Lakehouse(spark, lake.root.path), source_dir=str(landing), run_id="stopped")
+    assert lake.table("silver", "payments").version_id() == finished
+    assert ("payments", 2, 1, 1, 0, 1, 0) in rows_of(resumed.reports["silver"])
     assert log_of(lake, "stopped") == ["bronze SUCCESS", "silver FAILED", "silver SUCCESS", "gold SUCCESS"]
     assert lake.runs.attempts("stopped")[1].error == "OSError: disk gone"
     assert_holds_the_shop(lake)
@@ -227,6 +231,29 @@ def test_each_delivery_folder_is_loaded_once_in_the_order_of_the_names(lake, tmp
     assert stored_stock(lake) == [(None, "0"), ("a", "3"), ("b", "2")]
 
 
+def test_a_backlog_of_deliveries_may_hold_empty_ones_and_new_columns(lake, tmp_path):
+    texts = ["sku,units\n", "sku,units\na,1\na,2\nb,1\n", "sku,units\nb,3\n", "sku,units,seen\nc,4,2024-05-01\n"]
+    for number, text in enumerate(texts):
+        (tmp_path / "in" / str(number)).mkdir(parents=True)
+        (tmp_path / "in" / str(number) / "stock.csv").write_text(text)
+    assert load(lake, stock(tmp_path / "in", deliveries=True)) == (5, datetime(2024, 5, 1))
+    assert stored_stock(lake) == [("a", "2"), ("b", "3"), ("c", "4")]
+    assert [version.notes["deliveries"][-1] for version in lake.table("bronze", "things").versions()] == [*"0123"]
+
+
+def test_silver_is_redone_under_the_same_run_id_once_bronze_or_the_config_has_changed(lake, tmp_path):
+    def valid_records(config):
+        report = run(lake, "silver", mode="user", config=[config], run_id="nightly").reports["silver"]
+        return report.first().valid_records
+
+    config = stock(tmp_path / "stock.csv")
+    load(lake, config, "a,1,\n")
+    assert valid_records(config) == 1
+    load(lake, config, "b,,\n")
+    assert valid_records(config) == 2
+    assert valid_records(replace(config, required_columns=("units",))) == 1
+
+
 def test_a_typed_watermark_reaches_the_parquet_scan_and_a_replay_loses_nothing(spark, lake):
     config, changed = stock("unused"), lake.table("bronze", "changed")
     first = lake.store("bronze", "first", frame(spark, "sku string, seen long", [("a", 9), ("b", 10)]))

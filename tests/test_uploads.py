@@ -110,6 +110,15 @@ def test_a_drafted_config_runs_as_it_is(spark, lake, tmp_path):
     assert rows_of(run(lake, mode="user", config=[config]).reports["silver"]) == [("sales", 21, 19, 2, 1, 1, 0)]
 
 
+def test_a_column_that_the_newest_file_lacks_keeps_its_cast_but_nothing_depends_on_it(spark):
+    dated = "\n".join(["sale_id,paid_at", *(f"S{number},2024-01-02T03:04:05" for number in range(20))])
+    files = uploads(spark, ("sales", "old.csv", dated), ("sales", "new.csv", "sale_id\nS20"))
+    (draft,) = draft_configs(split_records(with_format(files))).collect()
+    config = load_configs(json.loads(draft.config))["sales"]
+    assert (config.type_casts, config.timestamp_column) == ({"paid_at": "timestamp"}, "paid_at")
+    assert (config.checked_columns, config.deduplication.keep) == (["sale_id"], "first")
+
+
 def test_drafts_recover_the_known_layout_of_the_sample_uploads(spark, sample_shop):
     drafts = propose_dataset_config(spark, sample_shop).collect()
     configs = [load_configs(json.loads(draft.config))[draft.dataset_name] for draft in drafts]

@@ -5,7 +5,7 @@ import pytest
 
 from cupel import ConfigError
 from cupel.operators.cleaning import clean
-from cupel.operators.validation import evaluate, quality_counts, split, valid_rows
+from cupel.operators.validation import changed_outcomes, evaluate, quality_counts, sound_rows, split, valid_rows
 from tests.support import dataset, frame, plan_of, rows_of
 
 COLUMNS = "line int, id string, email string, amount int"
@@ -102,6 +102,23 @@ def test_rules_compare_text_as_numbers_and_bounds_in_the_type_of_the_column(spar
     }
 
 
+def test_a_changed_config_shows_rows_that_enter_and_leave_quarantine(spark):
+    rows = frame(spark, COLUMNS, [ROWS[line - 1] for line in (1, 3, 4, 8)])
+    proposed = accounts(deduplication={"scope": "valid_only", "columns": ["email"]})
+    assert rows_of(changed_outcomes(evaluate(rows, accounts()), evaluate(rows, proposed), "line")) == [
+        ("", "duplicate_value:email", 1),
+        ("duplicate_primary_key", "", 1),
+    ]
+
+
+def test_sound_rows_parse_each_value_once(spark):
+    config = dataset(required_columns=["amount"], type_casts={"amount": "decimal(12,2)"})
+    texts = spark.range(3).selectExpr("if(id = 1, 'n/a', string(id)) AS amount")
+    sound = sound_rows(clean(texts, config), config)
+    assert rows_of(sound) == [(0,), (2,)]
+    assert plan_of(sound).count("RLIKE") == 1
+
+
 def test_a_config_without_checks_passes_everything(spark):
     assert rows_of(valid_rows(frame(spark, COLUMNS, ROWS), dataset())) == ROWS
 
