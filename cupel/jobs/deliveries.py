@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.functions import constant, is_blank, read_time
+from cupel.operators.joins import lookup
 from cupel.operators.schemas import union_all
-from cupel.operators.skew import lookup
 from cupel.plans.watermarking import WatermarkTracker
 from cupel.shop.model import ARRIVAL, SOURCE_COLUMNS
 from cupel.shop.tables import CONFIGS, UPDATE_TABLES, Shop, open_shop
@@ -35,19 +35,17 @@ def watermark_history(spark: SparkSession, data_dir: str, lake_dir: str | None =
         maxima = marks.where(F.col("dataset") == name).select(F.col("batch_max").alias("updated_at"))
         WatermarkTracker(lake.watermarks, CONFIGS[name], maxima.schema).catch_up(maxima)
 
-    updated_at, previous = F.col("updated_at"), F.col("previous_watermark")
-    return (
-        lookup(times, marks, _DELIVERY, spread_by=["row_id"])
+    lateness = (
+        lookup(times.where("batch_no > 0"), marks, _DELIVERY, spread_by=["row_id"])
         .groupBy(_DELIVERY)
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(updated_at.isNull()).alias("undated_rows"),
-            F.count_if(updated_at < previous).alias("late_rows"),
-            F.count_if(updated_at == previous).alias("boundary_rows"),
-            F.max("batch_max").alias("batch_max"),
-            F.max(F.greatest("batch_max", previous)).alias("watermark"),
+            F.expr("count_if(updated_at < previous_watermark) AS late_rows"),
+            F.expr("count_if(updated_at = previous_watermark) AS boundary_rows"),
         )
     )
+    counts = ["row_count", "undated_rows", "late_rows", "boundary_rows"]
+    watermark = F.greatest("batch_max", "previous_watermark").alias("watermark")
+    return marks.join(lateness, _DELIVERY, "left").fillna(0, counts).select(*_DELIVERY, *counts, "batch_max", watermark)
 
 
 def watermark_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,10 +124,14 @@ def _change_times(shop: Shop) -> DataFrame:
 
 
 def _delivery_marks(times: DataFrame) -> DataFrame:
-    """One row per delivery with its greatest time, ``batch_max``, and the ``previous_watermark``."""
+    """One row per delivery with its size, its greatest time, ``batch_max``, and the ``previous_watermark``."""
     earlier = Window.partitionBy("dataset").orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
-    maxima = times.groupBy(_DELIVERY).agg(F.max("updated_at").alias("batch_max"))
-    return maxima.withColumn("previous_watermark", F.max("batch_max").over(earlier))
+    deliveries = times.groupBy(_DELIVERY).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("updated_at")).alias("undated_rows"),
+        F.max("updated_at").alias("batch_max"),
+    )
+    return deliveries.withColumn("previous_watermark", F.max("batch_max").over(earlier))
 
 
 def _merged_rows(shop: Shop) -> DataFrame:

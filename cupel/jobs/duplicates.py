@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions import asc, desc
 from cupel.operators.components import cluster_by_shared_values
-from cupel.operators.dedupe import count_copies, map_to_survivors
+from cupel.operators.dedupe import latest_per_key, map_to_survivors
 from cupel.operators.profiling import compare_repeated_keys
 from cupel.shop.model import DATASETS, OWN_IDS, SOURCE_COLUMNS
 from cupel.shop.tables import CONFIGS, open_shop
@@ -18,15 +17,14 @@ def dedupe_latest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's newest row by the configured timestamp column, with the number of its ``copies``."""
     config = CONFIGS["payments"]
     payments = open_shop(spark, data_dir).cleaned("payments").where("payment_id != ''")
-    newest_first = desc(config.timestamp_column) + asc("row_id")
-    latest = count_copies(payments, config.deduplication.columns, newest_first, "copies")
+    latest = latest_per_key(payments, config.deduplication.columns, config.timestamp_column, "row_id", "copies")
     return latest.select(*SOURCE_COLUMNS["payments"], "row_id", "copies")
 
 
 def dedupe_customers_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each valid customer to the most recently updated account with the same email."""
     customers = open_shop(spark, data_dir).valid("customers").select("customer_id", "email", "updated_at", "row_id")
-    mapped = map_to_survivors(materialize(customers), ["email"], desc("updated_at") + asc("row_id"), "customer_id")
+    mapped = map_to_survivors(materialize(customers), ["email"], "updated_at", "row_id", "customer_id")
     return mapped.select("customer_id", "email", "surviving_customer_id", "group_size")
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cupel.functions import asc, utc_date
 from cupel.jobs.revenue import customer_totals
 from cupel.operators.forecast import forecast_daily_totals
+from cupel.operators.joins import lookup
 from cupel.operators.segments import learn_segments
-from cupel.operators.skew import lookup
 from cupel.shop.tables import open_shop
 from cupel.storage.lakehouse import Lakehouse
 from cupel.storage.scratch import materialize

@@ -8,7 +8,7 @@ from cupel.functions import MONEY
 from cupel.operators.profiling import (
     Sources,
     count_cast_failures,
-    find_references,
+    find_foreign_keys,
     preview,
     profile_columns,
     rank_key_candidates,
@@ -41,12 +41,12 @@ def key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_key_candidates(_text_columns(spark, data_dir))
 
 
-def reference_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def foreign_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the source columns whose values are ids of a dataset, to choose the lookups of a star schema.
 
     A ``matched_share`` just below 1 marks a foreign key with some orphans, and a small one a coincidence.
     """
-    return find_references(_text_columns(spark, data_dir), OWN_IDS)
+    return find_foreign_keys(_text_columns(spark, data_dir), OWN_IDS)
 
 
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from cupel.config import DatasetConfig
 from cupel.functions import is_blank, utc_month
 from cupel.jobs.revenue import customer_totals
 from cupel.operators.cleaning import clean
+from cupel.operators.joins import lookup
 from cupel.operators.schemas import union_all
-from cupel.operators.skew import lookup
 from cupel.operators.validation import (
     BREAKS_RULE,
     IS_DUPLICATE,

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions import MONEY_TOTAL
+from cupel.operators.joins import lookup
 from cupel.operators.schemas import union_all
-from cupel.operators.skew import lookup
 from cupel.operators.validation import IS_SOUND, first_rows
 from cupel.shop.model import FOREIGN_KEYS, OWN_IDS
 from cupel.shop.tables import CONFIGS, open_shop

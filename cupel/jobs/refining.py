@@ -114,12 +114,12 @@ def user_parquet_run(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
 
 def partitioned_orders_write(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Store valid orders in one folder per month, refresh the latest month alone, and summarise each month."""
+    """Store valid orders in one folder per month, rewrite the latest month alone, and summarise each month."""
     orders = open_shop(spark, data_dir).valid("orders")
     table = monthly_table(Lakehouse(spark, lake_dir), CONFIGS["orders"], "order_month")
     table.replace_months(orders)
     if months := table.months():
-        table.replace_months(orders.where(table.month == months[-1]))
+        table.replace_months(table.read(orders.schema).where(F.col("order_month") == months[-1]))
     return (
         table.read(orders.schema)
         .groupBy("order_month")

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from cupel.functions import MONEY_TOTAL, SortKey, asc, desc, utc_date, utc_month, utc_month_no
 from cupel.operators.dedupe import top_per_key
+from cupel.operators.joins import lookup
 from cupel.operators.ordering import with_rank
 from cupel.operators.sketches import DISTINCT_SKETCH_BITS
-from cupel.operators.skew import lookup
 from cupel.operators.star import with_calendar
 from cupel.shop.tables import open_shop
 

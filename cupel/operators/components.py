@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cupel.functions import quoted
-from cupel.operators.skew import lookup
+from cupel.operators.joins import lookup
 from cupel.storage.scratch import materialize
 
 

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions import SortKey, column, desc, quote, quoted, window_over
-from cupel.operators.skew import SALT, HotKeys, find_hot_keys, lookup, narrow_to_batch
+from cupel.functions import SortKey, column, desc, hashed_first, quote, quoted, window_over
+from cupel.operators.joins import lookup, narrow_to_batch
+from cupel.operators.skew import SALT, HotKeys, find_hot_keys
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[SortKey], count: int, name: str) -> DataFrame:
@@ -47,24 +48,23 @@ def mark_first(
     return _mark_first(contenders, hot, [*desc("_seen"), *order], row_id, name).where("_seen IS NULL").drop("_seen")
 
 
-def with_new_keys(candidates: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``candidates``, one per key, whose key does not occur in ``known``. Null equals null."""
-    key = F.struct(quoted(keys)).alias("_key")
-    known_keys = narrow_to_batch(known, candidates, keys).select(key).distinct()
-    return candidates.select("*", key).join(known_keys, "_key", "left_anti").drop("_key")
+def latest_per_key(rows: DataFrame, keys: Sequence[str], time: str, position: str, copies: str) -> DataFrame:
+    """Each key's row with the latest ``time``, and the key's number of rows in ``copies``.
 
-
-def count_copies(rows: DataFrame, keys: Sequence[str], order: Sequence[SortKey], name: str) -> DataFrame:
-    """The first row of each key, which must not be null, with the key's number of rows in ``name``."""
-    repeated = rows.groupBy(quoted(keys)).agg(F.count("*").alias(name)).where(column(name) > 1)
-    return first_per_key(rows, keys, order).join(repeated, list(keys), "left").fillna({name: 1})
+    A null time loses to any other. Ties go to the least ``position``, a unique integer.
+    """
+    # Inverting its bits turns an integer's order around, and unlike negation cannot overflow.
+    recency = F.struct(quote(time), F.bitwise_not(quote(position)))
+    values = F.struct(quoted(name for name in rows.columns if name not in keys))
+    latest = rows.groupBy(hashed_first(keys)).agg(F.max_by(values, recency).alias("_row"), F.count("*").alias(copies))
+    return latest.select(*quoted(keys), "_row.*", quote(copies))
 
 
-def map_to_survivors(rows: DataFrame, keys: Sequence[str], order: Sequence[SortKey], row_id: str) -> DataFrame:
-    """Add to each stored row the id of its group's first row, ``surviving_<row_id>``, and the ``group_size``."""
+def map_to_survivors(rows: DataFrame, keys: Sequence[str], time: str, position: str, row_id: str) -> DataFrame:
+    """Add to each stored row the ``group_size`` and ``surviving_<row_id>``, the id of :func:`latest_per_key`."""
     survivor = f"surviving_{row_id}"
     groups = (
-        count_copies(rows, keys, order, "group_size")
+        latest_per_key(rows, keys, time, position, "group_size")
         .where("group_size > 1")
         .select(*quoted(keys), column(row_id).alias(survivor), "group_size")
     )

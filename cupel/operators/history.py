@@ -12,6 +12,7 @@ from cupel.functions import any_of, asc, column, desc, has_null, is_blank, quote
 from cupel.operators.cleaning import filter_parsed
 from cupel.operators.dedupe import first_per_key
 from cupel.operators.ordering import Neighbours, Scan, along_keys, with_neighbours
+from cupel.operators.skew import find_hot_keys
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ def join_as_of(
 
     A range join would compare each event with every version of its key. Here events and versions
     share one timeline per key, and each event takes the last version before it. ``drawn_from`` stands in
-    for the events as in :func:`~cupel.operators.skew.lookup`.
+    for the events as in :func:`~cupel.operators.joins.lookup`.
     """
     versions = history.select(
         *quoted(keys),
@@ -114,4 +115,4 @@ def _versions(changes: DataFrame, tracking: Tracking) -> DataFrame:
         openings = scan(states, looking_back).where("_state IS DISTINCT FROM _previous").drop("_previous")
         return scan(openings, looking_ahead)
 
-    return along_keys(tracking.usable(changes), keys, build, drawn_from=tracking.keyed(changes))
+    return along_keys(tracking.usable(changes), find_hot_keys(tracking.keyed(changes), keys), build)

@@ -135,7 +135,7 @@ def _column_evidence(evidence: DataFrame) -> DataFrame:
 
 
 def _judge(columns: DataFrame) -> DataFrame:
-    """Decide each column's ``type``, and whether it ``is_absent`` from the source, ``is_required`` or ``can_be_key``."""
+    """Add each column's ``type``, and whether it ``is_absent`` from the source, ``is_required`` or ``can_be_key``."""
     name, filled, records = F.col("column_name"), F.col("filled"), F.col("records")
     names_an_id = name.rlike(_ID_NAME_PATTERN)
     names_own_id = names_an_id & F.startswith("dataset_name", F.substring_index(name, "_", 1))

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from cupel.errors import ConfigError
 from cupel.functions import SortKey, has_null, quote, quoted
-from cupel.operators.dedupe import first_per_key, with_new_keys
-from cupel.operators.skew import is_small, lookup
+from cupel.operators.dedupe import first_per_key
+from cupel.operators.joins import full_lookup, lookup
+from cupel.operators.skew import is_small
 
 DELIVERY_NO = "_delivery_no"
 
@@ -61,18 +62,19 @@ class SourceWins(MergeRule):
     sequence: Sequence[str] = ()
 
     def apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        identity, is_keyless = quoted([*self.keys, self.row_id]), has_null(self.keys)
-        values = F.struct([name for name in quoted(stored.columns) if name not in identity])
+        keys, row_id, is_keyless = quoted(self.keys), quote(self.row_id), has_null(self.keys)
+        values = F.struct([name for name in quoted(stored.columns) if name not in (*keys, row_id)])
         arrival = F.struct(quoted([DELIVERY_NO, *self.sequence, self.row_id]))
         latest = (
             changes.where(~is_keyless)
-            .groupBy(quoted(self.keys))
-            .agg(F.min(quote(self.row_id)).alias(self.row_id), F.max_by(values, arrival).alias("_values"))
+            .groupBy(keys)
+            .agg(F.min(row_id).alias("_first_id"), F.max_by(values, arrival).alias("_values"))
         )
-        updated = lookup(stored, latest.drop(self.row_id), self.keys, spread_by=[self.row_id]).select(
-            *identity, F.coalesce("_values", values).alias("_values")
+        keyed = (
+            full_lookup(stored, latest, self.keys, spread_by=[self.row_id])
+            .withColumns({self.row_id: F.coalesce(row_id, "_first_id"), "_values": F.coalesce("_values", values)})
+            .select(*keys, row_id, "_values.*")
         )
-        keyed = updated.unionByName(with_new_keys(latest, stored, self.keys)).select(*identity, "_values.*")
         return keyed.unionByName(changes.where(is_keyless).drop(DELIVERY_NO)).select(quoted(stored.columns))
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions import SortKey, asc, column, constant, quote, quoted, window_over
-from cupel.operators.skew import find_hot_keys, lookup, shuffle_partitions
+from cupel.operators.joins import lookup
+from cupel.operators.skew import HotKeys, find_hot_keys, shuffle_partitions
 from cupel.storage.scratch import materialize
 
 # The low 33 bits of monotonically_increasing_id count the rows of a partition.
@@ -74,27 +75,26 @@ class Neighbours:
 Scan = Callable[[DataFrame, Neighbours], DataFrame]
 
 
-def along_keys(
-    rows: DataFrame,
-    keys: Sequence[str],
-    build: Callable[[DataFrame, Scan], DataFrame],
-    drawn_from: DataFrame | None = None,
-) -> DataFrame:
+def along_keys(rows: DataFrame, hot: HotKeys, build: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
     """Run ``build(rows, scan)``, in which ``scan`` adds :class:`Neighbours` and may be called repeatedly.
 
-    Ordinary keys are shuffled once and scanned by plain windows. The rows of hot keys go through
-    ``build`` separately, with a scan that divides each key among many tasks. ``drawn_from`` is as in
-    :func:`~cupel.operators.skew.lookup`.
+    Ordinary keys are shuffled once and scanned by plain windows. The rows of ``hot`` keys go through
+    ``build`` separately, with a scan that divides each key among many tasks.
     """
-    hot = find_hot_keys(rows if drawn_from is None else drawn_from, keys)
     ordinary = rows.where(~hot.condition) if hot else rows
-    result = build(ordinary.repartition(*quoted(keys)), _scan_whole_keys)
+    result = build(ordinary.repartition(*quoted(hot.keys)), _scan_whole_keys)
     return result.unionByName(build(rows.where(hot.condition), _scan_in_slices)) if hot else result
 
 
 def with_neighbours(rows: DataFrame, wanted: Neighbours, drawn_from: DataFrame | None = None) -> DataFrame:
-    """Add one set of :class:`Neighbours`."""
-    return along_keys(rows, wanted.keys, lambda share, scan: scan(share, wanted), drawn_from)
+    """Add one set of :class:`Neighbours`.
+
+    If ``rows`` take a shuffle to compute, name the rows that they are ``drawn_from``, and it runs only once.
+    """
+    hot = find_hot_keys(rows if drawn_from is None else drawn_from, wanted.keys)
+    if hot and drawn_from is not None:
+        rows = materialize(rows)
+    return along_keys(rows, hot, lambda share, scan: scan(share, wanted))
 
 
 def _scan_whole_keys(rows: DataFrame, wanted: Neighbours, within: Sequence[str] = ()) -> DataFrame:

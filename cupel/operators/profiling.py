@@ -14,24 +14,31 @@ from itertools import combinations_with_replacement, starmap
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions import constant, non_blank, parse_type, quote, quoted, tolerant_cast
+from cupel.functions import column, constant, non_blank, parse_type, quote, quoted, tolerant_cast
 from cupel.operators.cleaning import trim_text
+from cupel.operators.joins import lookup
 from cupel.operators.schemas import union_all
-from cupel.operators.skew import lookup, measured, spread
+from cupel.operators.skew import measured, spread
 from cupel.sources.literals import literal_table
 
 Sources = Mapping[str, DataFrame]
 
 
 def preview(sources: Sources, position: str, size: int = 20) -> DataFrame:
-    """The first ``size`` rows of each source by ``position``, unchanged, with the source's full dimensions."""
-    records = [_as_records(dataset, rows, position) for dataset, rows in sources.items()]
-    heads = union_all(rows.orderBy(quote(position)).limit(size) for rows in records)
-    sizes = union_all(records).groupBy("dataset").agg(F.count("*").alias("row_count"))
+    """The first ``size`` rows of each source by their unique ``position``, unchanged, with the source's dimensions.
+
+    The positions alone tell where the preview ends, so that Parquet can skip all other values beyond it.
+    """
+    records = {dataset: _as_records(dataset, rows, position) for dataset, rows in sources.items()}
+    place = column(position)
+    firsts = union_all(rows.select("dataset", place).orderBy(place).limit(size) for rows in records.values())
+    ends = dict(firsts.groupBy("dataset").agg(F.max(place)).collect())
+    heads = union_all(rows.where(place <= F.lit(ends.get(dataset))) for dataset, rows in records.items())
+    sizes = union_all(records.values()).groupBy("dataset").agg(F.count("*").alias("row_count"))
     return heads.join(sizes, "dataset").select(
         "dataset",
-        F.row_number().over(Window.partitionBy("dataset").orderBy(quote(position))).alias("row_no"),
-        quote(position),
+        F.row_number().over(Window.partitionBy("dataset").orderBy(place)).alias("row_no"),
+        place,
         "column_names",
         "cell_values",
         F.array_size("column_names").alias("column_count"),
@@ -89,7 +96,7 @@ def rank_key_candidates(sources: Sources) -> DataFrame:
     return named.withColumn("key_rank", F.row_number().over(best_first))
 
 
-def find_references(sources: Sources, keys: Mapping[str, str]) -> DataFrame:
+def find_foreign_keys(sources: Sources, keys: Mapping[str, str]) -> DataFrame:
     """For each column that shares values with another column that is a source's key: how many, and what share.
 
     Rather than joining every column to every key, one shuffle by value notes which columns hold each value.

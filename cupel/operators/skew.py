@@ -1,4 +1,4 @@
-"""Size checks, hot-key detection and the joins that are built on them.
+"""Size checks and hot-key detection, by which operators decide how to divide their work.
 
 Every broadcast in the library either passes :func:`is_small` or has a row count that does not grow with the data.
 """
@@ -105,41 +105,3 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         if count >= hot_from
     }
     return HotKeys(keys, salts)
-
-
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    *,
-    spread_by: Sequence[str],
-    how: str = "left",
-    drawn_from: DataFrame | None = None,
-) -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per key, however many of the rows share a key.
-
-    A table that passes the size check is broadcast. Otherwise the rows of each hot key are salted by
-    ``spread_by``, columns that tell them apart, and only the table's rows for those keys are copied.
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
-
-    If ``rows`` take a shuffle to compute, name the rows that they are ``drawn_from``. Hot keys are then
-    looked for there, and the shuffle runs only once.
-    """
-    if is_small(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    hot = find_hot_keys(rows if drawn_from is None else drawn_from, keys)
-    if not hot:
-        return rows.join(table, list(keys), how)
-    copies = table.withColumn(SALT, F.explode(hot.all_salts()))
-    return rows.withColumn(SALT, hot.salt(spread_by)).join(copies, [*keys, SALT], how).drop(SALT)
-
-
-def narrow_to_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least the ``stored`` rows whose key occurs in ``batch``. Null equals null.
-
-    A small batch filters a large table as it is scanned, so that only the touched rows reach the next shuffle.
-    """
-    if is_small(stored) or not is_small(batch):
-        return stored
-    key_hash = F.xxhash64(*quoted(keys)).alias("_hash")
-    return stored.select("*", key_hash).join(F.broadcast(batch.select(key_hash)), "_hash", "left_semi").drop("_hash")

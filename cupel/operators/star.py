@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions import date_key, has_null, quote, quoted, surrogate_key, utc_date
-from cupel.operators.skew import lookup
+from cupel.operators.joins import lookup
 
 Tables = Mapping[str, DataFrame]
 
@@ -67,7 +67,7 @@ class Fact:
     time_column: str | None = None
 
     def build(self, tables: Tables, drawn_from: DataFrame | None = None) -> DataFrame:
-        """``drawn_from`` stands in for the source rows as in :func:`~cupel.operators.skew.lookup`."""
+        """``drawn_from`` stands in for the source rows as in :func:`~cupel.operators.joins.lookup`."""
         rows = tables[self.source]
         for dimension in self.dimensions:
             keys = dimension.build(tables).select(quoted([*dimension.business_key, dimension.key]))

@@ -17,9 +17,9 @@ from pyspark.sql.types import StructType
 
 from cupel.functions import any_of, column, constant, desc, hashed_first, quote, quoted
 from cupel.operators.history import Tracking, type2_history
+from cupel.operators.joins import lookup, narrow_to_batch
 from cupel.operators.merge import DELIVERY_NO, AddUp, BestWins, ReplaceGroups
 from cupel.operators.schemas import union_all
-from cupel.operators.skew import lookup, narrow_to_batch
 from cupel.storage.location import Location
 from cupel.storage.table import DELIVERIES_PER_PASS, Part, Table, read_numbered
 

@@ -15,8 +15,8 @@ from cupel.config import DatasetConfig
 from cupel.functions import any_of, desc
 from cupel.operators.cleaning import clean
 from cupel.operators.dedupe import first_per_key
+from cupel.operators.joins import lookup
 from cupel.operators.lineage import SOURCE_FILE, with_run
-from cupel.operators.skew import lookup
 from cupel.operators.validation import FAILED_RULE, QUALITY_COUNTS, evaluate, quality_counts
 from cupel.plans.silver import stage_outcome
 from cupel.sources.uploads import cell, split_records, with_format

@@ -17,6 +17,10 @@ def build_session(app_name: str = "cupel", settings: Mapping[str, str] | None =
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # ICU's case tables take each executor seconds to load. The JVM's own lower-casing covers all of Unicode too.
         .config("spark.sql.icu.caseMappings.enabled", "false")
+        # Spark's default encoding of times has no statistics, so no filter on a time could skip a row group.
+        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        # Lets a task write Silver and quarantine side by side instead of sorting its rows into them.
+        .config("spark.sql.maxConcurrentOutputFileWriters", "3")
         .config(map=dict(settings or {}))
         .getOrCreate()
     )

@@ -51,13 +51,15 @@ ODD_FILES = {
     "blank.csv": "\r\n\n",
     "header.CSV": "\namount,customer_id,transaction_id\r\n",
     "repeated.csv": "amount,amount,transaction_id,customer_id,\n1,2,T1,C1,x\n \n3\n",
-    "types.csv": "a,b,c,d,e,f\n1,2147483648,1e3,TRUE,2024-02-29,2024-01-01\n-2,1,.5,false,2024-03-01,2024-01-01 10:00:00",
+    "types.csv": "a,b,c,d,e,f\n1,2147483648,1e3,TRUE,2024-02-29,2024-01-01\n"
+    "-2,1,.5,false,2024-03-01,2024-01-01 10:00:00",
     "empty.json": " \n",
     "nothing.json": "\n [ ]",
     "cut.json": '[{"transaction_id": "T1"}, {"transaction_id"',
     "trailing.json": '[{"transaction_id": "T1"}] and more',
     "mixed.json": '[1, null, "{\\"note\\": \\"inside a string\\"}", [{"note": "nested"}], {}, {"NOTE": "x"}]',
-    "lines.json": '{"note": "a"} tail\n{"note": "b"}{"note": "c"}\n{\'note\': \'d\'}\n"text"\n \t\n{"amount": 12345678.905}',
+    "lines.json": '{"note": "a"} tail\n{"note": "b"}{"note": "c"}\n{\'note\': \'d\'}\n"text"\n \t\n'
+    '{"amount": 12345678.905}',
     "table.csv.bak": "transaction_id\nT1\n",
     "json": "{}",
 }

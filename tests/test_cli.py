@@ -37,7 +37,9 @@ def test_the_demo_from_generated_files_through_a_merge_to_reports(spark, tmp_pat
     assert spark.read.parquet(f"{tmp_path}/findings").where("finding = 'unpaid'").count() == 3
 
 
-@pytest.mark.parametrize(("what", "shown"), [("preview", "[b, 2]"), ("columns", "never_missing"), ("keys", "sku,units")])
+@pytest.mark.parametrize(
+    ("what", "shown"), [("preview", "[b, 2]"), ("columns", "never_missing"), ("keys", "sku,units")]
+)
 def test_a_source_can_be_inspected_before_it_is_configured(tmp_path, command, capsys, what, shown):
     (tmp_path / "stock.CSV").write_text("sku,units\na,2\nb,2\n")
     assert command(f"inspect {what} ~/stock.CSV") == 0

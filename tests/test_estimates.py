@@ -45,8 +45,9 @@ def test_distinct_estimates_are_close_and_the_counts_exact(spark, data_dir):
 def test_quantiles_are_values_near_their_positions(spark, data_dir):
     quantiles = rows_of(approx_amount_quantiles(spark, data_dir))
     assert len(quantiles) == 5 * len(PERCENTILES)
+    shop = Shop(spark, data_dir)
     amounts = {
-        (dataset, column): [value for (value,) in rows_of(Shop(spark, data_dir).cleaned(dataset).select(column).dropna())]
+        (dataset, column): [value for (value,) in rows_of(shop.cleaned(dataset).select(column).dropna())]
         for dataset, column in {row[:2] for row in quantiles}
     }
     for dataset, column, percentile, count, value in quantiles:
@@ -60,7 +61,8 @@ def test_hot_keys_hold_all_large_values_and_no_small_ones(spark, data_dir):
     found = rows_of(approx_hot_keys(spark, data_dir))
     for dataset, keys in FOREIGN_KEYS.items():
         for column in keys:
-            counts = Counter((value or "").strip(" ") for (value,) in rows_of(Shop(spark, data_dir).raw(dataset), column))
+            values = rows_of(Shop(spark, data_dir).raw(dataset), column)
+            counts = Counter((value or "").strip(" ") for (value,) in values)
             reported, total = {row[2]: row[3:] for row in found if row[:2] == (dataset, column)}, counts.total()
             assert {value for value, count in counts.items() if count >= total / 100} <= reported.keys()
             for value, (estimate, rows) in reported.items():
@@ -68,7 +70,8 @@ def test_hot_keys_hold_all_large_values_and_no_small_ones(spark, data_dir):
 
 
 def test_a_hot_value_is_found_among_far_more_values_than_the_sketch_holds(spark):
-    rows = spark.range(1_000_000).selectExpr("CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END AS key")
+    key = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END AS key"
+    rows = spark.range(1_000_000).selectExpr(key)
     assert rows_of(estimate_hot_values({"rows": rows}, 0.01), "key_value") == [("-1",)]
 
 
@@ -90,7 +93,9 @@ def least_squares_forecast(sales):
     totals = np.bincount([(day - first).days for day, _ in sales], [float(amount) for _, amount in sales])
     design = np.array([[number, *np.eye(7)[number % 7]] for number in range(days + 28)])
     predicted = design[days:] @ np.linalg.lstsq(design[:days], totals)[0]
-    return [(last + timedelta(ahead), ahead, pytest.approx(value, abs=1e-6)) for ahead, value in enumerate(predicted, 1)]
+    return [
+        (last + timedelta(ahead), ahead, pytest.approx(value, abs=1e-6)) for ahead, value in enumerate(predicted, 1)
+    ]
 
 
 def test_the_revenue_forecast_is_the_least_squares_fit(spark, sample_shop):
@@ -101,7 +106,8 @@ def test_the_revenue_forecast_is_the_least_squares_fit(spark, sample_shop):
 
 @pytest.mark.parametrize("days", [13, 14, 17, 400])
 def test_a_forecast_counts_missing_days_as_zero_and_needs_two_weeks(spark, days):
-    sales = [(date(1969, 12, 25) + timedelta(day), Decimal(amount)) for day, amount in ((0, 5), (0, 2), (3, 9), (days - 1, 4))]
+    amounts = [(0, 5), (0, 2), (3, 9), (days - 1, 4)]
+    sales = [(date(1969, 12, 25) + timedelta(day), Decimal(amount)) for day, amount in amounts]
     forecast = forecast_daily_totals(frame(spark, "day date, amount decimal(12,2)", sales), "day", "amount", weeks=4)
     assert rows_of(forecast) == (least_squares_forecast(sales) if days >= 14 else [])
 
@@ -127,7 +133,9 @@ def test_customer_segments_beat_revenue_bands_and_follow_their_stored_model(spar
     latest = max(rows_of(shop.valid("orders"), "order_timestamp"))[0].date()
     totals = query(data_dir, statements()["customer_lifetime_revenue"])[1]
     assert [buyer[:4] for buyer in buyers] == sorted(
-        (revenue, customer, orders, (latest - last.date()).days) for customer, orders, revenue, _, last, _ in totals if orders
+        (revenue, customer, orders, (latest - last.date()).days)
+        for customer, orders, revenue, _, last, _ in totals
+        if orders
     )
     points = np.log1p([[float(revenue), orders, recency] for revenue, _, orders, recency, _ in buyers])
     segments = np.array([buyer[4] for buyer in buyers])

@@ -138,7 +138,8 @@ def test_a_backlog_reports_the_totals_after_each_delivery_and_resumes_midway(spa
 
 def test_one_delivery_of_a_backlog_can_be_replayed_alone(spark, lake):
     current = CurrentRows(lake.table("silver", "rows"), lake.table("quarantine", "rows"), NEWEST, has_null(["key"]))
-    changes = frame(spark, "key string, revision int, batch int", [("a", 2, 1), (None, 1, 1), ("a", 1, 5), (None, 2, 5)])
+    rows = [("a", 2, 1), (None, 1, 1), ("a", 1, 5), (None, 2, 5)]
+    changes = frame(spark, "key string, revision int, batch int", rows)
     for delivered in (changes, changes.where("batch = 5"), changes.limit(0)):
         current.apply(delivered, "batch", by="batch")
     assert rows_of(current.table.read()) == [("a", 2, 1)]

@@ -1,11 +1,12 @@
-from cupel.operators.profiling import find_references
+from cupel.operators.profiling import find_foreign_keys
 from tests.support import frame, rows_of
 
 
-def test_references_are_found_among_more_than_64_columns(spark):
-    wide = spark.range(4).selectExpr(*(f"'filler' AS c{number}" for number in range(63)), "id AS part", "id + 2 AS spare")
+def test_foreign_keys_are_found_among_more_than_64_columns(spark):
+    fillers = [f"'filler' AS c{number}" for number in range(63)]
+    wide = spark.range(4).selectExpr(*fillers, "id AS part", "id + 2 AS spare")
     parts = frame(spark, "part string, replaces string", [(" 1 ", None), ("2", "1"), ("2", ""), ("3", "9")])
-    assert rows_of(find_references({"wide": wide, "parts": parts}, {"parts": "part"})) == [
+    assert rows_of(find_foreign_keys({"wide": wide, "parts": parts}, {"parts": "part"})) == [
         ("parts", "replaces", 2, "parts", 1, 0.5),
         ("wide", "part", 4, "parts", 3, 0.75),
         ("wide", "spare", 4, "parts", 2, 0.5),

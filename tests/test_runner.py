@@ -116,8 +116,11 @@ def test_a_run_fills_all_zones_and_can_be_queried_and_repeated(spark, lake, land
 
     assert len(lake.register_views()) == 20
     assert rows_of(spark.table("silver_customers"), "email", "pipeline_run_id") == [("bruno@example.com", "first")]
-    assert {file.rpartition("/")[2] for (file,) in rows_of(spark.table("bronze_orders"), "source_file")} == {"orders.csv"}
-    monthly = spark.sql("SELECT year, month, sum(order_total) FROM fact_orders JOIN dim_date USING (date_key) GROUP BY ALL")
+    source_files = rows_of(spark.table("bronze_orders"), "source_file")
+    assert {file.rpartition("/")[2] for (file,) in source_files} == {"orders.csv"}
+    monthly = spark.sql(
+        "SELECT year, month, sum(order_total) FROM fact_orders JOIN dim_date USING (date_key) GROUP BY ALL"
+    )
     assert rows_of(monthly) == [(2024, 2, Decimal("20.02")), (2024, 3, Decimal("5.00"))]
 
     root = lake.root.path

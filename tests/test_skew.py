@@ -8,11 +8,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cupel.functions import SortKey, asc
-from cupel.operators.dedupe import mark_first, with_new_keys
+from cupel.operators.dedupe import mark_first
 from cupel.operators.history import join_as_of
+from cupel.operators.joins import full_lookup, lookup, with_new_keys
 from cupel.operators.ordering import Neighbours, exact_percentiles, with_neighbours, with_position, with_rank
 from cupel.operators.sampling import exact_sample
-from cupel.operators.skew import find_hot_keys, is_small, lookup
+from cupel.operators.skew import find_hot_keys, is_small
 from tests.support import frame, largest_partition_share, plan_of, rows_of, settings
 
 ROWS = 12_000
@@ -90,7 +91,8 @@ def test_positions_and_ranks_equal_those_of_a_single_window(skewed):
 
 @pytest.mark.usefixtures("at_scale")
 def test_exact_percentiles_round_their_position_up(spark):
-    rows = frame(spark, "size int, value int", [(size, value + 1) for size in (1, 20, 21, 1000) for value in range(size)])
+    values = [(size, value + 1) for size in (1, 20, 21, 1000) for value in range(size)]
+    rows = frame(spark, "size int, value int", values)
     found = exact_percentiles(rows, ["size"], "value", {"median": 50, "p95": 95, "most": 100})
     assert rows_of(found) == [(1, 1, 1, 1), (20, 10, 19, 20), (21, 11, 20, 21), (1000, 500, 950, 1000)]
 
@@ -99,11 +101,11 @@ def test_exact_percentiles_round_their_position_up(spark):
 def test_an_as_of_join_equals_a_range_join_even_with_gaps_and_a_crowded_instant(spark):
     random, hours = Random(3), [datetime(2024, 1, 1) + timedelta(hours=hour) for hour in range(100)]
     spans = [(key, start, hours[start], hours[start + 3]) for key in "ab" for start in range(5, 90, 5)]
-    history = frame(spark, "key string, no int, valid_from timestamp, valid_to timestamp", [*spans, ("a", 95, hours[95], None)])
+    spans.append(("a", 95, hours[95], None))
+    history = frame(spark, "key string, no int, valid_from timestamp, valid_to timestamp", spans)
     times = [None, *hours, *[hours[10]] * 100]
-    events = frame(
-        spark, "id int, key string, at timestamp", [(no, random.choice("aaabc"), random.choice(times)) for no in range(4000)]
-    )
+    placed = [(no, random.choice("aaabc"), random.choice(times)) for no in range(4000)]
+    events = frame(spark, "id int, key string, at timestamp", placed)
     covers = F.expr("e.key = h.key AND at >= valid_from AND (valid_to IS NULL OR at < valid_to)")
     expected = events.alias("e").join(history.alias("h"), covers, "left").select("e.*", "no")
     assert rows_of(join_as_of(events, history, ["key"], "at", ["no"], "id")) == rows_of(expected)
@@ -114,3 +116,10 @@ def test_a_sample_has_its_exact_size_in_any_partitioning(spark, size, wanted):
     samples = [rows_of(exact_sample(spark.range(size).repartition(parts), "id", 1, 42, "no")) for parts in (1, 5)]
     assert samples[0] == samples[1]
     assert sorted(number for _, number in samples[0]) == list(range(1, wanted + 1))
+
+
+@pytest.mark.parametrize(("threshold", "keys"), [("10MB", "key"), ("-1", "key"), ("-1", "nullif(id, 7)")])
+def test_a_full_lookup_equals_a_full_join_whether_it_is_broadcast_salted_or_plain(spark, skewed, threshold, keys):
+    rows, table = skewed.selectExpr("id", f"{keys} AS key"), spark.range(-5, 400).selectExpr("id AS key", "1 AS found")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert rows_of(full_lookup(rows, table, ["key"], spread_by=["id"])) == rows_of(rows.join(table, "key", "full"))

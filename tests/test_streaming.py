@@ -51,7 +51,10 @@ def test_an_upsert_keeps_each_keys_last_row_whenever_it_arrives(lake, feed):
 
 def test_validation_catches_duplicates_of_earlier_batches_but_not_of_a_replay(lake, feed):
     config = dataset(primary_key=["id"], required_columns=["note"], sequence_columns=["line"])
-    pieces = [[(1, "a", "x"), (2, "b", None), (3, None, "x")], [(4, "a ", "x"), (5, "b", "x"), (6, None, "x"), (7, "c", "x")]]
+    pieces = [
+        [(1, "a", "x"), (2, "b", None), (3, None, "x")],
+        [(4, "a ", "x"), (5, "b", "x"), (6, None, "x"), (7, "c", "x")],
+    ]
     feed(THINGS, pieces, lambda inbox: start_validation(lake, inbox, config, "live"))
     assert rows_of(lake.table("silver", "things").read()) == [(1, "a", "x"), (7, "c", "x")]
     assert dict(rows_of(lake.table("quarantine", "things").read(), "line", "failed_rule")) == {

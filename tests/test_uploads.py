@@ -19,7 +19,7 @@ HEADER = "transaction_id,customer_id,amount"
 
 def uploads(spark, *files):
     """Uploads from (dataset, file name, text), each newer than the one before."""
-    rows = [(number, owner, name, datetime(2024, 1, number), text) for number, (owner, name, text) in enumerate(files, 1)]
+    rows = [(no, owner, name, datetime(2024, 1, no), text) for no, (owner, name, text) in enumerate(files, 1)]
     columns = "file_id long, dataset_name string, file_name string, uploaded_at timestamp, file_text string"
     return frame(spark, columns, rows)
 
@@ -72,7 +72,8 @@ def test_a_line_with_broken_quoting_is_still_one_record(spark):
 
 
 def test_a_refresh_replaces_only_the_datasets_that_pass(spark, lake):
-    first = uploads(spark, *((name, "a.csv", f"{HEADER}\nT1,C1,5\n") for name in ("broken", "emptied", "idle", "renewed")))
+    names = ("broken", "emptied", "idle", "renewed")
+    first = uploads(spark, *((name, "a.csv", f"{HEADER}\nT1,C1,5\n") for name in names))
     refresh_from_uploads(lake, first, TRANSACTIONS, "first")
     second = uploads(
         spark,

@@ -37,7 +37,8 @@ def test_cleaning_trims_casts_and_lower_cases_the_columns_that_exist(spark):
         type_casts={"net.price": "decimal(12,2)", "units": "integer", "absent": "int"},
         normalization={"lowercase_columns": ["e mail", "absent"]},
     )
-    rows = frame(spark, "`e mail` string, `net.price` string, units double, note string", [(" É@X ", " 1.5", 9e99, " \t ")])
+    columns = "`e mail` string, `net.price` string, units double, note string"
+    rows = frame(spark, columns, [(" É@X ", " 1.5", 9e99, " \t ")])
     assert rows_of(clean(rows, config)) == [("é@x", Decimal("1.50"), None, "\t")]
 
 
