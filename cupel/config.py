@@ -78,11 +78,18 @@ class Deduplication:
 
 @dataclass(frozen=True)
 class Incremental:
-    """Merge deliveries by key instead of replacing the table, and track a watermark on ``column``."""
+    """Merge deliveries by key instead of replacing the table, and track a watermark on ``column``.
+
+    After a merge, Silver has to ``revalidate`` either ``all`` rows or only those of the ``touched`` keys.
+    """
 
     enabled: bool = False
     column: str | None = None
     skip_older: bool = False
+    revalidate: str = "all"
+
+    def __post_init__(self) -> None:
+        check_choice("incremental.revalidate", self.revalidate, ("all", "touched"))
 
 
 @dataclass(frozen=True)
@@ -112,6 +119,14 @@ class DatasetConfig:
             raise ConfigError("skip_older needs incremental loading with a column")
         if self.deduplication.keep == "latest" and not self.timestamp_column:
             raise ConfigError("keeping the latest row needs a timestamp_column")
+        if self.incremental.revalidate == "touched" and (self.dedupes_values or not self.incremental.enabled):
+            raise ConfigError("revalidating only touched keys needs incremental loading and deduplication by key")
+
+    @property
+    def dedupes_values(self) -> bool:
+        """Whether the deduplication columns can repeat among rows whose keys differ."""
+        columns, key = set(self.deduplication.columns), set(self.primary_key)
+        return bool(columns) and not (key and key <= columns)
 
     @property
     def checked_columns(self) -> list[str]:
@@ -206,6 +221,7 @@ def _parse_dataset(name: str, definition: Mapping[str, Any], source_dir: str | N
             enabled=bool(incremental.get("enabled")),
             column=incremental.get("column"),
             skip_older=bool(incremental.get("skip_older")),
+            revalidate=incremental.get("revalidate", "all"),
         ),
         table_name=output.get("table_name") or output.get("table"),
     )

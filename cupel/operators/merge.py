@@ -105,16 +105,18 @@ class BestWins(MergeRule):
 class ReplaceGroups(MergeRule):
     """All rows of a key give way to that key's rows in the last delivery that has any.
 
-    ``spread_by`` tells the rows of one key apart. Keys must not be null.
+    ``spread_by`` tells the rows of one key apart. Keys must not be null. A delivered row with a null in the
+    column ``never_null`` only removes its key.
     """
 
     spread_by: Sequence[str]
+    never_null: str | None = None
 
     def apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         last = changes.groupBy(quoted(self.keys)).agg(F.max(DELIVERY_NO).alias("_last"))
-        everything = stored.unionByName(changes, allowMissingColumns=True)
+        new_rows = changes.where(~has_null([self.never_null])) if self.never_null else changes
         return (
-            lookup(everything, last, self.keys, spread_by=self.spread_by)
+            lookup(stored.unionByName(new_rows, allowMissingColumns=True), last, self.keys, spread_by=self.spread_by)
             .where(F.equal_null(DELIVERY_NO, "_last"))
             .select(quoted(stored.columns))
         )

@@ -75,7 +75,7 @@ def evaluate(
     checks = _missing_value_checks(schema, config) + duplicate_check + _rule_checks(schema, config)
     labels = [F.when(check.fails, check.label) for check in checks]
     evaluated = rows.withColumn(FAILED_RULE, F.concat_ws(";", *labels)).drop(_REPEATS)
-    return _label_duplicate_values(evaluated, config, within) if _dedupes_values(config) else evaluated
+    return _label_duplicate_values(evaluated, config, within) if config.dedupes_values else evaluated
 
 
 def split(evaluated: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -130,7 +130,7 @@ def first_rows(rows: DataFrame, config: DatasetConfig) -> DataFrame:
 
 def valid_rows(rows: DataFrame, config: DatasetConfig) -> DataFrame:
     """The valid rows alone. With no rejects to account for, duplicates are dropped before the shuffle."""
-    if not config.primary_key or _dedupes_values(config):
+    if not config.primary_key or config.dedupes_values:
         return split(evaluate(rows, config))[0]
     return first_rows(rows, config).where(IS_SOUND).drop(IS_SOUND)
 
@@ -169,12 +169,6 @@ def _mark_repeats(
     return marked.withColumn(_REPEATS, loses).drop("_is_first", "_competes")
 
 
-def _dedupes_values(config: DatasetConfig) -> bool:
-    """Whether the deduplication columns can repeat among rows whose keys differ."""
-    columns, key = set(config.deduplication.columns), set(config.primary_key)
-    return bool(columns) and not (key and key <= columns)
-
-
 def _label_duplicate_values(evaluated: DataFrame, config: DatasetConfig, within: Sequence[str]) -> DataFrame:
     columns = config.deduplication.columns
     is_exempt = any_of([F.expr(IS_INVALID), *(_is_missing(evaluated.schema, name) for name in columns)])

@@ -5,42 +5,41 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cupel.concurrency import map_concurrently
 from cupel.config import DatasetConfig
+from cupel.functions import quoted
 from cupel.operators.cleaning import clean
-from cupel.operators.lineage import RUN_ID
+from cupel.operators.joins import lookup
+from cupel.operators.lineage import ARRIVAL_NO, INGESTED_AT, RUN_ID
+from cupel.operators.merge import ReplaceGroups, merge
+from cupel.operators.skew import measured
 from cupel.operators.validation import FAILED_RULE, IS_INVALID, QUALITY_COUNTS, evaluate, quality_counts
 from cupel.sources.literals import literal_table
 from cupel.storage.lakehouse import Lakehouse
+from cupel.storage.scratch import materialize
 from cupel.storage.table import Part
 
 logger = logging.getLogger(__name__)
 
 VALIDATED_AT = "validation_timestamp"
 
+# A row keeps its arrival number through all updates. That number alone takes the row out of a table.
+_SAME_ROW = ReplaceGroups([ARRIVAL_NO], spread_by=[ARRIVAL_NO], never_null=INGESTED_AT)
 
-def run_silver(lake: Lakehouse, configs: Sequence[DatasetConfig], run_id: str) -> DataFrame:
-    """Refine the datasets' Bronze tables side by side and return the six quality counts of each.
-
-    A dataset that this run has already refined from the same Bronze version and config is left alone,
-    so an attempt after a failure costs only the datasets that failed.
-    """
-    names = [config.name for config in configs]
-    bases = {config.name: _basis(lake, config, run_id) for config in configs}
-    bronze = lake.require("bronze", names)
+Counts = dict[str, int]
 
-    def refine_once(config: DatasetConfig) -> dict[str, int]:
-        notes, basis = lake.table("silver", config.name).notes(), bases[config.name]
-        if notes.get("basis") == basis:
-            return notes["quality"]
-        return refine(lake, config, bronze[config.name], run_id, basis=basis)
 
+def run_silver(lake: Lakehouse, configs: Sequence[DatasetConfig], run_id: str) -> DataFrame:
+    """Refine the datasets' Bronze tables side by side and return the six quality counts of each."""
+    names = [config.name for config in configs]
+    lake.check_finished("bronze", names)
     with lake.rewriting("silver", names):
-        results = map_concurrently(lake.spark, refine_once, configs)
+        results = map_concurrently(lake.spark, lambda config: _bring_up_to_date(lake, config, run_id), configs)
     return literal_table(
         lake.spark,
         {"dataset": "string", **dict.fromkeys(QUALITY_COUNTS, "bigint")},
@@ -48,7 +47,7 @@ def run_silver(lake: Lakehouse, configs: Sequence[DatasetConfig], run_id: str) -
     )
 
 
-def refine(lake: Lakehouse, config: DatasetConfig, raw: DataFrame, run_id: str, **notes: str) -> dict[str, int]:
+def refine(lake: Lakehouse, config: DatasetConfig, raw: DataFrame, run_id: str, **notes: str) -> Counts:
     """Replace a dataset's Silver and quarantine tables from its raw rows, and return the quality counts.
 
     Both tables and all counts come from a single evaluation of the rows.
@@ -57,26 +56,36 @@ def refine(lake: Lakehouse, config: DatasetConfig, raw: DataFrame, run_id: str,
     evaluated = evaluate(clean(raw, config), config).observe(observation, *quality_counts())
     valid, rejected = stage_outcome(lake, config.name, evaluated, run_id)
     counts = observation.get
-    lake.table("quarantine", config.name).replace(rejected, run_id=run_id)
-    lake.table("silver", config.name).replace(valid, run_id=run_id, quality=counts, **notes)
+    for zone, part in (("quarantine", rejected), ("silver", valid)):
+        lake.table(zone, config.name).replace(part, run_id=run_id, quality=counts, **notes)
     logger.info("Run %s refined %s: %s", run_id, config.name, counts)
     return counts
 
 
-def stage_outcome(lake: Lakehouse, name: str, evaluated: DataFrame, run_id: str) -> tuple[Part, Part]:
-    """Write evaluated rows for Silver and for quarantine, without publishing either.
+def revalidate(lake: Lakehouse, config: DatasetConfig, delivered: DataFrame, run_id: str, **notes: str) -> Counts:
+    """Reach the rows and counts of :func:`refine` by judging only the keys of the ``delivered`` rows again.
 
-    A valid row keeps the run that ingested it. A rejected row names the run that rejected it, and when.
+    All other rows are neither shuffled nor rewritten, and go on naming the run that judged them.
     """
-    is_invalid, has_lineage = F.expr(IS_INVALID), RUN_ID in evaluated.columns
-    stamped = evaluated.withColumns(
-        {
-            VALIDATED_AT: F.current_timestamp(),
-            RUN_ID: F.when(is_invalid, run_id).otherwise(F.col(RUN_ID) if has_lineage else None),
-        }
-    )
-    valid, rejected = lake.table("silver", name).stage_split(stamped, is_invalid, lake.table("quarantine", name))
-    return valid.without(FAILED_RULE, VALIDATED_AT, *([] if has_lineage else [RUN_ID])), rejected
+    outcomes = materialize(_stamped(evaluate(_touched_rows(lake, config, delivered), config), run_id))
+    labels = [ARRIVAL_NO, INGESTED_AT, FAILED_RULE]
+    all_labels = merge(read_outcomes(lake, config.name).select(labels), outcomes.select(labels), _SAME_ROW)
+    counts = all_labels.agg(*quality_counts()).first().asDict()
+
+    for zone, belongs in (("quarantine", F.expr(IS_INVALID)), ("silver", ~F.expr(IS_INVALID))):
+        table = lake.table(zone, config.name)
+        staying = outcomes.where(belongs).select(quoted(table.schema().names))
+        changes = staying.unionByName(outcomes.where(~belongs).select(ARRIVAL_NO), allowMissingColumns=True)
+        table.merge(changes, _SAME_ROW, run_id=run_id, quality=counts, **notes)
+    logger.info("Run %s revalidated the touched keys of %s: %s", run_id, config.name, counts)
+    return counts
+
+
+def stage_outcome(lake: Lakehouse, name: str, evaluated: DataFrame, run_id: str) -> tuple[Part, Part]:
+    """Write evaluated rows for Silver and for quarantine, without publishing either."""
+    silver, quarantine = lake.table("silver", name), lake.table("quarantine", name)
+    valid, rejected = silver.stage_split(_stamped(evaluated, run_id), F.expr(IS_INVALID), quarantine)
+    return valid.only(evaluated.columns).without(FAILED_RULE), rejected
 
 
 def read_outcomes(lake: Lakehouse, name: str) -> DataFrame:
@@ -86,7 +95,42 @@ def read_outcomes(lake: Lakehouse, name: str) -> DataFrame:
     return valid.unionByName(rejected, allowMissingColumns=True)
 
 
-def _basis(lake: Lakehouse, config: DatasetConfig, run_id: str) -> str:
-    """A digest of everything that a dataset's Silver and quarantine rows depend on."""
-    inputs = (run_id, lake.table("bronze", config.name).version_id(), config)
-    return hashlib.sha256(repr(inputs).encode()).hexdigest()
+def _bring_up_to_date(lake: Lakehouse, config: DatasetConfig, run_id: str) -> Counts:
+    """Do the least work that makes a dataset's two tables follow from its Bronze table and its config.
+
+    Both note what they were built from, so an attempt after a failure costs only the datasets that failed.
+    """
+    bronze, built = lake.table("bronze", config.name), lake.table("silver", config.name).notes()
+    basis = {"bronze_version": bronze.version_id(), "rules": _digest_of_rules(config)}
+    if built.get("rules") == basis["rules"] and built == lake.table("quarantine", config.name).notes():
+        if (built["run_id"], built["bronze_version"]) == (run_id, basis["bronze_version"]):
+            return built["quality"]
+        if config.incremental.revalidate == "touched":
+            delivered = bronze.delivered_since(built["bronze_version"])
+            if delivered is not None:
+                return revalidate(lake, config, delivered, run_id, **basis)
+    return refine(lake, config, bronze.read(), run_id, **basis)
+
+
+def _digest_of_rules(config: DatasetConfig) -> str:
+    return hashlib.sha256(repr({**asdict(config), "source": None}).encode()).hexdigest()
+
+
+def _touched_rows(lake: Lakehouse, config: DatasetConfig, delivered: DataFrame) -> DataFrame:
+    """The cleaned Bronze rows that have the key of a delivered row. Null equals null."""
+
+    def keyed(raw: DataFrame) -> DataFrame:
+        return clean(raw, config).withColumn("_key", F.struct(quoted(config.primary_key)))
+
+    bronze, keys = lake.table("bronze", config.name), keyed(delivered).select("_key").distinct()
+    rows, unmerged = keyed(bronze.read()), keyed(bronze.read_unmerged())
+    touched = lookup(rows, keys, ["_key"], spread_by=[ARRIVAL_NO], how="left_semi", drawn_from=unmerged)
+    return measured(touched.drop("_key"))
+
+
+def _stamped(evaluated: DataFrame, run_id: str) -> DataFrame:
+    """A valid row keeps the run that ingested it. A rejected row names the run that rejected it, and when."""
+    ingested_by = F.col(RUN_ID) if RUN_ID in evaluated.columns else None
+    return evaluated.withColumns(
+        {VALIDATED_AT: F.current_timestamp(), RUN_ID: F.when(F.expr(IS_INVALID), run_id).otherwise(ingested_by)}
+    )

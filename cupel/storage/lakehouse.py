@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cupel.config import check_choice
 from cupel.errors import MissingDataError
 from cupel.functions import quote
+from cupel.operators.lineage import RUN_ID
 from cupel.operators.schemas import conform, union_all, widest_schema
 from cupel.storage.location import Journal, Location
 from cupel.storage.run_log import RunLog
@@ -55,16 +57,18 @@ class Lakehouse:
         table.replace(rows)
         return table.read()
 
-    def require(self, stage: str, names: Iterable[str]) -> dict[str, DataFrame]:
-        """Read tables that an earlier stage stored, refusing those that it has not finished."""
-        tables = {name: self.table(stage, name) for name in names}
+    def require(self, stage: str, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Read tables that an earlier stage has finished."""
+        self.check_finished(stage, names)
+        return {name: self.table(stage, name).read() for name in names}
+
+    def check_finished(self, stage: str, names: Sequence[str]) -> None:
+        """Refuse tables that a stage has not stored or not finished, and name that stage."""
         unfinished = self._unfinished(stage)
-        if lacking := [name for name, table in tables.items() if name in unfinished or not table.exists()]:
+        if lacking := [name for name in names if name in unfinished or not self.table(stage, name).exists()]:
             raise MissingDataError(
-                f"{stage.capitalize()} is missing or unfinished for {', '.join(lacking)}: "
-                f"run the {stage} stage first"
+                f"{stage.capitalize()} is missing or unfinished for {', '.join(lacking)}: run the {stage} stage first"
             )
-        return {name: table.read() for name, table in tables.items()}
 
     @contextmanager
     def rewriting(self, stage: str, names: Sequence[str]) -> Iterator[None]:
@@ -80,11 +84,16 @@ class Lakehouse:
     def quarantine_history(self, name: str) -> DataFrame:
         """The rows that each run rejected. Of a run that was repeated, the last attempt counts."""
         table = self.table("quarantine", name)
-        versions = {version.notes.get("run_id"): version for version in table.versions()}.values()
+        versions = {version.notes.get("run_id"): version for version in table.versions()}
         if not versions:
             raise MissingDataError(f"No run has validated '{name}' yet")
-        schema = reduce(widest_schema, (version.columns for version in versions))
-        return union_all(conform(table.read(version), schema) for version in versions)
+        schema = reduce(widest_schema, (version.columns for version in versions.values()))
+
+        def rejected_by(run_id: str | None) -> DataFrame:
+            rows = conform(table.read(versions[run_id]), schema)
+            return rows.where(F.col(RUN_ID) == run_id) if run_id else rows
+
+        return union_all(map(rejected_by, versions))
 
     def register_views(self) -> list[str]:
         """Make all tables available to ``spark.sql`` and return the names of the views.

@@ -119,5 +119,6 @@ class Journal:
         newest = self.last_name()
         return json.loads((self.folder / newest).read_text()) if newest else None
 
-    def records(self) -> list[dict[str, Any]]:
-        return [json.loads(file.read_text()) for file in self.folder.matches("*.json")]
+    def records(self, start: str = "") -> list[dict[str, Any]]:
+        """The records in order, from the one with the name ``start`` on."""
+        return [json.loads(file.read_text()) for file in self.folder.matches("*.json") if file.name >= start]

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -87,6 +88,9 @@ class Table:
         """A name for the current version that no other version has."""
         return self._journal.last_name()
 
+    def schema(self) -> StructType:
+        return self._required().columns
+
     def notes(self) -> dict[str, Any]:
         version = self._current()
         return version.notes if version else {}
@@ -114,6 +118,20 @@ class Table:
         version = self._required()
         return self._scan(version.columns, [*version.parts.values(), *version.deliveries])
 
+    def delivered_since(self, version_id: str) -> DataFrame | None:
+        """The rows that were merged in after a version, or None if the table has changed in any other way."""
+        if not (self._journal.folder / version_id).exists():
+            return None
+        versions, folders = [Version(**record) for record in self._journal.records(version_id)], []
+        for before, after in pairwise(versions):
+            is_compaction = after.last_merge is not None and after.last_merge == before.last_merge
+            if not (after.deliveries or is_compaction):
+                return None
+            folders += after.deliveries[-1:]
+        if not all(self._folder(name).exists() for name in folders):
+            return None
+        return self._scan(versions[-1].columns, folders)
+
     def stage(self, rows: DataFrame | Part) -> Part:
         """Write rows without publishing them."""
         if isinstance(rows, Part):
