@@ -146,7 +146,8 @@ class Table:
         An ``expected`` number has a part even if no row has it.
         """
         suffix = f"-{_new_write_id()}"
-        routed = rows.withColumn(_PART, F.concat(number.cast("string"), F.lit(suffix)))
+        checked = F.coalesce(number.cast("string"), F.raise_error(f"A row for {self.location} has no number"))
+        routed = rows.withColumn(_PART, F.concat(checked, F.lit(suffix)))
         routed.write.mode("append").partitionBy(_PART).parquet(self._data.path)
         written = (folder.name.removesuffix(suffix) for folder in self._data.matches(f"{_PART}=*{suffix}"))
         numbers = sorted({*expected, *(int(name.partition("=")[2]) for name in written)})

@@ -51,6 +51,8 @@ def start_validation(lake: Lakehouse, inbox: Inbox, config: DatasetConfig, run_i
     The two tables are the memory of past keys, so there is no separate state to keep in step with them.
     """
     _check_sequence(config)
+    if config.deduplication.keep != "first" or config.dedupes_values:
+        raise ConfigError(f"A stream can only keep the first row of each key of '{config.name}'; it takes none back")
     silver, quarantine = lake.table("silver", config.name), lake.table("quarantine", config.name)
 
     def earlier_keys(label: str) -> DataFrame | None:

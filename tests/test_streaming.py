@@ -115,3 +115,10 @@ def test_a_late_failure_raises_an_alert_and_a_repeated_one_does_not_count(lake,
 def test_a_stream_needs_a_row_order(lake):
     with pytest.raises(ConfigError, match="sequence_columns"):
         latest_arrivals(lake, dataset(primary_key=["id"]))
+
+
+@pytest.mark.parametrize("deduplication", [{"keep": "latest"}, {"columns": ["note"]}])
+def test_validation_refuses_deduplication_that_would_depend_on_the_split_of_the_stream(lake, deduplication):
+    config = dataset(primary_key="id", sequence_columns="line", timestamp_column="line", deduplication=deduplication)
+    with pytest.raises(ConfigError, match="first row of each key"):
+        start_validation(lake, Inbox("unused", THINGS), config, "live")

@@ -148,6 +148,11 @@ def test_a_split_puts_each_side_in_its_own_zone_even_if_it_is_empty(spark, lake,
         table.read()
 
 
+def test_a_row_without_a_delivery_number_fails_the_write_rather_than_getting_lost(spark, table):
+    with pytest.raises(PySparkException, match="has no number"):
+        table.stage_each(spark.range(3), F.expr("nullif(id, 1)"))
+
+
 def test_one_month_is_replaced_and_read_alone(spark, lake):
     months = MonthlyTable(lake.zone("silver") / "sales", "at", "month")
     sales = frame(spark, "at timestamp, amount int", [(datetime(2024, 1, 31, 23), 1), (datetime(2024, 2, 1), 2)])
