@@ -29,9 +29,11 @@ _EXPONENT_PATTERN = r"(?:[eE][+-]?\d{1,3})?"
 def read_time(name: str) -> Column:
     """The instant that a column states as an ISO 8601 date or time. It is UTC unless the text has an offset."""
     text = quote(name)
+    # Parsing a zone for every value is slow, so the optimizer folds it away where the session is in UTC anyway.
+    in_utc = f"if(current_timezone() IN ('UTC', 'Etc/UTC'), {text}, concat({text}, 'Z'))"
     return F.expr(rf"""CASE
         WHEN {text} RLIKE r'^\s*{_LOCAL_TIME_PATTERN}\s*\z'
-            THEN try_cast(concat({text}, 'Z') AS timestamp_ltz)
+            THEN try_cast({in_utc} AS timestamp_ltz)
         WHEN {text} RLIKE r'^\s*{_LOCAL_TIME_PATTERN}{_OFFSET_PATTERN}\s*\z'
             THEN try_cast({text} AS timestamp_ltz)
         WHEN {text} RLIKE r'^\s*{DATE_PATTERN}\s*\z'

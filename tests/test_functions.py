@@ -50,10 +50,11 @@ COUNTS = {
 }
 
 
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles"])
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize(("read", "cases"), [(read_time, TIMES), (read_decimal, AMOUNTS), (read_integer, COUNTS)])
-def test_dirty_text_is_read_or_becomes_null(spark, ansi, read, cases):
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+def test_dirty_text_is_read_or_becomes_null(spark, zone, ansi, read, cases):
+    with settings(spark, {"spark.sql.ansi.enabled": ansi, "spark.sql.session.timeZone": zone}):
         texts = frame(spark, "text string", zip(cases))
         assert dict(rows_of(texts.select("text", read("text")))) == cases
 
