@@ -22,7 +22,8 @@ from cupel.sources.files import check_exists, read_source
 from cupel.sources.literals import literal_table
 from cupel.storage.lakehouse import Lakehouse
 from cupel.storage.location import Location
-from cupel.storage.table import DELIVERIES_PER_PASS, Part, Table
+from cupel.storage.parts import Part
+from cupel.storage.table import DELIVERIES_PER_PASS, Table
 
 logger = logging.getLogger(__name__)
 
@@ -59,6 +60,8 @@ def ingest(lake: Lakehouse, config: DatasetConfig, run_id: str) -> Load:
     loaded yet are taken in the order of their names.
     """
     records_read = sum(_load(lake, config, run_id, backlog) for backlog in _backlogs(lake, config))
+    lake.table("bronze", config.name).compact_if_due()
+
     watermark = lake.watermarks.get(config.name) if config.incremental.enabled else None
     load_mode = "merge" if config.incremental.enabled else "overwrite"
     load = Load(config.name, load_mode, records_read, watermark and watermark.value)

@@ -21,7 +21,8 @@ from cupel.operators.joins import lookup, narrow_to_batch
 from cupel.operators.merge import DELIVERY_NO, AddUp, BestWins, ReplaceGroups
 from cupel.operators.schemas import union_all
 from cupel.storage.location import Location
-from cupel.storage.table import DELIVERIES_PER_PASS, Part, Table, read_numbered
+from cupel.storage.parts import Part, read_numbered
+from cupel.storage.table import DELIVERIES_PER_PASS, Table
 
 # Staged deliveries by their numbers, in order.
 Backlog = Mapping[int, Part]
@@ -41,8 +42,10 @@ class CurrentRows:
 
     def apply(self, changes: DataFrame, label: str, by: str | None = None) -> None:
         """Merge changes. A delivery's rejected rows replace any that it left under the same ``label`` before."""
+        is_first_load = not self.table.exists()
         for table in (self.table, self.rejects):
             table.create(changes.schema)
+        # Each delivery becomes two pieces: an even one for its rejected rows, and an odd one for the others.
         delivery_no = column(by).cast("bigint") if by else F.lit(0)
         piece_no = 2 * delivery_no + F.when(self.is_rejected, 0).otherwise(1)
         for piece, part in self.table.stage_each(changes, piece_no).items():
@@ -51,6 +54,8 @@ class CurrentRows:
                 self.table.merge(part, self.rule)
             else:
                 self.rejects.append(self.rejects.take_over(part), f"{label}/{number}")
+        if is_first_load:
+            self.table.compact_if_due()
 
 
 @dataclass(frozen=True)
@@ -147,6 +152,7 @@ class Totals:
         incoming = read_numbered(backlog)
         stored = narrow_to_batch(self.current.read_unmerged(), incoming, self.keys)
         row, delivery_no = F.struct(quoted(self._row_columns)), F.col(DELIVERY_NO)
+        # A key's best stored row, followed by its best row in each delivery.
         best_rows = [F.max(F.when(delivery_no.eqNullSafe(number), row)) for number in (None, *backlog)]
         return (
             incoming.unionByName(stored, allowMissingColumns=True)

@@ -21,8 +21,9 @@ from cupel.operators.validation import FAILED_RULE, QUALITY_COUNTS, evaluate, qu
 from cupel.plans.silver import stage_outcome
 from cupel.sources.uploads import cell, split_records, with_format
 from cupel.storage.lakehouse import Lakehouse
+from cupel.storage.parts import Part
 from cupel.storage.run_log import FAILED, SUCCESS
-from cupel.storage.table import Part, Table
+from cupel.storage.table import Table
 
 _RECORD_ID = ("file_id", "record_no")
 

@@ -21,8 +21,8 @@ from cupel.operators.skew import measured
 from cupel.operators.validation import FAILED_RULE, IS_INVALID, QUALITY_COUNTS, evaluate, quality_counts
 from cupel.sources.literals import literal_table
 from cupel.storage.lakehouse import Lakehouse
+from cupel.storage.parts import Part
 from cupel.storage.scratch import materialize
-from cupel.storage.table import Part
 
 logger = logging.getLogger(__name__)
 

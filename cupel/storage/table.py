@@ -8,22 +8,20 @@ writer at a time.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
-from datetime import UTC, datetime
 from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from cupel.errors import MissingDataError
-from cupel.functions import constant
-from cupel.operators.merge import DELIVERY_NO, MergeRule, merge
+from cupel.operators.merge import MergeRule, merge
 from cupel.operators.schemas import conform, same_columns, widest_schema
 from cupel.storage.location import Journal, Location
+from cupel.storage.parts import Part, part_folders, read_numbered, write_numbered, write_part
 
 # Rewriting a large table for every small delivery would cost far more than the deliveries. So they wait
 # beside the table, and are merged in on every read, until they are this many or this share of its size.
@@ -34,27 +32,6 @@ MIN_REWRITE_BYTES = 128 * 1024 * 1024
 # A backlog is worked off this many deliveries at a time, which bounds the size of each plan.
 DELIVERIES_PER_PASS = 20
 
-_PART = "_part"
-
-
-@dataclass(frozen=True)
-class Part:
-    """A folder of rows that has been written for a table, but may not belong to it yet."""
-
-    folder: Location
-    schema: StructType
-
-    def read(self) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
-
-    def without(self, *names: str) -> Part:
-        """The same files with some columns hidden."""
-        return self.only(name for name in self.schema.names if name not in names)
-
-    def only(self, names: Iterable[str]) -> Part:
-        """The same files with all other columns hidden."""
-        return Part(self.folder, StructType([self.schema[name] for name in names]))
-
 
 @dataclass(frozen=True)
 class Version:
@@ -134,24 +111,11 @@ class Table:
 
     def stage(self, rows: DataFrame | Part) -> Part:
         """Write rows without publishing them."""
-        if isinstance(rows, Part):
-            return rows
-        folder = self._data / f"{_PART}={_new_write_id()}"
-        rows.write.parquet(folder.path)
-        return Part(folder, rows.schema)
+        return rows if isinstance(rows, Part) else write_part(rows, self._data)
 
     def stage_each(self, rows: DataFrame, number: Column, expected: Iterable[int] = ()) -> dict[int, Part]:
-        """Stage one part for each value of the integer ``number`` in a single write, and return them in order.
-
-        An ``expected`` number has a part even if no row has it.
-        """
-        suffix = f"-{_new_write_id()}"
-        checked = F.coalesce(number.cast("string"), F.raise_error(f"A row for {self.location} has no number"))
-        routed = rows.withColumn(_PART, F.concat(checked, F.lit(suffix)))
-        routed.write.mode("append").partitionBy(_PART).parquet(self._data.path)
-        written = (folder.name.removesuffix(suffix) for folder in self._data.matches(f"{_PART}=*{suffix}"))
-        numbers = sorted({*expected, *(int(name.partition("=")[2]) for name in written)})
-        return {no: Part((self._data / f"{_PART}={no}{suffix}").make_folder(), rows.schema) for no in numbers}
+        """Stage one part for each ``expected`` or occurring value of the integer ``number``, in order."""
+        return write_numbered(rows, self._data, number, expected)
 
     def stage_split(self, rows: DataFrame, condition: Column, other: Table) -> tuple[Part, Part]:
         """Stage the rows that meet ``condition`` for ``other`` and the rest here, computing them once.
@@ -234,7 +198,7 @@ class Table:
         """The folders of earlier versions and failed writes, for a retention job to dispose of."""
         version = self._current()
         used = {*version.parts.values(), *version.deliveries} if version else set()
-        return [folder for folder in self._data.matches(f"{_PART}=*") if folder.name not in used]
+        return [folder for folder in part_folders(self._data) if folder.name not in used]
 
     def _current(self) -> Version | None:
         record = self._journal.last()
@@ -258,20 +222,5 @@ class Table:
         return self.location.spark.read.schema(schema).parquet(*self._paths(names))
 
 
-def read_numbered(parts: Mapping[int, Part]) -> DataFrame:
-    """The rows of one or more parts of a table in a single scan, with each part's number in ``DELIVERY_NO``."""
-    first = next(iter(parts.values()))
-    reader = first.folder.spark.read.schema(StructType([*first.schema, StructField(_PART, StringType())]))
-    rows = reader.option("basePath", first.folder.parent.path).parquet(*(part.folder.path for part in parts.values()))
-    names = constant([part.folder.name.partition("=")[2] for part in parts.values()], "array<string>")
-    numbers = F.map_from_arrays(names, constant(list(parts), "array<int>"))
-    return rows.withColumn(DELIVERY_NO, numbers[F.col(_PART)]).drop(_PART)
-
-
 def _holding(parts: list[Part], notes: dict[str, Any]) -> Version:
     return Version(parts[0].schema.jsonValue(), {part.folder.name: part.folder.name for part in parts}, notes)
-
-
-def _new_write_id() -> str:
-    """Never the same twice, so that the remains of a failed write are not mixed with a later one."""
-    return f"{uuid.uuid4().hex[:12]}-{datetime.now(UTC):%Y%m%dT%H%M%S}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.co
 # The fixtures on which jobs are compared with their SQL, and the settings for each.
 SHOPS = {"sample_shop": {}, "hostile_shop": AT_SCALE, "empty_shop": {}}
 
+UNSCALABLE_OPERATORS = r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas"
+
 
 def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence[Any]]) -> DataFrame:
     """A table of known size. Times without a zone are UTC."""
@@ -74,7 +77,9 @@ def compare_with_sql(
     tests = [test for test in request.session.items if test.module is request.module and "name" in test.fixturenames]
 
     def compare(name: str) -> None:
-        assert_matches_sql(jobs[name](spark, data_dir), data_dir, statements[name])
+        result = jobs[name](spark, data_dir)
+        assert_matches_sql(result, data_dir, statements[name])
+        assert re.findall(UNSCALABLE_OPERATORS, plan_of(result)) == []
 
     with settings(spark, SHOPS[request.param]), ThreadPoolExecutor(5) as pool:
         names = dict.fromkeys(test.callspec.params["name"] for test in tests)
