@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +12,14 @@ from cupel.config import load_configs
 from cupel.errors import MissingDataError
 from cupel.operators.cleaning import clean
 from cupel.operators.lineage import ARRIVAL_NO
+from cupel.operators.star import StarTable, sources_of
 from cupel.operators.validation import FAILED_RULE, evaluate, valid_rows
+from cupel.plans.gold import build_star
 from cupel.plans.silver import read_outcomes
 from cupel.shop.model import SHOP_CONFIG, SOURCE_COLUMNS
 from cupel.storage.lakehouse import Lakehouse
 from cupel.storage.location import Location
+from cupel.storage.run_log import new_run_id
 
 UPDATE_TABLES = {"customers": "customer_updates", "products": "product_updates", "orders": "order_updates"}
 
@@ -71,6 +74,12 @@ class Shop:
         """The rows that belong in Silver."""
         return valid_rows(self.cleaned(dataset), CONFIGS[dataset])
 
+    def with_star(self, star: Sequence[StarTable], lake_dir: str | None = None) -> Lakehouse:
+        """A lakehouse whose Gold zone holds these tables. They are built now, under ``lake_dir`` if that is given."""
+        lake = Lakehouse(self.spark, lake_dir)
+        build_star(lake, star, {name: self.valid(name) for name in sources_of(star)}, new_run_id())
+        return lake
+
     def updates(self, dataset: str) -> DataFrame:
         """All later deliveries as they came."""
         return self.table(UPDATE_TABLES[dataset], f"row_id bigint, batch_no int, {text_schema(dataset)}")
@@ -101,7 +110,7 @@ class Shop:
 
 
 class StoredShop(Shop):
-    """A lakehouse that the stages have filled. Its Silver and quarantine tables are read, not recomputed."""
+    """A lakehouse that the stages have filled. Its Silver, quarantine and Gold tables are read, not recomputed."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         super().__init__(spark, data_dir)
@@ -117,6 +126,9 @@ class StoredShop(Shop):
         self._lake.require("silver", [dataset])
         return _as_extract(read_outcomes(self._lake, dataset), dataset, FAILED_RULE)
 
+    def with_star(self, star: Sequence[StarTable], lake_dir: str | None = None) -> Lakehouse:
+        return super().with_star(star, lake_dir) if lake_dir else self._lake
+
     def run_history(self) -> DataFrame:
         return self._lake.runs.read()
 

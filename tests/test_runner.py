@@ -11,6 +11,7 @@ from cupel.errors import RetriesExhaustedError
 from cupel.jobs.monitoring import run_restart_points
 from cupel.jobs.quality import revenue_bridge
 from cupel.jobs.revenue import revenue_by_month, top_customers
+from cupel.jobs.star import monthly_top_customers
 from cupel.plans import silver
 from cupel.plans.watermarking import WatermarkTracker, append_changed_rows
 from cupel.shop.audit import audit_zones
@@ -126,6 +127,9 @@ def test_a_run_fills_all_zones_and_can_be_queried_and_repeated(spark, lake, land
     root = lake.root.path
     assert rows_of(revenue_by_month(spark, root)) == rows_of(monthly)
     assert rows_of(top_customers(spark, root)) == [("C2", "Bruno", "Eze", Decimal("20.02"))]
+    best = monthly_top_customers(spark, root)
+    assert rows_of(best) == [(2024, 2, 1, "C2", "Bruno", "Eze", 1, Decimal("20.02"))]
+    assert all(f"{root}/gold/" in file for file in best.inputFiles())
     assert rows_of(revenue_bridge(spark, root), "bucket") == [("attributed",), ("duplicate",), ("no_customer",)]
     assert rows_of(run_restart_points(spark, root), "run_id", "attempts", "resume_stage") == [("first", 3, None)]
 
