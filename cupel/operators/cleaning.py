@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -32,7 +33,11 @@ def clean(rows: DataFrame, config: DatasetConfig, leave: Collection[str] = ()) -
             raise ConfigError(f"Dataset '{config.name}' lower-cases '{name}', which is not text")
 
     casts = {name: tolerant_cast(name, types[name], target) for name, target in targets.items()}
-    typed = trim_text(rows, leave).withColumns(casts)
+    try:
+        typed = trim_text(rows, leave).withColumns(casts)
+    except AnalysisException as error:
+        reason = str(error).partition("\n")[0]
+        raise ConfigError(f"Dataset '{config.name}' has an impossible cast: {reason}") from None
     return typed.withColumns({name: F.lower(quote(name)) for name in lowercased}) if lowercased else typed
 
 

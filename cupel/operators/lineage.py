@@ -9,6 +9,8 @@ INGESTED_AT = "ingestion_timestamp"
 SOURCE_FILE = "source_file"
 RUN_ID = "pipeline_run_id"
 ARRIVAL_NO = "arrival_no"
+VALIDATED_AT = "validation_timestamp"
+LINEAGE = (INGESTED_AT, SOURCE_FILE, RUN_ID, ARRIVAL_NO, VALIDATED_AT)
 
 
 def with_source_file(rows: DataFrame) -> DataFrame:

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DateType,
     DoubleType,
     IntegerType,
     IntegralType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -34,18 +36,20 @@ def same_columns(first: StructType, second: StructType) -> bool:
 
 
 def widest_schema(first: StructType, second: StructType) -> StructType:
-    """Every column of either schema, in a type that loses no value of either. Text is the last resort."""
-    types = {field.name: field.dataType for field in first}
-    for field in second:
-        types[field.name] = _wider(types.get(field.name, field.dataType), field.dataType)
-    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+    """Every column of either schema, in a type that loses no value of either. Text is the last resort.
+
+    Nested fields are combined in the same way. As everywhere in Spark, the case of a name does not matter.
+    """
+    fields = {}
+    for field in (*first, *second):
+        known = fields.get(field.name.lower(), field)
+        fields[field.name.lower()] = StructField(known.name, _wider(known.dataType, field.dataType))
+    return StructType(list(fields.values()))
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """``rows`` in a wider schema, with nulls in the columns that they lack."""
-    present = set(rows.columns)
-    values = {field.name: column(field.name) if field.name in present else F.lit(None) for field in schema}
-    return rows.select(*(values[field.name].cast(field.dataType).alias(field.name) for field in schema))
+    return rows.select(_widened_fields(column, rows.schema, schema))
 
 
 def _type_names(schema: StructType) -> dict[str, str]:
@@ -55,9 +59,39 @@ def _type_names(schema: StructType) -> dict[str, str]:
 def _wider(first: DataType, second: DataType) -> DataType:
     if first.simpleString() == second.simpleString():
         return first
-    if isinstance(first, IntegralType) and isinstance(second, IntegralType):
-        return LongType()
-    for narrow, wide in ((IntegerType(), DoubleType()), (DateType(), TimestampType())):
-        if {first, second} == {narrow, wide}:
-            return wide
+    match first, second:
+        case StructType(), StructType():
+            return widest_schema(first, second)
+        case ArrayType(), ArrayType():
+            return ArrayType(_wider(first.elementType, second.elementType))
+        case IntegralType(), IntegralType():
+            return LongType()
+        case (IntegerType(), DoubleType()) | (DoubleType(), IntegerType()):
+            return DoubleType()
+        case (DateType(), TimestampType()) | (TimestampType(), DateType()):
+            return TimestampType()
     return StringType()
+
+
+def _widened_fields(value_of: Callable[[str], Column], source: StructType, target: StructType) -> list[Column]:
+    present = {field.name.lower(): field for field in source}
+
+    def widened(field: StructField) -> Column:
+        if known := present.get(field.name.lower()):
+            return _widened(value_of(known.name), known.dataType, field.dataType)
+        return F.lit(None).cast(field.dataType)
+
+    return [widened(field).alias(field.name) for field in target]
+
+
+def _widened(value: Column, source: DataType, target: DataType) -> Column:
+    if source.simpleString() == target.simpleString():
+        return value
+    match source, target:
+        case StructType(), StructType():
+            return F.when(value.isNotNull(), F.struct(_widened_fields(value.getField, source, target)))
+        case ArrayType(), ArrayType():
+            return F.transform(value, lambda element: _widened(element, source.elementType, target.elementType))
+        case StructType() | ArrayType() | MapType(), StringType():
+            return F.to_json(value)
+    return value.cast(target)

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from cupel.concurrency import map_concurrently
 from cupel.config import DatasetConfig
 from cupel.functions import checksum
-from cupel.operators.lineage import ARRIVAL_NO, with_arrival_no, with_run, with_source_file
+from cupel.operators.lineage import ARRIVAL_NO, LINEAGE, SOURCE_FILE, with_arrival_no, with_run, with_source_file
 from cupel.operators.merge import DELIVERY_NO, SourceWins
 from cupel.operators.schemas import union_all
+from cupel.operators.validation import FAILED_RULE
 from cupel.plans.watermarking import WatermarkTracker
 from cupel.sources.files import check_exists, read_source
 from cupel.sources.literals import literal_table
@@ -27,6 +28,9 @@ from cupel.storage.table import DELIVERIES_PER_PASS, Table
 
 logger = logging.getLogger(__name__)
 
+# A source column with one of these names is kept as original_<name>.
+_ADDED_COLUMNS = (*LINEAGE, FAILED_RULE)
+
 
 class Load(NamedTuple):
     """What one run read for one dataset, and the watermark that it left."""
@@ -92,20 +96,18 @@ def _load(lake: Lakehouse, config: DatasetConfig, run_id: str, backlog: Sequence
     table, incremental, schema = lake.table("bronze", config.name), config.incremental, backlog[0].rows.schema
     before = table.notes()
     first_arrival_no = before.get("next_arrival_no", 0)
-    rows = union_all(
-        with_source_file(delivery.rows).withColumn(DELIVERY_NO, F.lit(number))
-        for number, delivery in enumerate(backlog)
-    )
+    rows, tracker = _numbered(backlog), None
 
     measures = {"records": F.count("*"), "last_arrival_no": F.max(ARRIVAL_NO)}
-    if incremental.enabled and not config.source.deliveries:
-        measures["checksum"] = checksum(schema.names)
-    tracker = None
-    if incremental.enabled and incremental.column in schema.names:
-        tracker = WatermarkTracker(lake.watermarks, config, schema)
-        measures["watermark"] = tracker.raised_by(tracker.value)
-        if incremental.skip_older:
-            rows = rows.where(tracker.is_new)
+    if incremental.enabled:
+        if schema.names:
+            config.check_columns(schema.names, [*config.primary_key, *config.sequence_columns])
+        if not config.source.deliveries:
+            measures["checksum"] = checksum([name for name in rows.columns if name != SOURCE_FILE])
+        if incremental.column in schema.names:
+            tracker = WatermarkTracker(lake.watermarks, config, schema)
+            measures["watermark"] = tracker.raised_by(tracker.value)
+            rows = rows.where(tracker.is_new) if incremental.skip_older else rows
 
     observation = Observation()
     traced = with_arrival_no(with_run(rows, run_id), first_arrival_no)
@@ -132,6 +134,15 @@ def _load(lake: Lakehouse, config: DatasetConfig, run_id: str, backlog: Sequence
     return seen["records"]
 
 
+def _numbered(backlog: Sequence[_Delivery]) -> DataFrame:
+    """The deliveries' rows one after the other, each with its file and its delivery's number."""
+    renamed = {name: f"original_{name}" for name in backlog[0].rows.columns if name.lower() in _ADDED_COLUMNS}
+    return union_all(
+        with_source_file(delivery.rows.withColumnsRenamed(renamed)).withColumn(DELIVERY_NO, F.lit(number))
+        for number, delivery in enumerate(backlog)
+    )
+
+
 def _stage(table: Table, rows: DataFrame, deliveries: int) -> list[Part]:
     """One part per delivery. A single delivery is spared the sort that a partitioned write takes."""
     if deliveries == 1:

@@ -15,7 +15,7 @@ from cupel.config import DatasetConfig
 from cupel.functions import quoted
 from cupel.operators.cleaning import clean
 from cupel.operators.joins import lookup
-from cupel.operators.lineage import ARRIVAL_NO, INGESTED_AT, RUN_ID
+from cupel.operators.lineage import ARRIVAL_NO, INGESTED_AT, RUN_ID, VALIDATED_AT
 from cupel.operators.merge import ReplaceGroups, merge
 from cupel.operators.skew import measured
 from cupel.operators.validation import FAILED_RULE, IS_INVALID, QUALITY_COUNTS, evaluate, quality_counts
@@ -26,8 +26,6 @@ from cupel.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-VALIDATED_AT = "validation_timestamp"
-
 # A row keeps its arrival number through all updates. That number alone takes the row out of a table.
 _SAME_ROW = ReplaceGroups([ARRIVAL_NO], spread_by=[ARRIVAL_NO], never_null=INGESTED_AT)
 

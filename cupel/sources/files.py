@@ -47,7 +47,12 @@ def read_source(spark: SparkSession, source: Source) -> DataFrame:
     reader = spark.read.format(source.format)
     if source.schema:
         reader = reader.schema(source.schema)
-    return reader.options(**reader_options(spark, source)).load(source.path)
+    rows = reader.options(**reader_options(spark, source)).load(source.path)
+    if rows.columns == ["_corrupt_record"]:
+        raise ConfigError(f"No record in {source.path} is well-formed {source.format.upper()}")
+    if source.format == "csv" and _has_invented_names(rows.columns):
+        return reader.schema(rows.schema).option("enforceSchema", True).load(source.path)
+    return rows
 
 
 def reader_options(spark: SparkSession, source: Source) -> dict[str, Any]:
@@ -95,3 +100,9 @@ def _opens_document(spark: SparkSession, path: str) -> bool:
     lines = spark.read.text(path, recursiveFileLookup=True).where(r"value RLIKE r'\S'")
     first = lines.selectExpr(r"value RLIKE r'^\s*(\[|\{\s*$)'").first()
     return bool(first and first[0])
+
+
+def _has_invented_names(names: Sequence[str]) -> bool:
+    """Whether Spark has numbered blank or repeated names in a CSV header, which then cannot be checked."""
+    stems = [name.removesuffix(str(index)).lower() for index, name in enumerate(names) if name.endswith(str(index))]
+    return "_c" in stems or len(stems) > len(set(stems))
