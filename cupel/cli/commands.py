@@ -8,10 +8,11 @@ from inspect import signature
 from pathlib import Path
 
 import yaml
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.config import DatasetConfig, Source, load_configs, select_datasets
-from cupel.errors import ConfigError
+from cupel.errors import ConfigError, first_line
 from cupel.jobs.catalog import all_jobs
 from cupel.operators.lineage import ARRIVAL_NO, with_arrival_no
 from cupel.operators.profiling import preview, profile_columns, rank_key_candidates
@@ -105,7 +106,11 @@ def sql(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
     """Run Spark SQL over the stored tables."""
     settings.lakehouse(spark, arguments.lake).register_views()
     is_file = arguments.query.endswith(".sql")
-    _emit(spark.sql(Path(arguments.query).read_text(encoding="utf-8") if is_file else arguments.query), arguments)
+    try:
+        result = spark.sql(Path(arguments.query).read_text(encoding="utf-8") if is_file else arguments.query)
+    except (OSError, AnalysisException) as error:
+        raise ConfigError(f"Cannot run the query: {first_line(error)}") from None
+    _emit(result, arguments)
 
 
 def audit(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:

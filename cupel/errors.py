@@ -15,3 +15,8 @@ class MissingDataError(CupelError, FileNotFoundError):
 
 class RetriesExhaustedError(CupelError, RuntimeError):
     """A stage has used up its attempts under one run id."""
+
+
+def first_line(error: BaseException) -> str:
+    """An error's message without the plan or stack trace that Spark appends."""
+    return str(error).strip().partition("\n")[0]

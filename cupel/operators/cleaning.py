@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from cupel.config import DatasetConfig
-from cupel.errors import ConfigError
+from cupel.errors import ConfigError, first_line
 from cupel.functions import parse_type, quote, tolerant_cast
 
 
@@ -36,8 +36,7 @@ def clean(rows: DataFrame, config: DatasetConfig, leave: Collection[str] = ()) -
     try:
         typed = trim_text(rows, leave).withColumns(casts)
     except AnalysisException as error:
-        reason = str(error).partition("\n")[0]
-        raise ConfigError(f"Dataset '{config.name}' has an impossible cast: {reason}") from None
+        raise ConfigError(f"Dataset '{config.name}' has an impossible cast: {first_line(error)}") from None
     return typed.withColumns({name: F.lower(quote(name)) for name in lowercased}) if lowercased else typed
 
 

@@ -13,14 +13,12 @@ from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cupel.functions import any_of, column, constant, desc, hashed_first, quote, quoted
 from cupel.operators.history import Tracking, type2_history
 from cupel.operators.joins import lookup, narrow_to_batch
 from cupel.operators.merge import DELIVERY_NO, AddUp, BestWins, ReplaceGroups
 from cupel.operators.schemas import union_all
-from cupel.storage.location import Location
 from cupel.storage.parts import Part, read_numbered
 from cupel.storage.table import DELIVERIES_PER_PASS, Table
 
@@ -134,10 +132,10 @@ class Totals:
     def _merge_backlog(self, backlog: Backlog) -> Backlog:
         staged = self.totals.stage_each(self._differences(backlog), F.col(DELIVERY_NO), expected=backlog)
         differences = {number: part.without(DELIVERY_NO) for number, part in staged.items()}
+        rule = BestWins(self.keys, desc(*self._row_columns))
         for number, part in backlog.items():
             # The merge names the differences that it causes. After a crash, whoever comes next adds them.
-            noted = {"folder": differences[number].folder.path, "schema": differences[number].schema.jsonValue()}
-            self.current.merge(part, BestWins(self.keys, desc(*self._row_columns)), differences=noted)
+            self.current.merge(part, rule, differences=differences[number].to_record())
             self._add_noted_differences()
         return differences
 
@@ -170,8 +168,7 @@ class Totals:
 
     def _add_noted_differences(self) -> None:
         if noted := self.current.notes().get("differences"):
-            part = Part(Location(self.totals.location.spark, noted["folder"]), StructType.fromJson(noted["schema"]))
-            self.totals.merge(part, AddUp([self.group]), label=part.folder.name)
+            self.totals.merge(self.totals.part(noted), AddUp([self.group]), label=noted["folder"])
 
 
 def _stage_backlogs(table: Table, changes: DataFrame, by: str | None) -> Iterator[Backlog]:

@@ -12,6 +12,7 @@ from cupel.config import load_configs
 from cupel.errors import MissingDataError
 from cupel.operators.cleaning import clean
 from cupel.operators.lineage import ARRIVAL_NO
+from cupel.operators.merge import DELIVERY_NO
 from cupel.operators.star import StarTable, sources_of
 from cupel.operators.validation import FAILED_RULE, evaluate, valid_rows
 from cupel.plans.gold import build_star
@@ -110,7 +111,10 @@ class Shop:
 
 
 class StoredShop(Shop):
-    """A lakehouse that the stages have filled. Its Silver, quarantine and Gold tables are read, not recomputed."""
+    """A lakehouse that the stages have filled. Its Silver, quarantine and Gold tables are read, not recomputed.
+
+    Its raw rows are Bronze as it is now. Its first batch and its updates are the deliveries merged into Bronze.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         super().__init__(spark, data_dir)
@@ -126,6 +130,16 @@ class StoredShop(Shop):
         self._lake.require("silver", [dataset])
         return _as_extract(read_outcomes(self._lake, dataset), dataset, FAILED_RULE)
 
+    def changes(self, dataset: str) -> DataFrame:
+        delivered = self._lake.table("bronze", dataset).read_deliveries()
+        return _as_extract(delivered, dataset, f"{DELIVERY_NO} AS batch_no")
+
+    def first_batch(self, dataset: str) -> DataFrame:
+        return self.changes(dataset).where("batch_no = 0")
+
+    def updates(self, dataset: str) -> DataFrame:
+        return self.changes(dataset).where("batch_no > 0")
+
     def with_star(self, star: Sequence[StarTable], lake_dir: str | None = None) -> Lakehouse:
         return super().with_star(star, lake_dir) if lake_dir else self._lake
 

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,10 @@ class Part:
         """The same files with all other columns hidden."""
         return Part(self.folder, StructType([self.schema[name] for name in names]))
 
+    def to_record(self) -> dict[str, Any]:
+        """What a table needs to find this part again, ready for JSON."""
+        return {"folder": self.folder.name, "schema": self.schema.jsonValue()}
+
 
 def write_part(rows: DataFrame, parent: Location) -> Part:
     """Write all rows to one new folder."""

@@ -12,6 +12,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from cupel.errors import first_line
 from cupel.storage.location import Journal, Location
 
 STAGES = ("bronze", "silver", "gold")
@@ -63,7 +64,7 @@ class RunLog:
         try:
             yield
         except BaseException as failure:
-            error = f"{type(failure).__name__}: {failure}".partition("\n")[0]
+            error = f"{type(failure).__name__}: {first_line(failure)}"
             raise
         finally:
             journal = self._journal(run_id)

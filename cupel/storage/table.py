@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
-from itertools import pairwise
+from itertools import batched, groupby, pairwise
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.errors import MissingDataError
-from cupel.operators.merge import MergeRule, merge
-from cupel.operators.schemas import conform, same_columns, widest_schema
+from cupel.operators.merge import DELIVERY_NO, MergeRule, merge
+from cupel.operators.schemas import conform, same_columns, union_all, widest_schema
 from cupel.storage.location import Journal, Location
 from cupel.storage.parts import Part, part_folders, read_numbered, write_numbered, write_part
 
@@ -35,7 +35,10 @@ DELIVERIES_PER_PASS = 20
 
 @dataclass(frozen=True)
 class Version:
-    """The table at one moment: its ``parts`` by label, and the ``deliveries`` that wait to be merged by ``rule``."""
+    """The table at one moment: its ``parts`` by label, and the ``deliveries`` that wait to be merged by ``rule``.
+
+    If a merge made this version, ``delivered`` is the part that it brought.
+    """
 
     schema: dict[str, Any]
     parts: dict[str, str]
@@ -44,6 +47,7 @@ class Version:
     delivered_bytes: int = 0
     rule: dict[str, Any] | None = None
     last_merge: str | None = None
+    delivered: dict[str, Any] | None = None
 
     @property
     def columns(self) -> StructType:
@@ -95,6 +99,18 @@ class Table:
         version = self._required()
         return self._scan(version.columns, [*version.parts.values(), *version.deliveries])
 
+    def read_deliveries(self) -> DataFrame:
+        """Every delivery that was ever merged, as it came, numbered from 0 in ``DELIVERY_NO``."""
+        parts = [self.part(version.delivered) for version in self.versions() if version.delivered]
+        if not parts:
+            raise MissingDataError(f"No delivery has been merged into {self.location}")
+        schema = self.schema().add(DELIVERY_NO, "integer")
+        return union_all(
+            conform(read_numbered(dict(backlog)), schema)
+            for _, alike in groupby(enumerate(parts), key=lambda numbered: numbered[1].schema)
+            for backlog in batched(alike, DELIVERIES_PER_PASS)
+        )
+
     def delivered_since(self, version_id: str) -> DataFrame | None:
         """The rows that were merged in after a version, or None if the table has changed in any other way."""
         if not (self._journal.folder / version_id).exists():
@@ -125,6 +141,10 @@ class Table:
         kept, leaving = self.stage_each(rows, F.when(condition, 1).otherwise(0), expected=(0, 1)).values()
         return kept, other.take_over(leaving)
 
+    def part(self, record: dict[str, Any]) -> Part:
+        """The staged part that :meth:`Part.to_record` has described."""
+        return Part(self._data / record["folder"], StructType.fromJson(record["schema"]))
+
     def take_over(self, part: Part) -> Part:
         """Move here a part that was staged with another table's rows."""
         folder = self._data / part.folder.name
@@ -174,7 +194,7 @@ class Table:
             schema = widest_schema(version.columns, part.schema)
             widened = merge(conform(self.read(version), schema), conform(part.read(), schema), rule)
             merged = _holding([self.stage(widened)], notes)
-        self._publish(replace(merged, last_merge=label))
+        self._publish(replace(merged, last_merge=label, delivered=part.to_record()))
         if merged.delivered_bytes >= MIN_REWRITE_BYTES or len(merged.deliveries) >= MAX_WAITING_DELIVERIES:
             self.compact_if_due()
 

@@ -36,6 +36,13 @@ def test_the_demo_from_generated_files_through_a_merge_to_reports(spark, tmp_pat
     assert command("job payment_reconciliation --data ~/lake --save ~/findings") == 0
     assert spark.read.parquet(f"{tmp_path}/findings").where("finding = 'unpaid'").count() == 3
 
+    assert command("job merge_action_counts --data ~/lake --save ~/merges") == 0
+    merges = spark.read.parquet(f"{tmp_path}/merges").select("dataset", "batch_no", "inserted", "updated")
+    assert rows_of(merges) == [("customers", 1, 1, 1), ("orders", 1, 3, 3)]
+    assert command("job scd2_customer_history --data ~/lake --store-in ~/lake") == 0
+    history = Lakehouse(spark, f"{tmp_path}/lake").table("gold", "customer_history").read()
+    assert rows_of(history.groupBy("version_no").count()) == [(1, 101), (2, 1)]
+
 
 @pytest.mark.parametrize(
     ("what", "shown"), [("preview", "[b, 2]"), ("columns", "never_missing"), ("keys", "sku,units")]
@@ -113,6 +120,13 @@ def test_a_refusal_is_one_line_and_a_failing_exit_code(command, capsys, line, me
     assert capsys.readouterr().err == f"error: {message}\n"
 
 
+@pytest.mark.parametrize("query", ["~/absent.sql", "nonsense"])
+def test_a_query_that_cannot_run_is_refused_in_one_line(command, capsys, query):
+    assert command(f"sql {query} --lake ~/lake") == 1
+    (line,) = capsys.readouterr().err.splitlines()
+    assert line.startswith("error: Cannot run the query")
+
+
 def test_every_job_says_what_it_does_and_is_in_the_manual():
     manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
     assert [name for name, job in all_jobs().items() if not job.__doc__ or f"`{name}`" not in manual] == []

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cupel import ConfigError, MissingDataError
 from cupel.functions import desc
-from cupel.operators.merge import AddUp, BestWins, ReplaceGroups, SourceWins, merge
+from cupel.operators.merge import DELIVERY_NO, AddUp, BestWins, ReplaceGroups, SourceWins, merge
 from cupel.storage.monthly import MonthlyTable
 from cupel.storage.scratch import materialize, scratch_folder
 from tests.support import frame, in_order, plan_of, rows_of, settings
@@ -110,6 +110,8 @@ def test_a_merge_widens_types_and_adds_columns(spark, table):
     table.merge(frame(spark, "key int, value int, gone string, row_no long", [(1, 1, "x", 1), (2, 2, "y", 2)]), rule)
     table.merge(frame(spark, "row_no long, key string, value double, added string", [(3, "2", 2.5, "z")]), rule)
     assert rows_of(table.read(), "key", "value", "gone", "added") == [("1", 1.0, "x", None), ("2", 2.5, None, "z")]
+    table.compact()
+    assert rows_of(table.read_deliveries(), DELIVERY_NO, "value") == [(0, 1.0), (0, 2.0), (1, 2.5)]
 
 
 def test_a_merge_needs_a_key():
