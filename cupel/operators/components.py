@@ -29,7 +29,7 @@ def cluster_by_shared_values(rows: DataFrame, node: str, value: str) -> DataFram
         .where("holders > 1")
     )
     links = lookup(held, hubs, ["value"], spread_by=["high"], how="inner").where("high != low")
-    stars = _contract_to_stars(materialize(links.select("high", "low").distinct()))
+    stars = contract_to_stars(materialize(links.select("high", "low").distinct()))
 
     sizes = stars.groupBy("low").agg((F.count("*") + 1).alias("cluster_size"))
     members = held.select("high").distinct().join(stars, "high", "left").withColumn("low", F.coalesce("low", "high"))
@@ -37,7 +37,7 @@ def cluster_by_shared_values(rows: DataFrame, node: str, value: str) -> DataFram
     return sized.select("high", "low", "cluster_size").toDF(node, "cluster_id", "cluster_size")
 
 
-def _contract_to_stars(links: DataFrame) -> DataFrame:
+def contract_to_stars(links: DataFrame) -> DataFrame:
     """Rewire links ``high > low`` until every node but a cluster's least has one link, to that least node."""
     has_forks = has_chains = True
     while has_forks or has_chains:
