@@ -1,7 +1,7 @@
 """A pair of interpolated Kneser-Ney bigram models, one of toxic and one of ordinary text.
 
 Both back off from a bigram to its last word, counted by the distinct words before it, and from the word to its stem,
-which carries what is known over to forms never seen.
+counted by its distinct words. The stem carries what is known over to forms never seen.
 
 Models estimated apart would differ by chance on every rare expression, and in a long text that noise drowns the few
 words that matter. So the classes share their counts. An expression's count is divided between them as that of its
@@ -27,8 +27,8 @@ DISCOUNT = 0.75
 STEM_LETTERS = 4
 # An expression keeps class counts of its own if its toxic odds exceed this multiple of its backoff's, with this much
 # evidence in nats. The multiple allows for languages and topics that are unevenly spread over the classes.
-_CHANCE_ODDS = 4.0
-_MIN_EVIDENCE = 7.0
+_CHANCE_ODDS = 6.0
+_MIN_EVIDENCE = 4.0
 # The uniform distributions at the bottom: of a stem, and of a word among those of its stem.
 _UNSEEN_STEM = 1e-6
 _UNSEEN_ENDING = 1e-3

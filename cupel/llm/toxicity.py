@@ -10,7 +10,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.errors import ConfigError
@@ -43,16 +43,14 @@ def fit_toxicity(
     bigrams = materialize(
         map_slices(examples, _count_bigrams, columns)
         .groupBy("previous", "word", "stem")
-        .agg(*_sums("count", "toxic"), F.bit_count(F.bit_or("contexts")).alias("toxic_contexts"))
+        .agg(
+            F.sum("count").alias("count"),
+            F.sum("toxic").alias("toxic"),
+            F.bit_count(F.bit_or("contexts")).alias("toxic_contexts"),
+        )
     )
-    # Each distinct bigram adds one to the continuation count of its word, divided between the classes that have it.
-    words = materialize(
-        bigrams.selectExpr("word", "stem", "count AS occurrences", "1L AS count", "toxic / count AS toxic")
-        .withColumn("toxic", F.col("toxic").cast("decimal(8,6)"))
-        .groupBy("word", "stem")
-        .agg(*_sums("occurrences", "count", "toxic"))
-    )
-    stems = words.groupBy("stem").agg(*_sums("count", "toxic"))
+    words = materialize(bigrams.groupBy("word", "stem").agg(*_continuations(), F.sum("count").alias("occurrences")))
+    stems = words.groupBy("stem").agg(*_continuations())
     toxic_share = words.agg(F.expr("try_divide(sum(toxic), sum(count))").cast("double")).first()[0] or 0.0
     tables = (bigrams.where("count > 1"), words, stems)
     return ClassModels(*(_most_frequent(table, max_entries) for table in tables), toxic_share)
@@ -94,8 +92,9 @@ def _count_bigrams(examples: pa.RecordBatch) -> list:
     return [*keys, *counts, np.bitwise_or.reduceat(contexts[order], starts)]
 
 
-def _sums(*names: str) -> list:
-    return [F.sum(name).alias(name) for name in names]
+def _continuations() -> list[Column]:
+    """Each distinct expression counts once, divided between the classes. Decimals add up alike in any order."""
+    return [F.count("*").alias("count"), F.sum(F.expr("toxic / count").cast("decimal(8,6)")).alias("toxic")]
 
 
 def _most_frequent(table: DataFrame, limit: int) -> Table:
