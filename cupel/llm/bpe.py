@@ -18,6 +18,9 @@ from cupel.errors import ConfigError, MissingDataError
 from cupel.llm.bpe_codec import Codec
 from cupel.llm.tasks import broadcast, with_computed_columns
 
+_IDS = "token_ids array<int>"
+_DECODED = "decoded_text string"
+
 
 def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text`` with the file ``vocabulary``.
@@ -26,7 +29,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     not UTF-8 count as U+FFFD. Every row is encoded by itself, whatever its id, and no length is too long.
     """
     codec = broadcast(docs.sparkSession, load_codec(vocabulary))
-    return with_computed_columns(docs, ["text"], lambda texts: [codec.value.encode(_utf8(texts))], "token_ids array<int>")
+    return with_computed_columns(docs, ["text"], lambda texts: [codec.value.encode(_utf8(texts))], _IDS)
 
 
 def decode(rows: DataFrame, vocabulary: str) -> DataFrame:
@@ -35,7 +38,7 @@ def decode(rows: DataFrame, vocabulary: str) -> DataFrame:
     A null list gives an empty text. Null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD.
     """
     codec = broadcast(rows.sparkSession, load_codec(vocabulary))
-    return with_computed_columns(rows, ["token_ids"], lambda ids: [codec.value.decode(ids)], "decoded_text string")
+    return with_computed_columns(rows, ["token_ids"], lambda ids: [codec.value.decode(ids)], _DECODED)
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -46,7 +49,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
         ids = codec.value.encode(_utf8(texts))
         return [ids, codec.value.decode(ids)]
 
-    return with_computed_columns(docs, ["text"], there_and_back, "token_ids array<int>, decoded_text string")
+    return with_computed_columns(docs, ["text"], there_and_back, f"{_IDS}, {_DECODED}")
 
 
 def load_codec(vocabulary: str) -> Codec:

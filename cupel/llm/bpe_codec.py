@@ -175,7 +175,7 @@ class Codec:
 
 
 def _trie(tokens: Mapping[bytes, int]) -> tuple[pd.Index, np.ndarray]:
-    """The edges ``node * 256 + byte``, of which the i-th leads to node ``i + 1``, and the token that ends at each node."""
+    """The edges ``node * 256 + byte``, of which the i-th leads to node ``i + 1``, and each node's token, if any."""
     edges: dict[int, int] = {}
     last_nodes = []
     for token in tokens:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cupel.errors import ConfigError
 from cupel.llm.documents import ROW_KEY, doc_id, row_key, spare_name, whole_text
 from cupel.llm.linking import block_count, spanning_links
-from cupel.llm.signatures import MinHash
+from cupel.llm.signatures import SKETCH_COLUMNS, MinHash
 from cupel.llm.tasks import map_slices
 from cupel.operators.components import contract_to_stars
 from cupel.operators.joins import lookup
@@ -64,7 +64,7 @@ def _sketches_and_stars(docs: DataFrame, minhash: MinHash, block_rows: int) -> t
         map_slices(
             texts.withColumn("size", F.octet_length("text")),
             lambda batch: [*batch.select([*ROW_KEY, "size"]).columns, *minhash.sketch(batch["text"])],
-            "doc_id long, text_hash long, size int, n_shingles long, digest binary, signature binary, bands array<long>",
+            f"doc_id long, text_hash long, size int, {SKETCH_COLUMNS}",
         )
     )
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")

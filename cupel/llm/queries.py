@@ -117,7 +117,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability and draw for a sample of half the tokens with evener sources, languages and topics."""
+    """Each document's probability and draw for half the tokens, with evener sources, languages and topics."""
     mixed = production_mix(spread(read_table(spark, data_dir, "documents")))
     described = (_topic().alias("topic"), mixing.word_count(whole_text()).alias("n_tokens"))
     return mixed.select("doc_id", "source", "lang", *described, "probability", "sampled")
@@ -127,7 +127,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity under models that have not seen the labels of the held-out quarter."""
     scored = toxicity.score_toxicity(_texts(spark, data_dir), toxicity_models(spark, data_dir))
     predicted = (F.col("toxicity") >= TOXIC_FROM).cast("int")
-    return scored.select("doc_id", _is_held_out(), "toxicity", predicted).toDF("doc_id", "held_out", "score", "predicted")
+    columns = {"held_out": _is_held_out(), "score": F.col("toxicity"), "predicted": predicted}
+    return scored.withColumns(columns).select("doc_id", *columns)
 
 
 def toxicity_models(spark: SparkSession, data_dir: str) -> ClassModels:

@@ -53,10 +53,11 @@ def assign_shards(
     ``tie_breakers`` if keys can repeat: they fix the order of such rows and spread them over the tasks.
     """
     order = [column(name) for name in (key, *tie_breakers)]
+    shard = shard_of(column(key), weights)
     place, first_slot = spare_name(rows, "place"), spare_name(rows, "first_slot")
     ranges_per_shard = min(_RANGES_PER_PARTITION * shuffle_partitions(rows), _MAX_RANGES) / len(weights)
     hash_range = F.shiftright(F.xxhash64(*order), 64 - max(1, math.ceil(math.log2(ranges_per_shard))))
-    placed = rows.withColumn(place, F.struct(shard_of(column(key), weights).alias("shard"), hash_range.alias("range")))
+    placed = rows.withColumn(place, F.struct(shard.alias("shard"), hash_range.alias("range")))
 
     earlier = Window.partitionBy(f"{place}.shard").orderBy(f"{place}.range").rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy(place).count().select(place, F.zeroifnull(F.sum("count").over(earlier)).alias(first_slot))

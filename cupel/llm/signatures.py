@@ -15,6 +15,8 @@ from xxhash import xxh3_128_digest
 from cupel.llm.ragged import binary_array, bytes_of, list_array, offsets_of, owners, ranges, run_starts
 from cupel.llm.words import LOWER_BETWEEN_SPACES, mix, run_hashes, split_words, windows
 
+SKETCH_COLUMNS = "n_shingles long, digest binary, signature binary, bands array<long>"
+
 # A pair is compared in full unless its estimate lies this many standard deviations below the threshold.
 _SAFETY_DEVIATIONS = 5
 
