@@ -28,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more documents have, and recount ``n_chars``. Every document stays, even if empty."""
+    """Remove the lines that ten or more documents have, and recount ``n_chars``. Even an emptied document stays."""
 
     def clean(rows: DataFrame) -> DataFrame:
         is_changed = F.col("n_dropped") > 0
@@ -46,7 +46,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample half of the tokens, to the production shares of sources, languages and topics."""
-    return with_names_freed(docs, ["probability", "sampled"], lambda rows: queries.production_mix(rows).where("sampled"))
+
+    def keep_sampled(rows: DataFrame) -> DataFrame:
+        return queries.production_mix(rows).where("sampled")
+
+    return with_names_freed(docs, ["probability", "sampled"], keep_sampled)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,7 +73,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written as Parquet under ``spark.checkpoint.dir``."""
+    """Apply all stages to the folder's ``documents``. Each result is stored under ``spark.checkpoint.dir``."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
