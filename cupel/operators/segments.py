@@ -16,7 +16,6 @@ from cupel.functions import SortKey, quoted
 from cupel.operators.ordering import with_position
 from cupel.sources.literals import literal_table
 
-MAX_STEPS = 200
 _SAME_POINT = 1e-18
 
 Point = list[float]
@@ -64,7 +63,8 @@ def learn_segments(
     """Learn ``count`` segments of stored ``rows`` by the named ``values``, from equal bands in the order ``bands``.
 
     Learning stops once at most ``tolerance`` of the rows are nearer to another segment's mean than to
-    their own, and no segment is empty that could be filled.
+    their own, and no segment is empty that could be filled. Every step before that lowers the sum of squared
+    distances, so this always comes.
     """
     size, features = _standardise(rows, values)
     model = Segmentation(features, [[0.0] * len(features)] * count)
@@ -74,20 +74,19 @@ def learn_segments(
     points = _with_point(with_position(rows, bands, "_position"), features)
     banded = _tally(points.withColumn("previous", _band(size, count)), model.centres)
     centres, assigned = _means(banded, model.centres, by="previous"), points.withColumn("previous", F.lit(-1))
-    for _ in range(MAX_STEPS):
+    while True:
         tally = _tally(assigned, centres)
         moved = sum(cell.size for cell in tally if cell.previous != cell.segment)
         outlier = max(tally, key=lambda cell: cell.distance)
         can_split = outlier.distance > _SAME_POINT
         all_used = len({cell.previous for cell in tally}) == count
         if moved <= tolerance * size and (all_used or not (can_split or moved)):
-            break
+            return model
         model = Segmentation(features, centres)
         assigned = points.withColumn("_before", _distances(centres)).withColumn("previous", _nearest("_before"))
         centres = _means(tally, centres, by="segment")
         if can_split and (empty := set(range(count)) - {cell.segment for cell in tally}):
             centres[min(empty)] = outlier.farthest
-    return model
 
 
 def _standardise(rows: DataFrame, values: Mapping[str, Column]) -> tuple[int, list[Feature]]:
