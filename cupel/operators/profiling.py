@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement, starmap
+from itertools import accumulate, combinations_with_replacement, starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,11 +18,14 @@ from cupel.functions import column, constant, non_blank, parse_type, quote, quot
 from cupel.operators.cleaning import trim_text
 from cupel.operators.joins import lookup
 from cupel.operators.schemas import union_all
-from cupel.operators.skew import measured, spread
+from cupel.operators.skew import find_hot_keys, is_small, measured, spread
 from cupel.sources.literals import literal_table
 
 Sources = Mapping[str, DataFrame]
 
+# Pairs with a column that has more values than this hardly repeat within one task.
+MANY_VALUES = 10_000
+
 
 def preview(sources: Sources, position: str, size: int = 20) -> DataFrame:
     """The first ``size`` rows of each source by their unique ``position``, unchanged, with the source's dimensions.
@@ -70,20 +73,20 @@ def rank_key_candidates(sources: Sources) -> DataFrame:
     """Rank every column and pair of columns by the number of rows that it would keep as the primary key."""
     subjects, keys = [], []
     for dataset, rows in sources.items():
-        names, candidates = rows.columns, []
-        for first, second in combinations_with_replacement(range(len(names)), 2):
-            candidates.append({"subject_no": len(subjects), "first": first, "second": second})
-            subjects.append((dataset, names[first] if first == second else f"{names[first]},{names[second]}"))
-        pairs = constant(candidates, "array<struct<subject_no: int, first: int, second: int>>")
-        cells = spread(rows).select(F.array(*map(non_blank, names)).alias("cells"))
-        keys.append(cells.select("cells", F.inline(pairs)))
-
+        varied = _varied_columns(rows)
+        names = varied + [name for name in rows.columns if name not in varied]
+        keys.append(_keys_with_partners(rows, names, varied, first_no=len(subjects)))
+        for pair in combinations_with_replacement(names, 2):
+            subjects.append((dataset, ",".join(name for name in rows.columns if name in pair)))
+
+    # Pairs of few values combine before their shuffle. Pairs with a rare value would not, so that value is shuffled
+    # once with all its partners, and paired where it arrives.
+    common, rare = (union_all(part) for part in zip(*keys, strict=True))
     counts = (
-        union_all(keys)
-        .groupBy("subject_no", F.expr("cells[first] AS one"), F.expr("if(first = second, '', cells[second]) AS other"))
-        .count()
+        _count_pairs(common)
+        .union(_count_pairs(rare.repartition("first_no", "one")))
         .withColumn("is_whole", F.expr("one IS NOT NULL AND other IS NOT NULL"))
-        .groupBy("subject_no")
+        .groupBy(F.expr("first_no + partner_no AS subject_no"))
         .agg(
             F.expr("sum(if(is_whole, 0, count)) AS missing_rows"),
             F.expr("sum(if(is_whole, count - 1, 0)) AS duplicate_rows"),
@@ -197,6 +200,40 @@ def as_cells(names: Sequence[str]) -> list[Column]:
     ]
 
 
+def _varied_columns(rows: DataFrame) -> list[str]:
+    """The columns of a large source that have many values, the most varied first. They steer only the plan."""
+    if is_small(rows):
+        return []
+    counts = dict(zip(rows.columns, rows.agg(*map(F.approx_count_distinct, quoted(rows.columns))).first(), strict=True))
+    return sorted((name for name in counts if counts[name] > MANY_VALUES), key=counts.get, reverse=True)
+
+
+def _keys_with_partners(
+    rows: DataFrame, names: Sequence[str], varied: Sequence[str], first_no: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each cell as ``one``, with an empty text and the later cells of its row as ``partners``.
+
+    The cells of the ``varied`` columns, which lead ``names``, are returned apart, except for hot values.
+    """
+    first_nos = constant(list(accumulate(range(len(names), 1, -1), initial=first_no)), "array<int>")
+    cells = spread(rows).select(F.array(*map(non_blank, names)).alias("cells"))
+    keys = cells.select("cells", F.posexplode(first_nos).alias("index", "first_no")).selectExpr(
+        "first_no",
+        "index",
+        "cells[index] AS one",
+        "array_prepend(slice(cells, index + 2, size(cells)), '') AS partners",
+    )
+    is_rare = F.col("index") < len(varied) if varied else F.lit(False)
+    if varied and (hot := find_hot_keys(keys.where(is_rare), ["first_no", "one"])):
+        is_rare &= ~hot.condition
+    return keys.where(~is_rare).drop("index"), keys.where(is_rare).drop("index")
+
+
+def _count_pairs(keys: DataFrame) -> DataFrame:
+    pairs = keys.select("first_no", "one", F.posexplode("partners").alias("partner_no", "other"))
+    return pairs.groupBy(*pairs.columns).count()
+
+
 def _as_records(dataset: str, rows: DataFrame, position: str, *extra: Column) -> DataFrame:
     cells = as_cells([name for name in rows.columns if name != position])
     return rows.select(F.lit(dataset).alias("dataset"), quote(position), *cells, *extra)

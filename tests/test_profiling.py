@@ -1,5 +1,5 @@
-from cupel.operators.profiling import find_foreign_keys
-from tests.support import frame, rows_of
+from cupel.operators.profiling import find_foreign_keys, rank_key_candidates
+from tests.support import frame, plan_of, rows_of
 
 
 def test_foreign_keys_are_found_among_more_than_64_columns(spark):
@@ -11,3 +11,15 @@ def test_foreign_keys_are_found_among_more_than_64_columns(spark):
         ("wide", "part", 4, "parts", 3, 0.75),
         ("wide", "spare", 4, "parts", 2, 0.5),
     ]
+
+
+def test_pairs_with_a_varied_column_are_counted_exactly_where_its_values_arrive(spark, at_scale, monkeypatch):
+    monkeypatch.setattr("cupel.operators.profiling.MANY_VALUES", 100)
+    rows = spark.range(6000).selectExpr("string(id % 2) AS side", "if(id < 2000, 'hot', string(id DIV 4)) AS code")
+    ranked = rank_key_candidates({"things": rows.union(frame(spark, "side string, code string", [("0", " ")]))})
+    assert "REPARTITION_BY_COL" in plan_of(ranked)
+    assert rows_of(ranked.drop("dataset")) == [
+        ("code", 1, 4999, 1001, 2),
+        ("side", 0, 5999, 2, 3),
+        ("side,code", 1, 3998, 2002, 1),
+    ]
