@@ -33,11 +33,12 @@ def read_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_json_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records of JSON arrays and JSON Lines files in one schema. A non-object is ``is_corrupt``."""
-    return _as_transactions(split_records(_files(spark, data_dir, "json")), allow_exponent=True).select(
+    records = split_records(_files(spark, data_dir, "json"), keep_texts=True)
+    return _as_transactions(records, allow_exponent=True).select(
         "file_id",
         "record_no",
         *_TRANSACTION_COLUMNS,
-        F.from_json(cell("device"), "kind string")["kind"].alias("device_kind"),
+        F.when(~F.col("is_bad"), F.get_json_object("record_text", "$.device.kind")).alias("device_kind"),
         F.col("is_bad").alias("is_corrupt"),
     )
 

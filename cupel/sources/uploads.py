@@ -6,21 +6,17 @@ That lets one Spark job parse any number of differently shaped files, with built
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions import quoted
+from cupel.functions.json_text import json_elements, json_members, shield_numbers, unshield_numbers
 from cupel.operators.skew import spread
 
 _LINE_END = r"\r?\n"
 # A quoted field, in which quotes are doubled, or else anything up to the next comma.
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARKER = "end of the uploaded text"
-
 
 def with_format(uploads: DataFrame) -> DataFrame:
     """Add ``file_format``: ``csv`` or ``json`` by the ending of ``file_name`` in any case, otherwise null."""
@@ -28,10 +24,11 @@ def with_format(uploads: DataFrame) -> DataFrame:
     return uploads.withColumn("file_format", F.lower(ending))
 
 
-def split_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
+def split_records(files: DataFrame, keep_empty_files: bool = False, keep_texts: bool = False) -> DataFrame:
     """One row per record of ``files``, which have a ``file_format``, with their other columns.
 
-    Adds ``record_no`` from 1, ``column_names``, ``cell_values``, ``is_bad`` and, if bad, ``record_text``.
+    Adds ``record_no`` from 1, ``column_names``, ``cell_values``, ``is_bad`` and ``record_text``, which is null for
+    a good record unless ``keep_texts`` is set.
 
     A CSV record is a non-empty line after the header, and bad if its field count is not the header's.
     A JSON record is an element of the file's array or else a non-blank line, and bad if it is not a
@@ -49,16 +46,17 @@ def split_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame
     records = headed.select(*kept, "_header", explode(after_header).alias("_index", "record_text"))
 
     parsed = spread(records).withColumns(
-        {"_fields": F.when(is_csv, _csv_fields(record)), "_object": F.when(is_json, _json_object(record))}
+        {"_fields": F.when(is_csv, _csv_fields(record)), "_object": F.when(is_json, json_members(record))}
     )
+    parsed = parsed.withColumn("_members", F.transform(F.map_values("_object"), unshield_numbers))
     return parsed.selectExpr(
         *kept,
         "_index + 1 AS record_no",
         "coalesce(_header, map_keys(_object)) AS column_names",
-        "coalesce(map_values(_object), transform(_fields, field -> nullif(field, ''))) AS cell_values",
+        "coalesce(_members, transform(_fields, field -> nullif(field, ''))) AS cell_values",
         "if(_index IS NULL, NULL, coalesce(array_size(_fields) != array_size(_header), _object IS NULL)) AS is_bad",
         "record_text",
-    ).withColumn("record_text", F.when(F.col("is_bad"), record))
+    ).withColumn("record_text", F.when(F.col("is_bad") | F.lit(keep_texts), unshield_numbers(record)))
 
 
 def cell(name: str) -> Column:
@@ -87,41 +85,13 @@ def _csv_fields(line: Column) -> Column:
 
 
 def _json_records(text: Column) -> Column:
-    """The texts of an array's elements, or of the non-blank lines.
+    """The texts of an array's elements, or of the non-blank lines. Numbers keep every digit that they were sent with.
 
     Elements go through the variant type, which keeps the quotes of a string that merely holds JSON.
     Variants refuse repeated names, so such arrays get a second try.
     """
-
-    def elements(element_type: str) -> Column:
-        return _parse_whole(
-            text,
-            f"array<{element_type}>",
-            f'["{_END_MARKER}"]',
-            lambda last: F.get(last, 0).try_cast("string") == _END_MARKER,
-        )
-
-    array = F.coalesce(F.transform(elements("variant"), lambda value: F.to_json(value)), elements("string"))
+    shielded = shield_numbers(text)
+    as_variants = F.transform(json_elements(shielded, "variant"), lambda value: F.to_json(value))
+    array = F.coalesce(as_variants, json_elements(shielded, "string"), F.array(text))
     lines = F.filter(F.split(text, _LINE_END), lambda line: line.rlike(r"\S"))
-    return F.when(text.rlike(r"^\s*\["), F.coalesce(array, F.array(text))).otherwise(lines)
-
-
-def _json_object(text: Column) -> Column:
-    """The members of a well-formed object as a map, in which nested values stay JSON text."""
-    marker = f'{{"{_END_MARKER}":null}}'
-    return _parse_whole(text, "map<string,string>", marker, lambda last: F.map_contains_key(last, _END_MARKER))
-
-
-def _parse_whole(text: Column, data_type: str, marker: str, is_marker: Callable[[Column], Column]) -> Column:
-    """The value of ``text``, or null unless it is exactly one JSON value.
-
-    ``from_json`` stops after the first value and ignores whatever follows. So the text is parsed as the
-    first element of an array, and is whole only if the ``marker`` arrives as the second and last.
-    """
-
-    def if_whole(parsed: Column) -> Column:
-        return F.when((F.array_size(parsed) == 2) & is_marker(F.get(parsed, 1)), F.get(parsed, 0))
-
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f",{marker}]")), f"array<{data_type}>", _STRICT_JSON)
-    # As a lambda's argument, the text is parsed once rather than at every mention.
-    return F.get(F.transform(F.array(parsed), if_whole), 0)
+    return F.when(text.rlike(r"^\s*\["), array).otherwise(F.transform(lines, shield_numbers))

@@ -11,7 +11,7 @@ from cupel.jobs.uploads import TRANSACTIONS, propose_dataset_config, read_json_u
 from cupel.operators.inference import draft_configs
 from cupel.plans.self_service import refresh_from_uploads
 from cupel.shop.tables import Shop
-from cupel.sources.uploads import split_records, with_format
+from cupel.sources.uploads import cell, split_records, with_format
 from tests.support import frame, rows_of
 
 HEADER = "transaction_id,customer_id,amount"
@@ -66,6 +66,21 @@ def test_json_amounts_may_have_exponents_and_names_may_repeat(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("layout", ["[{},\n{}]", "{}\n{}"])
+def test_json_numbers_keep_their_digits_and_a_text_is_no_device(spark, tmp_path, layout):
+    first = r'{"amount": 2.6749999999999998, "note": "7, \"8]", "device": "{\"kind\":\"x\"}"}'
+    second = '{"amount": 12345678.90, "fee":12.50 , "tags": [100.00,-1E3], "device": {"kind": "till"}}'
+    files = uploads(spark, ("sales", "a.json", layout.format(first, second)))
+    cells = split_records(with_format(files)).select(*map(cell, ["amount", "fee", "tags"]))
+    assert rows_of(cells) == [("12345678.90", "12.50", "[100.00,-1E3]"), ("2.6749999999999998", None, None)]
+
+    files.write.parquet(f"{tmp_path}/upload_files.parquet")
+    assert rows_of(read_json_uploads(spark, str(tmp_path)), "amount", "note", "device_kind") == [
+        (Decimal("2.67"), '7, "8]', None),
+        (Decimal("12345678.90"), None, "till"),
+    ]
+
+
 def test_a_line_with_broken_quoting_is_still_one_record(spark):
     files = with_format(uploads(spark, ("sales", "a.csv", 'a,b\n"open,1\n2,3\n')))
     assert rows_of(split_records(files), "record_no", "cell_values") == [(1, ['"open', "1"]), (2, ["2", "3"])]
