@@ -30,6 +30,7 @@ def build_parser() -> ArgumentParser:
 
     options = add(commands.generate, _output)
     options.add_argument("--output-dir", help="folder for the source files")
+    options.add_argument("--replace", action="store_true", help="move earlier source files to _replaced")
     for size in fields(DemoSpec):
         options.add_argument(f"--{size.name}", type=int, help=f"{size.default} unless the settings say otherwise")
 
@@ -45,6 +46,7 @@ def build_parser() -> ArgumentParser:
     options = add(commands.run, _lake, _datasets)
     options.add_argument("--stage", choices=(*STAGES, ALL_STAGES), default=ALL_STAGES)
     options.add_argument("--mode", choices=MODES, help="user mode needs a config and ends at Silver")
+    options.add_argument("--generate", action="store_true", help="first generate the demo's sources afresh")
     options.add_argument("--run-id", help="give an unfinished run's id to resume it")
     options.add_argument("--retries", type=int, choices=range(MAX_RETRIES + 1), default=MAX_RETRIES)
     options.add_argument("--retry-delay", type=float, default=120, help="seconds between attempts")

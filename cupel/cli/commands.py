@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cupel.config import DatasetConfig, Source, load_configs, select_datasets
 from cupel.errors import ConfigError, first_line
 from cupel.jobs.catalog import all_jobs
-from cupel.operators.lineage import ARRIVAL_NO, with_arrival_no
-from cupel.operators.profiling import preview, profile_columns, rank_key_candidates
+from cupel.operators.profiling import profile_columns, rank_key_candidates
 from cupel.plans import runner
 from cupel.plans.gold import serve_star
-from cupel.plans.onboarding import draft_source_config
+from cupel.plans.onboarding import draft_source_config, preview_source
 from cupel.plans.partitioning import partition_by_month
 from cupel.settings import Settings
 from cupel.shop.audit import audit_star, audit_zones
@@ -31,9 +30,9 @@ from cupel.streaming.inbox import Inbox
 from cupel.streaming.loads import start_upsert, start_validation
 
 INSPECTIONS = {
-    "preview": lambda rows: preview({"source": with_arrival_no(rows)}, ARRIVAL_NO).drop(ARRIVAL_NO),
-    "columns": lambda rows: profile_columns({"source": rows}),
-    "keys": lambda rows: rank_key_candidates({"source": rows}),
+    "preview": preview_source,
+    "columns": lambda spark, source: profile_columns({"source": read_source(spark, source)}),
+    "keys": lambda spark, source: rank_key_candidates({"source": read_source(spark, source)}),
 }
 STREAMING_LOADS = {"upsert": start_upsert, "validate": start_validation}
 
@@ -44,12 +43,12 @@ def generate(spark: SparkSession, settings: Settings, arguments: Namespace) -> N
     if not output_dir:
         raise ConfigError("Give --output-dir, or paths.demo in the settings")
     chosen = {name: size for name in asdict(settings.demo) if (size := getattr(arguments, name)) is not None}
-    _emit(write_demo_sources(spark, replace(settings.demo, **chosen), output_dir), arguments)
+    _emit(write_demo_sources(spark, replace(settings.demo, **chosen), output_dir, arguments.replace), arguments)
 
 
 def inspect(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
     """Look at a source before configuring it."""
-    _emit(INSPECTIONS[arguments.what](read_source(spark, _source(arguments))).drop("dataset"), arguments)
+    _emit(INSPECTIONS[arguments.what](spark, _source(arguments)).drop("dataset"), arguments)
 
 
 def configure(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
@@ -67,6 +66,7 @@ def run(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
         mode=arguments.mode or settings.mode,
         config=arguments.config,
         source_dir=_source_dir(settings, arguments),
+        generate=settings.demo if arguments.generate else None,
         datasets=arguments.dataset,
         run_id=arguments.run_id,
         retries=arguments.retries,
@@ -96,10 +96,10 @@ def partition(spark: SparkSession, settings: Settings, arguments: Namespace) ->
 
 
 def compact(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:
-    """Rewrite a table as one folder, and list the folders that it no longer uses."""
+    """Rewrite a table that has grown by appends as one folder, and print its path."""
     table = settings.lakehouse(spark, arguments.lake).table(arguments.zone, arguments.table)
-    table.compact()
-    print(*table.unused_folders(), sep="\n")
+    table.replace(table.read(), **table.notes())
+    print(*table.folders())
 
 
 def sql(spark: SparkSession, settings: Settings, arguments: Namespace) -> None:

@@ -101,6 +101,8 @@ class DatasetConfig:
     primary_key: tuple[str, ...] = ()
     required_columns: tuple[str, ...] = ()
     type_casts: Mapping[str, str] = field(default_factory=dict)
+    strict_casts: bool = False
+    time_formats: Mapping[str, str] = field(default_factory=dict)
     lowercase_columns: tuple[str, ...] = ()
     quality_rules: tuple[QualityRule, ...] = ()
     timestamp_column: str | None = None
@@ -119,6 +121,8 @@ class DatasetConfig:
             raise ConfigError("skip_older needs incremental loading with a column")
         if self.deduplication.keep == "latest" and not self.timestamp_column:
             raise ConfigError("keeping the latest row needs a timestamp_column")
+        if any(str(self.type_casts.get(name)).lower() not in ("timestamp", "date") for name in self.time_formats):
+            raise ConfigError("a column with a time format must be cast to timestamp or date")
         if self.incremental.revalidate == "touched" and (self.dedupes_values or not self.incremental.enabled):
             raise ConfigError("revalidating only touched keys needs incremental loading and deduplication by key")
 
@@ -206,6 +210,8 @@ def _parse_dataset(name: str, definition: Mapping[str, Any], source_dir: str | N
         primary_key=_names(definition.get("primary_key")),
         required_columns=_names(definition["required_columns"]),
         type_casts=dict(section("type_casts")),
+        strict_casts=bool(definition.get("strict_casts")),
+        time_formats=dict(section("time_formats")),
         lowercase_columns=_names(section("normalization").get("lowercase_columns")),
         quality_rules=tuple(map(_parse_rule, definition.get("quality_rules") or ())),
         timestamp_column=definition.get("timestamp_column"),

@@ -1,17 +1,18 @@
 """Casts for dirty text. An unreadable value becomes null, whatever the session's ANSI mode or time zone.
 
-Spark's own casts are too forgiving for source data: ``'12:30:00'`` becomes a time of today and
-``'2024'`` a New Year's Day. Each cast here is therefore guarded by the shape that it accepts.
+Spark's own casts are forgiving: ``'2024-1-5 9:3'`` is a time, and ``'2024'`` a New Year's Day. :func:`plain_cast` is
+too. For sources that promise ISO times and plain numbers, :func:`tolerant_cast` accepts nothing else.
 """
 
 from __future__ import annotations
 
+import re
 from functools import cache
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType, TimestampType
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StringType, TimestampType
 
 from cupel.errors import ConfigError
 from cupel.functions.columns import column, quote
@@ -70,6 +71,30 @@ def tolerant_cast(name: str, source: DataType, target: DataType) -> Column:
     return column(name).try_cast(target)
 
 
+def plain_cast(name: str, source: DataType, target: DataType) -> Column:
+    """Spark's own ``try_cast``, except that times are UTC unless they name a zone, and integers may have a fraction.
+
+    A time of day without a date is null rather than a time of today.
+    """
+    if not isinstance(source, StringType) or isinstance(target, IntegralType):
+        return tolerant_cast(name, source, target)
+    if not isinstance(target, TimestampType):
+        return column(name).try_cast(target)
+    local, names_zone = column(name).try_cast("timestamp_ntz"), column(name).rlike(r":[\d.]+\s*[A-Za-z+-]")
+    in_utc = F.concat(local.cast("string"), F.lit("Z"))
+    return F.when(names_zone & local.isNotNull(), column(name)).otherwise(in_utc).try_cast(target)
+
+
+def read_formatted_time(name: str, pattern: str, target: DataType) -> Column:
+    """Text in one of Spark's datetime patterns as a date, or as a time that is UTC unless the pattern has a zone."""
+    text = F.trim(column(name))
+    if isinstance(target, DateType):
+        return F.try_to_date(text, pattern)
+    if not re.search("[VzOXxZ]", re.sub("'[^']*'", "", pattern)):
+        text, pattern = F.concat(text, F.lit(" Z")), f"{pattern} X"
+    return F.try_to_timestamp(text, F.lit(pattern))
+
+
 @cache
 def parse_type(name: str) -> DataType:
     """The Spark type that a config spells as ``integer``, ``decimal(12,2)`` and so on."""

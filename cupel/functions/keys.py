@@ -20,10 +20,10 @@ def surrogate_key(names: Sequence[str]) -> Column:
     return F.sha2(texts[0] if len(texts) == 1 else F.to_json(F.array(*texts)), 256)
 
 
-def checksum(names: Sequence[str]) -> Column:
-    """An aggregate that tells two collections of rows apart, whatever their order and partitioning.
+def checksum(names: Sequence[str], *extra: Column) -> Column:
+    """An aggregate that tells two collections of rows apart, by the named columns and any ``extra`` values.
 
-    ``xxhash64`` skips nulls and refuses maps, so each value is hashed as a null flag and as text.
+    ``xxhash64`` skips nulls and refuses maps, so each column is hashed as a null flag and as text.
     """
-    row_hash = F.expr("xxhash64(" + ", ".join(f"{name} IS NULL, string({name})" for name in quoted(names)) + ")")
-    return F.sum(row_hash.cast("decimal(20,0)")).cast("string")
+    row_hash = F.expr("xxhash64(0" + "".join(f", {name} IS NULL, string({name})" for name in quoted(names)) + ")")
+    return F.zeroifnull(F.sum(F.xxhash64(row_hash, *extra).cast("decimal(20,0)"))).cast("string")

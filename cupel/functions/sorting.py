@@ -1,4 +1,4 @@
-"""Sort orders as plain values, so that configs and stored tables can hold them."""
+"""Sort orders as plain values, so that configs can hold them."""
 
 from __future__ import annotations
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cupel.functions import desc, has_null
 from cupel.operators.merge import BestWins
 from cupel.plans.maintained import CurrentRows
-from cupel.plans.watermarking import WatermarkTracker, append_changed_rows
+from cupel.plans.watermarking import append_changed_rows, catch_up
 from cupel.shop.model import ARRIVAL, NEWEST_ORDER, SOURCE_COLUMNS
 from cupel.shop.order_changes import RevenueLedger, is_unplaceable_order
 from cupel.shop.tables import CONFIGS, by_delivery, open_shop
@@ -21,8 +21,7 @@ def incremental_scan_orders(spark: SparkSession, data_dir: str, lake_dir: str |
     The watermark starts at the newest change in the first extract, and rises once a delivery is stored.
     """
     shop, lake, config = open_shop(spark, data_dir), Lakehouse(spark, lake_dir), CONFIGS["orders"]
-    extract = shop.first_batch("orders")
-    WatermarkTracker(lake.watermarks, config, extract.schema).catch_up(extract)
+    catch_up(lake.watermarks, config, shop.first_batch("orders"))
 
     changed = lake.table("bronze", "changed_orders")
     for number, delivery in by_delivery(shop.updates("orders")):
@@ -65,7 +64,6 @@ def upsert_composite_key(spark: SparkSession, data_dir: str, lake_dir: str | Non
     latest.apply(events.where(~is_on_last_day), "earlier days")
     known = latest.table.read().select(*key, F.lit(True).alias("was_known"))
     latest.apply(events.where(is_on_last_day), "latest day")
-    latest.table.compact_if_due()
 
     last_action = F.when(~is_on_last_day, "kept").when(F.col("was_known"), "updated").otherwise("inserted")
     merged = latest.table.read().join(known, key, "left")

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from cupel.concurrency import map_concurrently
 from cupel.config import Source
 from cupel.operators.schemas import union_all
+from cupel.plans.runner import run
+from cupel.shop.audit import audit_demo
 from cupel.shop.demo_changes import CHANGING_DATASETS, change_batch
 from cupel.shop.demo_data import DemoSpec, write_demo_sources
 from cupel.shop.model import OWN_IDS
-from cupel.shop.tables import open_shop, text_schema
+from cupel.shop.tables import Shop, open_shop, text_schema
 from cupel.sources.files import check_unused, read_source, write_csv
+from cupel.storage.lakehouse import Lakehouse
 from cupel.storage.scratch import scratch_folder
 
 
@@ -20,9 +23,22 @@ def generate_demo_sources(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 42
 ) -> DataFrame:
     """Write invented source files with as many customers, products and orders as the shop has rows of each."""
-    shop = open_shop(spark, data_dir)
-    sizes = map_concurrently(spark, lambda name: shop.raw(name).count(), ("customers", "products", "orders"))
-    return write_demo_sources(spark, DemoSpec(*sizes, seed), output_dir or scratch_folder(spark, "demo").path)
+    spec = _sized_like(open_shop(spark, data_dir), seed)
+    return write_demo_sources(spark, spec, output_dir or scratch_folder(spark, "demo").path)
+
+
+def demo_workflow_run(spark: SparkSession, data_dir: str, lake_dir: str | None = None, seed: int = 42) -> DataFrame:
+    """Run the whole demo twice in the same place, from generating its sources to Gold, and audit it after each run.
+
+    The two rows should agree in all but ``run_id``, and show the same revenue in orders, lines and payments.
+    """
+    lake, spec = Lakehouse(spark, lake_dir), _sized_like(open_shop(spark, data_dir), seed)
+
+    def run_and_audit(run_id: str) -> DataFrame:
+        run(lake, source_dir=(lake.root / "sources").path, generate=spec, run_id=run_id)
+        return audit_demo(lake).select(F.lit(run_id).alias("run_id"), "*")
+
+    return union_all(map(run_and_audit, ("run-1", "run-2")))
 
 
 def generate_change_batch(
@@ -33,7 +49,9 @@ def generate_change_batch(
     A Bronze run with ``output_dir`` as its source folder merges the delivery.
     """
     shop, folder = open_shop(spark, data_dir), output_dir or scratch_folder(spark, "changes").path
-    sources = {name: Source(f"{folder}/{name}.csv", "csv", text_schema(name)) for name in CHANGING_DATASETS}
+    sources = {
+        name: Source(f"{folder}/{name}.csv", "csv", text_schema(name), multiline=True) for name in CHANGING_DATASETS
+    }
     check_unused(spark, (source.path for source in sources.values()))
 
     def write(dataset: str) -> DataFrame:
@@ -49,3 +67,8 @@ def generate_change_batch(
         )
 
     return union_all(map_concurrently(spark, write, CHANGING_DATASETS))
+
+
+def _sized_like(shop: Shop, seed: int) -> DemoSpec:
+    sizes = map_concurrently(shop.spark, lambda name: shop.raw(name).count(), ("customers", "products", "orders"))
+    return DemoSpec(*sizes, seed)

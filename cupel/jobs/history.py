@@ -11,7 +11,7 @@ from cupel.operators.history import join_as_of, transitions, type2_history
 from cupel.plans.maintained import History
 from cupel.shop.model import CUSTOMER_TRACKING, NEWEST_ORDER, PRODUCT_TRACKING, STATUS_TRACKING
 from cupel.shop.order_changes import is_unplaceable_order, status_changes
-from cupel.shop.tables import CONFIGS, open_shop
+from cupel.shop.tables import CONFIGS, by_delivery, open_shop
 from cupel.storage.lakehouse import Lakehouse
 
 _MICROS_PER_HOUR = 3_600e6
@@ -34,8 +34,8 @@ def scd2_incremental_products(spark: SparkSession, data_dir: str, lake_dir: str
     shop, lake = open_shop(spark, data_dir), Lakehouse(spark, lake_dir)
     history = History(lake.table("gold", "product_history"), lake.table("silver", "product_changes"), PRODUCT_TRACKING)
     history.apply(clean(shop.first_batch("products"), CONFIGS["products"]), "first extract")
-    history.apply(shop.cleaned_updates("products"), "batch", by="batch_no")
-    history.versions.compact_if_due()
+    for number, delivery in by_delivery(shop.cleaned_updates("products")):
+        history.apply(delivery, f"batch {number}")
     versions = history.versions.read()
     return versions.select("product_id", "valid_from", "valid_to", "is_current", *PRODUCT_TRACKING.tracked)
 

@@ -18,8 +18,10 @@ from cupel.operators.validation import (
     BREAKS_RULE,
     IS_DUPLICATE,
     LACKS_VALUE,
+    changed_checks,
     changed_outcomes,
     evaluate,
+    has_same_duplicates,
     quality_counts,
     soundness,
 )
@@ -67,8 +69,11 @@ def config_change_impact(
 
     def impact(config: DatasetConfig) -> DataFrame:
         ordered = replace(config, sequence_columns=CONFIGS[config.name].sequence_columns)
-        after = evaluate(clean(shop.raw(config.name), ordered), ordered)
-        changes = changed_outcomes(shop.evaluated(config.name), after, "row_id")
+        before = shop.evaluated(config.name)
+        if has_same_duplicates(CONFIGS[config.name], ordered):
+            changes = changed_checks(before, ordered)
+        else:
+            changes = changed_outcomes(before, evaluate(clean(shop.raw(config.name), ordered), ordered), "row_id")
         return changes.select(F.lit(config.name).alias("dataset"), "*")
 
     return union_all(map(impact, proposed))

@@ -117,9 +117,9 @@ def partitioned_orders_write(spark: SparkSession, data_dir: str, lake_dir: str |
     """Store valid orders in one folder per month, rewrite the latest month alone, and summarise each month."""
     orders = open_shop(spark, data_dir).valid("orders")
     table = monthly_table(Lakehouse(spark, lake_dir), CONFIGS["orders"], "order_month")
-    table.replace_months(orders)
+    table.replace(orders)
     if months := table.months():
-        table.replace_months(table.read(orders.schema).where(F.col("order_month") == months[-1]))
+        table.replace(table.read(orders.schema).where(F.col("order_month") == months[-1]), months[-1:])
     return (
         table.read(orders.schema)
         .groupBy("order_month")

@@ -7,11 +7,12 @@ from collections.abc import Collection
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, StringType
 
 from cupel.config import DatasetConfig
 from cupel.errors import ConfigError, first_line
 from cupel.functions import parse_type, quote, tolerant_cast
+from cupel.functions.casts import plain_cast, read_formatted_time
 
 
 def trim_text(rows: DataFrame, leave: Collection[str] = ()) -> DataFrame:
@@ -32,7 +33,7 @@ def clean(rows: DataFrame, config: DatasetConfig, leave: Collection[str] = ()) -
         if not isinstance(targets.get(name, types[name]), StringType):
             raise ConfigError(f"Dataset '{config.name}' lower-cases '{name}', which is not text")
 
-    casts = {name: tolerant_cast(name, types[name], target) for name, target in targets.items()}
+    casts = {name: configured_cast(config, name, types[name], target) for name, target in targets.items()}
     try:
         typed = trim_text(rows, leave).withColumns(casts)
     except AnalysisException as error:
@@ -40,6 +41,13 @@ def clean(rows: DataFrame, config: DatasetConfig, leave: Collection[str] = ()) -
     return typed.withColumns({name: F.lower(quote(name)) for name in lowercased}) if lowercased else typed
 
 
+def configured_cast(config: DatasetConfig, name: str, source: DataType, target: DataType) -> Column:
+    """Convert a column by its time format if the config names one, and else as strictly as the config asks."""
+    if name in config.time_formats and isinstance(source, StringType):
+        return read_formatted_time(name, config.time_formats[name], target)
+    return (tolerant_cast if config.strict_casts else plain_cast)(name, source, target)
+
+
 def filter_parsed(rows: DataFrame, condition: Column) -> DataFrame:
     """The rows that meet a condition on columns that were parsed from text.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions import SortKey, column, desc, hashed_first, quote, quoted, window_over
-from cupel.operators.joins import lookup, narrow_to_batch
+from cupel.operators.joins import lookup
 from cupel.operators.skew import SALT, HotKeys, find_hot_keys
 
 
@@ -36,14 +36,14 @@ def mark_first(
 ) -> DataFrame:
     """Keep all rows and add the flag ``name``: is this the first row of its key in ``order``?
 
-    The ``row_id`` columns identify a row. ``earlier`` holds the first rows of earlier batches, one per key.
-    A key that occurs there has no first row here.
+    Of rows that tie, just one is first. The ``row_id`` columns spread a hot key's rows over many tasks. ``earlier``
+    holds keys of earlier batches, each once. A key that occurs there has no first row here.
     """
     hot = find_hot_keys(rows, keys)
     if earlier is None:
         return _mark_first(rows, hot, order, row_id, name)
     # Each earlier key competes as one extra row that always comes first.
-    seen = narrow_to_batch(earlier.select(quoted(keys)), rows, keys).withColumn("_seen", F.lit(True))
+    seen = earlier.select(quoted(keys)).withColumn("_seen", F.lit(True))
     contenders = rows.unionByName(seen, allowMissingColumns=True)
     return _mark_first(contenders, hot, [*desc("_seen"), *order], row_id, name).where("_seen IS NULL").drop("_seen")
 
@@ -76,13 +76,12 @@ def map_to_survivors(rows: DataFrame, keys: Sequence[str], time: str, position:
 
 
 def _mark_first(rows: DataFrame, hot: HotKeys, order: Sequence[SortKey], row_id: Sequence[str], name: str) -> DataFrame:
-    """Number the rows in one shuffle. Hot keys are salted, and their true first rows are found separately."""
+    """Number the rows in one shuffle. Hot keys are salted, and the salt with the true first row is found apart."""
     if not hot:
         return rows.withColumn(name, F.row_number().over(window_over(hot.keys, order)) == 1)
-    numbered = rows.withColumn(SALT, hot.salt(row_id)).withColumn(
-        "_row_no", F.row_number().over(window_over([*hot.keys, SALT], order))
-    )
-    one_row_per_hot_key = first_per_key(rows.where(hot.condition), hot.keys, order)
-    winners = one_row_per_hot_key.select(*quoted(row_id), F.lit(True).alias("_wins"))
-    is_first = F.when(hot.condition, F.isnotnull("_wins")).otherwise(F.col("_row_no") == 1)
-    return numbered.join(F.broadcast(winners), list(row_id), "left").select(*quoted(rows.columns), is_first.alias(name))
+    salted = rows.withColumns({SALT: hot.salt(row_id), "_key": F.struct(quoted(hot.keys))})
+    numbered = salted.withColumn("_row_no", F.row_number().over(window_over([*hot.keys, SALT], order)))
+    one_row_per_hot_key = first_per_key(salted.where(hot.condition), hot.keys, order)
+    winning_salts = F.broadcast(one_row_per_hot_key.select("_key", SALT, F.lit(True).alias("_wins")))
+    is_first = (F.col("_row_no") == 1) & (~hot.condition | F.isnotnull("_wins"))
+    return numbered.join(winning_salts, ["_key", SALT], "left").select(*quoted(rows.columns), is_first.alias(name))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from cupel.functions import any_of, asc, column, desc, has_null, is_blank, quoted
 from cupel.operators.cleaning import filter_parsed
 from cupel.operators.dedupe import first_per_key
+from cupel.operators.joins import lookup
 from cupel.operators.ordering import Neighbours, Scan, along_keys, with_neighbours
-from cupel.operators.skew import find_hot_keys
+from cupel.operators.skew import find_hot_keys, measured
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,29 @@ def type2_history(changes: DataFrame, tracking: Tracking) -> DataFrame:
     )
 
 
+def extend_history(history: DataFrame, log: DataFrame, changes: DataFrame, tracking: Tracking) -> DataFrame:
+    """The :func:`type2_history` of the ``log``, given the ``history`` from before ``changes`` were added to it.
+
+    A key's versions are worked out again only from the one that covers its earliest new change. That version stands
+    in for everything before, so the work follows the changes and not the length of the history.
+    """
+    keys, changed_at = tracking.keys, column(tracking.changed_at)
+    earliest = changes.groupBy(quoted(keys)).agg(F.min(changed_at).alias("_since"))
+    placed = lookup(history, earliest, keys, spread_by=["valid_from"])
+    touched = lookup(history, earliest, keys, spread_by=["valid_from"], how="inner")
+    covering = measured(touched.where("valid_from < _since AND (valid_to IS NULL OR _since <= valid_to)"))
+    later = lookup(log, earliest, keys, spread_by=tracking.sequence, how="inner").where(changed_at >= F.col("_since"))
+
+    openings = covering.select(*quoted([*keys, *tracking.tracked]), F.col("valid_from").alias(tracking.changed_at))
+    rebuilt = type2_history(measured(later.unionByName(openings, allowMissingColumns=True)), tracking)
+    skipped = covering.select(*quoted(keys), (F.col("version_no") - 1).alias("_skipped"))
+    renumbered = lookup(rebuilt, skipped, keys, spread_by=["valid_from"], drawn_from=changes).withColumn(
+        "version_no", F.col("version_no") + F.zeroifnull("_skipped")
+    )
+    columns = quoted(history.columns)
+    return placed.where("_since IS NULL OR valid_to < _since").select(columns).union(renumbered.select(columns))
+
+
 def transitions(changes: DataFrame, tracking: Tracking) -> DataFrame:
     """One row per step from a version to the next.
 

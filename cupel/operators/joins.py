@@ -61,7 +61,8 @@ def narrow_to_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
 
     A small batch filters a large table as it is scanned, so that only the touched rows reach the next shuffle.
     """
-    if is_small(stored) or not is_small(batch):
+    if not is_small(batch):
         return stored
     key_hash = F.xxhash64(*quoted(keys)).alias("_hash")
-    return stored.select("*", key_hash).join(F.broadcast(batch.select(key_hash)), "_hash", "left_semi").drop("_hash")
+    batch_hashes = F.broadcast(batch.select(key_hash).distinct())
+    return stored.select("*", key_hash).join(batch_hashes, "_hash", "left_semi").drop("_hash")

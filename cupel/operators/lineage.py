@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions import column
+
 INGESTED_AT = "ingestion_timestamp"
 SOURCE_FILE = "source_file"
 RUN_ID = "pipeline_run_id"
 ARRIVAL_NO = "arrival_no"
 VALIDATED_AT = "validation_timestamp"
-LINEAGE = (INGESTED_AT, SOURCE_FILE, RUN_ID, ARRIVAL_NO, VALIDATED_AT)
+# The text of a CSV or JSON record that could not be parsed. It is null for all other records.
+RAW_LINE = "raw_line"
+FAILED_RULE = "failed_rule"
+RESERVED_COLUMNS = (INGESTED_AT, SOURCE_FILE, RUN_ID, ARRIVAL_NO, VALIDATED_AT, RAW_LINE, FAILED_RULE)
 
 
 def with_source_file(rows: DataFrame) -> DataFrame:
@@ -23,10 +30,12 @@ def with_run(rows: DataFrame, run_id: str) -> DataFrame:
     return rows.withColumns({INGESTED_AT: F.current_timestamp(), RUN_ID: F.lit(run_id)})
 
 
-def with_arrival_no(rows: DataFrame, start: int = 0) -> DataFrame:
-    """Number rows uniquely from ``start`` upward, with gaps, in the order in which each file holds them.
+def is_malformed(columns: Iterable[str]) -> Column:
+    """Whether a row with these columns is a record that could not be parsed."""
+    return F.isnotnull(RAW_LINE) if RAW_LINE in columns else F.lit(False)
+
 
-    ``rows`` must not have been shuffled: a retried task then reads the same split and gives the same
-    numbers. Once stored, the number is a row's lasting identity, also among exact copies.
-    """
-    return rows.withColumn(ARRIVAL_NO, F.monotonically_increasing_id() + start)
+def distrust_malformed(rows: DataFrame, names: Iterable[str | None]) -> DataFrame:
+    """Null these columns in malformed records, so that a garbled value cannot match a key or move a watermark."""
+    is_whole = ~is_malformed(rows.columns)
+    return rows.withColumns({name: F.when(is_whole, column(name)) for name in names if name in rows.columns})

@@ -6,11 +6,9 @@ Applying several deliveries at once equals applying them one by one, so a backlo
 
 from __future__ import annotations
 
-import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from typing import Any
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +17,6 @@ from cupel.errors import ConfigError
 from cupel.functions import SortKey, has_null, quote, quoted
 from cupel.operators.dedupe import first_per_key
 from cupel.operators.joins import full_lookup, lookup
-from cupel.operators.skew import is_small
 
 DELIVERY_NO = "_delivery_no"
 
@@ -38,16 +35,6 @@ class MergeRule(ABC):
     def apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         """The table after the changes, with the columns of ``stored``."""
 
-    def to_record(self) -> dict[str, Any]:
-        """The rule as it reads back from JSON."""
-        return json.loads(json.dumps({"rule": type(self).__name__, **asdict(self)}))
-
-    @staticmethod
-    def from_record(record: dict[str, Any]) -> MergeRule:
-        settings = dict(record)
-        rules = {rule.__name__: rule for rule in MergeRule.__subclasses__()}
-        return rules[settings.pop("rule")](**settings)
-
 
 @dataclass(frozen=True)
 class SourceWins(MergeRule):
@@ -80,25 +67,20 @@ class SourceWins(MergeRule):
 
 @dataclass(frozen=True)
 class BestWins(MergeRule):
-    """One row per key: the first in ``order`` among stored and delivered rows. Keys must not be null.
+    """One row per delivered key: the first in ``order`` among its stored and delivered rows.
 
-    With a total order, neither the order of deliveries nor a replay can change the outcome.
+    Delivered keys must not be null. With a total order, neither the order of deliveries nor a replay can change the
+    outcome. If the changes pass the size check, the rows of other keys are not even shuffled.
     """
 
     order: Sequence[SortKey]
 
     def apply(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        def best(contenders: DataFrame) -> DataFrame:
-            order = [SortKey(*key) for key in self.order]
-            return first_per_key(contenders.unionByName(changes.drop(DELIVERY_NO)), self.keys, order)
-
-        if is_small(stored) or not is_small(changes):
-            return best(stored)
-        # Few changes to a large table: only the rows that they touch are shuffled.
-        touched = F.broadcast(changes.select(quoted(self.keys)))
-        kept = stored.join(touched, list(self.keys), "left_anti")
-        merged = kept.unionByName(best(stored.join(touched, list(self.keys), "left_semi")))
-        return merged.select(quoted(stored.columns))
+        touched, spread_by = changes.select(quoted(self.keys)).distinct(), [key.name for key in self.order]
+        kept = lookup(stored, touched, self.keys, spread_by=spread_by, how="left_anti")
+        rivals = lookup(stored, touched, self.keys, spread_by=spread_by, how="left_semi")
+        best = first_per_key(rivals.unionByName(changes.drop(DELIVERY_NO)), self.keys, self.order)
+        return kept.unionByName(best).select(quoted(stored.columns))
 
 
 @dataclass(frozen=True)

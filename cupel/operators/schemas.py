@@ -30,9 +30,9 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def same_columns(first: StructType, second: StructType) -> bool:
-    """Whether two schemas have the same names and types, in any order."""
-    return _type_names(first) == _type_names(second)
+def reads_as(stored: StructType, wanted: StructType) -> bool:
+    """Whether Parquet files can be read with a wider schema, which holds if it only adds columns."""
+    return _type_names(stored).items() <= _type_names(wanted).items()
 
 
 def widest_schema(first: StructType, second: StructType) -> StructType:
@@ -49,11 +49,13 @@ def widest_schema(first: StructType, second: StructType) -> StructType:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """``rows`` in a wider schema, with nulls in the columns that they lack."""
+    if rows.schema.simpleString() == schema.simpleString():
+        return rows
     return rows.select(_widened_fields(column, rows.schema, schema))
 
 
 def _type_names(schema: StructType) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in schema}
+    return {field.name.lower(): field.dataType.simpleString() for field in schema}
 
 
 def _wider(first: DataType, second: DataType) -> DataType:

@@ -85,6 +85,23 @@ def sources_of(star: Sequence[StarTable]) -> list[str]:
     return list(dict.fromkeys(part.source for table in star for part in (table, *table.dimensions)))
 
 
+def differences(old: DataFrame, new: DataFrame, grain: Sequence[str]) -> DataFrame:
+    """The ``grain`` of each row that differs, its ``change`` and, if it was updated, its sorted ``changed_columns``."""
+    names = sorted(set(new.columns) - set(grain))
+    before, after = (
+        rows.select(*quoted(grain), F.struct(quoted(names)).alias(side))
+        for side, rows in {"_old": old, "_new": new}.items()
+    )
+    was, now = F.col("_old"), F.col("_new")
+    change = F.when(was.isNull(), "inserted").when(now.isNull(), "deleted").otherwise("updated")
+    changed = F.concat_ws(";", *(F.when(~was[name].eqNullSafe(now[name]), name) for name in names))
+    return (
+        before.join(after, list(grain), "full")
+        .where(~was.eqNullSafe(now))
+        .select(*quoted(grain), change.alias("change"), F.when(change == "updated", changed).alias("changed_columns"))
+    )
+
+
 def is_unmatched(table: StarTable) -> Column:
     """Whether a built row lacks a parent in one of its dimensions."""
     return has_null(dimension.key for dimension in table.dimensions)

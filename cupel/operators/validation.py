@@ -9,12 +9,14 @@ A row's ``failed_rule`` joins its labels with ``;`` in this order, and is empty
 * ``duplicate_value:COLUMNS`` if the row is otherwise valid, but not the first valid one with its
   values in deduplication columns that differ from the key
 
+A record that could not be parsed has the label ``malformed_record`` alone, and makes no other row a duplicate.
 A row is *sound* if it passes the checks that look at no other row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from numbers import Number
 from typing import NamedTuple
@@ -28,9 +30,9 @@ from cupel.errors import ConfigError
 from cupel.functions import SortKey, any_of, asc, column, desc, is_blank, quote
 from cupel.operators.cleaning import filter_parsed
 from cupel.operators.dedupe import first_per_key, mark_first
-from cupel.operators.lineage import ARRIVAL_NO
+from cupel.operators.lineage import ARRIVAL_NO, FAILED_RULE, RAW_LINE, is_malformed
 
-FAILED_RULE = "failed_rule"
+MALFORMED = "malformed_record"
 IS_SOUND = "is_sound"
 
 # SQL conditions on an evaluated row. Several can hold together.
@@ -67,14 +69,11 @@ def evaluate(
     ``earlier`` always are.
     """
     config.check_columns(rows.columns, config.checked_columns)
-    schema, duplicate_check = rows.schema, []
     if config.primary_key:
-        competes = soundness(schema, config) if config.deduplication.scope == "valid_only" else None
+        all_compete = config.deduplication.scope == "all" and RAW_LINE not in rows.columns
+        competes = None if all_compete else competes_for_key(rows.schema, config)
         rows = _mark_repeats(rows, config, [*within, *config.primary_key], competes, earlier)
-        duplicate_check = [_Check("duplicate_primary_key", F.col(_REPEATS))]
-    checks = _missing_value_checks(schema, config) + duplicate_check + _rule_checks(schema, config)
-    labels = [F.when(check.fails, check.label) for check in checks]
-    evaluated = rows.withColumn(FAILED_RULE, F.concat_ws(";", *labels)).drop(_REPEATS)
+    evaluated = rows.withColumn(FAILED_RULE, _labels(rows.schema, config, F.col(_REPEATS))).drop(_REPEATS)
     return _label_duplicate_values(evaluated, config, within) if config.dedupes_values else evaluated
 
 
@@ -98,20 +97,32 @@ def changed_outcomes(before: DataFrame, after: DataFrame, row_id: str) -> DataFr
         rows.where(IS_INVALID).select(quote(row_id), F.col(FAILED_RULE).alias(name))
         for name, rows in {"failed_before": before, "failed_after": after}.items()
     )
-    return (
-        old.join(new, row_id, "full")
-        .fillna("", ["failed_before", "failed_after"])
-        .where("failed_before != failed_after")
-        .groupBy("failed_before", "failed_after")
-        .agg(F.count("*").alias("row_count"))
-    )
+    return _count_changes(old.join(new, row_id, "full").fillna("", ["failed_before", "failed_after"]))
+
+
+def has_same_duplicates(before: DatasetConfig, after: DatasetConfig) -> bool:
+    """Whether two configs clean rows alike and find the same duplicates, so that only checks of single rows differ."""
+    with_new_checks = replace(before, required_columns=after.required_columns, quality_rules=after.quality_rules)
+    return with_new_checks == after and after.deduplication.scope == "all" and not after.dedupes_values
+
+
+def changed_checks(evaluated: DataFrame, after: DatasetConfig) -> DataFrame:
+    """The result of :func:`changed_outcomes` without a second evaluation, given :func:`has_same_duplicates`."""
+    after.check_columns(evaluated.columns, after.checked_columns)
+    labels = evaluated.select(FAILED_RULE, _labels(evaluated.schema, after, F.expr(REPEATS_KEY)))
+    return _count_changes(labels.toDF("failed_before", "failed_after").where(F.col("failed_before") != MALFORMED))
 
 
 def soundness(schema: StructType, config: DatasetConfig) -> Column:
     """Whether a row is sound. The answer is never null."""
     needed = dict.fromkeys([*config.required_columns, *config.primary_key])
     failures = [_is_missing(schema, name) for name in needed] + [check.fails for check in _rule_checks(schema, config)]
-    return F.when(any_of(failures), False).otherwise(True)
+    return F.when(any_of([is_malformed(schema.names), *failures]), False).otherwise(True)
+
+
+def competes_for_key(schema: StructType, config: DatasetConfig) -> Column:
+    """Whether a row makes later rows with its key duplicates."""
+    return soundness(schema, config) if config.deduplication.scope == "valid_only" else ~is_malformed(schema.names)
 
 
 def sound_rows(rows: DataFrame, config: DatasetConfig) -> DataFrame:
@@ -130,11 +141,23 @@ def first_rows(rows: DataFrame, config: DatasetConfig) -> DataFrame:
 
 def valid_rows(rows: DataFrame, config: DatasetConfig) -> DataFrame:
     """The valid rows alone. With no rejects to account for, duplicates are dropped before the shuffle."""
-    if not config.primary_key or config.dedupes_values:
+    if not config.primary_key or config.dedupes_values or RAW_LINE in rows.columns:
         return split(evaluate(rows, config))[0]
     return first_rows(rows, config).where(IS_SOUND).drop(IS_SOUND)
 
 
+def _labels(schema: StructType, config: DatasetConfig, repeats_key: Column) -> Column:
+    duplicate_check = [_Check("duplicate_primary_key", repeats_key)] if config.primary_key else []
+    checks = _missing_value_checks(schema, config) + duplicate_check + _rule_checks(schema, config)
+    labels = F.concat_ws(";", *(F.when(check.fails, check.label) for check in checks))
+    return F.when(is_malformed(schema.names), MALFORMED).otherwise(labels)
+
+
+def _count_changes(labels: DataFrame) -> DataFrame:
+    changed = labels.where("failed_before != failed_after")
+    return changed.groupBy("failed_before", "failed_after").agg(F.count("*").alias("row_count"))
+
+
 def _survivor_order(rows: DataFrame, config: DatasetConfig) -> list[SortKey]:
     """The total order in which the first of several duplicates survives."""
     dedupe = config.deduplication

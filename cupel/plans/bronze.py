@@ -4,48 +4,58 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
+from functools import reduce
 from itertools import batched, groupby
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cupel.concurrency import map_concurrently
-from cupel.config import DatasetConfig
-from cupel.functions import checksum
-from cupel.operators.lineage import ARRIVAL_NO, LINEAGE, SOURCE_FILE, with_arrival_no, with_run, with_source_file
+from cupel.config import DatasetConfig, Source
+from cupel.functions import checksum, has_null
+from cupel.operators.lineage import ARRIVAL_NO, SOURCE_FILE, distrust_malformed, is_malformed, with_run
 from cupel.operators.merge import DELIVERY_NO, SourceWins
-from cupel.operators.schemas import union_all
-from cupel.operators.validation import FAILED_RULE
+from cupel.operators.schemas import conform, union_all, widest_schema
 from cupel.plans.watermarking import WatermarkTracker
-from cupel.sources.files import check_exists, read_source
+from cupel.sources.files import check_exists, in_arrival_order, read_records
 from cupel.sources.literals import literal_table
 from cupel.storage.lakehouse import Lakehouse
 from cupel.storage.location import Location
 from cupel.storage.parts import Part
-from cupel.storage.table import DELIVERIES_PER_PASS, Table
+from cupel.storage.watermarks import Watermark
 
 logger = logging.getLogger(__name__)
 
-# A source column with one of these names is kept as original_<name>.
-_ADDED_COLUMNS = (*LINEAGE, FAILED_RULE)
+# A backlog is read this many deliveries at a time, which bounds the size of each plan.
+DELIVERIES_PER_PASS = 20
+
+# Notes of a Bronze table: the numbers that its next row and delivery get, and its last change that was no delivery.
+NEXT_ARRIVAL_NO = "next_arrival_no"
+NEXT_DELIVERY_NO = "next_delivery_no"
+OTHER_CHANGE = "other_change"
+
+_COUNTS = ("records_read", "records_skipped", "records_set_aside")
 
 
 class Load(NamedTuple):
-    """What one run read for one dataset, and the watermark that it left."""
+    """What one run did for one dataset. Every record read is loaded, skipped as too old or set aside as undated."""
 
     dataset: str
     load_mode: str
     records_read: int
+    records_skipped: int
+    records_set_aside: int
     watermark: str | None
 
 
 class _Delivery(NamedTuple):
-    """Source rows, and the name of their subfolder if the source has one for each delivery."""
+    """Source records, and the name of their subfolder if the source has one for each delivery."""
 
     name: str | None
-    rows: DataFrame
+    source: Source
+    records: DataFrame
 
 
 def run_bronze(lake: Lakehouse, configs: Sequence[DatasetConfig], run_id: str) -> DataFrame:
@@ -53,99 +63,146 @@ def run_bronze(lake: Lakehouse, configs: Sequence[DatasetConfig], run_id: str) -
     for config in configs:
         check_exists(lake.spark, config.source)
     loads = map_concurrently(lake.spark, lambda config: ingest(lake, config, run_id), configs)
-    columns = {"dataset": "string", "load_mode": "string", "records_read": "bigint", "watermark": "string"}
+    columns = {"dataset": "string", "load_mode": "string", **dict.fromkeys(_COUNTS, "bigint"), "watermark": "string"}
     return literal_table(lake.spark, columns, loads)
 
 
 def ingest(lake: Lakehouse, config: DatasetConfig, run_id: str) -> Load:
     """Replace the dataset's Bronze table from its source or, if it is incremental, merge the source into it.
 
-    With ``source.deliveries``, each subfolder of the source is a delivery. Those that have not been
-    loaded yet are taken in the order of their names.
+    With ``source.deliveries``, each subfolder of the source is a delivery. Those that have not been loaded yet are
+    taken in the order of their names. However many wait, the table is rewritten once.
     """
-    records_read = sum(_load(lake, config, run_id, backlog) for backlog in _backlogs(lake, config))
-    lake.table("bronze", config.name).compact_if_due()
-
-    watermark = lake.watermarks.get(config.name) if config.incremental.enabled else None
-    load_mode = "merge" if config.incremental.enabled else "overwrite"
-    load = Load(config.name, load_mode, records_read, watermark and watermark.value)
+    ingestion = _Ingestion(lake, config, run_id)
+    for backlog in _backlogs(lake, config):
+        ingestion.stage(backlog)
+    load = ingestion.publish()
     logger.info("Run %s stored %s", run_id, load)
     return load
 
 
 def _backlogs(lake: Lakehouse, config: DatasetConfig) -> Iterator[Sequence[_Delivery]]:
     """The deliveries that wait, in groups that one Spark job can read."""
-    source, incremental = config.source, config.incremental
+    spark, source = lake.spark, config.source
     if not source.deliveries:
-        yield [_Delivery(None, read_source(lake.spark, source))]
+        yield [_Delivery(None, source, read_records(spark, source))]
         return
+
+    def open_delivery(folder: Location) -> _Delivery:
+        own_source = replace(source, path=folder.path)
+        return _Delivery(folder.name, own_source, read_records(spark, own_source))
+
     loaded = set(lake.table("bronze", config.name).notes().get("deliveries", ()))
-    waiting = (
-        _Delivery(folder.name, read_source(lake.spark, replace(source, path=folder.path)))
-        for folder in Location(lake.spark, source.path).subfolders()
-        if folder.name not in loaded
-    )
+    folders = [folder for folder in Location(spark, source.path).subfolders() if folder.name not in loaded]
     # Skipping older rows needs the watermark that the delivery before has left.
-    size = 1 if incremental.skip_older else DELIVERIES_PER_PASS
-    for _, alike in groupby(waiting, key=lambda delivery: delivery.rows.schema):
+    size = DELIVERIES_PER_PASS if config.incremental.enabled and not config.incremental.skip_older else 1
+    for _, alike in groupby(map_concurrently(spark, open_delivery, folders), lambda delivery: delivery.records.schema):
         yield from batched(alike, size)
 
 
-def _load(lake: Lakehouse, config: DatasetConfig, run_id: str, backlog: Sequence[_Delivery]) -> int:
-    """Read deliveries once, publish them in order and raise the watermark. Returns the number of records."""
-    table, incremental, schema = lake.table("bronze", config.name), config.incremental, backlog[0].rows.schema
-    before = table.notes()
-    first_arrival_no = before.get("next_arrival_no", 0)
-    rows, tracker = _numbered(backlog), None
-
-    measures = {"records": F.count("*"), "last_arrival_no": F.max(ARRIVAL_NO)}
-    if incremental.enabled:
-        if schema.names:
-            config.check_columns(schema.names, [*config.primary_key, *config.sequence_columns])
-        if not config.source.deliveries:
-            measures["checksum"] = checksum([name for name in rows.columns if name != SOURCE_FILE])
-        if incremental.column in schema.names:
-            tracker = WatermarkTracker(lake.watermarks, config, schema)
+class _Ingestion:
+    """The deliveries that one run has staged for one dataset, and the notes that they will leave on its table."""
+
+    def __init__(self, lake: Lakehouse, config: DatasetConfig, run_id: str) -> None:
+        self._lake, self._config, self._run_id = lake, config, run_id
+        self._table = lake.table("bronze", config.name)
+        self._undated = lake.table("quarantine", f"{config.name}_undated")
+        self._notes = {NEXT_ARRIVAL_NO: 0, NEXT_DELIVERY_NO: 0, "deliveries": [], **self._table.notes()}
+        self._counts = dict.fromkeys(_COUNTS, 0)
+        self._parts: dict[int, Part] = {}
+
+    def stage(self, backlog: Sequence[_Delivery]) -> None:
+        """Read deliveries once and write their records, which no reader sees yet."""
+        config, first_no = self._config, self._notes[NEXT_DELIVERY_NO]
+        rows = self._numbered(backlog, first_no)
+        is_tracked = config.incremental.enabled and config.incremental.column in rows.columns
+        tracker = WatermarkTracker(self._watermark(), config, rows.schema) if is_tracked else None
+        part, seen = self._write(rows, tracker)
+
+        self._counts = {name: count + seen.get(name, 0) for name, count in self._counts.items()}
+        self._notes["deliveries"] += [delivery.name for delivery in backlog if delivery.name]
+        self._notes[NEXT_ARRIVAL_NO] = (seen["last_arrival_no"] or self._notes[NEXT_ARRIVAL_NO]) + 1
+        if config.incremental.enabled and seen["records_read"]:
+            config.check_columns(rows.columns, [*config.primary_key, *config.sequence_columns])
+        if tracker and (watermark := tracker.watermark(seen["watermark"])):
+            self._notes["watermark"] = asdict(watermark)
+        if news := self._without_replayed_rows(part, seen):
+            self._parts[first_no] = news
+            self._notes[NEXT_DELIVERY_NO] += len(backlog)
+
+    def publish(self) -> Load:
+        """Write the new state of the table, and only then move the watermark."""
+        name, is_incremental = self._config.name, self._config.incremental.enabled
+        notes = {**self._notes, "view": self._config.table_name}
+        if self._parts and is_incremental:
+            merged = self._merged()
+            for number, part in self._parts.items():
+                self._lake.deliveries(name).append(part, str(number))
+            self._table.replace(merged, **notes)
+        elif self._parts:
+            newest = self._parts[max(self._parts)]
+            self._table.replace(newest.without(DELIVERY_NO), **notes | {OTHER_CHANGE: newest.folder.name})
+        watermark = self._watermark() if is_incremental else None
+        self._lake.watermarks.store(name, watermark)
+        load_mode = "merge" if is_incremental else "overwrite"
+        return Load(name, load_mode, **self._counts, watermark=watermark and watermark.value)
+
+    def _watermark(self) -> Watermark | None:
+        return Watermark(**self._notes["watermark"]) if "watermark" in self._notes else None
+
+    def _numbered(self, backlog: Sequence[_Delivery], first_no: int) -> DataFrame:
+        """The records, each with its own number and its delivery's."""
+        rows = union_all(each.records.withColumn(DELIVERY_NO, F.lit(no)) for no, each in enumerate(backlog, first_no))
+        rows = in_arrival_order(rows, [delivery.source for delivery in backlog], self._notes[NEXT_ARRIVAL_NO])
+        return distrust_malformed(rows, [*self._config.primary_key, self._config.incremental.column])
+
+    def _write(self, rows: DataFrame, tracker: WatermarkTracker | None) -> tuple[Part, dict[str, Any]]:
+        """Stage the rows that are to be loaded, and measure all of them on the way."""
+        config, observation = self._config, Observation()
+        measures: dict[str, Column] = {"records_read": F.count("*"), "last_arrival_no": F.max(ARRIVAL_NO)}
+        if config.incremental.enabled and not config.source.deliveries:
+            content = rows.drop(SOURCE_FILE, ARRIVAL_NO, DELIVERY_NO).columns
+            position = F.col(ARRIVAL_NO) - self._notes[NEXT_ARRIVAL_NO]
+            measures |= {"content": checksum(content), "order": checksum(content, position)}
+        if tracker:
             measures["watermark"] = tracker.raised_by(tracker.value)
-            rows = rows.where(tracker.is_new) if incremental.skip_older else rows
-
-    observation = Observation()
-    traced = with_arrival_no(with_run(rows, run_id), first_arrival_no)
-    observed = traced.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    parts = _stage(table, observed, len(backlog))
-    seen = observation.get
-
-    notes = {
-        "next_arrival_no": (seen["last_arrival_no"] or first_arrival_no) + 1,
-        "deliveries": before.get("deliveries", []),
-        "view": config.table_name,
-    }
-    for delivery, part in zip(backlog, parts, strict=True):
-        if delivery.name:
-            notes["deliveries"].append(delivery.name)
-        if incremental.enabled:
-            # The same records as last time are a replay, whose keyless rows must not be inserted again.
-            label = delivery.name or f"{seen['records']} records with checksum {seen['checksum']}"
-            table.merge(part, SourceWins(config.primary_key, ARRIVAL_NO, config.sequence_columns), label, **notes)
+
+        def observed() -> DataFrame:
+            named = (value.alias(name) for name, value in measures.items())
+            return with_run(rows, self._run_id).observe(observation, *named)
+
+        if not (tracker and config.incremental.skip_older):
+            return self._table.stage(observed()), observation.get
+        is_old = tracker.value.isNotNull() & ~tracker.is_new
+        is_undated = tracker.value.isNull() & ~is_malformed(rows.columns)
+        measures |= {"records_skipped": F.count_if(is_old), "records_set_aside": F.count_if(is_undated)}
+        part, undated = self._table.stage_split(observed().where(~is_old), is_undated, self._undated)
+        seen = observation.get
+        if seen["records_set_aside"]:
+            self._undated.append(undated, seen.get("content", str(self._notes[NEXT_DELIVERY_NO])))
+        return part, seen
+
+    def _without_replayed_rows(self, part: Part, seen: dict[str, Any]) -> Part | None:
+        """The same records as last time change nothing. In another order they do, but bring no keyless rows again."""
+        before = self._notes.get("checksums", {})
+        now = {name: seen[name] for name in ("content", "order") if name in seen}
+        self._notes["checksums"] = now
+        if not now or now["content"] != before.get("content"):
+            return part
+        return None if now == before else self._table.stage(part.read().where(~has_null(self._config.primary_key)))
+
+    def _merged(self) -> Part:
+        """The table after all staged deliveries. A table's first delivery is stored whole, repeats included."""
+        config, table, first_no = self._config, self._table, min(self._parts)
+        if not table.exists() and self._notes[NEXT_DELIVERY_NO] == first_no + 1:
+            return self._parts[first_no].without(DELIVERY_NO)
+        known = [table.schema()] if table.exists() else []
+        schema = reduce(widest_schema, known + [part.schema for part in self._parts.values()])
+        changes = union_all(conform(part.read(), schema) for part in self._parts.values())
+        if known:
+            stored = conform(table.read(), schema)
         else:
-            table.replace(part, **notes)
-    if tracker:
-        tracker.store(seen["watermark"])
-    return seen["records"]
-
-
-def _numbered(backlog: Sequence[_Delivery]) -> DataFrame:
-    """The deliveries' rows one after the other, each with its file and its delivery's number."""
-    renamed = {name: f"original_{name}" for name in backlog[0].rows.columns if name.lower() in _ADDED_COLUMNS}
-    return union_all(
-        with_source_file(delivery.rows.withColumnsRenamed(renamed)).withColumn(DELIVERY_NO, F.lit(number))
-        for number, delivery in enumerate(backlog)
-    )
-
-
-def _stage(table: Table, rows: DataFrame, deliveries: int) -> list[Part]:
-    """One part per delivery. A single delivery is spared the sort that a partitioned write takes."""
-    if deliveries == 1:
-        return [table.stage(rows.drop(DELIVERY_NO))]
-    parts = table.stage_each(rows, F.col(DELIVERY_NO), expected=range(deliveries))
-    return [part.without(DELIVERY_NO) for part in parts.values()]
+            is_first = F.col(DELIVERY_NO) == first_no
+            stored, changes = changes.where(is_first), changes.where(~is_first)
+        rule = SourceWins(config.primary_key, ARRIVAL_NO, config.sequence_columns)
+        return table.stage(rule.apply(stored.drop(DELIVERY_NO), changes))

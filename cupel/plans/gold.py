@@ -4,26 +4,33 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cupel.concurrency import map_concurrently
-from cupel.operators.star import StarTable, is_unmatched, sources_of
+from cupel.config import DatasetConfig
+from cupel.functions import quoted
+from cupel.operators.joins import lookup
+from cupel.operators.schemas import union_all
+from cupel.operators.star import StarTable, differences, is_unmatched, sources_of
+from cupel.plans.silver import Basis, keys_delivered_between
 from cupel.sources.jdbc import Database, LoadedTable
 from cupel.sources.literals import literal_table
 from cupel.storage.lakehouse import Lakehouse
+from cupel.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 
 def run_gold(lake: Lakehouse, star: Sequence[StarTable], run_id: str) -> DataFrame:
     """Rebuild the star from the stored Silver tables and return the size of each table."""
-    return build_star(lake, star, lake.require("silver", sources_of(star)), run_id)
+    return build_star(lake, star, lake.require("silver", sources_of(star)), run_id, bases=_bases(lake, star))
 
 
 def build_star(
-    lake: Lakehouse, star: Sequence[StarTable], silver: Mapping[str, DataFrame], run_id: str
+    lake: Lakehouse, star: Sequence[StarTable], silver: Mapping[str, DataFrame], run_id: str, **notes: Any
 ) -> DataFrame:
     """Replace the Gold tables side by side. ``unmatched_rows`` counts facts that lack a parent."""
 
@@ -32,7 +39,7 @@ def build_star(
         rows = table.build(silver).observe(
             observation, F.count("*").alias("row_count"), F.count_if(is_unmatched(table)).alias("unmatched_rows")
         )
-        lake.table("gold", table.name).replace(rows, run_id=run_id)
+        lake.table("gold", table.name).replace(rows, run_id=run_id, **notes)
         counts = observation.get
         logger.info("Run %s built %s: %s", run_id, table.name, counts)
         return table.name, counts["row_count"], counts["unmatched_rows"]
@@ -42,6 +49,40 @@ def build_star(
     return literal_table(lake.spark, {"table_name": "string", "row_count": "bigint", "unmatched_rows": "bigint"}, sizes)
 
 
+def refresh_star(
+    lake: Lakehouse, star: Sequence[StarTable], configs: Sequence[DatasetConfig], run_id: str
+) -> DataFrame:
+    """Bring the stored star up to date with Silver, and return one row for each record that this changes.
+
+    Only the rows that the keys delivered since the last build can affect are derived anew. That includes the facts
+    of a delivered dimension row, which may have gained or lost their parent. A table whose source has changed in any
+    other way is derived whole. Without new deliveries, nothing is written.
+    """
+    silver, bases = lake.require("silver", sources_of(star)), _bases(lake, star)
+    config_of = {config.name: config for config in configs}
+
+    def refresh(table: StarTable) -> DataFrame:
+        stored = lake.table("gold", table.name)
+        old, known = stored.read(), stored.notes().get("bases", {})
+        delivered = {
+            name: keys_delivered_between(lake, config_of[name], known.get(name), bases[name])
+            for name in sources_of([table])
+            if bases[name] is None or bases[name] != known.get(name)
+        }
+        if not delivered:
+            return _listed(table, differences(old.limit(0), old.limit(0), table.grain))
+        new, affected = _derive_affected(table, silver, delivered)
+        if affected is None:
+            stored.replace(new, run_id=run_id, bases=bases)
+        else:
+            kept, old = _having(table, old, affected, "left_anti"), _having(table, old, affected)
+            stored.replace(new.unionByName(kept), run_id=run_id, bases=bases)
+        return _listed(table, differences(old, new, table.grain))
+
+    with lake.rewriting("gold", [table.name for table in star]):
+        return union_all(map_concurrently(lake.spark, refresh, star))
+
+
 def serve_star(lake: Lakehouse, star: Sequence[StarTable], database: Database) -> list[LoadedTable]:
     """Replace the star's tables in a database, all at once. ``database.read`` reads the returned tables back."""
     spark = lake.spark
@@ -49,3 +90,34 @@ def serve_star(lake: Lakehouse, star: Sequence[StarTable], database: Database) -
     loaded = map_concurrently(spark, lambda table: database.load(table.name, gold[table.name], table.grain[0]), star)
     database.publish(spark, loaded)
     return loaded
+
+
+def _bases(lake: Lakehouse, star: Sequence[StarTable]) -> dict[str, Basis | None]:
+    return {name: lake.table("silver", name).notes().get("basis") for name in sources_of(star)}
+
+
+def _derive_affected(
+    table: StarTable, silver: Mapping[str, DataFrame], delivered: Mapping[str, DataFrame | None]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that the delivered keys can affect, and the grain of all such rows, old or new. None stands for all.
+
+    A date dimension is always derived whole, because any remaining row of its source keeps a date alive.
+    """
+    parts = [part for part in (table, *table.dimensions) if part.source in delivered]
+    if any(delivered[part.source] is None or delivered[part.source].columns != list(part.grain) for part in parts):
+        return materialize(table.build(silver)), None
+    rows = silver[table.source]
+    reached = (
+        delivered[part.source] if part is table else _having(table, rows, delivered[part.source]) for part in parts
+    )
+    affected = materialize(union_all(found.select(quoted(table.grain)) for found in reached).distinct())
+    return materialize(table.build({**silver, table.source: _having(table, rows, affected)})), affected
+
+
+def _having(table: StarTable, rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    return lookup(rows, keys, keys.columns, spread_by=table.grain, how=how)
+
+
+def _listed(table: StarTable, changes: DataFrame) -> DataFrame:
+    record_key = F.concat_ws(",", *quoted(table.grain)).alias("record_key")
+    return changes.select(F.lit(table.name).alias("table_name"), record_key, "change", "changed_columns")

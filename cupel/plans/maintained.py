@@ -1,32 +1,27 @@
 """Tables that are kept current delivery by delivery, by a batch job or by a stream.
 
-Each ``apply`` takes one delivery, or a backlog of deliveries that are numbered from 0 in the column ``by``.
-It works out what each of them changes in one pass over the stored rows, and then publishes them one at a
-time. It writes only what they touch, and can be repeated after a crash at any point.
+Each ``apply`` takes one delivery or a whole backlog, and rewrites each table at most once. Only the stored rows that
+the changes touch are shuffled. It can be repeated after a crash at any point.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
-from itertools import batched
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions import any_of, column, constant, desc, hashed_first, quote, quoted
-from cupel.operators.history import Tracking, type2_history
-from cupel.operators.joins import lookup, narrow_to_batch
-from cupel.operators.merge import DELIVERY_NO, AddUp, BestWins, ReplaceGroups
+from cupel.functions import any_of, column, desc, hashed_first, quote, quoted
+from cupel.operators.history import Tracking, extend_history, type2_history
+from cupel.operators.joins import narrow_to_batch
+from cupel.operators.merge import DELIVERY_NO, AddUp, BestWins
 from cupel.operators.schemas import union_all
-from cupel.storage.parts import Part, read_numbered
-from cupel.storage.table import DELIVERIES_PER_PASS, Table
+from cupel.storage.parts import Part
+from cupel.storage.scratch import materialize
+from cupel.storage.table import Table
 
-# Staged deliveries by their numbers, in order.
-Backlog = Mapping[int, Part]
-
-# The number of the empty delivery that stands for no rows at all.
-_NO_DELIVERY = -1
+_ACCEPTED = -1
 
 
 @dataclass(frozen=True)
@@ -38,22 +33,18 @@ class CurrentRows:
     rule: BestWins
     is_rejected: Column
 
-    def apply(self, changes: DataFrame, label: str, by: str | None = None) -> None:
-        """Merge changes. A delivery's rejected rows replace any that it left under the same ``label`` before."""
-        is_first_load = not self.table.exists()
-        for table in (self.table, self.rejects):
-            table.create(changes.schema)
-        # Each delivery becomes two pieces: an even one for its rejected rows, and an odd one for the others.
-        delivery_no = column(by).cast("bigint") if by else F.lit(0)
-        piece_no = 2 * delivery_no + F.when(self.is_rejected, 0).otherwise(1)
-        for piece, part in self.table.stage_each(changes, piece_no).items():
-            number, is_accepted = divmod(piece, 2)
-            if is_accepted:
-                self.table.merge(part, self.rule)
-            else:
-                self.rejects.append(self.rejects.take_over(part), f"{label}/{number}")
-        if is_first_load:
-            self.table.compact_if_due()
+    def apply(self, changes: DataFrame, label: str, by: str | None = None, **notes: object) -> None:
+        """Merge changes, whose deliveries may be numbered from 0 in the column ``by``.
+
+        A delivery's rejected rows replace any that it left under the same ``label`` before.
+        """
+        self.rejects.create(changes.schema)
+        piece_no = F.when(self.is_rejected, column(by) if by else 0).otherwise(_ACCEPTED)
+        pieces = self.table.stage_each(changes, piece_no, expected=[_ACCEPTED])
+        accepted = pieces.pop(_ACCEPTED)
+        for number, part in pieces.items():
+            self.rejects.append(self.rejects.take_over(part), f"{label}/{number}")
+        self.table.merge(accepted.read(), self.rule, **notes)
 
 
 @dataclass(frozen=True)
@@ -68,37 +59,23 @@ class History:
     log: Table
     tracking: Tracking
 
-    def apply(self, changes: DataFrame, label: str, by: str | None = None) -> None:
-        """Work out the versions of each delivery's keys again. All other keys keep theirs."""
-        rule = ReplaceGroups(self.tracking.keys, spread_by=["valid_from"])
-        for backlog in _stage_backlogs(self.log, self.tracking.usable(changes, keep=[by] if by else []), by):
-            histories = self.versions.stage_each(self._histories(backlog), F.col(DELIVERY_NO), expected=backlog)
-            for number, part in backlog.items():
-                self.log.append(part.only(self.tracking.columns), f"{label}/{number}")
-                self.versions.merge(histories[number].without(DELIVERY_NO), rule)
-
-    def _histories(self, backlog: Backlog) -> DataFrame:
-        """For each delivery, the versions that its keys have once it has arrived."""
-        keys, known = self.tracking.keys, read_numbered(backlog)
-        if self.log.exists() or len(backlog) > 1:
-            touched = known.groupBy(quoted(keys)).agg(F.collect_set(DELIVERY_NO).alias("_touched_by"))
-            if self.log.exists():
-                known = known.unionByName(self.log.read(), allowMissingColumns=True)
-            known = (
-                lookup(known, touched, keys, spread_by=self.tracking.sequence, how="inner")
-                .withColumnRenamed(DELIVERY_NO, "_came_with")
-                .withColumn(DELIVERY_NO, F.explode("_touched_by"))
-                .where(f"_came_with IS NULL OR _came_with <= {DELIVERY_NO}")
-            )
-        return type2_history(known, replace(self.tracking, keys=[*keys, DELIVERY_NO]))
+    def apply(self, changes: DataFrame, label: str) -> None:
+        """Work out each key's versions again from its earliest new change on. All others stay as they are."""
+        part = self.log.stage(self.tracking.usable(changes))
+        self.log.append(part, label)
+        if self.versions.exists():
+            self.versions.replace(extend_history(self.versions.read(), self.log.read(), part.read(), self.tracking))
+        else:
+            self.versions.replace(type2_history(self.log.read(), self.tracking))
 
 
 @dataclass(frozen=True)
 class Totals:
     """Sums per ``group`` over the current row of each key, which is its greatest by ``newest_by``.
 
-    ``measures`` maps each summed column to the type of its total. When a key's row changes, what its
-    old row contributed is taken back. A group that has lost all its rows stays, with zeros.
+    ``measures`` maps each summed column to the type of its total. When a key's row changes, what its old row
+    contributed is taken back. A group that has lost all its rows stays, with zeros. With a ``partition`` that follows
+    from the group, only the partitions whose totals change are rewritten.
     """
 
     totals: Table
@@ -107,60 +84,53 @@ class Totals:
     newest_by: Sequence[str]
     group: str
     measures: Mapping[str, str]
+    partition: Column | None = None
 
     def apply(self, changes: DataFrame, by: str | None = None) -> DataFrame:
-        """Merge changes and return the new totals of the groups whose totals changed, after each delivery."""
+        """Merge changes and return the new totals of the groups whose totals changed, after each delivery ``by``."""
         self._add_noted_differences()
-        before = [self.totals.read_unmerged().withColumn(DELIVERY_NO, F.lit(None))] if self.totals.exists() else []
-        steps = union_all([*map(read_numbered, self.merge(changes, by)), *before])
+        before = [self.totals.read().withColumn(DELIVERY_NO, F.lit(None))] if self.totals.exists() else []
+        steps = union_all([self.merge(changes, by).read(), *before])
         so_far = Window.partitionBy(quote(self.group)).orderBy(F.asc_nulls_first(DELIVERY_NO))
         totals = {name: F.sum(quote(name)).over(so_far).cast(kind) for name, kind in self.measures.items()}
         changed = steps.withColumns(totals).where(F.isnotnull(DELIVERY_NO))
         delivery = [F.col(DELIVERY_NO).alias(by)] if by else []
         return changed.select(*delivery, *quoted([self.group, *self.measures]))
 
-    def merge(self, changes: DataFrame, by: str | None = None) -> list[Backlog]:
-        """Merge changes and return where the differences are stored that they made to the totals."""
+    def merge(self, changes: DataFrame, by: str | None = None) -> Part:
+        """Merge changes and return the differences that each of their deliveries made to the totals."""
         self._add_noted_differences()
         self.current.create(changes.schema)
-        return [self._merge_backlog(backlog) for backlog in _stage_backlogs(self.current, changes, by)]
+        incoming = materialize(changes)
+        numbered = incoming.withColumn(DELIVERY_NO, column(by) if by else F.lit(0))
+        differences = self.totals.stage(self._differences(numbered))
+        # The merge names the differences that it causes. After a crash, whoever comes next adds them.
+        noted = differences.without(DELIVERY_NO).to_record()
+        self.current.merge(incoming, BestWins(self.keys, desc(*self._row_columns)), differences=noted)
+        self._add_noted_differences()
+        return differences
 
     @property
     def _row_columns(self) -> list[str]:
         return [*self.newest_by, self.group, *self.measures]
 
-    def _merge_backlog(self, backlog: Backlog) -> Backlog:
-        staged = self.totals.stage_each(self._differences(backlog), F.col(DELIVERY_NO), expected=backlog)
-        differences = {number: part.without(DELIVERY_NO) for number, part in staged.items()}
-        rule = BestWins(self.keys, desc(*self._row_columns))
-        for number, part in backlog.items():
-            # The merge names the differences that it causes. After a crash, whoever comes next adds them.
-            self.current.merge(part, rule, differences=differences[number].to_record())
-            self._add_noted_differences()
-        return differences
-
-    def _differences(self, backlog: Backlog) -> DataFrame:
+    def _differences(self, incoming: DataFrame) -> DataFrame:
         """Per delivery and group that it changes, the difference in each measure."""
         sums = (F.sum(F.col("_sign") * column(name)).cast(kind).alias(name) for name, kind in self.measures.items())
-        groups = self._signed_rows(backlog).groupBy(quote(self.group), DELIVERY_NO).agg(*sums)
+        groups = self._signed_rows(incoming).groupBy(quote(self.group), DELIVERY_NO).agg(*sums)
         return groups.where(any_of(column(name) != 0 for name in self.measures))
 
-    def _signed_rows(self, backlog: Backlog) -> DataFrame:
+    def _signed_rows(self, incoming: DataFrame) -> DataFrame:
         """Per delivery, the rows that become current, with ``_sign`` 1, and the rows that they displace, with -1."""
-        incoming = read_numbered(backlog)
-        stored = narrow_to_batch(self.current.read_unmerged(), incoming, self.keys)
-        row, delivery_no = F.struct(quoted(self._row_columns)), F.col(DELIVERY_NO)
-        # A key's best stored row, followed by its best row in each delivery.
-        best_rows = [F.max(F.when(delivery_no.eqNullSafe(number), row)) for number in (None, *backlog)]
+        stored = narrow_to_batch(self.current.read(), incoming, self.keys)
+        # A key has its stored row and one row per delivery here, however often it changed.
+        deliveries = Window.partitionBy(quoted(self.keys)).orderBy(F.asc_nulls_first(DELIVERY_NO))
         return (
             incoming.unionByName(stored, allowMissingColumns=True)
-            .groupBy(hashed_first(self.keys))
-            .agg(F.array(*best_rows).alias("_best"))
-            .select("_best", F.posexplode(F.slice("_best", 2, len(backlog))).alias("_index", "_new"))
-            .where("_new IS NOT NULL")
-            .withColumn("_old", F.expr("array_max(slice(_best, 1, _index + 1))"))
-            .where("_old IS NULL OR _new > _old")
-            .withColumn(DELIVERY_NO, F.get(constant(list(backlog), "array<int>"), "_index"))
+            .groupBy(*hashed_first(self.keys), DELIVERY_NO)
+            .agg(F.max(F.struct(quoted(self._row_columns))).alias("_new"))
+            .withColumn("_old", F.max("_new").over(deliveries.rowsBetween(Window.unboundedPreceding, -1)))
+            .where(f"{DELIVERY_NO} IS NOT NULL AND (_old IS NULL OR _new > _old)")
             .selectExpr(DELIVERY_NO, "stack(2, 1, _new, -1, _old) AS (_sign, _row)")
             .where("_row IS NOT NULL")
             .select(DELIVERY_NO, "_sign", "_row.*")
@@ -168,11 +138,4 @@ class Totals:
 
     def _add_noted_differences(self) -> None:
         if noted := self.current.notes().get("differences"):
-            self.totals.merge(self.totals.part(noted), AddUp([self.group]), label=noted["folder"])
-
-
-def _stage_backlogs(table: Table, changes: DataFrame, by: str | None) -> Iterator[Backlog]:
-    """Stage all deliveries, and hand them out in order, as many at a time as one pass takes."""
-    parts = table.stage_each(changes, column(by)) if by else {0: table.stage(changes)}
-    parts = parts or {_NO_DELIVERY: table.stage(changes.limit(0))}
-    return map(dict, batched(parts.items(), DELIVERIES_PER_PASS))
+            self.totals.merge(self.totals.part(noted).read(), AddUp([self.group]), noted["folder"], self.partition)

@@ -12,8 +12,15 @@ from pyspark.sql import functions as F
 from cupel.config import Source, load_configs
 from cupel.errors import MissingDataError
 from cupel.operators.inference import draft_configs
-from cupel.operators.profiling import as_cells
-from cupel.sources.files import read_source
+from cupel.operators.lineage import ARRIVAL_NO, RAW_LINE, SOURCE_FILE
+from cupel.operators.profiling import as_cells, preview
+from cupel.sources.files import in_arrival_order, read_records, read_source
+
+
+def preview_source(spark: SparkSession, source: Source) -> DataFrame:
+    """The first records of a source, in the order in which a load would take them."""
+    records = in_arrival_order(read_records(spark, source), [source]).drop(SOURCE_FILE, RAW_LINE)
+    return preview({"source": records}, ARRIVAL_NO).drop(ARRIVAL_NO)
 
 
 def draft_source_config(

@@ -27,5 +27,5 @@ def partition_by_month(lake: Lakehouse, config: DatasetConfig, months: Sequence[
     table, rows = monthly_table(lake, config), lake.require("silver", [config.name])[config.name]
     if dict(rows.dtypes).get(table.time_column) != "timestamp":
         raise ConfigError(f"Dataset '{config.name}' must cast its partition column '{table.time_column}' to timestamp")
-    table.replace_months(rows.where(table.month.isin(*months)) if months else rows)
+    table.replace(rows, months)
     return table

@@ -17,6 +17,7 @@ from cupel.errors import ConfigError, CupelError, RetriesExhaustedError
 from cupel.plans.bronze import run_bronze
 from cupel.plans.gold import run_gold
 from cupel.plans.silver import run_silver
+from cupel.shop.demo_data import DemoSpec, write_demo_sources
 from cupel.shop.model import SHOP_CONFIG, SHOP_STAR
 from cupel.storage.lakehouse import Lakehouse
 from cupel.storage.run_log import FAILED, MAX_RETRIES, STAGES, SUCCESS, Attempt, RunLog, new_run_id
@@ -45,6 +46,7 @@ def run(
     mode: str = "demo",
     config: ConfigInput | None = None,
     source_dir: str | None = None,
+    generate: DemoSpec | None = None,
     datasets: Sequence[str] | None = None,
     run_id: str | None = None,
     retries: int = MAX_RETRIES,
@@ -55,13 +57,17 @@ def run(
     Demo mode knows the web shop's datasets and star schema. User mode needs a ``config`` and ends
     at Silver. A stage that fails for any reason but its config or a missing input is tried again up to
     ``retries`` times; its failure then stops the run. Running all stages again under the same ``run_id``
-    skips those that the log shows as finished.
+    skips those that the log shows as finished. With ``generate``, a first task replaces the demo's
+    sources in ``source_dir``; it is logged and retried like a stage.
     """
     check_choice("stage", stage, (*STAGES, ALL_STAGES))
     check_choice("mode", mode, MODES)
     run_id = run_id or new_run_id()
     stages = [stage] if stage != ALL_STAGES else [name for name in STAGES if mode == "demo" or name != "gold"]
+    stages = ["generate", *stages] if generate else stages
     try:
+        if generate and (mode != "demo" or not source_dir):
+            raise ConfigError("Generating sources needs demo mode and a source folder")
         configs = _configs(stage, mode, config, source_dir, datasets)
     except ConfigError:
         with lake.runs.attempt(run_id, stages[0], datasets or ()):
@@ -69,6 +75,7 @@ def run(
 
     names = [dataset.name for dataset in configs]
     work = {
+        "generate": lambda: write_demo_sources(lake.spark, generate, source_dir, replace_earlier=True),
         "bronze": lambda: run_bronze(lake, configs, run_id),
         "silver": lambda: run_silver(lake, configs, run_id),
         "gold": lambda: run_gold(lake, SHOP_STAR, run_id),

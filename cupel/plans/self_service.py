@@ -16,8 +16,9 @@ from cupel.functions import any_of, desc
 from cupel.operators.cleaning import clean
 from cupel.operators.dedupe import first_per_key
 from cupel.operators.joins import lookup
-from cupel.operators.lineage import SOURCE_FILE, with_run
-from cupel.operators.validation import FAILED_RULE, QUALITY_COUNTS, evaluate, quality_counts
+from cupel.operators.lineage import FAILED_RULE, SOURCE_FILE, with_run
+from cupel.operators.skew import measured
+from cupel.operators.validation import QUALITY_COUNTS, evaluate, quality_counts
 from cupel.plans.silver import stage_outcome
 from cupel.sources.uploads import cell, split_records, with_format
 from cupel.storage.lakehouse import Lakehouse
@@ -27,6 +28,9 @@ from cupel.storage.table import Table
 
 _RECORD_ID = ("file_id", "record_no")
 
+# A refresh rewrites only the buckets of its datasets. Changing this number needs new tables.
+DATASET_BUCKETS = 16
+
 
 def refresh_from_uploads(lake: Lakehouse, uploads: DataFrame, config: DatasetConfig, run_id: str) -> DataFrame:
     """Load and validate each dataset's newest CSV or JSON upload by one shared ``config``.
@@ -46,7 +50,8 @@ def refresh_from_uploads(lake: Lakehouse, uploads: DataFrame, config: DatasetCon
 def _load(lake: Lakehouse, uploads: DataFrame, config: DatasetConfig, run_id: str) -> tuple[DataFrame, DataFrame]:
     """Store the records of the newest files, and note for each file whether it has the configured columns."""
     supported = with_format(uploads).where("file_format IS NOT NULL")
-    newest = first_per_key(supported, ["dataset_name"], desc("uploaded_at", "file_id"))
+    newest_ids = first_per_key(supported.drop("file_text"), ["dataset_name"], desc("uploaded_at", "file_id"))
+    newest = supported.join(measured(newest_ids.select("file_id")), "file_id", "left_semi")
     parsed = split_records(newest.withColumnRenamed("file_name", SOURCE_FILE), keep_empty_files=True)
     bronze, empty_files = lake.table("bronze", config.name), lake.table("metadata", f"{config.name}_empty_files")
     records, empty = bronze.stage_split(with_run(parsed, run_id), F.isnull("record_no"), empty_files)
@@ -82,7 +87,10 @@ def _validate(
 
 def _replace_datasets(table: Table, fresh: Part, datasets: DataFrame, run_id: str) -> None:
     """Publish ``fresh`` as all rows of ``datasets``. The rows of other datasets stay."""
-    pieces: list[DataFrame | Part] = [fresh]
-    if table.exists():
-        pieces.append(lookup(table.read(), datasets, ["dataset_name"], spread_by=_RECORD_ID, how="left_anti"))
-    table.replace(*pieces, run_id=run_id)
+
+    def refreshed(stored: DataFrame) -> DataFrame:
+        others = lookup(stored, datasets, ["dataset_name"], spread_by=_RECORD_ID, how="left_anti")
+        return fresh.read().unionByName(others, allowMissingColumns=True)
+
+    table.create(fresh.schema)
+    table.rewrite_partitions(F.pmod(F.hash("dataset_name"), DATASET_BUCKETS), datasets, refreshed, run_id=run_id)

@@ -6,6 +6,7 @@ import hashlib
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -15,14 +16,16 @@ from cupel.config import DatasetConfig
 from cupel.functions import quoted
 from cupel.operators.cleaning import clean
 from cupel.operators.joins import lookup
-from cupel.operators.lineage import ARRIVAL_NO, INGESTED_AT, RUN_ID, VALIDATED_AT
-from cupel.operators.merge import ReplaceGroups, merge
+from cupel.operators.lineage import ARRIVAL_NO, FAILED_RULE, INGESTED_AT, RAW_LINE, RUN_ID, VALIDATED_AT
+from cupel.operators.merge import DELIVERY_NO, ReplaceGroups, merge
 from cupel.operators.skew import measured
-from cupel.operators.validation import FAILED_RULE, IS_INVALID, QUALITY_COUNTS, evaluate, quality_counts
+from cupel.operators.validation import IS_INVALID, QUALITY_COUNTS, evaluate, quality_counts
+from cupel.plans.bronze import NEXT_DELIVERY_NO, OTHER_CHANGE
 from cupel.sources.literals import literal_table
 from cupel.storage.lakehouse import Lakehouse
 from cupel.storage.parts import Part
 from cupel.storage.scratch import materialize
+from cupel.storage.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -30,6 +33,8 @@ logger = logging.getLogger(__name__)
 _SAME_ROW = ReplaceGroups([ARRIVAL_NO], spread_by=[ARRIVAL_NO], never_null=INGESTED_AT)
 
 Counts = dict[str, int]
+# What a Silver table was built from: Bronze's folders, its number of deliveries, and a digest of all else that matters.
+Basis = dict[str, Any]
 
 
 def run_silver(lake: Lakehouse, configs: Sequence[DatasetConfig], run_id: str) -> DataFrame:
@@ -45,7 +50,7 @@ def run_silver(lake: Lakehouse, configs: Sequence[DatasetConfig], run_id: str) -
     )
 
 
-def refine(lake: Lakehouse, config: DatasetConfig, raw: DataFrame, run_id: str, **notes: str) -> Counts:
+def refine(lake: Lakehouse, config: DatasetConfig, raw: DataFrame, run_id: str, **notes: Any) -> Counts:
     """Replace a dataset's Silver and quarantine tables from its raw rows, and return the quality counts.
 
     Both tables and all counts come from a single evaluation of the rows.
@@ -54,22 +59,24 @@ def refine(lake: Lakehouse, config: DatasetConfig, raw: DataFrame, run_id: str,
     evaluated = evaluate(clean(raw, config), config).observe(observation, *quality_counts())
     valid, rejected = stage_outcome(lake, config.name, evaluated, run_id)
     counts = observation.get
+    lake.quarantine_history(config.name).append(rejected, run_id)
     for zone, part in (("quarantine", rejected), ("silver", valid)):
         lake.table(zone, config.name).replace(part, run_id=run_id, quality=counts, **notes)
     logger.info("Run %s refined %s: %s", run_id, config.name, counts)
     return counts
 
 
-def revalidate(lake: Lakehouse, config: DatasetConfig, delivered: DataFrame, run_id: str, **notes: str) -> Counts:
-    """Reach the rows and counts of :func:`refine` by judging only the keys of the ``delivered`` rows again.
+def revalidate(lake: Lakehouse, config: DatasetConfig, keys: DataFrame, run_id: str, **notes: Any) -> Counts:
+    """Reach the rows and counts of :func:`refine` by judging only the rows with these distinct ``keys`` again.
 
-    All other rows are neither shuffled nor rewritten, and go on naming the run that judged them.
+    All other rows are carried over without a shuffle, and go on naming the run that judged them.
     """
-    outcomes = materialize(_stamped(evaluate(_touched_rows(lake, config, delivered), config), run_id))
+    outcomes = materialize(_stamped(evaluate(_touched_rows(lake, config, keys), config), run_id))
     labels = [ARRIVAL_NO, INGESTED_AT, FAILED_RULE]
     all_labels = merge(read_outcomes(lake, config.name).select(labels), outcomes.select(labels), _SAME_ROW)
     counts = all_labels.agg(*quality_counts()).first().asDict()
 
+    lake.quarantine_history(config.name).append(outcomes.where(IS_INVALID), run_id)
     for zone, belongs in (("quarantine", F.expr(IS_INVALID)), ("silver", ~F.expr(IS_INVALID))):
         table = lake.table(zone, config.name)
         staying = outcomes.where(belongs).select(quoted(table.schema().names))
@@ -83,7 +90,7 @@ def stage_outcome(lake: Lakehouse, name: str, evaluated: DataFrame, run_id: str)
     """Write evaluated rows for Silver and for quarantine, without publishing either."""
     silver, quarantine = lake.table("silver", name), lake.table("quarantine", name)
     valid, rejected = silver.stage_split(_stamped(evaluated, run_id), F.expr(IS_INVALID), quarantine)
-    return valid.only(evaluated.columns).without(FAILED_RULE), rejected
+    return valid.only(evaluated.columns).without(FAILED_RULE, RAW_LINE), rejected
 
 
 def read_outcomes(lake: Lakehouse, name: str) -> DataFrame:
@@ -93,37 +100,51 @@ def read_outcomes(lake: Lakehouse, name: str) -> DataFrame:
     return valid.unionByName(rejected, allowMissingColumns=True)
 
 
+def keys_delivered_between(
+    lake: Lakehouse, config: DatasetConfig, earlier: Basis | None, later: Basis | None
+) -> DataFrame | None:
+    """The distinct cleaned keys that deliveries have brought between two states, or None if more than that differs."""
+    if not (earlier and later and config.incremental.enabled) or config.dedupes_values:
+        return None
+    deliveries = lake.deliveries(config.name)
+    if earlier["setting"] != later["setting"] or not deliveries.exists():
+        return None
+    delivered = deliveries.read().where(F.col(DELIVERY_NO).between(earlier["deliveries"], later["deliveries"] - 1))
+    return materialize(clean(delivered, config).select(quoted(config.primary_key)).distinct())
+
+
 def _bring_up_to_date(lake: Lakehouse, config: DatasetConfig, run_id: str) -> Counts:
     """Do the least work that makes a dataset's two tables follow from its Bronze table and its config.
 
     Both note what they were built from, so an attempt after a failure costs only the datasets that failed.
     """
     bronze, built = lake.table("bronze", config.name), lake.table("silver", config.name).notes()
-    basis = {"bronze_version": bronze.version_id(), "rules": _digest_of_rules(config)}
-    if built.get("rules") == basis["rules"] and built == lake.table("quarantine", config.name).notes():
-        if (built["run_id"], built["bronze_version"]) == (run_id, basis["bronze_version"]):
+    basis = _basis(bronze, config)
+    if "basis" in built and built == lake.table("quarantine", config.name).notes():
+        if (built["run_id"], built["basis"]) == (run_id, basis):
             return built["quality"]
         if config.incremental.revalidate == "touched":
-            delivered = bronze.delivered_since(built["bronze_version"])
-            if delivered is not None:
-                return revalidate(lake, config, delivered, run_id, **basis)
-    return refine(lake, config, bronze.read(), run_id, **basis)
-
-
-def _digest_of_rules(config: DatasetConfig) -> str:
-    return hashlib.sha256(repr({**asdict(config), "source": None}).encode()).hexdigest()
-
-
-def _touched_rows(lake: Lakehouse, config: DatasetConfig, delivered: DataFrame) -> DataFrame:
-    """The cleaned Bronze rows that have the key of a delivered row. Null equals null."""
-
-    def keyed(raw: DataFrame) -> DataFrame:
-        return clean(raw, config).withColumn("_key", F.struct(quoted(config.primary_key)))
-
-    bronze, keys = lake.table("bronze", config.name), keyed(delivered).select("_key").distinct()
-    rows, unmerged = keyed(bronze.read()), keyed(bronze.read_unmerged())
-    touched = lookup(rows, keys, ["_key"], spread_by=[ARRIVAL_NO], how="left_semi", drawn_from=unmerged)
-    return measured(touched.drop("_key"))
+            keys = keys_delivered_between(lake, config, built["basis"], basis)
+            if keys is not None:
+                return revalidate(lake, config, keys, run_id, basis=basis)
+    return refine(lake, config, bronze.read(), run_id, basis=basis)
+
+
+def _basis(bronze: Table, config: DatasetConfig) -> Basis:
+    notes = bronze.notes()
+    setting = repr([{**asdict(config), "source": None}, bronze.schema().simpleString(), notes.get(OTHER_CHANGE)])
+    return {
+        "setting": hashlib.sha256(setting.encode()).hexdigest(),
+        "deliveries": notes.get(NEXT_DELIVERY_NO, 0),
+        "folders": bronze.folders(),
+    }
+
+
+def _touched_rows(lake: Lakehouse, config: DatasetConfig, keys: DataFrame) -> DataFrame:
+    """The cleaned Bronze rows that have one of the keys. Null equals null."""
+    key = F.struct(quoted(config.primary_key)).alias("_key")
+    rows = clean(lake.table("bronze", config.name).read(), config).select("*", key)
+    return measured(lookup(rows, keys.select(key), ["_key"], spread_by=[ARRIVAL_NO], how="left_semi").drop("_key"))
 
 
 def _stamped(evaluated: DataFrame, run_id: str) -> DataFrame:

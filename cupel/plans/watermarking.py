@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampType
 
 from cupel.config import DatasetConfig
-from cupel.functions import column, parse_type, tolerant_cast
+from cupel.functions import column, parse_type
+from cupel.operators.cleaning import configured_cast
 from cupel.storage.table import Table
 from cupel.storage.watermarks import Watermark, Watermarks
 
@@ -20,8 +21,8 @@ class WatermarkTracker:
     The incremental column is compared as ``value``, in its configured type. Text without a cast is read as a time.
     """
 
-    def __init__(self, store: Watermarks, config: DatasetConfig, schema: StructType) -> None:
-        self._store, self._dataset, self._column = store, config.name, config.incremental.column
+    def __init__(self, stored: Watermark | None, config: DatasetConfig, schema: StructType) -> None:
+        self._column = config.incremental.column
         config.check_columns(schema.names, [self._column])
         source_type = schema[self._column].dataType
         if self._column in config.type_casts:
@@ -30,11 +31,10 @@ class WatermarkTracker:
             self._type = TimestampType() if isinstance(source_type, StringType) else source_type
 
         # A watermark means nothing once the config has moved to another column or type.
-        stored = store.get(config.name)
         applies = stored is not None and (stored.column, stored.type) == (self._column, self._type.simpleString())
         self._stored_text = stored.value if applies else None
         self._stored = F.lit(self._stored_text).cast(self._type)
-        self.value = tolerant_cast(self._column, source_type, self._type)
+        self.value = configured_cast(config, self._column, source_type, self._type)
 
     @property
     def is_new(self) -> Column:
@@ -49,31 +49,30 @@ class WatermarkTracker:
         raised = F.greatest(F.max(value), self._stored)
         return F.date_format(raised, _EXACT_INSTANT) if self._type == TimestampType() else raised.cast("string")
 
-    def store(self, text: str | None) -> None:
-        """Store the result of :meth:`raised_by`. Call this only once the delivery's rows are stored."""
-        if text not in (None, self._stored_text):
-            self._store.store(self._dataset, Watermark(self._column, self._type.simpleString(), text))
-
-    def catch_up(self, loaded: DataFrame) -> None:
-        """Raise the watermark over rows that were loaded without it."""
-        self.store(loaded.agg(self.raised_by(self.value)).first()[0])
+    def watermark(self, text: str | None) -> Watermark | None:
+        """The watermark that a result of :meth:`raised_by` stands for."""
+        return None if text is None else Watermark(self._column, self._type.simpleString(), text)
 
     def changed_rows(self, delivery: DataFrame) -> DataFrame:
         """The rows at or after the watermark, with the incremental column typed and the ``watermark_used``."""
         return delivery.where(self.is_new).withColumns({self._column: self.value, "watermark_used": self._stored})
 
 
+def catch_up(watermarks: Watermarks, config: DatasetConfig, loaded: DataFrame) -> None:
+    """Raise the watermark over rows that were loaded without it."""
+    tracker = WatermarkTracker(watermarks.get(config.name), config, loaded.schema)
+    watermarks.store(config.name, tracker.watermark(loaded.agg(tracker.raised_by(tracker.value)).first()[0]))
+
+
 def append_changed_rows(
     table: Table, watermarks: Watermarks, config: DatasetConfig, delivery: DataFrame, label: str
 ) -> None:
     """Append the delivery's rows at or after the watermark, then raise the watermark."""
-    tracker = WatermarkTracker(watermarks, config, delivery.schema)
     if label in table.labels():
         # A replay must not be filtered by the watermark that it raised itself. It only repeats the last step.
-        stored = table.read()
-        WatermarkTracker(watermarks, config, stored.schema).catch_up(stored)
+        catch_up(watermarks, config, table.read())
         return
-    observation = Observation()
+    tracker, observation = WatermarkTracker(watermarks.get(config.name), config, delivery.schema), Observation()
     raised = tracker.raised_by(column(config.incremental.column)).alias("watermark")
     table.append(tracker.changed_rows(delivery).observe(observation, raised), label)
-    tracker.store(observation.get["watermark"])
+    watermarks.store(config.name, tracker.watermark(observation.get["watermark"]))

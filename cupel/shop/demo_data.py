@@ -23,6 +23,7 @@ from cupel.functions.calendar import SECONDS_PER_DAY
 from cupel.shop.model import DATASETS, SHOP_CONFIG, SOURCE_COLUMNS
 from cupel.shop.tables import text_schema
 from cupel.sources.files import WRITERS, check_unused, read_source
+from cupel.storage.location import Location, unique_name
 
 # The shop's categories, order statuses and payment methods.
 CATEGORIES = ("Electronics", "Home", "Books", "Clothing", "Sports")
@@ -90,10 +91,20 @@ def demo_tables(spark: SparkSession, spec: DemoSpec) -> dict[str, DataFrame]:
     return {name: rows.select(*SOURCE_COLUMNS[name]) for name, rows in tables.items()}
 
 
-def write_demo_sources(spark: SparkSession, spec: DemoSpec, output_dir: str) -> DataFrame:
-    """Write the source files that a demo run expects in ``output_dir``, and summarise what was written."""
+def write_demo_sources(
+    spark: SparkSession, spec: DemoSpec, output_dir: str, replace_earlier: bool = False
+) -> DataFrame:
+    """Write the source files that a demo run expects in ``output_dir``, and summarise what was written.
+
+    Sources that lie there already are refused or, with ``replace_earlier``, moved to the subfolder ``_replaced``.
+    They might be somebody's real files, so they are never deleted. The folder's other files are left alone.
+    """
     tables = demo_tables(spark, spec)
     sources = {name: config.source for name, config in load_configs(SHOP_CONFIG, output_dir).items()}
+    if replace_earlier:
+        attic = Location(spark, output_dir) / "_replaced" / unique_name()
+        for earlier in filter(Location.exists, (Location(spark, source.path) for source in sources.values())):
+            earlier.move_to(attic / earlier.name)
     check_unused(spark, (source.path for source in sources.values()))
     map_concurrently(spark, lambda name: WRITERS[sources[name].format](tables[name], sources[name].path), DATASETS)
     return _summarise(spark, sources)

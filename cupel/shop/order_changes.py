@@ -20,9 +20,13 @@ _FIGURE_TYPES = {"order_count": "bigint", "revenue": MONEY_TOTAL, "cancelled_rev
 
 
 class RevenueLedger(Totals):
-    """Stored ``figures`` per ``order_date`` or ``order_month``, over each order's newest sound row."""
+    """Stored ``figures`` per ``order_date`` or ``order_month``, over each order's newest sound row.
+
+    Each month has a folder of its own, which is rewritten only if its figures change.
+    """
 
     def __init__(self, lake: Lakehouse, period: str, figures: Sequence[str] = tuple(_FIGURE_TYPES)) -> None:
+        first_day = F.col(period).try_cast("date")
         super().__init__(
             totals=lake.table("gold", f"revenue_by_{period}"),
             current=lake.table("silver", f"orders_by_{period}"),
@@ -30,6 +34,7 @@ class RevenueLedger(Totals):
             newest_by=["updated_at", *ARRIVAL],
             group=period,
             measures={name: _FIGURE_TYPES[name] for name in figures},
+            partition=F.zeroifnull(F.year(first_day) * 100 + F.month(first_day)),
         )
 
     def entries(self, raw_changes: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from cupel.config import load_configs
 from cupel.errors import MissingDataError
 from cupel.operators.cleaning import clean
-from cupel.operators.lineage import ARRIVAL_NO
+from cupel.operators.lineage import ARRIVAL_NO, FAILED_RULE
 from cupel.operators.merge import DELIVERY_NO
 from cupel.operators.star import StarTable, sources_of
-from cupel.operators.validation import FAILED_RULE, evaluate, valid_rows
+from cupel.operators.validation import evaluate, valid_rows
 from cupel.plans.gold import build_star
 from cupel.plans.silver import read_outcomes
 from cupel.shop.model import SHOP_CONFIG, SOURCE_COLUMNS
@@ -131,7 +131,7 @@ class StoredShop(Shop):
         return _as_extract(read_outcomes(self._lake, dataset), dataset, FAILED_RULE)
 
     def changes(self, dataset: str) -> DataFrame:
-        delivered = self._lake.table("bronze", dataset).read_deliveries()
+        delivered = self._lake.deliveries(dataset).read()
         return _as_extract(delivered, dataset, f"{DELIVERY_NO} AS batch_no")
 
     def first_batch(self, dataset: str) -> DataFrame:

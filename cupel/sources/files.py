@@ -3,21 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from typing import Any
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.config import Source
 from cupel.errors import ConfigError, MissingDataError
 from cupel.functions import quoted
+from cupel.operators.lineage import ARRIVAL_NO, RAW_LINE, RESERVED_COLUMNS, SOURCE_FILE
+from cupel.operators.schemas import union_all
+from cupel.sources.csv_files import CSV_DIALECT, csv_scan
+from cupel.sources.json_files import json_scans
+from cupel.sources.literals import literal_table
+from cupel.sources.scans import BLOCK_START, BROKEN_TEXT, FILE, Scan, listing_options
 from cupel.storage.location import Location
 
-# RFC 4180: a header, and quotes that are escaped by doubling rather than by a backslash.
-_CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
-
 # A JSON array can be neither written nor read in pieces, so each file stays small.
 ROWS_PER_JSON_ARRAY = 50_000
+BYTES_PER_JSON_ARRAY = 32 * 1024 * 1024
+
+# The low 33 bits of monotonically_increasing_id count the rows of a task.
+_ROWS_PER_TASK = 2**33
 
 
 def check_exists(spark: SparkSession, source: Source) -> None:
@@ -33,44 +40,62 @@ def check_unused(spark: SparkSession, paths: Iterable[str]) -> None:
 
 
 def read_source(spark: SparkSession, source: Source) -> DataFrame:
-    """Read a source's files.
+    """A source's own columns. A broken record gives a row with what could be read of it.
+
+    Without a declared schema or ``infer_schema``, CSV and JSON values stay text, so that nothing is lost before
+    validation. Empty CSV fields are null. The columns are those that any of the files has.
+    """
+    return _read_located(spark, source).drop(BROKEN_TEXT, FILE, BLOCK_START)
+
+
+def read_records(spark: SparkSession, source: Source) -> DataFrame:
+    """The rows of :func:`read_source` as :func:`as_records` leaves them."""
+    return as_records(_read_located(spark, source))
 
-    Without a declared schema or ``infer_schema``, CSV and JSON values stay text, so that nothing is lost
-    before validation. Empty CSV fields are null. A CSV file whose header differs from the schema, or from
-    the other files, fails the read rather than shifting its values into the wrong columns.
 
-    CSV values may span lines unless ``multiline`` is false, which lets Spark split very large files.
-    JSON is an array or document per file if ``multiline`` is true and one object per line if it is
-    false; otherwise the first line tells.
+def as_records(scanned: DataFrame) -> DataFrame:
+    """Name each row's ``SOURCE_FILE`` and, for text formats, a broken record's ``RAW_LINE``.
+
+    A source column with a name that the stages use themselves is kept as ``original_<name>``.
     """
-    check_exists(spark, source)
-    reader = spark.read.format(source.format)
-    if source.schema:
-        reader = reader.schema(source.schema)
-    rows = reader.options(**reader_options(spark, source)).load(source.path)
-    if rows.columns == ["_corrupt_record"]:
-        raise ConfigError(f"No record in {source.path} is well-formed {source.format.upper()}")
-    if source.format == "csv" and _has_invented_names(rows.columns):
-        return reader.schema(rows.schema).option("enforceSchema", True).load(source.path)
-    return rows
-
-
-def reader_options(spark: SparkSession, source: Source) -> dict[str, Any]:
-    """The options by which Spark reads a source as :func:`read_source` describes, in a batch or as a stream."""
-    options = {}
-    if source.format == "csv":
-        multiline = source.multiline is not False
-        options = {**_CSV_DIALECT, "multiLine": multiline, "inferSchema": source.infer_schema, "enforceSchema": False}
-    elif source.format == "json":
-        multiline = _opens_document(spark, source.path) if source.multiline is None else source.multiline
-        options = {"multiLine": multiline, "primitivesAsString": not source.infer_schema}
-    return {**options, **source.options}
+    renamed = {name: f"original_{name}" for name in scanned.columns if name.lower() in RESERVED_COLUMNS}
+    return scanned.withColumnsRenamed(renamed | {FILE: SOURCE_FILE, BROKEN_TEXT: RAW_LINE})
+
+
+def in_arrival_order(records: DataFrame, sources: Sequence[Source], start: int = 0) -> DataFrame:
+    """Number the unshuffled records of ``sources`` from ``start`` upward, with gaps, in ``ARRIVAL_NO``.
+
+    The order is by source, file path and position in the file, however Spark packs the files into tasks. Each split
+    gets a range of numbers from the file listing alone, so this takes no pass over the rows. What is broadcast has one
+    row per file, like the listing that Spark itself holds. Once stored, the number is a row's lasting identity.
+    """
+    spark = records.sparkSession
+    limits = spark._jsparkSession.sessionState().conf()
+    least_split = max(1, min(limits.filesMaxPartitionBytes(), limits.filesOpenCostInBytes()))
+
+    def listing(number: int, source: Source) -> DataFrame:
+        files = spark.read.options(**listing_options(source.options)).load(source.path, "binaryFile")
+        return files.selectExpr(f"{number} AS source_no", "_metadata.file_path", f"length DIV {least_split} + 1")
+
+    files = sorted(union_all(map(listing, range(len(sources)), sources)).collect())
+    firsts = accumulate((splits for _, _, splits in files), initial=0)
+    ranges = [(path, first) for (_, path, _), first in zip(files, firsts, strict=False)]
+    first_splits = literal_table(spark, {SOURCE_FILE: "string", "_first_split": "bigint"}, ranges)
+
+    first_split = F.coalesce("_first_split", F.raise_error(F.concat(SOURCE_FILE, F.lit(" vanished during the load"))))
+    split_no = first_split + F.expr(f"{BLOCK_START} DIV {least_split}")
+    return (
+        records.withColumn(ARRIVAL_NO, F.monotonically_increasing_id() % _ROWS_PER_TASK)
+        .join(F.broadcast(first_splits), SOURCE_FILE, "left")
+        .withColumn(ARRIVAL_NO, start + split_no * _ROWS_PER_TASK + F.col(ARRIVAL_NO))
+        .select(*quoted(records.drop(BLOCK_START).columns), ARRIVAL_NO)
+    )
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of CSV files, keeping white space, quotes and line breaks inside values."""
     rows.write.partitionBy(*partition_by).options(
-        **_CSV_DIALECT,
+        **CSV_DIALECT,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timeZone="UTC",
@@ -80,29 +105,36 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 
 def write_json_arrays(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of files that each hold one JSON array of rows."""
-    folders = quoted(partition_by)
     fields = F.struct(quoted(name for name in rows.columns if name not in partition_by))
-    records = rows.select(*folders, F.to_json(fields, {"ignoreNullFields": "false"}).alias("record"))
+    records = rows.select(*quoted(partition_by), F.to_json(fields, {"ignoreNullFields": "false"}).alias("record"))
+    write_as_arrays(records, path, partition_by)
+
+
+def write_as_arrays(records: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write the JSON texts in the column ``record`` to a new folder of files that each hold one array."""
+    folders = quoted(partition_by)
     # Sorted first, so that a retried task deals its records to the same files.
-    file_no = F.expr(f"monotonically_increasing_id() DIV {ROWS_PER_JSON_ARRAY}")
-    dealt = records.sortWithinPartitions(*folders, "record").withColumn("file_no", file_no)
-    arrays = dealt.groupBy(*folders, "file_no").agg(
-        F.expr(r"concat('[\n', array_join(sort_array(collect_list(record)), ',\n'), '\n]') AS value")
+    run_no = F.expr(f"monotonically_increasing_id() DIV {ROWS_PER_JSON_ARRAY}")
+    so_far = Window.partitionBy(*folders, "run_no").orderBy("record").rowsBetween(Window.unboundedPreceding, 0)
+    arrays = (
+        records.sortWithinPartitions(*folders, "record")
+        .withColumn("run_no", run_no)
+        .withColumn("file_no", F.floor(F.sum(F.octet_length("record")).over(so_far) / BYTES_PER_JSON_ARRAY))
+        .groupBy(*folders, "run_no", "file_no")
+        .agg(F.expr(r"concat('[\n', array_join(sort_array(collect_list(record)), ',\n'), '\n]') AS value"))
     )
-    arrays.drop("file_no").write.partitionBy(*partition_by).option("maxRecordsPerFile", 1).text(path)
+    arrays.drop("run_no", "file_no").write.partitionBy(*partition_by).option("maxRecordsPerFile", 1).text(path)
 
 
 WRITERS = {"csv": write_csv, "json": write_json_arrays}
 
 
-def _opens_document(spark: SparkSession, path: str) -> bool:
-    """Whether the first line starts an array, or an object that goes on in the next line."""
-    lines = spark.read.text(path, recursiveFileLookup=True).where(r"value RLIKE r'\S'")
-    first = lines.selectExpr(r"value RLIKE r'^\s*(\[|\{\s*$)'").first()
-    return bool(first and first[0])
-
-
-def _has_invented_names(names: Sequence[str]) -> bool:
-    """Whether Spark has numbered blank or repeated names in a CSV header, which then cannot be checked."""
-    stems = [name.removesuffix(str(index)).lower() for index, name in enumerate(names) if name.endswith(str(index))]
-    return "_c" in stems or len(stems) > len(set(stems))
+def _read_located(spark: SparkSession, source: Source) -> DataFrame:
+    check_exists(spark, source)
+    if source.format == "json":
+        return union_all(scan.read(spark) for scan in json_scans(spark, source))
+    if source.format == "csv":
+        return csv_scan(spark, source).read(spark)
+    reader = spark.read.option("mergeSchema", True).options(**source.options)
+    schema = source.schema or reader.parquet(source.path).schema
+    return Scan("parquet", [source.path], schema, source.options).read(spark)

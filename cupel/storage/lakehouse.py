@@ -4,17 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cupel.config import check_choice
 from cupel.errors import MissingDataError
 from cupel.functions import quote
-from cupel.operators.lineage import RUN_ID
-from cupel.operators.schemas import conform, union_all, widest_schema
-from cupel.storage.location import Journal, Location
+from cupel.storage.location import Location, Record
 from cupel.storage.run_log import RunLog
 from cupel.storage.scratch import scratch_folder
 from cupel.storage.table import Table
@@ -77,23 +73,17 @@ class Lakehouse:
         Each table changes atomically by itself. The mark, which outlasts a crash, keeps the next stage
         from combining some new tables with some old ones.
         """
-        self._progress(stage).append({"unfinished": sorted(self._unfinished(stage).union(names))})
+        self._progress(stage).write({"unfinished": sorted(self._unfinished(stage).union(names))})
         yield
-        self._progress(stage).append({"unfinished": sorted(self._unfinished(stage).difference(names))})
+        self._progress(stage).write({"unfinished": sorted(self._unfinished(stage).difference(names))})
 
-    def quarantine_history(self, name: str) -> DataFrame:
-        """The rows that each run rejected. Of a run that was repeated, the last attempt counts."""
-        table = self.table("quarantine", name)
-        versions = {version.notes.get("run_id"): version for version in table.versions()}
-        if not versions:
-            raise MissingDataError(f"No run has validated '{name}' yet")
-        schema = reduce(widest_schema, (version.columns for version in versions.values()))
+    def deliveries(self, name: str) -> Table:
+        """Every delivery that was merged into a Bronze table, as it came, numbered from 0 in ``DELIVERY_NO``."""
+        return Table(self.zone("bronze") / name, pointer="deliveries")
 
-        def rejected_by(run_id: str | None) -> DataFrame:
-            rows = conform(table.read(versions[run_id]), schema)
-            return rows.where(F.col(RUN_ID) == run_id) if run_id else rows
-
-        return union_all(map(rejected_by, versions))
+    def quarantine_history(self, name: str) -> Table:
+        """The rows that each batch run rejected. Of a run that was repeated, the last attempt counts."""
+        return Table(self.zone("quarantine") / name, pointer="history")
 
     def register_views(self) -> list[str]:
         """Make all tables available to ``spark.sql`` and return the names of the views.
@@ -108,9 +98,8 @@ class Lakehouse:
                 table.read().createOrReplaceTempView(quote(views[-1]))
         return views
 
-    def _progress(self, stage: str) -> Journal:
-        return Journal(self.zone("metadata") / "progress" / stage)
+    def _progress(self, stage: str) -> Record:
+        return Record(self.zone("metadata") / "progress" / f"{stage}.json")
 
     def _unfinished(self, stage: str) -> set[str]:
-        record = self._progress(stage).last()
-        return set(record["unfinished"]) if record else set()
+        return set(self._progress(stage).read().get("unfinished", ()))

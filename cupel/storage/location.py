@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from datetime import UTC, datetime
 from functools import cached_property
 from typing import Any
 
@@ -82,14 +83,22 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create the file under a hidden name first, so that it appears whole or not at all."""
-        draft = self.parent / f".{self.name}.draft"
+        """Create or replace the file. It is written under a hidden name first, so it appears whole or not at all."""
+        jvm, draft = self.spark._jvm, self.parent / f".{self.name}.draft"
         stream = self._file_system.create(draft._hadoop_path)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self)
+        if not self.exists():
+            draft.move_to(self)
+            return
+        renaming = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(renaming, 1)
+        options[0] = renaming.OVERWRITE
+        contexts = getattr(jvm, "org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(self._file_system.getUri(), self._file_system.getConf())
+        context.rename(draft._hadoop_path, self._hadoop_path, options)
 
     @cached_property
     def _hadoop_path(self) -> JavaObject:
@@ -100,25 +109,20 @@ class Location:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
-class Journal:
-    """An append-only folder of numbered JSON records. Appending one takes no Spark job."""
+class Record:
+    """A small JSON object in a file. Reading or replacing it takes no Spark job."""
 
-    def __init__(self, folder: Location) -> None:
-        self.folder = folder
+    def __init__(self, file: Location) -> None:
+        self.file = file
 
-    def append(self, record: dict[str, Any]) -> None:
-        newest = self.last_name()
-        number = int(newest.partition("-")[0]) + 1 if newest else 1
-        (self.folder / f"{number:010d}-{uuid.uuid4().hex[:8]}.json").write_text(json.dumps(record))
+    def read(self) -> dict[str, Any]:
+        """The object, which is empty until it has been written."""
+        return json.loads(self.file.read_text()) if self.file.exists() else {}
 
-    def last_name(self) -> str | None:
-        newest = self.folder.matches("*.json", last=1)
-        return newest[0].name if newest else None
+    def write(self, content: dict[str, Any]) -> None:
+        self.file.write_text(json.dumps(content))
 
-    def last(self) -> dict[str, Any] | None:
-        newest = self.last_name()
-        return json.loads((self.folder / newest).read_text()) if newest else None
 
-    def records(self, start: str = "") -> list[dict[str, Any]]:
-        """The records in order, from the one with the name ``start`` on."""
-        return [json.loads(file.read_text()) for file in self.folder.matches("*.json") if file.name >= start]
+def unique_name() -> str:
+    """A folder name that is never the same twice, and tells when it was made."""
+    return f"{uuid.uuid4().hex[:12]}-{datetime.now(UTC):%Y%m%dT%H%M%S}"

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cupel.functions import quote, utc_month
-from cupel.storage.location import Location
+from cupel.storage.location import Location, unique_name
 
 
 @dataclass(frozen=True)
@@ -24,19 +25,23 @@ class MonthlyTable:
         """The month in which a row belongs."""
         return utc_month(quote(self.time_column))
 
-    def replace_months(self, rows: DataFrame) -> None:
-        """Replace the months that occur in ``rows`` and leave all others untouched.
+    def replace(self, rows: DataFrame, months: Collection[str] = ()) -> None:
+        """Replace the whole table by ``rows``, or only the named ``months`` by their share of them.
 
-        Rebalancing gives a quiet month one file and splits a busy one among many tasks.
+        A replaced month without rows has no folder afterwards. The new folders are swapped in once all are written.
+        The old ones move to ``_replaced``, where readers do not look.
         """
-        (
-            rows.withColumn(self.month_column, self.month)
-            .hint("rebalance", quote(self.month_column))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.month_column)
-            .parquet(self.location.path)
-        )
+        draft = self.location.make_temporary_folder("_draft") / "rows"
+        attic = self.location / "_replaced" / unique_name()
+        chosen = rows.where(self.month.isin(*months)) if months else rows
+        # Rebalancing gives a quiet month one file and splits a busy one among many tasks.
+        rebalanced = chosen.withColumn(self.month_column, self.month).hint("rebalance", quote(self.month_column))
+        rebalanced.write.partitionBy(self.month_column).parquet(draft.path)
+        for folder in self.location.subfolders():
+            if "=" in folder.name and (not months or folder.name.partition("=")[2] in months):
+                folder.move_to(attic / folder.name)
+        for folder in draft.subfolders():
+            folder.move_to(self.location / folder.name)
 
     def months(self) -> list[str]:
         """The stored months in order, from the folder names."""

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from cupel.functions import constant
-from cupel.operators.merge import DELIVERY_NO
-from cupel.storage.location import Location
+from cupel.storage.location import Location, unique_name
 
 # Folders are named as the values of this partition column, so that one write can fill several of them.
 _PART = "_part"
@@ -45,7 +41,7 @@ class Part:
 
 def write_part(rows: DataFrame, parent: Location) -> Part:
     """Write all rows to one new folder."""
-    folder = parent / f"{_PART}={_new_write_id()}"
+    folder = parent / f"{_PART}={unique_name()}"
     rows.write.parquet(folder.path)
     return Part(folder, rows.schema)
 
@@ -55,29 +51,9 @@ def write_numbered(rows: DataFrame, parent: Location, number: Column, expected:
 
     An ``expected`` number gets its folder even if no row has it.
     """
-    suffix = f"-{_new_write_id()}"
+    suffix = f"-{unique_name()}"
     checked = F.coalesce(number.cast("string"), F.raise_error(f"A row for {parent} has no number"))
     rows.withColumn(_PART, F.concat(checked, F.lit(suffix))).write.parquet(parent.path, "append", partitionBy=_PART)
     written = (folder.name.removesuffix(suffix) for folder in parent.matches(f"{_PART}=*{suffix}"))
     numbers = sorted({*expected, *(int(name.partition("=")[2]) for name in written)})
     return {no: Part((parent / f"{_PART}={no}{suffix}").make_folder(), rows.schema) for no in numbers}
-
-
-def read_numbered(parts: Mapping[int, Part]) -> DataFrame:
-    """The rows of one or more parts of a table in a single scan, with each part's number in ``DELIVERY_NO``."""
-    first = next(iter(parts.values()))
-    reader = first.folder.spark.read.schema(StructType([*first.schema, StructField(_PART, StringType())]))
-    rows = reader.option("basePath", first.folder.parent.path).parquet(*(part.folder.path for part in parts.values()))
-    names = constant([part.folder.name.partition("=")[2] for part in parts.values()], "array<string>")
-    numbers = F.map_from_arrays(names, constant(list(parts), "array<int>"))
-    return rows.withColumn(DELIVERY_NO, numbers[F.col(_PART)]).drop(_PART)
-
-
-def part_folders(parent: Location) -> list[Location]:
-    """All folders that have been written under ``parent``."""
-    return parent.matches(f"{_PART}=*")
-
-
-def _new_write_id() -> str:
-    """Never the same twice, so that the remains of a failed write are not mixed with a later one."""
-    return f"{uuid.uuid4().hex[:12]}-{datetime.now(UTC):%Y%m%dT%H%M%S}"

@@ -13,7 +13,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from cupel.errors import first_line
-from cupel.storage.location import Journal, Location
+from cupel.storage.location import Location, Record
 
 STAGES = ("bronze", "silver", "gold")
 SUCCESS = "SUCCESS"
@@ -54,7 +54,7 @@ class RunLog:
 
     def attempts(self, run_id: str) -> list[Attempt]:
         """The attempts of one run, oldest first."""
-        return [Attempt(**record) for record in self._journal(run_id).records()]
+        return [Attempt(**Record(file).read()) for file in self._folder_of(run_id).matches("*.json")]
 
     @contextmanager
     def attempt(self, run_id: str, stage: str, datasets: Sequence[str] = ()) -> Iterator[None]:
@@ -67,11 +67,10 @@ class RunLog:
             error = f"{type(failure).__name__}: {first_line(failure)}"
             raise
         finally:
-            journal = self._journal(run_id)
-            previous = journal.last()
+            folder = self._folder_of(run_id)
             attempt = Attempt(
                 run_id=run_id,
-                attempt_no=previous["attempt_no"] + 1 if previous else 1,
+                attempt_no=len(folder.matches("*.json")) + 1,
                 stage=stage,
                 status=FAILED if error else SUCCESS,
                 started_at=started_at.isoformat(),
@@ -80,13 +79,13 @@ class RunLog:
                 datasets=list(datasets),
                 error=error,
             )
-            journal.append(asdict(attempt))
+            Record(folder / f"{attempt.attempt_no:010d}.json").write(asdict(attempt))
 
     def read(self) -> DataFrame:
         """The attempts of all runs."""
         paths = [self._folder.path] if self._folder.exists() else []
         return self._folder.spark.read.schema(_SCHEMA).option("recursiveFileLookup", True).json(paths)
 
-    def _journal(self, run_id: str) -> Journal:
+    def _folder_of(self, run_id: str) -> Location:
         # A run id is free text, so its hash names the folder.
-        return Journal(self._folder / hashlib.sha256(run_id.encode()).hexdigest()[:32])
+        return self._folder / hashlib.sha256(run_id.encode()).hexdigest()[:32]

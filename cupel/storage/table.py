@@ -1,16 +1,13 @@
-"""A stored table: plain Parquet folders, and a small JSON record that names the current ones.
+"""A stored table: plain Parquet folders, and one small JSON file that points to the current ones.
 
-Spark cannot overwrite a folder that it is reading, and a failed overwrite destroys the old rows. So
-every write goes to a new folder under ``data/`` and counts once a record under ``versions/`` names it.
-A job that dies in between leaves the table as it was. Nothing is deleted, and each table has one
-writer at a time.
+Spark cannot overwrite a folder that it is reading, and a failed overwrite destroys the old rows. So every write goes
+to a new folder under ``data/`` and counts once the pointer names it. A job that dies in between leaves the table as it
+was. Reading the named folders with any Parquet reader gives the table's rows. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field, replace
-from itertools import batched, groupby, pairwise
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -18,112 +15,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.errors import MissingDataError
-from cupel.operators.merge import DELIVERY_NO, MergeRule, merge
-from cupel.operators.schemas import conform, same_columns, union_all, widest_schema
-from cupel.storage.location import Journal, Location
-from cupel.storage.parts import Part, part_folders, read_numbered, write_numbered, write_part
+from cupel.operators.merge import MergeRule, merge
+from cupel.operators.schemas import conform, reads_as, widest_schema
+from cupel.storage.location import Location, Record
+from cupel.storage.parts import Part, write_numbered, write_part
 
-# Rewriting a large table for every small delivery would cost far more than the deliveries. So they wait
-# beside the table, and are merged in on every read, until they are this many or this share of its size.
-MAX_WAITING_DELIVERIES = 20
-REWRITE_SHARE = 0.25
-MIN_REWRITE_BYTES = 128 * 1024 * 1024
+_PARTITION = "partition "
 
-# A backlog is worked off this many deliveries at a time, which bounds the size of each plan.
-DELIVERIES_PER_PASS = 20
 
+class Table:
+    """Replace, append to, merge into and read one table. ``notes`` are published together with the rows.
 
-@dataclass(frozen=True)
-class Version:
-    """The table at one moment: its ``parts`` by label, and the ``deliveries`` that wait to be merged by ``rule``.
-
-    If a merge made this version, ``delivered`` is the part that it brought.
+    Tables at one location with different ``pointer`` names share their data folder, and so can share files.
     """
 
-    schema: dict[str, Any]
-    parts: dict[str, str]
-    notes: dict[str, Any]
-    deliveries: list[str] = field(default_factory=list)
-    delivered_bytes: int = 0
-    rule: dict[str, Any] | None = None
-    last_merge: str | None = None
-    delivered: dict[str, Any] | None = None
-
-    @property
-    def columns(self) -> StructType:
-        return StructType.fromJson(self.schema)
-
-
-class Table:
-    """Replace, append to, merge into and read one table. ``notes`` are published together with the rows."""
-
-    def __init__(self, location: Location) -> None:
+    def __init__(self, location: Location, pointer: str = "current") -> None:
         self.location = location
         self._data = location / "data"
-        self._journal = Journal(location / "versions")
+        self._pointer = Record(location / f"{pointer}.json")
 
     def exists(self) -> bool:
-        return self.version_id() is not None
-
-    def version_id(self) -> str | None:
-        """A name for the current version that no other version has."""
-        return self._journal.last_name()
+        return self._pointer.file.exists()
 
     def schema(self) -> StructType:
-        return self._required().columns
+        if not (pointed := self._pointer.read()):
+            raise MissingDataError(f"No table is stored at {self.location}")
+        return StructType.fromJson(pointed["schema"])
 
     def notes(self) -> dict[str, Any]:
-        version = self._current()
-        return version.notes if version else {}
+        return self._pointer.read().get("notes", {})
 
     def labels(self) -> list[str]:
         """The labels under which rows have been appended."""
-        version = self._current()
-        return list(version.parts) if version else []
-
-    def versions(self) -> list[Version]:
-        """Every state that the table has had, oldest first."""
-        return [Version(**record) for record in self._journal.records()]
-
-    def read(self, version: Version | None = None, *, without: str | None = None) -> DataFrame:
-        """The rows now or in an earlier version, optionally ``without`` those appended under one label."""
-        version = version or self._required()
-        stored = self._scan(version.columns, [name for label, name in version.parts.items() if label != without])
-        if not version.deliveries:
-            return stored
-        waiting = (Part(self._data / name, version.columns) for name in version.deliveries)
-        return MergeRule.from_record(version.rule).apply(stored, read_numbered(dict(enumerate(waiting, 1))))
-
-    def read_unmerged(self) -> DataFrame:
-        """The stored and the waiting rows side by side, for a caller that groups them by key anyway."""
-        version = self._required()
-        return self._scan(version.columns, [*version.parts.values(), *version.deliveries])
-
-    def read_deliveries(self) -> DataFrame:
-        """Every delivery that was ever merged, as it came, numbered from 0 in ``DELIVERY_NO``."""
-        parts = [self.part(version.delivered) for version in self.versions() if version.delivered]
-        if not parts:
-            raise MissingDataError(f"No delivery has been merged into {self.location}")
-        schema = self.schema().add(DELIVERY_NO, "integer")
-        return union_all(
-            conform(read_numbered(dict(backlog)), schema)
-            for _, alike in groupby(enumerate(parts), key=lambda numbered: numbered[1].schema)
-            for backlog in batched(alike, DELIVERIES_PER_PASS)
-        )
-
-    def delivered_since(self, version_id: str) -> DataFrame | None:
-        """The rows that were merged in after a version, or None if the table has changed in any other way."""
-        if not (self._journal.folder / version_id).exists():
-            return None
-        versions, folders = [Version(**record) for record in self._journal.records(version_id)], []
-        for before, after in pairwise(versions):
-            is_compaction = after.last_merge is not None and after.last_merge == before.last_merge
-            if not (after.deliveries or is_compaction):
-                return None
-            folders += after.deliveries[-1:]
-        if not all(self._folder(name).exists() for name in folders):
-            return None
-        return self._scan(versions[-1].columns, folders)
+        return list(self._folder_names())
+
+    def folders(self) -> list[str]:
+        """The paths of the folders that hold the rows."""
+        return self._paths(self._folder_names().values())
+
+    def read(self, labelled: Callable[[str], bool] = lambda label: True) -> DataFrame:
+        """All rows, or those whose label passes a test."""
+        paths = self._paths(name for label, name in self._folder_names().items() if labelled(label))
+        return self.location.spark.read.schema(self.schema()).parquet(*paths)
 
     def stage(self, rows: DataFrame | Part) -> Part:
         """Write rows without publishing them."""
@@ -154,93 +87,78 @@ class Table:
     def create(self, schema: StructType) -> None:
         """Start as an empty table, unless the table exists."""
         if not self.exists():
-            self._publish(Version(schema.jsonValue(), {}, {}))
+            self._publish(schema, {}, {})
 
-    def replace(self, *rows: DataFrame | Part, **notes: Any) -> None:
+    def replace(self, rows: DataFrame | Part, **notes: Any) -> None:
         """Make these rows, and their schema, the whole table."""
-        self._publish(_holding([self.stage(piece) for piece in rows], notes))
+        part = self.stage(rows)
+        self._publish(part.schema, {part.folder.name: part.folder.name}, notes)
 
     def attach(self, folder: Location, schema: StructType) -> None:
         """Make Parquet files that lie elsewhere the whole table, without copying them."""
-        self._publish(Version(schema.jsonValue(), {"attached": folder.absolute()}, {}))
+        self._publish(schema, {"attached": folder.absolute()}, {})
 
     def append(self, rows: DataFrame | Part, label: str, **notes: Any) -> None:
-        """Add rows. Rows appended under the same ``label`` before give way, so a replay adds nothing."""
-        part, version = self.stage(rows), self._current()
-        if version and (version.deliveries or not same_columns(version.columns, part.schema)):
-            raise ValueError(f"Cannot append to {self.location}: its columns differ or merges are waiting")
-        parts = {**(version.parts if version else {}), label: part.folder.name}
-        self._publish(Version(part.schema.jsonValue(), parts, notes))
-
-    def merge(self, rows: DataFrame | Part, rule: MergeRule, label: str | None = None, **notes: Any) -> None:
-        """Merge a delivery; the first one is stored as it is. A repeat of the last ``label`` is ignored.
+        """Add rows. Rows appended under the same ``label`` before give way, so a replay adds nothing.
 
-        A delivery may add columns or widen their types.
+        The rows may lack or add columns. If they widen a column's type, the earlier rows are rewritten as one folder.
         """
-        part, version = self.stage(rows), self._current()
-        if version is None:
-            merged = _holding([part], notes)
-        elif label is not None and label == version.last_merge:
-            return
-        elif same_columns(version.columns, part.schema) and version.rule in (None, rule.to_record()):
-            merged = replace(
-                version,
-                notes=notes,
-                deliveries=[*version.deliveries, part.folder.name],
-                delivered_bytes=version.delivered_bytes + part.folder.size(),
-                rule=rule.to_record(),
-            )
-        else:
-            schema = widest_schema(version.columns, part.schema)
-            widened = merge(conform(self.read(version), schema), conform(part.read(), schema), rule)
-            merged = _holding([self.stage(widened)], notes)
-        self._publish(replace(merged, last_merge=label, delivered=part.to_record()))
-        if merged.delivered_bytes >= MIN_REWRITE_BYTES or len(merged.deliveries) >= MAX_WAITING_DELIVERIES:
-            self.compact_if_due()
-
-    def compact(self) -> None:
-        """Rewrite the table as one folder, for faster reads or for tools that read plain Parquet.
-
-        Appended rows lose their labels, so a stream that appends must have stopped cleanly first.
+        part, names = self.stage(rows), self._folder_names()
+        stored = self.schema() if self.exists() else part.schema
+        schema = widest_schema(stored, part.schema)
+        if not reads_as(part.schema, schema):
+            part = self.stage(conform(part.read(), schema))
+        if not reads_as(stored, schema):
+            widened = self.stage(conform(self.read(lambda other: other != label), schema))
+            names = {widened.folder.name: widened.folder.name}
+        self._publish(schema, names | {label: part.folder.name}, notes)
+
+    def merge(
+        self, rows: DataFrame, rule: MergeRule, label: str | None = None, partition: Column | None = None, **notes: Any
+    ) -> None:
+        """Write the table as it is after these changes, which may add columns or widen their types.
+
+        The rows are read more than once, so they should be stored. A repeat of the last ``label`` is ignored. With a
+        ``partition`` that follows from the rule's keys, only the partitions that have changes are rewritten.
         """
-        version = self._required()
-        self._publish(replace(_holding([self.stage(self.read(version))], version.notes), last_merge=version.last_merge))
-
-    def compact_if_due(self) -> None:
-        """Rewrite the table if the waiting deliveries have become many, or large in proportion to it."""
-        version = self._current()
-        if version and version.deliveries:
-            limit = REWRITE_SHARE * sum(self._folder(name).size() for name in version.parts.values())
-            if version.delivered_bytes >= limit or len(version.deliveries) >= MAX_WAITING_DELIVERIES:
-                self.compact()
-
-    def unused_folders(self) -> list[Location]:
-        """The folders of earlier versions and failed writes, for a retention job to dispose of."""
-        version = self._current()
-        used = {*version.parts.values(), *version.deliveries} if version else set()
-        return [folder for folder in part_folders(self._data) if folder.name not in used]
-
-    def _current(self) -> Version | None:
-        record = self._journal.last()
-        return Version(**record) if record else None
-
-    def _required(self) -> Version:
-        if version := self._current():
-            return version
-        raise MissingDataError(f"No table is stored at {self.location}")
-
-    def _publish(self, version: Version) -> None:
-        self._journal.append(asdict(version))
-
-    def _folder(self, name: str) -> Location:
-        return Location(self.location.spark, name) if "/" in name else self._data / name
+        self.create(rows.schema)
+        if label is not None and label == self.notes().get("last_merge"):
+            return
+        notes, schema = {**self.notes(), **notes, "last_merge": label}, widest_schema(self.schema(), rows.schema)
 
-    def _paths(self, names: list[str]) -> list[str]:
-        return [self._folder(name).path for name in names]
+        def merged(stored: DataFrame) -> DataFrame:
+            return merge(conform(stored, schema), conform(rows, schema), rule)
 
-    def _scan(self, schema: StructType, names: list[str]) -> DataFrame:
-        return self.location.spark.read.schema(schema).parquet(*self._paths(names))
+        if partition is None:
+            self.replace(merged(self.read()), **notes)
+        else:
+            self.rewrite_partitions(partition, rows, merged, **notes)
 
+    def rewrite_partitions(
+        self, partition: Column, touched_by: DataFrame, rewrite: Callable[[DataFrame], DataFrame], **notes: Any
+    ) -> None:
+        """Replace the rows of the partitions that occur in ``touched_by`` by what ``rewrite`` makes of them.
 
-def _holding(parts: list[Part], notes: dict[str, Any]) -> Version:
-    return Version(parts[0].schema.jsonValue(), {part.folder.name: part.folder.name for part in parts}, notes)
+        ``partition`` is an integer with few values, and each has its own folder. Rows that were stored in another
+        layout, or in types that have been widened since, are rewritten too.
+        """
+        numbers = [number for (number,) in touched_by.select(partition).distinct().collect()]
+        touched, schema = {f"{_PARTITION}{number}" for number in numbers}, rewrite(self.read()).schema
+        staying = {
+            label: name
+            for label, name in (self._folder_names() if reads_as(self.schema(), schema) else {}).items()
+            if label.startswith(_PARTITION) and label not in touched
+        }
+        rows = rewrite(self.read(lambda label: label not in staying))
+        balanced = rows.withColumn("_partition", partition).hint("rebalance", "_partition").drop("_partition")
+        parts = self.stage_each(balanced, partition)
+        self._publish(schema, staying | {f"{_PARTITION}{no}": part.folder.name for no, part in parts.items()}, notes)
+
+    def _folder_names(self) -> dict[str, str]:
+        return self._pointer.read().get("folders", {})
+
+    def _paths(self, names: Iterable[str]) -> list[str]:
+        return [name if "/" in name else (self._data / name).path for name in names]
+
+    def _publish(self, schema: StructType, folder_names: Mapping[str, str], notes: Mapping[str, Any]) -> None:
+        self._pointer.write({"folders": folder_names, "notes": notes, "schema": schema.jsonValue()})

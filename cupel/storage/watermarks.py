@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass
 
-from cupel.storage.location import Journal, Location
+from cupel.storage.location import Location, Record
 
 
 @dataclass(frozen=True)
@@ -23,8 +23,13 @@ class Watermarks:
         self._folder = folder
 
     def get(self, dataset: str) -> Watermark | None:
-        record = Journal(self._folder / dataset).last()
-        return Watermark(**record) if record else None
+        content = self._record(dataset).read()
+        return Watermark(**content) if content else None
 
-    def store(self, dataset: str, watermark: Watermark) -> None:
-        Journal(self._folder / dataset).append(asdict(watermark))
+    def store(self, dataset: str, watermark: Watermark | None) -> None:
+        """Move a dataset's watermark, if there is one. Call this only once the rows below it are stored."""
+        if watermark not in (None, self.get(dataset)):
+            self._record(dataset).write(asdict(watermark))
+
+    def _record(self, dataset: str) -> Record:
+        return Record(self._folder / f"{dataset}.json")

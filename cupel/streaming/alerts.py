@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cupel.functions import utc_month_no
 from cupel.operators.merge import AddUp
 from cupel.storage.lakehouse import Lakehouse
 from cupel.storage.run_log import FAILED
+from cupel.storage.scratch import materialize
 from cupel.streaming.inbox import Inbox, first_arrivals
 
 
@@ -42,4 +44,5 @@ class FailureWatch:
             .agg(F.count("*").alias("attempts"), F.count_if(F.col("status") == FAILED).alias("failures"))
             .selectExpr("window.start AS window_start", "window.end AS window_end", "stage", "attempts", "failures")
         )
-        self.counts.merge(counts, AddUp(["window_start", "window_end", "stage"]), label)
+        rule = AddUp(["window_start", "window_end", "stage"])
+        self.counts.merge(materialize(counts), rule, label, partition=utc_month_no("window_start"))

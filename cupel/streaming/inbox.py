@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cupel.config import Source
+from cupel.errors import ConfigError
 from cupel.functions import quoted
-from cupel.sources.files import check_exists, read_source, reader_options
+from cupel.session import session_defaults
+from cupel.sources.csv_files import csv_scan
+from cupel.sources.files import as_records, check_exists
+from cupel.sources.json_files import json_scan
+from cupel.sources.scans import BLOCK_START, FILE, Scan
 from cupel.storage.lakehouse import Lakehouse
 
 BatchHandler = Callable[[DataFrame, str], object]
@@ -43,14 +47,25 @@ class Inbox:
     format: str = "parquet"
     options: Mapping[str, Any] = field(default_factory=dict)
     poll_interval: str | None = None
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source, poll_interval: str | None = None) -> Inbox:
-        """A configured source folder. Without a declared schema, the files that are there now decide it."""
+        """A configured source folder, parsed as a batch run would parse it.
+
+        A stream cannot take on new columns. CSV may leave them to its header, since a file with another header fails
+        the stream. Other formats would silently lose them, and so must declare a schema.
+        """
         check_exists(spark, source)
-        nested = replace(source, options={"recursiveFileLookup": True, **source.options})
-        schema = source.schema or read_source(spark, nested).schema
-        return cls(source.path, schema, source.format, reader_options(spark, source), poll_interval)
+        if source.format == "csv":
+            scan = csv_scan(spark, replace(source, options={"recursiveFileLookup": True, **source.options}))
+        elif not source.schema:
+            raise ConfigError(f"Declare source.schema to stream {source.path}; later columns would be lost otherwise")
+        elif source.format == "json":
+            scan = json_scan(source, StructType.fromDDL(source.schema), bool(source.multiline), [source.path])
+        else:
+            scan = Scan(source.format, [source.path], source.schema, source.options)
+        return cls(source.path, scan.schema, scan.format, scan.options, poll_interval, scan.finish)
 
     def start(
         self,
@@ -58,13 +73,14 @@ class Inbox:
         name: str,
         handle: BatchHandler,
         prepare: Callable[[DataFrame], DataFrame] = lambda stream: stream,
+        with_source_file: bool = False,
     ) -> StreamingQuery:
         """Call ``handle(batch, label)`` for each batch of the prepared stream, checkpointed under ``name``.
 
         A batch that is processed again after a stop has the same label, by which tables recognise it.
         """
-        reader = lake.spark.readStream.format(self.format).schema(self.schema)
-        stream = reader.option("recursiveFileLookup", True).options(**self.options).load(self.path)
+        scanned = Scan(self.format, [self.path], self.schema, self.options, self.finish).stream(lake.spark)
+        stream = as_records(scanned if with_source_file else scanned.drop(FILE)).drop(BLOCK_START)
 
         def handle_labelled(batch: DataFrame, batch_id: int) -> None:
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -78,33 +94,42 @@ class Inbox:
             .trigger(**trigger)
             .foreachBatch(handle_labelled)
         )
-        with _state_on_disk(lake.spark):
+        with session_defaults(lake.spark, _STATE_SETTINGS):
             return writer.start()
 
 
+def stream_of(label: str) -> str:
+    """The id of the stream that gave a batch this label."""
+    return label.partition("/")[0]
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Pass on each distinct row in the batch that brings it first, however much later its copies come.
+    """Pass on each distinct row in the batch that brings it first, however much later its copies come."""
+    return _distinct_rows(stream).where("NOT _is_known").drop("_is_known")
+
+
+def with_known_keys(stream: DataFrame, keys: Sequence[str], counts: Column) -> DataFrame:
+    """Add to each batch a row for each of its keys that an earlier batch had too. Only rows that ``counts`` have keys.
+
+    The keys are kept in Spark's state store, so a batch costs the same however many came before it.
+    """
+    known = _distinct_rows(stream.where(counts).select(quoted(keys))).where("_is_known")
+    return stream.withColumn("_is_known", F.lit(False)).unionByName(known, allowMissingColumns=True)
+
+
+def split_off_known_keys(batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of a stored batch of :func:`with_known_keys`, and its known keys."""
+    return batch.where("NOT _is_known").drop("_is_known"), batch.where("_is_known").select(quoted(keys))
+
+
+def _distinct_rows(stream: DataFrame) -> DataFrame:
+    """Each batch's distinct rows, and whether an earlier batch had them.
 
     ``dropDuplicates`` would shuffle every copy of a row to one task; an aggregation combines them
-    beforehand. Each batch has one ``current_timestamp``, so a row is new while it has seen only one.
+    beforehand. Each batch has one ``current_timestamp``, so a row is known once it has seen two.
     """
     return (
         stream.withColumn("_batch_time", F.current_timestamp())
         .groupBy(quoted(stream.columns))
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
+        .agg((F.min("_batch_time") != F.max("_batch_time")).alias("_is_known"))
     )
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with those of the state settings on which the session has no opinion."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

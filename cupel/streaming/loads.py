@@ -1,30 +1,38 @@
-"""Streaming loads for any dataset: upsert, validate, or drop redelivered rows."""
+"""Streaming loads for any dataset: upsert, validate, or drop redelivered rows.
+
+Streamed rows get the same lineage and row identity as those of a batch run, so either can continue the other's tables.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.config import DatasetConfig
 from cupel.errors import ConfigError
 from cupel.functions import desc, has_null, quoted
 from cupel.operators.cleaning import clean, trim_text
-from cupel.operators.lineage import with_run, with_source_file
+from cupel.operators.joins import lookup, narrow_to_batch
+from cupel.operators.lineage import ARRIVAL_NO, SOURCE_FILE, distrust_malformed, with_run
 from cupel.operators.merge import BestWins
 from cupel.operators.schemas import union_all
-from cupel.operators.validation import REPEATS_KEY, evaluate
+from cupel.operators.validation import competes_for_key, evaluate
+from cupel.plans.bronze import NEXT_ARRIVAL_NO, OTHER_CHANGE
 from cupel.plans.maintained import CurrentRows
 from cupel.plans.silver import stage_outcome
 from cupel.storage.lakehouse import Lakehouse
-from cupel.streaming.inbox import Inbox, first_arrivals
+from cupel.storage.scratch import materialize
+from cupel.storage.table import Table
+from cupel.streaming.inbox import Inbox, first_arrivals, split_off_known_keys, stream_of, with_known_keys
 
 
 def latest_arrivals(lake: Lakehouse, config: DatasetConfig) -> CurrentRows:
-    """The Bronze table that holds each key's last row by the config's ``sequence_columns``.
+    """The Bronze table that holds each streamed key's last row by the config's ``sequence_columns``.
 
-    Rows with a null in their key go to the quarantine table ``<name>_without_key``.
+    Malformed records and rows with a null in their key go to the quarantine table ``<name>_without_key``.
     """
     _check_sequence(config)
     return CurrentRows(
@@ -37,40 +45,47 @@ def latest_arrivals(lake: Lakehouse, config: DatasetConfig) -> CurrentRows:
 
 def start_upsert(lake: Lakehouse, inbox: Inbox, config: DatasetConfig, run_id: str) -> StreamingQuery:
     """Upsert arriving rows, unchanged and with lineage, into :func:`latest_arrivals`, in any order."""
-    return inbox.start(
-        lake,
-        f"upsert_{config.name}",
-        latest_arrivals(lake, config).apply,
-        prepare=lambda stream: with_run(with_source_file(stream), run_id),
-    )
+    current = latest_arrivals(lake, config)
+
+    def upsert(batch: DataFrame, label: str) -> None:
+        rows, notes = _identified(distrust_malformed(batch, config.primary_key), run_id, after=[current.table])
+        current.apply(rows, label, **notes, **{OTHER_CHANGE: label})
+
+    return inbox.start(lake, f"upsert_{config.name}", upsert, with_source_file=True)
 
 
 def start_validation(lake: Lakehouse, inbox: Inbox, config: DatasetConfig, run_id: str) -> StreamingQuery:
     """Append arriving rows to Silver or quarantine. A key that any earlier batch had is a duplicate.
 
-    The two tables are the memory of past keys, so there is no separate state to keep in step with them.
+    The stream's own keys are looked up in its state. Rows that the tables got in any other way count as earlier too,
+    and the files that those came from are passed over.
     """
     _check_sequence(config)
     if config.deduplication.keep != "first" or config.dedupes_values:
         raise ConfigError(f"A stream can only keep the first row of each key of '{config.name}'; it takes none back")
-    silver, quarantine = lake.table("silver", config.name), lake.table("quarantine", config.name)
+    bronze, silver, quarantine = (lake.table(zone, config.name) for zone in ("bronze", "silver", "quarantine"))
+    key = config.primary_key
 
-    def earlier_keys(label: str) -> DataFrame | None:
-        """Each key once, from the row that brought it first."""
-        if not silver.exists():
-            return None
-        first_rows = [silver.read(without=label)]
-        if config.deduplication.scope == "all":
-            first_rows.append(quarantine.read(without=label).where(f"NOT ({REPEATS_KEY})"))
-        return union_all(rows.select(quoted(config.primary_key)) for rows in first_rows)
+    def prepare(stream: DataFrame) -> DataFrame:
+        cleaned = clean(stream, config)
+        config.check_columns(cleaned.columns, config.checked_columns)
+        return with_known_keys(cleaned, key, competes_for_key(cleaned.schema, config)) if key else cleaned
 
     def route(batch: DataFrame, label: str) -> None:
-        evaluated = evaluate(clean(batch, config), config, earlier=earlier_keys(label))
-        valid, rejected = stage_outcome(lake, config.name, evaluated, run_id)
-        quarantine.append(rejected, label)
-        silver.append(valid, label)
-
-    return inbox.start(lake, f"validate_{config.name}", route)
+        rows, notes = _identified(batch, run_id, after=[bronze, silver])
+        rows, earlier = split_off_known_keys(rows, key) if key else (rows, None)
+        if inherited := [found for table in (silver, quarantine) if (found := _not_from_stream(table, label))]:
+            files = union_all(found.select(SOURCE_FILE) for found in inherited)
+            loaded = narrow_to_batch(files, rows, [SOURCE_FILE]).distinct()
+            rows = materialize(lookup(rows, loaded, [SOURCE_FILE], spread_by=[ARRIVAL_NO], how="left_anti"))
+        if inherited and key:
+            keys = (found.where(competes_for_key(found.schema, config)).select(quoted(key)) for found in inherited)
+            earlier = earlier.union(narrow_to_batch(union_all(keys), rows, key)).distinct()
+        valid, rejected = stage_outcome(lake, config.name, evaluate(rows, config, earlier=earlier), run_id)
+        quarantine.append(rejected, label, **notes)
+        silver.append(valid, label, **notes)
+
+    return inbox.start(lake, f"validate_{config.name}", route, prepare, with_source_file=True)
 
 
 def start_deduplication(lake: Lakehouse, inbox: Inbox, name: str, columns: Sequence[str]) -> StreamingQuery:
@@ -83,6 +98,23 @@ def start_deduplication(lake: Lakehouse, inbox: Inbox, name: str, columns: Seque
     )
 
 
+def _identified(batch: DataFrame, run_id: str, after: Sequence[Table]) -> tuple[DataFrame, dict[str, int]]:
+    """Store a batch with its run, and with arrival numbers beyond those of some tables. Also returns their new note."""
+    start, observation = max(table.notes().get(NEXT_ARRIVAL_NO, 0) for table in after), Observation()
+    numbered = with_run(batch, run_id).withColumn(ARRIVAL_NO, F.monotonically_increasing_id() + start)
+    stored = materialize(numbered.observe(observation, F.max(ARRIVAL_NO).alias("last")))
+    return stored, {NEXT_ARRIVAL_NO: (observation.get["last"] or start) + 1}
+
+
+def _not_from_stream(table: Table, batch_label: str) -> DataFrame | None:
+    """The rows that the stream of this batch has not appended, if there are any."""
+    foreign = {label for label in table.labels() if stream_of(label) != stream_of(batch_label)}
+    if not foreign:
+        return None
+    rows = table.read(foreign.__contains__)
+    return rows if SOURCE_FILE in rows.columns else rows.withColumn(SOURCE_FILE, F.lit(None).cast("string"))
+
+
 def _check_sequence(config: DatasetConfig) -> None:
     if not config.sequence_columns:
-        raise ConfigError(f"Streaming '{config.name}' needs sequence_columns that order its rows uniquely")
+        raise ConfigError(f"Streaming '{config.name}' needs sequence_columns that order its rows")

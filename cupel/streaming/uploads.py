@@ -12,7 +12,8 @@ from cupel.operators.lineage import SOURCE_FILE, with_run
 from cupel.operators.schemas import union_all
 from cupel.sources.uploads import split_records, with_format
 from cupel.storage.lakehouse import Lakehouse
-from cupel.streaming.inbox import Inbox
+from cupel.storage.scratch import materialize
+from cupel.streaming.inbox import Inbox, split_off_known_keys, with_known_keys
 
 _SAME_DELIVERY = ["dataset_name", "file_format", "digest"]
 _IS_LOADED = "outcome = 'loaded'"
@@ -22,7 +23,7 @@ class UploadIngestion:
     """Loads well-formed records into Bronze, keeps bad ones aside and notes what became of every file.
 
     Files with the same dataset, format and text are one delivery, whatever their names. Texts are
-    compared by their SHA-256, so the ledger stays small.
+    compared by their SHA-256, so the stream's state stays small.
     """
 
     def __init__(self, lake: Lakehouse, name: str = "upload_records") -> None:
@@ -33,18 +34,22 @@ class UploadIngestion:
 
     def start(self, inbox: Inbox, run_id: str) -> StreamingQuery:
         """Ingest a stream of rows with ``file_id``, ``dataset_name``, ``file_name`` and ``file_text``."""
-        return inbox.start(self._lake, self._name, lambda batch, label: self.apply(batch, label, run_id))
 
-    def apply(self, uploads: DataFrame, label: str, run_id: str) -> None:
+        def prepare(uploads: DataFrame) -> DataFrame:
+            files = with_format(uploads).withColumn("digest", F.sha2("file_text", 256))
+            return with_known_keys(files, _SAME_DELIVERY, F.isnotnull("file_format"))
+
+        return inbox.start(self._lake, self._name, lambda batch, label: self._ingest(batch, label, run_id), prepare)
+
+    def _ingest(self, batch: DataFrame, label: str, run_id: str) -> None:
         """Ingest one batch. Repeating it under the same label changes nothing."""
-        files = with_format(uploads)
-        digests = files.select("file_id", "dataset_name", "file_format", F.sha2("file_text", 256).alias("digest"))
-        earlier = self.ledger.read(without=label).where(_IS_LOADED) if self.ledger.exists() else None
+        files, earlier = split_off_known_keys(materialize(batch), _SAME_DELIVERY)
+        digests = files.select("file_id", *_SAME_DELIVERY)
         marked = mark_first(digests, _SAME_DELIVERY, asc("file_id"), ["file_id"], "is_new", earlier=earlier)
         outcome = F.when(F.isnull("file_format"), "rejected").when(F.col("is_new"), "loaded").otherwise("repeated")
         entries = self.ledger.stage(marked.withColumn("outcome", outcome).drop("is_new"))
 
-        loaded = files.join(entries.read().where(_IS_LOADED), "file_id", "left_semi")
+        loaded = files.drop("digest").join(entries.read().where(_IS_LOADED), "file_id", "left_semi")
         records = with_run(split_records(loaded.withColumnRenamed("file_name", SOURCE_FILE)), run_id)
         good, bad = self.records.stage_split(records, F.col("is_bad"), self.bad_records)
         self.records.append(good.without("is_bad", "record_text"), label)

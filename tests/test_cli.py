@@ -82,9 +82,10 @@ def test_a_configured_csv_folder_is_streamed_and_then_compacted(spark, tmp_path,
         assert command("stream validate --config ~/stock.yaml --source-dir ~ --lake ~/lake") == 0
 
     assert command("compact silver stock --lake ~/lake") == 0
-    assert len(capsys.readouterr().out.splitlines()) == 2
+    assert len(capsys.readouterr().out.splitlines()) == 1
     lake = Lakehouse(spark, f"{tmp_path}/lake")
-    assert rows_of(lake.table("silver", "stock").read()) == [("1", "a", 'say "hi"'), ("3", "b", None)]
+    silver = lake.table("silver", "stock").read()
+    assert rows_of(silver, "line", "sku", "note") == [("1", "a", 'say "hi"'), ("3", "b", None)]
     assert rows_of(lake.table("quarantine", "stock").read(), "failed_rule") == [("duplicate_primary_key",)]
 
 
@@ -105,6 +106,18 @@ def test_settings_place_the_zones_and_size_the_demo(tmp_path, command, capsys):
     assert "never overwritten" in capsys.readouterr().err
 
 
+def test_generating_again_on_request_gives_the_same_rows_and_deletes_nothing(spark, tmp_path, command):
+    def orders():
+        return rows_of(spark.read.csv(f"{tmp_path}/demo/orders.csv", header=True))
+
+    assert command("generate --output-dir ~/demo --orders 7") == 0
+    first = orders()
+    (tmp_path / "demo" / "notes.txt").write_text("mine")
+    assert command("generate --output-dir ~/demo --orders 7 --replace") == 0
+    assert orders() == first
+    assert (tmp_path / "demo" / "notes.txt").exists() and len(list(tmp_path.glob("demo/_replaced/*/*"))) == 5
+
+
 @pytest.mark.parametrize(
     ("line", "message"),
     [

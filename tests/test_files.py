@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from cupel import MissingDataError
 from cupel.config import Source
 from cupel.sources import files
-from cupel.sources.files import read_source, write_csv, write_json_arrays
+from cupel.sources.files import read_records, read_source, write_csv, write_json_arrays
 from tests.support import frame, in_order, rows_of
 
 COLUMNS = "id long, one string, other string"
@@ -28,7 +28,14 @@ def test_csv_keeps_all_text_but_reads_empty_text_as_null(spark, tmp_path):
     rows, path = awkward_rows(), str(tmp_path / "out")
     write_csv(frame(spark, COLUMNS, rows), path)
     expected = [(number, one or None, other or None) for number, one, other in rows]
-    assert rows_of(read_source(spark, Source(path, "csv", COLUMNS))) == expected
+    assert rows_of(read_source(spark, Source(path, "csv", COLUMNS, multiline=True))) == expected
+
+
+def test_csv_lines_keep_all_text_without_line_breaks_and_none_counts_as_broken(spark, tmp_path):
+    rows, path = [row for row in awkward_rows() if not set("\r\n") & set(f"{row[1]}{row[2]}")], str(tmp_path / "out")
+    write_csv(frame(spark, COLUMNS, rows), path)
+    expected = [(number, one or None, other or None, None) for number, one, other in rows]
+    assert rows_of(read_records(spark, Source(path, "csv", COLUMNS)), "id", "one", "other", "raw_line") == expected
 
 
 def test_json_arrays_keep_all_text_and_stay_small(spark, tmp_path, monkeypatch):

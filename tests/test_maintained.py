@@ -8,10 +8,10 @@ from random import Random
 import pytest
 
 from cupel.functions import desc, has_null
-from cupel.operators.history import Tracking, type2_history
+from cupel.operators.history import Tracking, extend_history, type2_history
 from cupel.operators.merge import BestWins
 from cupel.plans.maintained import CurrentRows, History, Totals
-from cupel.storage.location import Journal
+from cupel.storage.location import Record
 from tests.support import frame, rows_of
 
 NEWEST = BestWins(["key"], desc("revision"))
@@ -26,15 +26,15 @@ def interrupt(monkeypatch):
     """Run some work, but fail its commit after the given number of successful ones."""
 
     def run_until(commits, work):
-        append, calls = Journal.append, count()
+        write, calls = Record.write, count()
 
-        def failing(journal, record):
+        def failing(record, content):
             if next(calls) == commits:
                 raise InterruptedError
-            append(journal, record)
+            write(record, content)
 
         with monkeypatch.context() as patch, suppress(InterruptedError):
-            patch.setattr(Journal, "append", failing)
+            patch.setattr(Record, "write", failing)
             work()
 
     return run_until
@@ -91,9 +91,8 @@ CHANGES = "key string, price int, at timestamp, batch int, line int, month strin
 
 
 @pytest.fixture
-def backlog(monkeypatch):
-    """Three deliveries, numbered with a gap, of which one pass takes two."""
-    monkeypatch.setattr("cupel.plans.maintained.DELIVERIES_PER_PASS", 2)
+def backlog():
+    """Three deliveries, numbered with a gap."""
     random = Random(2)
     return [
         (random.choice("aaabcdefg"), random.randrange(3), day(random.randint(1, 9)), batch, line, random.choice("xyz"))
@@ -101,22 +100,26 @@ def backlog(monkeypatch):
     ]
 
 
-def test_a_backlog_publishes_the_history_that_each_delivery_would_have_left(spark, lake, backlog):
+def test_each_delivery_leaves_the_history_that_a_rebuild_would(spark, lake, backlog):
     tracking = Tracking(["key"], ["price"], "at", ["line"])
     history = History(lake.table("gold", "prices"), lake.table("silver", "log"), tracking)
     changes = frame(spark, CHANGES, backlog)
-    history.apply(changes, "batch", by="batch")
-    for batch, version in zip((0, 2, 10), history.versions.versions(), strict=True):
-        rebuilt = type2_history(changes.where(f"batch <= {batch}"), tracking)
-        assert rows_of(history.versions.read(version)) == rows_of(rebuilt)
-
-    history.apply(changes.where("batch = 2"), "batch", by="batch")
-    assert rows_of(history.versions.read()) == rows_of(rebuilt)
+    for batch, newest in ((0, 0), (2, 2), (10, 10), (2, 10)):
+        history.apply(changes.where(f"batch = {batch}"), f"batch {batch}")
+        assert rows_of(history.versions.read()) == rows_of(type2_history(changes.where(f"batch <= {newest}"), tracking))
     assert history.log.read().count() == len(backlog)
 
 
+def test_a_history_is_extended_without_the_changes_before_the_new_ones(spark):
+    tracking, columns = Tracking(["key"], ["price"], "at", ["line"]), "key string, price int, at timestamp, line int"
+    old = frame(spark, columns, [("a", number % 2, day(number), number) for number in range(1, 9)])
+    new = frame(spark, columns, [("a", 0, day(20), 20), ("a", 7, day(21), 21)])
+    extended = extend_history(type2_history(old, tracking), new, new, tracking)
+    assert rows_of(extended) == rows_of(type2_history(old.union(new), tracking))
+
+
 @pytest.mark.parametrize("commits", [0, 2, 3])
-def test_a_backlog_reports_the_totals_after_each_delivery_and_resumes_midway(spark, lake, backlog, interrupt, commits):
+def test_a_backlog_reports_each_deliverys_totals_and_adds_them_once(spark, lake, backlog, interrupt, commits):
     def totals_after(batch):
         current = {row[0]: row for row in sorted(backlog, key=lambda row: (row[2], row[4])) if row[3] <= batch}
         return {month: sum(row[1] for row in current.values() if row[5] == month) for month in "xyz"}
@@ -129,7 +132,7 @@ def test_a_backlog_reports_the_totals_after_each_delivery_and_resumes_midway(spa
     interrupt(commits, apply)
     assert apply() == [
         (batch, month, total)
-        for batch in ((2, 10) if commits else (0, 2, 10))
+        for batch in (() if commits else (0, 2, 10))
         for month, total in totals_after(batch).items()
         if total != totals_after(batch - 1)[month]
     ]

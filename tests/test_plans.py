@@ -6,6 +6,7 @@ import pytest
 
 from cupel.jobs.duplicates import dedupe_latest_payments
 from cupel.jobs.profiling import source_preview
+from cupel.jobs.quality import STRICT_CONFIGS, config_change_impact
 from cupel.jobs.revenue import top_customers
 from cupel.operators.history import type2_history
 from cupel.shop.model import CUSTOMER_TRACKING
@@ -46,3 +47,9 @@ def test_validation_history_and_latest_rows_take_one_shuffle_each(spark, shop, s
         dedupe_latest_payments(spark, sample_shop),
     ]
     assert [plan_of(result).count("Exchange") for result in results] == [1, 1, 1]
+
+
+def test_trying_other_checks_scans_and_ranks_each_table_once(spark, sample_shop):
+    plan = plan_of(config_change_impact(spark, sample_shop))
+    assert plan.count("FileScan") == plan.count("Window [") == len(STRICT_CONFIGS)
+    assert "Join" not in plan

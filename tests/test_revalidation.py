@@ -1,12 +1,14 @@
 """Revalidating the touched keys leaves the same Silver and quarantine tables as refining everything."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 
 from cupel import ConfigError, run
 from cupel.operators.cleaning import clean
 from cupel.operators.validation import evaluate, quality_counts
+from cupel.plans import silver
 from cupel.plans.silver import read_outcomes
 from tests.support import dataset, rows_of
 
@@ -37,24 +39,23 @@ def deliver(lake, stock, tmp_path):
 
 
 def refresh(lake, config):
-    """Run Silver, hold the outcome against a full evaluation, and tell whether the stored files were kept."""
-    files = set(lake.table("silver", "things").read().inputFiles())
-    report = run(lake, "silver", mode="user", config=[config], run_id="later").reports["silver"]
+    """Run Silver, hold the outcome against a full evaluation, and tell whether it did without one."""
+    with patch.object(silver, "refine", wraps=silver.refine) as refine:
+        report = run(lake, "silver", mode="user", config=[config], run_id="later").reports["silver"]
     expected = evaluate(clean(lake.table("bronze", "things").read(), config), config)
     columns = ("arrival_no", "sku", "units", "failed_rule")
     assert rows_of(read_outcomes(lake, "things"), *columns) == rows_of(expected, *columns)
     assert rows_of(report.drop("dataset")) == rows_of(expected.agg(*quality_counts()))
-    return files <= set(lake.table("silver", "things").read().inputFiles())
+    return not refine.called
 
 
-def test_touched_rows_move_between_the_zones_and_the_others_stay_where_they_lie(lake, stock, deliver):
+def test_touched_rows_move_between_the_zones_and_the_others_keep_their_verdict(lake, stock, deliver):
     deliver("sku,units\nbroken,n/a\nrepaired,6\n,7\n")
-    lake.table("bronze", "things").compact()
     deliver("sku,units\ntwice,8\n twice ,9\nnew,1\n")
     assert refresh(lake, stock)
     rejected_by = dict(rows_of(lake.table("quarantine", "things").read(), "sku", "pipeline_run_id"))
     assert rejected_by == {"stuck": "first", "broken": "later", "twice": "later", None: "later"}
-    assert lake.quarantine_history("things").where("sku = 'stuck'").count() == 1
+    assert lake.quarantine_history("things").read().where("sku = 'stuck'").count() == 1
 
 
 def test_a_changed_config_or_a_new_column_refines_everything(lake, stock, deliver):

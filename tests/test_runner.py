@@ -6,15 +6,18 @@ from decimal import Decimal
 
 import pytest
 
-from cupel import ConfigError, Lakehouse, MissingDataError, run
+from cupel import ConfigError, Lakehouse, MissingDataError, load_configs, run
 from cupel.errors import RetriesExhaustedError
 from cupel.jobs.monitoring import run_restart_points
 from cupel.jobs.quality import revenue_bridge
 from cupel.jobs.revenue import revenue_by_month, top_customers
 from cupel.jobs.star import monthly_top_customers
+from cupel.operators.merge import DELIVERY_NO, SourceWins
 from cupel.plans import silver
+from cupel.plans.gold import refresh_star
 from cupel.plans.watermarking import WatermarkTracker, append_changed_rows
 from cupel.shop.audit import audit_zones
+from cupel.shop.model import SHOP_CONFIG, SHOP_STAR
 from tests.support import dataset, frame, plan_of, rows_of
 
 SHOP_FILES = {
@@ -138,6 +141,33 @@ def test_a_run_fills_all_zones_and_can_be_queried_and_repeated(spark, lake, land
     assert_holds_the_shop(lake)
 
 
+def test_a_refresh_relinks_facts_and_leaves_the_star_that_a_rebuild_would(lake, landing):
+    def deliver(name, *lines):
+        (landing / name).write_text("\n".join([SHOP_FILES[name].partition("\n")[0], *lines]))
+
+    def star():
+        return [rows_of(lake.table("gold", table.name).read()) for table in SHOP_STAR]
+
+    configs = list(load_configs(SHOP_CONFIG, str(landing)).values())
+    run(lake, config=configs)
+    items = lake.table("gold", "fact_order_items").folders()
+    deliver("customers.csv", "C1,Ada,Holm,ada@example.com,Harlow,CO,US,2024-01-01,2024-04-01")
+    deliver("orders.csv", "O1,C2,2024-03-05,completed,20.02,2024-04-01")
+    run(lake, mode="user", config=configs, datasets=["customers", "orders"])
+
+    assert rows_of(refresh_star(lake, SHOP_STAR, configs, "refresh")) == [
+        ("dim_customer", "C1", "inserted", None),
+        ("dim_date", "20240201", "deleted", None),
+        ("fact_orders", "O1", "updated", "date_key;order_timestamp;status"),
+        ("fact_orders", "O2", "updated", "customer_key"),
+    ]
+    assert lake.table("gold", "fact_order_items").folders() == items
+    assert rows_of(refresh_star(lake, SHOP_STAR, configs, "again")) == []
+    refreshed = star()
+    run(lake, "gold")
+    assert refreshed == star()
+
+
 def test_a_stopped_run_resumes_without_gold_seeing_half_of_silver(spark, lake, landing, outages):
     run(lake, source_dir=str(landing), run_id="earlier")
     outages.append(OSError("disk gone"))
@@ -146,14 +176,14 @@ def test_a_stopped_run_resumes_without_gold_seeing_half_of_silver(spark, lake, l
     with pytest.raises(MissingDataError, match="unfinished for customers, products, orders.*run the silver stage"):
         run(lake, "gold")
 
-    finished = lake.table("silver", "payments").version_id()
+    finished = lake.table("silver", "payments").folders()
     resumed = run(Lakehouse(spark, lake.root.path), source_dir=str(landing), run_id="stopped")
-    assert lake.table("silver", "payments").version_id() == finished
+    assert lake.table("silver", "payments").folders() == finished
     assert ("payments", 2, 1, 1, 0, 1, 0) in rows_of(resumed.reports["silver"])
     assert log_of(lake, "stopped") == ["bronze SUCCESS", "silver FAILED", "silver SUCCESS", "gold SUCCESS"]
     assert lake.runs.attempts("stopped")[1].error == "OSError: disk gone"
     assert_holds_the_shop(lake)
-    assert rows_of(lake.quarantine_history("payments"), "pipeline_run_id") == [("earlier",), ("stopped",)]
+    assert rows_of(lake.quarantine_history("payments").read(), "pipeline_run_id") == [("earlier",), ("stopped",)]
 
 
 @pytest.mark.parametrize("failures", [2, 3])
@@ -217,11 +247,33 @@ def test_merges_are_safe_to_replay_and_the_watermark_never_falls(lake, tmp_path)
         assert stored_stock(lake) == [(None, "6"), ("a", "5"), ("a", "5"), ("b", "3")]
 
 
-def test_skip_older_loads_rows_at_the_watermark_but_not_before_it(lake, tmp_path):
-    config = stock(tmp_path / "stock.csv", {"skip_older": True})
+def test_the_same_records_in_another_order_are_a_new_delivery_but_keyless_ones_come_once(lake, tmp_path):
+    config = stock(tmp_path / "stock.csv")
+    for text, last in (("k,0,\n", "0"), ("k,a,\nk,b,\n,x,\n", "b"), ("k,b,\nk,a,\n,x,\n", "a")):
+        load(lake, config, text)
+        assert stored_stock(lake)[-1] == ("k", last)
+    assert stored_stock(lake) == [(None, "x"), ("k", "a")]
+
+
+def test_the_watermark_moves_only_once_the_merged_table_is_written(lake, tmp_path, monkeypatch):
+    config = stock(tmp_path / "stock.csv")
     load(lake, config, "a,1,2024-05-01\n")
-    assert load(lake, config, "a,2,2024-04-30\nb,3,2024-05-01\n") == (1, datetime(2024, 5, 1))
+    before = lake.watermarks.get("things")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(SourceWins, "apply", lambda *_: 1 / 0)
+        load(lake, config, "a,2,2024-06-01\n")
+    assert (lake.watermarks.get("things"), stored_stock(lake)) == (before, [("a", "1")])
+    assert (load(lake, config), stored_stock(lake)) == ((1, datetime(2024, 6, 1)), [("a", "2")])
+
+
+def test_skip_older_accounts_for_every_row_and_loads_those_at_the_watermark(lake, tmp_path):
+    config = stock(tmp_path / "stock.csv", {"skip_older": True})
+    load(lake, config, "a,1,2024-05-01\nc,9,\n")
+    (tmp_path / "stock.csv").write_text("sku,units,seen\na,2,2024-04-30\nb,3,2024-05-01\nd,4,soon\n")
+    report = run(lake, "bronze", mode="user", config=[config]).reports["bronze"]
+    assert rows_of(report, "records_read", "records_skipped", "records_set_aside") == [(3, 1, 1)]
     assert stored_stock(lake) == [("a", "1"), ("b", "3")]
+    assert rows_of(lake.table("quarantine", "things_undated").read(), "sku") == [("c",), ("d",)]
 
 
 def test_each_delivery_folder_is_loaded_once_in_the_order_of_the_names(lake, tmp_path):
@@ -245,7 +297,10 @@ def test_a_backlog_of_deliveries_may_hold_empty_ones_and_new_columns(lake, tmp_p
         (tmp_path / "in" / str(number) / "stock.csv").write_text(text)
     assert load(lake, stock(tmp_path / "in", deliveries=True)) == (5, datetime(2024, 5, 1))
     assert stored_stock(lake) == [("a", "2"), ("b", "3"), ("c", "4")]
-    assert [version.notes["deliveries"][-1] for version in lake.table("bronze", "things").versions()] == [*"0123"]
+    delivered = rows_of(lake.deliveries("things").read(), DELIVERY_NO, "sku", "seen")
+    assert delivered[-2:] == [(2, "b", None), (3, "c", "2024-05-01")]
+    # Two passes over deliveries with different columns, and one rewrite.
+    assert len((lake.table("bronze", "things").location / "data").matches("*=*")) == 3
 
 
 def test_silver_is_redone_under_the_same_run_id_once_bronze_or_the_config_has_changed(lake, tmp_path):
@@ -268,5 +323,5 @@ def test_a_typed_watermark_reaches_the_parquet_scan_and_a_replay_loses_nothing(s
     for label, delivery in (("first", first), ("second", second), ("second", second)):
         append_changed_rows(changed, lake.watermarks, config, delivery, label)
     assert rows_of(changed.read(), "sku", "watermark_used") == [("a", None), ("b", None), ("d", 10), ("e", 10)]
-    tracker = WatermarkTracker(lake.watermarks, config, second.schema)
+    tracker = WatermarkTracker(lake.watermarks.get("things"), config, second.schema)
     assert "GreaterThanOrEqual(seen,11)" in plan_of(tracker.changed_rows(second))

@@ -123,3 +123,11 @@ def test_a_full_lookup_equals_a_full_join_whether_it_is_broadcast_salted_or_plai
     rows, table = skewed.selectExpr("id", f"{keys} AS key"), spark.range(-5, 400).selectExpr("id AS key", "1 AS found")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         assert rows_of(full_lookup(rows, table, ["key"], spread_by=["id"])) == rows_of(rows.join(table, "key", "full"))
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10MB"])
+@pytest.mark.parametrize("key", ["'k'", "string(NULL)"])
+def test_just_one_of_many_identical_rows_is_first_at_any_size(spark, threshold, key):
+    copies = spark.range(3000).selectExpr(f"{key} AS key", "7 AS line")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert mark_first(copies, ["key"], asc("line"), ["line"], "is_first").where("is_first").count() == 1

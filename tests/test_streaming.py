@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pytest
 
-from cupel import ConfigError
+from cupel import ConfigError, run
+from cupel.config import Source
+from cupel.plans.silver import read_outcomes
 from cupel.shop.tables import text_schema
 from cupel.streaming.alerts import FailureWatch
 from cupel.streaming.inbox import Inbox
@@ -56,7 +58,7 @@ def test_validation_catches_duplicates_of_earlier_batches_but_not_of_a_replay(la
         [(4, "a ", "x"), (5, "b", "x"), (6, None, "x"), (7, "c", "x")],
     ]
     feed(THINGS, pieces, lambda inbox: start_validation(lake, inbox, config, "live"))
-    assert rows_of(lake.table("silver", "things").read()) == [(1, "a", "x"), (7, "c", "x")]
+    assert rows_of(lake.table("silver", "things").read(), "line", "id", "note") == [(1, "a", "x"), (7, "c", "x")]
     assert dict(rows_of(lake.table("quarantine", "things").read(), "line", "failed_rule")) == {
         2: "required_value:note",
         3: "primary_key_null:id",
@@ -66,6 +68,58 @@ def test_validation_catches_duplicates_of_earlier_batches_but_not_of_a_replay(la
     }
 
 
+@pytest.mark.parametrize(
+    ("start", "after_stream"),
+    [
+        (start_upsert, [(2, "b"), (3, "a"), (4, "c")]),
+        (start_validation, [(1, "a"), (2, "b"), (4, "c")]),
+    ],
+)
+def test_a_stream_continues_the_tables_of_a_run_and_a_run_those_of_a_stream(spark, lake, tmp_path, start, after_stream):
+    def deliver(name, text):
+        (tmp_path / "in" / name).write_text("line,id,note\n" + text)
+
+    def assert_rows_have_identities():
+        for rows in (lake.table("bronze", "things").read(), read_outcomes(lake, "things")):
+            assert rows.select("arrival_no").dropna().distinct().count() == rows.count()
+
+    (tmp_path / "in").mkdir()
+    source = {"path": str(tmp_path / "in"), "format": "csv", "schema": THINGS}
+    config = dataset(source=source, primary_key=["id"], sequence_columns=["line"], incremental={"enabled": True})
+    deliver("1.csv", "1,a,x\n2,b,x\n")
+    run(lake, mode="user", config=[config])
+
+    # The last line is made up to be broken.
+    deliver("2.csv", '3,a,y\n4,c,y\n5,b,"open\n')
+    start(lake, Inbox.of(spark, config.source), config, "live").awaitTermination()
+    streamed = lake.table("bronze" if start is start_upsert else "silver", "things").read()
+    assert rows_of(streamed, "line", "id") == after_stream
+    assert_rows_have_identities()
+
+    deliver("3.csv", "6,d,z\n")
+    run(lake, mode="user", config=[config])
+    assert rows_of(lake.table("silver", "things").read(), "line", "id") == [(2, "b"), (3, "a"), (4, "c"), (6, "d")]
+    assert rows_of(lake.table("quarantine", "things").read(), "raw_line") == [('5,b,"open',)]
+    assert_rows_have_identities()
+
+
+def test_validation_remembers_keys_without_reading_what_it_has_stored(spark, lake, tmp_path):
+    config, inbox = dataset(primary_key=["id"], sequence_columns=["line"]), Inbox(str(tmp_path / "inbox"), THINGS)
+    for line in (1, 2):
+        frame(spark, THINGS, [(line, "a", "x")]).write.parquet(f"{inbox.path}/{line}")
+        start_validation(lake, inbox, config, "live").awaitTermination()
+        # Made-up damage: the next batch fails if it opens these files.
+        for file in Path(lake.zone("silver").path).rglob("*.parquet"):
+            file.write_text("not Parquet")
+    assert rows_of(lake.table("quarantine", "things").read(), "line", "failed_rule") == [(2, "duplicate_primary_key")]
+
+
+@pytest.mark.parametrize("file_format", ["json", "parquet"])
+def test_a_stream_whose_files_could_bring_new_columns_needs_a_declared_schema(spark, tmp_path, file_format):
+    with pytest.raises(ConfigError, match="Declare source.schema"):
+        Inbox.of(spark, Source(str(tmp_path), file_format))
+
+
 def test_deduplication_passes_each_record_once(lake, feed):
     pieces = [[(1, "a", None), (2, "a ", None)], [(3, "a", ""), (4, "a", None)]]
     feed(THINGS, pieces, lambda inbox: start_deduplication(lake, inbox, "things", ["id", "note"]))

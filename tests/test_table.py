@@ -26,7 +26,8 @@ def source_wins(stored, delivery):
 
 
 def best_wins(stored, delivery):
-    return list({row[0]: row for row in sorted(stored + delivery)}.values())
+    best = {row[0]: row for row in sorted(stored + delivery)}
+    return replace_groups(stored, [best[key] for key in {key for key, *_ in delivery}])
 
 
 def replace_groups(stored, delivery):
@@ -53,47 +54,49 @@ def table(lake):
         (AddUp(["key"]), add_up, "abcdefgh"),
     ],
 )
-def test_deferred_and_rewritten_merges_equal_merging_one_by_one(spark, table, monkeypatch, rule, model, keys):
-    monkeypatch.setattr("cupel.storage.table.MAX_WAITING_DELIVERIES", 4)
-    random, expected = Random(1), None
-    for number in range(7):
-        delivery = [(random.choice(keys), random.randrange(9), 10 * number + row) for row in range(6)]
-        expected = delivery if expected is None else model(expected, delivery)
+def test_each_merge_is_written_out_and_a_backlog_at_once_gives_the_same_rows(spark, table, rule, model, keys):
+    random = Random(1)
+    first, *later = [[(random.choice(keys), random.randrange(9), 10 * no + row) for row in range(6)] for no in range(5)]
+    table.replace(frame(spark, COLUMNS, first))
+    stored, expected = table.read(), first
+    for delivery in later:
+        expected = model(expected, delivery)
         table.merge(frame(spark, COLUMNS, delivery), rule)
-        assert rows_of(table.read()) == in_order(expected)
-    waiting = [len(version.deliveries) for version in table.versions()]
-    assert max(waiting) > 1 and 0 in waiting[1:]
-    table.compact()
-    assert rows_of(table.read()) == in_order(expected)
+        assert rows_of(spark.read.parquet(*table.folders())) == in_order(expected)
     assert "Exchange" not in plan_of(table.read())
 
+    numbered = [(*row, number) for number, delivery in enumerate(later) for row in delivery]
+    assert rows_of(rule.apply(stored, frame(spark, f"{COLUMNS}, {DELIVERY_NO} int", numbered))) == in_order(expected)
 
-def test_a_small_delivery_does_not_rewrite_the_stored_files(spark, table):
-    table.replace(frame(spark, COLUMNS, [("a", 1, 1)]))
-    stored_files = set(table.read().inputFiles())
-    table.merge(frame(spark, COLUMNS, [("a", 2, 2)]), SourceWins(["key"], "row_no"))
-    assert stored_files < set(table.read().inputFiles())
 
+def test_a_partitioned_merge_rewrites_only_the_partitions_that_change(spark, table):
+    def add(*keys):
+        changes = frame(spark, "key int, value long", [(key, 1) for key in keys])
+        table.merge(changes, rule, partition=F.expr("key DIV 10"))
+        return set(table.folders())
 
-@pytest.mark.parametrize(("delivered", "waiting"), [(10, 1), (20_000, 0)])
-def test_a_table_is_rewritten_once_its_deliveries_are_large_in_proportion(spark, table, delivered, waiting):
-    def sums(count):
-        return spark.range(count, numPartitions=1).selectExpr("id AS key", "1L AS value")
+    rule = AddUp(["key"])
+    before, after = add(1, 2, 11, 21), add(2, 31)
+    assert (len(before), len(after), len(before & after)) == (3, 4, 2)
+    assert rows_of(table.read()) == [(1, 1), (2, 2), (11, 1), (21, 1), (31, 1)]
 
-    for count in (50_000, delivered):
-        table.merge(sums(count), AddUp(["key"]))
-    table.compact_if_due()
-    assert len(table.versions()[-1].deliveries) == waiting
-    assert rows_of(table.read().groupBy("value").count()) == [(1, 50_000 - delivered), (2, delivered)]
 
-
-def test_an_append_is_refused_if_it_would_lose_columns_or_waiting_merges(spark, table):
-    table.append(spark.range(1), "first")
-    with pytest.raises(ValueError, match="Cannot append"):
-        table.append(spark.range(1).toDF("other"), "second")
+def test_an_append_may_follow_a_merge_and_may_add_or_widen_columns(spark, table):
     table.merge(spark.range(1), BestWins(["id"], desc("id")))
-    with pytest.raises(ValueError, match="Cannot append"):
-        table.append(spark.range(1), "second")
+    merged = table.folders()
+    table.append(frame(spark, "note string", [("x",)]), "added")
+    assert table.folders()[:1] == merged
+    table.append(frame(spark, "id string", [("y",)]), "widened")
+    table.append(frame(spark, "id int", [(7,)]), "narrower")
+    assert rows_of(table.read()) == [(None, "x"), ("0", None), ("7", None), ("y", None)]
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10MB"])
+def test_stored_repeats_of_keys_that_are_not_delivered_stay_at_any_size(spark, threshold):
+    stored = [("a", 1, 1), ("a", 2, 2), (None, 1, 3), (None, 2, 4), ("b", 1, 5), ("b", 3, 6)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        rule, delivery = BestWins(["key"], desc("value")), frame(spark, COLUMNS, [("b", 2, 7)])
+        assert rows_of(merge(frame(spark, COLUMNS, stored), delivery, rule)) == in_order([*stored[:4], ("b", 3, 6)])
 
 
 def test_few_changes_to_a_large_table_shuffle_only_the_rows_that_they_touch(spark):
@@ -110,8 +113,6 @@ def test_a_merge_widens_types_and_adds_columns(spark, table):
     table.merge(frame(spark, "key int, value int, gone string, row_no long", [(1, 1, "x", 1), (2, 2, "y", 2)]), rule)
     table.merge(frame(spark, "row_no long, key string, value double, added string", [(3, "2", 2.5, "z")]), rule)
     assert rows_of(table.read(), "key", "value", "gone", "added") == [("1", 1.0, "x", None), ("2", 2.5, None, "z")]
-    table.compact()
-    assert rows_of(table.read_deliveries(), DELIVERY_NO, "value") == [(0, 1.0), (0, 2.0), (1, 2.5)]
 
 
 def test_a_merge_needs_a_key():
@@ -125,7 +126,7 @@ def test_labels_make_appends_and_merges_safe_to_repeat(spark, lake, table):
         table.append(frame(spark, COLUMNS, [(label, 1, 1)]), label)
         sums.merge(frame(spark, COLUMNS, [("a", 1, 1)]), AddUp(["key"]), label)
     assert rows_of(table.read(), "key") == [("first",), ("second",)]
-    assert rows_of(table.read(without="second"), "key") == [("first",)]
+    assert rows_of(table.read(lambda label: label != "second"), "key") == [("first",)]
     assert rows_of(sums.read()) == [("a", 2, 2)]
 
 
@@ -137,8 +138,6 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
 
     table.replace(table.read().selectExpr("string(id + 1) AS text"))
     assert rows_of(table.read()) == [("1",), ("2",)]
-    assert rows_of(table.read(table.versions()[0])) == [(0,), (1,)]
-    assert len(table.unused_folders()) == 2
 
 
 @pytest.mark.parametrize("limit", [0, 2, 4])
@@ -158,10 +157,10 @@ def test_a_row_without_a_delivery_number_fails_the_write_rather_than_getting_los
 def test_one_month_is_replaced_and_read_alone(spark, lake):
     months = MonthlyTable(lake.zone("silver") / "sales", "at", "month")
     sales = frame(spark, "at timestamp, amount int", [(datetime(2024, 1, 31, 23), 1), (datetime(2024, 2, 1), 2)])
-    months.replace_months(sales)
+    months.replace(sales)
     january = set(Path(months.location.path, "month=2024-01").iterdir())
 
-    months.replace_months(frame(spark, "at timestamp, amount int", [(datetime(2024, 2, 9), 3)]))
+    months.replace(frame(spark, "at timestamp, amount int", [(datetime(2024, 2, 9), 3)]), ["2024-02"])
     assert rows_of(months.read(), "month", "amount") == [("2024-01", 1), ("2024-02", 3)]
     assert set(Path(months.location.path, "month=2024-01").iterdir()) == january
 
@@ -171,6 +170,15 @@ def test_one_month_is_replaced_and_read_alone(spark, lake):
     assert rows_of(months.read(sales.schema).where("month = '2024-02'"), "amount") == [(3,)]
 
 
+@pytest.mark.parametrize("named", [(), ("2024-01", "2024-02")])
+def test_an_order_that_moves_to_another_month_is_stored_once(spark, lake, named):
+    months, columns = MonthlyTable(lake.zone("silver") / "sales", "at", "month"), "at timestamp, amount int"
+    months.replace(frame(spark, columns, [(datetime(2024, 1, 5), 10), (datetime(2024, 2, 5), 20)]))
+    months.replace(frame(spark, columns, [(datetime(2024, 2, 1), 10), (datetime(2024, 2, 5), 20)]), named)
+    assert months.months() == ["2024-02"]
+    assert rows_of(months.read(), "amount") == [(10,), (20,)]
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -1,9 +1,14 @@
 """Awkward but common source files, from Bronze to Silver. Their content is made up for the tests."""
 
+import json
+from datetime import date, datetime
+
 import pytest
 
 from cupel import ConfigError, run
-from tests.support import dataset, rows_of
+from cupel.plans.silver import read_outcomes
+from cupel.sources.files import read_source
+from tests.support import dataset, frame, rows_of, settings
 
 
 @pytest.fixture
@@ -50,10 +55,101 @@ def test_nested_fields_may_come_and_go(refine):
     ("texts", "fields", "message"),
     [
         (['{"id": "a"}', '{"other": "b"}'], {}, "lacks configured columns: id"),
-        (['[{"id": "a"},'], {}, "is well-formed JSON"),
+        (['[{"id": "a"},'], {}, "in is not a well-formed JSON array"),
+        (["nonsense"], {}, "is well-formed JSON"),
         (['{"id": "a", "device": {"kind": "till"}}'], {"type_casts": {"device": "int"}}, "impossible cast"),
     ],
 )
 def test_files_that_do_not_fit_their_config_are_refused(refine, texts, fields, message):
     with pytest.raises(ConfigError, match=message):
         refine("json", *texts, **fields)
+
+
+@pytest.fixture
+def load(lake, tmp_path):
+    """Add files to one source folder, take it to Silver, and return its config."""
+
+    def deliver(file_format, texts, source=None, **fields):
+        (tmp_path / "in").mkdir(exist_ok=True)
+        for name, text in texts.items():
+            (tmp_path / "in" / name).write_text(text)
+        config = dataset(source={"path": str(tmp_path / "in"), "format": file_format, **(source or {})}, **fields)
+        run(lake, mode="user", config=[config], run_id=max(texts, default="none"))
+        return config
+
+    return deliver
+
+
+def json_texts(in_array, in_lines):
+    array = json.dumps([{"id": f"a{number}"} for number in range(in_array)], indent=2)
+    return {"my array.json": array, "lines [1].json": "".join(f'{{"id": "l{no}", "x": 1}}\n' for no in range(in_lines))}
+
+
+@pytest.mark.parametrize("sizes", [(200, 100), (10, 290)])
+def test_arrays_and_json_lines_load_together_whichever_is_larger(lake, load, sizes):
+    load("json", json_texts(*sizes), primary_key=["id"])
+    assert rows_of(read_outcomes(lake, "things").groupBy("zone", "x").count()) == [
+        ("silver", None, sizes[0]),
+        ("silver", "1", sizes[1]),
+    ]
+
+
+@pytest.mark.parametrize(("multiline", "named"), [(True, "lines"), (False, "array")])
+def test_a_file_that_contradicts_the_configured_layout_is_refused(load, multiline, named):
+    with pytest.raises(ConfigError, match=f"{named}.* does not have the configured JSON layout"):
+        load("json", json_texts(2, 2), {"multiline": multiline})
+
+
+@pytest.mark.parametrize("broken", ['[{"id": "a0"}, {"id', '[{"id": "a0"}]\n[{"id": "a1"}]', '[{"id": "a0"}, 7]'])
+def test_an_array_that_does_not_parse_fails_the_load_and_leaves_the_table(lake, load, broken):
+    load("json", json_texts(100, 0), {"schema": "id string"})
+    with pytest.raises(ConfigError, match="z.json is not a well-formed JSON array"):
+        load("json", {"z.json": broken}, {"schema": "id string"})
+    assert [attempt.status for attempt in lake.runs.attempts("z.json")] == ["FAILED"]
+    assert [lake.table(zone, "things").read().count() for zone in ("bronze", "silver")] == [100, 100]
+
+
+def test_broken_csv_lines_are_quarantined_with_their_text_and_cost_no_other_line(spark, lake, load):
+    broken = {10: '10,"open,5', 20: "21,Smith, John,5", 30: "30,short", 40: '40,name,"open'}
+    lines = [broken.get(number, f'{number},"a ""b"", c",5" disk') for number in range(1000)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        config = load("csv", {"big.csv": "\n".join(["id,name,note", *lines])}, primary_key=["id"])
+        assert read_source(spark, config.source).rdd.getNumPartitions() > 4
+    silver = lake.table("silver", "things").read()
+    assert rows_of(silver.groupBy("name", "note").count()) == [('a "b", c', '5" disk', 996)]
+    rejected = rows_of(lake.table("quarantine", "things").read(), "raw_line", "failed_rule")
+    assert rejected == [(line, "malformed_record") for line in broken.values()]
+
+
+@pytest.mark.parametrize("padded", ["01.csv", "02.csv"])
+@pytest.mark.parametrize("split_bytes", ["512", "128MB"])
+def test_the_survivor_does_not_depend_on_the_sizes_of_files_or_splits(spark, lake, load, padded, split_bytes):
+    texts = {"01.csv": "id,note\nk,first\n", "02.csv": "id,note\nk,second\n"}
+    texts[padded] += "".join(f"{number},filler\nj,{number}\n" for number in range(300))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        load("csv", texts, primary_key=["id"])
+    survivors = lake.table("silver", "things").read().where("id IN ('j', 'k')")
+    assert rows_of(survivors, "id", "note") == [("j", "0"), ("k", "first")]
+
+
+def test_a_column_that_only_a_later_parquet_file_has_arrives(spark, lake, load, tmp_path):
+    frame(spark, "id int, early string", [(1, "x")]).write.parquet(f"{tmp_path}/in")
+    frame(spark, "id int, late string", [(2, "y")]).write.parquet(f"{tmp_path}/in", "append")
+    load("parquet", {})
+    assert rows_of(lake.table("silver", "things").read(), "id", "early", "late") == [(1, "x", None), (2, None, "y")]
+
+
+@pytest.mark.parametrize(
+    ("fields", "expected"),
+    [
+        ({}, [datetime(2024, 1, 5, 10, 30), datetime(2024, 3, 10, 2, 3, 7), datetime(2024, 1, 5, 9), None, None]),
+        ({"strict_casts": True}, [None, None, datetime(2024, 1, 5, 9), None, None]),
+        ({"time_formats": {"at": "dd.MM.yyyy HH:mm"}}, [None, None, None, datetime(2024, 1, 5, 10, 30), None]),
+    ],
+)
+def test_times_are_read_plainly_strictly_or_by_a_format_and_always_as_utc(refine, fields, expected):
+    texts = ["2024-01-05 10:30", "2024-3-10 2:3:7", "2024-01-05T10:00:00+01:00", "05.01.2024 10:30", "12:30:00"]
+    lines = "".join(f"{number},{text},{text}\n" for number, text in enumerate(texts))
+    silver = refine("csv", "id,at,day\n" + lines, type_casts={"at": "timestamp", "day": "date"}, **fields)
+    assert [at for _, at in rows_of(silver, "id", "at")] == expected
+    assert rows_of(silver, "id", "day")[1] == ("1", date(2024, 3, 10))

@@ -113,7 +113,7 @@ def test_a_changed_config_shows_rows_that_enter_and_leave_quarantine(spark):
 
 
 def test_sound_rows_parse_each_value_once(spark):
-    config = dataset(required_columns=["amount"], type_casts={"amount": "decimal(12,2)"})
+    config = dataset(strict_casts=True, required_columns=["amount"], type_casts={"amount": "decimal(12,2)"})
     texts = spark.range(3).selectExpr("if(id = 1, 'n/a', string(id)) AS amount")
     sound = sound_rows(clean(texts, config), config)
     assert rows_of(sound) == [(0,), (2,)]
