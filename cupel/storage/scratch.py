@@ -7,8 +7,12 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.errors import ConfigError
+from cupel.session import session_defaults
 from cupel.storage.location import Location
 
+# Spark otherwise keeps a finished step's shuffle files on the executors until some later garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
@@ -30,5 +34,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = (scratch_folder(spark, "step") / "rows").path
-    rows.write.parquet(path)
+    with session_defaults(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
