@@ -43,10 +43,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def in_order(rows: Iterable[Sequence[Any]]) -> list[tuple]:
-    """Sort rows with nulls first. Inexact numbers decide last."""
+    """Sort rows with nulls first. Inexact numbers decide last, with NaN after all others."""
 
     def key(row: tuple) -> list:
         values = sorted(row, key=lambda value: isinstance(value, float))
+        values = ["NaN" if value != value else value for value in values]
         return [(value is not None, type(value).__name__, value) for value in values]
 
     return sorted((tuple(map(_plain, row)) for row in rows), key=key)
