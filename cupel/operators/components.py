@@ -7,12 +7,14 @@ logarithm of a chain's length rather than with the length.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cupel.functions import quoted
 from cupel.operators.joins import lookup
-from cupel.storage.scratch import materialize
+from cupel.storage.scratch import discard, materialize
 
 
 def cluster_by_shared_values(rows: DataFrame, node: str, value: str) -> DataFrame:
@@ -29,7 +31,7 @@ def cluster_by_shared_values(rows: DataFrame, node: str, value: str) -> DataFram
         .where("holders > 1")
     )
     links = lookup(held, hubs, ["value"], spread_by=["high"], how="inner").where("high != low")
-    stars = contract_to_stars(materialize(links.select("high", "low").distinct()))
+    stars = contract_to_stars(links.select("high", "low"))
 
     sizes = stars.groupBy("low").agg((F.count("*") + 1).alias("cluster_size"))
     members = held.select("high").distinct().join(stars, "high", "left").withColumn("low", F.coalesce("low", "high"))
@@ -39,19 +41,21 @@ def cluster_by_shared_values(rows: DataFrame, node: str, value: str) -> DataFram
 
 def contract_to_stars(links: DataFrame) -> DataFrame:
     """Rewire links ``high > low`` until every node but a cluster's least has one link, to that least node."""
+    links = materialize(links.distinct())
     has_forks = has_chains = True
     while has_forks or has_chains:
         # Once no node has two lesser neighbours, a large-star step cannot give it a second one.
         if has_forks:
-            links, has_forks = _store_step(_small_star(links))
-        links, has_chains = _store_step(_large_star(links))
+            links, has_forks = _take_step(_small_star, links)
+        links, has_chains = _take_step(_large_star, links)
     return links
 
 
-def _store_step(links: DataFrame) -> tuple[DataFrame, bool]:
-    """Store a step's links, which cuts their lineage, and tell whether any of them moved."""
+def _take_step(step: Callable[[DataFrame], DataFrame], links: DataFrame) -> tuple[DataFrame, bool]:
+    """Store a step's links in place of the old ones, which cuts their lineage, and tell whether any of them moved."""
     observation = Observation()
-    stored = materialize(links.observe(observation, F.count_if("moved").alias("moved")).drop("moved"))
+    stored = materialize(step(links).observe(observation, F.count_if("moved").alias("moved")).drop("moved"))
+    discard(links)
     return stored, observation.get["moved"] > 0
 
 

@@ -70,6 +70,11 @@ class Location:
         self._file_system.deleteOnExit(folder._hadoop_path)
         return folder
 
+    def remove_temporary_folder(self) -> None:
+        """Remove now a folder from :meth:`make_temporary_folder`. Any other path is left alone."""
+        if self._file_system.cancelDeleteOnExit(self._hadoop_path):
+            self._file_system.delete(self._hadoop_path, True)
+
     def move_to(self, target: Location) -> None:
         target.parent.make_folder()
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from cupel.storage.location import Location
 # Spark otherwise keeps a finished step's shuffle files on the executors until some later garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_FOLDERS: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
@@ -33,7 +36,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     a known size and can be read column by column.
     """
     spark = rows.sparkSession
-    path = (scratch_folder(spark, "step") / "rows").path
+    folder = scratch_folder(spark, "step")
+    path = (folder / "rows").path
     with session_defaults(spark, _RELEASE_SHUFFLES):
         rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of results of :func:`materialize` that nothing will read again."""
+    for table in tables:
+        _FOLDERS.pop(table).remove_temporary_folder()

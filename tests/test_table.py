@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from cupel import ConfigError, MissingDataError
 from cupel.functions import desc
 from cupel.operators.merge import DELIVERY_NO, AddUp, BestWins, ReplaceGroups, SourceWins, merge
+from cupel.storage.location import Location
 from cupel.storage.monthly import MonthlyTable
-from cupel.storage.scratch import materialize, scratch_folder
+from cupel.storage.scratch import discard, materialize, scratch_folder
 from tests.support import frame, in_order, plan_of, rows_of, settings
 
 COLUMNS = "key string, value long, row_no long"
@@ -185,6 +186,14 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_only_scratch_tables_can_be_discarded(spark, tmp_path):
+    stored = materialize(spark.range(3))
+    folder = Path(stored.inputFiles()[0].removeprefix("file:")).parent
+    discard(stored)
+    Location(spark, str(tmp_path)).remove_temporary_folder()
+    assert tmp_path.exists() and not folder.exists()
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ConfigError, match="spark.checkpoint.dir"):
