@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import math
 import warnings
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cupel.errors import ConfigError
@@ -22,10 +23,14 @@ from cupel.llm.documents import doc_id, whole_text
 from cupel.operators.joins import lookup
 from cupel.storage.scratch import materialize
 
-_CELLS_PER_FILE = 1_000_000
+# Up to this many cells are fitted within one task, which spares each sweep its shuffles.
+CELLS_PER_TASK = 200_000
 # A mix that misplaces more than this share of its budget in some dimension is reported.
 _NOTABLE_MISS = 0.02
 
+# Adds to each cell the sums of some named values over all cells that agree with it in one column.
+_WithSums = Callable[[DataFrame, str, Mapping[str, Column]], DataFrame]
+
 
 @dataclass(frozen=True)
 class Target:
@@ -83,8 +88,11 @@ def mix_to_targets(
         F.greatest(tokens, F.lit(0)).cast("double").alias("tokens"),
         F.xxhash64(F.lit(seed), doc_id(), F.when(F.isnull("doc_id"), whole_text())).alias("draw"),
     )
-    cells = _store_compactly(labelled.groupBy(*dimensions).agg(F.sum("tokens").alias("tokens")))
-    fitted = _rake(_with_wanted_tokens(cells, dimensions, budget), list(dimensions), budget, tolerance)
+    cells = materialize(labelled.groupBy(*dimensions).agg(F.sum("tokens").alias("tokens")))
+    with_sums = _sums_in_one_task if cells.count() <= CELLS_PER_TASK else partial(_sums_by_join, cell=list(dimensions))
+    for dimension, target in dimensions.items():
+        cells = _with_wanted_tokens(cells, dimension, target, budget, with_sums)
+    fitted = _rake(cells, list(dimensions), budget, tolerance, with_sums)
 
     calibrated = lookup(labelled, fitted.select(*dimensions, "probability"), list(dimensions), spread_by=["draw"])
     sampled = F.shiftrightunsigned("draw", 11) / 2.0**53 < F.col("probability")
@@ -97,68 +105,55 @@ def _label(value: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))
 
 
-def _store_compactly(cells: DataFrame) -> DataFrame:
-    """Store the cells in as few files as their number calls for, because every sweep reads them several times."""
-    stored = materialize(cells)
-    files = stored.count() // _CELLS_PER_FILE + 1
-    return stored if len(stored.inputFiles()) <= files else materialize(stored.repartition(files))
+def _sums_in_one_task(cells: DataFrame, by: str, values: Mapping[str, Column]) -> DataFrame:
+    sums = {name: F.sum(value).over(Window.partitionBy(by)) for name, value in values.items()}
+    return cells.coalesce(1).withColumns(sums)
 
 
-def _with_wanted_tokens(cells: DataFrame, dimensions: Mapping[str, Target], budget: float) -> DataFrame:
-    """Add ``wanted_<dimension>``: the tokens that the sample should have of the cell's value in that dimension."""
-    result = cells
-    for dimension, target in dimensions.items():
-        named = (F.when(F.col(dimension) == _label(F.lit(value)), share) for value, share in target.shares.items())
-        values = (
-            cells.groupBy(dimension)
-            .agg(F.sum("tokens").alias("tokens"))
-            .withColumn("fixed", F.when(F.col("tokens") > 0, F.coalesce(*named, F.lit(None).cast("double"))))
-            .withColumn("free", F.when(F.isnull("fixed") & (F.col("tokens") > 0), F.pow("tokens", target.exponent)))
-        )
-        total, fixed, free = values.agg(*(F.zeroifnull(F.sum(name)) for name in ("tokens", "fixed", "free"))).first()
-        rest = max(0.0, 1 - math.fsum(target.shares.values())) if free else 0.0
-        share = F.try_divide(F.coalesce("fixed", rest * F.try_divide("free", F.lit(free))), F.lit(fixed + rest))
-        wanted = values.select(dimension, (budget * total * F.zeroifnull(share)).alias(f"wanted_{dimension}"))
-        result = lookup(result, wanted, [dimension], spread_by=list(dimensions), drawn_from=cells)
-    return materialize(result)
-
-
-def _rake(cells: DataFrame, dimensions: Sequence[str], budget: float, tolerance: float) -> DataFrame:
+def _sums_by_join(cells: DataFrame, by: str, values: Mapping[str, Column], cell: Sequence[str]) -> DataFrame:
+    sums = materialize(cells.groupBy(by).agg(*(F.sum(value).alias(name) for name, value in values.items())))
+    return materialize(lookup(cells, sums, [by], spread_by=cell))
+
+
+def _with_wanted_tokens(
+    cells: DataFrame, dimension: str, target: Target, budget: float, with_sums: _WithSums
+) -> DataFrame:
+    """Add ``wanted_<dimension>``: the cell's part, by its tokens, of what the sample should have of its value."""
+    named = (F.when(F.col(dimension) == _label(F.lit(value)), share) for value, share in target.shares.items())
+    share, part = F.coalesce(*named, F.lit(None).cast("double")), F.try_divide("tokens", "of_value")
+    fixed, free = part * share, F.when(share.isNull(), part * F.pow("of_value", target.exponent))
+    by_value = with_sums(cells, dimension, {"of_value": F.col("tokens")}).withColumn("corpus", F.lit(0))
+    totals = with_sums(by_value, "corpus", {"all_tokens": F.col("tokens"), "all_fixed": fixed, "all_free": free})
+
+    rest = F.when(F.col("all_free") > 0, max(0.0, 1 - math.fsum(target.shares.values()))).otherwise(0.0)
+    wanted = F.try_divide(F.coalesce(fixed, rest * F.try_divide(free, "all_free")), F.zeroifnull("all_fixed") + rest)
+    tokens = budget * F.col("all_tokens") * F.zeroifnull(wanted)
+    return totals.select(*cells.columns, tokens.alias(f"wanted_{dimension}"))
+
+
+def _rake(
+    cells: DataFrame, dimensions: Sequence[str], budget: float, tolerance: float, with_sums: _WithSums
+) -> DataFrame:
     """Add ``probability``. A cell's ``scale`` may exceed 1, so that the other cells make up for what it lacks."""
     probability = F.least("scale", F.lit(1.0))
-    expected = F.col("tokens") * probability
+    expected, whole_budget = F.col("tokens") * probability, budget * F.sum("tokens")
     cells = cells.withColumns({"scale": F.lit(budget), "probability": F.lit(budget)})
-    moved, allowed = math.inf, 0.0
-    while moved > allowed:
-        swept = cells
+    while True:
+        swept, sweep = cells, Observation()
         for dimension in dimensions:
-            step = F.coalesce(F.try_divide(F.max(f"wanted_{dimension}"), F.sum(expected)), F.lit(1.0))
-            steps = swept.groupBy(dimension).agg(step.alias("step"))
-            swept = lookup(swept, steps, [dimension], spread_by=dimensions, drawn_from=cells)
-            swept = swept.withColumn("scale", F.col("scale") * F.col("step")).drop("step")
-        sweep = Observation()
-        change = F.sum(F.abs(expected - F.col("tokens") * F.col("probability")))
-        watched = swept.observe(sweep, change.alias("moved"), F.sum("tokens").alias("tokens"))
-        cells = materialize(watched.withColumn("probability", probability))
-        moved, allowed = sweep.get["moved"] or 0.0, tolerance * budget * (sweep.get["tokens"] or 0.0)
-    _warn_of_missed_targets(cells, dimensions)
+            step = F.coalesce(F.try_divide("goal", "now"), F.lit(1.0))
+            swept = (
+                with_sums(swept, dimension, {"goal": F.col(f"wanted_{dimension}"), "now": expected})
+                .withColumns({f"miss_{dimension}": F.abs(step - 1) * expected, "scale": F.col("scale") * step})
+                .drop("goal", "now")
+            )
+        moved = F.sum(F.abs(expected - F.col("tokens") * F.col("probability")))
+        missed = F.array_max(F.array(*(F.sum(f"miss_{dimension}") for dimension in dimensions)))
+        shares = (F.zeroifnull(F.try_divide(tokens, whole_budget)) for tokens in (moved, missed))
+        watched = swept.observe(sweep, *(share.alias(name) for share, name in zip(shares, ("moved", "missed"))))
+        cells = materialize(watched.withColumn("probability", probability).select(cells.columns))
+        if sweep.get["moved"] <= tolerance:
+            break
+    if (worst := sweep.get["missed"]) > _NOTABLE_MISS:
+        warnings.warn(f"The corpus cannot meet these targets: {worst:.0%} of the budget is misplaced", stacklevel=3)
     return cells
-
-
-def _warn_of_missed_targets(cells: DataFrame, dimensions: Sequence[str]) -> None:
-    margins = F.array(
-        *(
-            F.struct(F.lit(name).alias("dimension"), F.col(name).alias("value"), F.col(f"wanted_{name}").alias("wanted"))
-            for name in dimensions
-        )
-    )
-    misses = (
-        cells.select(F.inline(margins), F.expr("tokens * probability AS expected"))
-        .groupBy("dimension", "value")
-        .agg(F.max("wanted").alias("wanted"), F.sum("expected").alias("expected"))
-        .groupBy("dimension")
-        .agg(F.expr("try_divide(sum(abs(wanted - expected)), sum(wanted)) AS miss"))
-    )
-    worst = misses.agg(F.zeroifnull(F.max("miss"))).first()[0]
-    if worst > _NOTABLE_MISS:
-        warnings.warn(f"The corpus cannot meet these targets: {worst:.0%} of the budget is misplaced", stacklevel=4)

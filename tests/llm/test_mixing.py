@@ -16,8 +16,9 @@ def mix(spark, rows, targets, **options):
     return mix_to_targets(frame(spark, COLUMNS, rows), targets, tokens=F.col("size"), **options)
 
 
-@pytest.mark.parametrize("configuration", [{}, AT_SCALE], ids=["broadcast", "shuffled"])
-def test_all_three_margins_are_met_although_the_dimensions_go_together(spark, configuration):
+@pytest.mark.parametrize(("configuration", "cells_per_task"), [({}, 100), (AT_SCALE, 1)], ids=["one task", "shuffled"])
+def test_all_margins_are_met_although_the_dimensions_go_together(spark, monkeypatch, configuration, cells_per_task):
+    monkeypatch.setattr("cupel.llm.mixing.CELLS_PER_TASK", cells_per_task)
     random, rows = Random(9), []
     for number in range(30_000):
         source = random.choices(["web", "books", None], [6, 3, 1])[0]
