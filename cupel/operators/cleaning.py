@@ -13,6 +13,7 @@ from cupel.config import DatasetConfig
 from cupel.errors import ConfigError, first_line
 from cupel.functions import parse_type, quote, tolerant_cast
 from cupel.functions.casts import plain_cast, read_formatted_time
+from cupel.operators.lineage import RAW_LINE
 
 
 def trim_text(rows: DataFrame, leave: Collection[str] = ()) -> DataFrame:
@@ -24,7 +25,7 @@ def trim_text(rows: DataFrame, leave: Collection[str] = ()) -> DataFrame:
 def clean(rows: DataFrame, config: DatasetConfig, leave: Collection[str] = ()) -> DataFrame:
     """Trim all text, then apply the configured casts and lower-casing to the columns that exist.
 
-    The columns in ``leave`` stay as they are.
+    The columns in ``leave`` stay as they are, and so does the text of a malformed record.
     """
     types = {field.name: field.dataType for field in rows.schema if field.name not in leave}
     targets = {name: parse_type(target) for name, target in config.type_casts.items() if name in types}
@@ -35,7 +36,7 @@ def clean(rows: DataFrame, config: DatasetConfig, leave: Collection[str] = ()) -
 
     casts = {name: configured_cast(config, name, types[name], target) for name, target in targets.items()}
     try:
-        typed = trim_text(rows, leave).withColumns(casts)
+        typed = trim_text(rows, [*leave, RAW_LINE]).withColumns(casts)
     except AnalysisException as error:
         raise ConfigError(f"Dataset '{config.name}' has an impossible cast: {first_line(error)}") from None
     return typed.withColumns({name: F.lower(quote(name)) for name in lowercased}) if lowercased else typed

@@ -110,7 +110,7 @@ def test_an_array_that_does_not_parse_fails_the_load_and_leaves_the_table(lake,
 
 
 def test_broken_csv_lines_are_quarantined_with_their_text_and_cost_no_other_line(spark, lake, load):
-    broken = {10: '10,"open,5', 20: "21,Smith, John,5", 30: "30,short", 40: '40,name,"open'}
+    broken = {10: '10,"open,5', 20: "21,Smith, John,5", 30: "30,short  ", 40: '40,name,"open'}
     lines = [broken.get(number, f'{number},"a ""b"", c",5" disk') for number in range(1000)]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         config = load("csv", {"big.csv": "\n".join(["id,name,note", *lines])}, primary_key=["id"])
