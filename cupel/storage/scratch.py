@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,7 @@ from cupel.storage.location import Location
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _FOLDERS: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+_SHORT_LIVED: ContextVar[list[Location]] = ContextVar("short_lived")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
@@ -42,6 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
         rows.write.parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _FOLDERS[stored] = folder
+    _SHORT_LIVED.get([]).append(folder)
     return stored
 
 
@@ -49,3 +54,16 @@ def discard(*tables: DataFrame) -> None:
     """Free the space of results of :func:`materialize` that nothing will read again."""
     for table in tables:
         _FOLDERS.pop(table).remove_temporary_folder()
+
+
+@contextmanager
+def discarding_steps() -> Iterator[None]:
+    """Discard all that the enclosed work materializes in this thread, for work that returns no DataFrame."""
+    folders: list[Location] = []
+    token = _SHORT_LIVED.set(folders)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(token)
+        for folder in folders:
+            folder.remove_temporary_folder()

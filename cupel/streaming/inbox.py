@@ -20,6 +20,7 @@ from cupel.sources.files import as_records, check_exists
 from cupel.sources.json_files import json_scan
 from cupel.sources.scans import BLOCK_START, FILE, Scan
 from cupel.storage.lakehouse import Lakehouse
+from cupel.storage.scratch import discarding_steps
 
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -61,8 +62,10 @@ class Inbox:
             scan = csv_scan(spark, replace(source, options={"recursiveFileLookup": True, **source.options}))
         elif not source.schema:
             raise ConfigError(f"Declare source.schema to stream {source.path}; later columns would be lost otherwise")
+        elif source.format == "json" and source.multiline:
+            raise ConfigError(f"A stream cannot check that the arrays in {source.path} are whole; load them by a run")
         elif source.format == "json":
-            scan = json_scan(source, StructType.fromDDL(source.schema), bool(source.multiline), [source.path])
+            scan = json_scan(source, StructType.fromDDL(source.schema), is_document=False, paths=[source.path])
         else:
             scan = Scan(source.format, [source.path], source.schema, source.options)
         return cls(source.path, scan.schema, scan.format, scan.options, poll_interval, scan.finish)
@@ -84,7 +87,8 @@ class Inbox:
 
         def handle_labelled(batch: DataFrame, batch_id: int) -> None:
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch, f"{stream_id}/{batch_id}")
+            with discarding_steps():
+                handle(batch, f"{stream_id}/{batch_id}")
 
         trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
         writer = (

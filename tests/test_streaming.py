@@ -10,6 +10,7 @@ from cupel import ConfigError, run
 from cupel.config import Source
 from cupel.plans.silver import read_outcomes
 from cupel.shop.tables import text_schema
+from cupel.storage.scratch import scratch_folder
 from cupel.streaming.alerts import FailureWatch
 from cupel.streaming.inbox import Inbox
 from cupel.streaming.loads import latest_arrivals, start_deduplication, start_upsert, start_validation
@@ -120,6 +121,13 @@ def test_a_stream_whose_files_could_bring_new_columns_needs_a_declared_schema(sp
         Inbox.of(spark, Source(str(tmp_path), file_format))
 
 
+def test_a_stream_leaves_no_scratch_tables_behind(spark, lake, feed):
+    scratch = scratch_folder(spark, "probe").parent
+    before, config = len(scratch.subfolders()), dataset(primary_key=["id"], sequence_columns=["line"])
+    feed(THINGS, [[(1, "a", "x")]], lambda inbox: start_upsert(lake, inbox, config, "live"))
+    assert len(scratch.subfolders()) == before
+
+
 def test_deduplication_passes_each_record_once(lake, feed):
     pieces = [[(1, "a", None), (2, "a ", None)], [(3, "a", ""), (4, "a", None)]]
     feed(THINGS, pieces, lambda inbox: start_deduplication(lake, inbox, "things", ["id", "note"]))
