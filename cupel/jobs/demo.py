@@ -46,7 +46,8 @@ def generate_change_batch(
 ) -> DataFrame:
     """Write a delivery of changed and new customers and orders as CSV, and count what it would do.
 
-    A Bronze run with ``output_dir`` as its source folder merges the delivery.
+    A Bronze run with ``output_dir`` as its source folder merges the delivery. If the shop's values hold line
+    breaks, its config must say ``multiline``.
     """
     shop, folder = open_shop(spark, data_dir), output_dir or scratch_folder(spark, "changes").path
     sources = {

@@ -5,9 +5,9 @@ from decimal import Decimal
 
 import pytest
 
-from cupel import ConfigError
+from cupel import ConfigError, Lakehouse, run
 from cupel.config import Source
-from cupel.jobs.demo import generate_change_batch, generate_demo_sources
+from cupel.jobs.demo import demo_workflow_run, generate_change_batch, generate_demo_sources
 from cupel.operators.cleaning import clean
 from cupel.operators.validation import sound_rows
 from cupel.shop.demo_changes import change_batch
@@ -70,13 +70,32 @@ def test_demo_sources_take_their_sizes_from_a_shop(spark, hostile_shop):
     assert (summary.customers, summary.products, summary.payments) == (ROWS + ROWS // 100, ROWS, ROWS)
 
 
+def test_the_demo_runs_twice_in_one_place_without_losing_or_doubling_rows(spark, tmp_path):
+    for name, size in {"customers": 200, "products": 9, "orders": 300}.items():
+        spark.range(size).toDF("row_id").write.parquet(f"{tmp_path}/raw_{name}.parquet")
+    first, second = demo_workflow_run(spark, str(tmp_path), f"{tmp_path}/lake").orderBy("run_id").collect()
+    assert first[1:] == second[1:]
+    assert first.bronze_rows == 202 + 9 + 303 + first.fact_order_item_rows + 300
+    assert first[2:7] == (4 + 2 + 3, 200 - 4, 9, 300, 300)
+    assert first.order_revenue == first.line_revenue == first.payment_total > 0
+    stages = [attempt.stage for attempt in Lakehouse(spark, f"{tmp_path}/lake").runs.attempts("run-2")]
+    assert stages == ["generate", "bronze", "silver", "gold"]
+
+
+def test_no_stage_runs_after_generating_has_failed_three_times(lake, tmp_path, monkeypatch):
+    monkeypatch.setattr("cupel.shop.demo_data.demo_tables", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        run(lake, source_dir=f"{tmp_path}/demo", generate=DemoSpec(), run_id="doomed")
+    assert [(attempt.stage, attempt.status) for attempt in lake.runs.attempts("doomed")] == [("generate", "FAILED")] * 3
+
+
 def test_a_change_batch_holds_valid_updates_and_inserts(spark, hostile_shop, tmp_path):
     shop = Shop(spark, hostile_shop)
     report = {name: counts for name, *counts in rows_of(generate_change_batch(spark, hostile_shop, str(tmp_path)))}
     for name in ("customers", "orders"):
         valid = {row[0]: row for row in rows_of(shop.valid(name), *SOURCE_COLUMNS[name])}
         taken = {key for (key,) in rows_of(shop.cleaned(name), SOURCE_COLUMNS[name][0])}
-        written = clean(read_source(spark, Source(f"{tmp_path}/{name}.csv", "csv")), CONFIGS[name])
+        written = clean(read_source(spark, Source(f"{tmp_path}/{name}.csv", "csv", multiline=True)), CONFIGS[name])
         batch = {row[0]: row for row in rows_of(sound_rows(written, CONFIGS[name]))}
 
         size = math.ceil(len(valid) / 100)

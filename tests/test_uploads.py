@@ -111,6 +111,17 @@ def test_a_refresh_replaces_only_the_datasets_that_pass(spark, lake):
     ]
 
 
+def test_a_refresh_rewrites_only_the_bucket_of_its_dataset(spark, lake):
+    def refresh(*datasets):
+        files = uploads(spark, *((name, "a.csv", f"{HEADER}\nT1,C1,5\n") for name in datasets))
+        refresh_from_uploads(lake, files, TRANSACTIONS, "any")
+        return set(lake.table("silver", "transactions").folders())
+
+    before, after = refresh(*"abcdefgh"), refresh("a")
+    assert len(before) > 3 and len(before - after) == 1
+    assert lake.table("silver", "transactions").read().count() == 8
+
+
 def test_a_drafted_config_runs_as_it_is(spark, lake, tmp_path):
     lines = [f"C{number},{number:04},{number}.50,2024-01-02T03:04:05,{number % 3}," for number in range(20)]
     text = "\n".join(["customer_id,sale_id,amount,paid_at,units,coupon", *lines, "C1,0001,n/a,2024-02-01T00:00:00,1,X"])
