@@ -8,6 +8,7 @@ are tested at once. Only words with a failing pair are merged from single bytes.
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -147,10 +148,10 @@ class Codec:
             places, word_of, ranks, at = places[kept], word_of[kept], ranks[kept], np.searchsorted(kept, at)
             stale = np.concatenate([at - 1, at])
 
-    def _merge_on_heap(self, word: np.ndarray, ranks: Mapping[int, int]) -> list[int]:
+    def _merge_on_heap(self, word: np.ndarray, ranks: Mapping[int, int]) -> array:
         """Encode one word of any length exactly, in ``n log n`` steps."""
-        noted, size = self._byte_ids[word].tolist(), len(self._tokens)
-        before, after = list(range(-1, len(word))), list(range(1, len(word) + 1))
+        noted, size = array("i", self._byte_ids[word]), len(self._tokens)
+        before, after = array("i", range(-1, len(word))), array("i", range(1, len(word) + 1))
 
         def rank_at(place: int) -> int | None:
             is_pair = place >= 0 and after[place] < len(noted)

@@ -74,7 +74,8 @@ def test_broken_ids_and_bytes_have_defined_results(spark, library):
     # Made-up damage: ids outside the vocabulary, half a character, and a byte that is not UTF-8.
     half = library.encode("😀").ids[:1]
     lists = frame(spark, "no int, token_ids array<int>", enumerate([None, [], [64, None, -1, 10**6, 65], half]))
-    assert rows_of(bpe.decode(lists, vocabulary_path()), "no", "decoded_text") == list(enumerate(["", "", "ab", "\ufffd"]))
+    decoded = bpe.decode(lists, vocabulary_path())
+    assert rows_of(decoded, "no", "decoded_text") == list(enumerate(["", "", "ab", "\ufffd"]))
     broken = spark.range(1).selectExpr("string(X'61FF') AS text")
     assert rows_of(bpe.encode_and_decode(broken, vocabulary_path()), "decoded_text") == [("a\ufffd",)]
 
