@@ -8,8 +8,8 @@ shard can hold an earlier copy of a window of words:
 2. The first document with an anchor is the anchor's home. A home's own passages are one reference shard.
 3. Every other passage is streamed through the automaton of its home. The automata in most demand are broadcast, up
    to a fixed size. The others are built where a shuffle brings their passages, in several tasks if these are many.
-4. A window that is not in its home's shard may still repeat elsewhere. Such windows go round again, now with the
-   hash of the whole window as their anchor, until none is left.
+4. A window that is not in its home's shard may still repeat elsewhere. Such windows get another pass, now with
+   the hash of the whole window as their anchor, until none is left.
 
 Hashes only route passages, and automata compare the words themselves. A collision costs time, never exactness.
 """
@@ -38,16 +38,16 @@ from cupel.llm.tasks import broadcast, map_slices, record_batch, slices, with_co
 from cupel.llm.words import BETWEEN_SPACES, run_hashes, split_words, windows
 from cupel.operators.joins import lookup
 from cupel.operators.skew import find_hot_keys, shuffle_partitions
-from cupel.storage.scratch import materialize
+from cupel.storage.scratch import discard, materialize
 
 # A passage is identified by its row and the number of its first word there.
 _PASSAGE_KEY = (*ROW_KEY, "start")
 _PASSAGE_COLUMNS = "doc_id long, text_hash long, start int"
-# A span of words to remove, or, if it has a text, a passage that has to go round again.
-_VERDICT_COLUMNS = f"{_PASSAGE_COLUMNS}, end int, text binary"
+# A span of words to remove, or, if it has a text, a passage that needs another pass.
+_OUTCOME_COLUMNS = f"{_PASSAGE_COLUMNS}, end int, text binary"
 
 _MAX_BROADCAST_SHARDS = 2_000
-_VERDICTS_PER_BATCH = 2_000
+_OUTCOMES_PER_BATCH = 2_000
 _WINDOWS_AT_ONCE = 1 << 15
 
 
@@ -86,10 +86,11 @@ def remove_repeated_spans(
     anchor_words = max(1, 2 * min_words // 5)
     spans: list[DataFrame] = []
     while not spans or not passages.isEmpty():
-        routed = materialize(_route(passages, min_words, anchor_words, shard_words, seed=len(spans)))
-        verdicts = materialize(_stream(routed, min_words, shard_words, broadcast_bytes))
-        spans.append(verdicts.where(F.isnull("text")).drop("text"))
-        passages, anchor_words = verdicts.where(F.isnotnull("text")).drop("end"), min_words
+        routed = _route(passages, min_words, anchor_words, shard_words, seed=len(spans))
+        outcomes = materialize(_stream(routed, min_words, shard_words, broadcast_bytes))
+        discard(routed)
+        spans.append(outcomes.where(F.isnull("text")).drop("text"))
+        passages, anchor_words = outcomes.where(F.isnotnull("text")).drop("end"), min_words
 
     found = spare_name(docs, "spans")
     all_spans = reduce(lambda left, right: left.union(right), spans)
@@ -99,7 +100,7 @@ def remove_repeated_spans(
 
 
 def _route(passages: DataFrame, min_words: int, anchor_words: int, shard_words: int, seed: int) -> DataFrame:
-    """The parts of the passages whose anchors repeat, as rows of :class:`Passage`."""
+    """The parts of the passages whose anchors repeat, as stored rows of :class:`Passage`."""
     find_anchors = partial(_anchors, min_words=min_words, anchor_words=anchor_words, seed=seed)
     anchors = materialize(map_slices(passages, find_anchors, f"{_PASSAGE_COLUMNS}, anchor long, first int, count int"))
     homes = (
@@ -108,13 +109,17 @@ def _route(passages: DataFrame, min_words: int, anchor_words: int, shard_words:
         .where("places > 1")
         .drop("places")
     )
-    routes = (
+    routes = materialize(
         lookup(anchors, homes, ["anchor"], spread_by=["doc_id", "first"], how="inner")
         .groupBy(*_PASSAGE_KEY)
         .agg(F.sort_array(F.collect_set(F.struct("first", "count", "home"))).alias("routes"))
     )
+    discard(anchors)
     cut = partial(_cut_by_home, min_words=min_words, shard_words=shard_words)
-    return map_slices(passages.join(routes, list(_PASSAGE_KEY)), cut, f"home long, {_PASSAGE_COLUMNS}, text binary")
+    with_routes = passages.join(routes, list(_PASSAGE_KEY))
+    routed = materialize(map_slices(with_routes, cut, f"home long, {_PASSAGE_COLUMNS}, text binary"))
+    discard(routes)
+    return routed
 
 
 def _anchors(passages: pa.RecordBatch, min_words: int, anchor_words: int, seed: int) -> list:
@@ -148,8 +153,8 @@ def _cut_by_home(passages: pa.RecordBatch, min_words: int, shard_words: int) ->
 
 
 def _stream(routed: DataFrame, min_words: int, shard_words: int, broadcast_bytes: int) -> DataFrame:
-    """The verdicts on all routed passages."""
-    schema = StructType.fromDDL(_VERDICT_COLUMNS)
+    """The outcomes on all routed passages."""
+    schema = StructType.fromDDL(_OUTCOME_COLUMNS)
     arrow_schema = to_arrow_schema(schema)
     is_reference = F.col("doc_id") == F.col("home")
     popular = _homes_in_most_demand(routed, broadcast_bytes)
@@ -161,8 +166,8 @@ def _stream(routed: DataFrame, min_words: int, shard_words: int, broadcast_bytes
             automata[passage.home].add(passage.text.split())
     shared = broadcast(routed.sparkSession, automata)
 
-    def as_batches(verdicts: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
-        for some in batched(verdicts, _VERDICTS_PER_BATCH):
+    def as_batches(outcomes: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+        for some in batched(outcomes, _OUTCOMES_PER_BATCH):
             yield record_batch(list(zip(*some, strict=True)), arrow_schema)
 
     def through_broadcast_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -81,7 +81,7 @@ def test_planted_passages_near_copies_and_odd_rows_equal_brute_force(spark, conf
         assert_equals_brute_force(spark, rows, 20, **options)
 
 
-def test_colliding_hashes_cost_rounds_but_change_nothing(spark, monkeypatch):
+def test_colliding_hashes_cost_passes_but_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(substrings, "run_hashes", lambda hashes, width: run_hashes(hashes, width) % 97)
     random = Random(3)
     assert_equals_brute_force(spark, [(number, " ".join(prose(random, 25, vocabulary=3))) for number in range(8)], 5)
