@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cupel.functions import constant, is_blank, read_time
 from cupel.operators.joins import lookup
 from cupel.operators.schemas import union_all
-from cupel.plans.watermarking import WatermarkTracker
+from cupel.plans.watermarking import catch_up
 from cupel.shop.model import ARRIVAL, SOURCE_COLUMNS
 from cupel.shop.tables import CONFIGS, UPDATE_TABLES, Shop, open_shop
 from cupel.sources.literals import literal_table
@@ -33,7 +33,7 @@ def watermark_history(spark: SparkSession, data_dir: str, lake_dir: str | None =
     marks = lake.store("metadata", "watermark_history", _delivery_marks(times))
     for name in UPDATE_TABLES:
         maxima = marks.where(F.col("dataset") == name).select(F.col("batch_max").alias("updated_at"))
-        WatermarkTracker(lake.watermarks, CONFIGS[name], maxima.schema).catch_up(maxima)
+        catch_up(lake.watermarks, CONFIGS[name], maxima)
 
     lateness = (
         lookup(times.where("batch_no > 0"), marks, _DELIVERY, spread_by=["row_id"])
