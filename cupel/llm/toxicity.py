@@ -18,7 +18,7 @@ from cupel.llm.documents import doc_id, whole_text
 from cupel.llm.kneser_ney import ClassModels, Table, shifted, tokenize
 from cupel.llm.ragged import run_starts
 from cupel.llm.tasks import broadcast, map_slices, with_computed_columns
-from cupel.storage.scratch import materialize
+from cupel.storage.scratch import discard, materialize
 
 
 def fit_toxicity(
@@ -26,8 +26,8 @@ def fit_toxicity(
 ) -> ClassModels:
     """Learn from the whole texts of the ``docs`` whose id has a ``toxic`` of 0 or 1 in ``labels``.
 
-    Of each class, at most ``max_examples`` ids are used, chosen by hash. The models keep the ``max_entries`` most
-    frequent bigrams, words and stems each, which bounds them at about 200 bytes per entry.
+    Of each class, at most ``max_examples`` ids are used, chosen by hash. The models keep up to ``max_entries`` each
+    of the most frequent bigrams, words and stems, which bounds them at about 200 bytes per entry.
 
     Labels with a null id or value are ignored, and an id with both labels counts as toxic. Every row of a labelled
     id is counted, and null texts add nothing. Without examples of both classes, the two models are equal.
@@ -52,8 +52,9 @@ def fit_toxicity(
     words = materialize(bigrams.groupBy("word", "stem").agg(*_continuations(), F.sum("count").alias("occurrences")))
     stems = words.groupBy("stem").agg(*_continuations())
     toxic_share = words.agg(F.expr("try_divide(sum(toxic), sum(count))").cast("double")).first()[0] or 0.0
-    tables = (bigrams.where("count > 1"), words, stems)
-    return ClassModels(*(_most_frequent(table, max_entries) for table in tables), toxic_share)
+    tables = [_most_frequent(table, max_entries) for table in (bigrams.where("count > 1"), words, stems)]
+    discard(bigrams, words)
+    return ClassModels(*tables, toxic_share)
 
 
 def score_toxicity(docs: DataFrame, models: ClassModels, *, prior: float = 0.1, span_words: int = 500) -> DataFrame:
@@ -98,6 +99,12 @@ def _continuations() -> list[Column]:
 
 
 def _most_frequent(table: DataFrame, limit: int) -> Table:
-    top = table.withColumn("toxic", F.col("toxic").cast("double")).orderBy(F.desc("count"), *table.columns[:2])
-    rows = top.limit(limit).toArrow()
+    """The entries above the lowest cut-off that leaves at most ``limit``. Counts of counts tell where it lies."""
+    cutoff = entries = 0
+    for count, with_that_count in sorted(table.groupBy("count").count().collect(), reverse=True):
+        entries += with_that_count
+        if entries > limit:
+            cutoff = count
+            break
+    rows = table.where(F.col("count") > cutoff).withColumn("toxic", F.col("toxic").cast("double")).toArrow()
     return {name: rows[name].to_numpy() for name in rows.column_names}
