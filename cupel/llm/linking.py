@@ -56,7 +56,7 @@ def spanning_links(members: DataFrame, compare: Comparison) -> DataFrame:
         tiles = asking.withColumn("right", F.explode(later_blocks)).unionByName(
             asked.withColumn("left", F.explode(F.sequence(F.lit(0), F.col("left_blocks") - 1)))
         )
-        found = found.union(_in_tiles(tiles, lambda tile: _meet_later_block(tile, compare)))
+        found = found.union(materialize(_in_tiles(tiles, lambda tile: _meet_later_block(tile, compare))))
     links = found.where("id != leader")
     return links.select(F.greatest("id", "leader").alias("high"), F.least("id", "leader").alias("low"))
 

@@ -20,7 +20,7 @@ from cupel.llm.signatures import SKETCH_COLUMNS, MinHash
 from cupel.llm.tasks import map_slices
 from cupel.operators.components import contract_to_stars
 from cupel.operators.joins import lookup
-from cupel.storage.scratch import materialize
+from cupel.storage.scratch import discard, materialize
 
 # The most that one block of a bucket or cluster is expected to hold. A task works on two blocks at a time.
 BLOCK_ROWS = 2_048
@@ -77,20 +77,19 @@ def _sketches_and_stars(docs: DataFrame, minhash: MinHash, block_rows: int) -> t
     originals = sets.where("copies > 1").select("digest", F.col("doc_id").alias("other"))
     equal = lookup(linkable, originals, ["digest"], spread_by=["doc_id"], how="inner").select("doc_id", "other")
 
-    plausible = spanning_links(_bucket_members(sets, block_rows), minhash.compare_signatures)
-    confirmed = spanning_links(_cluster_members(_stars(plausible), sets, texts, block_rows), minhash.compare_sets)
+    in_buckets = _bucket_members(sets, block_rows)
+    clusters = contract_to_stars(spanning_links(in_buckets, minhash.compare_signatures))
+    in_clusters = _cluster_members(clusters, sets, texts, block_rows)
+    confirmed = spanning_links(in_clusters, minhash.compare_sets)
     near = (
-        materialize(confirmed)
-        .join(sets.select(F.col("id").alias("high"), "doc_id"), "high")
-        .join(sets.select(F.col("id").alias("low"), F.col("doc_id").alias("other")), "low")
+        lookup(confirmed, sets.selectExpr("id AS low", "doc_id AS other"), ["low"], spread_by=["high"], how="inner")
+        .join(sets.selectExpr("id AS high", "doc_id"), "high")
         .select("doc_id", "other")
     )
     links = equal.union(near).where("doc_id != other")
-    return sketches, _stars(links.selectExpr("greatest(doc_id, other) AS high", "least(doc_id, other) AS low"))
-
-
-def _stars(links: DataFrame) -> DataFrame:
-    return contract_to_stars(materialize(links.distinct()))
+    stars = contract_to_stars(links.selectExpr("greatest(doc_id, other) AS high", "least(doc_id, other) AS low"))
+    discard(sets, in_buckets, clusters, in_clusters)
+    return sketches, stars
 
 
 def _bucket_members(sets: DataFrame, block_rows: int) -> DataFrame:
@@ -113,6 +112,6 @@ def _cluster_members(stars: DataFrame, sets: DataFrame, texts: DataFrame, block_
     ids = stars.select("high", "low").union(stars.select("low", "low").distinct()).toDF("id", "group")
     load = F.greatest(F.lit(1 / block_rows), F.col("size") / _BLOCK_BYTES)
     members = materialize(ids.join(sets, "id").select("group", "id", *ROW_KEY, "signature", load.alias("load")))
-    sizes = materialize(members.groupBy("group").agg(block_count().alias("blocks")))
+    sizes = members.groupBy("group").agg(block_count().alias("blocks"))
     sized = materialize(lookup(members, sizes, ["group"], spread_by=["id"]))
     return materialize(texts.join(sized, list(ROW_KEY)).distinct().drop(*ROW_KEY))
