@@ -8,23 +8,28 @@ shuffles serves all columns of all sources.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
-from itertools import accumulate, combinations_with_replacement, starmap
+from itertools import accumulate, chain, combinations_with_replacement, starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cupel.concurrency import map_concurrently
 from cupel.functions import column, constant, non_blank, parse_type, quote, quoted, tolerant_cast
 from cupel.operators.cleaning import trim_text
 from cupel.operators.joins import lookup
 from cupel.operators.schemas import union_all
 from cupel.operators.skew import find_hot_keys, is_small, measured, spread
 from cupel.sources.literals import literal_table
+from cupel.storage.scratch import materialize
 
 Sources = Mapping[str, DataFrame]
 
 # Pairs with a column that has more values than this hardly repeat within one task.
 MANY_VALUES = 10_000
+# At most this many hashes of a source's repeated values are broadcast, to recognise the values that occur once.
+MAX_REPEATED_VALUES = 1_000_000
 
 
 def preview(sources: Sources, position: str, size: int = 20) -> DataFrame:
@@ -70,32 +75,39 @@ def profile_columns(sources: Sources) -> DataFrame:
 
 
 def rank_key_candidates(sources: Sources) -> DataFrame:
-    """Rank every column and pair of columns by the number of rows that it would keep as the primary key."""
-    subjects, keys = [], []
-    for dataset, rows in sources.items():
+    """Rank every column and pair of columns by the number of rows that it would keep as the primary key.
+
+    All counts are exact. A value that occurs once makes all its pairs distinct, so they are counted where they are
+    read. Pairs of few values combine before their shuffle. Pairs with a rare value would not, so that value is shuffled
+    once with all its partners, and paired where it arrives.
+    """
+    spark = next(iter(sources.values())).sparkSession
+    candidates = (math.comb(len(rows.columns) + 1, 2) for rows in sources.values())
+    first_nos = dict(zip(sources, accumulate(candidates, initial=0), strict=False))
+
+    def prepare(dataset: str) -> tuple[list[tuple[str, str]], DataFrame, DataFrame]:
+        rows = sources[dataset]
         varied = _varied_columns(rows)
-        names = varied + [name for name in rows.columns if name not in varied]
-        keys.append(_keys_with_partners(rows, names, varied, first_no=len(subjects)))
-        for pair in combinations_with_replacement(names, 2):
-            subjects.append((dataset, ",".join(name for name in rows.columns if name in pair)))
-
-    # Pairs of few values combine before their shuffle. Pairs with a rare value would not, so that value is shuffled
-    # once with all its partners, and paired where it arrives.
-    common, rare = (union_all(part) for part in zip(*keys, strict=True))
+        names = [*varied, *(name for name in rows.columns if name not in varied)]
+        pairs = combinations_with_replacement(names, 2)
+        subjects = [(dataset, ",".join(name for name in rows.columns if name in pair)) for pair in pairs]
+        return subjects, *_keys_with_partners(rows, names, varied, first_nos[dataset])
+
+    subjects, common, rare = zip(*map_concurrently(spark, prepare, list(sources)), strict=True)
     counts = (
-        _count_pairs(common)
-        .union(_count_pairs(rare.repartition("first_no", "one")))
-        .withColumn("is_whole", F.expr("one IS NOT NULL AND other IS NOT NULL"))
+        _count_pairs(union_all(common))
+        .union(_count_pairs(union_all(rare).repartition("first_no", "one")))
+        .withColumn("keys", F.expr("CASE WHEN one IS NULL OR other IS NULL THEN 0 WHEN one = '' THEN count ELSE 1 END"))
         .groupBy(F.expr("first_no + partner_no AS subject_no"))
         .agg(
-            F.expr("sum(if(is_whole, 0, count)) AS missing_rows"),
-            F.expr("sum(if(is_whole, count - 1, 0)) AS duplicate_rows"),
-            F.count_if("is_whole").alias("distinct_keys"),
+            F.expr("sum(if(keys = 0, count, 0)) AS missing_rows"),
+            F.expr("sum(if(keys = 0, 0, count - keys)) AS duplicate_rows"),
+            F.sum("keys").alias("distinct_keys"),
         )
     )
     is_pair = F.col("key_columns").contains(",")
     best_first = Window.partitionBy("dataset").orderBy(F.desc("distinct_keys"), is_pair, "key_columns")
-    named = _named(counts, subjects, ["dataset", "key_columns"]).fillna(0)
+    named = _named(counts, list(chain(*subjects)), ["dataset", "key_columns"]).fillna(0)
     return named.withColumn("key_rank", F.row_number().over(best_first))
 
 
@@ -200,38 +212,60 @@ def as_cells(names: Sequence[str]) -> list[Column]:
     ]
 
 
-def _varied_columns(rows: DataFrame) -> list[str]:
-    """The columns of a large source that have many values, the most varied first. They steer only the plan."""
+def _varied_columns(rows: DataFrame) -> dict[str, float]:
+    """Distinct values per row of a large source's columns that have many, the most first. They steer only the plan."""
     if is_small(rows):
-        return []
-    counts = dict(zip(rows.columns, rows.agg(*map(F.approx_count_distinct, quoted(rows.columns))).first(), strict=True))
-    return sorted((name for name in counts if counts[name] > MANY_VALUES), key=counts.get, reverse=True)
+        return {}
+    row_count, *counts = rows.agg(F.count("*"), *map(F.approx_count_distinct, quoted(rows.columns))).first()
+    ranked = sorted(zip(counts, rows.columns, strict=True), reverse=True)
+    return {name: count / row_count for count, name in ranked if count > MANY_VALUES}
 
 
 def _keys_with_partners(
-    rows: DataFrame, names: Sequence[str], varied: Sequence[str], first_no: int
+    rows: DataFrame, names: Sequence[str], varied: Mapping[str, float], first_no: int
 ) -> tuple[DataFrame, DataFrame]:
     """Each cell as ``one``, with an empty text and the later cells of its row as ``partners``.
 
-    The cells of the ``varied`` columns, which lead ``names``, are returned apart, except for hot values.
+    ``one`` is empty if its value is known to occur once. The other values of the ``varied`` columns, which lead
+    ``names``, are returned apart, except for hot ones.
     """
     first_nos = constant(list(accumulate(range(len(names), 1, -1), initial=first_no)), "array<int>")
     cells = spread(rows).select(F.array(*map(non_blank, names)).alias("cells"))
-    keys = cells.select("cells", F.posexplode(first_nos).alias("index", "first_no")).selectExpr(
-        "first_no",
-        "index",
-        "cells[index] AS one",
-        "array_prepend(slice(cells, index + 2, size(cells)), '') AS partners",
-    )
-    is_rare = F.col("index") < len(varied) if varied else F.lit(False)
-    if varied and (hot := find_hot_keys(keys.where(is_rare), ["first_no", "one"])):
+    keys = cells.select("cells", F.posexplode("cells").alias("index", "one"))
+    if nearly_unique := [name for name, values_per_row in varied.items() if values_per_row > 1 / 2]:
+        keys = _with_single_values_emptied(keys, rows, nearly_unique)
+
+    is_rare = F.expr(f"index < {len(varied)} AND coalesce(one, '') != ''") if varied else F.lit(False)
+    if varied and (hot := find_hot_keys(keys.where(is_rare), ["index", "one"])):
         is_rare &= ~hot.condition
-    return keys.where(~is_rare).drop("index"), keys.where(is_rare).drop("index")
+    partners = F.expr("array_prepend(slice(cells, index + 2, size(cells)), '') AS partners")
+    columns = F.get(first_nos, F.col("index")).alias("first_no"), "one", partners
+    return keys.where(~is_rare).select(*columns), keys.where(is_rare).select(*columns)
+
+
+def _with_single_values_emptied(keys: DataFrame, rows: DataFrame, leading: Sequence[str]) -> DataFrame:
+    """Empty each ``one`` that occurs once in its column, if that is among the ``leading`` columns of ``rows``.
+
+    Only hashes are shuffled to find out; a collision merely leaves a value as it is. The columns with the fewest
+    repeated values are treated first, for as long as those stay within ``MAX_REPEATED_VALUES``.
+    """
+    cells = _stack(rows, [non_blank(name) for name in leading], first_no=0)
+    hashes = cells.groupBy("subject_no", F.xxhash64("subject_no", "value").alias("repeated")).count()
+    repeated = materialize(hashes.where("count > 1").drop("count"))
+    sizes = dict.fromkeys(range(len(leading)), 0) | dict(repeated.groupBy("subject_no").count().collect())
+    by_size = sorted(sizes, key=sizes.get)
+    treated = by_size[: bisect_right(list(accumulate(map(sizes.get, by_size))), MAX_REPEATED_VALUES)]
+
+    known = F.broadcast(repeated.where(F.col("subject_no").isin(treated)).select("repeated").distinct())
+    is_single = F.col("index").isin(treated) & F.isnotnull("one") & F.isnull("repeated")
+    marked = keys.join(known, F.xxhash64("index", "one") == F.col("repeated"), "left")
+    return marked.withColumn("one", F.when(is_single, "").otherwise(F.col("one"))).drop("repeated")
 
 
 def _count_pairs(keys: DataFrame) -> DataFrame:
+    """Count equal pairs. Beside a null or empty ``one``, it matters only whether the ``other`` is null."""
     pairs = keys.select("first_no", "one", F.posexplode("partners").alias("partner_no", "other"))
-    return pairs.groupBy(*pairs.columns).count()
+    return pairs.withColumn("other", F.expr("if(one != '', other, left(other, 0))")).groupBy(*pairs.columns).count()
 
 
 def _as_records(dataset: str, rows: DataFrame, position: str, *extra: Column) -> DataFrame:

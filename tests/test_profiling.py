@@ -1,3 +1,8 @@
+from itertools import combinations_with_replacement
+from random import Random
+
+import pytest
+
 from cupel.operators.profiling import find_foreign_keys, rank_key_candidates
 from tests.support import frame, plan_of, rows_of
 
@@ -23,3 +28,24 @@ def test_pairs_with_a_varied_column_are_counted_exactly_where_its_values_arrive(
         ("side", 0, 5999, 2, 3),
         ("side,code", 1, 3998, 2002, 1),
     ]
+
+
+@pytest.mark.parametrize("max_repeated", [0, 100, 10_000], ids=["unique column", "two columns", "all columns"])
+def test_values_that_occur_once_are_counted_exactly_without_their_partners(spark, at_scale, monkeypatch, max_repeated):
+    monkeypatch.setattr("cupel.operators.profiling.MANY_VALUES", 100)
+    monkeypatch.setattr("cupel.operators.profiling.MAX_REPEATED_VALUES", max_repeated)
+    random, names = Random(4), ["kind", "serial", "code", "stamp"]
+    rows = [
+        (random.choice(["a", "b", " ", None]), str(number), f" {number % 1950}", str(random.randrange(4000)))
+        for number in range(2000)
+    ]
+    rows += [("a", None, "only", ""), ("b", "last", None, None)]
+
+    def counts(key):
+        values = [tuple((row[names.index(name)] or "").strip() for name in key) for row in rows]
+        whole = list(filter(all, values))
+        return ",".join(key), len(rows) - len(whole), len(whole) - len(set(whole)), len(set(whole))
+
+    ranked = rank_key_candidates({"things": frame(spark, ", ".join(f"{name} string" for name in names), rows)})
+    expected = sorted(counts(dict.fromkeys(pair)) for pair in combinations_with_replacement(names, 2))
+    assert rows_of(ranked.drop("dataset", "key_rank")) == expected
