@@ -9,6 +9,7 @@ a crawl has millions of sources.
 from __future__ import annotations
 
 import math
+import sys
 import warnings
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -75,8 +76,8 @@ def mix_to_targets(
     ``tokens``. Fitting goes on until a sweep moves less than the share ``tolerance`` of that budget. No document is
     repeated, so a value that has too few tokens gives all that it has, and a warning tells of targets not met.
 
-    Every row is returned. Null is a value of its own in each dimension. A null or negative token count is 0; such
-    documents follow their cell, and a cell without any tokens is scaled like the others. The draw is a hash of
+    Every row is returned. Null is a value of its own in each dimension. A null, negative or non-finite token count is
+    0; such documents follow their cell, and a cell without any tokens is scaled like the others. The draw is a hash of
     ``seed`` and the id, or of the text where there is no id, so reruns, retries and repeated rows decide alike.
     """
     if not targets or not 0 < budget <= 1 or tolerance <= 0:
@@ -85,10 +86,11 @@ def mix_to_targets(
     labelled = docs.select(
         F.struct("*").alias("row"),
         *(_label(column(name)).alias(dimension) for name, dimension in zip(targets, dimensions, strict=True)),
-        F.greatest(tokens, F.lit(0)).cast("double").alias("tokens"),
+        tokens.cast("double").alias("tokens"),
         F.xxhash64(F.lit(seed), doc_id(), F.when(F.isnull("doc_id"), whole_text())).alias("draw"),
     )
-    cells = materialize(labelled.groupBy(*dimensions).agg(F.sum("tokens").alias("tokens")))
+    counted = F.when(F.col("tokens").between(0, sys.float_info.max), F.col("tokens")).otherwise(0.0)
+    cells = materialize(labelled.groupBy(*dimensions).agg(F.sum(counted).alias("tokens")))
     with_sums = _sums_in_one_task if cells.count() <= CELLS_PER_TASK else partial(_sums_by_join, cell=list(dimensions))
     for dimension, target in dimensions.items():
         cells = _with_wanted_tokens(cells, dimension, target, budget, with_sums)

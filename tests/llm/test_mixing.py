@@ -50,6 +50,13 @@ def test_an_exponent_evens_out_sources_and_odd_rows_follow_their_cell(spark):
     assert mixed.distinct().count() == 5
 
 
+def test_token_counts_that_are_not_finite_count_as_none(spark):
+    rows = [(1, "900", "big"), (2, "100", "small"), (3, "NaN", "big"), (4, "Infinity", "small")]
+    docs = frame(spark, "doc_id long, text string, source string", rows)
+    mixed = mix_to_targets(docs, {"source": Target(exponent=0.5)}, tokens=F.col("text").cast("double"), budget=0.36)
+    assert dict(rows_of(mixed, "doc_id", "probability")) == pytest.approx({1: 0.3, 2: 0.9, 3: 0.3, 4: 0.9})
+
+
 def test_a_source_with_too_few_tokens_gives_all_and_is_reported(spark):
     rows = [(1, "", "big", None, None, 990), (2, "", "small", None, None, 10), (3, "", "banned", None, None, 1000)]
     with pytest.warns(UserWarning, match="cannot meet these targets"):
