@@ -2,6 +2,7 @@
 
 Text operators take a DataFrame with ``doc_id`` (an integer) and ``text``; searches take ``vec_id`` and ``embedding``.
 Any further column passes through untouched, unless the operator returns one of the same name, which replaces it.
+Of several columns with one name, in upper or lower case, only the first is read or replaced.
 Nothing else in the library depends on this package.
 """
 

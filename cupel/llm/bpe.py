@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame
 
 from cupel.errors import ConfigError, MissingDataError
 from cupel.llm.bpe_codec import Codec
+from cupel.llm.documents import allows_repeated_names
 from cupel.llm.tasks import broadcast, with_computed_columns
 
 _IDS = "token_ids array<int>"
 _DECODED = "decoded_text string"
 
 
+@allows_repeated_names
 def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text`` with the file ``vocabulary``.
 
@@ -32,6 +34,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     return with_computed_columns(docs, ["text"], lambda texts: [codec.value.encode(_utf8(texts))], _IDS)
 
 
+@allows_repeated_names
 def decode(rows: DataFrame, vocabulary: str) -> DataFrame:
     """Add ``decoded_text``, the text of ``token_ids`` including special tokens.
 
@@ -41,6 +44,7 @@ def decode(rows: DataFrame, vocabulary: str) -> DataFrame:
     return with_computed_columns(rows, ["token_ids"], lambda ids: [codec.value.decode(ids)], _DECODED)
 
 
+@allows_repeated_names
 def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
     """:func:`encode` and then :func:`decode`, with one Python process per task instead of two."""
     codec = broadcast(docs.sparkSession, load_codec(vocabulary))

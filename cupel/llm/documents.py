@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from functools import wraps
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +39,35 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def allows_repeated_names[**Arguments, Result](operator: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Let an operator take tables in which several columns have one name, as they do after a join.
+
+    The operator reads or replaces the first column of a name. The others step aside meanwhile and pass through.
+    """
+
+    @wraps(operator)
+    def apply(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Result:
+        own_names: dict[str, str] = {}
+
+        def unambiguous(rows: Any) -> Any:
+            if not isinstance(rows, DataFrame):
+                return rows
+            names, seen = list(rows.columns), set()
+            for position, name in enumerate(rows.columns):
+                if name.lower() in seen:
+                    names[position] = spare_name(rows, f"repeated_{position}")
+                    own_names[names[position]] = name
+                seen.add(name.lower())
+            return rows if names == rows.columns else rows.toDF(*names)
+
+        result = operator(*map(unambiguous, args), **{name: unambiguous(value) for name, value in kwargs.items()})
+        if own_names and isinstance(result, DataFrame):
+            return result.toDF(*(own_names.get(name, name) for name in result.columns))
+        return result
+
+    return apply
+
+
 def with_names_freed(docs: DataFrame, names: Collection[str], apply: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Run an operator that adds columns with these ``names``, and return just the columns of ``docs``.
 

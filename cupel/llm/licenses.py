@@ -22,6 +22,7 @@ import yaml
 from pyspark.sql import DataFrame
 
 from cupel.errors import ConfigError
+from cupel.llm.documents import allows_repeated_names
 from cupel.llm.tasks import broadcast, with_computed_columns
 from cupel.llm.words import LOWER_ALPHANUMERIC
 
@@ -54,6 +55,7 @@ class Detection(NamedTuple):
     end: int
 
 
+@allows_repeated_names
 def scan_licenses(
     docs: DataFrame, rules: Sequence[Rule] | None = None, *, pinned: Mapping[str, str] | None = None
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.errors import ConfigError
-from cupel.llm.documents import ROW_KEY, row_key, spare_name, whole_text, with_findings
+from cupel.llm.documents import ROW_KEY, allows_repeated_names, row_key, spare_name, whole_text, with_findings
 from cupel.operators.joins import lookup
 from cupel.operators.skew import measured
 from cupel.storage.scratch import materialize
@@ -21,6 +21,7 @@ from cupel.storage.scratch import materialize
 _LINE_HASH = ("hash_high", "hash_low")
 
 
+@allows_repeated_names
 def drop_common_lines(docs: DataFrame, *, min_documents: int = 10, min_length: int = 1) -> DataFrame:
     """Add ``n_lines``, ``n_dropped`` and ``kept_text``, the text without its common lines.
 

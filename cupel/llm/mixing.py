@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cupel.errors import ConfigError
 from cupel.functions import any_of, column, quoted
-from cupel.llm.documents import doc_id, whole_text
+from cupel.llm.documents import allows_repeated_names, doc_id, whole_text
 from cupel.operators.joins import lookup
 from cupel.storage.scratch import materialize
 
@@ -61,6 +61,7 @@ def topic_by_markers(text: Column, markers: Mapping[str, Sequence[str]], default
     return F.coalesce(*found, F.lit(default))
 
 
+@allows_repeated_names
 def mix_to_targets(
     docs: DataFrame,
     targets: Mapping[str, Target],
@@ -157,5 +158,5 @@ def _rake(
         if sweep.get["moved"] <= tolerance:
             break
     if (worst := sweep.get["missed"]) > _NOTABLE_MISS:
-        warnings.warn(f"The corpus cannot meet these targets: {worst:.0%} of the budget is misplaced", stacklevel=3)
+        warnings.warn(f"The corpus cannot meet these targets: {worst:.0%} of the budget is misplaced", stacklevel=4)
     return cells

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.errors import ConfigError
-from cupel.llm.documents import ROW_KEY, doc_id, row_key, spare_name, whole_text
+from cupel.llm.documents import ROW_KEY, allows_repeated_names, doc_id, row_key, spare_name, whole_text
 from cupel.llm.linking import block_count, spanning_links
 from cupel.llm.signatures import SKETCH_COLUMNS, MinHash
 from cupel.llm.tasks import map_slices
@@ -28,6 +28,7 @@ _BLOCK_BYTES = 2 << 20
 _MAX_MISS_PROBABILITY = 0.01
 
 
+@allows_repeated_names
 def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), *, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Return ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
 
@@ -46,6 +47,7 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), *, bloc
     return placed.select("doc_id", "n_shingles", component, F.isnull("low").alias("kept"))
 
 
+@allows_repeated_names
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows that :func:`group_near_duplicates` keeps, with all their columns, and once per id and text."""
     sketches, stars = _sketches_and_stars(docs, minhash, BLOCK_ROWS)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cupel.errors import ConfigError
 from cupel.functions import column, constant
-from cupel.llm.documents import spare_name
+from cupel.llm.documents import allows_repeated_names, spare_name
 from cupel.operators.skew import shuffle_partitions
 
 # Shards are numbered in ranges, of which each shuffle partition gets about this many.
@@ -40,6 +40,7 @@ def shard_of(key: Column, weights: Sequence[float]) -> Column:
     return F.array_max(F.transform(constant(open_shards, "array<struct<shard:int,weight:double>>"), lot))["shard"]
 
 
+@allows_repeated_names
 def assign_shards(
     rows: DataFrame, weights: Sequence[float], *, key: str = "doc_id", tie_breakers: Sequence[str] = ()
 ) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cupel.errors import ConfigError
-from cupel.llm.documents import ROW_KEY, row_key, spare_name, whole_text, with_findings
+from cupel.llm.documents import ROW_KEY, allows_repeated_names, row_key, spare_name, whole_text, with_findings
 from cupel.llm.ragged import binary_array, bytes_of, list_array, offsets_of, owners, ranges, run_starts
 from cupel.llm.suffix_automaton import SuffixAutomaton
 from cupel.llm.tasks import broadcast, map_slices, record_batch, slices, with_computed_columns
@@ -61,6 +61,7 @@ class Passage(NamedTuple):
     text: bytes
 
 
+@allows_repeated_names
 def remove_repeated_spans(
     docs: DataFrame, *, min_words: int = 20, shard_words: int = 200_000, broadcast_bytes: int = 1 << 19
 ) -> DataFrame:

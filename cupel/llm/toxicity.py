@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.errors import ConfigError
-from cupel.llm.documents import doc_id, whole_text
+from cupel.llm.documents import allows_repeated_names, doc_id, whole_text
 from cupel.llm.kneser_ney import ClassModels, Table, shifted, tokenize
 from cupel.llm.ragged import run_starts
 from cupel.llm.tasks import broadcast, map_slices, with_computed_columns
 from cupel.storage.scratch import discard, materialize
 
 
+@allows_repeated_names
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, *, max_examples: int = 20_000, max_entries: int = 300_000
 ) -> ClassModels:
@@ -57,6 +58,7 @@ def fit_toxicity(
     return ClassModels(*tables, toxic_share)
 
 
+@allows_repeated_names
 def score_toxicity(docs: DataFrame, models: ClassModels, *, prior: float = 0.1, span_words: int = 500) -> DataFrame:
     """Add ``toxicity`` from 0 to 1, and the ``log_ratio`` per word of the toxic to the ordinary likelihood.
 
