@@ -7,6 +7,7 @@ of a query are merged in a tree.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -17,7 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.errors import ConfigError
+from cupel.llm.documents import allows_repeated_names
 from cupel.llm.ragged import list_array, owners, run_starts
+from cupel.operators.skew import find_hot_keys
 
 # The vector components on each side of a tile, and the scores that a task holds at once.
 BLOCK_COMPONENTS = 1 << 21
@@ -51,6 +54,7 @@ class Vectors:
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+@allows_repeated_names
 def search_in_tiles(
     queries: DataFrame,
     corpus: DataFrame,
@@ -74,8 +78,7 @@ def search_in_tiles(
 
     def side(rows: DataFrame, is_query: bool, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
         return (
-            rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-            .where(F.isnotnull("vec_id") & (F.size("embedding") > 0))
+            vectors_to_tile(rows)
             .withColumns({"is_query": F.lit(is_query), own: F.pmod(F.xxhash64("vec_id"), F.lit(own_count))})
             .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_count - 1))))
         )
@@ -102,6 +105,19 @@ def search_in_tiles(
     return ranked.select("query_id", (F.col("position") + 1).alias("rank"), "hit.vec_id", "hit.cost")
 
 
+def vectors_to_tile(rows: DataFrame) -> DataFrame:
+    """The rows with an id and a vector. An id's rows meet in one tile, so a hot id sends only the one that counts."""
+    vectors = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    vectors = vectors.where(F.isnotnull("vec_id"))
+    hot = find_hot_keys(vectors, ["vec_id"])
+    vectors = vectors.where(F.size("embedding") > 0)
+    if not hot:
+        return vectors
+    is_finite = F.forall("embedding", lambda component: F.abs(component) <= sys.float_info.max)
+    least = F.min(F.struct(F.size("embedding"), "embedding"))["embedding"]
+    return vectors.where(~hot.condition).union(vectors.where(hot.condition & is_finite).groupBy("vec_id").agg(least))
+
+
 def _block_count(rows: DataFrame, block_components: int) -> int:
     components = rows.agg(F.sum(F.array_size(F.col("embedding").cast("array<double>")))).first()[0]
     return max(1, math.ceil((components or 0) / block_components))

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from cupel.llm.neighbours import distance_bounds, nearest_neighbours, quantise
+from cupel.llm.tiles import vectors_to_tile
 from cupel.llm.top_k import top_inner_products
 from tests.support import frame, in_order, plan_of, rows_of
 
@@ -73,3 +74,12 @@ def test_the_bounds_hold_and_leave_few_pairs_to_measure(length):
     exact = np.array([np.linalg.norm(corpus - query, axis=1) for query in queries])
     assert (lower <= exact).all() and (exact <= upper).all()
     assert ((upper - lower) / exact).max() < 0.05
+
+
+def test_a_hot_id_sends_only_its_shortest_and_then_least_finite_vector_to_the_tiles(spark, at_scale):
+    unusable = [(7, vector) for vector in ([], None, [None], [float("nan")], [float("-inf"), 0.0])]
+    of_hot_id = [(7, [float(number % 50), 1.0]) for number in range(3000)] + [(7, [-1.0, 0.0, 0.0])]
+    others = [(8, [0.0, 2.0]), (9, [9.0, 9.0])]
+    vectors = frame(spark, "vec_id long, embedding array<double>", unusable + of_hot_id + others)
+    assert rows_of(vectors_to_tile(vectors)) == [(7, [0.0, 1.0]), *others]
+    assert rows_of(nearest_neighbours(vectors.where("vec_id = 8"), vectors, k=1)) == [(8, 1, 7, 1.0)]
