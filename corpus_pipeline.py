@@ -1,7 +1,8 @@
 """From raw documents to token ids for training: five stages, each of which reads what the one before has stored.
 
 A stage is a function of a session, its documents and the data folder. All but the last return the columns of their
-input. Stages treat nulls, repeated rows and empty input as the operators of ``cupel.llm`` that they call.
+input. Stages treat nulls, repeated rows and empty input as the operators of ``cupel.llm`` that they call. Of several
+columns with one name they read the first, and the others pass through.
 """
 
 from __future__ import annotations
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 
 from cupel.functions import quoted
 from cupel.llm import bpe, lines, near_duplicates, queries, toxicity
-from cupel.llm.documents import with_names_freed
+from cupel.llm.documents import allows_repeated_names, with_names_freed
 from cupel.llm.signatures import MinHash
 from cupel.operators.skew import spread
 from cupel.storage.scratch import materialize
 
 
+@allows_repeated_names
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that models of the folder's labelled documents call toxic. Null and empty texts stay."""
     models = queries.toxicity_models(spark, sf_dir)
@@ -27,6 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return with_names_freed(spread(docs), ["toxicity", "log_ratio"], keep_harmless)
 
 
+@allows_repeated_names
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more documents have, and recount ``n_chars``. Even an emptied document stays."""
 
@@ -39,11 +42,13 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return with_names_freed(docs, ["n_lines", "n_dropped", "kept_text"], clean)
 
 
+@allows_repeated_names
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates. Texts without words are in no group."""
     return near_duplicates.drop_near_duplicates(docs, MinHash(shingle_words=5, threshold=0.8))
 
 
+@allows_repeated_names
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample half of the tokens, to the production shares of sources, languages and topics."""
 
@@ -53,6 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return with_names_freed(docs, ["probability", "sampled"], keep_sampled)
 
 
+@allows_repeated_names
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by ``token_ids``, with ``n_tokens`` and whether they decode to it. Null counts as empty."""
     coded = bpe.encode_and_decode(docs, queries.vocabulary_path())
