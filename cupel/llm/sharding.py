@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from cupel.errors import ConfigError
 from cupel.functions import column, constant
 from cupel.llm.documents import allows_repeated_names, spare_name
-from cupel.operators.skew import shuffle_partitions
+from cupel.operators.skew import find_hot_keys, shuffle_partitions
+from cupel.storage.scratch import materialize
 
 # Shards are numbered in ranges, of which each shuffle partition gets about this many.
 _RANGES_PER_PARTITION = 16
-# The table of the ranges' first slots is broadcast. It has at most twice this many rows, or two per shard.
+# The table of the ranges' first slots is broadcast. It has at most twice this many rows, or two per shard, and hot keys
+# add at most twelve per shuffle partition.
 _MAX_RANGES = 1 << 19
 
 
@@ -51,16 +53,14 @@ def assign_shards(
     counts them, and each range is numbered from the total of those before it.
 
     Every row is returned. Rows with equal keys, null included, share a shard and get a slot each. Name
-    ``tie_breakers`` if keys can repeat: they fix the order of such rows and spread them over the tasks.
+    ``tie_breakers`` to fix the order of such rows. Those that still tie get adjacent slots in any order, and are
+    numbered by several tasks if they are many.
     """
     order = [column(name) for name in (key, *tie_breakers)]
-    shard = shard_of(column(key), weights)
     place, first_slot = spare_name(rows, "place"), spare_name(rows, "first_slot")
-    ranges_per_shard = min(_RANGES_PER_PARTITION * shuffle_partitions(rows), _MAX_RANGES) / len(weights)
-    hash_range = F.shiftright(F.xxhash64(*order), 64 - max(1, math.ceil(math.log2(ranges_per_shard))))
-    placed = rows.withColumn(place, F.struct(shard.alias("shard"), hash_range.alias("range")))
+    placed = with_places(rows, weights, [key, *tie_breakers], place)
 
-    earlier = Window.partitionBy(f"{place}.shard").orderBy(f"{place}.range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(f"{place}.shard").orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy(place).count().select(place, F.zeroifnull(F.sum("count").over(earlier)).alias(first_slot))
 
     in_range = F.row_number().over(Window.partitionBy(place).orderBy(F.xxhash64(*order), *order))
@@ -71,6 +71,26 @@ def assign_shards(
     )
 
 
+def with_places(rows: DataFrame, weights: Sequence[float], order: Sequence[str], name: str) -> DataFrame:
+    """Add the struct ``name``: the shard of the first column in ``order``, and the range that one task numbers.
+
+    A hot hash cuts its range into the rows before it, several pieces of its own rows, and the rows after it. This
+    divides the work without changing any slot.
+    """
+    shard, hashed = shard_of(column(order[0]), weights), F.xxhash64(*map(column, order))
+    ranges_per_shard = min(_RANGES_PER_PARTITION * shuffle_partitions(rows), _MAX_RANGES) / len(weights)
+    hash_range = F.shiftright(hashed, 64 - max(1, math.ceil(math.log2(ranges_per_shard))))
+    parts = [shard.alias("shard"), hash_range.alias("range")]
+    if not (hot := find_hot_keys(rows, order)):
+        return rows.withColumn(name, F.struct(*parts))
+
+    hot_before = F.size(F.filter(constant(list(hot.salts), "array<bigint>"), lambda other: other < hashed))
+    piece = F.when(hot.condition, hot.salt([name])).otherwise(-1)
+    # Only their positions tell equal rows apart. Storing the pieces keeps them the same in every pass and retry.
+    numbered = rows.withColumn(name, F.monotonically_increasing_id())
+    return materialize(numbered.withColumn(name, F.struct(*parts, hot_before.alias("cut"), piece.alias("piece"))))
+
+
 def write_shards(assigned: DataFrame, path: str) -> None:
     """Write the result of :func:`assign_shards` to a new folder, as Parquet files in one subfolder per shard."""
     assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel import ConfigError
-from cupel.llm.sharding import assign_shards, shard_of, write_shards
-from tests.support import largest_partition_share, plan_of, rows_of
+from cupel.llm.sharding import assign_shards, shard_of, with_places, write_shards
+from tests.support import AT_SCALE, largest_partition_share, plan_of, rows_of, settings
 
 KEYS = 40_000
 
@@ -56,3 +56,13 @@ def test_identical_rows_get_a_slot_each_and_all_reach_their_folder(spark, tmp_pa
 def test_useless_weights_are_refused(spark, weights):
     with pytest.raises(ConfigError, match="weights"):
         assign_shards(spark.range(1), weights, key="id")
+
+
+def test_many_equal_rows_are_numbered_in_pieces_and_get_the_same_slots(spark, tmp_path):
+    ids = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 7 ELSE id END AS doc_id"
+    spark.range(9000).selectExpr(ids).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    unsplit = rows_of(assign_shards(rows, [1, 2]), "shard", "slot", "doc_id")
+    with settings(spark, AT_SCALE):
+        assert with_places(rows, [1, 2], ["doc_id"], "place").groupBy("place").count().where("count > 300").isEmpty()
+        assert rows_of(assign_shards(rows, [1, 2]), "shard", "slot", "doc_id") == unsplit
