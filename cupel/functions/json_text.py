@@ -40,6 +40,11 @@ def json_members(text: Column) -> Column:
     return _if_whole(parsed, lambda last: F.map_contains_key(last, _END_MARKER))
 
 
+def first_json_members(text: Column) -> Column:
+    """As :func:`json_members`, for a text that begins with a well-formed object, whatever follows it."""
+    return F.from_json(text, "map<string,string>", _STRICT)
+
+
 def _parse_before(text: Column, marker: str, data_type: str) -> Column:
     """``from_json`` ignores whatever follows the first value. So a marker is put behind it, which has to arrive too."""
     return F.from_json(F.concat(F.lit("["), text, F.lit(f",{marker}]")), f"array<{data_type}>", _STRICT)

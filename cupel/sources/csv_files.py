@@ -6,15 +6,16 @@ import re
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.config import Source
 from cupel.errors import ConfigError
 from cupel.functions import quoted
-from cupel.sources.scans import BROKEN_TEXT, Scan, with_broken_text
+from cupel.sources.scans import BROKEN_TEXT, FILE, Scan, with_broken_text
 
 # RFC 4180: a header, and quotes that are escaped by doubling rather than by a backslash.
 CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -36,7 +37,7 @@ def csv_scan(spark: SparkSession, source: Source) -> Scan:
     declared type. A file whose header differs from the schema, or from the other files, fails the read rather than
     shifting its values into the wrong columns.
     """
-    options = {**CSV_DIALECT, "multiLine": bool(source.multiline), "enforceSchema": False, **source.options}
+    options = _options(source)
     if source.schema:
         schema = StructType.fromDDL(source.schema)
     else:
@@ -60,6 +61,52 @@ def csv_scan(spark: SparkSession, source: Source) -> Scan:
     return Scan("csv", [source.path], line_schema, options | _WHOLE_LINES, parse)
 
 
+def check_quotes(spark: SparkSession, source: Source) -> None:
+    """Refuse a ``multiline`` source in which a stray quote would turn later records into part of one value.
+
+    A quote is stray if it is open at the end of its line and then never closes, or closes in the middle of a field.
+    Files in UTF-16 or UTF-32 cannot be read by line, and are not checked.
+    """
+    options = {"quote": '"', "encoding": source.options.get("charset", "UTF-8"), **_options(source)}
+    quote, has_lines = str(options["quote"]), not _setting(options, "encoding").startswith(("utf-16", "utf-32"))
+    if _setting(options, "multiLine") != "true" or not quote or not has_lines:
+        return
+    by_line = {**_WHOLE_LINES, "multiLine": False, "header": False, "mode": "PERMISSIVE"}
+    lines = spark.read.options(**options).options(**by_line).csv(source.path, "line string")
+    if file := _with_stray_quotes(lines, quote, options).agg(F.min(FILE)).first()[0]:
+        raise ConfigError(f"A stray quote hides where the records of {unquote(file)} end; nothing was loaded")
+
+
+def _with_stray_quotes(lines: DataFrame, quote: str, options: Mapping[str, Any]) -> DataFrame:
+    """The ``FILE`` of each line that ends inside a stray quote. Only three flags per quoted line are shuffled.
+
+    Most lines end in the same state whether they start inside or outside of quotes. The others keep the state or flip
+    it, so the state after any line follows from the last line of the first kind and the flips since.
+    """
+    mark, content, separator = _dialect_patterns(quote, options)
+    ends_outside = rf"(?s)^(?:(?:{mark}{content}{mark}|(?!{mark}))(?:(?!{separator}).)*+(?:{separator}|\z))*+\z"
+    line = F.col("line")
+    flags = lines.where(line.contains(quote)).select(
+        F.col("_metadata.file_path").alias(FILE),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        (~line.rlike(ends_outside)).alias("opens"),
+        (~F.concat(F.lit(quote), line).rlike(ends_outside)).alias("leaves_open"),
+        line.rlike(rf"(?s)^{content}{mark}(?! *+(?:{separator}|\z))").alias("closes_midway"),
+    )
+    in_file = Window.partitionBy(FILE).orderBy("place")
+    last_certain = F.last(F.expr("if(opens = leaves_open, opens != flipped, NULL)"), ignorenulls=True).over(in_file)
+    is_open = F.coalesce(last_certain, F.lit(False)) != F.col("flipped")
+    return (
+        flags.withColumn("flipped", F.expr("count_if(opens AND NOT leaves_open)").over(in_file) % 2 == 1)
+        .select(FILE, (is_open & F.lead("closes_midway", default=True).over(in_file)).alias("is_stray"))
+        .where("is_stray")
+    )
+
+
+def _options(source: Source) -> dict[str, Any]:
+    return {**CSV_DIALECT, "multiLine": bool(source.multiline), "enforceSchema": False, **source.options}
+
+
 def _parse_lines(lines: DataFrame, schema: StructType, options: Mapping[str, Any]) -> DataFrame:
     others = lines.columns[1:]
     line, fields = F.col(BROKEN_TEXT), F.col("_fields")
@@ -78,9 +125,14 @@ def _parse_lines(lines: DataFrame, schema: StructType, options: Mapping[str, Any
 
 def _well_quoted(quote: str, options: Mapping[str, Any]) -> str:
     """A pattern for the lines in which each field that opens with a quote also ends with one."""
-    quote, escape, separator = (rf"\Q{text}\E" for text in (quote, options["escape"], _separator(options)))
-    in_quotes = rf"{quote}(?:{escape}{quote}|{escape}{escape}|(?!{quote}).)*+{quote} *+"
-    return rf"(?s)^(?:(?:{in_quotes}|(?!{quote})(?:(?!{separator}).)*+)(?:{separator}|\z))*+\z"
+    mark, content, separator = _dialect_patterns(quote, options)
+    return rf"(?s)^(?:(?:{mark}{content}{mark} *+|(?!{mark})(?:(?!{separator}).)*+)(?:{separator}|\z))*+\z"
+
+
+def _dialect_patterns(quote: str, options: Mapping[str, Any]) -> tuple[str, str, str]:
+    """Patterns for the quote, for what may stand between two quotes, and for the separator."""
+    mark, escape, separator = (rf"\Q{text}\E" for text in (quote, options["escape"] or quote, _separator(options)))
+    return mark, rf"(?:{escape}{mark}|{escape}{escape}|(?!{mark}).)*+", separator
 
 
 def _separator(options: Mapping[str, Any]) -> str:

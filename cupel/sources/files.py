@@ -13,7 +13,7 @@ from cupel.errors import ConfigError, MissingDataError
 from cupel.functions import quoted
 from cupel.operators.lineage import ARRIVAL_NO, RAW_LINE, RESERVED_COLUMNS, SOURCE_FILE
 from cupel.operators.schemas import union_all
-from cupel.sources.csv_files import CSV_DIALECT, csv_scan
+from cupel.sources.csv_files import CSV_DIALECT, check_quotes, csv_scan
 from cupel.sources.json_files import json_scans
 from cupel.sources.literals import literal_table
 from cupel.sources.scans import BLOCK_START, BROKEN_TEXT, FILE, Scan, listing_options
@@ -134,6 +134,7 @@ def _read_located(spark: SparkSession, source: Source) -> DataFrame:
     if source.format == "json":
         return union_all(scan.read(spark) for scan in json_scans(spark, source))
     if source.format == "csv":
+        check_quotes(spark, source)
         return csv_scan(spark, source).read(spark)
     reader = spark.read.option("mergeSchema", True).options(**source.options)
     schema = source.schema or reader.parquet(source.path).schema

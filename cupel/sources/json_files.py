@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import re
-from functools import partial
+from collections.abc import Iterator
+from functools import partial, reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from cupel.config import Source
 from cupel.errors import ConfigError
-from cupel.functions.json_text import json_elements, json_members
+from cupel.functions.json_text import first_json_members, json_elements, json_members
 from cupel.operators.schemas import widest_schema
 from cupel.sources.scans import BROKEN_TEXT, FILE, Scan, listing_options, with_broken_text
 
@@ -24,17 +25,20 @@ def json_scans(spark: SparkSession, source: Source) -> list[Scan]:
 
     A document is an array of objects, or one object that opens on a line of its own. A line that does not parse is a
     broken record. A document that does not parse is refused, since nobody can tell how many records it held, and so is
-    a file that contradicts a configured layout.
+    a file that contradicts a configured layout. Spark would silently drop the second record on a line, or the values
+    of a name that is also spelt in another case, so these are refused too.
     """
     layouts = _paths_by_layout(spark, source)
     shared = {"basePath": source.path} if len(layouts) > 1 and not _GLOB_SIGNS.search(source.path) else {}
     if source.schema:
         schema = StructType.fromDDL(source.schema)
     else:
-        schema = StructType()
-        for is_document, paths in layouts:
-            reader = spark.read.options(**_options(source, is_document) | shared)
-            schema = widest_schema(schema, reader.json(paths).schema)
+        # A copy of the session shows every spelling of a name, without changing a setting under concurrent loads.
+        exact = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+        exact.conf.set("spark.sql.caseSensitive", True)
+        found = [exact.read.options(**_options(source, whole) | shared).json(paths).schema for whole, paths in layouts]
+        _check_spellings(source, found)
+        schema = reduce(widest_schema, found, StructType())
     if schema.names == [BROKEN_TEXT]:
         raise ConfigError(f"No record in {source.path} is well-formed JSON")
     return [json_scan(source, schema, is_document, paths, **shared) for is_document, paths in layouts]
@@ -51,6 +55,22 @@ def _options(source: Source, is_document: bool) -> dict:
     return {**defaults, **source.options, "columnNameOfCorruptRecord": BROKEN_TEXT}
 
 
+def _check_spellings(source: Source, schemas: list[StructType]) -> None:
+    spellings: dict[str, str] = {}
+    for name in sorted({name for schema in schemas for name in _member_names(schema)}):
+        if (other := spellings.setdefault(name.lower(), name)) != name:
+            raise ConfigError(f"{source.path} spells one name both {other} and {name}; nothing was loaded")
+
+
+def _member_names(data_type: DataType, prefix: str = "") -> Iterator[str]:
+    if isinstance(data_type, ArrayType):
+        yield from _member_names(data_type.elementType, prefix)
+    elif isinstance(data_type, StructType):
+        for member in data_type:
+            yield prefix + member.name
+            yield from _member_names(member.dataType, f"{prefix}{member.name}.")
+
+
 def _paths_by_layout(spark: SparkSession, source: Source) -> list[tuple[bool, list[str]]]:
     """Whether files are documents, and their paths. Each file's first line that is not blank tells."""
     if any(name.lower().startswith(("encoding", "charset", "multiline")) for name in source.options):
@@ -59,14 +79,18 @@ def _paths_by_layout(spark: SparkSession, source: Source) -> list[tuple[bool, li
         return [(source.multiline, [source.path])]
 
     lines = spark.read.options(**listing_options(source.options)).text(source.path)
-    first_lines = (
-        lines.selectExpr(f"_metadata.file_path AS {FILE}", "value", "monotonically_increasing_id() AS position")
-        .where(r"_metadata.file_block_start = 0 AND value RLIKE r'\S'")
+    line, position = F.col("value"), "if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL)"
+    opens_document = F.coalesce(F.min_by(line.rlike(r"^\s*(\[|\{\s*$)"), "position"), F.lit(False))
+    findings = (
+        lines.where(line.rlike(r"\S"))
+        .selectExpr(f"_metadata.file_path AS {FILE}", "value", f"{position} AS position")
         .groupBy(FILE)
-        .agg(F.min_by(F.col("value").rlike(r"^\s*(\[|\{\s*$)"), "position"))
+        .agg(opens_document, F.bool_or(_has_second_record(line)))
     )
     files: dict[bool, list[str]] = {}
-    for file, is_document in sorted(first_lines.collect()):
+    for file, is_document, has_joined_lines in sorted(findings.collect()):
+        if has_joined_lines and not is_document:
+            raise ConfigError(f"{unquote(file)} has several JSON records on one line; nothing was loaded")
         files.setdefault(is_document, []).append(_GLOB_SIGNS.sub(r"\\\g<0>", unquote(file)))
     if source.multiline is not None and (contradicting := files.get(not source.multiline)):
         raise ConfigError(f"{contradicting[0]} does not have the configured JSON layout")
@@ -75,6 +99,12 @@ def _paths_by_layout(spark: SparkSession, source: Source) -> list[tuple[bool, li
     return list(files.items()) if len(files) > 1 else [(True in files, [source.path])]
 
 
+def _has_second_record(line: Column) -> Column:
+    """Whether more follows a line's first object. Only the lines in which two objects meet are parsed."""
+    goes_on = first_json_members(line).isNotNull() & json_members(F.rtrim(line, F.lit(", \t"))).isNull()
+    return F.when(line.rlike(r"\}[\s,\ufeff]*+\{"), goes_on).otherwise(False)
+
+
 def _check_documents(spark: SparkSession, paths: list[str]) -> None:
     text = F.ltrim("value", F.lit("\ufeff"))
     is_array_of_objects = F.forall(json_elements(text, "string"), lambda element: element.startswith("{"))

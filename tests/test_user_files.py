@@ -1,11 +1,15 @@
 """Awkward but common source files, from Bronze to Silver. Their content is made up for the tests."""
 
+import csv
+import io
 import json
 from datetime import date, datetime
+from random import Random
 
 import pytest
 
 from cupel import ConfigError, run
+from cupel.config import Source
 from cupel.plans.silver import read_outcomes
 from cupel.sources.files import read_source
 from tests.support import dataset, frame, rows_of, settings
@@ -121,6 +125,45 @@ def test_broken_csv_lines_are_quarantined_with_their_text_and_cost_no_other_line
     assert rejected == [(line, "malformed_record") for line in broken.values()]
 
 
+@pytest.mark.parametrize("rest", ["3,plain\n4,plain", '3,"quoted"\n4,plain', '3,""\n4,"two\nlines"'])
+def test_a_stray_quote_fails_a_multiline_load_and_leaves_the_table(lake, load, rest):
+    load("csv", {"a.csv": 'id,note\n0,"two\nlines"\n1,5" disk\n'}, {"multiline": True})
+    with pytest.raises(ConfigError, match="stray quote .*z.csv"):
+        load("csv", {"z.csv": f'id,note\n2,"open\n{rest}\n'}, {"multiline": True})
+    assert rows_of(lake.table("bronze", "things").read(), "id", "note") == [("0", "two\nlines"), ("1", '5" disk')]
+
+
+def test_no_well_quoted_value_is_taken_for_a_stray_quote_wherever_its_file_is_split(spark, tmp_path):
+    random, text = Random(5), io.StringIO()
+    rows = [(str(no), *("".join(random.choices('a,"\n', k=random.randint(1, 6))) for _ in "ab")) for no in range(2000)]
+    csv.writer(text, lineterminator="\n").writerows([("id", "a", "b"), *rows])
+    (tmp_path / "in.csv").write_text(text.getvalue())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        records = read_source(spark, Source(str(tmp_path / "in.csv"), "csv", multiline=True))
+    assert set(rows_of(records)) == set(rows)
+
+
+@pytest.mark.parametrize(
+    ("texts", "message"),
+    [
+        ({"a.json": '{"id": "a"}\n{"id": "b"}{"id": "c"}\n'}, "a.json has several JSON records on one line"),
+        ({"a.json": '{"id": "a"}, {"id": "b"}\n'}, "a.json has several JSON records on one line"),
+        ({"a.json": '{"id": "a"}\n{"ID": "b"}\n'}, "both ID and id"),
+        ({"a.json": '{"l": [{"sku": 1}]}', "b.json": '[{"l": [{"SKU": 2}]}]'}, "both l.SKU and l.sku"),
+    ],
+)
+def test_json_of_which_spark_would_silently_drop_a_part_is_refused(load, texts, message):
+    with pytest.raises(ConfigError, match=message):
+        load("json", texts)
+
+
+def test_objects_that_meet_inside_a_record_or_an_array_are_no_second_record(lake, load):
+    lines = ['{"id": "a", "l": [{"n": 1}, {"n": 2}]}', '{"id": "} {"},', '{"id": "cut", "l": [{"n": 1}, {']
+    load("json", {"lines.json": "\n".join(lines), "array.json": '[\n{"id": "b"}, {"id": "c"}\n]'})
+    assert set(rows_of(lake.table("silver", "things").read(), "id")) == {("a",), ("b",), ("c",), ("} {",)}
+    assert rows_of(lake.table("quarantine", "things").read(), "raw_line") == [(lines[2],)]
+
+
 @pytest.mark.parametrize("padded", ["01.csv", "02.csv"])
 @pytest.mark.parametrize("split_bytes", ["512", "128MB"])
 def test_the_survivor_does_not_depend_on_the_sizes_of_files_or_splits(spark, lake, load, padded, split_bytes):
