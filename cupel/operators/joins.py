@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions import quoted
 from cupel.operators.skew import SALT, find_hot_keys, is_small
 
+# A Bloom filter has at most this many words of 64 bits, however many keys it stands for.
+FILTER_WORDS = 2**19
+
 
 def lookup(
     rows: DataFrame,
@@ -49,6 +52,47 @@ def full_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, sprea
     return rows.join(table, list(keys), "full")
 
 
+def split_by_keys(rows: DataFrame, table: DataFrame, *, spread_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored ``rows`` that have one of the distinct keys in ``table``, and the others. Null matches nothing.
+
+    If the keys are too many to broadcast, only the rows that pass :func:`sieve` are shuffled.
+    """
+    keys = table.columns
+
+    def joined(side: DataFrame, how: str) -> DataFrame:
+        return lookup(side, table, keys, spread_by=spread_by, how=how, drawn_from=rows)
+
+    if is_small(table):
+        return joined(rows, "left_semi"), joined(rows, "left_anti")
+    # Equal values of different types have different hashes, so they can be neither sieved nor salted.
+    if rows.select(quoted(keys)).dtypes != table.dtypes:
+        return rows.join(table, keys, "left_semi"), rows.join(table, keys, "left_anti")
+    key_hash = F.xxhash64(*quoted(keys))
+    likely, others = sieve(rows, key_hash, table.select(key_hash))
+    return joined(likely, "left_semi"), joined(likely, "left_anti").unionByName(others)
+
+
+def sieve(rows: DataFrame, key_hash: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored ``rows`` whose 64-bit ``key_hash`` may be in the one column of ``wanted``, and those where it is not.
+
+    The rows meet a broadcast Bloom filter as they are scanned. Beyond a few million wanted hashes, ever more of the
+    other rows land on the first side too, so that side needs an exact check.
+    """
+
+    def word_no(value: Column) -> Column:
+        return value.bitwiseAND(FILTER_WORDS - 1)
+
+    def bits(value: Column) -> Column:
+        places = (F.shiftright(value, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
+        first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+        return first.bitwiseOR(second).bitwiseOR(third)
+
+    each = F.col("_wanted")
+    words = wanted.toDF("_wanted").groupBy(word_no(each).alias("_word_no")).agg(F.bit_or(bits(each)).alias("_word"))
+    passes = (word_no(key_hash) == F.col("_word_no")) & (bits(key_hash).bitwiseAND(F.bitwise_not("_word")) == 0)
+    return rows.join(F.broadcast(words), passes, "left_semi"), rows.join(F.broadcast(words), passes, "left_anti")
+
+
 def with_new_keys(candidates: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``candidates``, one per key, whose key does not occur in ``known``. Null equals null."""
     key = F.struct(quoted(keys)).alias("_key")

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from cupel.concurrency import map_concurrently
 from cupel.config import DatasetConfig
-from cupel.functions import quoted
-from cupel.operators.joins import lookup
+from cupel.functions import quoted, surrogate_key
+from cupel.operators.joins import split_by_keys
 from cupel.operators.schemas import union_all
-from cupel.operators.star import StarTable, differences, is_unmatched, sources_of
+from cupel.operators.star import Dimension, StarTable, differences, is_unmatched, sources_of
 from cupel.plans.silver import Basis, keys_delivered_between
 from cupel.sources.jdbc import Database, LoadedTable
 from cupel.sources.literals import literal_table
@@ -55,8 +55,8 @@ def refresh_star(
     """Bring the stored star up to date with Silver, and return one row for each record that this changes.
 
     Only the rows that the keys delivered since the last build can affect are derived anew. That includes the facts
-    of a delivered dimension row, which may have gained or lost their parent. A table whose source has changed in any
-    other way is derived whole. Without new deliveries, nothing is written.
+    of a dimension row that has become valid or invalid, which gain or lose their parent. A table whose source has
+    changed in any other way is derived whole. Without new deliveries, nothing is written.
     """
     silver, bases = lake.require("silver", sources_of(star)), _bases(lake, star)
     config_of = {config.name: config for config in configs}
@@ -71,11 +71,11 @@ def refresh_star(
         }
         if not delivered:
             return _listed(table, differences(old.limit(0), old.limit(0), table.grain))
-        new, affected = _derive_affected(table, silver, delivered)
+        new, affected = _derive_affected(table, silver, delivered, old)
         if affected is None:
             stored.replace(new, run_id=run_id, bases=bases)
         else:
-            kept, old = _having(table, old, affected, "left_anti"), _having(table, old, affected)
+            old, kept = split_by_keys(old, affected, spread_by=table.grain)
             stored.replace(new.unionByName(kept), run_id=run_id, bases=bases)
         return _listed(table, differences(old, new, table.grain))
 
@@ -97,7 +97,7 @@ def _bases(lake: Lakehouse, star: Sequence[StarTable]) -> dict[str, Basis | None
 
 
 def _derive_affected(
-    table: StarTable, silver: Mapping[str, DataFrame], delivered: Mapping[str, DataFrame | None]
+    table: StarTable, silver: Mapping[str, DataFrame], delivered: Mapping[str, DataFrame | None], old: DataFrame
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows that the delivered keys can affect, and the grain of all such rows, old or new. None stands for all.
 
@@ -107,15 +107,34 @@ def _derive_affected(
     if any(delivered[part.source] is None or delivered[part.source].columns != list(part.grain) for part in parts):
         return materialize(table.build(silver)), None
     rows = silver[table.source]
-    reached = (
-        delivered[part.source] if part is table else _having(table, rows, delivered[part.source]) for part in parts
-    )
-    affected = materialize(union_all(found.select(quoted(table.grain)) for found in reached).distinct())
+
+    def reached(part: StarTable) -> DataFrame:
+        keys = delivered[part.source]
+        return keys if part is table else _having(table, rows, _relinked(part, keys, silver[part.source], old))
+
+    affected = materialize(union_all(reached(part).select(quoted(table.grain)) for part in parts).distinct())
     return materialize(table.build({**silver, table.source: _having(table, rows, affected)})), affected
 
 
-def _having(table: StarTable, rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    return lookup(rows, keys, keys.columns, spread_by=table.grain, how=how)
+def _relinked(dimension: Dimension, delivered: DataFrame, valid: DataFrame, facts: DataFrame) -> DataFrame:
+    """The delivered keys that are valid though no stored fact links to them, or invalid though one does.
+
+    A fact holds nothing of its parent but the surrogate key, so no other change to the parent can reach it. The
+    stored dimension is no guide to the earlier state, because it may have been refreshed already.
+    """
+    names = list(dimension.business_key)
+    present = _having(dimension, valid.select(quoted(names)), delivered).withColumn("_is_valid", F.lit(True))
+    linked = facts.select(quoted([dimension.key])).distinct().withColumn("_is_linked", F.lit(True))
+    states = (
+        delivered.join(present.hint("merge"), names, "left")
+        .withColumn(dimension.key, surrogate_key(names))
+        .join(linked.hint("merge"), dimension.key, "left")
+    )
+    return materialize(states.where("_is_valid IS DISTINCT FROM _is_linked").select(quoted(names)))
+
+
+def _having(table: StarTable, rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return split_by_keys(rows, keys, spread_by=table.grain)[0]
 
 
 def _listed(table: StarTable, changes: DataFrame) -> DataFrame:
