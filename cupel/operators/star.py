@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions import date_key, has_null, quote, quoted, surrogate_key, utc_date
 from cupel.operators.joins import lookup
+from cupel.operators.skew import is_small
 
 Tables = Mapping[str, DataFrame]
 
@@ -71,6 +72,8 @@ class Fact:
         rows = tables[self.source]
         for dimension in self.dimensions:
             keys = dimension.build(tables).select(quoted([*dimension.business_key, dimension.key]))
+            # Judging by well compressed files, Spark would broadcast millions of these long keys.
+            keys = keys if is_small(keys) else keys.hint("merge")
             rows = lookup(rows, keys, dimension.business_key, spread_by=self.grain, drawn_from=drawn_from)
         if self.time_column:
             rows = rows.withColumn("date_key", date_key(utc_date(quote(self.time_column))))

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,7 +42,7 @@ class Part:
 def write_part(rows: DataFrame, parent: Location) -> Part:
     """Write all rows to one new folder."""
     folder = parent / f"{_PART}={unique_name()}"
-    rows.write.parquet(folder.path)
+    _writer(rows).parquet(folder.path)
     return Part(folder, rows.schema)
 
 
@@ -53,7 +53,13 @@ def write_numbered(rows: DataFrame, parent: Location, number: Column, expected:
     """
     suffix = f"-{unique_name()}"
     checked = F.coalesce(number.cast("string"), F.raise_error(f"A row for {parent} has no number"))
-    rows.withColumn(_PART, F.concat(checked, F.lit(suffix))).write.parquet(parent.path, "append", partitionBy=_PART)
+    _writer(rows.withColumn(_PART, F.concat(checked, F.lit(suffix)))).parquet(parent.path, "append", partitionBy=_PART)
     written = (folder.name.removesuffix(suffix) for folder in parent.matches(f"{_PART}=*{suffix}"))
     numbers = sorted({*expected, *(int(name.partition("=")[2]) for name in written)})
     return {no: Part((parent / f"{_PART}={no}{suffix}").make_folder(), rows.schema) for no in numbers}
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Zstandard, unless the session names a codec. Snappy hardly shrinks digits and hexadecimal keys."""
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", None)
+    return rows.write.option("compression", codec or "zstd")
