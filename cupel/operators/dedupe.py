@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions import SortKey, column, desc, hashed_first, quote, quoted, window_over
-from cupel.operators.joins import lookup
-from cupel.operators.skew import SALT, HotKeys, find_hot_keys
+from cupel.operators.joins import lookup, sieve
+from cupel.operators.skew import SALT, HotKeys, find_hot_keys, is_small
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[SortKey], count: int, name: str) -> DataFrame:
@@ -33,13 +33,22 @@ def mark_first(
     row_id: Sequence[str],
     name: str,
     earlier: DataFrame | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Keep all rows and add the flag ``name``: is this the first row of its key in ``order``?
 
     Of rows that tie, just one is first. The ``row_id`` columns spread a hot key's rows over many tasks. ``earlier``
     holds keys of earlier batches, each once. A key that occurs there has no first row here.
+
+    Rows that are ``stored`` may be read several times. Without ``earlier`` keys, the hashes of their keys are then
+    counted first, so that a row whose key occurs once need be neither shuffled nor sorted.
     """
     hot = find_hot_keys(rows, keys)
+    if earlier is None and stored and not is_small(rows):
+        key_hash = F.xxhash64(*quoted(keys))
+        repeated = rows.groupBy(key_hash.alias("_hash")).count().where("count > 1").select("_hash")
+        rivals, alone = sieve(rows, key_hash, repeated)
+        return alone.withColumn(name, F.lit(True)).unionByName(_mark_first(rivals, hot, order, row_id, name))
     if earlier is None:
         return _mark_first(rows, hot, order, row_id, name)
     # Each earlier key competes as one extra row that always comes first.

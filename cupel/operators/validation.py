@@ -61,18 +61,22 @@ class _Check(NamedTuple):
 
 
 def evaluate(
-    rows: DataFrame, config: DatasetConfig, within: Sequence[str] = (), earlier: DataFrame | None = None
+    rows: DataFrame,
+    config: DatasetConfig,
+    within: Sequence[str] = (),
+    earlier: DataFrame | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """All rows with their ``failed_rule``.
 
     Rows that differ in ``within`` are never duplicates. Rows whose key is among the distinct keys in
-    ``earlier`` always are.
+    ``earlier`` always are. ``stored`` is as in :func:`~cupel.operators.dedupe.mark_first`.
     """
     config.check_columns(rows.columns, config.checked_columns)
     if config.primary_key:
         all_compete = config.deduplication.scope == "all" and RAW_LINE not in rows.columns
         competes = None if all_compete else competes_for_key(rows.schema, config)
-        rows = _mark_repeats(rows, config, [*within, *config.primary_key], competes, earlier)
+        rows = _mark_repeats(rows, config, [*within, *config.primary_key], competes, earlier, stored)
     evaluated = rows.withColumn(FAILED_RULE, _labels(rows.schema, config, F.col(_REPEATS))).drop(_REPEATS)
     return _label_duplicate_values(evaluated, config, within) if config.dedupes_values else evaluated
 
@@ -183,12 +187,13 @@ def _mark_repeats(
     keys: Sequence[str],
     competes: Column | None,
     earlier: DataFrame | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Flag the rows that lose to another with the same ``keys``. A row that does not compete never loses."""
     order, row_id, loses = _survivor_order(rows, config), _row_id(rows, config), ~F.col("_is_first")
     if competes is not None:
         rows, order, loses = rows.withColumn("_competes", competes), desc("_competes") + order, loses & competes
-    marked = mark_first(rows, keys, order, row_id, "_is_first", earlier)
+    marked = mark_first(rows, keys, order, row_id, "_is_first", earlier, stored)
     return marked.withColumn(_REPEATS, loses).drop("_is_first", "_competes")
 
 

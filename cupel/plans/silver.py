@@ -51,12 +51,12 @@ def run_silver(lake: Lakehouse, configs: Sequence[DatasetConfig], run_id: str) -
 
 
 def refine(lake: Lakehouse, config: DatasetConfig, raw: DataFrame, run_id: str, **notes: Any) -> Counts:
-    """Replace a dataset's Silver and quarantine tables from its raw rows, and return the quality counts.
+    """Replace a dataset's Silver and quarantine tables from its stored raw rows, and return the quality counts.
 
     Both tables and all counts come from a single evaluation of the rows.
     """
     observation = Observation()
-    evaluated = evaluate(clean(raw, config), config).observe(observation, *quality_counts())
+    evaluated = evaluate(clean(raw, config), config, stored=True).observe(observation, *quality_counts())
     valid, rejected = stage_outcome(lake, config.name, evaluated, run_id)
     counts = observation.get
     lake.quarantine_history(config.name).append(rejected, run_id)
