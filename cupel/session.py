@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+# How many callers rely on each default that has been applied to a session.
+_HOLDERS: Counter[tuple[SparkSession, str]] = Counter()
+_HOLDERS_LOCK = Lock()
+
 
 def build_session(app_name: str = "cupel", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and ``spark.checkpoint.dir`` are left to the cluster."""
@@ -29,12 +35,22 @@ def build_session(app_name: str = "cupel", settings: Mapping[str, str] | None =
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply for a while those of the settings on which the session has no opinion."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Apply for a while those of the settings on which the session has no opinion.
+
+    Where threads overlap, a setting keeps its first value until the last of them is done.
+    """
+    with _HOLDERS_LOCK:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        held = [name for name in settings if name in unset or _HOLDERS[spark, name]]
+        _HOLDERS.update((spark, name) for name in held)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _HOLDERS_LOCK:
+            for name in held:
+                _HOLDERS[spark, name] -= 1
+                if not _HOLDERS[spark, name]:
+                    del _HOLDERS[spark, name]
+                    spark.conf.unset(name)
