@@ -21,6 +21,7 @@ from cupel.operators.cleaning import trim_text
 from cupel.operators.joins import lookup
 from cupel.operators.schemas import union_all
 from cupel.operators.skew import find_hot_keys, is_small, measured, spread
+from cupel.session import session_defaults
 from cupel.sources.literals import literal_table
 from cupel.storage.scratch import materialize
 
@@ -31,6 +32,9 @@ MANY_VALUES = 10_000
 # At most this many hashes of a source's repeated values are broadcast, to recognise the values that occur once.
 MAX_REPEATED_VALUES = 1_000_000
 
+# A task's table of counted values takes about ten times the compressed bytes that the task reads.
+_SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+
 
 def preview(sources: Sources, position: str, size: int = 20) -> DataFrame:
     """The first ``size`` rows of each source by their unique ``position``, unchanged, with the source's dimensions.
@@ -55,7 +59,10 @@ def preview(sources: Sources, position: str, size: int = 20) -> DataFrame:
 
 
 def profile_columns(sources: Sources) -> DataFrame:
-    """Per column: exact missing and distinct counts, the greatest length and the most frequent value."""
+    """Per column: exact missing and distinct counts, the greatest length and the most frequent value.
+
+    Large sources are counted at once and in small tasks, so that more input means more tasks rather than larger ones.
+    """
     subjects, cells = _all_cells(sources)
     values = cells.groupBy("subject_no", "value").count()
     profiles = values.groupBy("subject_no").agg(
@@ -65,13 +72,18 @@ def profile_columns(sources: Sources) -> DataFrame:
         F.max(F.length("value")).alias("max_length"),
         _most_frequent_value().alias("top_value"),
         F.expr("max(count) FILTER (WHERE value IS NOT NULL) AS top_count"),
+        # With a set among the aggregates, Spark keeps one running result per column instead of sorting all values.
+        F.expr("array_min(collect_set(value IS NOT NULL)) AS never_missing"),
     )
-    return (
+    named = (
         _named(profiles, subjects, ["dataset", "column_name"])
-        .fillna(0, ["row_count", "missing_count", "distinct_count"])
-        .withColumn("never_missing", F.expr("missing_count = 0"))
+        .fillna({"row_count": 0, "missing_count": 0, "distinct_count": 0, "never_missing": True})
         .withColumn("is_unique", F.expr("missing_count + distinct_count = row_count"))
     )
+    if is_small(cells):
+        return named
+    with session_defaults(cells.sparkSession, _SMALL_TASKS):
+        return materialize(named)
 
 
 def rank_key_candidates(sources: Sources) -> DataFrame:

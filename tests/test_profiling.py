@@ -3,7 +3,7 @@ from random import Random
 
 import pytest
 
-from cupel.operators.profiling import find_foreign_keys, rank_key_candidates
+from cupel.operators.profiling import find_foreign_keys, profile_columns, rank_key_candidates
 from tests.support import frame, plan_of, rows_of
 
 
@@ -49,3 +49,26 @@ def test_values_that_occur_once_are_counted_exactly_without_their_partners(spark
     ranked = rank_key_candidates({"things": frame(spark, ", ".join(f"{name} string" for name in names), rows)})
     expected = sorted(counts(dict.fromkeys(pair)) for pair in combinations_with_replacement(names, 2))
     assert rows_of(ranked.drop("dataset", "key_rank")) == expected
+
+
+def test_a_profile_finds_the_most_frequent_values_without_sorting_them(spark):
+    rows = frame(spark, "code string, note string", [("b", None), (" b", ""), ("a", " "), ("a ", None), ("ccc", None)])
+    profile = profile_columns({"things": rows, "nothing": rows.select("code").limit(0)})
+    assert "SortAggregate" not in plan_of(profile)
+    assert rows_of(profile) == [
+        ("nothing", "code", 0, 0, 0, None, None, None, True, True),
+        ("things", "code", 5, 0, 3, 3, "a", 2, True, False),
+        ("things", "note", 5, 5, 0, None, None, None, False, True),
+    ]
+
+
+def test_a_large_source_is_profiled_in_small_tasks(spark, at_scale, monkeypatch):
+    def task_sizes():
+        names = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+        return [spark.conf.get(name, None) for name in names]
+
+    seen = []
+    monkeypatch.setattr("cupel.operators.profiling.materialize", lambda rows: seen.extend(task_sizes()) or rows)
+    profile = profile_columns({"things": spark.range(1000)})
+    assert rows_of(profile) == [("things", "id", 1000, 0, 1000, 3, "0", 1, True, True)]
+    assert (seen, task_sizes()) == (["8m", "8m"], [None, None])
