@@ -17,14 +17,13 @@ from pyspark.sql.types import StructType
 from cupel.errors import MissingDataError
 from cupel.operators.merge import MergeRule, merge
 from cupel.operators.schemas import conform, reads_as, widest_schema
-from cupel.session import session_defaults
 from cupel.storage.location import Location, Record
 from cupel.storage.parts import Part, write_numbered, write_part
 
 _PARTITION = "partition "
 
 # A task that fills two folders otherwise sorts all its rows by folder first.
-_SIDE_BY_SIDE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 class Table:
@@ -75,8 +74,10 @@ class Table:
 
         The files for ``other`` are moved there afterwards, so it should get the smaller share.
         """
-        with session_defaults(rows.sparkSession, _SIDE_BY_SIDE):
-            kept, leaving = self.stage_each(rows, F.when(condition, 1).otherwise(0), expected=(0, 1)).values()
+        # Never taken back: another thread's write that was planned without a sort would then fail.
+        if rows.sparkSession.conf.get(_OPEN_FILES, None) is None:
+            rows.sparkSession.conf.set(_OPEN_FILES, "3")
+        kept, leaving = self.stage_each(rows, F.when(condition, 1).otherwise(0), expected=(0, 1)).values()
         return kept, other.take_over(leaving)
 
     def part(self, record: dict[str, Any]) -> Part:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 from cupel.session import session_defaults
 
 WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+RECORDS = "spark.sql.files.maxRecordsPerFile"
 
 
 def test_a_split_keeps_both_files_open_instead_of_sorting(spark, lake, monkeypatch):
@@ -17,13 +18,13 @@ def test_a_split_keeps_both_files_open_instead_of_sorting(spark, lake, monkeypat
     parts = lake.table("silver", "things").stage_split(rows, rows["id"] % 4 == 0, lake.table("quarantine", "things"))
     assert [part.read().count() for part in parts] == [7, 3]
     assert allowed == [3]
-    assert spark.conf.get(WRITERS, None) is None
+    assert spark.conf.get(WRITERS, None) == "3"
 
 
 def test_a_default_lasts_until_the_last_overlapping_caller_is_done(spark):
-    first = session_defaults(spark, {WRITERS: "3"})
+    first = session_defaults(spark, {RECORDS: "3"})
     first.__enter__()
-    with session_defaults(spark, {WRITERS: "3"}):
+    with session_defaults(spark, {RECORDS: "3"}):
         first.__exit__(None, None, None)
-        assert spark.conf.get(WRITERS, None) == "3"
-    assert spark.conf.get(WRITERS, None) is None
+        assert spark.conf.get(RECORDS, None) == "3"
+    assert spark.conf.get(RECORDS, None) is None
